@@ -1,0 +1,26 @@
+"""Every plan that has a statement of the same name must give that statement's result."""
+
+import importlib
+import pkgutil
+
+import pytest
+
+from barflow import plans
+from tests.compare import assert_same_rows, duck
+
+
+def stated_plans():
+    for module in pkgutil.iter_modules(plans.__path__):
+        if not module.name.endswith("_sql"):
+            functions = importlib.import_module(f"barflow.plans.{module.name}")
+            statements = importlib.import_module(f"barflow.plans.{module.name}_sql")
+            for name, plan in vars(functions).items():
+                if getattr(plan, "__module__", None) == functions.__name__ and hasattr(statements, name.upper()):
+                    yield pytest.param(plan, getattr(statements, name.upper()), id=name)
+
+
+@pytest.mark.parametrize(("plan", "sql"), list(stated_plans()))
+def test_on_the_sample_tables(spark, tables, plan, sql):
+    expected = duck(tables, sql)
+    assert len(expected) > 0
+    assert_same_rows(plan(spark, tables), expected)
