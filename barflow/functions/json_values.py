@@ -40,12 +40,12 @@ def object_array(text: str, fields: Sequence[str], key: str | None = None) -> st
 
     Elements that are not objects are null, so positions are kept.
     """
-    shape = f"array<{_variant_struct(fields)}>"
-    if key:
-        shape = f"struct<{key}: {shape}>"
-    # The variant parser copes with mixed elements, the other one with repeated keys.
-    parsed = f"coalesce(try_variant_get(try_parse_json({text}), '$', '{shape}'), from_json({text}, '{shape}'))"
-    return f"{parsed}.{key}" if key else parsed
+    item, path = _variant_struct(fields), f"$.{key}" if key else "$"
+    at_once = f"try_variant_get(try_parse_json({text}), '{path}', 'array<{item}>')"
+    # The variant parser refuses a text with a repeated key, so that is read element by element.
+    elements = f"from_json({text}, '{key} array<string>').{key}" if key else f"from_json({text}, 'array<string>')"
+    one_by_one = f"transform({elements}, e -> if(startswith(e, '{{'), from_json(e, '{item}'), null))"
+    return f"coalesce({at_once}, {one_by_one})"
 
 
 def is_absent(field: str) -> str:

@@ -25,11 +25,13 @@ def monitor_production(workspace: Workspace, run_date: datetime.date, alias: str
     Daily values and aggregates are logged under one evaluation run per model and ``run_date``. Symbols
     without a usable model are listed in ``monitor/unserved``.
     """
-    processed = workspace.processed.read()
-    models = serving.aliased_models(workspace.registry.read(), workspace.runs.read(), alias)
-    unserved = workspace.table("monitor/unserved", ["symbol"])
-    run_id = f"concat('evaluation_', lower(symbol), '_v', version, '_{run_date}')"
-    with cached(serving.forecast(processed, models, carry=TARGETS).where("after_training")) as forecasts:
+    processed, unserved = workspace.processed.read(), workspace.table("monitor/unserved", ["symbol"])
+    served = serving.aliased_models(workspace.registry.read(), workspace.runs.read(), alias)
+    run_id = f"concat('evaluation_', symbol, '_v', version, '_{run_date}')"
+    with (
+        cached(served.select("symbol", "version", "bundle", "fault")) as models,
+        cached(serving.forecast(processed, models, carry=TARGETS).where("after_training")) as forecasts,
+    ):
         pairs = derive(evaluation.forecast_pairs(forecasts), run_id=run_id)
         summary = evaluation.monitor_summary(pairs, ["symbol", "target", "version", "run_id"])
         metrics = evaluation.daily_metrics(pairs).unionByName(evaluation.summary_metrics(summary))

@@ -121,7 +121,7 @@ def _save_linear(workspace: Workspace, name: str, weights: np.ndarray, seq_len:
 
 
 def _save_scalers(workspace: Workspace, name: str, histories: DataFrame) -> None:
-    saved_scalers(workspace, name).replace(histories.drop("dates", "cells"))
+    saved_scalers(workspace, name).replace(pooled.scalers(histories))
 
 
 def _log_curves(workspace: Workspace, curves: DataFrame) -> None:

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from barflow.operators.features import processed_changes
-from barflow.operators.frames import derive, union_all
-from barflow.operators.scaling import fit_scalers, standardise
+from barflow.operators.frames import union_all
+from barflow.operators.scaling import apply_scalers, fit_scalers
 from barflow.operators.sequences import recent_split, sequence_windows
-from barflow.session import cached, run_together
+from barflow.session import cached, materialise, run_together
 from barflow.settings import ALL_FEATURES, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS
 from barflow.sources.stored_table import StoredTable
 from barflow.workspace import DAY_KEY, Workspace
@@ -24,10 +24,11 @@ def process_new_bars(workspace: Workspace) -> DataFrame:
 
     Signals that arrived for older days are not picked up; ``process_data`` does that.
     """
-    before = workspace.processed.read()
-    merged = workspace.processed.upsert(processed_changes(workspace.prices.read(), workspace.signals.read(), before))
-    known = before.selectExpr(*DAY_KEY, "false as is_new")
-    return derive(merged.join(known, list(DAY_KEY), "left"), is_new="coalesce(is_new, true)")
+    changes = materialise(
+        processed_changes(workspace.prices.read(), workspace.signals.read(), workspace.processed.read())
+    )
+    workspace.processed.upsert(changes)
+    return changes
 
 
 def saved_scalers(workspace: Workspace, dataset: str) -> StoredTable:
@@ -43,16 +44,11 @@ def export_tensors(
     Their scalers go to ``tensors/scalers``.
     """
     with cached(recent_split(workspace.processed.read(), train_years, test_size)) as split:
-        scaled = standardise(split, ALL_FEATURES, TARGETS).select(*DAY_KEY, "side", "features", "targets")
+        scalers = saved_scalers(workspace, "tensors").replace(fit_scalers(split, ALL_FEATURES, TARGETS))
+        scaled = apply_scalers(split, scalers, ALL_FEATURES, TARGETS).select(*DAY_KEY, "side", "features", "targets")
 
         def export(side: str) -> DataFrame:
             windows = sequence_windows(scaled.where(f"side = '{side}'"), seq_len).drop("first_date")
             return workspace.table(f"tensors/{side}", DAY_KEY).replace(windows)
 
-        *sides, _ = run_together(
-            workspace.spark,
-            partial(export, "train"),
-            partial(export, "test"),
-            lambda: saved_scalers(workspace, "tensors").replace(fit_scalers(split, ALL_FEATURES, TARGETS)),
-        )
-    return union_all(sides)
+        return union_all(run_together(workspace.spark, partial(export, "train"), partial(export, "test")))

@@ -19,7 +19,7 @@ from barflow.operators.run_settings import describe_feature_set, feature_sets
 from barflow.operators.sequences import recent_split
 from barflow.session import cached, run_together
 from barflow.settings import ALL_FEATURES, SEARCH_GRID, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS, WEIGHT_DECAY
-from barflow.workspace import Workspace
+from barflow.workspace import DAY_KEY, Workspace
 
 
 def train_candidates(
@@ -55,8 +55,8 @@ def choose_champions(workspace: Workspace) -> DataFrame:
     leaders = candidate_leaderboard(workspace.runs.read(), metrics).where("place = 1").drop("place", "best_step")
     log = workspace.registry.read()
     champions = workspace.table("champions", ["symbol"]).replace(registry.assign_versions(leaders, log))
-    _log_events(workspace, registry.registration_events(champions, "champion"), log)
-    return champions.drop("already_registered").withColumnRenamed("new_version", "version")
+    workspace.registry.append(registry.registration_events(champions, "champion"))
+    return champions.drop("already_registered", "last_seq").withColumnRenamed("new_version", "version")
 
 
 def train_production(
@@ -72,7 +72,7 @@ def train_production(
     run_together(
         workspace.spark,
         lambda: workspace.metrics.insert_missing(final_metric_rows(runs, own_metrics())),
-        lambda: _log_events(workspace, registry.registration_events(assigned, "production"), log),
+        lambda: workspace.registry.append(registry.registration_events(assigned, "production")),
     )
     errors = assigned.selectExpr(
         "symbol",
@@ -112,16 +112,12 @@ def retrain_challenger(
         evaluation="concat('evaluation_', run_id, '_v', fit.source_version)",
     )
     assigned = registry.assign_versions(tested, log)
-
-    def log_metrics() -> None:
-        old = final_metric_rows(derive(tested, run_id="evaluation"), held_out_metrics("fit.incumbent"))
-        workspace.metrics.insert_missing(final_metric_rows(tested, own_metrics()).unionByName(old))
-
-    def register() -> None:
-        promotions = registry.registration_events(assigned.where("promoted"), "challenger")
-        _log_events(workspace, promotions.unionByName(registry.evaluation_events(tested, log)), log)
-
-    run_together(workspace.spark, log_metrics, register)
+    old_metrics = final_metric_rows(derive(tested, run_id="evaluation"), held_out_metrics("fit.incumbent"))
+    run_together(
+        workspace.spark,
+        lambda: workspace.metrics.insert_missing(final_metric_rows(tested, own_metrics()).unionByName(old_metrics)),
+        lambda: workspace.registry.append(registry.challenge_events(assigned, log, "challenger")),
+    )
     return assigned.selectExpr(
         "symbol",
         "version as old_version",
@@ -138,13 +134,15 @@ def retrain_challenger(
 
 def train_symbol_forecasters(workspace: Workspace, run_date: datetime.date, seq_len: int = SEQ_LEN) -> DataFrame:
     """Save one model of all features per symbol, and return the saved models' forecasts on both sides."""
-    split, test_rows = recent_split(workspace.processed.read()), splits.held_out_rows()
-    fits = per_symbol.fit_grid(split, [ALL_FEATURES], [seq_len], [WEIGHT_DECAY], test_rows)
-    runs = workspace.runs.upsert(as_runs(fits, "all_features", run_date))
-    models = derive(serving.load_bundles(runs), version="bigint(null)")
-    forecasts = serving.forecast(split, models, carry=["side", "from_end", *TARGETS])
-    within_side = forecasts.where(f"side = 'train' or from_end <= {test_rows - seq_len + 1}")
-    return forecast_pairs(within_side).select("symbol", "date", "target", "side", "actual", "predicted")
+    test_rows = splits.held_out_rows()
+    with cached(recent_split(workspace.processed.read())) as split:
+        fits = per_symbol.fit_grid(split, [ALL_FEATURES], [seq_len], [WEIGHT_DECAY], test_rows)
+        runs = workspace.runs.upsert(as_runs(fits, "all_features", run_date))
+        models = derive(serving.load_bundles(runs), version="bigint(null)")
+        forecasts = serving.forecast(split, models, carry=["side", "from_end", *TARGETS])
+        within_side = forecasts.where(f"side = 'train' or from_end <= {test_rows - seq_len + 1}")
+        written = workspace.table("symbol_forecasts", DAY_KEY).replace(within_side.drop("from_end", "version"))
+    return forecast_pairs(written).select(*DAY_KEY, "target", "side", "actual", "predicted")
 
 
 def publish_registry(workspace: Workspace) -> DataFrame:
@@ -169,8 +167,3 @@ def _retrain(
     with cached(per_symbol.retraining_sources(serving.aliased_models(log, workspace.runs.read(), alias))) as sources:
         rows = splits.trailing_years(per_symbol.rows_for_sources(workspace.processed.read(), sources), train_years)
         return workspace.runs.upsert(as_runs(per_symbol.refit(split(rows), sources), experiment, run_date))
-
-
-def _log_events(workspace: Workspace, events: DataFrame, log: DataFrame) -> None:
-    """One write for all of a job's events, so that no version is ever left without its alias."""
-    workspace.registry.append(registry.sequenced_after(events, log))

@@ -1,16 +1,30 @@
-"""Merge landed downloads into the price and news stores."""
+"""Tell the downloaders what to fetch, and merge what they have landed into the price and news stores."""
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barflow.operators import news, prices
-from barflow.operators.fetch_plans import dated_rows, update_summary
+from barflow.operators.fetch_plans import dated_rows, monthly_requests, resume_points, update_summary, weekly_searches
 from barflow.operators.frames import union_all
 from barflow.session import cached, run_together
 from barflow.workspace import Workspace
 
 
+def plan_downloads(workspace: Workspace, run_date: datetime.date) -> DataFrame:
+    """Write the tables under ``requests`` that the downloaders work from, and return the resume points."""
+    instruments, articles = workspace.inputs.read("instruments"), workspace.articles()
+    stored = dated_rows(workspace.prices.read(), articles, workspace.signals.read())
+    requests = {
+        "resume_points": resume_points(instruments, stored),
+        "news_searches": weekly_searches(instruments, articles, run_date),
+        "wire_months": monthly_requests(instruments, run_date),
+    }
+    writes = (partial(workspace.table(f"requests/{name}", ["symbol"]).replace, rows) for name, rows in requests.items())
+    return run_together(workspace.spark, *writes)[0]
+
+
 def update_prices(workspace: Workspace) -> DataFrame:
     """Append the landed daily bars that follow each instrument's history, and return them."""
     read = workspace.inputs.read

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barflow.settings import MAX_EPOCHS, StopRule
+from barflow.settings import CONSTANT_SPREAD, MAX_EPOCHS, StopRule
 
 MODEL_NAME = "banded_linear"
 BANDS = 3
@@ -21,8 +21,9 @@ _MOMENTUM = 0.9
 
 
 def fit_scaler(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's mean and population deviation; the latter is 1 where all values are equal."""
-    return values.mean(axis=0), np.where(np.ptp(values, axis=0) == 0, 1.0, values.std(axis=0))
+    """Each column's mean and population deviation; the latter is 1 for a constant column."""
+    mean, deviation = values.mean(axis=0), (values - values[0]).std(axis=0)
+    return mean, np.where(deviation > np.abs(mean) * CONSTANT_SPREAD, deviation, 1.0)
 
 
 def band_means(rows: np.ndarray, seq_len: int) -> np.ndarray:

@@ -26,12 +26,11 @@ class Network:
     lr: float
 
     def _shapes(self) -> dict[str, tuple[int, int]]:
-        """Each weight matrix by name; a dense layer's last column is its bias."""
+        """Each weight matrix by name; its last column is the bias, except in the norm."""
         projection, hidden = self.projection_size, self.hidden_size
         shapes = {"projection": (projection, len(ALL_FEATURES) + 1), "norm": (4, projection)}
         for layer in range(self.num_layers):
-            shapes[f"input{layer}"] = (4 * hidden, (hidden if layer else projection) + 1)
-            shapes[f"state{layer}"] = (4 * hidden, hidden)
+            shapes[f"lstm{layer}"] = (4 * hidden, (hidden if layer else projection) + hidden + 1)
         return shapes | {"head": (hidden // 2, hidden + 1), "output": (len(TARGETS), hidden // 2 + 1)}
 
     def matrices(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -65,8 +64,7 @@ class Network:
         for layer in range(self.num_layers):
             if layer:
                 through(_masked, _dropout(value, _DROPOUT, random))
-            through(_dense, own[f"input{layer}"], slopes[f"input{layer}"])
-            through(_lstm, own[f"state{layer}"], slopes[f"state{layer}"])
+            through(_lstm, own[f"lstm{layer}"], slopes[f"lstm{layer}"])
         through(_last_step)
         through(_dense, own["head"], slopes["head"])
         through(_masked, (value > 0) * _dropout(value, _DROPOUT, random))
@@ -121,32 +119,36 @@ def _normalise(x, weights, gradient, training):
 
 
 def _lstm(x, weights, gradient):
-    """``x`` holds the inputs' share of the input, forget and output gates and of the cell's candidate."""
-    steps, size = len(x), weights.shape[1]
-    gates = x.reshape(steps, 4, size, -1).copy()
-    states, cells = np.zeros((2, steps + 1, *gates.shape[2:]), x.dtype)
-    for t, gate in enumerate(gates):
-        gate += (weights @ states[t]).reshape(gate.shape)
-        gate[:3] = 0.5 + 0.5 * np.tanh(0.5 * gate[:3])
-        gate[3] = np.tanh(gate[3])
-        cells[t + 1] = gate[1] * cells[t] + gate[0] * gate[3]
-        states[t + 1] = gate[2] * np.tanh(cells[t + 1])
+    """``weights`` maps a step's input, the state and 1 to the three gates and the cell's candidate."""
+    size, width, windows = len(weights) // 4, x.shape[1], x.shape[2]
+    states = np.zeros((len(x) + 1, size, windows), x.dtype)
+    cell, ones, tape = states[0], np.ones((1, windows), x.dtype), []
+    for t, row in enumerate(x):
+        joined = np.concatenate([row, states[t], ones])
+        squashed = np.tanh(weights @ joined).reshape(4, size, windows)
+        # (1 + tanh) / 2 is a logistic curve, so one call serves all four.
+        enter, keep, leave = 0.5 + 0.5 * squashed[:3]
+        previous, cell = cell, keep * cell + enter * squashed[3]
+        shown = np.tanh(cell)
+        states[t + 1] = leave * shown
+        tape.append((joined, squashed, previous, shown))
 
     def back(slope):
-        enter, keep, leave, candidate = gates.swapaxes(0, 1)
-        squashed = np.tanh(cells[1:])
-        into_cell = leave * (1 - squashed**2)
-        # How each gate's input moves the cell or, for the output gate, the state.
-        moves = np.stack([candidate, cells[:-1], squashed, enter * (1 - candidate**2)], axis=1)
-        moves[:, :3] *= gates[:, :3] * (1 - gates[:, :3])
-        flat = moves.reshape(x.shape)
-        state_slope = cell_slope = 0
-        for t in reversed(range(steps)):
+        input_slope, state_slope, cell_slope = np.empty_like(x), 0, 0
+        for t in reversed(range(len(x))):
+            joined, squashed, previous, shown = tape[t]
+            enter, keep, leave = 0.5 + 0.5 * squashed[:3]
             state_slope = state_slope + slope[t]
-            cell_slope = cell_slope + state_slope * into_cell[t]
-            moves[t] *= (cell_slope, cell_slope, state_slope, cell_slope)
-            state_slope, cell_slope = weights.T @ flat[t], cell_slope * keep[t]
-        gradient[:] = (flat @ states[:-1].mT).sum(axis=0)
-        return flat
+            cell_slope = cell_slope + state_slope * leave * (1 - shown * shown)
+            moves = 0.5 - 0.5 * squashed * squashed
+            moves[0] *= cell_slope * squashed[3]
+            moves[1] *= cell_slope * previous
+            moves[2] *= state_slope * shown
+            moves[3] *= cell_slope * enter * 2
+            moves = moves.reshape(-1, windows)
+            gradient[:] += moves @ joined.T
+            joined_slope = weights.T @ moves
+            input_slope[t], state_slope, cell_slope = joined_slope[:width], joined_slope[width:-1], cell_slope * keep
+        return input_slope
 
     return states[1:], back

@@ -5,7 +5,7 @@ works on many symbols at once.
 """
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +66,7 @@ def fit_grid(
             train_rows = int(kept.sum()) - test_rows
             for seq_len in (length for length in seq_lens if length <= train_rows):
                 windows = _Windows(history.filter(kept), train_rows, seq_len)
-                fits += [model for features in sets for model in windows.fit(features, decays)]
+                fits += windows.fit(sets, decays)
         return pa.Table.from_pylist(fits, schema)
 
     return rows.select("symbol", "date", *_COLUMNS).groupBy("symbol").applyInArrow(fit, _FITS)
@@ -105,7 +105,7 @@ def refit(split: DataFrame, sources: DataFrame) -> DataFrame:
         history, bundle = history.sort_by("date"), source["bundle"][0]
         (settings,) = source.drop_columns("bundle").to_pylist()
         windows = _Windows(history, train_rows, bundle["seq_len"].as_py())
-        (model,) = windows.fit(bundle["features"].as_py(), [settings["weight_decay"]])
+        (model,) = windows.fit([bundle["features"].as_py()], [settings["weight_decay"]])
         model["inherited"] = settings["inherited"]
         model["fit"] |= {"source_version": settings["version"], "incumbent": windows.score_saved(bundle)}
         return pa.Table.from_pylist([model], schema)
@@ -133,41 +133,50 @@ class _Windows:
         scaled_labels = sides[0][seq_len - 1 :, _TARGETS]
         self.gram, self.cross = self.inputs[0] @ self.inputs[0].T, self.inputs[0] @ scaled_labels
         self.symbol, self.end_date = rows["symbol"][0].as_py(), rows["date"][train_rows - 1].as_py()
-        self.summary = {
+        self.shared_summary = {
             "start_date": rows["date"][0].as_py(),
             "label_variance": self.labels[0].var(axis=1),
             "baseline_loss": (scaled_labels**2).mean(axis=0),
         }
 
-    def fit(self, features: Sequence[str], decays: Sequence[float]) -> Iterator[dict]:
-        """One fitted and scored model per decay."""
-        slots = _slots(features)
-        used = (np.arange(linear.BANDS)[:, None] * len(ALL_FEATURES) + slots).ravel()
-        weights = linear.ridge(self.gram[np.ix_(used, used)], self.cross[used], [*map(horizon_weights, decays)])
-        mean, scale = self.mean[_TARGETS], self.scale[_TARGETS]
-        train, test = (
-            self._scores(mean[:, None] + scale[:, None] * (weights @ inputs[used]), labels)
-            for inputs, labels in zip(self.inputs, self.labels, strict=True)
-        )
-        bundle = {
-            "features": features,
-            "seq_len": self.seq_len,
-            "end_date": self.end_date,
-            "feature_mean": self.mean[slots],
-            "feature_scale": self.scale[slots],
-            "target_mean": mean,
-            "target_scale": scale,
-        }
-        summary = self.summary | {"fingerprint": zlib.crc32(self.checksums[_slots((*features, *TARGETS))])}
-        for i, decay in enumerate(decays):
-            fit = summary | {"weight_decay": decay, "train": train[i], "test": test[i]}
-            yield {"symbol": self.symbol, "bundle": bundle, "band_weights": list(weights[i]), "fit": fit}
+    def fit(self, feature_sets: Sequence[Sequence[str]], decays: Sequence[float]) -> list[dict]:
+        """One fitted and scored model per feature set and decay."""
+        loss_weights = np.array([horizon_weights(decay) for decay in decays])
+        models, forecasts = [], ([], [])
+        for features in feature_sets:
+            used = (np.arange(linear.BANDS)[:, None] * len(ALL_FEATURES) + _slots(features)).ravel()
+            weights = linear.ridge(self.gram[used][:, used], self.cross[used], loss_weights)
+            for side, inputs in zip(forecasts, self.inputs, strict=True):
+                side.append(weights @ inputs[used])
+            bundle, summary = self._bundle(features), self._summary(features)
+            for decay, own in zip(decays, weights, strict=True):
+                fit = summary | {"weight_decay": decay}
+                models.append({"symbol": self.symbol, "bundle": bundle, "band_weights": list(own), "fit": fit})
+        for name, side, labels in zip(("train", "test"), forecasts, self.labels, strict=True):
+            plain = self.mean[_TARGETS, None] + self.scale[_TARGETS, None] * np.concatenate(side)
+            for model, scores in zip(models, self._scores(plain, labels), strict=True):
+                model["fit"][name] = scores
+        return models
 
     def score_saved(self, bundle: pa.StructScalar) -> dict | None:
         """The scores of a saved model, with its own scalers, on the test windows."""
         forecasts = apply_bundle(bundle, self.rows.slice(self.train_rows))[self.seq_len - 1 :]
         return self._scores(forecasts.T[None], self.labels[1])[0]
 
+    def _bundle(self, features: Sequence[str]) -> dict:
+        return {
+            "features": features,
+            "seq_len": self.seq_len,
+            "end_date": self.end_date,
+            "feature_mean": self.mean[_slots(features)],
+            "feature_scale": self.scale[_slots(features)],
+            "target_mean": self.mean[_TARGETS],
+            "target_scale": self.scale[_TARGETS],
+        }
+
+    def _summary(self, features: Sequence[str]) -> dict:
+        return self.shared_summary | {"fingerprint": zlib.crc32(self.checksums[_slots((*features, *TARGETS))])}
+
     def _scores(self, forecasts: np.ndarray, labels: np.ndarray) -> list[dict | None]:
         """Scores of plain forecasts by model, target and window; None without windows."""
         windows = labels.shape[1]

@@ -5,7 +5,6 @@ ridge fit, or any number of exact full-batch epochs.
 """
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +22,40 @@ _WIDTH = len(ALL_FEATURES)
 _INPUTS = linear.BANDS * _WIDTH
 
 
-class History(NamedTuple):
-    """One row of ``symbol_histories``, unpacked. The lists hold the scaled training and test side."""
+class History:
+    """One row of ``symbol_histories``, scaled. ``features`` and ``targets`` hold its training and test side."""
 
-    symbol: pa.StringScalar
-    test_dates: pa.Array
-    test_returns: np.ndarray
-    features: list[np.ndarray]
-    targets: list[np.ndarray]
-    target_mean: np.ndarray
-    target_scale: np.ndarray
+    def __init__(self, row: pa.StructScalar):
+        self.symbol, self.dates, self.train_rows = row["symbol"], row["dates"].values, row["train_rows"].as_py()
+        self.values = row["cells"].values.to_numpy().reshape(len(self.dates), -1)
+        self.mean, self.scale = linear.fit_scaler(self.values[: self.train_rows])
+        scaled = (self.values - self.mean) / self.scale
+        self.features = np.split(scaled[:, :_WIDTH].clip(-FEATURE_LIMIT, FEATURE_LIMIT), [self.train_rows])
+        self.targets = np.split(scaled[:, _WIDTH:], [self.train_rows])
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[History]:
-    for batch in batches:
-        for row in batch.to_struct_array():
-            cells, mean, scale, target_mean, target_scale = (
-                row[name].values.to_numpy()
-                for name in ("cells", "feature_mean", "feature_scale", "target_mean", "target_scale")
-            )
-            features, returns = np.split(cells.reshape(-1, _WIDTH + len(TARGETS)), [_WIDTH], axis=1)
-            train_rows = row["samples"].as_py()
-            yield History(
-                row["symbol"],
-                row["dates"].values[train_rows:],
-                returns[train_rows:],
-                np.split(((features - mean) / scale).clip(-FEATURE_LIMIT, FEATURE_LIMIT), [train_rows]),
-                np.split((returns - target_mean) / target_scale, [train_rows]),
-                target_mean,
-                target_scale,
-            )
+    return (History(row) for batch in batches for row in batch.to_struct_array())
+
+
+def scalers(histories: DataFrame) -> DataFrame:
+    """The scalers with which the models see each symbol, in the form of ``scaling.fit_scalers``."""
+    ddl = "symbol string, samples bigint, " + ", ".join(
+        f"{role}_names array<string>, {role}_mean array<double>, {role}_scale array<double>"
+        for role in ("feature", "target")
+    )
+    schema = arrow_schema(ddl)
+
+    def describe(history: History) -> dict:
+        features = (ALL_FEATURES, history.mean[:_WIDTH], history.scale[:_WIDTH])
+        targets = (TARGETS, history.mean[_WIDTH:], history.scale[_WIDTH:])
+        return dict(zip(schema.names, (history.symbol, history.train_rows, *features, *targets), strict=True))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([*map(describe, unpack([batch]))], schema)
+
+    return histories.mapInArrow(fit, ddl)
 
 
 def side_moments(histories: DataFrame, seq_len: int = SEQ_LEN) -> np.ndarray:
@@ -87,8 +90,9 @@ def held_out_forecasts(histories: DataFrame, weights: np.ndarray, seq_len: int =
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for history in unpack(batches):
             scaled = linear.band_means(history.features[1], seq_len) @ weights.T
-            forecasts = history.target_mean + history.target_scale * scaled
-            ends = [history.test_dates[seq_len - 1 :], *history.test_returns[seq_len - 1 :].T]
+            forecasts = history.mean[_WIDTH:] + history.scale[_WIDTH:] * scaled
+            first_end = history.train_rows + seq_len - 1
+            ends = [history.dates[first_end:], *history.values[first_end:, _WIDTH:].T]
             yield pa.record_batch([pa.repeat(history.symbol, len(scaled)), *ends, *forecasts.T], schema=schema)
 
     return histories.mapInArrow(score, ddl)

@@ -5,9 +5,11 @@ mini-batches, and the results are averaged by their numbers of windows (McMahan
 weights travel, and a lost task is simply run again.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +29,22 @@ WEIGHTS_PER_JOB = 8_000_000
 Model = tuple[Network, np.ndarray]
 
 _TRAIN, _TEST = 0, 1
-_SCORING_BATCH = 512
+_SCORING_BATCH = 256
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 
 
 @dataclass(frozen=True)
 class Training:
+    """After each epoch only the best ``survivors`` share of the networks in training goes on.
+
+    A share below 1 spends little on poor settings (successive halving; Jamieson and Talwalkar, 2016).
+    """
+
     max_epochs: int = MAX_EPOCHS
     batch_size: int = 64
     seq_len: int = SEQ_LEN
     weight_decay: float = WEIGHT_DECAY
+    survivors: float = 1.0
     seed: int = 0
 
 
@@ -46,14 +54,14 @@ class Trainee:
     def __init__(self, network: Network, weights: np.ndarray):
         self.network, self.weights = network, weights
         self.curve: list[dict] = []
-        self.best_epoch, self.best_weights = 0, weights
+        self.best_epoch, self.best_loss, self.best_weights = 0, math.inf, weights
         self.stopped, self._stop = False, EarlyStop(RELATIVE_STOP)
 
     def record(self, weights: np.ndarray, losses: dict) -> None:
         self.weights = weights
         self.curve.append({"epoch": len(self.curve) + 1, **losses})
-        if not self.best_epoch or losses["val_loss"] < self.curve[self.best_epoch - 1]["val_loss"]:
-            self.best_epoch, self.best_weights = len(self.curve), weights
+        if losses["val_loss"] < self.best_loss:
+            self.best_epoch, self.best_loss, self.best_weights = len(self.curve), losses["val_loss"], weights
         self.stopped = self._stop.ends_at(losses["val_loss"])
 
 
@@ -70,8 +78,8 @@ def train_networks(histories: DataFrame, networks: Sequence[Network], training:
     """
     loss_weights = horizon_weights(training.weight_decay)
     for group in _groups(networks, training.seed):
+        active = group
         for epoch in range(training.max_epochs):
-            active = [trainee for trainee in group if not trainee.stopped]
             if not active:
                 break
             models = [(trainee.network, trainee.weights) for trainee in active]
@@ -83,6 +91,8 @@ def train_networks(histories: DataFrame, networks: Sequence[Network], training:
                 losses = {f"{target}_test_loss": value for target, value in zip(TARGETS, error, strict=True)}
                 losses |= {"train_loss": train_loss, "val_loss": error @ loss_weights}
                 trainee.record(weights, {"train_windows": train_windows, "test_windows": test_windows, **losses})
+            going = sorted((trainee for trainee in active if not trainee.stopped), key=attrgetter("best_loss"))
+            active = going[: math.ceil(len(going) * training.survivors)]
         yield group
 
 

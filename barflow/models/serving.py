@@ -12,7 +12,7 @@ from barflow.functions.numbers import is_finite, population_std
 from barflow.functions.series import DAILY
 from barflow.models.arrays import arrow_schema, matrix
 from barflow.models.linear import row_weights
-from barflow.operators.frames import derive, never_broadcast, require_columns, spread, summarise
+from barflow.operators.frames import derive, derive_once, never_broadcast, require_columns, spread, summarise
 from barflow.operators.registry import model_versions, resolve_aliases
 from barflow.operators.sequences import as_doubles
 from barflow.settings import ALL_FEATURES, FORECASTS, TARGETS
@@ -51,7 +51,7 @@ def load_bundles(runs: DataFrame) -> DataFrame:
         weights = F.expr(f"coalesce(bundle.weights, {spread_out})")
         runs = runs.withColumn("bundle", F.col("bundle").withField("weights", weights)).drop("band_weights")
     fault = f"case when {_USABLE} then null when not {_KNOWN_FEATURES} then 'unknown_feature' else 'unusable' end"
-    return derive(derive(runs, fault=fault), bundle="if(fault is null, bundle, null)")
+    return derive(derive_once(runs, fault=fault), bundle="if(fault is null, bundle, null)")
 
 
 def _with_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:

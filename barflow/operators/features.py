@@ -7,21 +7,23 @@ from barflow.functions.series import DAILY
 from barflow.operators import indicators
 from barflow.operators.frames import complete, derive, last_by, never_broadcast, null_non_finite, spread, summarise
 from barflow.operators.macd import add_macd
-from barflow.settings import (
-    BAR_VALUES,
-    CORE_INDICATORS,
-    HORIZONS,
-    SIGNAL_FEATURES,
-    TARGETS,
-)
+from barflow.settings import BAR_VALUES, CALENDAR, CORE_INDICATORS, HORIZONS, SIGNAL_FEATURES, TARGETS
 
-PROCESSED_COLUMNS = (
-    *("symbol", "date", *BAR_VALUES, "dividends", "year", "month", "day"),
-    *(*CORE_INDICATORS, *TARGETS, *SIGNAL_FEATURES),
-)
+_BAR = ("symbol", "date", *BAR_VALUES)
+PROCESSED_COLUMNS = (*_BAR, "dividends", *CALENDAR, *CORE_INDICATORS, *TARGETS, *SIGNAL_FEATURES)
 EXTENDED_INDICATORS = (
-    *("ma5", "ma10", "ma20", "price_change", "volume_change", "rsi14", "atr"),
-    *("macd", "macd_signal", "macd_histogram", "volatility", "price_position"),
+    "ma5",
+    "ma10",
+    "ma20",
+    "price_change",
+    "volume_change",
+    "rsi14",
+    "atr",
+    "macd",
+    "macd_signal",
+    "macd_histogram",
+    "volatility",
+    "price_position",
 )
 
 
@@ -44,11 +46,11 @@ def attach_signals(bars: DataFrame, signals: DataFrame) -> DataFrame:
 
 
 def price_features(bars: DataFrame) -> DataFrame:
-    """Add calendar columns, indicators and forward returns, and fill the gaps.
+    """Add calendar columns, indicators and forward returns to ``daily_series``, and fill the gaps.
 
     The order matters: indicators see the unfilled prices, and returns see the filled ones.
     """
-    rows = indicators.add_core_indicators(daily_series(bars))
+    rows = indicators.add_core_indicators(bars)
     rows = indicators.fill_forward(rows, (*BAR_VALUES, *CORE_INDICATORS))
     rows = indicators.add_calendar(indicators.add_forward_returns(rows))
     return derive(rows, dividends="coalesce(dividends, 0D)")
@@ -57,18 +59,20 @@ def price_features(bars: DataFrame) -> DataFrame:
 def processed_table(bars: DataFrame, signals: DataFrame) -> DataFrame:
     """Every bar with the features and targets of the return forecasters."""
     # Signals join first, so that the result is still partitioned by symbol for whatever follows.
-    return price_features(attach_signals(bars, signals)).select(*PROCESSED_COLUMNS)
+    return price_features(daily_series(attach_signals(bars, signals))).select(*PROCESSED_COLUMNS)
 
 
 def processed_changes(bars: DataFrame, signals: DataFrame, processed: DataFrame) -> DataFrame:
-    """The rows that bring ``processed`` up to date with ``bars``, with ``is_new`` for added ones.
+    """The rows that bring ``processed`` up to date with ``bars``; ``is_new`` marks those past its end.
 
-    These are a symbol's rows from its first unprocessed bar onward, and the rows before it whose
-    forward returns reach that bar. Symbols without new bars are not worked at all.
+    These are a symbol's new bars, and the bars before them whose forward returns they complete. If a
+    late bar has filled an old gap, they are all of its bars. Other symbols are not worked at all.
     """
-    marked = bars.join(processed.selectExpr("symbol", "date", "false as is_new"), ["symbol", "date"], "left")
-    marked = derive(daily_series(marked), is_new="coalesce(is_new, true)")
-    grown = derive(marked, first_new=DAILY.overall("min(if(is_new, date, null))")).where("first_new is not null")
+    rows = daily_series(bars).join(history_extent(processed), "symbol", "left")
+    rows = derive(rows, is_new="coalesce(date > latest_date, true)")
+    gap_filled = f"{DAILY.overall('count_if(not is_new)')} <> stored_rows"
+    first_new = f"if({gap_filled}, {DAILY.overall('min(date)')}, {DAILY.overall('min(if(is_new, date, null))')})"
+    grown = derive(rows, first_new=first_new).where("first_new is not null")
     reach = derive(price_features(grown), reach=DAILY.later("date", max(HORIZONS)))
     changed = reach.where("reach is null or reach >= first_new")
     return attach_signals(changed, signals).select(*PROCESSED_COLUMNS, "is_new")
@@ -99,8 +103,8 @@ def strict_features(bars: DataFrame) -> DataFrame:
 
 def extended_features(bars: DataFrame) -> DataFrame:
     """The bars on which all twelve ``EXTENDED_INDICATORS`` are known, with these indicators."""
-    rows = add_macd(daily_series(bars.select("symbol", "date", *BAR_VALUES)))
-    return _with_window_indicators(spread(rows, "symbol")).select("symbol", "date", *BAR_VALUES, *EXTENDED_INDICATORS)
+    rows = spread(add_macd(daily_series(bars.select(*_BAR))), "symbol")
+    return _with_window_indicators(rows).select(*_BAR, *EXTENDED_INDICATORS)
 
 
 def extended_closes(bars: DataFrame) -> DataFrame:
@@ -120,10 +124,9 @@ def series_ends(bars: DataFrame, rows: int = 5) -> DataFrame:
     placed = derive(
         daily_series(bars), head=DAILY.position(), tail=DAILY.from_end(), total_rows=DAILY.overall("count(*)")
     )
+    edges = "stack(2, 'head', int(head), 'tail', int(tail)) as (edge, position)"
     ends = placed.where(f"least(head, tail) <= {rows}").selectExpr(
-        "symbol",
-        "stack(2, 'head', int(head), 'tail', int(tail)) as (edge, position)",
-        *("date", *BAR_VALUES, "dividends", "total_rows"),
+        "symbol", edges, "date", *BAR_VALUES, "dividends", "total_rows"
     )
     return ends.where(f"position <= {rows}")
 

@@ -10,6 +10,8 @@ from barflow.operators.frames import derive, spread, summarise, union_all
 from barflow.operators.keywords import search_phrases
 from barflow.settings import NEWS_KINDS, NEWS_LOOKBACK_DAYS
 
+STORES = ("prices", *NEWS_KINDS, "signals")
+
 # The search service's filter for a custom range of days, and its date format.
 _DATE_FILTER = "cdr:1,cd_min:%s,cd_max:%s"
 _FILTER_DAY = "MM/dd/yyyy"
@@ -34,7 +36,7 @@ def _per_store(instruments: DataFrame, stores: Sequence[str], totals: DataFrame)
     return wanted.join(totals, ["symbol", "store"], "left")
 
 
-def resume_points(instruments: DataFrame, stored: DataFrame, stores: Sequence[str]) -> DataFrame:
+def resume_points(instruments: DataFrame, stored: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
     """Per instrument and store, the first day to fetch, given the ``dated_rows`` that are stored.
 
     News reads its latest day again, since more may have been published that day, and starts early
@@ -73,16 +75,16 @@ def weekly_searches(instruments: DataFrame, articles: DataFrame, run_date: datet
     searches = search_phrases(instruments).where("size(phrases) > 0")
     searches = searches.join(resumed.withColumnRenamed("store", "kind"), ["symbol", "kind"])
     weeks = searches.where(f"resume_date <= {last_day}").selectExpr(
-        *("symbol", "kind", "resume_date"),
+        "symbol",
+        "kind",
+        "resume_date",
         """concat('"', array_join(phrases, '" OR "'), '"') as query""",
         f"explode(sequence(next_day(resume_date, 'Sunday') - 7, {last_day}, interval 7 days)) as sunday",
     )
     slices = derive(weeks, slice_start="greatest(sunday, resume_date)", slice_end=f"least(sunday + 6, {last_day})")
     days = f"date_format(slice_start, '{_FILTER_DAY}'), date_format(slice_end, '{_FILTER_DAY}')"
-    return slices.selectExpr(
-        *("symbol", "kind", "slice_start", "slice_end", "query"),
-        f"format_string('{_DATE_FILTER}', {days}) as date_filter",
-    )
+    date_filter = f"format_string('{_DATE_FILTER}', {days}) as date_filter"
+    return slices.selectExpr("symbol", "kind", "slice_start", "slice_end", "query", date_filter)
 
 
 def monthly_requests(instruments: DataFrame, run_date: datetime.date) -> DataFrame:

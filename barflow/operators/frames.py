@@ -14,6 +14,13 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """``derive`` for costly expressions, which Spark would otherwise copy into every filter on them."""
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.selectExpr(*kept, f"inline(array(named_struct({fields})))")
+
+
 def summarise(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per key with the given SQL aggregates."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in measures.items()))

@@ -47,8 +47,8 @@ def add_momentum(bars: DataFrame, rows: int = MOMENTUM_ROWS, series: Series = DA
 
 def add_core_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add ``ma20``, ``rsi14`` and ``atr``."""
-    momentum = add_momentum(bars, series=series).drop("avg_gain", "avg_loss", "true_range")
-    return add_moving_averages(momentum, [TREND_ROWS], series)
+    averaged = add_moving_averages(bars, [TREND_ROWS], series)
+    return add_momentum(averaged, series=series).drop("avg_gain", "avg_loss", "true_range")
 
 
 def add_percent_changes(bars: DataFrame, series: Series = DAILY) -> DataFrame:

@@ -6,7 +6,7 @@ from barflow.functions import json_values
 from barflow.functions.dates import from_unix_seconds, news_day
 from barflow.functions.literals import one_of
 from barflow.functions.series import Series
-from barflow.operators.frames import derive, first_by, summarise
+from barflow.operators.frames import derive, derive_once, first_by, summarise
 from barflow.settings import HTTP_OK, NEWS_KINDS
 
 ARTICLE_KEY = ("symbol", "kind", "link")
@@ -27,7 +27,7 @@ _WIRE_FIELDS = ("id", "datetime", "headline")
 
 def search_pages(pages: DataFrame) -> DataFrame:
     """Company and industry pages, marked ``good`` if they hold a complete reply."""
-    return derive(
+    return derive_once(
         pages.where(one_of("kind", NEWS_KINDS)),
         symbol="upper(symbol)",
         good=f"status <=> {HTTP_OK} and {json_values.is_json_object('body')}",
@@ -50,7 +50,7 @@ def page_articles(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Every article of every distinct good search page, repeated links included."""
-    articles = page_articles(search_pages(pages).where("good").dropDuplicates(["ingest_seq"]))
+    articles = page_articles(search_pages(pages.distinct()))
     return articles.select("ingest_seq", "position", "symbol", "kind", *_ARTICLE_FIELDS.values(), "date")
 
 
@@ -99,7 +99,9 @@ def wire_headlines(pages: DataFrame) -> DataFrame:
         f"posexplode({json_values.object_array('body', _WIRE_FIELDS)}) as (index, item)",
     )
     items = listed.selectExpr(
-        *("symbol", "ingest_seq", "index"),
+        "symbol",
+        "ingest_seq",
+        "index",
         f"{json_values.as_integer('item.id')} as id",
         f"{json_values.as_integer('item.datetime')} as seconds",
         f"{json_values.as_text('item.headline')} as headline",

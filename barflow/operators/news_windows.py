@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barflow.functions.dates import days_through
 from barflow.functions.literals import literal, one_of, template
@@ -41,18 +40,24 @@ def news_windows(days: DataFrame, articles: DataFrame, lookback: int = NEWS_LOOK
     Time is cut into periods as long as the lookback, and an article is sent to the two periods that
     can see it. That makes the range an equi-join, and spreads a busy symbol over its periods.
     """
-    width = max(lookback, 1)
-    wanted = derive(days.select("symbol", "date"), period=f"floor(unix_date(date) / {width})")
-    home = f"floor(unix_date(date) / {width})"
+    period = f"floor(unix_date(date) / {max(lookback, 1)})"
+    wanted = spread(days.selectExpr("symbol", "date", f"{period} as period"), "symbol", "period")
     offered = articles.where(f"date is not null and {one_of('kind', NEWS_KINDS)}").selectExpr(
-        "symbol as filed_under",
+        "symbol",
         "kind",
-        "struct(date, ingest_seq, title, source) as article",
-        f"explode(array({home}, {home} + 1)) as visible_in",
+        "struct(date, ingest_seq, struct(title, date, source) as item) as article",
+        f"explode(array({period}, {period} + 1)) as period",
+    )
+    in_reach = summarise(
+        offered,
+        ["symbol", "period"],
+        **{kind: f"sort_array(collect_list(article) filter (where kind = '{kind}')).item" for kind in NEWS_KINDS},
+    )
+    in_window = f"item -> item.date between date - {lookback} and date"
+    listed = derive(
+        wanted.join(never_broadcast(in_reach), ["symbol", "period"], "left"),
+        **{f"{kind}_news": f"coalesce(filter({kind}, {in_window}), array())" for kind in NEWS_KINDS},
     )
-    in_window = f"symbol = filed_under and period = visible_in and article.date between date - {lookback} and date"
-    pairs = spread(wanted, "symbol", "period").join(never_broadcast(offered), F.expr(in_window), "left")
-    listed = summarise(pairs, ["symbol", "period", "date"], **{f"{kind}_news": _listing(kind) for kind in NEWS_KINDS})
     return listed.selectExpr(
         "symbol",
         "date",
@@ -61,11 +66,6 @@ def news_windows(days: DataFrame, articles: DataFrame, lookback: int = NEWS_LOOK
     )
 
 
-def _listing(kind: str) -> str:
-    ordered = f"sort_array(collect_list(article) filter (where kind = '{kind}'))"
-    return f"transform({ordered}, a -> named_struct('title', a.title, 'date', a.date, 'source', a.source))"
-
-
 def signal_prompts(due: DataFrame, articles: DataFrame, lookback: int = NEWS_LOOKBACK_DAYS) -> DataFrame:
     """The scoring request for each ``stock`` and ``date`` of ``due``, with its news as JSON."""
     windows = news_windows(due.withColumnRenamed("stock", "symbol"), articles, lookback)

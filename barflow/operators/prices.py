@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.dates import exchange_day
 from barflow.functions.numbers import finite
-from barflow.operators.frames import derive, first_by, null_non_finite, summarise
+from barflow.operators.frames import first_by, null_non_finite, summarise
 from barflow.settings import BAR_VALUES
 
 BAR_KEY = ("symbol", "bar_size", "ts")

@@ -52,49 +52,49 @@ def alias_report(instruments: DataFrame, log: DataFrame, last_losses: DataFrame,
 
 
 def assign_versions(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``new_version`` to at most one run per symbol: the symbol's next version number.
+    """Add ``new_version``, the symbol's next version number, to at most one run per symbol.
 
     A run that is ``already_registered`` keeps its version, which makes registering safe to repeat.
+    ``last_seq`` is the number of the symbol's latest event.
     """
-    held = summarise(log.where("action = 'register'"), VERSION_KEY, run_id="max_by(run_id, log_seq)")
-    highest = summarise(held, ["symbol"], highest="max(version)")
-    existing = summarise(held, ["symbol", "run_id"], existing="max(version)")
+    ends = summarise(log, ["symbol"], highest="max(if(action = 'register', version, null))", last_seq="max(log_seq)")
+    existing = summarise(log.where("action = 'register'"), ["symbol", "run_id"], existing="max(version)")
     assigned = derive(
-        runs.join(existing, ["symbol", "run_id"], "left").join(highest, "symbol", "left"),
+        runs.join(existing, ["symbol", "run_id"], "left").join(ends, "symbol", "left"),
         new_version="coalesce(existing, highest + 1, 1)",
         already_registered="existing is not null",
+        last_seq="coalesce(last_seq, 0)",
     )
     return assigned.drop("existing", "highest")
 
 
-def _event(action: str, version: str, **fields: str) -> str:
-    details = ", ".join(f"string({fields.get(name, 'null')}) as {name}" for name in ("run_id", "name", "value"))
-    return f"struct('{action}' as action, {version} as version, {details})"
+def registration_events(assigned: DataFrame, alias: str) -> DataFrame:
+    """The events that register the new runs of ``assign_versions`` and point ``alias`` at them."""
+    return _events(assigned, _registration("true", alias))
 
 
-def _events(rows: DataFrame, *events: str) -> DataFrame:
-    return rows.selectExpr("symbol", f"inline(array({', '.join(events)}))")
+def challenge_events(assigned: DataFrame, log: DataFrame, alias: str) -> DataFrame:
+    """``registration_events`` for the ``promoted`` runs, and each old ``version`` tagged with its ``evaluation``."""
+    tags = log.where(f"action = 'tag' and name = '{EVALUATION_TAG}'")
+    tagged = assigned.join(summarise(tags, VERSION_KEY, tag="max_by(value, log_seq)"), list(VERSION_KEY), "left")
+    tag = _event("not tag <=> evaluation", "tag", "version", name=literal(EVALUATION_TAG), value="evaluation")
+    return _events(tagged, [tag, *_registration("promoted", alias)])
 
 
-def registration_events(assigned: DataFrame, alias: str) -> DataFrame:
-    """The events that register the new runs of ``assign_versions`` and point ``alias`` at them."""
-    return _events(
-        assigned.where("not already_registered"),
-        _event("register", "new_version", run_id="run_id"),
-        _event("alias", "new_version", name=literal(alias)),
-    )
+def _registration(wanted: str, alias: str) -> list[str]:
+    due = f"{wanted} and not already_registered"
+    return [
+        _event(due, "register", "new_version", run_id="run_id"),
+        _event(due, "alias", "new_version", name=literal(alias)),
+    ]
 
 
-def evaluation_events(evaluated: DataFrame, log: DataFrame) -> DataFrame:
-    """The events that tag each symbol's ``version`` with its ``evaluation`` run, unless it has that tag."""
-    tags = log.where(f"action = 'tag' and name = '{EVALUATION_TAG}'")
-    current = summarise(tags, VERSION_KEY, evaluation="max_by(value, log_seq)")
-    untagged = evaluated.join(current, [*VERSION_KEY, "evaluation"], "left_anti")
-    return _events(untagged, _event("tag", "version", name=literal(EVALUATION_TAG), value="evaluation"))
+def _event(due: str, action: str, version: str, **fields: str) -> str:
+    details = ", ".join(f"string({fields.get(name, 'null')}) as {name}" for name in ("run_id", "name", "value"))
+    return f"if({due}, struct('{action}' as action, {version} as version, {details}), null)"
 
 
-def sequenced_after(events: DataFrame, log: DataFrame) -> DataFrame:
-    """Give ``events`` distinct ``log_seq`` numbers above all those of ``log``."""
-    (last,) = log.selectExpr("coalesce(max(log_seq), 0)").first()
-    ordered = events.repartition("symbol").sortWithinPartitions("symbol", "version", "action")
-    return derive(ordered, log_seq=f"{last + 1} + monotonically_increasing_id()")
+def _events(assigned: DataFrame, events: Sequence[str]) -> DataFrame:
+    """Each row's due events, numbered on from its symbol's last; order only matters within a symbol."""
+    listed = assigned.selectExpr("symbol", "last_seq", f"posexplode(array({', '.join(events)})) as (index, event)")
+    return listed.where("event is not null").selectExpr("last_seq + 1 + index as log_seq", "symbol", "event.*")

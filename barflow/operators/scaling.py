@@ -1,41 +1,32 @@
 """Standard scaling per symbol, fitted on the ``train`` side only."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from barflow.functions.literals import literal
-from barflow.functions.numbers import population_std
 from barflow.functions.series import DAILY
 from barflow.operators.frames import derive, summarise
+from barflow.settings import CONSTANT_SPREAD
 
 
-def _on_train(column: str) -> str:
-    return f"if(side = 'train', double({column}), null)"
+def _scale(mean: str, deviation: str) -> str:
+    """A constant column is only shifted."""
+    return f"if({deviation} > abs({mean}) * {literal(CONSTANT_SPREAD)}, {deviation}, 1D)"
 
 
-def _scale(deviation: str) -> str:
-    """A column without spread is only shifted."""
-    return f"if({deviation} = 0, 1D, {deviation})"
-
-
-def _array(items: Sequence[str]) -> str:
+def _array(items: Iterable[str]) -> str:
     return f"cast(array({', '.join(items)}) as array<double>)"
 
 
-def scaler_measures(features: Sequence[str], targets: Sequence[str]) -> dict[str, str]:
-    """The aggregates that make up a row of ``fit_scalers``."""
-    measures = {"samples": "count_if(side = 'train')"}
-    for role, names in (("feature", features), ("target", targets)):
-        measures[f"{role}_names"] = f"cast({literal(names)} as array<string>)"
-        measures[f"{role}_mean"] = _array([f"avg({_on_train(name)})" for name in names])
-        measures[f"{role}_scale"] = _array([_scale(population_std(_on_train(name))) for name in names])
-    return measures
-
-
 def fit_scalers(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """Per symbol with training rows, the names, means and scales of its features and of its targets."""
-    return summarise(rows.where("side = 'train'"), ["symbol"], **scaler_measures(features, targets))
+    measures = {"samples": "count(*)"}
+    for role, names in (("feature", features), ("target", targets)):
+        measures[f"{role}_names"] = f"cast({literal(names)} as array<string>)"
+        measures[f"{role}_mean"] = _array(f"avg({name})" for name in names)
+        measures[f"{role}_scale"] = _array(_scale(f"avg({name})", f"stddev_pop({name})") for name in names)
+    return summarise(rows.where("side = 'train'"), ["symbol"], **measures)
 
 
 def scaler_entries(scalers: DataFrame) -> DataFrame:
@@ -54,18 +45,19 @@ def standardise(rows: DataFrame, features: Sequence[str], targets: Sequence[str]
 
     Fitting and applying are one pass. Symbols without training rows are dropped.
     """
-
-    def scaled(name: str) -> str:
-        mean, deviation = (DAILY.overall(f"{measure}({_on_train(name)})") for measure in ("avg", "stddev_pop"))
-        return f"({name} - {mean}) / {_scale(deviation)}"
-
-    arrays = derive(
-        rows,
-        features=_array([scaled(name) for name in features]),
-        targets=_array([scaled(name) for name in targets]),
-        fitted=DAILY.overall("bool_or(side = 'train')"),
+    names = (*features, *targets)
+    fitted = derive(
+        derive(rows, **{f"train_{name}": f"if(side = 'train', double({name}), null)" for name in names}),
+        samples=DAILY.overall("count_if(side = 'train')"),
+        **{f"mean_{name}": DAILY.overall(f"avg(train_{name})") for name in names},
+        **{f"std_{name}": DAILY.overall(f"stddev_pop(train_{name})") for name in names},
+    )
+    scaled = {name: f"({name} - mean_{name}) / {_scale(f'mean_{name}', f'std_{name}')}" for name in names}
+    return fitted.where("samples > 0").selectExpr(
+        *rows.columns,
+        f"{_array(scaled[name] for name in features)} as features",
+        f"{_array(scaled[name] for name in targets)} as targets",
     )
-    return arrays.where("fitted").drop("fitted")
 
 
 def apply_scalers(rows: DataFrame, scalers: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from barflow.functions.literals import literal
 from barflow.functions.series import DAILY
 from barflow.operators.frames import complete, derive, require_columns, summarise
-from barflow.operators.scaling import scaler_measures
 from barflow.operators.splits import split_by_period, trailing_years
 from barflow.settings import ALL_FEATURES, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS
 
@@ -62,15 +61,15 @@ def latest_windows(rows: DataFrame, features: Sequence[str], seq_lens: Sequence[
 
 
 def symbol_histories(split: DataFrame) -> DataFrame:
-    """One row per symbol with its scalers and its split, complete rows, for models that pool symbols.
+    """One row per symbol with training rows, holding its split, complete rows, for models that pool symbols.
 
-    ``cells`` holds each row's features and targets, oldest row first; the first ``samples`` rows
-    train. Tasks cut the windows from it, so their overlap is never stored or shuffled.
+    ``cells`` has each day's features and targets, oldest first, and the first ``train_rows`` days train.
+    Tasks cut the windows from it, so their overlap is never stored or shuffled.
     """
     packed = summarise(
         split,
         ["symbol"],
-        **scaler_measures(ALL_FEATURES, TARGETS),
+        train_rows="count_if(side = 'train')",
         days=f"sort_array(collect_list(struct(date, {as_doubles((*ALL_FEATURES, *TARGETS))} as cells)))",
     )
-    return derive(packed.where("samples > 0"), dates="days.date", cells="flatten(days.cells)").drop("days")
+    return derive(packed.where("train_rows > 0"), dates="days.date", cells="flatten(days.cells)").drop("days")

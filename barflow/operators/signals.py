@@ -11,29 +11,45 @@ from barflow.functions.literals import literal
 from barflow.functions.numbers import correlation, is_finite, parse_decimal
 from barflow.functions.series import Series
 from barflow.operators.features import attach_signals, labelled_closes
-from barflow.operators.frames import derive, first_by, never_broadcast, summarise
+from barflow.operators.frames import derive, derive_once, first_by, never_broadcast, spread, summarise
 from barflow.settings import HTTP_OK, HTTP_RATE_LIMITED, SCORER_ATTEMPTS, SIGNAL_FEATURES
 
 SIGNAL_KEY = ("stock", "date")
 _STOCK_DAYS = Series(("stock",), "date")
+_DAY_BIT = "shiftleft(1L, pmod(unix_date(date), 64))"
 
 
 def due_days(instruments: DataFrame, signals: DataFrame, run_date: datetime.date) -> DataFrame:
     """The calendar days before ``run_date`` that each instrument still needs scored, with a ``reason``.
 
     A day is ``incomplete`` if a stored row lacks a number, ``missing`` if it is a gap between stored
-    days, and ``new`` if it follows them. Only the gaps are generated, never the whole calendar.
+    days, and ``new`` if it follows them.
     """
+    stocks = instruments.selectExpr("symbol as stock", "start_date")
+    stretches = stocks.join(never_broadcast(spread(_stored_days(signals), "stock")), "stock", "left")
+    # A stretch answers for all days from its first one up to the first of the next stretch.
+    stretches = derive(stretches, next_day=Series(("stock",), "stretch").later("first_day"))
+    covered = days_through("coalesce(first_day, start_date)", f"least(next_day, {literal(run_date)}) - 1")
+    days = derive(stretches, date=f"explode({covered})")
+    reason = f"""case
+        when date <= last_day and broken & {_DAY_BIT} <> 0 then 'incomplete'
+        when date <= last_day and stored & {_DAY_BIT} <> 0 then null
+        when date < coalesce(next_day, last_day) then 'missing'
+        else 'new' end"""
+    return days.selectExpr(*SIGNAL_KEY, f"{reason} as reason").where("reason is not null")
+
+
+def _stored_days(signals: DataFrame) -> DataFrame:
+    """Per stock and stretch of 64 days, the ``stored`` and ``broken`` days as bits; little is left to shuffle."""
     whole = " and ".join(map(is_finite, SIGNAL_FEATURES))
-    dated = derive(signals.where("date is not null"), stock="upper(stock)", stored="date")
-    stored = summarise(dated, ["stock", "stored"], whole=f"bool_and(coalesce({whole}, false))")
-    rows = instruments.selectExpr("symbol as stock", "start_date").join(never_broadcast(stored), "stock", "left")
-    rows = derive(rows, next_stored=Series(("stock",), "stored").later("stored"))
-    first = "coalesce(if(whole, stored + 1, stored), start_date)"
-    last = f"least(next_stored, {literal(run_date)}) - 1"
-    return derive(rows, date=f"explode({days_through(first, last)})").selectExpr(
-        *SIGNAL_KEY,
-        "case when date = stored then 'incomplete' when next_stored is null then 'new' else 'missing' end as reason",
+    dated = derive(signals.where("date is not null"), stock="upper(stock)", stretch="floor(unix_date(date) / 64)")
+    return summarise(
+        dated,
+        ["stock", "stretch"],
+        first_day="min(date)",
+        last_day="max(date)",
+        stored=f"bit_or({_DAY_BIT})",
+        broken=f"bit_or(if({whole}, 0L, {_DAY_BIT}))",
     )
 
 
@@ -43,14 +59,13 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     The text from the first ``{`` to the last ``}`` must be one strict JSON object. The stock and day
     are always those that were asked for, whatever the reply says. This works on a stream too.
     """
-    start, tail = "instr(response, '{')", "length(substring_index(response, '}', -1))"
-    payload = f"if(status = {HTTP_OK} and {start} > 0, substr(response, {start}, length(response) - {tail} - {start} + 1), null)"
-    rows = derive(replies, stock="upper(stock)", payload=payload)
+    rows = derive(replies, stock="upper(stock)", payload=f"if(status = {HTTP_OK}, {_braced('response')}, null)")
     rows = derive(rows, reply=json_values.object_fields("payload", ["stock", *SIGNAL_FEATURES]))
     rows = derive(rows, **{name: _number(f"reply.{name}") for name in SIGNAL_FEATURES})
     absent = " or ".join(json_values.is_absent(f"reply.{name}") for name in SIGNAL_FEATURES)
-    rows = derive(
+    rows = derive_once(
         rows,
+        numbers=f"struct({', '.join(SIGNAL_FEATURES)})",
         verdict=f"""case
             when not status <=> {HTTP_OK} or response is null then 'no_reply'
             when reply is null then 'not_json'
@@ -59,8 +74,14 @@ def judge_replies(replies: DataFrame) -> DataFrame:
             when {" or ".join(f"abs({name}) > 1" for name in SIGNAL_FEATURES)} then 'out_of_range'
             else 'ok' end""",
     )
-    accepted = derive(rows, **{name: f"if(verdict = 'ok', {name}, null)" for name in SIGNAL_FEATURES})
-    return accepted.drop("payload", "reply")
+    accepted = derive(rows, **{name: f"if(verdict = 'ok', numbers.{name}, null)" for name in SIGNAL_FEATURES})
+    return accepted.drop("payload", "reply", "numbers")
+
+
+def _braced(text: str) -> str:
+    """The text from its first ``{`` to its last ``}``; empty if there is no such part."""
+    before, after = f"length(substring_index({text}, '{{', 1))", f"length(substring_index({text}, '}}', -1))"
+    return f"substr({text}, {before} + 1, length({text}) - {before} - {after})"
 
 
 def _number(field: str) -> str:

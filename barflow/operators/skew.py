@@ -11,7 +11,7 @@ from barflow.session import materialise
 
 # A group up to this size is never worth splitting.
 GROUP_ROWS = 50_000
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 200_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -26,12 +26,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], group_rows: int = GROUP_ROWS)
 
     There can be at most two of them per shuffle partition, so the result is safe to broadcast.
     """
+    most = 2 * shuffle_partitions(rows)
     sizes = summarise(rows, keys, size="count(*)")
-    largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
-    limit = max(group_rows, total // (2 * shuffle_partitions(rows)))
-    if largest <= limit:
-        return None
-    return rows.sparkSession.createDataFrame(sizes.where(f"size > {limit}").select(*keys).toArrow())
+    # The row without a key holds the total, so that one pass over the rows gives both.
+    total = sizes.selectExpr("sum(size) as size")
+    large = sizes.unionByName(total, allowMissingColumns=True).where(f"size > {group_rows}")
+    largest = large.orderBy(F.desc("size")).limit(most + 1).toArrow()
+    counts = largest["size"].to_numpy()
+    hot = largest.filter(counts * most > counts.max(initial=0)).select(list(keys)).drop_null()
+    return rows.sparkSession.createDataFrame(hot) if len(hot) else None
 
 
 def by_key_size(rows: DataFrame, hot: DataFrame | None, ordinary: Step, split: Step) -> DataFrame:

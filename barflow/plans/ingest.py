@@ -71,7 +71,7 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which each instrument's prices, news and signals must be fetched next."""
     read = Inputs(spark, data_dir).read
     stored = fetch_plans.dated_rows(read("daily_bars"), read("news_articles"), read("news_signals"))
-    return fetch_plans.resume_points(read("instruments"), stored, ("prices", *NEWS_KINDS, "signals"))
+    return fetch_plans.resume_points(read("instruments"), stored)
 
 
 def news_fetch_plan(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:

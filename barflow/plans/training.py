@@ -12,7 +12,7 @@ from barflow.workspace import Workspace
 # A first look at recurrent networks, with small ones and few epochs. The job's own default is the full
 # search grid with up to 100 epochs.
 SCREENING_GRID = {"projection_size": (8, 16), "hidden_size": (8, 16), "num_layers": (1, 2), "lr": (0.003, 0.01)}
-SCREENING = Training(max_epochs=3, batch_size=128)
+SCREENING = Training(max_epochs=3, batch_size=128, survivors=0.25)
 
 
 def train_candidates(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:

@@ -91,7 +91,7 @@ from instruments i left join ({_incumbent_losses("select * from features")}) usi
 
 _TENSOR_ENDS = f"""
 select * from ({with_place(shared.RECENT_SPLIT)}) where place >= 30
-qualify max(from_end + place) over (partition by symbol) > 75"""
+qualify bool_or(side = 'train') over (partition by symbol)"""
 
 SYMBOL_WINDOW_LABELS = f"""
 select symbol, date, side, {_PER_TARGET} from ({_TENSOR_ENDS})"""

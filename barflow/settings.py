@@ -10,10 +10,11 @@ RETURN_SIGNALS = ("return_2_signal", "return_5_signal", "return_14_signal")
 
 PRICES = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
+CALENDAR = ("year", "month", "day")
 CORE_INDICATORS = ("ma20", "rsi14", "atr")
 
 # Inputs of the return forecasters, in the order in which models see them.
-BASE_FEATURES = (*BAR_VALUES, "year", "month", "day")
+BASE_FEATURES = (*BAR_VALUES, *CALENDAR)
 EXTRA_FEATURES = ("dividends", *CORE_INDICATORS)
 SIGNAL_FEATURES = (*RETURN_SIGNALS, "confidence")
 ALL_FEATURES = (*BASE_FEATURES, *EXTRA_FEATURES, *SIGNAL_FEATURES)
@@ -42,6 +43,8 @@ WARM_UP_ROWS = 60
 # Share of the remaining loss weight that each horizon takes, nearest horizon first.
 WEIGHT_DECAY = 0.7
 MAX_EPOCHS = 100
+# A column counts as constant if its deviation, relative to its mean, is within floating-point error.
+CONSTANT_SPREAD = 1e-15
 
 # The values that the candidate search tries for each setting.
 SEARCH_GRID = {

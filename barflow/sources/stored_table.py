@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.session import run_together
 from barflow.sources import files
@@ -42,6 +43,10 @@ class StoredTable:
         self.schema = schema
         self.initial = initial
 
+    def exists(self) -> bool:
+        """Whether the table has initial rows or has ever been written."""
+        return self.initial is not None or bool(self._live_commits())
+
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not show in the result."""
         commits = self._live_commits()
@@ -120,7 +125,7 @@ class StoredTable:
     def _write_files(self, rows: DataFrame, mode: str, number: int) -> str:
         folder = f"{self.path}/commit={number:08d}-{mode}-{uuid.uuid4().hex[:8]}"
         if self.schema:
-            rows = rows.to(empty_table(self.spark, self.schema).schema)
+            rows = rows.to(StructType.fromDDL(self.schema))
         writer = rows.sortWithinPartitions(*self.key).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return folder

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barflow.operators.frames import derive
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import cached
+from barflow.sources.stored_table import StoredTable
 from barflow.workspace import Workspace
 
 
@@ -39,7 +40,9 @@ def touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return stored.join(broadcast_if_small(batch.select(*keys).distinct()), list(keys), "left_semi")
 
 
-def with_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch, marked ``fresh``, together with the stored rows that it has ``touched``."""
-    known = derive(touched(stored, batch, keys).select(*batch.columns), fresh="false")
-    return known.unionByName(derive(batch, fresh="true"))
+def with_stored(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
+    """The batch, marked ``fresh``, together with the rows of ``table`` that it has ``touched``."""
+    fresh = derive(batch, fresh="true")
+    if not table.exists():
+        return fresh
+    return fresh.unionByName(derive(touched(table.read(), batch, keys).select(*batch.columns), fresh="false"))

@@ -33,7 +33,7 @@ def stream_daily_bars(workspace: Workspace, pace: Pace = Pace()) -> StreamingQue
     kept = workspace.table("intraday_bars", BAR_KEY, f"{_BARS}, date date")
 
     def merge(batch: DataFrame) -> None:
-        with cached(first_deliveries(with_stored(batch, kept.read(), _DAY_KEY))) as bars:
+        with cached(first_deliveries(with_stored(batch, kept, _DAY_KEY))) as bars:
             run_together(
                 workspace.spark,
                 lambda: kept.upsert(bars.where("fresh")),
@@ -54,7 +54,7 @@ def stream_latest_indicators(workspace: Workspace, pace: Pace = Pace()) -> Strea
     kept = workspace.table("series_tails", INTRADAY.keys, _BARS)
 
     def merge(batch: DataFrame) -> None:
-        with cached(intraday.newest_bars(first_deliveries(with_stored(batch, kept.read(), kept.key)))) as tails:
+        with cached(intraday.newest_bars(first_deliveries(with_stored(batch, kept, kept.key)))) as tails:
             run_together(
                 workspace.spark,
                 lambda: kept.upsert(tails),
@@ -88,7 +88,7 @@ def stream_prediction_monitor(workspace: Workspace, pace: Pace = Pace()) -> Stre
         _months(workspace).upsert(months.join(evaluation.monitor_summary(pairs, _MONTH_KEY), list(_MONTH_KEY), "left"))
 
     def merge(batch: DataFrame) -> None:
-        with cached(last_by(with_stored(batch, kept.read(), _MONTH_KEY), kept.key, "log_seq")) as latest:
+        with cached(last_by(with_stored(batch, kept, _MONTH_KEY), kept.key, "log_seq")) as latest:
             run_together(workspace.spark, lambda: kept.upsert(latest.where("fresh")), lambda: measure(latest))
 
     landed = workspace.inputs.stream("predictions", pace.files_per_batch).where(one_of("target", TARGETS))

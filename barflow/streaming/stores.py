@@ -59,4 +59,4 @@ def stream_signals(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
 
 def _upsert_winners(table: StoredTable, rows: DataFrame, pick: Callable[..., DataFrame], order: str) -> None:
     """Write those ``rows`` that ``pick`` prefers to the stored row of their key."""
-    table.upsert(pick(with_stored(rows, table.read(), table.key), table.key, order).where("fresh"))
+    table.upsert(pick(with_stored(rows, table, table.key), table.key, order).where("fresh"))

@@ -67,6 +67,10 @@ class Workspace:
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", key, schema, initial)
 
+    def stores(self) -> list[StoredTable]:
+        """The tables that jobs update rather than replace, and that are therefore worth compacting."""
+        return [self.prices, *self.news.values(), self.signals, self.processed, self.runs, self.registry, self.metrics]
+
     def articles(self) -> DataFrame:
         """The stored company and industry news together."""
         return union_all(store.read() for store in self.news.values())

@@ -1,5 +1,7 @@
 """Comparing results with each other and with DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,8 @@ def duck(folder: str, sql: str) -> pa.Table:
     """The result of ``sql`` over the input tables in ``folder``."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
-            connection.execute(f"create view {table} as select * from '{folder}/{table}.parquet'")
+            path = Path(folder) / f"{table}.parquet"
+            connection.execute(f"create view {table} as from '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 

@@ -4,25 +4,67 @@ from pathlib import Path
 import pytest
 
 from barflow.session import build_session
+from barflow.workspace import Workspace
+from tests.awkward_tables import awkward_tables
+from tests.builders import land
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Tests run many tiny queries, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("local[*]", conf)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def tables() -> str:
+def sample() -> str:
     """The folder of the shared sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """A folder with the ``awkward_tables``."""
+    folder = tmp_path_factory.mktemp("awkward")
+    land(folder, **awkward_tables())
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def workspace(spark, tmp_path) -> Workspace:
+    """A new workspace whose input folder is empty."""
+    (tmp_path / "inputs").mkdir()
+    return Workspace(spark, tmp_path / "inputs", tmp_path / "workspace")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes Spark settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
