@@ -46,6 +46,7 @@ OPTIONS = {
     "hidden_size": {"type": int, "nargs": "+"},
     "num_layers": {"type": int, "nargs": "+"},
     "lr": {"type": float, "nargs": "+"},
+    "family": {"choices": pooled_training.FAMILIES},
     "cutoff": {"type": datetime.date.fromisoformat, "required": True, "help": "learn from the days before this"},
     "model": {"required": True, "help": "module:function that returns a function from prompt to reply"},
     "requests_per_second": {"type": float, "help": "the limit for the whole cluster"},
@@ -129,6 +130,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "train-pooled": (pooled_training.train_pooled, ["test_share", "seq_len"]),
     "train-by-epochs": (pooled_training.train_by_epochs, ["max_epochs", "weight_decay", "seq_len"]),
     "train-recurrent": (_train_recurrent, [*_NETWORK_AXES, "max_epochs", "batch_size", "seq_len", "survivors"]),
+    "forecast-pooled": (pooled_training.forecast_pooled, ["family"]),
     "next-close": (_next_close, ["csv_path", "symbol", "final", "seq_len", "max_epochs", "patience"]),
     "stream": (_stream, ["name", "every", "files_per_batch"]),
     "compact": (_compact, []),

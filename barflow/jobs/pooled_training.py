@@ -2,6 +2,7 @@
 
 import hashlib
 from dataclasses import asdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,27 @@ from barflow.models.network import Network
 from barflow.operators.evaluation import forecast_pairs
 from barflow.operators.frames import complete, derive, union_all
 from barflow.operators.metric_log import final_metric_rows, metric_rows
-from barflow.operators.sequences import recent_split, symbol_histories
+from barflow.operators.sequences import latest_windows, recent_split, symbol_histories
 from barflow.operators.splits import split_by_ratio
 from barflow.session import cached, run_together
 from barflow.settings import ALL_FEATURES, MAX_EPOCHS, RELATIVE_STOP, SEQ_LEN, TARGETS, TEST_SHARE, WEIGHT_DECAY
+from barflow.sources.schemas import doubles
+from barflow.sources.stored_table import StoredTable
 from barflow.workspace import DAY_KEY, Workspace
 
+FAMILIES = ("pooled", "by_epochs", "recurrent")
+
 _LOSSES = ("train_loss", "val_loss", *(f"{target}_test_loss" for target in TARGETS))
-_CURVE = (
-    "epoch int, train_windows bigint, test_windows bigint, "
-    f"{', '.join(f'{name} double' for name in _LOSSES)}, is_best boolean"
-)
+_CURVE = f"epoch int, train_windows bigint, test_windows bigint, {doubles(_LOSSES)}, is_best boolean"
 _NETWORK = "projection_size int, hidden_size int, num_layers int, lr double"
 _MODEL = "run_id string, seq_len int, feature_limit double"
 
 
+def saved_models(workspace: Workspace, family: str) -> StoredTable:
+    """The models of one of the ``FAMILIES``; their scalers are saved under the same name."""
+    return workspace.table(f"{family}/models", ["run_id"])
+
+
 def train_pooled(workspace: Workspace, test_share: float = TEST_SHARE, seq_len: int = SEQ_LEN) -> DataFrame:
     """Fit one linear model, save it under ``pooled``, and return its forecasts for each symbol's newest rows."""
     split = split_by_ratio(complete(workspace.processed.read(), (*ALL_FEATURES, *TARGETS)), test_share)
@@ -82,21 +89,34 @@ def train_recurrent(
     spark, curves = workspace.spark, []
     with cached(symbol_histories(recent_split(workspace.processed.read()))) as histories:
         _save_scalers(workspace, "recurrent", histories)
-        saved = workspace.table("recurrent/models", ["run_id"])
+        saved = saved_models(workspace, "recurrent")
         for group in recurrent.train_networks(histories, networks or recurrent.network_grid(), training):
             models, epochs = [], []
             for trainee in (trainee for trainee in group if trainee.curve):
                 run = {"run_id": _run_id(trainee.best_weights), **asdict(trainee.network)}
-                models.append(run | _model_row(trainee.best_weights, training.seq_len))
+                models.append(run | _model_row(trainee.best_weights, training.seq_len) | {"loss": trainee.best_loss})
                 epochs += [run | epoch | {"is_best": epoch["epoch"] == trainee.best_epoch} for epoch in trainee.curve]
             # The first group replaces the models of the last search, whose scalers are gone.
             save = saved.append if curves else saved.replace
-            save(_local_rows(spark, models, f"{_MODEL}, {_NETWORK}, weights array<float>"))
+            save(_local_rows(spark, models, f"{_MODEL}, {_NETWORK}, loss double, weights array<float>"))
             curves.append(_local_rows(spark, epochs, f"run_id string, {_NETWORK}, {_CURVE}"))
             _log_curves(workspace, curves[-1])
     return union_all(curves).drop("run_id")
 
 
+def forecast_pooled(workspace: Workspace, family: str = "pooled") -> DataFrame:
+    """Forecast every symbol's next returns with the best saved model of a family that pools symbols."""
+    saved = saved_models(workspace, family).read()
+    if family == "recurrent":
+        best = saved.orderBy("loss").first()
+        apply = Network(best.projection_size, best.hidden_size, best.num_layers, best.lr).apply
+    else:
+        best, apply = saved.first(), pooled.apply_linear
+    windows = latest_windows(workspace.processed.read(), ALL_FEATURES, [best.seq_len])
+    scalers = saved_scalers(workspace, family).read()
+    return pooled.latest_forecasts(windows, scalers, partial(apply, np.array(best.weights)))
+
+
 def _local_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(schema))).coalesce(1)
 
@@ -115,13 +135,13 @@ def _model_row(weights: np.ndarray, seq_len: int) -> dict:
     }
 
 
-def _save_linear(workspace: Workspace, name: str, weights: np.ndarray, seq_len: int) -> None:
+def _save_linear(workspace: Workspace, family: str, weights: np.ndarray, seq_len: int) -> None:
     model = _local_rows(workspace.spark, [_model_row(weights, seq_len)], f"{_MODEL}, weights array<double>")
-    workspace.table(f"{name}/model", ["run_id"]).replace(model)
+    saved_models(workspace, family).replace(model)
 
 
-def _save_scalers(workspace: Workspace, name: str, histories: DataFrame) -> None:
-    saved_scalers(workspace, name).replace(pooled.scalers(histories))
+def _save_scalers(workspace: Workspace, family: str, histories: DataFrame) -> None:
+    saved_scalers(workspace, family).replace(pooled.scalers(histories))
 
 
 def _log_curves(workspace: Workspace, curves: DataFrame) -> None:

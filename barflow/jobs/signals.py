@@ -16,21 +16,30 @@ from barflow.operators.news_windows import signal_prompts
 from barflow.operators.signals import SIGNAL_KEY
 from barflow.session import cached, run_together
 from barflow.settings import HORIZONS, NEWS_LOOKBACK_DAYS, SIGNAL_FEATURES
-from barflow.sources.schemas import INPUT_TABLES
+from barflow.sources.schemas import INPUT_TABLES, doubles
 from barflow.sources.stored_table import StoredTable
 from barflow.workspace import Workspace
 
 REPLY_KEY = (*SIGNAL_KEY, "ingest_seq")
+_JUDGED_REPLIES = f"{INPUT_TABLES['scorer_replies']}, verdict string"
+_LIVE_REPLIES = f"{_JUDGED_REPLIES}, {doubles(SIGNAL_FEATURES)}, attempt int"
 
 
 def rejected_replies(workspace: Workspace) -> StoredTable:
     """The replies that gave no signal, each with its ``verdict`` and text."""
-    return workspace.table("rejected_replies", REPLY_KEY, f"{INPUT_TABLES['scorer_replies']}, verdict string")
+    return workspace.table("rejected_replies", REPLY_KEY, _JUDGED_REPLIES)
+
+
+def signal_stops(workspace: Workspace) -> StoredTable:
+    """The day at which each stock's scoring stopped in the last run."""
+    schema = "stock string, stopped_at date, days_left bigint, last_reply bigint"
+    return workspace.table("signal_stops", ["stock"], schema)
 
 
 def validate_replies(workspace: Workspace) -> DataFrame:
     """Sort the landed replies into ``accepted_replies`` and ``rejected_replies``, and return all verdicts."""
-    with cached(_judged_replies(workspace)) as judged:
+    replies = signals.landed_replies(workspace.inputs.read("scorer_replies"))
+    with cached(signals.judge_replies(replies.distinct())) as judged:
         accepted, rejected = run_together(
             workspace.spark,
             lambda: workspace.table("accepted_replies", REPLY_KEY).replace(signals.accepted_replies(judged)),
@@ -41,11 +50,16 @@ def validate_replies(workspace: Workspace) -> DataFrame:
 
 
 def generate_signals(workspace: Workspace, run_date: datetime.date) -> DataFrame:
-    """Write the prompt of every due day, store the signals that landed replies give, and return these."""
+    """Write the prompt of every due day, store the signals that landed replies give, and return these.
+
+    A stock stops at its first day without a valid reply, and goes on once a new one has landed for it.
+    """
+    replies = signals.landed_replies(workspace.inputs.read("scorer_replies"))
+    judged = signals.unspent_replies(signals.judge_replies(replies.distinct()), signal_stops(workspace).read())
     with cached(_due_days(workspace, run_date)) as due:
         gained, _ = run_together(
             workspace.spark,
-            lambda: _store_answers(workspace, due, signals.first_answers(_judged_replies(workspace)), "reply"),
+            lambda: _store_answers(workspace, due, replies, signals.first_answers(judged), "reply"),
             lambda: _write_prompts(workspace, due),
         )
     return gained
@@ -56,23 +70,23 @@ def score_news_live(
 ) -> DataFrame:
     """Ask a language model about every due day, store the valid scores, and return them.
 
-    Each attempt sends the prompts that have no valid reply yet. Replies are written to
-    ``live_replies`` before they are judged, so that a later attempt or run never pays for them again.
+    Each attempt sends the prompts that have no valid reply yet. All replies are kept in
+    ``live_replies`` with their verdicts, so that a later attempt or run never pays for one again.
     """
     prompts = _write_prompts(workspace, _due_days(workspace, run_date))
-    replies = workspace.table("live_replies", REPLY_KEY, f"{INPUT_TABLES['scorer_replies']}, attempt int")
+    replies = workspace.table("live_replies", REPLY_KEY, _LIVE_REPLIES)
 
     def valid_replies() -> DataFrame:
-        judged = signals.judge_replies(replies.read())
-        return judged.where("verdict = 'ok'").select(*REPLY_KEY, *SIGNAL_FEATURES, "attempt")
+        return replies.read().where("verdict = 'ok'").select(*REPLY_KEY, *SIGNAL_FEATURES, "attempt")
 
     for failed in range(limits.attempts):
         pending = prompts.join(valid_replies(), list(SIGNAL_KEY), "left_anti")
         if pending.isEmpty():
             break
         time.sleep(failed * limits.retry_seconds)
-        replies.append(derive(ask(pending, open_model, limits), attempt=literal(failed + 1)))
-    return _store_answers(workspace, prompts, first_by(valid_replies(), SIGNAL_KEY, "ingest_seq"), "live")
+        replies.append(derive(signals.judge_replies(ask(pending, open_model, limits)), attempt=literal(failed + 1)))
+    answers = first_by(valid_replies(), SIGNAL_KEY, "ingest_seq")
+    return _store_answers(workspace, prompts, replies.read(), answers, "live")
 
 
 def learn_news_scorer(workspace: Workspace, cutoff: datetime.date, articles: DataFrame | None = None) -> DataFrame:
@@ -122,20 +136,15 @@ def _due_days(workspace: Workspace, run_date: datetime.date) -> DataFrame:
     return due.select(*SIGNAL_KEY)
 
 
-def _judged_replies(workspace: Workspace) -> DataFrame:
-    return signals.judge_replies(workspace.inputs.read("scorer_replies").distinct())
-
-
 def _write_prompts(workspace: Workspace, due: DataFrame) -> DataFrame:
     return workspace.table("signal_prompts", SIGNAL_KEY).upsert(signal_prompts(due, workspace.articles()))
 
 
-def _store_answers(workspace: Workspace, due: DataFrame, answers: DataFrame, origin: str) -> DataFrame:
-    """Store each stock's answers up to its first due day without one, and note that day in ``signal_stops``."""
+def _store_answers(
+    workspace: Workspace, due: DataFrame, replies: DataFrame, answers: DataFrame, origin: str
+) -> DataFrame:
+    """Store each stock's answers up to its first due day without one, and then note that day."""
     with cached(signals.answer_due_days(due, answers)) as answered:
-        gained, _ = run_together(
-            workspace.spark,
-            lambda: workspace.signals.upsert(derive(signals.gained_signals(answered), origin=literal(origin))),
-            lambda: workspace.table("signal_stops", ["stock"]).replace(signals.stopped_stocks(answered)),
-        )
+        gained = workspace.signals.upsert(derive(signals.gained_signals(answered), origin=literal(origin)))
+        signal_stops(workspace).replace(signals.stopped_stocks(answered, replies))
     return gained.select(*SIGNAL_KEY, *SIGNAL_FEATURES, "attempt")

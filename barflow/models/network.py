@@ -11,6 +11,8 @@ import numpy as np
 
 from barflow.settings import ALL_FEATURES, TARGETS
 
+SCORING_BATCH = 256
+
 # The shares of units that training drops after the projection and after each later layer.
 _PROJECTION_DROPOUT, _DROPOUT = 0.1, 0.2
 _NORM_MOMENTUM, _NORM_EPSILON = 0.1, 1e-5
@@ -44,6 +46,11 @@ class Network:
         self.matrices(flat)["norm"][:] = [[1], [0], [0], [1]]
         return flat
 
+    def apply(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The forecasts, by window and target, from windows laid out by window, row and feature."""
+        parts = (windows[start : start + SCORING_BATCH] for start in range(0, len(windows), SCORING_BATCH))
+        return np.vstack([self.run(weights, part.transpose(1, 2, 0))[0].T for part in parts])
+
     def run(self, weights: np.ndarray, windows: np.ndarray, random: np.random.Generator | None = None):
         """The forecasts, by target and window, and a function from their gradient to that of the weights.
 

@@ -15,6 +15,7 @@ from barflow.models.arrays import matrix, sum_over_tasks
 from barflow.operators.frames import derive, last_by, spread, summarise
 from barflow.operators.signals import SIGNAL_KEY
 from barflow.settings import NEWS_LOOKBACK_DAYS, RETURN_SIGNALS, SIGNAL_FEATURES
+from barflow.sources.schemas import doubles
 
 WORD_BUCKETS = 1024
 RIDGE_PENALTY = 30.0
@@ -110,5 +111,4 @@ def apply_scorer(days: DataFrame, weights: np.ndarray) -> DataFrame:
                 scored = scored.append_column(name, pa.array(values))
             yield scored
 
-    schema = ", ".join([days.drop("words").schema.toDDL(), *(f"{name} double" for name in SCORES)])
-    return days.mapInArrow(score, schema)
+    return days.mapInArrow(score, f"{days.drop('words').schema.toDDL()}, {doubles(SCORES)}")

@@ -4,7 +4,7 @@ Tasks reduce their windows to sums of products of a fixed size. One pass over th
 ridge fit, or any number of exact full-batch epochs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 from barflow.functions.horizons import horizon_weights
 from barflow.models import linear
 from barflow.models.arrays import arrow_schema, sum_over_tasks
+from barflow.operators.frames import derive
 from barflow.settings import ALL_FEATURES, FORECASTS, SEQ_LEN, TARGETS, WEIGHT_DECAY
+from barflow.sources.schemas import doubles
 
 # Scaled features are held within this many deviations, so that no symbol's outliers steer the rest.
 FEATURE_LIMIT = 3.0
 
+WindowModel = Callable[[np.ndarray], np.ndarray]
+
 _WIDTH = len(ALL_FEATURES)
 _INPUTS = linear.BANDS * _WIDTH
 
@@ -84,7 +88,7 @@ def fit_ridge(train: np.ndarray, decay: float = WEIGHT_DECAY) -> np.ndarray:
 
 def held_out_forecasts(histories: DataFrame, weights: np.ndarray, seq_len: int = SEQ_LEN) -> DataFrame:
     """Per test window, its last ``date``, its ``TARGETS`` and the model's ``FORECASTS`` as plain returns."""
-    ddl = ", ".join(["symbol string", "date date", *(f"{name} double" for name in (*TARGETS, *FORECASTS))])
+    ddl = f"symbol string, date date, {doubles(TARGETS)}, {doubles(FORECASTS)}"
     schema = arrow_schema(ddl)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,3 +100,39 @@ def held_out_forecasts(histories: DataFrame, weights: np.ndarray, seq_len: int =
             yield pa.record_batch([pa.repeat(history.symbol, len(scaled)), *ends, *forecasts.T], schema=schema)
 
     return histories.mapInArrow(score, ddl)
+
+
+def apply_linear(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The linear model's scaled forecasts from scaled windows, laid out by window, row and feature."""
+    seq_len = windows.shape[1]
+    return linear.band_means(windows.reshape(-1, _WIDTH), seq_len)[::seq_len] @ weights.reshape(len(TARGETS), -1).T
+
+
+def latest_forecasts(windows: DataFrame, saved_scalers: DataFrame, model: WindowModel) -> DataFrame:
+    """Each symbol's forecasts from its row of ``latest_windows``, or a ``status`` that says why there are none.
+
+    ``model`` works like ``apply_linear``. A symbol that had no training rows is ``unscaled``.
+    """
+    rows = derive(windows.join(saved_scalers, "symbol", "left"), status="if(samples is null, 'unscaled', status)")
+    kept = ["symbol", "date", "status"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ready = batch["status"].to_numpy(zero_copy_only=False) == "ok"
+            forecasts = np.full((len(batch), len(TARGETS)), np.nan)
+            if ready.any():
+                forecasts[ready] = _plain_forecasts(batch.filter(ready), model)
+            columns = (pa.array(values, from_pandas=True) for values in forecasts.T)
+            yield pa.record_batch([*batch.select(kept).columns, *columns], names=[*kept, *TARGETS])
+
+    return rows.mapInArrow(score, f"symbol string, date date, status string, {doubles(TARGETS)}")
+
+
+def _plain_forecasts(rows: pa.RecordBatch, model: WindowModel) -> np.ndarray:
+    mean, scale, target_mean, target_scale = (
+        rows[name].flatten().to_numpy().reshape(len(rows), -1)
+        for name in ("feature_mean", "feature_scale", "target_mean", "target_scale")
+    )
+    windows = rows["features"].flatten().flatten().to_numpy().reshape(len(rows), -1, _WIDTH)
+    scaled = ((windows - mean[:, None]) / scale[:, None]).clip(-FEATURE_LIMIT, FEATURE_LIMIT)
+    return target_mean + target_scale * model(scaled)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from barflow.functions.horizons import horizon_weights
 from barflow.models.arrays import sum_over_tasks
 from barflow.models.linear import EarlyStop
-from barflow.models.network import Network
+from barflow.models.network import SCORING_BATCH, Network
 from barflow.models.pooled import unpack
 from barflow.settings import MAX_EPOCHS, RELATIVE_STOP, SEARCH_GRID, SEQ_LEN, TARGETS, WEIGHT_DECAY
 
@@ -29,7 +29,6 @@ WEIGHTS_PER_JOB = 8_000_000
 Model = tuple[Network, np.ndarray]
 
 _TRAIN, _TEST = 0, 1
-_SCORING_BATCH = 256
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 
 
@@ -103,7 +102,7 @@ def held_out_errors(histories: DataFrame, models: Sequence[Model], seq_len: int
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(shape)
-        for windows, labels in _mini_batches(batches, _TEST, seq_len, _SCORING_BATCH):
+        for windows, labels in _mini_batches(batches, _TEST, seq_len, SCORING_BATCH):
             for total, network, weights in zip(totals, networks, shared.value, strict=True):
                 total += [*((network.run(weights, windows)[0] - labels) ** 2).sum(axis=1), labels.shape[1]]
         return totals

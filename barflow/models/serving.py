@@ -16,6 +16,7 @@ from barflow.operators.frames import derive, derive_once, never_broadcast, requi
 from barflow.operators.registry import model_versions, resolve_aliases
 from barflow.operators.sequences import as_doubles
 from barflow.settings import ALL_FEATURES, FORECASTS, TARGETS
+from barflow.sources.schemas import doubles
 
 # One task scores a symbol's history with at most this many of its versions.
 VERSIONS_PER_TASK = 32
@@ -89,8 +90,7 @@ def forecast(
     """
     require_columns(rows, ALL_FEATURES)
     kept = ["symbol", "date", *carry]
-    added = ["version bigint", "after_training boolean", *(f"{name} double" for name in FORECASTS)]
-    schema = ", ".join([rows.select(*kept).schema.toDDL(), *added])
+    schema = f"{rows.select(*kept).schema.toDDL()}, version bigint, after_training boolean, {doubles(FORECASTS)}"
     nothing = arrow_schema(schema).empty_table()
 
     def score(history: pa.Table, versions: pa.Table) -> pa.Table:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from barflow.functions.series import DAILY, Series
 from barflow.operators.frames import derive
 from barflow.operators.long_series import in_blocks
+from barflow.sources.schemas import doubles
 
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 MEANS = ("ema12", "ema26", "macd_signal")
@@ -65,7 +66,7 @@ def add_macd_in_blocks(bars: DataFrame, series: Series, block_rows: int) -> Data
 
 
 def _extended_schema(bars: DataFrame) -> str:
-    return ", ".join([*(f"{name} {kind}" for name, kind in bars.dtypes), *(f"{name} double" for name in MEANS)])
+    return ", ".join([*(f"{name} {kind}" for name, kind in bars.dtypes), doubles(MEANS)])
 
 
 def _add_lines(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.functions import json_values
 from barflow.functions.dates import days_through
@@ -53,13 +54,18 @@ def _stored_days(signals: DataFrame) -> DataFrame:
     )
 
 
+def landed_replies(replies: DataFrame) -> DataFrame:
+    """Scorer replies with the stock spelt as the signal store spells it."""
+    return derive(replies, stock="upper(stock)")
+
+
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Add a ``verdict`` to each scorer reply and, where that is ``ok``, its four numbers.
 
     The text from the first ``{`` to the last ``}`` must be one strict JSON object. The stock and day
     are always those that were asked for, whatever the reply says. This works on a stream too.
     """
-    rows = derive(replies, stock="upper(stock)", payload=f"if(status = {HTTP_OK}, {_braced('response')}, null)")
+    rows = derive(replies, payload=f"if(status = {HTTP_OK}, {_braced('response')}, null)")
     rows = derive(rows, reply=json_values.object_fields("payload", ["stock", *SIGNAL_FEATURES]))
     rows = derive(rows, **{name: _number(f"reply.{name}") for name in SIGNAL_FEATURES})
     absent = " or ".join(json_values.is_absent(f"reply.{name}") for name in SIGNAL_FEATURES)
@@ -118,9 +124,17 @@ def gained_signals(answered: DataFrame) -> DataFrame:
     return answered.where("stopped_at is null or date < stopped_at").drop("stopped_at")
 
 
-def stopped_stocks(answered: DataFrame) -> DataFrame:
-    """The stocks that ``stopped_at`` a day, with the number of days that are still due."""
-    return summarise(answered.where("date >= stopped_at"), ["stock", "stopped_at"], days_left="count(*)")
+def stopped_stocks(answered: DataFrame, replies: DataFrame) -> DataFrame:
+    """The stocks that ``stopped_at`` a day, with the ``days_left`` and the ``last_reply`` seen for that day."""
+    stops = summarise(answered.where("date >= stopped_at"), ["stock", "stopped_at"], days_left="count(*)")
+    seen = summarise(replies, SIGNAL_KEY, last_reply="max(ingest_seq)").withColumnRenamed("date", "stopped_at")
+    return stops.join(seen, ["stock", "stopped_at"], "left")
+
+
+def unspent_replies(judged: DataFrame, stops: DataFrame) -> DataFrame:
+    """The replies without those on which an earlier run stopped, so that later ones get fresh attempts."""
+    spent = stops.selectExpr("stock as stopped", "stopped_at", "last_reply")
+    return judged.join(spent, F.expr("stock = stopped and date = stopped_at and ingest_seq <= last_reply"), "left_anti")
 
 
 def signal_accuracy(signals: DataFrame, bars: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ def pooled_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_training.train_pooled(Workspace.scratch(spark, data_dir))
 
 
+def pooled_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's next returns by the saved pooled model, which also serves those without their own."""
+    workspace = Workspace.scratch(spark, data_dir)
+    pooled_training.train_pooled(workspace)
+    return pooled_training.forecast_pooled(workspace)
+
+
 def train_by_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss curve of a single model for all symbols, trained with early stopping."""
     return pooled_training.train_by_epochs(Workspace.scratch(spark, data_dir))

@@ -42,7 +42,8 @@ def _rows_of_model(processed: str, alias: str) -> str:
     from ({rows}) where list_count(scaled) = len(features) and {_KNOWN_RETURNS}""")
 
 
-NEXT_VERSIONS = "select symbol, max(version) + 1 as new_version from registry_log where action = 'register' group by all"
+NEXT_VERSIONS = """
+select symbol, max(version) + 1 as new_version from registry_log where action = 'register' group by all"""
 
 PRODUCTION_BASELINES = f"""
 select symbol, target, version as source_version, new_version,

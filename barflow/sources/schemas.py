@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is inferred from landed files."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types
 
 OHLCV = "open double, high double, low double, close double, volume bigint"
@@ -61,6 +63,11 @@ _TYPE_CLASSES = {
 }
 
 
+def doubles(names: Iterable[str]) -> str:
+    """The schema text of double columns with these names."""
+    return ", ".join(f"{name} double" for name in names)
+
+
 def describe_schema(schema: types.StructType) -> dict[str, str]:
     """Each column's class: ``datetime``, ``int``, ``float``, ``string`` or ``unknown``."""
     return {

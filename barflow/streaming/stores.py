@@ -53,8 +53,8 @@ def stream_signals(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
             lambda: rejected_replies(workspace).upsert(signals.rejected_replies(batch).distinct()),
         )
 
-    judged = signals.judge_replies(workspace.inputs.stream("scorer_replies", pace.files_per_batch))
-    return follow(workspace, "signals", judged, merge, pace)
+    landed = signals.landed_replies(workspace.inputs.stream("scorer_replies", pace.files_per_batch))
+    return follow(workspace, "signals", signals.judge_replies(landed), merge, pace)
 
 
 def _upsert_winners(table: StoredTable, rows: DataFrame, pick: Callable[..., DataFrame], order: str) -> None:

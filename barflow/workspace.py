@@ -14,7 +14,7 @@ from barflow.operators.signals import SIGNAL_KEY
 from barflow.session import scratch_folder
 from barflow.settings import CORE_INDICATORS, NEWS_KINDS, SIGNAL_FEATURES, TARGETS
 from barflow.sources.inputs import Inputs, empty_table
-from barflow.sources.schemas import INPUT_TABLES
+from barflow.sources.schemas import INPUT_TABLES, doubles
 from barflow.sources.stored_table import StoredTable
 
 DAY_KEY = ("symbol", "date")
@@ -24,12 +24,9 @@ DAY_KEY = ("symbol", "date")
 _PRICES = f"{INPUT_TABLES['daily_bars']}, ingest_seq bigint"
 _NEWS = f"{INPUT_TABLES['news_articles']}, landed boolean"
 _SIGNALS = f"{INPUT_TABLES['news_signals']}, origin string, attempt int"
-_PROCESSED = ", ".join(
-    [
-        INPUT_TABLES["daily_bars"],
-        "year int, month int, day int",
-        *(f"{name} double" for name in (*CORE_INDICATORS, *TARGETS, *SIGNAL_FEATURES)),
-    ]
+_PROCESSED = (
+    f"{INPUT_TABLES['daily_bars']}, year int, month int, day int, "
+    f"{doubles(CORE_INDICATORS)}, {doubles(TARGETS)}, {doubles(SIGNAL_FEATURES)}"
 )
 
 

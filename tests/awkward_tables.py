@@ -4,13 +4,13 @@ Everything here is made up for the tests, and the broken texts are broken on pur
 """
 
 import datetime
-import json
 import random
 
 from barflow.settings import ALL_FEATURES, BASE_FEATURES, PRICES, SIGNAL_FEATURES, TARGETS
 from tests.builders import INF, NAN, TODAY, bars, day, instrument, moment, numbered, page, reply, reply_text, signal
 
 SYMBOLS = ["AAA.X", "007.X", "O'NE, TWO", "PENNY", "FLAT", "SHORT", "LEAP", "GAPS", "aaa.x", "STRAY"]
+ZONES = ["Asia/Tokyo", "America/New_York", "Europe/London", "Pacific/Kiritimati", "Mars/Olympus", "", "+08:00", None]
 
 DATE_TEXTS = [
     *["2026-06-03", "JUN 3, 2026", " 03 jun 2026 ", "2026-02-30", "31 Apr 2026", "June 3, 2026", "2026-6-3"],
@@ -127,8 +127,9 @@ def _daily_bars(dice):
         *bars("SHORT", _walk(dice, 3), end=-12),
         *bars("STRAY", [None] * 65),
     ]
+    dividends = [None] * 20 + [0.5, NAN]
     return [
-        *(row | _bar(dice, row["close"], 0.004) | {"dividends": dice.choice([None] * 20 + [0.5, NAN])} for row in walks),
+        *(row | _bar(dice, row["close"], 0.004) | {"dividends": dice.choice(dividends)} for row in walks),
         *bars("PENNY", [dice.choice([0.25, 0.5]) for _ in range(200)], end=-8),
         *bars("FLAT", [1.0] + [2.5] * 170, end=-8),
     ]
@@ -138,8 +139,9 @@ def _price_feed(dice):
     rows = []
     for symbol in [*SYMBOLS[:6], "NEW", "STRAY"]:
         for offset in dice.choices(range(-25, 2), k=40):
-            stamp = {"ts": moment(offset, dice.choice([0, 0, 540])), "fetched_at": moment(offset + dice.randrange(3), 900)}
-            rows.append({"symbol": _any_case(dice, symbol), "bar_size": "1d", **stamp, **_bar(dice, 50.0, 0.1)})
+            ts, fetched_at = moment(offset, dice.choice([0, 0, 540])), moment(offset + dice.randrange(3), 900)
+            known = {"symbol": _any_case(dice, symbol), "bar_size": "1d", "ts": ts, "fetched_at": fetched_at}
+            rows.append(known | _bar(dice, 50.0, 0.1))
     series = {
         ("AAA.X", "1s"): [None] * 70 + _walk(dice, 200) + [None] * 150 + [0.0] + _walk(dice, 150) + [None] * 30,
         ("AAA.X", "1D"): _walk(dice, 25),
@@ -156,12 +158,14 @@ def _price_feed(dice):
 
 
 def _dividend_feed(dice):
-    zones = ["Asia/Tokyo", "America/New_York", "Europe/London", "Pacific/Kiritimati", "Mars/Olympus", "", "+08:00", None]
+    def times():
+        return [None, *(moment(dice.randrange(-120, 0) // n, dice.randrange(1440)) for n in (1, 9))]
+
     return [
         {
             "symbol": _any_case(dice, dice.choice([*SYMBOLS[:3], "NEW", "STRAY"])),
-            "ex_time": dice.choice([None, *(moment(dice.randrange(-120, 0) // n, dice.randrange(1440)) for n in (1, 9))]),
-            "exchange_tz": dice.choice(zones),
+            "ex_time": dice.choice(times()),
+            "exchange_tz": dice.choice(ZONES),
             "dividends": _spoilt(dice, dice.random(), 0.2),
         }
         for _ in range(200)

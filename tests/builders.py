@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.models.arrays import arrow_schema
 from barflow.settings import SIGNAL_FEATURES
 from barflow.sources.schemas import INPUT_TABLES
+from barflow.workspace import Workspace
 
 NAN, INF = float("nan"), float("inf")
 TODAY = datetime.date(2026, 6, 16)
@@ -35,12 +36,13 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(table(name, rows), INPUT_TABLES[name])
 
 
-def land(folder: Path | str, **tables: list[dict] | pa.Table) -> None:
-    """Add one file of rows to each of these input tables."""
+def land(where: Workspace | Path | str, **tables: list[dict]) -> None:
+    """Add one file of rows to each of these tables, in a folder or in a workspace's inputs."""
+    folder = where.inputs.folder if isinstance(where, Workspace) else where
     for name, rows in tables.items():
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table(name, rows) if isinstance(rows, list) else rows, target / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(table(name, rows), target / f"{uuid.uuid4().hex}.parquet")
 
 
 def numbered(rows: list[dict], column: str = "ingest_seq", start: int = 1) -> list[dict]:
@@ -57,17 +59,19 @@ def prices(close: float | None) -> dict:
 
 def bars(symbol: str, closes: list, end: int = -1) -> list[dict]:
     """One bar per calendar day, the last one on ``day(end)``."""
-    return [{"symbol": symbol, "date": day(i), **prices(close)} for i, close in enumerate(closes, end + 1 - len(closes))]
+    first = end + 1 - len(closes)
+    return [{"symbol": symbol, "date": day(offset), **prices(close)} for offset, close in enumerate(closes, first)]
 
 
 def delivery(symbol: str, offset: int, close: float | None, size: str = "1d", minutes: int = 0) -> dict:
-    return {"symbol": symbol, "bar_size": size, "ts": moment(offset, minutes), "fetched_at": moment(0, 600), **prices(close)}
+    times = {"ts": moment(offset, minutes), "fetched_at": moment(0, 600)}
+    return {"symbol": symbol, "bar_size": size, **times, **prices(close)}
 
 
 def page(symbol: str, start: int, links: list[str], status: int | None = 200, kind: str = "company", **fields) -> dict:
-    body = json.dumps({"news": [{"title": f"About {link}", "link": link, "date": "1 day ago", **fields} for link in links]})
+    articles = [{"title": f"About {link}", "link": link, "date": "1 day ago", **fields} for link in links]
     days = {"slice_start": day(start), "slice_end": day(start + 6), "fetched_at": moment(0)}
-    return {"symbol": symbol, "kind": kind, "status": status, "body": body, **days}
+    return {"symbol": symbol, "kind": kind, "status": status, "body": json.dumps({"news": articles}), **days}
 
 
 def signal(stock: str, offset: int, value: float | None = 0.5) -> dict:

@@ -11,7 +11,8 @@ from tests.builders import TODAY, bars, column, delivery, instrument, land, numb
 @pytest.fixture
 def run(spark, workspace, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return lambda *words: cli.main([*map(str, words), "--inputs", workspace.inputs.folder, "--workspace", workspace.root])
+    folders = ["--inputs", workspace.inputs.folder, "--workspace", workspace.root]
+    return lambda *words: cli.main([*map(str, words), *folders])
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
@@ -24,10 +25,10 @@ def test_a_commands_options_fit_its_job(name, capsys):
 
 
 def test_jobs_hand_over_through_the_workspace(spark, workspace, run, tmp_path, capsys):
-    land(workspace.inputs.folder, instruments=[instrument("A")], price_feed=numbered([delivery("A", -2, 7.0)]))
+    land(workspace, instruments=[instrument("A")], price_feed=numbered([delivery("A", -2, 7.0)]))
     run("update-data")
     assert "rows_added" in capsys.readouterr().out
-    land(workspace.inputs.folder, price_feed=numbered([delivery("A", -5, 6.0)], start=2))
+    land(workspace, price_feed=numbered([delivery("A", -5, 6.0)], start=2))
     run("stream", "--name", "prices")
     run("compact")
     assert capsys.readouterr().out.count("prices/commit=") == 3
@@ -44,6 +45,6 @@ def test_options_reach_the_job(workspace, run, tmp_path):
 
 
 def test_a_report_is_any_plan(workspace, run, capsys):
-    land(workspace.inputs.folder, instruments=[instrument("A", -3)])
+    land(workspace, instruments=[instrument("A", -3)])
     run("report", "--plan", "ingest.wire_fetch_plan", "--run-date", TODAY.replace(day=20))
     assert "2026-06-19" in capsys.readouterr().out

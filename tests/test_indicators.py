@@ -78,9 +78,9 @@ def test_macd_of_flat_prices_is_exactly_zero(spark):
 
 def test_merging_new_bars_equals_a_full_rebuild(workspace):
     history = bars("A", [5.0 + i % 7 for i in range(40)] + [None] * 30, end=-4) + bars("B", [1.0] * 30)
-    land(workspace.inputs.folder, instruments=[instrument("A"), instrument("C")], daily_bars=history)
+    land(workspace, instruments=[instrument("A"), instrument("C")], daily_bars=history)
     process_data(workspace)
-    land(workspace.inputs.folder, price_feed=numbered([delivery("A", -3, None), delivery("A", -2, 9.0), delivery("C", -1, 2.0)]))
+    land(workspace, price_feed=numbered([delivery("A", -3, None), delivery("A", -2, 9.0), delivery("C", -1, 2.0)]))
     update_prices(workspace)
 
     changed = process_new_bars(workspace).groupBy("symbol", "is_new").count()
@@ -92,7 +92,7 @@ def test_merging_new_bars_equals_a_full_rebuild(workspace):
 
 def test_a_late_bar_in_an_old_gap_refreshes_its_symbol(workspace):
     history = [bar for bar in bars("A", [5.0 + i % 7 for i in range(60)]) if bar["date"] != day(-25)]
-    land(workspace.inputs.folder, instruments=[instrument("A")], daily_bars=history, price_feed=numbered([delivery("A", -25, 1.0)]))
+    land(workspace, instruments=[instrument("A")], daily_bars=history, price_feed=numbered([delivery("A", -25, 1.0)]))
     process_data(workspace)
     stream_prices(workspace).awaitTermination()
     process_new_bars(workspace)

@@ -13,7 +13,7 @@ from barflow.plans import training as plans
 from barflow.settings import ALL_FEATURES, TARGETS, StopRule
 from barflow.sources.bars_csv import write_bars_csv
 from barflow.workspace import Workspace
-from tests.builders import column
+from tests.builders import column, day, tuples
 from tests.compare import assert_same_columns, assert_same_rows, duck
 
 LOSS_WEIGHTS = [0.7, 0.21, 0.09]
@@ -57,6 +57,19 @@ def test_the_pooled_model_beats_each_symbols_training_mean(spark, sample, tmp_pa
     assert model < 0.95 * baseline
 
 
+def test_the_saved_pooled_model_repeats_a_forecast_once_that_day_is_the_latest(spark, awkward, tmp_path):
+    workspace, on_day = Workspace(spark, awkward, tmp_path), f"date = '{day(-25)}'"
+    held_out = pooled_training.train_pooled(workspace).where(f"{on_day} and target = 'return_5'")
+    workspace.processed.replace(workspace.processed.read().where(on_day.replace("=", "<=")))
+    latest = {row.symbol: row for row in pooled_training.forecast_pooled(workspace).collect()}
+    expected = dict(tuples(held_out, "symbol", "predicted"))
+    # Training passes over days without a signal, but a forecast is never made from a window with holes.
+    expected["GAPS"] = None
+    assert latest["GAPS"].status == "null_feature"
+    assert len(expected) > 1 and {symbol: latest[symbol].return_5 for symbol in expected} == pytest.approx(expected)
+    assert (latest["STRAY"].status, latest["STRAY"].return_5) == ("unscaled", None)
+
+
 def test_epochs_follow_the_stop_rule_and_the_best_one_is_saved(spark, tables, tmp_path):
     workspace = Workspace(spark, tables, tmp_path)
     curve = pooled_training.train_by_epochs(workspace).toArrow().to_pandas()
@@ -70,7 +83,7 @@ def test_epochs_follow_the_stop_rule_and_the_best_one_is_saved(spark, tables, tm
     assert list(np.flatnonzero(curve.is_best)) == [curve.val_loss.argmin()]
 
     best = curve[curve.is_best].iloc[0]
-    weights = np.reshape(workspace.table("by_epochs/model", ["run_id"]).read().first().weights, (3, -1))
+    weights = np.reshape(pooled_training.saved_models(workspace, "by_epochs").read().first().weights, (3, -1))
     train, test = ((bands(x) @ weights.T - y) ** 2 for x, y in (tensors(tables, "train"), tensors(tables, "test")))
     assert (best.train_windows, best.test_windows) == (len(train), len(test))
     assert [best[f"{target}_test_loss"] for target in TARGETS] == pytest.approx(test.mean(axis=0))
@@ -104,15 +117,16 @@ def test_recurrent_networks_learn_and_their_best_weights_are_saved(spark, sample
     curves = pooled_training.train_recurrent(workspace, networks, recurrent.Training(max_epochs=4))
     best = {row.projection_size: row for row in curves.where("is_best").collect()}
     windows, labels = tensors(sample, "test")
-    models = workspace.table("recurrent/models", ["run_id"]).read().collect()
+    models = pooled_training.saved_models(workspace, "recurrent").read().collect()
     assert len(models) == 2
     for saved in models:
         network = Network(saved.projection_size, saved.hidden_size, saved.num_layers, saved.lr)
-        forecasts, _ = network.run(np.array(saved.weights), windows.transpose(1, 2, 0))
-        loss = ((forecasts.T - labels) ** 2).mean(axis=0) @ LOSS_WEIGHTS
+        loss = ((network.apply(np.array(saved.weights), windows) - labels) ** 2).mean(axis=0) @ LOSS_WEIGHTS
         assert best[saved.projection_size].val_loss == pytest.approx(loss, rel=1e-4)
         assert best[saved.projection_size].train_windows == len(tensors(sample, "train")[1])
         assert loss < (labels**2).mean(axis=0) @ LOSS_WEIGHTS
+    served = column(pooled_training.forecast_pooled(workspace, "recurrent").where("status = 'ok'"), "return_2")
+    assert served and np.abs(served).max() < 0.5
 
 
 def test_only_the_best_networks_survive_an_epoch(spark, awkward):

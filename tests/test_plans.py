@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -24,15 +25,8 @@ def all_plans():
                     yield name, plan, getattr(statements, name.upper(), None)
 
 
-@pytest.mark.parametrize(("plan", "sql"), [pytest.param(plan, sql, id=name) for name, plan, sql in all_plans() if sql])
-def test_plan_matches_its_statement(spark, tables, plan, sql):
-    expected = duck(tables, sql)
-    assert len(expected) > 0
-    result = plan(spark, tables)
-    assert_same_rows(result, expected)
-    executed = result._jdf.queryExecution().executedPlan().toString()
-    for wasteful in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert wasteful not in executed
+PLANS = {name: plan for name, plan, _ in all_plans()}
+STATEMENTS = {name: sql for name, _, sql in all_plans() if sql}
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +36,37 @@ def no_rows(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("plan", [pytest.param(plan, id=name) for name, plan, _ in all_plans()])
-def test_plan_copes_with_empty_tables(spark, no_rows, plan):
-    assert len(plan(spark, no_rows).toArrow()) == (9720 if plan.__name__ == "candidate_grid" else 0)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample, awkward, no_rows):
+    """The rows and executed plan of each selected test's plan. They run side by side, as one uses few cores."""
+    folders = {"sample": sample, "awkward": awkward, "no_rows": no_rows}
+
+    def run(name: str, folder: str) -> tuple[pa.Table, str]:
+        result = PLANS[name](spark, folders[folder])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
+def test_plan_matches_its_statement(request, outcomes, name, folder):
+    expected = duck(request.getfixturevalue(folder), STATEMENTS[name])
+    rows, executed = outcomes.pop((name, folder)).result()
+    assert len(expected) > 0
+    assert_same_rows(rows, expected)
+    for wasteful in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython"):
+        assert wasteful not in executed
+
+
+@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("folder", ["no_rows"])
+def test_plan_copes_with_empty_tables(outcomes, name, folder):
+    rows, _ = outcomes.pop((name, folder)).result()
+    assert len(rows) == (9720 if name == "candidate_grid" else 0)
 
 
 @pytest.mark.parametrize("other", [[[1.0, 2.001]], [[1.0, None]], [[1.0]], [None], [[1.0, float("nan")]], []])

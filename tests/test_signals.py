@@ -43,7 +43,7 @@ def test_verdicts(spark):
 
 
 def test_rejected_replies_keep_their_reason_and_text(workspace):
-    land(workspace.inputs.folder, scorer_replies=numbered([reply("A", -1), reply("A", -2, "Sorry.")]))
+    land(workspace, scorer_replies=numbered([reply("A", -1), reply("A", -2, "Sorry.")]))
     jobs.validate_replies(workspace)
     assert tuples(jobs.rejected_replies(workspace).read(), "verdict", "response") == [("not_json", "Sorry.")]
     assert column(workspace.table("accepted_replies", jobs.REPLY_KEY).read(), "confidence") == [0.25]
@@ -57,7 +57,8 @@ def test_prompts_hold_exactly_their_week_of_news(spark, tables):
         window = windows[row["stock"], row["date"]]
         assert row["window_start"] == row["date"] - datetime.timedelta(days=7)
         for kind in ("company", "industry"):
-            assert json.loads(row[f"{kind}_json"]) == [item | {"date": str(item["date"])} for item in window[f"{kind}_news"]]
+            items = [item | {"date": str(item["date"])} for item in window[f"{kind}_news"]]
+            assert json.loads(row[f"{kind}_json"]) == items
             assert row[f"{kind}_count"] == window[f"{kind}_count"]
         for part in ("stock", "date", "window_start", "company_json", "industry_json"):
             assert str(row[part]) in row["prompt"]
@@ -65,7 +66,7 @@ def test_prompts_hold_exactly_their_week_of_news(spark, tables):
 
 def test_signals_stop_at_a_failed_day_and_go_on_after_it(workspace):
     land(
-        workspace.inputs.folder,
+        workspace,
         instruments=[instrument("A"), instrument("LIMITED", -1), instrument("WORN", -1)],
         news_signals=numbered([signal("a", -5, NAN), signal("A", -5), signal("A", -4)]),
         scorer_replies=numbered(
@@ -74,16 +75,20 @@ def test_signals_stop_at_a_failed_day_and_go_on_after_it(workspace):
             + [*[reply("WORN", -1, status=500)] * 10, reply("WORN", -1)]
         ),
     )
-    stops = workspace.table("signal_stops", ["stock"])
+    stops = jobs.signal_stops(workspace)
 
     assert tuples(jobs.generate_signals(workspace, TODAY), "date", "attempt") == [(day(-5), 2), (day(-3), 1)]
     assert tuples(stops.read(), "stock", "stopped_at") == [("A", day(-2)), ("LIMITED", day(-1)), ("WORN", day(-1))]
     assert workspace.table("signal_prompts", signals.SIGNAL_KEY).read().count() == 6
 
-    land(workspace.inputs.folder, scorer_replies=numbered([reply("A", -2)], start=100))
+    land(workspace, scorer_replies=numbered([reply("A", -2)], start=100))
     assert column(jobs.generate_signals(workspace, TODAY), "date") == [day(-2), day(-1)]
     assert column(workspace.signals.read(), "confidence", "date") == [0.25, 0.5, 0.25, 0.25, 0.25]
 
+    land(workspace, scorer_replies=numbered([reply("LIMITED", -1)], start=200))
+    assert tuples(jobs.generate_signals(workspace, TODAY), "stock", "attempt") == [("LIMITED", 1)]
+    assert column(stops.read(), "stock") == ["WORN"]
+
 
 def scripted_model(folder: Path, script: dict[str, list]):
     """A made-up model that follows a script per day and is valid afterwards. It notes calls in ``folder``."""
@@ -109,18 +114,19 @@ def call_times(folder: Path) -> dict[str, list[float]]:
 
 
 def test_live_scoring_retries_only_what_failed_and_keeps_what_it_paid_for(workspace, tmp_path):
-    land(workspace.inputs.folder, instruments=[instrument("A", -4)])
+    land(workspace, instruments=[instrument("A", -4)])
     model = scripted_model(tmp_path, {str(day(-4)): [429], str(day(-3)): ["Hm."], str(day(-2)): [500, "{}"]})
     limits = CallLimits(requests_per_second=1000, connections=1, attempts=3, retry_seconds=0)
 
-    assert tuples(jobs.score_news_live(workspace, TODAY, model, limits), "date", "attempt") == [(day(-4), 2), (day(-3), 3)]
+    first_run = jobs.score_news_live(workspace, TODAY, model, limits)
+    assert tuples(first_run, "date", "attempt") == [(day(-4), 2), (day(-3), 3)]
     assert column(jobs.score_news_live(workspace, TODAY, model, limits), "date") == [day(-2), day(-1)]
     assert [len(calls) for calls in call_times(tmp_path).values()] == [2, 2, 3, 1]
     assert column(workspace.signals.read(), "origin") == ["live"] * 4
 
 
 def test_live_scoring_keeps_to_the_rate_of_the_whole_cluster(workspace, tmp_path):
-    land(workspace.inputs.folder, instruments=[instrument("A", -24)])
+    land(workspace, instruments=[instrument("A", -24)])
     limits = CallLimits(requests_per_second=20, connections=4)
     assert jobs.score_news_live(workspace, TODAY, scripted_model(tmp_path, {}), limits).count() == 24
     times = [moment for calls in call_times(tmp_path).values() for moment in calls]
@@ -151,12 +157,13 @@ def test_later_signals_never_affect_the_scorer(spark, awkward, tmp_path):
 
 def test_the_saved_scorer_fills_all_due_days(workspace):
     tones = {offset: 1 if offset // 10 % 2 else -1 for offset in range(-2000, 0, 10)}
+    titles = {1: "Sales soar", -1: "Sales sink"}
     articles = [
-        {"symbol": "A", "kind": "company", "link": str(at), "date": day(at), "title": "Sales soar" if tone > 0 else "Sales sink"}
+        {"symbol": "A", "kind": "company", "link": str(at), "date": day(at), "title": titles[tone]}
         for at, tone in tones.items()
     ]
     stored = [signal("A", at, 0.8 * tones[at // 10 * 10] * (at % 10 < 8)) for at in range(-2000, -20)]
-    land(workspace.inputs.folder, instruments=[instrument("A")], news_articles=numbered(articles), news_signals=numbered(stored))
+    land(workspace, instruments=[instrument("A")], news_articles=numbered(articles), news_signals=numbered(stored))
     jobs.learn_news_scorer(workspace, TODAY)
 
     scores = dict(tuples(jobs.score_news_learned(workspace, TODAY), "date", "return_2_signal"))

@@ -47,10 +47,11 @@ def test_a_running_stream_corrects_a_day_when_an_earlier_delivery_lands(workspac
     days = rollups.rolled_up_days(workspace)
     query = rollups.stream_daily_bars(workspace, Pace(every="100 milliseconds"))
     try:
-        land(workspace.inputs.folder, price_feed=numbered([delivery("A", -900, 50.0, "1m"), delivery("A", -900, 5.0, "1m", 1)], start=2))
+        minutes = [delivery("A", -900, 50.0, "1m"), delivery("A", -900, 5.0, "1m", 1)]
+        land(workspace, price_feed=numbered(minutes, start=2))
         query.processAllAvailable()
         assert tuples(days.read(), "open", "high", "close", "bars") == [(50.0, 51.0, 5.0, 2)]
-        land(workspace.inputs.folder, price_feed=numbered([delivery("A", -900, 3.0, "1m")]))
+        land(workspace, price_feed=numbered([delivery("A", -900, 3.0, "1m")]))
         query.processAllAvailable()
         assert tuples(days.read(), "open", "high", "close", "bars") == [(3.0, 6.0, 5.0, 2)]
     finally:
@@ -59,15 +60,15 @@ def test_a_running_stream_corrects_a_day_when_an_earlier_delivery_lands(workspac
 
 def test_a_month_disappears_when_its_forecasts_are_withdrawn(workspace):
     forecast = {"run_id": "r", "symbol": "A", "date": day(-3), "target": "return_2"}
-    land(workspace.inputs.folder, daily_bars=bars("A", [1.0, 1.0, 2.0]))
+    land(workspace, daily_bars=bars("A", [1.0, 1.0, 2.0]))
     for log_seq, (predicted, errors) in enumerate([(0.25, [0.75]), (None, [])]):
-        land(workspace.inputs.folder, predictions=[forecast | {"log_seq": log_seq, "predicted": predicted}])
+        land(workspace, predictions=[forecast | {"log_seq": log_seq, "predicted": predicted}])
         rollups.stream_prediction_monitor(workspace).awaitTermination()
         assert column(rollups.monthly_accuracy(workspace), "mae") == errors
 
 
 def test_invalid_replies_are_set_aside_once(workspace):
     for _ in range(2):
-        land(workspace.inputs.folder, scorer_replies=numbered([reply("A", -1, "Sorry.")]) * 2)
+        land(workspace, scorer_replies=numbered([reply("A", -1, "Sorry.")]) * 2)
         stores.stream_signals(workspace).awaitTermination()
     assert tuples(rejected_replies(workspace).read(), "verdict", "response") == [("not_json", "Sorry.")]

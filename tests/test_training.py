@@ -55,7 +55,8 @@ def test_challengers_are_registered_only_if_better_and_only_once(spark, tables,
     versions = {(row.symbol, row.version): row for row in registry.model_versions(log).collect()}
     losses = dict(tuples(metrics.where("name = 'final_return_2_test_loss'"), "run_id", "value"))
     for row in result.to_pylist():
-        old, new = versions[row["symbol"], row["old_version"]], versions.get((row["symbol"], next_versions[row["symbol"]]))
+        old = versions[row["symbol"], row["old_version"]]
+        new = versions.get((row["symbol"], next_versions[row["symbol"]]))
         assert losses[old.last_evaluated_run] == row["old_loss"]
         assert row["promoted"] == (row["new_loss"] < row["old_loss"]) == (new is not None)
         assert row["new_version"] == (new and new.version)
@@ -81,7 +82,7 @@ def test_a_retrained_run_keeps_its_sources_settings_in_both_forms(spark, sample,
 
 def test_from_bars_alone_to_a_monitored_production_model(workspace):
     closes = list(50 + np.random.default_rng(0).normal(size=260).cumsum())
-    land(workspace.inputs.folder, instruments=[instrument("A"), instrument("B")], daily_bars=bars("A", closes) + bars("B", [1.0]))
+    land(workspace, instruments=[instrument("A"), instrument("B")], daily_bars=bars("A", closes) + bars("B", [1.0]))
 
     candidates = training.train_candidates(workspace, TODAY)
     (champion,) = training.choose_champions(workspace).collect()
@@ -146,7 +147,7 @@ def test_each_stage_of_the_cycle_sees_what_the_earlier_ones_stored(spark, tables
 
 
 def test_a_cycle_retries_once_stops_and_can_be_started_again(spark, awkward, tmp_path, monkeypatch):
-    unbroken, stopped = Workspace(spark, awkward, tmp_path / "unbroken"), Workspace(spark, awkward, tmp_path / "stopped")
+    unbroken, stopped = (Workspace(spark, awkward, tmp_path / name) for name in ("unbroken", "stopped"))
     cycle.retraining_cycle(unbroken, TODAY)
     attempts = []
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

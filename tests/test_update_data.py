@@ -1,6 +1,7 @@
 """Merging landed prices and news."""
 
 import datetime
+import json
 from pathlib import Path
 
 import pytest
@@ -13,12 +14,13 @@ from tests.compare import assert_same_rows
 
 
 def test_prices_resume_after_the_store_and_skip_the_unfinished_day(workspace):
+    dividend = {"symbol": "A", "ex_time": moment(-2, 900), "exchange_tz": "Asia/Tokyo", "dividends": 0.5}
     land(
-        workspace.inputs.folder,
+        workspace,
         instruments=[instrument("A")],
         daily_bars=bars("A", [1.0], end=-3),
         price_feed=numbered([delivery("a", offset, close) for close in (None, 2.0) for offset in range(-5, 1)]),
-        dividend_feed=numbered([{"symbol": "A", "ex_time": moment(-2, 900), "exchange_tz": "Asia/Tokyo", "dividends": 0.5}]),
+        dividend_feed=numbered([dividend]),
     )
     update_prices(workspace)
     stored = tuples(workspace.prices.read(), "date", "close", "dividends")
@@ -27,19 +29,19 @@ def test_prices_resume_after_the_store_and_skip_the_unfinished_day(workspace):
 
 def test_news_waits_at_a_failed_slice_and_goes_on_once_it_lands(workspace):
     pages = [page("A", -21, ["one"], date="recently"), page("A", -14, [], status=500), page("A", -7, ["three"])]
-    land(workspace.inputs.folder, news_pages=numbered(pages) * 2)
+    land(workspace, news_pages=numbered(pages) * 2)
     report = workspace.table("news_ingest_report", news.SEARCH_KEY)
 
     assert column(update_news(workspace), "link") == ["one"]
     assert tuples(report.read(), "symbol", "kind", "stopped_at", "unreadable_dates") == [("A", "company", day(-14), 1)]
 
-    land(workspace.inputs.folder, news_pages=numbered([page("A", -14, ["two", "one"])], start=10))
+    land(workspace, news_pages=numbered([page("A", -14, ["two", "one"])], start=10))
     assert column(update_news(workspace), "link") == ["three", "two"]
     assert column(report.read(), "stopped_at") == [None]
 
 
 def test_an_update_that_was_stopped_is_finished_by_the_next(spark, awkward, tmp_path, monkeypatch):
-    unbroken, stopped = Workspace(spark, awkward, tmp_path / "unbroken"), Workspace(spark, awkward, tmp_path / "stopped")
+    unbroken, stopped = (Workspace(spark, awkward, tmp_path / name) for name in ("unbroken", "stopped"))
     update_data(unbroken)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(stopped.news["industry"], "insert_missing", lambda rows: 1 / 0)
@@ -53,7 +55,7 @@ def test_an_update_that_was_stopped_is_finished_by_the_next(spark, awkward, tmp_
 
 def test_downloads_are_planned_from_the_updated_stores(workspace):
     land(
-        workspace.inputs.folder,
+        workspace,
         instruments=[instrument("A", -3, company_keywords=["A Co", "A"])],
         price_feed=numbered([delivery("A", -2, 1.0)]),
     )
@@ -61,8 +63,9 @@ def test_downloads_are_planned_from_the_updated_stores(workspace):
     resumed = dict(tuples(plan_downloads(workspace, TODAY), "store", "resume_date"))
     assert resumed == {"prices": day(-1), "signals": day(-3), "company": day(-10), "industry": day(-10)}
     searches = workspace.table("requests/news_searches", ["symbol"]).read()
-    assert tuples(searches, "slice_start", "slice_end") == [(day(-10), day(-10)), (day(-9), day(-3)), (day(-2), day(-1))]
-    assert tuples(searches, "query", "date_filter")[-1] == ('"A Co" OR "A"', "cdr:1,cd_min:06/14/2026,cd_max:06/15/2026")
+    slices = tuples(searches, "slice_start", "slice_end", "query", "date_filter")
+    assert [request[:2] for request in slices] == [(day(-10), day(-10)), (day(-9), day(-3)), (day(-2), day(-1))]
+    assert slices[-1][2:] == ('"A Co" OR "A"', "cdr:1,cd_min:06/14/2026,cd_max:06/15/2026")
 
 
 def test_date_texts(spark):
@@ -92,6 +95,6 @@ def test_the_last_of_a_repeated_key_counts_and_spoils_nothing(spark):
 
 
 def test_a_wire_time_beyond_the_calendar_is_null(spark):
-    body = '[{"id": 1, "datetime": 86400, "headline": "a"}, {"id": 2, "datetime": 9000000000000000000, "headline": "b"}]'
+    body = json.dumps([{"id": seconds, "datetime": seconds, "headline": "a"} for seconds in (86_400, 9 * 10**18)])
     pages = frame(spark, "news_pages", numbered([page("A", 0, [], kind="wire") | {"body": body}]))
     assert column(news.wire_headlines(pages), "published_at", "id") == [datetime.datetime(1970, 1, 2), None]
