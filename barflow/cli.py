@@ -10,7 +10,17 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from barflow.jobs import cycle, monitoring, next_close, pooled_training, process, signals, training, update_data
+from barflow.jobs import (
+    cycle,
+    maintenance,
+    monitoring,
+    next_close,
+    pooled_training,
+    process,
+    signals,
+    training,
+    update_data,
+)
 from barflow.models.language_model import CallLimits
 from barflow.models.price_level import PriceTraining
 from barflow.models.recurrent import Training, network_grid
@@ -58,6 +68,7 @@ OPTIONS = {
     "name": {"required": True, "choices": list(STREAMS)},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "files_per_batch": {"type": int},
+    "compact_every": {"type": int, "help": "batches between two compactions of the stream's tables"},
     "plan": {"required": True, "help": "a function of barflow.plans, such as indicators.macd"},
 }
 
@@ -91,9 +102,8 @@ def _stream(workspace: Workspace, name: str, **pace) -> None:
 
 def _compact(workspace: Workspace) -> None:
     """Rewrite each store as one commit, and list the folders that may then be deleted."""
-    for table in workspace.stores():
-        for folder in table.compact():
-            print(folder)
+    for folder in maintenance.compact(workspace):
+        print(folder)
 
 
 def _report(workspace: Workspace, plan: str, run_date: datetime.date) -> DataFrame:
@@ -132,7 +142,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "train-recurrent": (_train_recurrent, [*_NETWORK_AXES, "max_epochs", "batch_size", "seq_len", "survivors"]),
     "forecast-pooled": (pooled_training.forecast_pooled, ["family"]),
     "next-close": (_next_close, ["csv_path", "symbol", "final", "seq_len", "max_epochs", "patience"]),
-    "stream": (_stream, ["name", "every", "files_per_batch"]),
+    "stream": (_stream, ["name", "every", "files_per_batch", "compact_every"]),
     "compact": (_compact, []),
     "report": (_report, ["plan", "run_date"]),
 }

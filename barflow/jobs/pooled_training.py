@@ -59,7 +59,7 @@ def train_by_epochs(
     """Train one linear model with early stopping, save its best epoch under ``by_epochs``; return all epochs."""
     with cached(symbol_histories(recent_split(workspace.processed.read()))) as histories:
         train, test = pooled.side_moments(histories, seq_len)
-        sizes = {"train_windows": pooled.window_count(train), "test_windows": pooled.window_count(test)}
+        sizes = {"train_windows": linear.window_count(train), "test_windows": linear.window_count(test)}
         if not all(sizes.values()):
             return _local_rows(workspace.spark, [], _CURVE)
         loss_weights = horizon_weights(weight_decay)

@@ -25,6 +25,16 @@ _JUDGED_REPLIES = f"{INPUT_TABLES['scorer_replies']}, verdict string"
 _LIVE_REPLIES = f"{_JUDGED_REPLIES}, {doubles(SIGNAL_FEATURES)}, attempt int"
 
 
+def prompts_table(workspace: Workspace) -> StoredTable:
+    """The latest scoring request of every day that was ever due."""
+    return workspace.table("signal_prompts", SIGNAL_KEY)
+
+
+def live_replies(workspace: Workspace) -> StoredTable:
+    """Every reply that ``score_news_live`` has received, with its ``verdict``."""
+    return workspace.table("live_replies", REPLY_KEY, _LIVE_REPLIES)
+
+
 def rejected_replies(workspace: Workspace) -> StoredTable:
     """The replies that gave no signal, each with its ``verdict`` and text."""
     return workspace.table("rejected_replies", REPLY_KEY, _JUDGED_REPLIES)
@@ -39,7 +49,7 @@ def signal_stops(workspace: Workspace) -> StoredTable:
 def validate_replies(workspace: Workspace) -> DataFrame:
     """Sort the landed replies into ``accepted_replies`` and ``rejected_replies``, and return all verdicts."""
     replies = signals.landed_replies(workspace.inputs.read("scorer_replies"))
-    with cached(signals.judge_replies(replies.distinct())) as judged:
+    with cached(signals.judge_distinct_replies(replies)) as judged:
         accepted, rejected = run_together(
             workspace.spark,
             lambda: workspace.table("accepted_replies", REPLY_KEY).replace(signals.accepted_replies(judged)),
@@ -55,7 +65,7 @@ def generate_signals(workspace: Workspace, run_date: datetime.date) -> DataFrame
     A stock stops at its first day without a valid reply, and goes on once a new one has landed for it.
     """
     replies = signals.landed_replies(workspace.inputs.read("scorer_replies"))
-    judged = signals.unspent_replies(signals.judge_replies(replies.distinct()), signal_stops(workspace).read())
+    judged = signals.unspent_replies(signals.judge_distinct_replies(replies), signal_stops(workspace).read())
     with cached(_due_days(workspace, run_date)) as due:
         gained, _ = run_together(
             workspace.spark,
@@ -74,7 +84,7 @@ def score_news_live(
     ``live_replies`` with their verdicts, so that a later attempt or run never pays for one again.
     """
     prompts = _write_prompts(workspace, _due_days(workspace, run_date))
-    replies = workspace.table("live_replies", REPLY_KEY, _LIVE_REPLIES)
+    replies = live_replies(workspace)
 
     def valid_replies() -> DataFrame:
         return replies.read().where("verdict = 'ok'").select(*REPLY_KEY, *SIGNAL_FEATURES, "attempt")
@@ -137,14 +147,14 @@ def _due_days(workspace: Workspace, run_date: datetime.date) -> DataFrame:
 
 
 def _write_prompts(workspace: Workspace, due: DataFrame) -> DataFrame:
-    return workspace.table("signal_prompts", SIGNAL_KEY).upsert(signal_prompts(due, workspace.articles()))
+    return prompts_table(workspace).upsert(signal_prompts(due, workspace.articles()))
 
 
 def _store_answers(
     workspace: Workspace, due: DataFrame, replies: DataFrame, answers: DataFrame, origin: str
 ) -> DataFrame:
     """Store each stock's answers up to its first due day without one, and then note that day."""
-    with cached(signals.answer_due_days(due, answers)) as answered:
+    with cached(signals.answer_due_days(due, replies, answers)) as answered:
         gained = workspace.signals.upsert(derive(signals.gained_signals(answered), origin=literal(origin)))
-        signal_stops(workspace).replace(signals.stopped_stocks(answered, replies))
+        signal_stops(workspace).replace(signals.stopped_stocks(answered))
     return gained.select(*SIGNAL_KEY, *SIGNAL_FEATURES, "attempt")

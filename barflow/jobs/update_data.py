@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from barflow.operators import news, prices
 from barflow.operators.fetch_plans import dated_rows, monthly_requests, resume_points, update_summary, weekly_searches
-from barflow.operators.frames import union_all
+from barflow.operators.frames import across_cores, union_all
 from barflow.session import cached, run_together
 from barflow.workspace import Workspace
 
@@ -38,7 +38,7 @@ def update_news(workspace: Workspace) -> DataFrame:
     The table ``news_ingest_report`` says at which slice each search stopped, and how many of its
     dates were unreadable.
     """
-    pages = news.search_pages(workspace.inputs.read("news_pages"))
+    pages = news.search_pages(across_cores(workspace.inputs.read("news_pages")))
     report = workspace.table("news_ingest_report", news.SEARCH_KEY)
     with cached(news.search_slices(pages)) as slices, cached(news.articles_before_stop(pages, slices)) as articles:
 

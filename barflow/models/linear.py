@@ -62,13 +62,27 @@ def moments(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return columns.T @ columns
 
 
-def ridge(gram: np.ndarray, cross: np.ndarray, loss_weights: Sequence) -> np.ndarray:
-    """The weights, a row per target, that minimise the weighted squared errors plus the ridge penalty.
+def window_count(sums: np.ndarray) -> int:
+    return int(sums[-1, -1])
 
-    ``loss_weights`` may have leading axes, to fit several weightings at once.
+
+def squared_errors(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean squared errors on the windows with these ``moments``, of weights laid out by target and input."""
+    inputs = weights.shape[-1]
+    gram, cross, squares = sums[:inputs, :inputs], sums[inputs:-1, :inputs], sums.diagonal()[inputs:-1]
+    return np.maximum(((weights @ gram - 2 * cross) * weights).sum(axis=-1) + squares, 0) / sums[-1, -1]
+
+
+def ridge(sums: np.ndarray, loss_weights: Sequence, used: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The weights, by target and ``used`` input, that minimise the weighted squared errors plus the penalty.
+
+    ``sums`` are the training windows' ``moments``. ``loss_weights`` may hold several weightings at once.
     """
     weight = np.asarray(loss_weights)[..., None, None]
-    return np.linalg.solve(weight * gram + RIDGE_PENALTY * np.eye(len(gram)), weight * cross.T[..., None])[..., 0]
+    inputs = len(sums) - weight.shape[-3] - 1
+    system = weight * sums[:inputs, :inputs][used][:, used]
+    np.einsum("...ii->...i", system)[...] += RIDGE_PENALTY
+    return np.linalg.solve(system, weight * sums[inputs:-1, :inputs][:, used, None])[..., 0]
 
 
 class Epoch(NamedTuple):
@@ -100,8 +114,7 @@ def descend(
     It learns from ``train``, and stops when the weighted loss on ``watched`` no longer gains.
     """
     inputs = len(train) - len(loss_weights) - 1
-    train, watched = train[:-1, :-1] / train[-1, -1], watched[:-1, :-1] / watched[-1, -1]
-    gram, cross = train[:inputs, :inputs], train[inputs:, :inputs]
+    gram, cross = np.split(train[:-1, :inputs] / train[-1, -1], [inputs])
     # Half of the longest step that the curvature allows, shortened for the less important targets.
     step = np.divide(loss_weights, max(loss_weights))[:, None] / (2 * max(np.linalg.norm(gram, 2), 1))
     weights = ahead = np.zeros_like(cross)
@@ -109,8 +122,7 @@ def descend(
     while len(epochs) < max_epochs:
         previous, weights = weights, ahead - step * (ahead @ gram - cross)
         ahead = weights + _MOMENTUM * (weights - previous)
-        residual = np.hstack([weights, -np.eye(len(weights))])
-        errors = [np.maximum((residual @ side * residual).sum(axis=1), 0) for side in (train, watched)]
+        errors = [squared_errors(side, weights) for side in (train, watched)]
         epochs.append(Epoch(weights, *errors, float(errors[1] @ loss_weights)))
         if stop.ends_at(epochs[-1].watched_loss):
             break

@@ -24,7 +24,7 @@ DAILY_DECAY, INDUSTRY_WEIGHT = 0.85, 0.5
 
 SCORES = tuple(f"learned_{name}" for name in SIGNAL_FEATURES)
 
-_CONSTANT = WORD_BUCKETS
+# The last input is a constant.
 _INPUTS = WORD_BUCKETS + 1
 
 
@@ -75,12 +75,14 @@ def _inputs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The inputs that occur in a batch of ``with_window_words``, and its dense matrix of just those."""
     owner, words = batch["words"].value_parent_indices().to_numpy(), batch["words"].flatten()
     age = batch["date"].cast(pa.int32()).to_numpy()[owner] - words.field("date").cast(pa.int32()).to_numpy()
-    weight = words.field("weight").to_numpy() * DAILY_DECAY**age / np.sqrt(batch["articles"].to_numpy()[owner])
-    buckets, column = np.unique(words.field("bucket").to_numpy(), return_inverse=True)
-    dense = np.zeros((len(batch), len(buckets) + 1))
-    np.add.at(dense, (owner, column), weight)
+    weight = words.field("weight").to_numpy() * (DAILY_DECAY ** np.arange(NEWS_LOOKBACK_DAYS + 1))[age]
+    bucket = words.field("bucket").to_numpy()
+    occurs = np.append(np.bincount(bucket, minlength=WORD_BUCKETS) > 0, True)
+    width, column = occurs.sum(), occurs.cumsum() - 1
+    sums = np.bincount(owner * width + column[bucket], weight, len(batch) * width).reshape(-1, width)
+    dense = sums / np.sqrt(np.maximum(batch["articles"].to_numpy(), 1))[:, None]
     dense[:, -1] = 1
-    return np.append(buckets, _CONSTANT), dense
+    return np.flatnonzero(occurs), dense
 
 
 def fit_scorer(examples: DataFrame) -> np.ndarray:

@@ -29,7 +29,7 @@ _SCORES = "struct<windows: bigint, loss: array<double>, mae: array<double>, dire
 FIT_SUMMARY = (
     "struct<weight_decay: double, start_date: date, fingerprint: bigint, source_version: bigint, "
     "label_variance: array<double>, baseline_loss: array<double>, "
-    f"train: {_SCORES}, test: {_SCORES}, incumbent: {_SCORES}>"
+    f"train: struct<windows: bigint, loss: array<double>>, test: {_SCORES}, incumbent: {_SCORES}>"
 )
 _FITS = (
     f"symbol string, bundle {BUNDLE}, band_weights array<array<double>>, fit {FIT_SUMMARY}, "
@@ -39,6 +39,8 @@ _FITS = (
 _COLUMNS = (*ALL_FEATURES, *TARGETS)
 _FEATURES = slice(0, len(ALL_FEATURES))
 _TARGETS = slice(len(ALL_FEATURES), None)
+# Where ``linear.band_means`` puts each band and feature.
+_INPUT_SLOTS = np.arange(linear.BANDS * len(ALL_FEATURES)).reshape(linear.BANDS, -1)
 
 
 def fit_grid(
@@ -122,69 +124,66 @@ class _Windows:
     """One symbol's scaled training and test windows, over all features at once."""
 
     def __init__(self, rows: pa.Table, train_rows: int, seq_len: int):
-        self.rows, self.train_rows, self.seq_len = rows, train_rows, seq_len
+        self.symbol, self.test_rows, self.seq_len = rows["symbol"][0].as_py(), rows[train_rows:], seq_len
+        self.start_date, self.end_date = rows["date"][0].as_py(), rows["date"][train_rows - 1].as_py()
         values = matrix(rows, _COLUMNS)
         self.checksums = np.array([zlib.crc32(column.tobytes()) for column in values.T])
         self.mean, self.scale = linear.fit_scaler(values[:train_rows])
         # Only the features that a model does not use can be NaN.
-        sides = np.split(np.nan_to_num((values - self.mean) / self.scale), [train_rows])
-        self.inputs = [linear.band_means(side[:, _FEATURES], seq_len).T.copy() for side in sides]
-        self.labels = [side[seq_len - 1 :, _TARGETS].T.copy() for side in np.split(values, [train_rows])]
-        scaled_labels = sides[0][seq_len - 1 :, _TARGETS]
-        self.gram, self.cross = self.inputs[0] @ self.inputs[0].T, self.inputs[0] @ scaled_labels
-        self.symbol, self.end_date = rows["symbol"][0].as_py(), rows["date"][train_rows - 1].as_py()
-        self.shared_summary = {
-            "start_date": rows["date"][0].as_py(),
-            "label_variance": self.labels[0].var(axis=1),
-            "baseline_loss": (scaled_labels**2).mean(axis=0),
-        }
+        train, test = np.split(np.nan_to_num((values - self.mean) / self.scale), [train_rows])
+        self.moments = linear.moments(linear.band_means(train[:, _FEATURES], seq_len), train[seq_len - 1 :, _TARGETS])
+        self.label_variance = values[seq_len - 1 : train_rows, _TARGETS].var(axis=0)
+        self.test_inputs = linear.band_means(test[:, _FEATURES], seq_len)
+        self.test_labels = values[train_rows + seq_len - 1 :, _TARGETS].T
 
     def fit(self, feature_sets: Sequence[Sequence[str]], decays: Sequence[float]) -> list[dict]:
         """One fitted and scored model per feature set and decay."""
         loss_weights = np.array([horizon_weights(decay) for decay in decays])
-        models, forecasts = [], ([], [])
-        for features in feature_sets:
-            used = (np.arange(linear.BANDS)[:, None] * len(ALL_FEATURES) + _slots(features)).ravel()
-            weights = linear.ridge(self.gram[used][:, used], self.cross[used], loss_weights)
-            for side, inputs in zip(forecasts, self.inputs, strict=True):
-                side.append(weights @ inputs[used])
-            bundle, summary = self._bundle(features), self._summary(features)
-            for decay, own in zip(decays, weights, strict=True):
+        # With zeros for the inputs that a model does not use, all models are scored in one go.
+        padded = np.zeros((len(feature_sets), *loss_weights.shape, _INPUT_SLOTS.size))
+        baseline, models = linear.squared_errors(self.moments, padded[0, 0]), []
+        for features, own in zip(feature_sets, padded, strict=True):
+            used = _INPUT_SLOTS[:, _slots(features)].ravel()
+            weights = linear.ridge(self.moments, loss_weights, used)
+            np.add.at(own, (..., used), weights)
+            bundle, summary = self._bundle(features), self._summary(features) | {"baseline_loss": baseline}
+            for decay, band_weights in zip(decays, weights, strict=True):
                 fit = summary | {"weight_decay": decay}
-                models.append({"symbol": self.symbol, "bundle": bundle, "band_weights": list(own), "fit": fit})
-        for name, side, labels in zip(("train", "test"), forecasts, self.labels, strict=True):
-            plain = self.mean[_TARGETS, None] + self.scale[_TARGETS, None] * np.concatenate(side)
-            for model, scores in zip(models, self._scores(plain, labels), strict=True):
-                model["fit"][name] = scores
+                models.append({"symbol": self.symbol, "bundle": bundle, "band_weights": list(band_weights), "fit": fit})
+        padded = np.concatenate(padded)
+        tests = self._scores(self.mean[_TARGETS, None] + self.scale[_TARGETS, None] * (padded @ self.test_inputs.T))
+        for model, loss, test in zip(models, linear.squared_errors(self.moments, padded), tests, strict=True):
+            model["fit"] |= {"train": {"windows": linear.window_count(self.moments), "loss": loss}, "test": test}
         return models
 
     def score_saved(self, bundle: pa.StructScalar) -> dict | None:
         """The scores of a saved model, with its own scalers, on the test windows."""
-        forecasts = apply_bundle(bundle, self.rows.slice(self.train_rows))[self.seq_len - 1 :]
-        return self._scores(forecasts.T[None], self.labels[1])[0]
+        return self._scores(apply_bundle(bundle, self.test_rows)[self.seq_len - 1 :].T[None])[0]
 
     def _bundle(self, features: Sequence[str]) -> dict:
+        slots = _slots(features)
         return {
             "features": features,
             "seq_len": self.seq_len,
             "end_date": self.end_date,
-            "feature_mean": self.mean[_slots(features)],
-            "feature_scale": self.scale[_slots(features)],
+            "feature_mean": self.mean[slots],
+            "feature_scale": self.scale[slots],
             "target_mean": self.mean[_TARGETS],
             "target_scale": self.scale[_TARGETS],
         }
 
     def _summary(self, features: Sequence[str]) -> dict:
-        return self.shared_summary | {"fingerprint": zlib.crc32(self.checksums[_slots((*features, *TARGETS))])}
+        fingerprint = zlib.crc32(self.checksums[_slots((*features, *TARGETS))])
+        return {"start_date": self.start_date, "label_variance": self.label_variance, "fingerprint": fingerprint}
 
-    def _scores(self, forecasts: np.ndarray, labels: np.ndarray) -> list[dict | None]:
-        """Scores of plain forecasts by model, target and window; None without windows."""
-        windows = labels.shape[1]
+    def _scores(self, forecasts: np.ndarray) -> list[dict | None]:
+        """Scores of plain test forecasts, laid out by model, target and window; None without windows."""
+        windows = self.test_labels.shape[1]
         if not windows:
             return [None] * len(forecasts)
-        errors = forecasts - labels
+        errors = forecasts - self.test_labels
         losses = (errors**2).mean(axis=2) / self.scale[_TARGETS] ** 2
-        maes, directions = np.abs(errors).mean(axis=2), ((forecasts > 0) == (labels > 0)).mean(axis=2)
+        maes, directions = np.abs(errors).mean(axis=2), ((forecasts > 0) == (self.test_labels > 0)).mean(axis=2)
         return [
             {"windows": windows, "loss": loss, "mae": mae, "direction": direction}
             for loss, mae, direction in zip(losses, maes, directions, strict=True)

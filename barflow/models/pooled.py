@@ -77,13 +77,9 @@ def side_moments(histories: DataFrame, seq_len: int = SEQ_LEN) -> np.ndarray:
     return sum_over_tasks(histories, partial, shape)
 
 
-def window_count(moments: np.ndarray) -> int:
-    return int(moments[-1, -1])
-
-
 def fit_ridge(train: np.ndarray, decay: float = WEIGHT_DECAY) -> np.ndarray:
     """Band weights, a row per target, from the training windows' moments."""
-    return linear.ridge(train[:_INPUTS, :_INPUTS], train[:_INPUTS, _INPUTS:-1], horizon_weights(decay))
+    return linear.ridge(train, horizon_weights(decay))
 
 
 def held_out_forecasts(histories: DataFrame, weights: np.ndarray, seq_len: int = SEQ_LEN) -> DataFrame:

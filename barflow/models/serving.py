@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.functions.literals import literal, one_of
 from barflow.functions.numbers import is_finite, population_std
@@ -15,10 +16,11 @@ from barflow.models.linear import row_weights
 from barflow.operators.frames import derive, derive_once, never_broadcast, require_columns, spread, summarise
 from barflow.operators.registry import model_versions, resolve_aliases
 from barflow.operators.sequences import as_doubles
+from barflow.operators.skew import hot_keys
 from barflow.settings import ALL_FEATURES, FORECASTS, TARGETS
-from barflow.sources.schemas import doubles
+from barflow.sources.schemas import describe_schema, doubles
 
-# One task scores a symbol's history with at most this many of its versions.
+# A busy symbol's versions are scored in shares of this many.
 VERSIONS_PER_TASK = 32
 
 _KNOWN_FEATURES = f"forall(bundle.features, name -> {one_of('name', ALL_FEATURES)})"
@@ -112,14 +114,16 @@ def score_history(
 ) -> DataFrame:
     """Every registered version's forecasts over its symbol's whole history.
 
-    A symbol with many versions is split over several tasks, each with its own copy of the history.
+    If a symbol holds a large part of the versions, they are scored in shares, each by a task with its
+    own copy of the history.
     """
-    share = f"version div {versions_per_task}"
-    models = derive(_with_runs(model_versions(log), runs), share=share)
-    shares = log.where("action = 'register'").selectExpr("symbol", f"{share} as share").distinct()
-    histories = spread(processed.join(shares, "symbol"), "symbol", "share")
-    scored = forecast(histories, models, keys=("symbol", "share"))
-    return scored.select("symbol", "version", "date", "after_training", *FORECASTS)
+    registered = log.where("action = 'register'")
+    models, keys = _with_runs(model_versions(log), runs), ["symbol"]
+    if hot_keys(registered, keys, versions_per_task) is not None:
+        share, keys = f"version div {versions_per_task}", ["symbol", "share"]
+        models = derive(models, share=share)
+        processed = spread(processed.join(derive(registered, share=share).select(*keys).distinct(), "symbol"), *keys)
+    return forecast(processed, models, keys=keys).select("symbol", "version", "date", "after_training", *FORECASTS)
 
 
 def _scaled_inputs(models: DataFrame, processed: DataFrame, wanted: str, how: str) -> DataFrame:
@@ -181,3 +185,18 @@ def unserved_symbols(processed: DataFrame, models: DataFrame) -> DataFrame:
     faults = models.select("symbol", "version", "fault")
     symbols = processed.select("symbol").distinct().join(faults, "symbol", "full")
     return derive(symbols, fault="if(version is null, 'no_model', fault)").where("fault is not null")
+
+
+def model_signatures(log: DataFrame, runs: DataFrame, processed: StructType) -> DataFrame:
+    """Each registered version's input and output columns, with their class in the ``processed`` schema.
+
+    The class is null for an input that the processed table lacks, which shows before any forecast fails.
+    """
+    classes = ", ".join(f"'{name}', '{kind}'" for name, kind in describe_schema(processed).items())
+    saved = runs.select("run_id", "bundle.features").where("features is not null")
+    roles = model_versions(log).join(saved, "run_id").selectExpr(
+        "symbol", "version", f"explode(map('input', features, 'output', {literal(TARGETS)})) as (role, names)"
+    )
+    return roles.selectExpr("symbol", "version", "role", "posexplode(names) as (index, name)").selectExpr(
+        "symbol", "version", "role", "index + 1 as position", "name", f"map({classes})[name] as type"
+    )

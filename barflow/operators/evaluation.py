@@ -16,34 +16,59 @@ from barflow.operators.skew import GROUP_ROWS, hot_keys, number_rows
 from barflow.settings import FORECASTS, HORIZONS, TARGETS, WEIGHT_DECAY
 
 BATCH_SIZE = 64
+FORECAST_KEY = ("run_id", "symbol", "date")
 
 ABSOLUTE_ERROR = "abs(predicted - actual)"
 RELATIVE_ERROR = f"{ABSOLUTE_ERROR} / abs(actual)"
 SQUARED_ERROR = "pow(predicted - actual, 2)"
 
+_LOGGED = ("predicted", "log_seq")
+_KNOWN = f"{is_finite('predicted')} and {is_finite('actual')}"
+_ACCURACY = {
+    "samples": "count(actual)",
+    "last_date": "max(date)",
+    "mae": f"avg({ABSOLUTE_ERROR})",
+    "direction_accuracy": f"avg({sign_agrees('predicted', 'actual')})",
+}
+
+
+def as_day_rows(predictions: DataFrame) -> DataFrame:
+    """Logged forecasts with a ``predicted_<k>`` and a ``log_seq_<k>`` per horizon, set for the row's own."""
+    return predictions.selectExpr(
+        *FORECAST_KEY,
+        *(f"if(target = 'return_{k}', {name}, null) as {name}_{k}" for k in HORIZONS for name in _LOGGED),
+    )
 
-def forecast_days(predictions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per run, symbol and stored day, the last logged ``FORECASTS`` beside the actual ``TARGETS``.
 
-    The three targets share a row, which makes the shuffles a third as long.
+def last_logged(day_rows: DataFrame, **others: str) -> DataFrame:
+    """Per run, symbol and day of ``as_day_rows``, each horizon's last logged forecast, even if it is null.
+
+    The horizons share a row, which makes this shuffle and all later ones a third as long.
     """
-    latest = summarise(
-        predictions,
-        ["run_id", "symbol", "date"],
-        **{
-            forecast: finite(f"max_by(predicted, log_seq) filter (where target = '{target}')")
-            for forecast, target in zip(FORECASTS, TARGETS, strict=True)
-        },
-    )
+    latest = {f"{name}_{k}": f"max_by({name}_{k}, log_seq_{k})" for k in HORIZONS for name in _LOGGED}
+    return summarise(day_rows, FORECAST_KEY, **latest, **others)
+
+
+def with_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+    """The finite ``FORECASTS`` of ``last_logged`` beside the actual ``TARGETS``, on the days that have a bar."""
+    known = forecasts.selectExpr(*FORECAST_KEY, *(f"{finite(name)} as {name}" for name in FORECASTS))
     actuals = labelled_closes(bars.select("symbol", "date", "close")).drop("close")
-    return latest.join(never_broadcast(actuals), ["symbol", "date"])
+    return known.join(never_broadcast(actuals), ["symbol", "date"])
+
+
+def forecast_days(predictions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per run, symbol and stored day, the last logged ``FORECASTS`` beside the actual ``TARGETS``."""
+    return with_actuals(last_logged(as_day_rows(predictions)), bars)
+
+
+def _by_target(days: DataFrame) -> DataFrame:
+    others = [name for name in days.columns if name not in (*FORECASTS, *TARGETS)]
+    return days.selectExpr(*others, per_horizon(target="'return_{k}'", actual="return_{k}", predicted="predicted_{k}"))
 
 
 def forecast_pairs(days: DataFrame) -> DataFrame:
     """One row per day and ``target`` whose ``predicted`` and ``actual`` return are both known."""
-    others = [name for name in days.columns if name not in (*FORECASTS, *TARGETS)]
-    pair = per_horizon(target="'return_{k}'", actual="return_{k}", predicted="predicted_{k}")
-    return days.selectExpr(*others, pair).where(f"{is_finite('predicted')} and {is_finite('actual')}")
+    return _by_target(days).where(_KNOWN)
 
 
 def target_errors(pairs: DataFrame) -> DataFrame:
@@ -109,14 +134,13 @@ def monitored(pairs: DataFrame) -> DataFrame:
 
 def monitor_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sample count, latest date, mean absolute error and direction accuracy per key."""
-    return summarise(
-        monitored(pairs),
-        keys,
-        samples="count(*)",
-        last_date="max(date)",
-        mae=f"avg({ABSOLUTE_ERROR})",
-        direction_accuracy=f"avg({sign_agrees('predicted', 'actual')})",
-    )
+    return summarise(monitored(pairs), keys, **_ACCURACY)
+
+
+def monthly_summary(days: DataFrame) -> DataFrame:
+    """The same measures per run, target and ``month``; a month with no monitored pair has 0 samples."""
+    pairs = derive(_by_target(days), month="trunc(date, 'month')", actual=f"if({_KNOWN}, nullif(actual, 0D), null)")
+    return summarise(pairs, ["run_id", "target", "month"], **_ACCURACY).drop("last_date")
 
 
 def daily_metrics(pairs: DataFrame) -> DataFrame:

@@ -62,12 +62,27 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that costs far more than its input's size suggests.
 
-    The explicit partition count keeps adaptive execution from merging the partitions.
+    If there are about as many shuffle partitions as cores, their number is fixed, since merging them
+    would leave cores idle. Otherwise adaptive execution fits their number to the data.
+    """
+    partitions = shuffle_partitions(rows)
+    return rows.repartition(partitions, *keys) if partitions <= 2 * _cores(rows) else rows.repartition(*keys)
+
+
+def across_cores(scanned: DataFrame) -> DataFrame:
+    """Deal the rows of a few files out to all cores, ahead of costly work per row such as parsing.
+
+    A large input has enough splits of its own and is not shuffled.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    cores = _cores(scanned)
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

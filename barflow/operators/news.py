@@ -6,7 +6,7 @@ from barflow.functions import json_values
 from barflow.functions.dates import from_unix_seconds, news_day
 from barflow.functions.literals import one_of
 from barflow.functions.series import Series
-from barflow.operators.frames import derive, derive_once, first_by, summarise
+from barflow.operators.frames import across_cores, derive, derive_once, first_by, summarise
 from barflow.settings import HTTP_OK, NEWS_KINDS
 
 ARTICLE_KEY = ("symbol", "kind", "link")
@@ -35,7 +35,7 @@ def search_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_articles(pages: DataFrame) -> DataFrame:
-    """One row per article on the good ``search_pages``; this works on a stream too."""
+    """One row per article on the good ``search_pages``."""
     items = json_values.object_array("body", list(_ARTICLE_FIELDS), key="news")
     page = ("ingest_seq", "symbol", "kind", "slice_start", "fetched_at")
     listed = pages.where("good").selectExpr(*page, f"posexplode({items}) as (index, item)")
@@ -50,8 +50,8 @@ def page_articles(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Every article of every distinct good search page, repeated links included."""
-    articles = page_articles(search_pages(pages.distinct()))
-    return articles.select("ingest_seq", "position", "symbol", "kind", *_ARTICLE_FIELDS.values(), "date")
+    articles = page_articles(search_pages(across_cores(pages)))
+    return articles.select("ingest_seq", "position", "symbol", "kind", *_ARTICLE_FIELDS.values(), "date").distinct()
 
 
 def search_slices(pages: DataFrame) -> DataFrame:

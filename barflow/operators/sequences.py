@@ -64,7 +64,7 @@ def symbol_histories(split: DataFrame) -> DataFrame:
     """One row per symbol with training rows, holding its split, complete rows, for models that pool symbols.
 
     ``cells`` has each day's features and targets, oldest first, and the first ``train_rows`` days train.
-    Tasks cut the windows from it, so their overlap is never stored or shuffled.
+    The calendar bounds its length. Tasks cut the windows from it, so their overlap is never stored or shuffled.
     """
     packed = summarise(
         split,

@@ -12,7 +12,16 @@ from barflow.functions.literals import literal
 from barflow.functions.numbers import correlation, is_finite, parse_decimal
 from barflow.functions.series import Series
 from barflow.operators.features import attach_signals, labelled_closes
-from barflow.operators.frames import derive, derive_once, first_by, never_broadcast, spread, summarise
+from barflow.operators.frames import (
+    across_cores,
+    derive,
+    derive_once,
+    first_by,
+    last_by,
+    never_broadcast,
+    spread,
+    summarise,
+)
 from barflow.settings import HTTP_OK, HTTP_RATE_LIMITED, SCORER_ATTEMPTS, SIGNAL_FEATURES
 
 SIGNAL_KEY = ("stock", "date")
@@ -59,11 +68,16 @@ def landed_replies(replies: DataFrame) -> DataFrame:
     return derive(replies, stock="upper(stock)")
 
 
+def judge_distinct_replies(replies: DataFrame) -> DataFrame:
+    """``judge_replies`` once per delivery. Only the rejected ones carry their text through the shuffle."""
+    return derive(judge_replies(across_cores(replies)), response="if(verdict = 'ok', null, response)").distinct()
+
+
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Add a ``verdict`` to each scorer reply and, where that is ``ok``, its four numbers.
 
     The text from the first ``{`` to the last ``}`` must be one strict JSON object. The stock and day
-    are always those that were asked for, whatever the reply says. This works on a stream too.
+    are always those that were asked for, whatever the reply says.
     """
     rows = derive(replies, payload=f"if(status = {HTTP_OK}, {_braced('response')}, null)")
     rows = derive(rows, reply=json_values.object_fields("payload", ["stock", *SIGNAL_FEATURES]))
@@ -113,9 +127,12 @@ def first_answers(judged: DataFrame, attempts: int = SCORER_ATTEMPTS) -> DataFra
     return first_by(decisive, SIGNAL_KEY, "attempt").where(f"status = {HTTP_OK}").drop("status")
 
 
-def answer_due_days(due: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each due day with its answer, if any, and ``stopped_at``: the stock's first day without one."""
-    days = never_broadcast(due.select(*SIGNAL_KEY)).join(answers, list(SIGNAL_KEY), "left")
+def answer_due_days(due: DataFrame, replies: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each due day with its ``last_reply`` and answer, and ``stopped_at``: the stock's first unanswered day."""
+    seen = summarise(replies, SIGNAL_KEY, last_reply="max(ingest_seq)")
+    days = due.select(*SIGNAL_KEY)
+    for found in (seen, answers):
+        days = days.join(never_broadcast(found), list(SIGNAL_KEY), "left")
     return derive(days, stopped_at=_STOCK_DAYS.overall("min(if(confidence is null, date, null))"))
 
 
@@ -124,11 +141,10 @@ def gained_signals(answered: DataFrame) -> DataFrame:
     return answered.where("stopped_at is null or date < stopped_at").drop("stopped_at")
 
 
-def stopped_stocks(answered: DataFrame, replies: DataFrame) -> DataFrame:
+def stopped_stocks(answered: DataFrame) -> DataFrame:
     """The stocks that ``stopped_at`` a day, with the ``days_left`` and the ``last_reply`` seen for that day."""
-    stops = summarise(answered.where("date >= stopped_at"), ["stock", "stopped_at"], days_left="count(*)")
-    seen = summarise(replies, SIGNAL_KEY, last_reply="max(ingest_seq)").withColumnRenamed("date", "stopped_at")
-    return stops.join(seen, ["stock", "stopped_at"], "left")
+    waiting = answered.where("date >= stopped_at")
+    return summarise(waiting, ["stock", "stopped_at"], days_left="count(*)", last_reply="min_by(last_reply, date)")
 
 
 def unspent_replies(judged: DataFrame, stops: DataFrame) -> DataFrame:
@@ -137,6 +153,12 @@ def unspent_replies(judged: DataFrame, stops: DataFrame) -> DataFrame:
     return judged.join(spent, F.expr("stock = stopped and date = stopped_at and ingest_seq <= last_reply"), "left_anti")
 
 
+def current_signals(store: DataFrame) -> DataFrame:
+    """The newest signal per stock and day of the signal store, in which a day has a single ``origin``."""
+    newest = last_by(store.where("date is not null"), [*SIGNAL_KEY, "origin"], "ingest_seq")
+    return newest.select(*SIGNAL_KEY, *SIGNAL_FEATURES, "origin")
+
+
 def signal_accuracy(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """Per symbol and horizon, how well the signals agreed with the returns that followed."""
     rows = labelled_closes(attach_signals(bars.select("symbol", "date", "close"), signals))

@@ -22,18 +22,18 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], group_rows: int = GROUP_ROWS) -> DataFrame | None:
-    """The keys that hold more than ``group_rows`` rows and over half of a task's fair share, if any.
+    """The keys that hold more than ``group_rows`` rows and more than a task's fair share, if any.
 
-    There can be at most two of them per shuffle partition, so the result is safe to broadcast.
+    There are fewer of them than shuffle partitions, so the result is safe to broadcast.
     """
-    most = 2 * shuffle_partitions(rows)
+    tasks = shuffle_partitions(rows)
     sizes = summarise(rows, keys, size="count(*)")
     # The row without a key holds the total, so that one pass over the rows gives both.
     total = sizes.selectExpr("sum(size) as size")
     large = sizes.unionByName(total, allowMissingColumns=True).where(f"size > {group_rows}")
-    largest = large.orderBy(F.desc("size")).limit(most + 1).toArrow()
+    largest = large.orderBy(F.desc("size")).limit(tasks + 1).toArrow()
     counts = largest["size"].to_numpy()
-    hot = largest.filter(counts * most > counts.max(initial=0)).select(list(keys)).drop_null()
+    hot = largest.filter(counts * tasks > counts.max(initial=0)).select(list(keys)).drop_null()
     return rows.sparkSession.createDataFrame(hot) if len(hot) else None
 
 
@@ -53,7 +53,7 @@ def number_hot_rows(rows: DataFrame, series: Series) -> DataFrame:
     The order must be free of ties.
     """
     sort_key = [*series.keys, F.expr(series.order)]
-    ranges = rows.repartitionByRange(shuffle_partitions(rows), *sort_key).sortWithinPartitions(*sort_key)
+    ranges = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
     # Range bounds come from a sample, so they are frozen before two steps rely on them.
     ranges = materialise(derive(ranges, part="spark_partition_id()", serial="monotonically_increasing_id()"))
     parts = Series(series.keys, "part")
@@ -64,7 +64,7 @@ def number_hot_rows(rows: DataFrame, series: Series) -> DataFrame:
         f"{parts.running('sum(size)')} - last_serial as shift",
         f"{parts.overall('sum(size)')} as series_rows",
     )
-    # One row per range and one more per hot key: at most three per shuffle partition.
+    # One row per range and one more per hot key: at most two per shuffle partition.
     numbered = ranges.join(F.broadcast(offsets), [*series.keys, "part"])
     return derive(numbered, position="serial + shift").drop("part", "serial", "shift")
 

@@ -54,18 +54,18 @@ def split_by_ratio(rows: DataFrame, test_share: float = TEST_SHARE, held_out: st
     return derive(placed, side=f"if(position <= train_rows, 'train', '{held_out}')").drop("train_rows")
 
 
-def held_out_rows(test_size: int = TEST_SIZE) -> int:
-    """How many rows a period split holds out: ``test_size`` and the warm-up before them."""
+def held_out_rows(test_size: int = TEST_SIZE, warm_up: int = WARM_UP_ROWS) -> int:
+    """How many rows a period split holds out: ``test_size`` and the ``warm_up`` before them."""
     if isinstance(test_size, bool) or not isinstance(test_size, Integral):
         log.warning("The test size %r is not an integer; using %s.", test_size, TEST_SIZE)
         test_size = TEST_SIZE
-    return int(test_size) + WARM_UP_ROWS
+    return int(test_size) + warm_up
 
 
-def split_by_period(rows: DataFrame, test_size: int = TEST_SIZE) -> DataFrame:
+def split_by_period(rows: DataFrame, test_size: int = TEST_SIZE, warm_up: int = WARM_UP_ROWS) -> DataFrame:
     """Add ``from_end`` and ``side``, holding out each symbol's last ``held_out_rows``."""
     placed = derive(rows, from_end=DAILY.from_end())
-    return derive(placed, side=f"if(from_end <= {held_out_rows(test_size)}, 'test', 'train')")
+    return derive(placed, side=f"if(from_end <= {held_out_rows(test_size, warm_up)}, 'test', 'train')")
 
 
 def dataset_snapshots(bars: DataFrame, years: int = TRAIN_YEARS, test_size: int = TEST_SIZE) -> DataFrame:

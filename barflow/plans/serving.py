@@ -35,6 +35,12 @@ def resolve_model_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.alias_report(read("instruments"), read("registry_log"), last_losses(read("run_metrics")), ALIASES)
 
 
+def model_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed input and output columns of every registered version, and those inputs that do not exist."""
+    inputs = Inputs(spark, data_dir)
+    return serving.model_signatures(inputs.read("registry_log"), inputs.read("model_runs"), _processed(inputs).schema)
+
+
 def forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument's next 2, 5 and 14-day returns by its production model, or why there are none."""
     inputs = Inputs(spark, data_dir)

@@ -28,6 +28,18 @@ RESOLVE_MODEL_ALIAS = " union all ".join(
     for alias in ("production", "champion", "challenger")
 )
 
+MODEL_SIGNATURES = f"""
+select symbol, version, role, position::int as position, name,
+    case when name in ('volume', 'year', 'month', 'day') then 'int'
+        when name in {(*shared.FEATURES, *RETURNS)} then 'float'
+        when name = 'symbol' then 'string' when name = 'date' then 'datetime' end as type
+from (
+    select *, generate_subscripts(names, 1) as position, unnest(names) as name from (
+        select v.symbol, version, unnest(['input', 'output']) as role,
+            unnest([bundle.features, {list(RETURNS)}]) as names
+        from ({latest_events("register", "version")}) v join model_runs using (run_id)
+        where bundle.features is not null))"""
+
 FORECAST_LATEST = f"""
 select symbol, r.version, date,
     case when r.version is null then 'no_model' when m.seq_len is null then 'unusable'

@@ -5,10 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.operators.frames import last_by
-from barflow.operators.signals import SIGNAL_KEY
+from barflow.operators.signals import current_signals
 from barflow.plans.ingest import all_articles
-from barflow.settings import SIGNAL_FEATURES
 from barflow.streaming import rollups, stores
 from barflow.workspace import Workspace
 
@@ -31,8 +29,7 @@ def stream_news_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid signal per stock and day, and whether a reply or the old store gave it."""
-    stored = _after(stores.stream_signals, spark, data_dir).signals.read().where("date is not null")
-    return last_by(stored, SIGNAL_KEY, "ingest_seq").select(*SIGNAL_KEY, *SIGNAL_FEATURES, "origin")
+    return current_signals(_after(stores.stream_signals, spark, data_dir).signals.read())
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session, and the few ways in which jobs hold on to intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTING_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Sizing is left to ``spark-submit`` or to ``conf``."""
@@ -53,7 +57,15 @@ def materialise(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost partitions are computed again."""
-    rows.persist()
+    conf = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        # By default a cached plan keeps every shuffle partition, and so would each table written from it.
+        before = conf.get(_MERGE_CACHED_PARTITIONS)
+        conf.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

@@ -19,7 +19,10 @@ from barflow.sources import files
 from barflow.sources.inputs import empty_table
 from barflow.sources.schemas import describe_schema
 
+SCHEMA_SUFFIX = ".schema.json"
+
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_LABEL_TYPES = ("string", "date", "int")
 
 
 class StoredTable:
@@ -47,17 +50,20 @@ class StoredTable:
         """Whether the table has initial rows or has ever been written."""
         return self.initial is not None or bool(self._live_commits())
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now; later writes do not show in the result."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they stand now; later writes do not show in the result.
+
+        ``narrow`` may select some keys. It is applied first, so that only their updates are resolved.
+        """
         commits = self._live_commits()
         if not commits:
-            return self._unwritten()
+            return narrow(self._unwritten())
         rows = self._scan(commits)
         if self._lacks_initial(commits):
-            rows = self.initial().withColumn("commit", F.lit("")).unionByName(rows)
-        upserts = [commit for commit in commits if _UPSERT in commit]
-        if upserts:
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            rows = rows.unionByName(self.initial().withColumn("commit", F.lit("")))
+        rows, upserts = narrow(rows), [commit for commit in commits if _UPSERT in commit]
+        if upserts and (len(commits) > 1 or self.initial):
+            newest = narrow(self._scan(upserts)).groupBy(*self.key).agg(F.max("commit").alias("commit"))
             outdated = self._same_key("stored.commit < incoming.commit")
             rows = rows.alias("stored").join(newest.alias("incoming"), outdated, "left_anti")
         return rows.drop("commit")
@@ -87,12 +93,15 @@ class StoredTable:
         commits = [c for c in self._live_commits() if _FULL not in c and _number(c) > version]
         return self._scan(commits).drop("commit") if commits else self.read().limit(0)
 
-    def compact(self) -> list[str]:
-        """Rewrite the table as one commit, and return the folders that new readers no longer need."""
+    def compact(self) -> None:
+        """Rewrite an updated table as one commit, which makes reading it cheap again."""
         if len(self._live_commits()) > 1:
             self.replace(self.read())
-        live = self._live_commits()
-        return [f"{self.path}/{commit}" for commit in self._all_commits() if commit not in live]
+
+    def superseded(self) -> list[str]:
+        """The folders that a later full write has made useless to new readers."""
+        full = next((commit for commit in self._live_commits() if _FULL in commit), "")
+        return [f"{self.path}/{commit}" for commit in self._all_commits() if commit < full]
 
     def _same_key(self, *conditions: str) -> Column:
         return F.expr(" and ".join([*(f"stored.{name} <=> incoming.{name}" for name in self.key), *conditions]))
@@ -119,15 +128,14 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, number: int) -> DataFrame:
         folder = self._write_files(rows, mode, number)
         written = self.spark.read.schema(self.schema or rows.schema).parquet(folder)
-        files.write_text(self.spark, f"{self.path}.schema.json", json.dumps(describe_schema(written.schema)))
+        files.write_text(self.spark, self.path + SCHEMA_SUFFIX, json.dumps(describe_schema(written.schema)))
         return written
 
     def _write_files(self, rows: DataFrame, mode: str, number: int) -> str:
         folder = f"{self.path}/commit={number:08d}-{mode}-{uuid.uuid4().hex[:8]}"
         if self.schema:
             rows = rows.to(StructType.fromDDL(self.schema))
-        writer = rows.sortWithinPartitions(*self.key).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        rows.sortWithinPartitions(*self.key).write.options(**_parquet_options(rows)).parquet(folder)
         return folder
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
@@ -157,5 +165,11 @@ class StoredTable:
         return _number(commits[-1]) + 1 if commits else 1
 
 
+def _parquet_options(rows: DataFrame) -> dict[str, str]:
+    # Trying a dictionary on measured numbers doubles the time of a write and saves no space.
+    labels = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind in _LABEL_TYPES}
+    return {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.enable.dictionary": "false", **labels}
+
+
 def _number(commit: str) -> int:
     return int(commit.removeprefix("commit=").split("-")[0])

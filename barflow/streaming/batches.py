@@ -8,36 +8,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators.frames import derive
 from barflow.operators.skew import broadcast_if_small
-from barflow.session import cached
 from barflow.sources.stored_table import StoredTable
 from barflow.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Pace:
-    """Without ``every``, such as ``"1 minute"``, a stream works off what has landed and then ends."""
+    """Without ``every``, such as ``"1 minute"``, a stream works off what has landed and then ends.
+
+    Each batch adds a commit to the stream's tables, which are compacted after ``compact_every`` batches.
+    """
 
     every: str | None = None
     files_per_batch: int | None = None
+    compact_every: int = 200
 
 
 def follow(
-    workspace: Workspace, name: str, rows: DataFrame, merge: Callable[[DataFrame], None], pace: Pace
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    merge: Callable[[DataFrame], None],
+    tables: Sequence[StoredTable],
+    pace: Pace,
 ) -> StreamingQuery:
-    """Start passing each batch of the stream ``rows`` to ``merge``, going on where ``name`` last stopped."""
+    """Start to ``merge`` each batch of the stream ``rows`` into ``tables``, going on where ``name`` last stopped."""
 
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            merge(batch)
+    def handle(batch: DataFrame, number: int) -> None:
+        merge(batch)
+        if (number + 1) % pace.compact_every == 0:
+            for table in tables:
+                table.compact()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", f"{workspace.root}/streams/{name}").start()
 
 
-def touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows that share ``keys`` with the batch. For a small batch they are not shuffled."""
-    return stored.join(broadcast_if_small(batch.select(*keys).distinct()), list(keys), "left_semi")
+def touched(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share ``keys`` with the batch. For a small batch, no other row is shuffled."""
+    wanted = broadcast_if_small(batch.select(*keys).distinct())
+    return table.read(narrow=lambda rows: rows.join(wanted, list(keys), "left_semi"))
 
 
 def with_stored(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
@@ -45,4 +56,4 @@ def with_stored(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> Da
     fresh = derive(batch, fresh="true")
     if not table.exists():
         return fresh
-    return fresh.unionByName(derive(touched(table.read(), batch, keys).select(*batch.columns), fresh="false"))
+    return fresh.unionByName(derive(touched(table, batch, keys).select(*batch.columns), fresh="false"))

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.functions.literals import one_of
 from barflow.functions.series import INTRADAY
 from barflow.operators import evaluation, intraday
-from barflow.operators.frames import derive, last_by
+from barflow.operators.frames import derive
 from barflow.operators.prices import BAR_KEY, first_deliveries, intraday_deliveries
 from barflow.session import cached, run_together
-from barflow.settings import TARGETS
-from barflow.sources.schemas import INPUT_TABLES, OHLCV
+from barflow.settings import HORIZONS
+from barflow.sources.schemas import OHLCV
 from barflow.sources.stored_table import StoredTable
 from barflow.streaming.batches import Pace, follow, touched, with_stored
 from barflow.workspace import Workspace
 
 _SERIES = "symbol string, bar_size string"
 _BARS = f"{_SERIES}, ts timestamp_ntz, {OHLCV}, ingest_seq bigint"
+_FORECASTS = "run_id string, symbol string, date date, month date, " + ", ".join(
+    f"predicted_{k} double, log_seq_{k} bigint" for k in HORIZONS
+)
 _DAY_KEY = (*INTRADAY.keys, "date")
 _MONTH_KEY = ("run_id", "target", "month")
 
@@ -41,7 +43,8 @@ def stream_daily_bars(workspace: Workspace, pace: Pace = Pace()) -> StreamingQue
             )
 
     landed = intraday_deliveries(workspace.inputs.stream("price_feed", pace.files_per_batch))
-    return follow(workspace, "daily_bars", derive(landed, date="date(ts)"), merge, pace)
+    dated = derive(landed, date="date(ts)")
+    return follow(workspace, "daily_bars", dated, merge, [kept, rolled_up_days(workspace)], pace)
 
 
 def current_indicators(workspace: Workspace) -> StoredTable:
@@ -62,7 +65,7 @@ def stream_latest_indicators(workspace: Workspace, pace: Pace = Pace()) -> Strea
             )
 
     landed = intraday_deliveries(workspace.inputs.stream("price_feed", pace.files_per_batch))
-    return follow(workspace, "latest_indicators", landed, merge, pace)
+    return follow(workspace, "latest_indicators", landed, merge, [kept, current_indicators(workspace)], pace)
 
 
 def _months(workspace: Workspace) -> StoredTable:
@@ -77,19 +80,17 @@ def monthly_accuracy(workspace: Workspace) -> DataFrame:
 
 def stream_prediction_monitor(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``monthly_accuracy`` up to date. A forecast that is logged again replaces the earlier one."""
-    schema = f"{INPUT_TABLES['predictions']}, month date"
-    kept = workspace.table("latest_predictions", (*_MONTH_KEY, "symbol", "date"), schema)
+    kept = workspace.table("latest_predictions", evaluation.FORECAST_KEY, _FORECASTS)
 
     def measure(latest: DataFrame) -> None:
-        days = evaluation.forecast_days(latest, touched(workspace.prices.read(), latest, ["symbol"]))
-        pairs = derive(evaluation.forecast_pairs(days), month="trunc(date, 'month')")
-        # A month whose forecasts were all withdrawn gets a row without samples, which replaces the old one.
-        months = latest.select(*_MONTH_KEY).distinct()
-        _months(workspace).upsert(months.join(evaluation.monitor_summary(pairs, _MONTH_KEY), list(_MONTH_KEY), "left"))
+        days = evaluation.with_actuals(latest, touched(workspace.prices, latest, ["symbol"]))
+        _months(workspace).upsert(evaluation.monthly_summary(days))
 
     def merge(batch: DataFrame) -> None:
-        with cached(last_by(with_stored(batch, kept, _MONTH_KEY), kept.key, "log_seq")) as latest:
+        rows = with_stored(batch, kept, ["run_id", "month"])
+        with cached(evaluation.last_logged(rows, month="max(month)", fresh="bool_or(fresh)")) as latest:
             run_together(workspace.spark, lambda: kept.upsert(latest.where("fresh")), lambda: measure(latest))
 
-    landed = workspace.inputs.stream("predictions", pace.files_per_batch).where(one_of("target", TARGETS))
-    return follow(workspace, "prediction_monitor", derive(landed, month="trunc(date, 'month')"), merge, pace)
+    landed = evaluation.as_day_rows(workspace.inputs.stream("predictions", pace.files_per_batch))
+    dated = derive(landed, month="trunc(date, 'month')")
+    return follow(workspace, "prediction_monitor", dated, merge, [kept, _months(workspace)], pace)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.jobs.signals import rejected_replies
 from barflow.operators import news, prices, signals
-from barflow.operators.frames import derive, first_by, last_by
-from barflow.session import run_together
+from barflow.operators.frames import across_cores, derive, first_by, last_by
+from barflow.session import cached, run_together
 from barflow.sources.stored_table import StoredTable
 from barflow.streaming.batches import Pace, follow, with_stored
 from barflow.workspace import Workspace
@@ -24,21 +24,22 @@ def stream_prices(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
         _upsert_winners(workspace.prices, bars, first_by, "struct(ingest_seq is not null, ingest_seq, fresh)")
 
     landed = prices.daily_deliveries(workspace.inputs.stream("price_feed", pace.files_per_batch))
-    return follow(workspace, "prices", landed, merge, pace)
+    return follow(workspace, "prices", landed, merge, [workspace.prices], pace)
 
 
 def stream_news(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Merge articles as they land, skipping broken pages. Imported articles win, then the first delivery."""
 
-    def merge_kind(batch: DataFrame, kind: str) -> None:
-        articles = news.first_per_link(batch.where(f"kind = '{kind}'"))
-        _upsert_winners(workspace.news[kind], articles, first_by, "struct(landed, ingest_seq, fresh)")
+    def merge_kind(articles: DataFrame, kind: str) -> None:
+        first = news.first_per_link(articles.where(f"kind = '{kind}'"))
+        _upsert_winners(workspace.news[kind], first, first_by, "struct(landed, ingest_seq, fresh)")
 
     def merge(batch: DataFrame) -> None:
-        run_together(workspace.spark, *(partial(merge_kind, batch, kind) for kind in workspace.news))
+        with cached(news.page_articles(news.search_pages(across_cores(batch)))) as articles:
+            run_together(workspace.spark, *(partial(merge_kind, articles, kind) for kind in workspace.news))
 
-    landed = news.page_articles(news.search_pages(workspace.inputs.stream("news_pages", pace.files_per_batch)))
-    return follow(workspace, "news", landed, merge, pace)
+    landed = workspace.inputs.stream("news_pages", pace.files_per_batch)
+    return follow(workspace, "news", landed, merge, list(workspace.news.values()), pace)
 
 
 def stream_signals(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
@@ -46,15 +47,16 @@ def stream_signals(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     newest = "struct(origin = 'reply', ingest_seq, not fresh)"
 
     def merge(batch: DataFrame) -> None:
-        accepted = derive(signals.accepted_replies(batch), origin="'reply'")
-        run_together(
-            workspace.spark,
-            lambda: _upsert_winners(workspace.signals, accepted, last_by, newest),
-            lambda: rejected_replies(workspace).upsert(signals.rejected_replies(batch).distinct()),
-        )
+        with cached(signals.judge_replies(across_cores(batch))) as judged:
+            accepted = derive(signals.accepted_replies(judged), origin="'reply'")
+            run_together(
+                workspace.spark,
+                lambda: _upsert_winners(workspace.signals, accepted, last_by, newest),
+                lambda: rejected_replies(workspace).upsert(signals.rejected_replies(judged).distinct()),
+            )
 
     landed = signals.landed_replies(workspace.inputs.stream("scorer_replies", pace.files_per_batch))
-    return follow(workspace, "signals", signals.judge_replies(landed), merge, pace)
+    return follow(workspace, "signals", landed, merge, [workspace.signals, rejected_replies(workspace)], pace)
 
 
 def _upsert_winners(table: StoredTable, rows: DataFrame, pick: Callable[..., DataFrame], order: str) -> None:

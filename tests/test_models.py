@@ -38,7 +38,7 @@ def test_early_stop():
 def test_ridge_solves_the_penalised_least_squares_problem():
     dice = np.random.default_rng(0)
     inputs, targets = dice.normal(size=(500, 4)), dice.normal(size=(500, 3))
-    weights = linear.ridge(inputs.T @ inputs, inputs.T @ targets, LOSS_WEIGHTS)
+    weights = linear.ridge(linear.moments(inputs, targets), LOSS_WEIGHTS)
     slope = (inputs @ weights.T - targets).T @ inputs * np.c_[LOSS_WEIGHTS] + linear.RIDGE_PENALTY * weights
     assert slope == pytest.approx(0, abs=1e-9)
 

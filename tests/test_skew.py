@@ -47,7 +47,7 @@ def lopsided(spark):
 def test_splitting_hot_keys_changes_no_result(spark, tables, monkeypatch, name):
     compute, sql = SPLIT_WAYS[name]
     # As on a wider cluster, where far more keys exceed a task's share.
-    monkeypatch.setattr(skew, "shuffle_partitions", lambda rows: 32)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda rows: 64)
     result = compute(Inputs(spark, tables).read)
     assert any("/rows-" in path for path in result.inputFiles()), "no key was split"
     assert_same_rows(result, duck(tables, sql))
@@ -63,6 +63,7 @@ def test_versions_can_be_scored_in_separate_tasks(spark, awkward):
     read = Inputs(spark, awkward).read
     processed = processed_table(read("daily_bars"), read("news_signals"))
     scored = serving.score_history(processed, read("registry_log"), read("model_runs"), versions_per_task=1)
+    assert "share" in executed(scored)
     assert_same_rows(scored, duck(awkward, serving_sql.SCORE_HISTORY))
 
 

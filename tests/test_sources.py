@@ -108,7 +108,9 @@ def test_files_without_a_success_marker_do_not_count(table, rows, lost):
 
 def test_compaction_keeps_the_rows_and_deletes_nothing(table, rows):
     table.upsert(rows(("A", 5)))
-    superseded = table.compact()
+    assert table.superseded() == []
+    table.compact()
+    superseded = table.superseded()
     assert content(table) == [("A", 5), ("B", 3)]
     assert len(superseded) == 2 and all(Path(folder).exists() for folder in superseded)
 

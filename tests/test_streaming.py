@@ -45,7 +45,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward, workspace,
 
 def test_a_running_stream_corrects_a_day_when_an_earlier_delivery_lands(workspace):
     days = rollups.rolled_up_days(workspace)
-    query = rollups.stream_daily_bars(workspace, Pace(every="100 milliseconds"))
+    query = rollups.stream_daily_bars(workspace, Pace(every="100 milliseconds", compact_every=2))
     try:
         minutes = [delivery("A", -900, 50.0, "1m"), delivery("A", -900, 5.0, "1m", 1)]
         land(workspace, price_feed=numbered(minutes, start=2))
@@ -54,6 +54,7 @@ def test_a_running_stream_corrects_a_day_when_an_earlier_delivery_lands(workspac
         land(workspace, price_feed=numbered([delivery("A", -900, 3.0, "1m")]))
         query.processAllAvailable()
         assert tuples(days.read(), "open", "high", "close", "bars") == [(3.0, 6.0, 5.0, 2)]
+        assert len(days.superseded()) == 2
     finally:
         query.stop()
 

@@ -107,14 +107,18 @@ def test_from_bars_alone_to_a_monitored_production_model(workspace):
 def test_a_reloaded_model_has_the_errors_that_its_training_recorded(spark, awkward, tmp_path, seq_len):
     workspace = Workspace(spark, awkward, tmp_path)
     forecasts = training.train_symbol_forecasters(workspace, TODAY, seq_len).toArrow().to_pandas()
-    errors = forecasts.assign(error=abs(forecasts.predicted - forecasts.actual))
-    errors = errors.groupby(["symbol", "side", "target"]).error.mean()
+    errors = forecasts.eval("mae = abs(predicted - actual)").eval("mse = mae ** 2")
+    errors = errors.assign(direction=(errors.predicted > 0) == (errors.actual > 0))
+    errors = errors.groupby(["symbol", "side", "target"])[["mae", "mse", "direction"]].mean()
     runs = workspace.runs.written_since(0).collect()
     assert len(runs) > 3
     for run in runs:
         assert json.loads(run.config)["feature_columns"] == list(ALL_FEATURES)
-        for side in ("train", "test"):
-            assert [errors[run.symbol, side, target] for target in TARGETS] == pytest.approx(run.fit[side].mae)
+        train, test = (errors.loc[run.symbol, side].loc[list(TARGETS)] for side in ("train", "test"))
+        variances = np.square(run.bundle.target_scale)
+        assert list(train.mse / variances) == pytest.approx(run.fit.train.loss)
+        assert list(test.mse / variances) == pytest.approx(run.fit.test.loss)
+        assert [*test.mae, *test.direction] == pytest.approx([*run.fit.test.mae, *run.fit.test.direction])
 
 
 def test_symbol_forecasters_cover_all_windows_and_learn(spark, tables):
