@@ -1,5 +1,7 @@
 """Arithmetic in which a missing value is always null, never NaN or infinity."""
 
+from collections.abc import Iterable
+
 _DECIMAL = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 _DIGITS = r"\A[0-9]+\z"
 
@@ -13,6 +15,10 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, null)"
 
 
+def as_doubles(values: Iterable[str]) -> str:
+    return f"cast(array({', '.join(values)}) as array<double>)"
+
+
 def relative_change(new: str, old: str) -> str:
     """``(new - old) / old``, null if ``old`` is 0."""
     return f"try_divide(double({new}) - {old}, {old})"

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.functions.literals import literal, one_of
-from barflow.functions.numbers import is_finite, population_std
+from barflow.functions.numbers import as_doubles, is_finite, population_std
 from barflow.functions.series import DAILY
 from barflow.models.arrays import arrow_schema, matrix
 from barflow.models.linear import row_weights
 from barflow.operators.frames import derive, derive_once, never_broadcast, require_columns, spread, summarise
 from barflow.operators.registry import model_versions, resolve_aliases
-from barflow.operators.sequences import as_doubles
 from barflow.operators.skew import hot_keys
 from barflow.settings import ALL_FEATURES, FORECASTS, TARGETS
 from barflow.sources.schemas import describe_schema, doubles
@@ -76,9 +75,10 @@ def apply_bundle(bundle: pa.StructScalar, rows: pa.Table) -> np.ndarray:
     forecasts = np.full((len(rows), len(TARGETS)), np.nan)
     if len(rows) >= seq_len:
         scaled = (matrix(rows, bundle["features"].as_py()) - mean) / scale
-        weights = bundle["weights"].values.flatten().to_numpy().reshape(len(TARGETS), -1)
-        windows = np.lib.stride_tricks.sliding_window_view(scaled.ravel(), weights.shape[1])[:: len(mean)]
-        forecasts[seq_len - 1 :] = target_mean + target_scale * (np.ascontiguousarray(windows) @ weights.T)
+        weights = bundle["weights"].values.flatten().to_numpy().reshape(len(TARGETS), seq_len, -1)
+        # One product per place in the window, each on a shifted view, so that no window is ever copied.
+        shifted = np.lib.stride_tricks.sliding_window_view(scaled, len(rows) - seq_len + 1, axis=0)
+        forecasts[seq_len - 1 :] = target_mean + target_scale * (weights.swapaxes(0, 1) @ shifted).sum(axis=0).T
     return forecasts
 
 

@@ -170,17 +170,20 @@ def _named_by_target(measures: dict[str, str]) -> str:
 
 def promotion_decisions(predictions: DataFrame, bars: DataFrame, runs: DataFrame, log: DataFrame) -> DataFrame:
     """Whether each finished retraining run beats its symbol's production model on the days both forecast."""
-    days = forecast_days(predictions.where("target = 'return_2'"), bars)
-    errors = days.selectExpr("run_id", "symbol", "date", "pow(predicted_2 - return_2, 2) as error").dropna()
     challengers = runs.where("experiment = 'retraining' and status = 'FINISHED'").select("run_id", "symbol")
     serving = resolve_aliases(log, ["production"])
-    old = errors.join(serving, ["run_id", "symbol"], "left_semi").selectExpr("symbol", "date", "error as old_error")
+
+    def forecasts_of(chosen: DataFrame) -> DataFrame:
+        logged = predictions.where("target = 'return_2'").join(chosen, ["run_id", "symbol"], "left_semi")
+        return last_logged(as_day_rows(logged)).where(is_finite("predicted_2"))
+
+    old = with_actuals(forecasts_of(serving), bars).selectExpr("symbol", "date", "predicted_2 as old", "return_2")
     compared = summarise(
-        errors.join(never_broadcast(old), ["symbol", "date"]),
+        forecasts_of(challengers).join(never_broadcast(old.dropna()), ["symbol", "date"]),
         ["run_id", "symbol"],
         samples="count(*)",
-        new_mse="avg(error)",
-        old_mse="avg(old_error)",
+        new_mse="avg(pow(predicted_2 - return_2, 2))",
+        old_mse="avg(pow(old - return_2, 2))",
     )
     decisions = challengers.join(serving.select("symbol", "version"), "symbol", "left")
     return decisions.join(compared, ["run_id", "symbol"], "left").selectExpr(

@@ -1,10 +1,11 @@
 """Standard scaling per symbol, fitted on the ``train`` side only."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from barflow.functions.literals import literal
+from barflow.functions.numbers import as_doubles
 from barflow.functions.series import DAILY
 from barflow.operators.frames import derive, summarise
 from barflow.settings import CONSTANT_SPREAD
@@ -15,18 +16,27 @@ def _scale(mean: str, deviation: str) -> str:
     return f"if({deviation} > abs({mean}) * {literal(CONSTANT_SPREAD)}, {deviation}, 1D)"
 
 
-def _array(items: Iterable[str]) -> str:
-    return f"cast(array({', '.join(items)}) as array<double>)"
-
-
 def fit_scalers(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """Per symbol with training rows, the names, means and scales of its features and of its targets."""
-    measures = {"samples": "count(*)"}
-    for role, names in (("feature", features), ("target", targets)):
-        measures[f"{role}_names"] = f"cast({literal(names)} as array<string>)"
-        measures[f"{role}_mean"] = _array(f"avg({name})" for name in names)
-        measures[f"{role}_scale"] = _array(_scale(f"avg({name})", f"stddev_pop({name})") for name in names)
-    return summarise(rows.where("side = 'train'"), ["symbol"], **measures)
+    # One aggregate over all cells, since one per column makes a method too long for the JVM to compile.
+    cells = rows.where("side = 'train'").selectExpr(
+        "symbol", f"posexplode({as_doubles((*features, *targets))}) as (index, value)"
+    )
+    columns = summarise(
+        cells,
+        ["symbol", "index"],
+        samples="count(*)",
+        mean="avg(value)",
+        scale=_scale("avg(value)", "stddev_pop(value)"),
+    )
+    fitted = summarise(
+        columns, ["symbol"], samples="max(samples)", fitted="sort_array(collect_list(struct(index, mean, scale)))"
+    )
+    lists = {}
+    for role, names, start in (("feature", features, 1), ("target", targets, len(features) + 1)):
+        lists[f"{role}_names"] = f"cast({literal(names)} as array<string>)"
+        lists |= {f"{role}_{part}": f"slice(fitted.{part}, {start}, {len(names)})" for part in ("mean", "scale")}
+    return derive(fitted, **lists).drop("fitted")
 
 
 def scaler_entries(scalers: DataFrame) -> DataFrame:
@@ -55,15 +65,15 @@ def standardise(rows: DataFrame, features: Sequence[str], targets: Sequence[str]
     scaled = {name: f"({name} - mean_{name}) / {_scale(f'mean_{name}', f'std_{name}')}" for name in names}
     return fitted.where("samples > 0").selectExpr(
         *rows.columns,
-        f"{_array(scaled[name] for name in features)} as features",
-        f"{_array(scaled[name] for name in targets)} as targets",
+        f"{as_doubles(scaled[name] for name in features)} as features",
+        f"{as_doubles(scaled[name] for name in targets)} as targets",
     )
 
 
 def apply_scalers(rows: DataFrame, scalers: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """Like ``standardise``, with saved scalers that were fitted on the same lists of columns."""
     arrays = {
-        f"{role}s": _array([f"({name} - {role}_mean[{i}]) / {role}_scale[{i}]" for i, name in enumerate(names)])
+        f"{role}s": as_doubles([f"({name} - {role}_mean[{i}]) / {role}_scale[{i}]" for i, name in enumerate(names)])
         for role, names in (("feature", features), ("target", targets))
     }
     return derive(rows.join(scalers, "symbol"), **arrays).select(*rows.columns, *arrays)

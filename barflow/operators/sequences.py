@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barflow.functions.literals import literal
+from barflow.functions.numbers import as_doubles
 from barflow.functions.series import DAILY
 from barflow.operators.frames import complete, derive, require_columns, summarise
 from barflow.operators.splits import split_by_period, trailing_years
 from barflow.settings import ALL_FEATURES, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS
 
 
-def as_doubles(columns: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({name})' for name in columns)})"
-
-
 def recent_split(processed: DataFrame, years: int = TRAIN_YEARS, test_size: int = TEST_SIZE) -> DataFrame:
     """The processed rows without any null, of each symbol's trailing years, split by period."""
     return split_by_period(trailing_years(complete(processed, (*ALL_FEATURES, *TARGETS)), years), test_size)

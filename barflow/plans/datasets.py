@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.functions.numbers import as_doubles
 from barflow.jobs.process import export_tensors, saved_scalers
 from barflow.operators import features, next_close, scaling, sequences, splits
 from barflow.operators.frames import derive
@@ -53,8 +54,8 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping, unscaled 30-row windows, each labelled with its last row's forward returns."""
     rows = derive(
         splits.no_split(_complete_rows(spark, data_dir)),
-        features=sequences.as_doubles(BASE_FEATURES),
-        targets=sequences.as_doubles(TARGETS),
+        features=as_doubles(BASE_FEATURES),
+        targets=as_doubles(TARGETS),
     )
     return sequences.sequence_windows(rows).select(*DAY_KEY, "first_date", "features", "targets")
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from barflow.functions.numbers import as_doubles
 from barflow.jobs.process import export_tensors, saved_scalers
 from barflow.operators import features, scaling, sequences, splits
 from barflow.settings import ALL_FEATURES, BASE_FEATURES, TARGETS
@@ -48,7 +49,7 @@ def test_saved_scalers_scale_alike_and_can_be_undone(spark, awkward, workspace):
     assert_same_rows(scaled, scaling.standardise(split, BASE_FEATURES, TARGETS))
     assert_same_rows(
         scaling.unscale_targets(scaled, scalers).select("symbol", "date", "targets"),
-        scaled.selectExpr("symbol", "date", f"{sequences.as_doubles(TARGETS)} as targets"),
+        scaled.selectExpr("symbol", "date", f"{as_doubles(TARGETS)} as targets"),
     )
 
 
