@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame
 
+from barflow.functions.literals import literal
 from barflow.models import serving
 from barflow.operators import evaluation
 from barflow.operators.frames import derive
@@ -27,18 +28,18 @@ def monitor_production(workspace: Workspace, run_date: datetime.date, alias: str
     """
     processed, unserved = workspace.processed.read(), workspace.table("monitor/unserved", ["symbol"])
     served = serving.aliased_models(workspace.registry.read(), workspace.runs.read(), alias)
-    run_id = f"concat('evaluation_', symbol, '_v', version, '_{run_date}')"
+    todays = literal(f"evaluation_{run_date}_")
     with (
         cached(served.select("symbol", "version", "bundle", "fault")) as models,
         cached(serving.forecast(processed, models, carry=TARGETS).where("after_training")) as forecasts,
     ):
-        pairs = derive(evaluation.forecast_pairs(forecasts), run_id=run_id)
+        pairs = derive(evaluation.forecast_pairs(forecasts), run_id=f"concat({todays}, symbol, '_v', version)")
         summary = evaluation.monitor_summary(pairs, ["symbol", "target", "version", "run_id"])
         metrics = evaluation.daily_metrics(pairs).unionByName(evaluation.summary_metrics(summary))
         written, *_ = run_together(
             workspace.spark,
             lambda: workspace.table("monitor/summary", ["symbol", "target"]).replace(summary),
-            lambda: workspace.metrics.insert_missing(metrics),
+            lambda: workspace.metrics.insert_missing(metrics, among=f"startswith(run_id, {todays})"),
             lambda: unserved.replace(serving.unserved_symbols(processed, models)),
         )
     return written.drop("run_id")

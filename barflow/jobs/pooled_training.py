@@ -7,9 +7,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barflow.functions.horizons import horizon_weights
-from barflow.jobs.process import saved_scalers
 from barflow.models import linear, pooled, recurrent
 from barflow.models.arrays import arrow_schema
 from barflow.models.network import Network
@@ -29,12 +29,14 @@ FAMILIES = ("pooled", "by_epochs", "recurrent")
 _LOSSES = ("train_loss", "val_loss", *(f"{target}_test_loss" for target in TARGETS))
 _CURVE = f"epoch int, train_windows bigint, test_windows bigint, {doubles(_LOSSES)}, is_best boolean"
 _NETWORK = "projection_size int, hidden_size int, num_layers int, lr double"
-_MODEL = "run_id string, seq_len int, feature_limit double"
+_MODEL = f"run_id string, seq_len int, feature_limit double, {_NETWORK}, loss double, weights array<double>"
 
 
-def saved_models(workspace: Workspace, family: str) -> StoredTable:
-    """The models of one of the ``FAMILIES``; their scalers are saved under the same name."""
-    return workspace.table(f"{family}/models", ["run_id"])
+def saved_family(workspace: Workspace, family: str) -> tuple[DataFrame, DataFrame]:
+    """The saved models of one of the ``FAMILIES``, and the scalers of every symbol that they were trained with."""
+    rows = _family_table(workspace, family).read()
+    scaler_columns = StructType.fromDDL(pooled.SCALERS).names
+    return rows.where("symbol is null").drop(*scaler_columns), rows.where("symbol is not null").select(*scaler_columns)
 
 
 def train_pooled(workspace: Workspace, test_share: float = TEST_SHARE, seq_len: int = SEQ_LEN) -> DataFrame:
@@ -44,11 +46,10 @@ def train_pooled(workspace: Workspace, test_share: float = TEST_SHARE, seq_len:
     with cached(symbol_histories(split)) as histories:
         train, _ = pooled.side_moments(histories, seq_len)
         weights = pooled.fit_ridge(train)
-        written, *_ = run_together(
+        written, _ = run_together(
             workspace.spark,
             lambda: forecasts.replace(pooled.held_out_forecasts(histories, weights, seq_len)),
-            lambda: _save_linear(workspace, "pooled", weights, seq_len),
-            lambda: _save_scalers(workspace, "pooled", histories),
+            lambda: _save(workspace, "pooled", [_model_row(weights, seq_len)], histories),
         )
     return forecast_pairs(written)
 
@@ -72,8 +73,7 @@ def train_by_epochs(
         curve = _local_rows(workspace.spark, rows, _CURVE)
         run_together(
             workspace.spark,
-            lambda: _save_linear(workspace, "by_epochs", best.weights, seq_len),
-            lambda: _save_scalers(workspace, "by_epochs", histories),
+            lambda: _save(workspace, "by_epochs", [_model_row(best.weights, seq_len)], histories),
             lambda: _log_curves(workspace, derive(curve, run_id=f"'{_run_id(best.weights)}'")),
         )
     return curve
@@ -86,35 +86,33 @@ def train_recurrent(
 
     Each network's best weights are saved under ``recurrent`` as soon as its group has finished.
     """
-    spark, curves = workspace.spark, []
+    curves = []
     with cached(symbol_histories(recent_split(workspace.processed.read()))) as histories:
-        _save_scalers(workspace, "recurrent", histories)
-        saved = saved_models(workspace, "recurrent")
         for group in recurrent.train_networks(histories, networks or recurrent.network_grid(), training):
             models, epochs = [], []
             for trainee in (trainee for trainee in group if trainee.curve):
-                run = {"run_id": _run_id(trainee.best_weights), **asdict(trainee.network)}
-                models.append(run | _model_row(trainee.best_weights, training.seq_len) | {"loss": trainee.best_loss})
-                epochs += [run | epoch | {"is_best": epoch["epoch"] == trainee.best_epoch} for epoch in trainee.curve]
-            # The first group replaces the models of the last search, whose scalers are gone.
-            save = saved.append if curves else saved.replace
-            save(_local_rows(spark, models, f"{_MODEL}, {_NETWORK}, loss double, weights array<float>"))
-            curves.append(_local_rows(spark, epochs, f"run_id string, {_NETWORK}, {_CURVE}"))
-            _log_curves(workspace, curves[-1])
+                model = _model_row(trainee.best_weights, training.seq_len) | asdict(trainee.network)
+                models.append(model | {"loss": trainee.best_loss})
+                epochs += [model | epoch | {"is_best": epoch["epoch"] == trainee.best_epoch} for epoch in trainee.curve]
+            curves.append(_local_rows(workspace.spark, epochs, f"run_id string, {_NETWORK}, {_CURVE}"))
+            run_together(
+                workspace.spark,
+                partial(_save, workspace, "recurrent", models, histories if len(curves) == 1 else None),
+                partial(_log_curves, workspace, curves[-1]),
+            )
     return union_all(curves).drop("run_id")
 
 
 def forecast_pooled(workspace: Workspace, family: str = "pooled") -> DataFrame:
     """Forecast every symbol's next returns with the best saved model of a family that pools symbols."""
-    saved = saved_models(workspace, family).read()
-    if family == "recurrent":
-        best = saved.orderBy("loss").first()
-        apply = Network(best.projection_size, best.hidden_size, best.num_layers, best.lr).apply
-    else:
-        best, apply = saved.first(), pooled.apply_linear
+    models, scalers = saved_family(workspace, family)
+    best = models.orderBy("loss").first()
+    if best is None:
+        raise LookupError(f"No {family} model has been trained in {workspace.root}.")
+    network = best.hidden_size and Network(best.projection_size, best.hidden_size, best.num_layers, best.lr)
+    apply = partial(network.apply if network else pooled.apply_linear, np.array(best.weights))
     windows = latest_windows(workspace.processed.read(), ALL_FEATURES, [best.seq_len])
-    scalers = saved_scalers(workspace, family).read()
-    return pooled.latest_forecasts(windows, scalers, partial(apply, np.array(best.weights)))
+    return pooled.latest_forecasts(windows, scalers, apply)
 
 
 def _local_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
@@ -135,13 +133,17 @@ def _model_row(weights: np.ndarray, seq_len: int) -> dict:
     }
 
 
-def _save_linear(workspace: Workspace, family: str, weights: np.ndarray, seq_len: int) -> None:
-    model = _local_rows(workspace.spark, [_model_row(weights, seq_len)], f"{_MODEL}, weights array<double>")
-    saved_models(workspace, family).replace(model)
+def _family_table(workspace: Workspace, family: str) -> StoredTable:
+    return workspace.table(f"{family}/models", ["symbol", "run_id"], f"{_MODEL}, {pooled.SCALERS}")
 
 
-def _save_scalers(workspace: Workspace, family: str, histories: DataFrame) -> None:
-    saved_scalers(workspace, family).replace(pooled.scalers(histories))
+def _save(workspace: Workspace, family: str, models: list[dict], histories: DataFrame | None) -> None:
+    """Replace a family's models and, in the same commit, its scalers; without ``histories``, add the models."""
+    table, rows = _family_table(workspace, family), _local_rows(workspace.spark, models, _MODEL)
+    if histories is None:
+        table.append(rows)
+    else:
+        table.replace(rows.unionByName(pooled.scalers(histories), allowMissingColumns=True))
 
 
 def _log_curves(workspace: Workspace, curves: DataFrame) -> None:

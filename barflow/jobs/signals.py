@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from barflow.functions.literals import literal
 from barflow.models import news_scorer
-from barflow.models.language_model import CallLimits, ModelFactory, ask
-from barflow.operators import signals
+from barflow.models.language_model import CallLimits, ModelFactory, ask, in_portions
+from barflow.operators import replies, signals
 from barflow.operators.frames import derive, first_by
 from barflow.operators.news_windows import signal_prompts
 from barflow.operators.signals import SIGNAL_KEY
@@ -48,12 +48,12 @@ def signal_stops(workspace: Workspace) -> StoredTable:
 
 def validate_replies(workspace: Workspace) -> DataFrame:
     """Sort the landed replies into ``accepted_replies`` and ``rejected_replies``, and return all verdicts."""
-    replies = signals.landed_replies(workspace.inputs.read("scorer_replies"))
-    with cached(signals.judge_distinct_replies(replies)) as judged:
+    landed = replies.normalise(workspace.inputs.read("scorer_replies"))
+    with cached(replies.judge_distinct(landed)) as judged:
         accepted, rejected = run_together(
             workspace.spark,
-            lambda: workspace.table("accepted_replies", REPLY_KEY).replace(signals.accepted_replies(judged)),
-            lambda: rejected_replies(workspace).replace(signals.rejected_replies(judged)),
+            lambda: workspace.table("accepted_replies", REPLY_KEY).replace(replies.accepted(judged)),
+            lambda: rejected_replies(workspace).replace(replies.rejected(judged)),
         )
     verdicts = derive(accepted, verdict="'ok'").unionByName(rejected, allowMissingColumns=True)
     return verdicts.select("ingest_seq", *SIGNAL_KEY, "verdict", *SIGNAL_FEATURES)
@@ -64,12 +64,12 @@ def generate_signals(workspace: Workspace, run_date: datetime.date) -> DataFrame
 
     A stock stops at its first day without a valid reply, and goes on once a new one has landed for it.
     """
-    replies = signals.landed_replies(workspace.inputs.read("scorer_replies"))
-    judged = signals.unspent_replies(signals.judge_distinct_replies(replies), signal_stops(workspace).read())
+    landed = replies.normalise(workspace.inputs.read("scorer_replies"))
+    judged = replies.unspent(replies.judge_distinct(landed), signal_stops(workspace).read())
     with cached(_due_days(workspace, run_date)) as due:
         gained, _ = run_together(
             workspace.spark,
-            lambda: _store_answers(workspace, due, replies, signals.first_answers(judged), "reply"),
+            lambda: _store_answers(workspace, due, landed, replies.first_answers(judged), "reply"),
             lambda: _write_prompts(workspace, due),
         )
     return gained
@@ -84,19 +84,20 @@ def score_news_live(
     ``live_replies`` with their verdicts, so that a later attempt or run never pays for one again.
     """
     prompts = _write_prompts(workspace, _due_days(workspace, run_date))
-    replies = live_replies(workspace)
+    received = live_replies(workspace)
 
     def valid_replies() -> DataFrame:
-        return replies.read().where("verdict = 'ok'").select(*REPLY_KEY, *SIGNAL_FEATURES, "attempt")
+        return received.read().where("verdict = 'ok'").select(*REPLY_KEY, *SIGNAL_FEATURES, "attempt")
 
     for failed in range(limits.attempts):
-        pending = prompts.join(valid_replies(), list(SIGNAL_KEY), "left_anti")
-        if pending.isEmpty():
+        pending = in_portions(prompts.join(valid_replies(), list(SIGNAL_KEY), "left_anti"), limits)
+        if not pending:
             break
         time.sleep(failed * limits.retry_seconds)
-        replies.append(derive(signals.judge_replies(ask(pending, open_model, limits)), attempt=literal(failed + 1)))
+        for portion in pending:
+            received.append(derive(replies.judge(ask(portion, open_model, limits)), attempt=literal(failed + 1)))
     answers = first_by(valid_replies(), SIGNAL_KEY, "ingest_seq")
-    return _store_answers(workspace, prompts, replies.read(), answers, "live")
+    return _store_answers(workspace, prompts, received.read(), answers, "live")
 
 
 def learn_news_scorer(workspace: Workspace, cutoff: datetime.date, articles: DataFrame | None = None) -> DataFrame:
@@ -151,10 +152,10 @@ def _write_prompts(workspace: Workspace, due: DataFrame) -> DataFrame:
 
 
 def _store_answers(
-    workspace: Workspace, due: DataFrame, replies: DataFrame, answers: DataFrame, origin: str
+    workspace: Workspace, due: DataFrame, received: DataFrame, answers: DataFrame, origin: str
 ) -> DataFrame:
     """Store each stock's answers up to its first due day without one, and then note that day."""
-    with cached(signals.answer_due_days(due, replies, answers)) as answered:
+    with cached(signals.answer_due_days(due, received, answers)) as answered:
         gained = workspace.signals.upsert(derive(signals.gained_signals(answered), origin=literal(origin)))
         signal_stops(workspace).replace(signals.stopped_stocks(answered))
     return gained.select(*SIGNAL_KEY, *SIGNAL_FEATURES, "attempt")

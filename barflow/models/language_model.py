@@ -1,6 +1,7 @@
 """Asking an outside language model from the cluster, within its rate limit."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,13 +25,21 @@ ModelFactory = Callable[[], LanguageModel]
 class CallLimits:
     """``requests_per_second`` holds for the whole cluster, and is shared among ``connections`` tasks.
 
-    After the n-th failed attempt, the next waits n times ``retry_seconds``.
+    After the n-th failed attempt, the next waits n times ``retry_seconds``. Replies are saved after
+    about every ``prompts_per_commit`` prompts, which is the most that a killed job has to ask again.
     """
 
     requests_per_second: float = 10.0
     connections: int = 8
     attempts: int = SCORER_ATTEMPTS
     retry_seconds: float = 1.0
+    prompts_per_commit: int = 50_000
+
+
+def in_portions(prompts: DataFrame, limits: CallLimits) -> list[DataFrame]:
+    """All the prompts, dealt into portions of about ``prompts_per_commit``; none if there are no prompts."""
+    portions = math.ceil(prompts.count() / limits.prompts_per_commit)
+    return [prompts.where(f"pmod(xxhash64(stock, date), {portions}) = {number}") for number in range(portions)]
 
 
 def ask(prompts: DataFrame, open_model: ModelFactory, limits: CallLimits) -> DataFrame:

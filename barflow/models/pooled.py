@@ -20,6 +20,12 @@ from barflow.sources.schemas import doubles
 # Scaled features are held within this many deviations, so that no symbol's outliers steer the rest.
 FEATURE_LIMIT = 3.0
 
+SCALERS = (
+    "symbol string, samples bigint, "
+    "feature_names array<string>, feature_mean array<double>, feature_scale array<double>, "
+    "target_names array<string>, target_mean array<double>, target_scale array<double>"
+)
+
 WindowModel = Callable[[np.ndarray], np.ndarray]
 
 _WIDTH = len(ALL_FEATURES)
@@ -44,11 +50,7 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[History]:
 
 def scalers(histories: DataFrame) -> DataFrame:
     """The scalers with which the models see each symbol, in the form of ``scaling.fit_scalers``."""
-    ddl = "symbol string, samples bigint, " + ", ".join(
-        f"{role}_names array<string>, {role}_mean array<double>, {role}_scale array<double>"
-        for role in ("feature", "target")
-    )
-    schema = arrow_schema(ddl)
+    schema = arrow_schema(SCALERS)
 
     def describe(history: History) -> dict:
         features = (ALL_FEATURES, history.mean[:_WIDTH], history.scale[:_WIDTH])
@@ -59,7 +61,7 @@ def scalers(histories: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([*map(describe, unpack([batch]))], schema)
 
-    return histories.mapInArrow(fit, ddl)
+    return histories.mapInArrow(fit, SCALERS)
 
 
 def side_moments(histories: DataFrame, seq_len: int = SEQ_LEN) -> np.ndarray:

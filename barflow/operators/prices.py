@@ -48,7 +48,8 @@ def dividends_by_day(dividend_feed: DataFrame) -> DataFrame:
 def _known_zones(spark: SparkSession) -> list[str]:
     """The IANA zones that Spark can convert to; any other name would fail the job."""
     zones = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds()
-    return sorted(zones.toString().strip("[]").split(", "))
+    # Java leaves these three fixed-offset zones out of its list, though Spark knows them.
+    return sorted({*zones.toString().strip("[]").split(", "), "EST", "HST", "MST"})
 
 
 def wanted_days(rows: DataFrame, instruments: DataFrame) -> DataFrame:

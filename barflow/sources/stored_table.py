@@ -76,9 +76,10 @@ class StoredTable:
         """Add rows whose keys are known to be new."""
         return self._update(rows, _APPEND)
 
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Add those rows whose keys are not stored yet."""
-        return self.append(rows.alias("incoming").join(self.read().alias("stored"), self._same_key(), "left_anti"))
+    def insert_missing(self, rows: DataFrame, among: str = "true") -> DataFrame:
+        """Add those rows whose keys are not stored yet. ``among`` may say which stored rows can have them."""
+        stored = self.read(lambda candidates: candidates.where(among))
+        return self.append(rows.alias("incoming").join(stored.alias("stored"), self._same_key(), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, replacing all stored rows that have one of their keys."""

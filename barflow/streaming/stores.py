@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.jobs.signals import rejected_replies
-from barflow.operators import news, prices, signals
+from barflow.operators import news, prices, replies
 from barflow.operators.frames import across_cores, derive, first_by, last_by
 from barflow.session import cached, run_together
 from barflow.sources.stored_table import StoredTable
@@ -47,15 +47,15 @@ def stream_signals(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     newest = "struct(origin = 'reply', ingest_seq, not fresh)"
 
     def merge(batch: DataFrame) -> None:
-        with cached(signals.judge_replies(across_cores(batch))) as judged:
-            accepted = derive(signals.accepted_replies(judged), origin="'reply'")
+        with cached(replies.judge(across_cores(batch))) as judged:
+            accepted = derive(replies.accepted(judged), origin="'reply'")
             run_together(
                 workspace.spark,
                 lambda: _upsert_winners(workspace.signals, accepted, last_by, newest),
-                lambda: rejected_replies(workspace).upsert(signals.rejected_replies(judged).distinct()),
+                lambda: rejected_replies(workspace).upsert(replies.rejected(judged).distinct()),
             )
 
-    landed = signals.landed_replies(workspace.inputs.stream("scorer_replies", pace.files_per_batch))
+    landed = replies.normalise(workspace.inputs.stream("scorer_replies", pace.files_per_batch))
     return follow(workspace, "signals", landed, merge, [workspace.signals, rejected_replies(workspace)], pace)
 
 

@@ -10,7 +10,7 @@ from barflow.settings import ALL_FEATURES, BASE_FEATURES, PRICES, SIGNAL_FEATURE
 from tests.builders import INF, NAN, TODAY, bars, day, instrument, moment, numbered, page, reply, reply_text, signal
 
 SYMBOLS = ["AAA.X", "007.X", "O'NE, TWO", "PENNY", "FLAT", "SHORT", "LEAP", "GAPS", "aaa.x", "STRAY"]
-ZONES = ["Asia/Tokyo", "America/New_York", "Europe/London", "Pacific/Kiritimati", "Mars/Olympus", "", "+08:00", None]
+ZONES = ["Asia/Tokyo", "America/New_York", "HST", "Pacific/Kiritimati", "Mars/Olympus", "", "+08:00", None]
 
 DATE_TEXTS = [
     *["2026-06-03", "JUN 3, 2026", " 03 jun 2026 ", "2026-02-30", "31 Apr 2026", "June 3, 2026", "2026-6-3"],

@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", conf)
+    # As on a cluster, a task that fails is run again.
+    session = build_session("local[*, 2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

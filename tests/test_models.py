@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from barflow.jobs import next_close, pooled_training
-from barflow.jobs.process import saved_scalers
 from barflow.models import linear, pooled, recurrent
 from barflow.models.network import Network
 from barflow.operators import scaling, sequences
@@ -53,7 +52,8 @@ def test_the_pooled_model_beats_each_symbols_training_mean(spark, sample, tmp_pa
     workspace = Workspace(spark, sample, tmp_path)
     forecasts = pooled_training.train_pooled(workspace).where("target = 'return_2'")
     errors = (f"avg(pow(({guess} - actual) / target_scale[0], 2))" for guess in ("predicted", "target_mean[0]"))
-    model, baseline = forecasts.join(saved_scalers(workspace, "pooled").read(), "symbol").selectExpr(*errors).first()
+    _, scalers = pooled_training.saved_family(workspace, "pooled")
+    model, baseline = forecasts.join(scalers, "symbol").selectExpr(*errors).first()
     assert model < 0.95 * baseline
 
 
@@ -70,6 +70,11 @@ def test_the_saved_pooled_model_repeats_a_forecast_once_that_day_is_the_latest(s
     assert (latest["STRAY"].status, latest["STRAY"].return_5) == ("unscaled", None)
 
 
+def test_forecasting_needs_a_trained_model(workspace):
+    with pytest.raises(LookupError, match="No recurrent model"):
+        pooled_training.forecast_pooled(workspace, "recurrent")
+
+
 def test_epochs_follow_the_stop_rule_and_the_best_one_is_saved(spark, tables, tmp_path):
     workspace = Workspace(spark, tables, tmp_path)
     curve = pooled_training.train_by_epochs(workspace).toArrow().to_pandas()
@@ -83,7 +88,8 @@ def test_epochs_follow_the_stop_rule_and_the_best_one_is_saved(spark, tables, tm
     assert list(np.flatnonzero(curve.is_best)) == [curve.val_loss.argmin()]
 
     best = curve[curve.is_best].iloc[0]
-    weights = np.reshape(pooled_training.saved_models(workspace, "by_epochs").read().first().weights, (3, -1))
+    models, scalers = pooled_training.saved_family(workspace, "by_epochs")
+    weights = np.reshape(models.first().weights, (3, -1))
     train, test = ((bands(x) @ weights.T - y) ** 2 for x, y in (tensors(tables, "train"), tensors(tables, "test")))
     assert (best.train_windows, best.test_windows) == (len(train), len(test))
     assert [best[f"{target}_test_loss"] for target in TARGETS] == pytest.approx(test.mean(axis=0))
@@ -94,7 +100,7 @@ def test_epochs_follow_the_stop_rule_and_the_best_one_is_saved(spark, tables, tm
     assert column(metrics.where("name = 'val_loss'"), "value", "step") == list(curve.val_loss)
     assert column(metrics.where("name = 'final_val_loss' and step = 0"), "value") == [best.val_loss]
     fitted = scaling.fit_scalers(sequences.recent_split(workspace.processed.read()), ALL_FEATURES, TARGETS)
-    assert_same_rows(saved_scalers(workspace, "by_epochs").read(), fitted)
+    assert_same_rows(scalers, fitted)
 
 
 def test_the_networks_gradient_matches_finite_differences():
@@ -117,7 +123,7 @@ def test_recurrent_networks_learn_and_their_best_weights_are_saved(spark, sample
     curves = pooled_training.train_recurrent(workspace, networks, recurrent.Training(max_epochs=4))
     best = {row.projection_size: row for row in curves.where("is_best").collect()}
     windows, labels = tensors(sample, "test")
-    models = pooled_training.saved_models(workspace, "recurrent").read().collect()
+    models = pooled_training.saved_family(workspace, "recurrent")[0].collect()
     assert len(models) == 2
     for saved in models:
         network = Network(saved.projection_size, saved.hidden_size, saved.num_layers, saved.lr)

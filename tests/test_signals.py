@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import os
 import time
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 
 from barflow.jobs import signals as jobs
 from barflow.models.language_model import CallLimits
-from barflow.operators import signals
+from barflow.operators import replies
 from barflow.plans import news, news_sql
 from barflow.workspace import Workspace
 from tests.builders import NAN, TODAY, column, day, frame, instrument, land, numbered, reply, reply_text, signal, tuples
@@ -36,8 +37,8 @@ def test_verdicts(spark):
         (reply_text(confidence=1.5), "out_of_range"),
         (reply_text(7).replace("7", "1e999"), "out_of_range"),
     ]
-    replies = frame(spark, "scorer_replies", numbered([reply("a", -1, text) for text, _ in cases]))
-    judged = signals.judge_replies(replies).toArrow().sort_by("ingest_seq")
+    landed = frame(spark, "scorer_replies", numbered([reply("a", -1, text) for text, _ in cases]))
+    judged = replies.judge(landed).toArrow().sort_by("ingest_seq")
     assert judged["verdict"].to_pylist() == [verdict for _, verdict in cases]
     assert judged["confidence"].to_pylist() == [0.5, -1.0, *[None] * (len(cases) - 2)]
 
@@ -79,7 +80,7 @@ def test_signals_stop_at_a_failed_day_and_go_on_after_it(workspace):
 
     assert tuples(jobs.generate_signals(workspace, TODAY), "date", "attempt") == [(day(-5), 2), (day(-3), 1)]
     assert tuples(stops.read(), "stock", "stopped_at") == [("A", day(-2)), ("LIMITED", day(-1)), ("WORN", day(-1))]
-    assert workspace.table("signal_prompts", signals.SIGNAL_KEY).read().count() == 6
+    assert jobs.prompts_table(workspace).read().count() == 6
 
     land(workspace, scorer_replies=numbered([reply("A", -2)], start=100))
     assert column(jobs.generate_signals(workspace, TODAY), "date") == [day(-2), day(-1)]
@@ -100,6 +101,8 @@ def scripted_model(folder: Path, script: dict[str, list]):
             calls.write(f"{time.time()}\n")
             calls.seek(0)
             step = [*script.get(date, []), *[valid] * 20][len(calls.readlines()) - 1]
+        if step is SystemExit:
+            os._exit(1)
         if isinstance(step, int):
             error = OSError("refused")
             error.code = step
@@ -125,6 +128,15 @@ def test_live_scoring_retries_only_what_failed_and_keeps_what_it_paid_for(worksp
     assert column(workspace.signals.read(), "origin") == ["live"] * 4
 
 
+def test_live_scoring_survives_a_worker_that_dies(workspace, tmp_path):
+    land(workspace, instruments=[instrument("A", -12)])
+    model = scripted_model(tmp_path, {str(day(-3)): [SystemExit]})
+    limits = CallLimits(requests_per_second=1000, connections=2, prompts_per_commit=5)
+    assert column(jobs.score_news_live(workspace, TODAY, model, limits), "date") == [*map(day, range(-12, 0))]
+    assert len(call_times(tmp_path)[str(day(-3))]) == 2
+    assert (jobs.live_replies(workspace).read().count(), jobs.live_replies(workspace).version()) == (12, 3)
+
+
 def test_live_scoring_keeps_to_the_rate_of_the_whole_cluster(workspace, tmp_path):
     land(workspace, instruments=[instrument("A", -24)])
     limits = CallLimits(requests_per_second=20, connections=4)

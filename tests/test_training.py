@@ -98,7 +98,7 @@ def test_from_bars_alone_to_a_monitored_production_model(workspace):
     assert tuples(summary, "target", "samples", "last_date") == [("return_2", 12, day(-3)), ("return_5", 9, day(-6))]
     assert tuples(workspace.table("monitor/unserved", ["symbol"]).read(), "symbol", "fault") == [("B", "no_model")]
     monitoring.monitor_production(workspace, TODAY)
-    monitored = workspace.metrics.read().where(f"run_id = 'evaluation_A_v2_{TODAY}'")
+    monitored = workspace.metrics.read().where(f"run_id = 'evaluation_{TODAY}_A_v2'")
     assert monitored.count() == (12 + 9) * 5 + 2 * 2
     assert max(column(monitored, "step")) == 1_781_308_800
 
