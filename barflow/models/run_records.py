@@ -28,6 +28,7 @@ _PLAIN_SETTINGS = {
     "data_period": period_label("fit.start_date", "bundle.end_date"),
     "start_date": compact_day("fit.start_date"),
     "end_date": compact_day("bundle.end_date"),
+    "run_name": f"concat_ws('_', experiment, lower(symbol), {literal(MODEL_NAME)}, {compact_day('bundle.end_date')})",
 }
 
 
@@ -41,8 +42,7 @@ def as_runs(fits: DataFrame, experiment: str, run_date: datetime.date) -> DataFr
     texts |= {key: f"""concat("['", array_join({names}, "', '"), "']")""" for key, names in _LIST_SETTINGS.items()}
     entries = ", ".join(f"named_struct('key', '{key}', 'value', {text})" for key, text in texts.items())
     described = derive(
-        fits,
-        experiment=literal(experiment),
+        derive(fits, experiment=literal(experiment)),
         status="'FINISHED'",
         started_at=f"cast({literal(run_date)} as timestamp_ntz)",
         config=f"to_json(named_struct({typed}))",

@@ -69,11 +69,11 @@ def _cores(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that costs far more than its input's size suggests.
 
-    If there are about as many shuffle partitions as cores, their number is fixed, since merging them
+    If there are only a few shuffle partitions per core, their number is fixed, since merging them
     would leave cores idle. Otherwise adaptive execution fits their number to the data.
     """
     partitions = shuffle_partitions(rows)
-    return rows.repartition(partitions, *keys) if partitions <= 2 * _cores(rows) else rows.repartition(*keys)
+    return rows.repartition(partitions, *keys) if partitions <= 4 * _cores(rows) else rows.repartition(*keys)
 
 
 def across_cores(scanned: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ def judge_distinct(replies: DataFrame) -> DataFrame:
     return derive(judge(across_cores(replies)), response="if(verdict = 'ok', null, response)").distinct()
 
 
-def judge(replies: DataFrame) -> DataFrame:
+def judge(replies: DataFrame, min_confidence: float = -1.0) -> DataFrame:
     """Add a ``verdict`` to each scorer reply and, where that is ``ok``, its four numbers.
 
-    The text from the first ``{`` to the last ``}`` must be one strict JSON object. The stock and day
-    are always those that were asked for, whatever the reply says.
+    The text from the first ``{`` to the last ``}`` must be one strict JSON object, with all numbers from
+    -1 to 1 and a confidence of at least ``min_confidence``. The stock and day are always those that were
+    asked for, whatever the reply says.
     """
     rows = derive(replies, payload=f"if(status = {HTTP_OK}, {_braced('response')}, null)")
     rows = derive(rows, reply=json_values.object_fields("payload", ["stock", *SIGNAL_FEATURES]))
@@ -40,6 +41,7 @@ def judge(replies: DataFrame) -> DataFrame:
             when {json_values.as_text("reply.stock")} is null or {absent} then 'missing_field'
             when {" or ".join(f"{name} is null" for name in SIGNAL_FEATURES)} then 'not_number'
             when {" or ".join(f"abs({name}) > 1" for name in SIGNAL_FEATURES)} then 'out_of_range'
+            when confidence < {min_confidence} then 'out_of_range'
             else 'ok' end""",
     )
     rows = derive(rows, **{name: f"if(verdict = 'ok', numbers.{name}, null)" for name in SIGNAL_FEATURES})

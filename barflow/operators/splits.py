@@ -62,10 +62,18 @@ def held_out_rows(test_size: int = TEST_SIZE, warm_up: int = WARM_UP_ROWS) -> in
     return int(test_size) + warm_up
 
 
-def split_by_period(rows: DataFrame, test_size: int = TEST_SIZE, warm_up: int = WARM_UP_ROWS) -> DataFrame:
-    """Add ``from_end`` and ``side``, holding out each symbol's last ``held_out_rows``."""
+def split_by_period(
+    rows: DataFrame, test_size: int = TEST_SIZE, warm_up: int = WARM_UP_ROWS, purge: int = 0
+) -> DataFrame:
+    """Add ``from_end`` and ``side``, holding out each symbol's last ``held_out_rows``.
+
+    The labels of the last training rows look into the test period; ``purge`` drops that many of them.
+    """
+    held_out = held_out_rows(test_size, warm_up)
     placed = derive(rows, from_end=DAILY.from_end())
-    return derive(placed, side=f"if(from_end <= {held_out_rows(test_size, warm_up)}, 'test', 'train')")
+    if purge:
+        placed = placed.where(f"from_end not between {held_out + 1} and {held_out + purge}")
+    return derive(placed, side=f"if(from_end <= {held_out}, 'test', 'train')")
 
 
 def dataset_snapshots(bars: DataFrame, years: int = TRAIN_YEARS, test_size: int = TEST_SIZE) -> DataFrame:

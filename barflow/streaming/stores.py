@@ -20,8 +20,8 @@ def stream_prices(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     read = workspace.inputs.read
 
     def merge(batch: DataFrame) -> None:
-        bars = prices.wanted_bars(batch, read("instruments"), read("dividend_feed"))
-        _upsert_winners(workspace.prices, bars, first_by, "struct(ingest_seq is not null, ingest_seq, fresh)")
+        with cached(prices.wanted_bars(batch, read("instruments"), read("dividend_feed"))) as bars:
+            _upsert_winners(workspace.prices, bars, first_by, "struct(ingest_seq is not null, ingest_seq, fresh)")
 
     landed = prices.daily_deliveries(workspace.inputs.stream("price_feed", pace.files_per_batch))
     return follow(workspace, "prices", landed, merge, [workspace.prices], pace)

@@ -59,7 +59,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     dice = random.Random(7)
     history = _daily_bars(dice)
     runs = _model_runs(dice)
-    return {
+    tables = {
         "instruments": _instruments(),
         "daily_bars": history,
         "price_feed": _repeated(dice, _price_feed(dice)),
@@ -73,6 +73,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "predictions": _repeated(dice, _predictions(dice, runs), "log_seq"),
         "registry_log": numbered(_registry_log(runs), "log_seq"),
     }
+    return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
 def _repeated(dice, rows, column="ingest_seq"):

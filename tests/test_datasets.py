@@ -33,6 +33,12 @@ def test_a_bad_test_size_falls_back_with_a_warning(spark, caplog, size):
     assert "not an integer" in caplog.text
 
 
+def test_purging_drops_the_training_rows_next_to_the_test_period(spark):
+    rows = frame(spark, "daily_bars", bars("A", [1.0, 2.0, 3.0, 4.0, 5.0]))
+    split = splits.split_by_period(rows, test_size=1, warm_up=1, purge=2)
+    assert tuples(split, "close", "side") == [(1.0, "train"), (4.0, "test"), (5.0, "test")]
+
+
 def test_only_training_rows_set_the_scale_and_constants_are_only_shifted(spark):
     rows = frame(spark, "daily_bars", bars("A", [1.0, 3.0, 100.0]) + bars("FLAT", [0.1] * 7 + [0.6] * 3))
     scaled = scaling.standardise(splits.split_by_ratio(rows, 0.3), ["close"]).selectExpr("*", "features[0] as x")

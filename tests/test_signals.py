@@ -41,6 +41,7 @@ def test_verdicts(spark):
     judged = replies.judge(landed).toArrow().sort_by("ingest_seq")
     assert judged["verdict"].to_pylist() == [verdict for _, verdict in cases]
     assert judged["confidence"].to_pylist() == [0.5, -1.0, *[None] * (len(cases) - 2)]
+    assert column(replies.judge(landed, min_confidence=0), "verdict", "ingest_seq")[:2] == ["ok", "out_of_range"]
 
 
 def test_rejected_replies_keep_their_reason_and_text(workspace):

@@ -113,7 +113,9 @@ def test_a_reloaded_model_has_the_errors_that_its_training_recorded(spark, awkwa
     runs = workspace.runs.written_since(0).collect()
     assert len(runs) > 3
     for run in runs:
-        assert json.loads(run.config)["feature_columns"] == list(ALL_FEATURES)
+        config = json.loads(run.config)
+        assert config["feature_columns"] == list(ALL_FEATURES)
+        assert config["run_name"] == f"all_features_{run.symbol.lower()}_banded_linear_{run.bundle.end_date:%Y%m%d}"
         train, test = (errors.loc[run.symbol, side].loc[list(TARGETS)] for side in ("train", "test"))
         variances = np.square(run.bundle.target_scale)
         assert list(train.mse / variances) == pytest.approx(run.fit.train.loss)
