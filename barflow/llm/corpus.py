@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.operators.skew import broadcast_if_small
+from barflow.session import materialise
+
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Words of lower-cased text: runs of a-z, digits and non-ASCII characters, or runs of anything but ASCII white space.
@@ -54,6 +57,16 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each ``row`` as one struct beside its ``key``, so that none of its columns can clash in a join."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not a ``key`` of ``rejected``."""
+    return keyed(docs).join(broadcast_if_small(materialise(rejected.select("key"))), "key", "left_anti").select("row.*")
+
+
 def words(pattern: str) -> Column:
     """The matches of ``pattern`` in the text, once A-Z, and no other letters, are lower-cased."""
     text = whole_text()

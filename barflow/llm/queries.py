@@ -1,14 +1,40 @@
 """Each corpus operator applied to its whole table with production settings, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import packing, repeats, token_store
-from barflow.llm.corpus import read_documents, read_table
+from barflow.llm import (
+    decontamination,
+    language,
+    licenses,
+    maxscore,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    token_store,
+    toxicity,
+)
+from barflow.llm.corpus import fold, read_documents, read_table, text_size
+from barflow.llm.lattice import Vocabulary
 from barflow.llm.tokens import vocabulary_file
 from barflow.session import scratch_folder
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the three base phrases stand, all license labels, and the best detection's confidence."""
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        _listed(F.col("base.label")).alias("base_labels"),
+        _listed(F.concat("base.label", "detections.label")).alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it repeats 50 bytes or more of an earlier one, and a digest of what is left."""
     return repeats.find_repeats(read_table(spark, data_dir, "documents")).select(
@@ -20,6 +46,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model and thresholds that never saw the labels of a held-out quarter.
+
+    ``predicted`` applies the default threshold, and ``rejected`` that of the document's language.
+    """
+    docs, held_out = read_documents(spark, data_dir), fold(4) == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.judge_toxicity(docs, labels, toxicity.train_toxicity(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in ten-word windows of benchmark items, and a digest of those items."""
+    found = decontamination.find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from models that never saw a held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), fold(5) == 0
+    vocabulary = Vocabulary.from_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    found = language.identify_languages(docs, language.train_languages(docs.where(~held_out), vocabulary))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus to a compressed token store, and list each document's place and checksum as read back."""
     path = scratch_folder(spark, "tokens")
@@ -28,7 +92,29 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantising."""
+    vectors = maxscore.quantise(read_table(spark, data_dir, "embeddings"))
+    return maxscore.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shards of at most 16 MiB of text, and list each document's shard and size as read back."""
+    rows = sharding.write_shards(read_table(spark, data_dir, "documents"), scratch_folder(spark, "shards"))
+    return rows.select("doc_id", "shard", (F.length("shard") - 1).alias("depth"), text_size().alias("n_bytes"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group of documents linked at two bits or fewer."""
+    found = simhash.find_near_duplicates(read_documents(spark, data_dir))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), vocabulary_file("byte_bpe_50k.json"), end_id=0)
     return packing.place_pieces(pieces.drop("ids"))
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -4,6 +4,7 @@ import random
 import re
 import string
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -64,3 +65,11 @@ def in_order(rows) -> list[tuple]:
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stated(folder: str, sql: str) -> pa.Table:
+    """The result of ``sql`` over the corpus tables in ``folder``."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "embeddings"):
+            connection.execute(f"create view {table} as from '{folder}/{table}.parquet'")
+        return pa.table(connection.sql(sql))
