@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     # A job has far more generated classes than the 100 that Spark keeps, and meets them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A table has a folder per month, and so few are listed sooner directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"

@@ -26,6 +26,9 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, table: str) -> bool:
+        return self._format_of(table) is not None
+
     def read(self, table: str) -> DataFrame:
         """The table under its declared schema. A table that has not landed yet is empty."""
         layout = self._format_of(table)

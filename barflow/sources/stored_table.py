@@ -4,11 +4,15 @@ Every write goes to a new sub-folder and counts only once Spark has put its ``_S
 there. So a job that stops midway leaves the table as it was, an update costs only the rows that it
 touches, and a DataFrame read earlier stays valid. Nothing is ever deleted. A table expects one
 writing job at a time.
+
+The commits of a partitioned table have a folder per part, such as a month. A read may name the parts
+that it needs, and compaction rewrites only those that were updated.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +25,27 @@ from barflow.sources.schemas import describe_schema
 
 SCHEMA_SUFFIX = ".schema.json"
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+# A full commit replaces the table, and a compacted one just the parts that it holds.
+_FULL, _COMPACTED, _APPEND, _UPSERT = "full", "compacted", "append", "upsert"
+_IN_PARTS = "-parts"
 _LABEL_TYPES = ("string", "date", "int")
 
 
+def by_month(day: str = "date") -> str:
+    """Parts such as 202606; rows without a day are in part 0."""
+    return f"coalesce(100 * year({day}) + month({day}), 0)"
+
+
+def by_bucket(key: str, buckets: int) -> str:
+    return f"pmod(hash({key}), {buckets})"
+
+
 class StoredTable:
     """A table in ``path`` whose files are sorted by ``key``, so that reads by symbol skip most data.
 
     ``initial`` gives the rows that the table starts with; they are copied in by the first update.
-    Without ``schema`` the table takes the columns of whatever is written to it.
+    Without ``schema`` the table takes the columns of whatever is written to it. ``partition`` is the
+    formula of a row's part, an integer that is the same for all rows with one key.
     """
 
     def __init__(
@@ -39,29 +55,35 @@ class StoredTable:
         key: Sequence[str],
         schema: str | None = None,
         initial: Callable[[], DataFrame] | None = None,
+        partition: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = tuple(key)
         self.schema = schema
         self.initial = initial
+        self.partition = partition
 
     def exists(self) -> bool:
         """Whether the table has initial rows or has ever been written."""
-        return self.initial is not None or bool(self._live_commits())
+        return self.initial is not None or self._latest() is not None
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows as they stand now; later writes do not show in the result.
 
         ``narrow`` may select some keys. It is applied first, so that only their updates are resolved.
+        If all of them lie in ``parts``, no other part is listed or scanned.
         """
         commits = self._live_commits()
         if not commits:
             return narrow(self._unwritten())
-        rows = self._scan(commits)
-        if self._lacks_initial(commits):
+        folders = self._live_folders(commits, parts)
+        rows = self._scan(folders)
+        if self.initial and _FULL not in commits[0]:
             rows = rows.unionByName(self.initial().withColumn("commit", F.lit("")))
-        rows, upserts = narrow(rows), [commit for commit in commits if _UPSERT in commit]
+        rows, upserts = narrow(rows), [folder for folder in folders if _UPSERT in folder]
         if upserts and (len(commits) > 1 or self.initial):
             newest = narrow(self._scan(upserts)).groupBy(*self.key).agg(F.max("commit").alias("commit"))
             outdated = self._same_key("stored.commit < incoming.commit")
@@ -70,7 +92,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, this returns the rows as written."""
-        return self._write(rows, _FULL, self._next_number(self._live_commits()))
+        return self._write(rows, _FULL, self.version() + 1)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new."""
@@ -87,22 +109,35 @@ class StoredTable:
 
     def version(self) -> int:
         """A number that grows with every write, for ``written_since``."""
-        return self._next_number(self._live_commits()) - 1
+        latest = self._latest()
+        return _number(latest) if latest else 0
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows appended or upserted after ``version``, as far as no full write has absorbed them."""
-        commits = [c for c in self._live_commits() if _FULL not in c and _number(c) > version]
-        return self._scan(commits).drop("commit") if commits else self.read().limit(0)
+        """The rows appended or upserted after ``version``, as far as no rewrite has absorbed them."""
+        newer = (folder for folder in self._live_folders(self._live_commits()) if _number(folder) > version)
+        updates = [folder for folder in newer if _APPEND in folder or _UPSERT in folder]
+        return self._scan(updates).drop("commit") if updates else self.read().limit(0)
 
     def compact(self) -> None:
-        """Rewrite an updated table as one commit, which makes reading it cheap again."""
-        if len(self._live_commits()) > 1:
+        """Rewrite what has been updated as one commit, which makes reading it cheap again."""
+        commits = self._live_commits()
+        if all(_IN_PARTS in commit for commit in commits) and not self._lacks_initial():
+            folders = Counter(map(_part, self._live_folders(commits)))
+            if updated := [part for part, count in folders.items() if count > 1]:
+                self._update(self.read(parts=updated), _COMPACTED)
+        elif len(commits) > 1:
             self.replace(self.read())
 
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. After ``replace``, any Parquet reader can take them as they are."""
+        return [f"{self.path}/{folder}" for folder in self._live_folders(self._live_commits())]
+
     def superseded(self) -> list[str]:
-        """The folders that a later full write has made useless to new readers."""
-        full = next((commit for commit in self._live_commits() if _FULL in commit), "")
-        return [f"{self.path}/{commit}" for commit in self._all_commits() if commit < full]
+        """The folders that a later rewrite has made useless to new readers."""
+        commits, full = self._live_commits(), self._latest(_FULL) or ""
+        replaced = set(self._folders(commits)) - set(self._live_folders(commits))
+        older = [commit for commit in self._all_commits() if commit < full]
+        return [f"{self.path}/{folder}" for folder in (*older, *sorted(replaced))]
 
     def _same_key(self, *conditions: str) -> Column:
         return F.expr(" and ".join([*(f"stored.{name} <=> incoming.{name}" for name in self.key), *conditions]))
@@ -115,9 +150,8 @@ class StoredTable:
         raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
 
     def _update(self, rows: DataFrame, mode: str) -> DataFrame:
-        commits = self._live_commits()
-        number = self._next_number(commits)
-        if not self._lacks_initial(commits):
+        number = self.version() + 1
+        if not self._lacks_initial():
             return self._write(rows, mode, number)
         written, _ = run_together(
             self.spark,
@@ -128,42 +162,68 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, number: int) -> DataFrame:
         folder = self._write_files(rows, mode, number)
-        written = self.spark.read.schema(self.schema or rows.schema).parquet(folder)
+        written = self.spark.read.schema(self.schema or rows.schema).parquet(folder).drop("part")
         files.write_text(self.spark, self.path + SCHEMA_SUFFIX, json.dumps(describe_schema(written.schema)))
         return written
 
     def _write_files(self, rows: DataFrame, mode: str, number: int) -> str:
-        folder = f"{self.path}/commit={number:08d}-{mode}-{uuid.uuid4().hex[:8]}"
+        folder, parts = f"{self.path}/commit={number:08d}-{mode}-{uuid.uuid4().hex[:8]}", []
         if self.schema:
             rows = rows.to(StructType.fromDDL(self.schema))
-        rows.sortWithinPartitions(*self.key).write.options(**_parquet_options(rows)).parquet(folder)
+        if self.partition:
+            folder, parts = folder + _IN_PARTS, ["part"]
+            # Rebalancing gives a small part one file, and divides a large one among tasks.
+            rows = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        ordered = rows.sortWithinPartitions(*parts, *self.key)
+        ordered.write.options(**_parquet_options(rows)).parquet(folder, partitionBy=parts)
         return folder
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, f"{self.schema}, commit string")
         reader = self.spark.read.option("basePath", self.path)
         if self.schema:
             reader = reader.schema(f"{self.schema}, commit string")
-        return reader.parquet(*(f"{self.path}/{commit}" for commit in commits))
+        # A table that was written before it had parts holds both layouts until it is compacted.
+        layouts = ([folder for folder in folders if (_IN_PARTS in folder) == split] for split in (False, True))
+        scans = [reader.parquet(*(f"{self.path}/{folder}" for folder in some)).drop("part") for some in layouts if some]
+        return scans[0].unionByName(scans[1]) if len(scans) > 1 else scans[0]
 
     def _all_commits(self) -> list[str]:
         return [name for name in files.children(self.spark, self.path) if name.startswith("commit=")]
 
+    def _finished(self, commit: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{commit}/_SUCCESS")
+
+    def _latest(self, mode: str = "") -> str | None:
+        """The newest finished commit, of any or of the given ``mode``."""
+        return next((name for name in reversed(self._all_commits()) if mode in name and self._finished(name)), None)
+
+    def _lacks_initial(self) -> bool:
+        return self.initial is not None and self._latest(_FULL) is None
+
     def _live_commits(self) -> list[str]:
         """The finished commits from the last full one onward, oldest first."""
         live = []
-        for commit in reversed(self._all_commits()):
-            if files.exists(self.spark, f"{self.path}/{commit}/_SUCCESS"):
-                live.insert(0, commit)
-                if _FULL in commit:
-                    break
+        for commit in filter(self._finished, reversed(self._all_commits())):
+            live.insert(0, commit)
+            if _FULL in commit:
+                break
         return live
 
-    def _lacks_initial(self, commits: Sequence[str]) -> bool:
-        return self.initial is not None and not (commits and _FULL in commits[0])
+    def _folders(self, commits: Sequence[str], parts: Collection[int] | None = None) -> list[str]:
+        """The folders of files in these commits, oldest first: one per commit, or one per commit and part."""
+        folders, split = [commit for commit in commits if _IN_PARTS not in commit], set(commits)
+        if len(folders) < len(commits) and (parts is None or parts):
+            wanted = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+            found = (path.split("/")[-2:] for path in files.matching(self.spark, f"{self.path}/commit=*/part={wanted}"))
+            folders += [f"{commit}/{part}" for commit, part in found if commit in split]
+        return sorted(folders)
 
-    @staticmethod
-    def _next_number(commits: Sequence[str]) -> int:
-        return _number(commits[-1]) + 1 if commits else 1
+    def _live_folders(self, commits: Sequence[str], parts: Collection[int] | None = None) -> list[str]:
+        folders = self._folders(commits, parts)
+        compacted = {_part(folder): folder for folder in folders if _COMPACTED in folder}
+        return [folder for folder in folders if folder >= compacted.get(_part(folder), "")]
 
 
 def _parquet_options(rows: DataFrame) -> dict[str, str]:
@@ -172,5 +232,9 @@ def _parquet_options(rows: DataFrame) -> dict[str, str]:
     return {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.enable.dictionary": "false", **labels}
 
 
-def _number(commit: str) -> int:
-    return int(commit.removeprefix("commit=").split("-")[0])
+def _number(folder: str) -> int:
+    return int(folder.removeprefix("commit=").split("-")[0])
+
+
+def _part(folder: str) -> int | None:
+    return int(folder.rpartition("=")[2]) if _IN_PARTS in folder else None

@@ -10,8 +10,8 @@ from barflow.operators.prices import BAR_KEY, first_deliveries, intraday_deliver
 from barflow.session import cached, run_together
 from barflow.settings import HORIZONS
 from barflow.sources.schemas import OHLCV
-from barflow.sources.stored_table import StoredTable
-from barflow.streaming.batches import Pace, follow, touched, with_stored
+from barflow.sources.stored_table import StoredTable, by_month
+from barflow.streaming.batches import Pace, follow, histories, with_stored
 from barflow.workspace import Workspace
 
 _SERIES = "symbol string, bar_size string"
@@ -24,7 +24,8 @@ _MONTH_KEY = ("run_id", "target", "month")
 
 
 def rolled_up_days(workspace: Workspace) -> StoredTable:
-    return workspace.table("rolled_up_days", _DAY_KEY, f"{_SERIES}, date date, {OHLCV}, bars bigint")
+    schema = f"{_SERIES}, date date, {OHLCV}, bars bigint"
+    return workspace.table("rolled_up_days", _DAY_KEY, schema, partition=by_month())
 
 
 def stream_daily_bars(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
@@ -32,7 +33,7 @@ def stream_daily_bars(workspace: Workspace, pace: Pace = Pace()) -> StreamingQue
 
     All bars are kept, because an earlier delivery may still replace the one that set a day's high.
     """
-    kept = workspace.table("intraday_bars", BAR_KEY, f"{_BARS}, date date")
+    kept = workspace.table("intraday_bars", BAR_KEY, f"{_BARS}, date date", partition=by_month())
 
     def merge(batch: DataFrame) -> None:
         with cached(first_deliveries(with_stored(batch, kept, _DAY_KEY))) as bars:
@@ -70,7 +71,7 @@ def stream_latest_indicators(workspace: Workspace, pace: Pace = Pace()) -> Strea
 
 def _months(workspace: Workspace) -> StoredTable:
     schema = "run_id string, target string, month date, samples bigint, mae double, direction_accuracy double"
-    return workspace.table("monthly_accuracy", _MONTH_KEY, schema)
+    return workspace.table("monthly_accuracy", _MONTH_KEY, schema, partition=by_month("month"))
 
 
 def monthly_accuracy(workspace: Workspace) -> DataFrame:
@@ -80,10 +81,10 @@ def monthly_accuracy(workspace: Workspace) -> DataFrame:
 
 def stream_prediction_monitor(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``monthly_accuracy`` up to date. A forecast that is logged again replaces the earlier one."""
-    kept = workspace.table("latest_predictions", evaluation.FORECAST_KEY, _FORECASTS)
+    kept = workspace.table("latest_predictions", evaluation.FORECAST_KEY, _FORECASTS, partition=by_month())
 
     def measure(latest: DataFrame) -> None:
-        days = evaluation.with_actuals(latest, touched(workspace.prices, latest, ["symbol"]))
+        days = evaluation.with_actuals(latest, histories(workspace.prices, latest))
         _months(workspace).upsert(evaluation.monthly_summary(days))
 
     def merge(batch: DataFrame) -> None:

@@ -15,9 +15,11 @@ from barflow.session import scratch_folder
 from barflow.settings import CORE_INDICATORS, NEWS_KINDS, SIGNAL_FEATURES, TARGETS
 from barflow.sources.inputs import Inputs, empty_table
 from barflow.sources.schemas import INPUT_TABLES, doubles
-from barflow.sources.stored_table import StoredTable
+from barflow.sources.stored_table import StoredTable, by_bucket, by_month
 
 DAY_KEY = ("symbol", "date")
+# An article's date is not part of its key, so news is partitioned by symbol and not by month.
+_NEWS_PARTS = by_bucket("symbol", 32)
 
 # Imported bars have no ingest_seq, imported articles are not landed, and imported signals have the
 # origin 'stored'. That is how later deliveries know which rows they may replace.
@@ -41,12 +43,12 @@ class Workspace:
         self.spark = spark
         self.inputs = Inputs(spark, inputs)
         self.root = str(root).rstrip("/")
-        self.prices = self.table("prices", DAY_KEY, _PRICES, self._imported_prices)
+        self.prices = self.table("prices", DAY_KEY, _PRICES, self._imported_prices, by_month())
         self.news = {
-            kind: self.table(f"{kind}_news", ("symbol", "link"), _NEWS, partial(self._imported_news, kind))
+            kind: self.table(f"{kind}_news", ("symbol", "link"), _NEWS, partial(self._imported_news, kind), _NEWS_PARTS)
             for kind in NEWS_KINDS
         }
-        self.signals = self.table("signals", SIGNAL_KEY, _SIGNALS, self._imported_signals)
+        self.signals = self.table("signals", SIGNAL_KEY, _SIGNALS, self._imported_signals, by_month())
         self.processed = self.table("processed", DAY_KEY, _PROCESSED, self.fresh_features)
         self.runs = self.table("runs", ("symbol", "run_id"), RUNS, self._imported_runs)
         self.registry = self.table(
@@ -60,9 +62,14 @@ class Workspace:
         return cls(spark, inputs, scratch_folder(spark, "workspace"))
 
     def table(
-        self, name: str, key: Sequence[str], schema: str | None = None, initial: Callable[[], DataFrame] | None = None
+        self,
+        name: str,
+        key: Sequence[str],
+        schema: str | None = None,
+        initial: Callable[[], DataFrame] | None = None,
+        partition: str | None = None,
     ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", key, schema, initial)
+        return StoredTable(self.spark, f"{self.root}/{name}", key, schema, initial, partition)
 
     def stores(self) -> list[StoredTable]:
         """The tables that jobs update rather than replace, and that are therefore worth compacting."""
@@ -72,6 +79,12 @@ class Workspace:
         """The stored company and industry news together."""
         return union_all(store.read() for store in self.news.values())
 
+    def articles_to_score(self) -> DataFrame:
+        """The stored news, and those imported articles that the stores leave out for a null or repeated link."""
+        if not self.inputs.has("news_articles"):
+            return self.articles().drop("landed")
+        return self.inputs.read("news_articles").unionByName(self.articles().where("landed").drop("landed"))
+
     def fresh_features(self) -> DataFrame:
         """The processed table as the stored prices and signals would give it now."""
         return processed_table(self.prices.read(), self.signals.read())

@@ -31,7 +31,7 @@ def test_jobs_hand_over_through_the_workspace(spark, workspace, run, tmp_path, c
     land(workspace, price_feed=numbered([delivery("A", -5, 6.0)], start=2))
     run("stream", "--name", "prices")
     run("compact")
-    assert capsys.readouterr().out.count("prices/commit=") == 3
+    assert capsys.readouterr().out.count("/part=202606") == 2
     run("process-data", "--output", tmp_path / "out")
     assert column(spark.read.parquet(str(tmp_path / "out")), "close") == [6.0, 7.0]
 

@@ -1,6 +1,7 @@
 """Input folders, CSV files, stored tables and scratch space."""
 
 import json
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -64,9 +65,10 @@ def rows(spark):
     return lambda *pairs: spark.createDataFrame(pairs, PAIR)
 
 
-@pytest.fixture
-def table(spark, tmp_path, rows):
-    return StoredTable(spark, str(tmp_path / "pairs"), ["symbol"], PAIR, lambda: rows(("A", 1), ("A", 2), ("B", 3)))
+@pytest.fixture(params=[None, "ascii(symbol)"], ids=["whole", "in parts"])
+def table(request, spark, tmp_path, rows):
+    initial = partial(rows, ("A", 1), ("A", 2), ("B", 3))
+    return StoredTable(spark, str(tmp_path / "pairs"), ["symbol"], PAIR, initial, request.param)
 
 
 def content(table):
@@ -115,6 +117,16 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table, rows):
     assert len(superseded) == 2 and all(Path(folder).exists() for folder in superseded)
 
 
+def test_a_table_that_was_written_whole_takes_parts_at_its_next_compaction(spark, table, rows):
+    table.append(rows(("C", 4)))
+    in_parts = StoredTable(spark, table.path, table.key, PAIR, partition="ascii(symbol)")
+    in_parts.upsert(rows(("A", 5)))
+    assert content(in_parts) == [("A", 5), ("B", 3), ("C", 4)]
+    in_parts.compact()
+    assert content(in_parts) == [("A", 5), ("B", 3), ("C", 4)]
+    assert tuples(in_parts.read(parts=[ord("B"), ord("Z")]), "value") == [(3,)]
+
+
 def test_a_read_by_symbol_is_pushed_into_the_files(table, rows):
     table.append(rows(("007", 4)))
     one = table.read().where("symbol = '007'")
