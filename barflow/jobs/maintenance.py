@@ -1,19 +1,20 @@
 """Housekeeping of a workspace."""
 
-from barflow.jobs.signals import live_replies, prompts_table, rejected_replies
+from barflow.jobs.signals import live_replies, prompts_table, rejected_replies, spent_replies
 from barflow.sources import files
 from barflow.sources.stored_table import SCHEMA_SUFFIX, StoredTable
 from barflow.workspace import Workspace
 
 
 def compact(workspace: Workspace) -> list[str]:
-    """Rewrite each table that batch jobs update as one commit, and return all superseded folders.
+    """Rewrite what batch jobs have updated as one commit per table, and return all superseded folders.
 
     Deleting these is left to the owner, who knows when the last reader has finished. Streams compact
     their own tables.
     """
     spark = workspace.spark
-    for table in (*workspace.stores(), prompts_table(workspace), live_replies(workspace), rejected_replies(workspace)):
+    scoring = (table(workspace) for table in (prompts_table, live_replies, rejected_replies, spent_replies))
+    for table in (*workspace.stores(), *scoring):
         table.compact()
     sidecars = files.matching(spark, f"{workspace.root}/{{*,*/*}}{SCHEMA_SUFFIX}")
     tables = (StoredTable(spark, path.removesuffix(SCHEMA_SUFFIX), key=()) for path in sidecars)

@@ -14,10 +14,10 @@ from barflow.operators import replies, signals
 from barflow.operators.frames import derive, first_by
 from barflow.operators.news_windows import signal_prompts
 from barflow.operators.signals import SIGNAL_KEY
-from barflow.session import cached, run_together
-from barflow.settings import HORIZONS, NEWS_LOOKBACK_DAYS, SIGNAL_FEATURES
+from barflow.session import cached, materialise, run_together
+from barflow.settings import HORIZONS, HTTP_RATE_LIMITED, NEWS_LOOKBACK_DAYS, SIGNAL_FEATURES
 from barflow.sources.schemas import INPUT_TABLES, doubles
-from barflow.sources.stored_table import StoredTable
+from barflow.sources.stored_table import StoredTable, by_month
 from barflow.workspace import Workspace
 
 REPLY_KEY = (*SIGNAL_KEY, "ingest_seq")
@@ -37,13 +37,17 @@ def live_replies(workspace: Workspace) -> StoredTable:
 
 def rejected_replies(workspace: Workspace) -> StoredTable:
     """The replies that gave no signal, each with its ``verdict`` and text."""
-    return workspace.table("rejected_replies", REPLY_KEY, _JUDGED_REPLIES)
+    return workspace.table("rejected_replies", REPLY_KEY, _JUDGED_REPLIES, partition=by_month())
 
 
-def signal_stops(workspace: Workspace) -> StoredTable:
-    """The day at which each stock's scoring stopped in the last run."""
-    schema = "stock string, stopped_at date, days_left bigint, last_reply bigint"
-    return workspace.table("signal_stops", ["stock"], schema)
+def signal_stops(workspace: Workspace, origin: str = "reply") -> StoredTable:
+    """The day at which each stock stopped in the last run on landed replies, or in the last ``live`` one."""
+    return workspace.table(f"signal_stops/{origin}", ["stock"], "stock string, stopped_at date, days_left bigint")
+
+
+def spent_replies(workspace: Workspace) -> StoredTable:
+    """The days on which a run used up all attempts, with the ``last_reply`` that had landed by then."""
+    return workspace.table("spent_replies", SIGNAL_KEY, "stock string, date date, last_reply bigint")
 
 
 def validate_replies(workspace: Workspace) -> DataFrame:
@@ -59,54 +63,75 @@ def validate_replies(workspace: Workspace) -> DataFrame:
     return verdicts.select("ingest_seq", *SIGNAL_KEY, "verdict", *SIGNAL_FEATURES)
 
 
-def generate_signals(workspace: Workspace, run_date: datetime.date) -> DataFrame:
+def generate_signals(workspace: Workspace, run_date: datetime.date, lookback: int = NEWS_LOOKBACK_DAYS) -> DataFrame:
     """Write the prompt of every due day, store the signals that landed replies give, and return these.
 
-    A stock stops at its first day without a valid reply, and goes on once a new one has landed for it.
+    A stock stops at its first day without a valid reply, and a later run goes on counting that day's attempts.
+    Only if a rate limit or the last attempt ended them does it count afresh, among the replies that landed since.
     """
-    landed = replies.normalise(workspace.inputs.read("scorer_replies"))
-    judged = replies.unspent(replies.judge_distinct(landed), signal_stops(workspace).read())
-    with cached(_due_days(workspace, run_date)) as due:
-        gained, _ = run_together(
+    landed, spent = replies.normalise(workspace.inputs.read("scorer_replies")), spent_replies(workspace)
+    answers = replies.last_attempts(replies.unspent(replies.judge_distinct(landed), spent.read()))
+    with cached(_due_days(workspace, run_date)) as due, cached(signals.answer_due_days(due, landed, answers)) as answered:
+        gained, *_ = run_together(
             workspace.spark,
-            lambda: _store_answers(workspace, due, landed, replies.first_answers(judged), "reply"),
-            lambda: _write_prompts(workspace, due),
+            lambda: _store_answers(workspace, answered, "reply"),
+            lambda: spent.upsert(signals.spent_days(answered)),
+            lambda: _write_prompts(workspace, due, lookback),
         )
     return gained
 
 
 def score_news_live(
-    workspace: Workspace, run_date: datetime.date, open_model: ModelFactory, limits: CallLimits = CallLimits()
+    workspace: Workspace,
+    run_date: datetime.date,
+    open_model: ModelFactory,
+    limits: CallLimits = CallLimits(),
+    lookback: int = NEWS_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Ask a language model about every due day, store the valid scores, and return them.
 
-    Each attempt sends the prompts that have no valid reply yet. All replies are kept in
-    ``live_replies`` with their verdicts, so that a later attempt or run never pays for one again.
+    Portions are settled one after another, and each day has its own attempts. If a day's last one is still
+    refused by a rate limit, nothing more is sent in this run. All replies are kept in ``live_replies`` with
+    their verdicts, so that a later run never pays for one again.
     """
-    prompts = _write_prompts(workspace, _due_days(workspace, run_date))
+    prompts = _write_prompts(workspace, _due_days(workspace, run_date), lookback)
     received = live_replies(workspace)
 
     def valid_replies() -> DataFrame:
         return received.read().where("verdict = 'ok'").select(*REPLY_KEY, *SIGNAL_FEATURES, "attempt")
 
-    for failed in range(limits.attempts):
-        pending = in_portions(prompts.join(valid_replies(), list(SIGNAL_KEY), "left_anti"), limits)
-        if not pending:
+    for portion in in_portions(prompts.join(valid_replies(), list(SIGNAL_KEY), "left_anti"), limits):
+        if not _settle(portion, received, open_model, limits):
             break
-        time.sleep(failed * limits.retry_seconds)
-        for portion in pending:
-            received.append(derive(replies.judge(ask(portion, open_model, limits)), attempt=literal(failed + 1)))
     answers = first_by(valid_replies(), SIGNAL_KEY, "ingest_seq")
-    return _store_answers(workspace, prompts, received.read(), answers, "live")
+    with cached(signals.answer_due_days(prompts, received.read(), answers)) as answered:
+        return _store_answers(workspace, answered, "live")
+
+
+def _settle(portion: DataFrame, received: StoredTable, open_model: ModelFactory, limits: CallLimits) -> bool:
+    """Ask until every day of a portion has a valid reply or no attempt left; False if a rate limit outlasts one."""
+    pending = derive(portion, attempt="1")
+    while True:
+        answered = received.append(replies.judge(ask(pending, open_model, limits)))
+        failures = answered.where("verdict <> 'ok'")
+        failed, refused = failures.selectExpr("max(attempt)", f"max(if(status = {HTTP_RATE_LIMITED}, attempt, 0))").first()
+        if failed is None or refused == limits.attempts:
+            return failed is None
+        unsettled = pending.join(answered.select(*SIGNAL_KEY, "verdict"), list(SIGNAL_KEY), "left")
+        unsettled = derive(unsettled.where("not verdict <=> 'ok'"), attempt="attempt + int(verdict is not null)")
+        pending = materialise(unsettled.where(f"attempt <= {limits.attempts}").drop("verdict"))
+        if pending.isEmpty():
+            return True
+        time.sleep(failed * limits.retry_seconds)
 
 
-def learn_news_scorer(workspace: Workspace, cutoff: datetime.date, articles: DataFrame | None = None) -> DataFrame:
+def learn_news_scorer(workspace: Workspace, cutoff: datetime.date) -> DataFrame:
     """Learn and save a scorer from the signals before ``cutoff``, and return its scores for the later ones.
 
-    It reads the news stores, unless it is given other ``articles``.
+    Signals that a learned scorer gave are never examples.
     """
-    articles = workspace.articles() if articles is None else articles
-    examples, day = news_scorer.stored_examples(workspace.signals.read()), literal(cutoff)
+    articles, day = workspace.articles_to_score(), literal(cutoff)
+    examples = news_scorer.stored_examples(workspace.signals.read().where("origin <> 'learned'"))
     earlier = news_scorer.with_window_words(examples.where(f"date < {day}"), articles.where(f"date < {day}"))
     weights = news_scorer.fit_scorer(earlier)
     saved = pa.table({"input": range(len(weights)), "weights": list(weights)})
@@ -128,7 +153,7 @@ def score_news_learned(workspace: Workspace, run_date: datetime.date) -> DataFra
     A day without any headline is neutral, with a confidence of 0.
     """
     weights = np.array(_saved_scorer(workspace).read().toArrow().sort_by("input")["weights"].to_pylist())
-    days = news_scorer.with_window_words(_due_days(workspace, run_date), workspace.articles())
+    days = news_scorer.with_window_words(_due_days(workspace, run_date), workspace.articles_to_score())
     scores = derive(
         news_scorer.apply_scorer(days, weights),
         **{name: f"if(articles > 0, learned_{name}, 0D)" for name in SIGNAL_FEATURES},
@@ -147,15 +172,12 @@ def _due_days(workspace: Workspace, run_date: datetime.date) -> DataFrame:
     return due.select(*SIGNAL_KEY)
 
 
-def _write_prompts(workspace: Workspace, due: DataFrame) -> DataFrame:
-    return prompts_table(workspace).upsert(signal_prompts(due, workspace.articles()))
+def _write_prompts(workspace: Workspace, due: DataFrame, lookback: int) -> DataFrame:
+    return prompts_table(workspace).upsert(signal_prompts(due, workspace.articles_to_score(), lookback))
 
 
-def _store_answers(
-    workspace: Workspace, due: DataFrame, received: DataFrame, answers: DataFrame, origin: str
-) -> DataFrame:
+def _store_answers(workspace: Workspace, answered: DataFrame, origin: str) -> DataFrame:
     """Store each stock's answers up to its first due day without one, and then note that day."""
-    with cached(signals.answer_due_days(due, received, answers)) as answered:
-        gained = workspace.signals.upsert(derive(signals.gained_signals(answered), origin=literal(origin)))
-        signal_stops(workspace).replace(signals.stopped_stocks(answered))
+    gained = workspace.signals.upsert(derive(signals.gained_signals(answered), origin=literal(origin)))
+    signal_stops(workspace, origin).replace(signals.stopped_stocks(answered))
     return gained.select(*SIGNAL_KEY, *SIGNAL_FEATURES, "attempt")

@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barflow.models.arrays import arrow_schema
+from barflow.operators.frames import derive
+from barflow.session import scratch_folder
 from barflow.settings import HTTP_OK, HTTP_RATE_LIMITED, SCORER_ATTEMPTS
+from barflow.sources import files
 from barflow.sources.schemas import INPUT_TABLES
 
 log = logging.getLogger(__name__)
@@ -25,8 +28,8 @@ ModelFactory = Callable[[], LanguageModel]
 class CallLimits:
     """``requests_per_second`` holds for the whole cluster, and is shared among ``connections`` tasks.
 
-    After the n-th failed attempt, the next waits n times ``retry_seconds``. Replies are saved after
-    about every ``prompts_per_commit`` prompts, which is the most that a killed job has to ask again.
+    After a day's n-th failed attempt, nothing is sent for n times ``retry_seconds``. Replies are saved
+    after about every ``prompts_per_commit`` prompts, which is the most that a killed job has to ask again.
     """
 
     requests_per_second: float = 10.0
@@ -36,19 +39,29 @@ class CallLimits:
     prompts_per_commit: int = 50_000
 
 
-def in_portions(prompts: DataFrame, limits: CallLimits) -> list[DataFrame]:
-    """All the prompts, dealt into portions of about ``prompts_per_commit``; none if there are no prompts."""
-    portions = math.ceil(prompts.count() / limits.prompts_per_commit)
-    return [prompts.where(f"pmod(xxhash64(stock, date), {portions}) = {number}") for number in range(portions)]
+def in_portions(prompts: DataFrame, limits: CallLimits) -> Iterator[DataFrame]:
+    """All the prompts in portions of about ``prompts_per_commit``, oldest days first.
+
+    They are written once, a folder per portion, so that working on one never reads another.
+    """
+    spark, requests = prompts.sparkSession, prompts.select("stock", "date", "prompt")
+    portions = math.ceil(requests.count() / limits.prompts_per_commit)
+    if not portions:
+        return
+    folder = scratch_folder(spark, "prompts")
+    dealt = derive(requests.repartitionByRange(portions, "date", "stock"), portion="lpad(spark_partition_id(), 9, '0')")
+    dealt.write.partitionBy("portion").parquet(folder)
+    for path in files.matching(spark, f"{folder}/portion=*"):
+        yield spark.read.schema(requests.schema).parquet(path)
 
 
 def ask(prompts: DataFrame, open_model: ModelFactory, limits: CallLimits) -> DataFrame:
-    """Send each prompt once, oldest day first, and return what came back in the form of scorer replies.
+    """Send each prompt once, oldest day first, and return scorer replies that keep its ``attempt`` number.
 
     A task that meets a rate limit sends nothing more. Every action on the result calls the model
     again, so write it before using it.
     """
-    ddl = INPUT_TABLES["scorer_replies"]
+    ddl = f"{INPUT_TABLES['scorer_replies']}, attempt int"
     schema = arrow_schema(ddl)
     interval = limits.connections / limits.requests_per_second
 
@@ -67,7 +80,7 @@ def ask(prompts: DataFrame, open_model: ModelFactory, limits: CallLimits) -> Dat
                 limited = status == HTTP_RATE_LIMITED
             yield pa.RecordBatch.from_pylist(replies, schema)
 
-    queues = prompts.select("stock", "date", "prompt").repartition(limits.connections, "stock", "date")
+    queues = prompts.select("stock", "date", "prompt", "attempt").repartition(limits.connections, "stock", "date")
     return queues.sortWithinPartitions("date", "stock").mapInArrow(send, ddl)
 
 

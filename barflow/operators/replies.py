@@ -66,18 +66,20 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where("verdict <> 'ok'").select("ingest_seq", *SIGNAL_KEY, "status", "verdict", "response")
 
 
-def unspent(judged: DataFrame, stops: DataFrame) -> DataFrame:
-    """The replies without those on which an earlier run stopped, so that later ones get fresh attempts."""
-    spent = stops.selectExpr("stock as stopped", "stopped_at", "last_reply")
-    return judged.join(spent, F.expr("stock = stopped and date = stopped_at and ingest_seq <= last_reply"), "left_anti")
+def unspent(judged: DataFrame, spent: DataFrame) -> DataFrame:
+    """The replies after the ``last_reply`` of each ``spent`` day, which count as fresh attempts, and all others."""
+    ends = spent.selectExpr("stock as spent_stock", "date as spent_date", "last_reply")
+    used = "stock = spent_stock and date = spent_date and ingest_seq <= last_reply"
+    return judged.join(ends, F.expr(used), "left_anti")
 
 
-def first_answers(judged: DataFrame, attempts: int = SCORER_ATTEMPTS) -> DataFrame:
-    """Per stock and day, the first valid one of the distinct judged replies, with its ``attempt`` number.
+def last_attempts(judged: DataFrame, attempts: int = SCORER_ATTEMPTS) -> DataFrame:
+    """Per stock and day, the one of the distinct judged replies that ends its attempts, with its ``attempt`` number.
 
-    A day gets no answer if its attempts run out first, or if a rate limit ends them.
+    That is the first valid reply, unless a rate limit comes first or the attempts run out; then its
+    numbers are null. A day that still has attempts left gets no row.
     """
     slim = judged.select("ingest_seq", *SIGNAL_KEY, *SIGNAL_FEATURES, "status", "verdict")
     tried = derive(slim, attempt=Series(SIGNAL_KEY, "ingest_seq").row_number()).where(f"attempt <= {attempts}")
-    decisive = tried.where(f"verdict = 'ok' or status = {HTTP_RATE_LIMITED}").drop("verdict")
-    return first_by(decisive, SIGNAL_KEY, "attempt").where(f"status = {HTTP_OK}").drop("status")
+    decisive = tried.where(f"verdict = 'ok' or status = {HTTP_RATE_LIMITED} or attempt = {attempts}")
+    return first_by(decisive.drop("verdict", "status"), SIGNAL_KEY, "attempt")

@@ -67,9 +67,13 @@ def gained_signals(answered: DataFrame) -> DataFrame:
 
 
 def stopped_stocks(answered: DataFrame) -> DataFrame:
-    """The stocks that ``stopped_at`` a day, with the ``days_left`` and the ``last_reply`` seen for that day."""
-    waiting = answered.where("date >= stopped_at")
-    return summarise(waiting, ["stock", "stopped_at"], days_left="count(*)", last_reply="min_by(last_reply, date)")
+    """The stocks that ``stopped_at`` a day, with the ``days_left`` from there on."""
+    return summarise(answered.where("date >= stopped_at"), ["stock", "stopped_at"], days_left="count(*)")
+
+
+def spent_days(answered: DataFrame) -> DataFrame:
+    """The days at which a stock stopped with no attempt left, and the ``last_reply`` that had landed for each."""
+    return answered.where("date = stopped_at and attempt is not null").select(*SIGNAL_KEY, "last_reply")
 
 
 def current_signals(store: DataFrame) -> DataFrame:

@@ -65,8 +65,7 @@ def signal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_news_scorer(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
     """This year's stored signals beside those of a scorer learned from the years before."""
-    workspace = Workspace.scratch(spark, data_dir)
-    return jobs.learn_news_scorer(workspace, run_date.replace(month=1, day=1), workspace.inputs.read("news_articles"))
+    return jobs.learn_news_scorer(Workspace.scratch(spark, data_dir), run_date.replace(month=1, day=1))
 
 
 def score_news_learned(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import os
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -12,7 +13,7 @@ import pytest
 
 from barflow.jobs import signals as jobs
 from barflow.models.language_model import CallLimits
-from barflow.operators import replies
+from barflow.operators import news_windows, replies
 from barflow.plans import news, news_sql
 from barflow.workspace import Workspace
 from tests.builders import NAN, TODAY, column, day, frame, instrument, land, numbered, reply, reply_text, signal, tuples
@@ -92,6 +93,29 @@ def test_signals_stop_at_a_failed_day_and_go_on_after_it(workspace):
     assert column(stops.read(), "stock") == ["WORN"]
 
 
+def test_a_rerun_goes_on_counting_the_attempts_of_an_open_day(workspace):
+    land(workspace, instruments=[instrument("A", -1), instrument("B", -1)])
+    land(workspace, scorer_replies=numbered([reply("A", -1, "Hm.")] * 3 + [reply("B", -1, "Hm.")] * 9))
+    assert jobs.generate_signals(workspace, TODAY).count() == 0
+    land(workspace, scorer_replies=numbered([reply("A", -1), reply("B", -1, "Hm."), reply("B", -1)], start=100))
+    assert tuples(jobs.generate_signals(workspace, TODAY), "stock", "attempt") == [("A", 4)]
+    land(workspace, scorer_replies=numbered([reply("B", -1, "Hm.")], start=200))
+    assert jobs.generate_signals(workspace, TODAY).count() == 0
+    land(workspace, scorer_replies=numbered([reply("B", -1)], start=300))
+    assert tuples(jobs.generate_signals(workspace, TODAY), "stock", "attempt") == [("B", 2)]
+
+
+def test_written_prompts_hold_every_article_of_the_chosen_lookback(spark, workspace):
+    links = [(None, -2), ("twice", -2), ("twice", -1), ("too old", -5)]
+    articles = [{"symbol": "A", "kind": "company", "link": link, "date": day(at), "title": "T"} for link, at in links]
+    land(workspace, instruments=[instrument("A", -1)], news_articles=numbered(articles))
+    jobs.generate_signals(workspace, TODAY, lookback=3)
+    written = jobs.prompts_table(workspace).read()
+    assert column(written, "company_count") == [3]
+    due = written.select("stock", "date")
+    assert_same_rows(written, news_windows.signal_prompts(due, workspace.inputs.read("news_articles"), 3))
+
+
 def scripted_model(folder: Path, script: dict[str, list]):
     """A made-up model that follows a script per day and is valid afterwards. It notes calls in ``folder``."""
     valid = reply_text()
@@ -119,16 +143,36 @@ def call_times(folder: Path) -> dict[str, list[float]]:
 
 def test_live_scoring_retries_only_what_failed_and_keeps_what_it_paid_for(workspace, tmp_path):
     land(workspace, instruments=[instrument("A", -4)])
-    model = scripted_model(tmp_path, {str(day(-4)): [429], str(day(-3)): ["Hm."], str(day(-2)): [500, "{}"]})
+    model = scripted_model(tmp_path, {str(day(-4)): [429], str(day(-3)): ["Hm."], str(day(-2)): [500, "{}", 503]})
     limits = CallLimits(requests_per_second=1000, connections=1, attempts=3, retry_seconds=0)
 
     first_run = jobs.score_news_live(workspace, TODAY, model, limits)
-    assert tuples(first_run, "date", "attempt") == [(day(-4), 2), (day(-3), 3)]
+    assert tuples(first_run, "date", "attempt") == [(day(-4), 2), (day(-3), 2)]
     assert column(jobs.score_news_live(workspace, TODAY, model, limits), "date") == [day(-2), day(-1)]
-    assert [len(calls) for calls in call_times(tmp_path).values()] == [2, 2, 3, 1]
+    assert [len(calls) for calls in call_times(tmp_path).values()] == [2, 2, 4, 1]
     assert column(workspace.signals.read(), "origin") == ["live"] * 4
 
 
+def test_a_rate_limit_holds_back_later_portions_and_costs_them_no_attempt(workspace, tmp_path, monkeypatch):
+    land(workspace, instruments=[instrument("A", -6)])
+    waits = []
+    monkeypatch.setattr(jobs, "time", SimpleNamespace(sleep=lambda wait: waits.append((wait, len(call_times(tmp_path))))))
+    limits = CallLimits(requests_per_second=1000, connections=1, retry_seconds=60, prompts_per_commit=2)
+    scored = jobs.score_news_live(workspace, TODAY, scripted_model(tmp_path, {str(day(-6)): [429, 429]}), limits)
+    assert column(scored, "attempt", "date") == [3, 1, 1, 1, 1, 1]
+    assert waits == [(60, 1), (120, 1)]
+
+
+def test_a_lasting_rate_limit_ends_the_live_run_and_blocks_no_landed_reply(workspace, tmp_path):
+    land(workspace, instruments=[instrument("A", -2)])
+    limits = CallLimits(requests_per_second=1000, connections=1, attempts=2, retry_seconds=0, prompts_per_commit=1)
+    assert jobs.score_news_live(workspace, TODAY, scripted_model(tmp_path, {str(day(-2)): [429] * 2}), limits).count() == 0
+    assert list(call_times(tmp_path)) == [str(day(-2))]
+    assert tuples(jobs.signal_stops(workspace, "live").read(), "stopped_at", "days_left") == [(day(-2), 2)]
+    land(workspace, scorer_replies=numbered([reply("A", -2), reply("A", -1)]))
+    assert jobs.generate_signals(workspace, TODAY).count() == 2
+
+
 def test_live_scoring_survives_a_worker_that_dies(workspace, tmp_path):
     land(workspace, instruments=[instrument("A", -12)])
     model = scripted_model(tmp_path, {str(day(-3)): [SystemExit]})
@@ -172,7 +216,7 @@ def test_the_saved_scorer_fills_all_due_days(workspace):
     tones = {offset: 1 if offset // 10 % 2 else -1 for offset in range(-2000, 0, 10)}
     titles = {1: "Sales soar", -1: "Sales sink"}
     articles = [
-        {"symbol": "A", "kind": "company", "link": str(at), "date": day(at), "title": titles[tone]}
+        {"symbol": "A", "kind": "company", "link": None, "date": day(at), "title": titles[tone]}
         for at, tone in tones.items()
     ]
     stored = [signal("A", at, 0.8 * tones[at // 10 * 10] * (at % 10 < 8)) for at in range(-2000, -20)]
@@ -183,6 +227,7 @@ def test_the_saved_scorer_fills_all_due_days(workspace):
 
     assert len(scores) == 20 and scores[day(-20)] < -0.5 and scores[day(-10)] > 0.5 and scores[day(-1)] == 0
     assert jobs.score_news_learned(workspace, TODAY).count() == 0
+    assert jobs.learn_news_scorer(workspace, day(-20)).count() == 0, "its own scores became examples"
 
 
 def test_scoring_needs_a_saved_scorer(workspace):

@@ -6,11 +6,12 @@ import pytest
 
 from barflow.jobs.signals import rejected_replies
 from barflow.plans import streams, streams_sql
+from barflow.sources.stored_table import StoredTable
 from barflow.streaming import rollups, stores
-from barflow.streaming.batches import Pace
+from barflow.streaming.batches import Pace, touched
 from barflow.workspace import Workspace
 from tests.awkward_tables import awkward_tables
-from tests.builders import bars, column, day, delivery, land, numbered, reply, tuples
+from tests.builders import bars, column, day, delivery, instrument, land, numbered, page, reply, tuples
 from tests.compare import assert_same_rows, duck
 
 STREAMS = {
@@ -43,6 +44,43 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward, workspace,
     assert_same_rows(getattr(streams, name)(spark, folder), duck(awkward, getattr(streams_sql, name.upper())))
 
 
+ONE_ROW = {
+    "stream_price_upsert": lambda at: delivery("A", at, 5.0),
+    "stream_news_upsert": lambda at: page(f"S{at}", at, ["link"]),
+    "stream_signal_upsert": lambda at: reply("A", at),
+    "stream_daily_bars": lambda at: delivery("A", at, 5.0, "1m"),
+    "stream_prediction_monitor": lambda at: {"run_id": "r", "symbol": "A", "date": day(at), "target": "return_2"},
+}
+
+
+@pytest.mark.parametrize("name", ONE_ROW)
+def test_one_late_row_reads_and_compacts_only_its_own_part(workspace, monkeypatch, name):
+    (stream, source), row = STREAMS[name], ONE_ROW[name]
+    order = "log_seq" if source == "predictions" else "ingest_seq"
+    land(workspace, instruments=[instrument("A", -900)], daily_bars=bars("A", [1.0] * 400) * (source == "predictions"))
+    land(workspace, **{source: numbered([row(at) for at in range(-390, 0, 30)], order, start=10)})
+    stream(workspace).awaitTermination()
+    assert len({path.name for path in Path(workspace.root).glob("*/commit=*/part=*")}) > 5
+
+    scanned, scan = set(), StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, folders: scanned.update(folders) or scan(table, folders))
+    land(workspace, **{source: [row(-300) | {order: number} for number in (1, 99)]})
+    stream(workspace, Pace(compact_every=2)).awaitTermination()
+
+    (part,) = {folder.split("/")[1] for folder in scanned}
+    assert name == "stream_news_upsert" or part == f"part={day(-300):%Y%m}"
+    assert {path.name for path in Path(workspace.root).glob("*/commit=*-compacted-*/part=*")} == {part}
+
+
+def test_a_batch_with_too_many_keys_to_broadcast_finds_the_same_rows(workspace):
+    land(workspace, daily_bars=bars("A", [1.0] * 100) + bars("B", [2.0] * 100))
+    stored = workspace.prices.replace(workspace.prices.read())
+    batch = stored.where(f"symbol = 'A' and date > '{day(-20)}'")
+    for limit in (5, 50):
+        found = touched(workspace.prices, batch, workspace.prices.key, limit)
+        assert_same_rows(found, batch)
+
+
 def test_a_running_stream_corrects_a_day_when_an_earlier_delivery_lands(workspace):
     days = rollups.rolled_up_days(workspace)
     query = rollups.stream_daily_bars(workspace, Pace(every="100 milliseconds", compact_every=2))
