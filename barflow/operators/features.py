@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from barflow.functions.numbers import finite
-from barflow.functions.series import DAILY
+from barflow.functions.series import DAILY, Series
 from barflow.operators import indicators
-from barflow.operators.frames import complete, derive, last_by, never_broadcast, null_non_finite, spread, summarise
-from barflow.operators.macd import add_macd
+from barflow.operators.frames import complete, derive, null_non_finite, spread, summarise
+from barflow.operators.macd import MACD_COLUMNS, add_macd
 from barflow.settings import BAR_VALUES, CALENDAR, CORE_INDICATORS, HORIZONS, SIGNAL_FEATURES, TARGETS
 
 _BAR = ("symbol", "date", *BAR_VALUES)
@@ -25,6 +25,8 @@ EXTENDED_INDICATORS = (
     "volatility",
     "price_position",
 )
+# Where these are known, so are the MACD lines, which need only the close, and the averages.
+_KNOWN_LAST = (*BAR_VALUES, "price_change", "volume_change", "rsi14", "atr", "price_position")
 
 
 def daily_series(bars: DataFrame) -> DataFrame:
@@ -33,33 +35,34 @@ def daily_series(bars: DataFrame) -> DataFrame:
 
 
 def attach_signals(bars: DataFrame, signals: DataFrame) -> DataFrame:
-    """Add each day's newest news signal, its unknown numbers as 0. Days without one get nulls."""
-    scores = signals.selectExpr(
-        "upper(stock) as stock",
-        "date",
-        "ingest_seq",
-        *(f"coalesce({finite(name)}, 0D) as {name}" for name in SIGNAL_FEATURES),
-    )
-    newest = last_by(scores, ["stock", "date"], "ingest_seq").drop("ingest_seq")
-    joined = derive(bars, stock="upper(symbol)").join(never_broadcast(newest), ["stock", "date"], "left")
-    return joined.drop("stock")
+    """Add each day's newest news signal, its unknown numbers as 0. Days without one get nulls.
+
+    Bars and signals are partitioned together by ``stock``, the upper-cased symbol, and sorted so that a day's
+    newest signal comes last before its bars. Windows over that column need no further shuffle.
+    """
+    numbers = ", ".join(f"coalesce({finite(name)}, 0D) as {name}" for name in SIGNAL_FEATURES)
+    scores = signals.selectExpr("upper(stock) as stock", "date", "ingest_seq as arrival", f"struct(date, {numbers}) as score")
+    both = derive(bars, stock="upper(symbol)").unionByName(scores.where("date is not null"), allowMissingColumns=True)
+    merged = derive(spread(both, "stock"), newest=Series(("stock",), "date, score is null, arrival").filled("score"))
+    same_day = (f"if(newest.date = date, newest.{name}, null) as {name}" for name in SIGNAL_FEATURES)
+    return merged.where("score is null").selectExpr(*bars.columns, "stock", *same_day)
 
 
-def price_features(bars: DataFrame) -> DataFrame:
+def price_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add calendar columns, indicators and forward returns to ``daily_series``, and fill the gaps.
 
     The order matters: indicators see the unfilled prices, and returns see the filled ones.
     """
-    rows = indicators.add_core_indicators(bars)
-    rows = indicators.fill_forward(rows, (*BAR_VALUES, *CORE_INDICATORS))
-    rows = indicators.add_calendar(indicators.add_forward_returns(rows))
+    rows = indicators.add_core_indicators(bars, series)
+    rows = indicators.fill_forward(rows, (*BAR_VALUES, *CORE_INDICATORS), series)
+    rows = indicators.add_calendar(indicators.add_forward_returns(rows, series))
     return derive(rows, dividends="coalesce(dividends, 0D)")
 
 
 def processed_table(bars: DataFrame, signals: DataFrame) -> DataFrame:
-    """Every bar with the features and targets of the return forecasters."""
-    # Signals join first, so that the result is still partitioned by symbol for whatever follows.
-    return price_features(daily_series(attach_signals(bars, signals))).select(*PROCESSED_COLUMNS)
+    """Every bar with the features and targets of the return forecasters, after a single shuffle."""
+    rows = attach_signals(null_non_finite(bars), signals)
+    return price_features(rows, DAILY.within("stock")).select(*PROCESSED_COLUMNS)
 
 
 def processed_changes(bars: DataFrame, signals: DataFrame, processed: DataFrame) -> DataFrame:
@@ -103,20 +106,19 @@ def strict_features(bars: DataFrame) -> DataFrame:
 
 def extended_features(bars: DataFrame) -> DataFrame:
     """The bars on which all twelve ``EXTENDED_INDICATORS`` are known, with these indicators."""
-    rows = spread(add_macd(daily_series(bars.select(*_BAR))), "symbol")
-    return _with_window_indicators(rows).select(*_BAR, *EXTENDED_INDICATORS)
+    rows = add_macd(_with_window_indicators(bars))
+    return complete(rows, _KNOWN_LAST).select(*_BAR, *EXTENDED_INDICATORS)
 
 
 def extended_closes(bars: DataFrame) -> DataFrame:
     """The closes of ``extended_features``, without the cost of its exponential means."""
-    return _with_window_indicators(daily_series(bars)).select("symbol", "date", "close")
+    return complete(_with_window_indicators(bars), _KNOWN_LAST).select("symbol", "date", "close")
 
 
 def _with_window_indicators(bars: DataFrame) -> DataFrame:
-    rows = indicators.add_momentum(indicators.add_percent_changes(bars))
+    rows = indicators.add_momentum(indicators.add_percent_changes(daily_series(bars.select(*_BAR))))
     rows = indicators.add_volatility(indicators.add_moving_averages(rows))
-    # The MACD lines are known wherever the close is; the averages, wherever the price position is.
-    return complete(rows, (*BAR_VALUES, "price_change", "volume_change", "rsi14", "atr", "price_position"))
+    return rows.select(*_BAR, *(name for name in EXTENDED_INDICATORS if name not in MACD_COLUMNS))
 
 
 def series_ends(bars: DataFrame, rows: int = 5) -> DataFrame:

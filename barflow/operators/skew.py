@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.series import Series
-from barflow.operators.frames import derive, shuffle_partitions, summarise
+from barflow.operators.frames import derive, summarise
 from barflow.session import materialise
 
-# A group up to this size is never worth splitting.
+# No task gets a group of more rows than this.
 GROUP_ROWS = 50_000
 BROADCAST_ROWS = 200_000
 
@@ -21,28 +21,25 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], group_rows: int = GROUP_ROWS) -> DataFrame | None:
-    """The keys that hold more than ``group_rows`` rows and more than a task's fair share, if any.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], group_rows: int = GROUP_ROWS, limit: int = BROADCAST_ROWS
+) -> DataFrame | None:
+    """The keys that hold more than ``group_rows`` rows, if any, however large the cluster or the table.
 
-    There are fewer of them than shuffle partitions, so the result is safe to broadcast.
+    Up to ``limit`` of them are marked for broadcast. More are written to the shared folder and joined from there.
     """
-    tasks = shuffle_partitions(rows)
-    sizes = summarise(rows, keys, size="count(*)")
-    # The row without a key holds the total, so that one pass over the rows gives both.
-    total = sizes.selectExpr("sum(size) as size")
-    large = sizes.unionByName(total, allowMissingColumns=True).where(f"size > {group_rows}")
-    largest = large.orderBy(F.desc("size")).limit(tasks + 1).toArrow()
-    counts = largest["size"].to_numpy()
-    hot = largest.filter(counts * tasks > counts.max(initial=0)).select(list(keys)).drop_null()
-    return rows.sparkSession.createDataFrame(hot) if len(hot) else None
+    hot = summarise(rows, keys, size="count(*)").where(f"size > {group_rows}").select(*keys).dropna()
+    few = hot.limit(limit + 1).toArrow()
+    if len(few) > limit:
+        return materialise(hot)
+    return F.broadcast(rows.sparkSession.createDataFrame(few)) if len(few) else None
 
 
 def by_key_size(rows: DataFrame, hot: DataFrame | None, ordinary: Step, split: Step) -> DataFrame:
-    """Send the rows of the ``hot`` keys through ``split`` and all others through ``ordinary``."""
+    """Send the rows of the ``hot_keys`` through ``split`` and all others through ``ordinary``."""
     if hot is None:
         return ordinary(rows)
-    few = rows.join(F.broadcast(hot), hot.columns, "left_anti")
-    many = rows.join(F.broadcast(hot), hot.columns, "left_semi")
+    few, many = (rows.join(hot, hot.columns, how) for how in ("left_anti", "left_semi"))
     return ordinary(few).unionByName(split(many))
 
 
@@ -64,8 +61,7 @@ def number_hot_rows(rows: DataFrame, series: Series) -> DataFrame:
         f"{parts.running('sum(size)')} - last_serial as shift",
         f"{parts.overall('sum(size)')} as series_rows",
     )
-    # One row per range and one more per hot key: at most two per shuffle partition.
-    numbered = ranges.join(F.broadcast(offsets), [*series.keys, "part"])
+    numbered = ranges.join(broadcast_if_small(offsets), [*series.keys, "part"])
     return derive(numbered, position="serial + shift").drop("part", "serial", "shift")
 
 

@@ -1,11 +1,13 @@
 """The ways around hot keys and oversized broadcasts give the same results as the direct ones."""
 
+import re
+
 import pytest
 
 from barflow.functions.series import Series
 from barflow.models import serving
 from barflow.operators import evaluation, intraday, keywords, loss_curves, skew
-from barflow.operators.features import processed_table
+from barflow.operators.features import extended_features, processed_table
 from barflow.operators.long_series import in_blocks
 from barflow.plans import evaluation_sql, experiments_sql, indicators_sql, news_sql, serving_sql
 from barflow.sources.inputs import Inputs
@@ -44,10 +46,8 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("name", SPLIT_WAYS)
-def test_splitting_hot_keys_changes_no_result(spark, tables, monkeypatch, name):
+def test_splitting_hot_keys_changes_no_result(spark, tables, name):
     compute, sql = SPLIT_WAYS[name]
-    # As on a wider cluster, where far more keys exceed a task's share.
-    monkeypatch.setattr(skew, "shuffle_partitions", lambda rows: 64)
     result = compute(Inputs(spark, tables).read)
     assert any("/rows-" in path for path in result.inputFiles()), "no key was split"
     assert_same_rows(result, duck(tables, sql))
@@ -67,11 +67,29 @@ def test_versions_can_be_scored_in_separate_tasks(spark, awkward):
     assert_same_rows(scored, duck(awkward, serving_sql.SCORE_HISTORY))
 
 
-def test_only_keys_above_the_floor_and_a_tasks_share_are_hot(lopsided):
-    assert column(skew.hot_keys(lopsided, ["key"], group_rows=10), "key") == [0]
+def test_only_keys_above_the_ceiling_are_hot(lopsided):
+    assert column(skew.hot_keys(lopsided, ["key"], group_rows=100), "key") == [0]
     assert skew.hot_keys(lopsided, ["key"], group_rows=10_000) is None
 
 
+@pytest.mark.parametrize(("partitions", "limit"), [("4", 10), ("8", 10), ("4", 9)])
+def test_equally_long_series_with_a_tenth_of_the_rows_each_are_all_split(spark, settings, partitions, limit):
+    settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(10_050).selectExpr("id div 1000 as key", "id")
+    hot = skew.hot_keys(rows, ["key"], group_rows=500, limit=limit)
+    assert column(hot, "key") == list(range(10))
+    assert ("BroadcastHashJoin" in executed(rows.join(hot, "key", "left_semi"))) == (limit == 10)
+    assert column(skew.number_rows(rows, Series(("key",), "id"), hot), "position", "id") == [
+        n % 1000 + 1 for n in range(10_050)
+    ]
+
+
+def test_feature_tables_shuffle_once(spark, awkward):
+    read = Inputs(spark, awkward).read
+    for rows in (processed_table(read("daily_bars"), read("news_signals")), extended_features(read("daily_bars"))):
+        assert len(re.findall(r"\bExchange\b", executed(rows).partition("== Initial Plan ==")[0])) == 1
+
+
 def test_a_hot_series_is_cut_into_even_blocks_across_tasks(lopsided):
     blocks = in_blocks(lopsided.where("key = 0"), Series(("key",), "id"), block_rows=500, before=19, after=14)
     sizes = blocks.selectExpr("block", "spark_partition_id() as task").groupBy("block", "task").count()
