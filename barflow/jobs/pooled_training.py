@@ -1,7 +1,7 @@
 """Train models on the windows of all symbols together."""
 
 import hashlib
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 import numpy as np
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barflow.functions.horizons import horizon_weights
+from barflow.functions.literals import literal
 from barflow.models import linear, pooled, recurrent
 from barflow.models.arrays import arrow_schema
 from barflow.models.network import Network
+from barflow.models.recurrent import LOSSES, TRAIN_LOSSES
 from barflow.operators.evaluation import forecast_pairs
-from barflow.operators.frames import complete, derive, union_all
+from barflow.operators.frames import complete, derive
 from barflow.operators.metric_log import final_metric_rows, metric_rows
 from barflow.operators.sequences import latest_windows, recent_split, symbol_histories
 from barflow.operators.splits import split_by_ratio
@@ -26,10 +28,9 @@ from barflow.workspace import DAY_KEY, Workspace
 
 FAMILIES = ("pooled", "by_epochs", "recurrent")
 
-_LOSSES = ("train_loss", "val_loss", *(f"{target}_test_loss" for target in TARGETS))
-_CURVE = f"epoch int, train_windows bigint, test_windows bigint, {doubles(_LOSSES)}, is_best boolean"
+_CURVE = f"epoch int, train_windows bigint, test_windows bigint, {doubles(LOSSES)}, is_best boolean"
 _NETWORK = "projection_size int, hidden_size int, num_layers int, lr double"
-_MODEL = f"run_id string, seq_len int, feature_limit double, {_NETWORK}, loss double, weights array<double>"
+_MODEL = f"run_id string, seq_len int, {_NETWORK}, loss double, weights array<double>"
 
 
 def saved_family(workspace: Workspace, family: str) -> tuple[DataFrame, DataFrame]:
@@ -49,7 +50,7 @@ def train_pooled(workspace: Workspace, test_share: float = TEST_SHARE, seq_len:
         written, _ = run_together(
             workspace.spark,
             lambda: forecasts.replace(pooled.held_out_forecasts(histories, weights, seq_len)),
-            lambda: _save(workspace, "pooled", [_model_row(weights, seq_len)], histories),
+            lambda: _save_linear(workspace, "pooled", weights, seq_len, histories),
         )
     return forecast_pairs(written)
 
@@ -62,21 +63,22 @@ def train_by_epochs(
         train, test = pooled.side_moments(histories, seq_len)
         sizes = {"train_windows": linear.window_count(train), "test_windows": linear.window_count(test)}
         if not all(sizes.values()):
-            return _local_rows(workspace.spark, [], _CURVE)
+            return _local_rows(workspace.spark, [], _CURVE).drop(*TRAIN_LOSSES)
         loss_weights = horizon_weights(weight_decay)
         epochs = linear.descend(train, test, loss_weights, RELATIVE_STOP, max_epochs)
         best = epochs[linear.best_epoch(epochs)]
         rows = []
         for number, epoch in enumerate(epochs, start=1):
-            losses = (epoch.train_errors @ loss_weights / len(TARGETS), epoch.watched_loss, *epoch.watched_errors)
-            rows.append(dict(zip(_LOSSES, losses, strict=True), epoch=number, is_best=epoch is best, **sizes))
+            train_loss = epoch.train_errors @ loss_weights / len(TARGETS)
+            losses = (train_loss, epoch.watched_loss, *epoch.watched_errors, *epoch.train_errors)
+            rows.append(dict(zip(LOSSES, losses, strict=True), epoch=number, is_best=epoch is best, **sizes))
         curve = _local_rows(workspace.spark, rows, _CURVE)
         run_together(
             workspace.spark,
-            lambda: _save(workspace, "by_epochs", [_model_row(best.weights, seq_len)], histories),
+            lambda: _save_linear(workspace, "by_epochs", best.weights, seq_len, histories),
             lambda: _log_curves(workspace, derive(curve, run_id=f"'{_run_id(best.weights)}'")),
         )
-    return curve
+    return curve.drop(*TRAIN_LOSSES)
 
 
 def train_recurrent(
@@ -84,23 +86,27 @@ def train_recurrent(
 ) -> DataFrame:
     """Train recurrent networks, by default the whole search grid, and return every epoch of each.
 
-    Each network's best weights are saved under ``recurrent`` as soon as its group has finished.
+    Every epoch is saved, so the same search on the same data goes on where it stopped, also towards a higher
+    ``max_epochs``. At the end, each network's best weights are saved under ``recurrent``.
     """
-    curves = []
+    networks = networks or recurrent.network_grid()
     with cached(symbol_histories(recent_split(workspace.processed.read()))) as histories:
-        for group in recurrent.train_networks(histories, networks or recurrent.network_grid(), training):
-            models, epochs = [], []
-            for trainee in (trainee for trainee in group if trainee.curve):
-                model = _model_row(trainee.best_weights, training.seq_len) | asdict(trainee.network)
-                models.append(model | {"loss": trainee.best_loss})
-                epochs += [model | epoch | {"is_best": epoch["epoch"] == trainee.best_epoch} for epoch in trainee.curve]
-            curves.append(_local_rows(workspace.spark, epochs, f"run_id string, {_NETWORK}, {_CURVE}"))
-            run_together(
-                workspace.spark,
-                partial(_save, workspace, "recurrent", models, histories if len(curves) == 1 else None),
-                partial(_log_curves, workspace, curves[-1]),
-            )
-    return union_all(curves).drop("run_id")
+        data = histories.selectExpr("bit_xor(xxhash64(*))").first()[0]
+        name = _digest(repr((networks, replace(training, max_epochs=0), data)).encode())
+        search = recurrent.Search(histories, networks, training, f"{workspace.root}/recurrent/search_{name}")
+        search.run()
+        described = [
+            {"network": place, "run_id": _digest(f"{name}{place}".encode()), **asdict(network)}
+            for place, network in enumerate(networks)
+        ]
+        settings = _local_rows(workspace.spark, described, f"network int, run_id string, {_NETWORK}")
+        is_best = "epoch = min_by(epoch, struct(val_loss, epoch)) over (partition by network)"
+        curves = derive(settings.join(search.curves.read(), "network"), is_best=is_best)
+        best = derive(curves.where("is_best"), loss="val_loss", seq_len=literal(training.seq_len))
+        if epochs := dict(best.select("network", "epoch").collect()):
+            _save(workspace, "recurrent", best.join(search.weights_at(epochs), "network"), histories)
+            _log_curves(workspace, curves)
+    return curves.drop("network", "run_id")
 
 
 def forecast_pooled(workspace: Workspace, family: str = "pooled") -> DataFrame:
@@ -119,36 +125,32 @@ def _local_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(schema))).coalesce(1)
 
 
-def _run_id(weights: np.ndarray) -> str:
-    """The same model gives the same id, so that a retry logs nothing twice."""
-    return hashlib.blake2b(weights.astype(np.float32).tobytes(), digest_size=16).hexdigest()
+def _digest(data: bytes) -> str:
+    return hashlib.blake2b(data, digest_size=16).hexdigest()
 
 
-def _model_row(weights: np.ndarray, seq_len: int) -> dict:
-    return {
-        "run_id": _run_id(weights),
-        "seq_len": seq_len,
-        "feature_limit": pooled.FEATURE_LIMIT,
-        "weights": weights.ravel(),
-    }
+def _run_id(weights: np.ndarray) -> str:
+    """The same model gives the same id, so that a retry logs nothing twice."""
+    return _digest(weights.astype(np.float32).tobytes())
 
 
 def _family_table(workspace: Workspace, family: str) -> StoredTable:
     return workspace.table(f"{family}/models", ["symbol", "run_id"], f"{_MODEL}, {pooled.SCALERS}")
 
 
-def _save(workspace: Workspace, family: str, models: list[dict], histories: DataFrame | None) -> None:
-    """Replace a family's models and, in the same commit, its scalers; without ``histories``, add the models."""
-    table, rows = _family_table(workspace, family), _local_rows(workspace.spark, models, _MODEL)
-    if histories is None:
-        table.append(rows)
-    else:
-        table.replace(rows.unionByName(pooled.scalers(histories), allowMissingColumns=True))
+def _save(workspace: Workspace, family: str, models: DataFrame, histories: DataFrame) -> None:
+    """Replace a family's models and, in the same commit, its scalers."""
+    _family_table(workspace, family).replace(models.unionByName(pooled.scalers(histories), allowMissingColumns=True))
+
+
+def _save_linear(workspace: Workspace, family: str, weights: np.ndarray, seq_len: int, histories: DataFrame) -> None:
+    model = {"run_id": _run_id(weights), "seq_len": seq_len, "weights": weights.ravel()}
+    _save(workspace, family, _local_rows(workspace.spark, [model], _MODEL), histories)
 
 
 def _log_curves(workspace: Workspace, curves: DataFrame) -> None:
     """Log every epoch's losses, and those of the best epoch again as the final ones."""
-    runs, losses = derive(curves, symbol="string(null)"), {name: name for name in _LOSSES}
-    workspace.metrics.insert_missing(
+    runs, losses = derive(curves, symbol="string(null)"), {name: name for name in LOSSES}
+    workspace.metrics.upsert(
         metric_rows(runs, losses, step="epoch").unionByName(final_metric_rows(runs.where("is_best"), losses))
     )

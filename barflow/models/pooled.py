@@ -17,9 +17,6 @@ from barflow.operators.frames import derive
 from barflow.settings import ALL_FEATURES, FORECASTS, SEQ_LEN, TARGETS, WEIGHT_DECAY
 from barflow.sources.schemas import doubles
 
-# Scaled features are held within this many deviations, so that no symbol's outliers steer the rest.
-FEATURE_LIMIT = 3.0
-
 SCALERS = (
     "symbol string, samples bigint, "
     "feature_names array<string>, feature_mean array<double>, feature_scale array<double>, "
@@ -40,7 +37,7 @@ class History:
         self.values = row["cells"].values.to_numpy().reshape(len(self.dates), -1)
         self.mean, self.scale = linear.fit_scaler(self.values[: self.train_rows])
         scaled = (self.values - self.mean) / self.scale
-        self.features = np.split(scaled[:, :_WIDTH].clip(-FEATURE_LIMIT, FEATURE_LIMIT), [self.train_rows])
+        self.features = np.split(scaled[:, :_WIDTH], [self.train_rows])
         self.targets = np.split(scaled[:, _WIDTH:], [self.train_rows])
 
 
@@ -132,5 +129,4 @@ def _plain_forecasts(rows: pa.RecordBatch, model: WindowModel) -> np.ndarray:
         for name in ("feature_mean", "feature_scale", "target_mean", "target_scale")
     )
     windows = rows["features"].flatten().flatten().to_numpy().reshape(len(rows), -1, _WIDTH)
-    scaled = ((windows - mean[:, None]) / scale[:, None]).clip(-FEATURE_LIMIT, FEATURE_LIMIT)
-    return target_mean + target_scale * model(scaled)
+    return target_mean + target_scale * model((windows - mean[:, None]) / scale[:, None])

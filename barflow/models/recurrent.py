@@ -1,32 +1,40 @@
 """Data-parallel training of recurrent networks on all symbols' windows.
 
-An epoch is one Spark job. Each task starts from the shared weights, trains on its own symbols in
-mini-batches, and the results are averaged by their numbers of windows (McMahan et al., 2017). Only
-weights travel, and a lost task is simply run again.
+Symbols are dealt into shares of a fixed size, and a task trains one network on one share for an epoch.
+The results are averaged by their numbers of windows (McMahan et al., 2017), a chunk of weights at a time.
+Weights pass from epoch to epoch through tables, so a search that is stopped loses one epoch at most.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from barflow.functions.horizons import horizon_weights
-from barflow.models.arrays import sum_over_tasks
+from barflow.functions.horizons import horizon_weights, weighted_by_horizon
+from barflow.functions.literals import literal, one_of
 from barflow.models.linear import EarlyStop
 from barflow.models.network import SCORING_BATCH, Network
 from barflow.models.pooled import unpack
-from barflow.settings import MAX_EPOCHS, RELATIVE_STOP, SEARCH_GRID, SEQ_LEN, TARGETS, WEIGHT_DECAY
+from barflow.operators.frames import derive, summarise, union_all
+from barflow.settings import MAX_EPOCHS, RELATIVE_STOP, SEARCH_GRID, SEQ_LEN, TARGETS, WEIGHT_DECAY, StopRule
+from barflow.sources.schemas import doubles
+from barflow.sources.stored_table import StoredTable
 
-# Networks are trained together as long as their weights, which are broadcast, stay within this count.
-WEIGHTS_PER_JOB = 8_000_000
+TRAIN_LOSSES, TEST_LOSSES = ([f"{target}_{side}_loss" for target in TARGETS] for side in ("train", "test"))
+LOSSES = ("train_loss", "val_loss", *TEST_LOSSES, *TRAIN_LOSSES)
 
-Model = tuple[Network, np.ndarray]
+_CURVES = f"network int, epoch int, train_windows bigint, test_windows bigint, {doubles(LOSSES)}"
+# Beside each chunk of weights: the training windows behind it, and their summed squared errors per target.
+_ERRORS = "network int, windows bigint, errors array<double>"
+_CHUNKS = f"{_ERRORS}, chunk int, weights array<float>"
+# All shares' copies of one chunk hold about this many numbers together.
+_AVERAGED_AT_ONCE = 4_000_000
 
 _TRAIN, _TEST = 0, 1
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
@@ -34,137 +42,151 @@ _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 
 @dataclass(frozen=True)
 class Training:
-    """After each epoch only the best ``survivors`` share of the networks in training goes on.
-
-    A share below 1 spends little on poor settings (successive halving; Jamieson and Talwalkar, 2016).
-    """
+    """Every network is trained until ``stop`` ends it or ``max_epochs`` have passed."""
 
     max_epochs: int = MAX_EPOCHS
+    stop: StopRule = RELATIVE_STOP
     batch_size: int = 64
     seq_len: int = SEQ_LEN
     weight_decay: float = WEIGHT_DECAY
-    survivors: float = 1.0
+    symbols_per_task: int = 256
     seed: int = 0
 
 
-class Trainee:
-    """A network in training, with its loss curve and the weights of its best epoch so far."""
-
-    def __init__(self, network: Network, weights: np.ndarray):
-        self.network, self.weights = network, weights
-        self.curve: list[dict] = []
-        self.best_epoch, self.best_loss, self.best_weights = 0, math.inf, weights
-        self.stopped, self._stop = False, EarlyStop(RELATIVE_STOP)
-
-    def record(self, weights: np.ndarray, losses: dict) -> None:
-        self.weights = weights
-        self.curve.append({"epoch": len(self.curve) + 1, **losses})
-        if losses["val_loss"] < self.best_loss:
-            self.best_epoch, self.best_loss, self.best_weights = len(self.curve), losses["val_loss"], weights
-        self.stopped = self._stop.ends_at(losses["val_loss"])
-
-
 def network_grid(grid: dict[str, Sequence] = SEARCH_GRID) -> list[Network]:
     """Every combination of the grid's projection sizes, hidden sizes, layer counts and learning rates."""
     axes = (grid[name] for name in ("projection_size", "hidden_size", "num_layers", "lr"))
     return [Network(*values) for values in product(*axes)]
 
 
-def train_networks(histories: DataFrame, networks: Sequence[Network], training: Training) -> Iterator[list[Trainee]]:
-    """Train the networks on cached ``symbol_histories``, and yield each group of them as it finishes.
+class Search:
+    """The training of ``networks`` on cached ``symbol_histories``, with its state in ``folder``.
 
-    Without windows on both sides, no epoch is recorded.
+    In its tables, ``network`` is a place in that list.
     """
-    loss_weights = horizon_weights(training.weight_decay)
-    for group in _groups(networks, training.seed):
-        active = group
-        for epoch in range(training.max_epochs):
-            if not active:
-                break
-            models = [(trainee.network, trainee.weights) for trainee in active]
-            train_windows, models, train_losses = _train_epoch(histories, models, training, epoch)
-            test_windows, errors = held_out_errors(histories, models, training.seq_len)
-            if not (train_windows and test_windows):
-                break
-            for trainee, (_, weights), train_loss, error in zip(active, models, train_losses, errors, strict=True):
-                losses = {f"{target}_test_loss": value for target, value in zip(TARGETS, error, strict=True)}
-                losses |= {"train_loss": train_loss, "val_loss": error @ loss_weights}
-                trainee.record(weights, {"train_windows": train_windows, "test_windows": test_windows, **losses})
-            going = sorted((trainee for trainee in active if not trainee.stopped), key=attrgetter("best_loss"))
-            active = going[: math.ceil(len(going) * training.survivors)]
-        yield group
-
-
-def held_out_errors(histories: DataFrame, models: Sequence[Model], seq_len: int = SEQ_LEN) -> tuple[int, np.ndarray]:
-    """The number of test windows, and each model's mean squared error on them per scaled target."""
-    shape = (len(models), len(TARGETS) + 1)
-    networks, shared = _share(histories, models)
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(shape)
-        for windows, labels in _mini_batches(batches, _TEST, seq_len, SCORING_BATCH):
-            for total, network, weights in zip(totals, networks, shared.value, strict=True):
-                total += [*((network.run(weights, windows)[0] - labels) ** 2).sum(axis=1), labels.shape[1]]
-        return totals
-
-    totals = sum_over_tasks(histories, partial, shape)
-    shared.unpersist()
-    return int(totals[0, -1]), totals[:, :-1] / max(totals[0, -1], 1)
-
-
-def _share(histories: DataFrame, models: Sequence[Model]) -> tuple[Sequence[Network], Broadcast]:
-    networks, weights = zip(*models, strict=True)
-    return networks, histories.sparkSession.sparkContext.broadcast(weights)
-
-
-def _groups(networks: Sequence[Network], seed: int) -> Iterator[list[Trainee]]:
-    group = []
-    for network in networks:
-        trainee = Trainee(network, network.initial_weights(np.random.default_rng(seed)))
-        if group and sum(member.weights.size for member in (*group, trainee)) > WEIGHTS_PER_JOB:
-            yield group
-            group = []
-        group.append(trainee)
-    yield group
-
-
-def _train_epoch(histories: DataFrame, models: Sequence[Model], training: Training, epoch: int):
-    """The number of training windows, the models after one pass over them, and their mean losses in it."""
-    sizes = [1, len(models), *(weights.size for _, weights in models)]
-    loss_weights = np.float32(horizon_weights(training.weight_decay))[:, None]
-    networks, shared = _share(histories, models)
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        random = np.random.default_rng([training.seed, epoch, TaskContext.get().partitionId()])
-        learners = [_Learner(*model, loss_weights, random) for model in zip(networks, shared.value, strict=True)]
-        seen, losses = 0, np.zeros(len(learners))
-        for windows, labels in _mini_batches(batches, _TRAIN, training.seq_len, training.batch_size, random):
-            seen += labels.shape[1]
-            losses += [labels.shape[1] * learner.step(windows, labels) for learner in learners]
-        return np.concatenate([[seen], losses, *(seen * learner.weights for learner in learners)])
-
-    (seen,), losses, *sums = np.split(sum_over_tasks(histories, partial, [sum(sizes)]), np.cumsum(sizes)[:-1])
-    shared.unpersist()
-    share = 1 / max(seen, 1)
-    averaged = [(network, np.float32(total * share)) for network, total in zip(networks, sums, strict=True)]
-    return int(seen), averaged, losses * share
+
+    def __init__(self, histories: DataFrame, networks: Sequence[Network], training: Training, folder: str):
+        self.histories, self.networks, self.training, self.folder = histories, networks, training, folder
+        self.spark = histories.sparkSession
+        self.curves = StoredTable(self.spark, f"{folder}/curves", ["network", "epoch"], _CURVES)
+
+    def run(self) -> None:
+        """Go on after the last saved epoch. Without windows on both sides, no epoch is recorded."""
+        longest = "least(max(train_rows), max(size(dates) - train_rows))"
+        symbols, rows = self.histories.selectExpr("count(*)", longest).first()
+        if not symbols or rows < self.training.seq_len:
+            return
+        shares = math.ceil(symbols / self.training.symbols_per_task)
+        while (epoch := self.curves.version() + 1) <= self.training.max_epochs and (active := self._unstopped()):
+            self._run_epoch(epoch, active, shares)
+
+    def weights_at(self, epochs: dict[int, int]) -> DataFrame:
+        """The whole ``weights`` of each ``network`` after the epoch given for it."""
+        chunks = union_all(self._weights(epoch).read().where(f"network = {place}") for place, epoch in epochs.items())
+        return summarise(chunks, ["network"], weights="flatten(sort_array(collect_list(struct(chunk, weights))).weights)")
+
+    def _weights(self, epoch: int) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/epoch_{epoch}", ["network", "chunk"], _CHUNKS)
+
+    def _unstopped(self) -> list[int]:
+        stops = [EarlyStop(self.training.stop) for _ in self.networks]
+        losses = self.curves.read().select("epoch", "network", "val_loss").collect()
+        stopped = {place for _, place, loss in sorted(losses) if stops[place].ends_at(loss)}
+        return [place for place in range(len(self.networks)) if place not in stopped]
+
+    def _run_epoch(self, epoch: int, active: list[int], shares: int) -> None:
+        def in_tasks(work: Callable, weights: DataFrame, schema: str) -> DataFrame:
+            symbols = derive(self.histories, share=f"pmod(hash(symbol), {shares})", network=f"explode({literal(active)})")
+            copies = derive(weights.where(one_of("network", active)), share=f"explode(sequence(0, {shares - 1}))")
+            left, right = (
+                side.repartition(len(active) * shares, "network", "share").groupBy("network", "share")
+                for side in (symbols, copies)
+            )
+            task = partial(work, self.networks, self.training)
+            return left.cogroup(right).applyInArrow(lambda key, rows, chunks: task(key, rows, chunks), schema)
+
+        trained = in_tasks(partial(_train, epoch, shares), self._weights(epoch - 1).read(), _CHUNKS)
+        averaged = self._weights(epoch).replace(trained.groupBy("network", "chunk").applyInArrow(_average, _CHUNKS))
+        train = _mean_errors(averaged.where("chunk = 0"), "train_windows", TRAIN_LOSSES)
+        test = _mean_errors(in_tasks(_test, averaged, _ERRORS), "test_windows", TEST_LOSSES)
+        decay = literal(self.training.weight_decay)
+        losses = derive(
+            train.join(test, "network"),
+            epoch=literal(epoch),
+            train_loss=f"{weighted_by_horizon(TRAIN_LOSSES, decay)} / {len(TARGETS)}",
+            val_loss=weighted_by_horizon(TEST_LOSSES, decay),
+        )
+        self.curves.append(losses)
+
+
+def _mean_errors(sums: DataFrame, windows: str, losses: Sequence[str]) -> DataFrame:
+    means = {name: f"sum(errors[{i}]) / sum(windows)" for i, name in enumerate(losses)}
+    return summarise(sums, ["network"], **{windows: "sum(windows)"}, **means)
+
+
+def _train(
+    epoch: int, shares: int, networks: Sequence[Network], training: Training, key: tuple, rows: pa.Table, chunks: pa.Table
+) -> pa.Table:
+    """One network after a pass over one share's training windows, in chunks."""
+    place, share = (part.as_py() for part in key)
+    network, random = networks[place], np.random.default_rng([training.seed, epoch, share])
+    weights = _joined(chunks) if len(chunks) else network.initial_weights(np.random.default_rng(training.seed))
+    learner = _Learner(network, weights, np.float32(horizon_weights(training.weight_decay))[:, None], random)
+    batches = _mini_batches(rows, _TRAIN, training.seq_len, training.batch_size, random)
+    summary = _error_sums(place, (learner.step(windows, labels) for windows, labels in batches))
+    pieces = np.array_split(learner.weights, min(math.ceil(weights.size * shares / _AVERAGED_AT_ONCE), weights.size))
+    numbers = np.arange(len(pieces), dtype=np.int32)
+    return summary.take(0 * numbers).append_column("chunk", [numbers]).append_column("weights", pa.array(pieces))
+
+
+def _test(networks: Sequence[Network], training: Training, key: tuple, rows: pa.Table, chunks: pa.Table) -> pa.Table:
+    place, weights = key[0].as_py(), _joined(chunks)
+    batches = _mini_batches(rows, _TEST, training.seq_len, SCORING_BATCH)
+    return _error_sums(place, (networks[place].run(weights, windows)[0] - labels for windows, labels in batches))
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    windows = copies["windows"].to_numpy()
+    errors, weights = (pc.list_flatten(copies[name]).to_numpy().reshape(len(copies), -1) for name in ("errors", "weights"))
+    return pa.table(
+        {
+            "network": copies["network"][:1],
+            "windows": [windows.sum()],
+            "errors": [errors.sum(axis=0)],
+            "chunk": copies["chunk"][:1],
+            "weights": [np.float32(windows @ weights / windows.sum())],
+        }
+    )
+
+
+def _joined(chunks: pa.Table) -> np.ndarray:
+    return pc.list_flatten(chunks.sort_by("chunk")["weights"]).to_numpy()
+
+
+def _error_sums(place: int, batches: Iterator[np.ndarray]) -> pa.Table:
+    """A row of ``_ERRORS`` from errors that are laid out by target and window."""
+    windows, sums = 0, np.zeros(len(TARGETS))
+    for errors in batches:
+        windows, sums = windows + errors.shape[1], sums + (errors**2).sum(axis=1)
+    return pa.table({"network": np.int32([place]), "windows": [windows], "errors": [sums]})
 
 
 def _mini_batches(
-    batches: Iterable[pa.RecordBatch], side: int, seq_len: int, size: int, random: np.random.Generator | None = None
+    rows: pa.Table, side: int, seq_len: int, size: int, random: np.random.Generator | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All windows of one side with their labels; ``random`` shuffles them across an Arrow batch's symbols."""
-    for batch in batches:
-        symbols = list(unpack([batch]))
-        features = np.vstack([symbol.features[side] for symbol in symbols], dtype=np.float32)
-        targets = np.vstack([symbol.targets[side] for symbol in symbols], dtype=np.float32)
-        places = np.concatenate([np.arange(len(symbol.features[side])) for symbol in symbols])
-        ends = np.flatnonzero(places >= seq_len - 1)
-        if random:
-            random.shuffle(ends)
-        for start in range(0, len(ends), size):
-            chosen = ends[start : start + size]
-            yield features[np.arange(1 - seq_len, 1)[:, None] + chosen].mT, targets[chosen].T
+    """All windows of one side with their labels; ``random`` shuffles them across the symbols."""
+    symbols = list(unpack(rows.sort_by("symbol").to_batches()))
+    if not symbols:
+        return
+    features = np.vstack([symbol.features[side] for symbol in symbols], dtype=np.float32)
+    targets = np.vstack([symbol.targets[side] for symbol in symbols], dtype=np.float32)
+    places = np.concatenate([np.arange(len(symbol.features[side])) for symbol in symbols])
+    ends = np.flatnonzero(places >= seq_len - 1)
+    if random:
+        random.shuffle(ends)
+    for start in range(0, len(ends), size):
+        chosen = ends[start : start + size]
+        yield features[np.arange(1 - seq_len, 1)[:, None] + chosen].mT, targets[chosen].T
 
 
 class _Learner:
@@ -174,8 +196,8 @@ class _Learner:
         self.network, self.weights, self.loss_weights, self.random = network, weights.copy(), loss_weights, random
         self.mean, self.square, self.steps = np.zeros_like(weights), np.zeros_like(weights), 0
 
-    def step(self, windows: np.ndarray, labels: np.ndarray) -> float:
-        """Learn from one mini-batch, and return its weighted loss."""
+    def step(self, windows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Learn from one mini-batch, and return its errors."""
         forecasts, backward = self.network.run(self.weights, windows, self.random)
         errors = forecasts - labels
         gradient = backward(2 * self.loss_weights * errors / errors.size)
@@ -185,4 +207,4 @@ class _Learner:
         self.square += (1 - second) * (gradient**2 - self.square)
         spread = np.sqrt(self.square / (1 - second**self.steps)) + _ADAM_EPSILON
         self.weights -= self.network.lr / (1 - first**self.steps) * self.mean / spread
-        return float((self.loss_weights * errors**2).mean())
+        return errors

@@ -1,10 +1,12 @@
 """The pooled, recurrent and price-level models."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from barflow.jobs import next_close, pooled_training
-from barflow.models import linear, pooled, recurrent
+from barflow.models import linear, recurrent
 from barflow.models.network import Network
 from barflow.operators import scaling, sequences
 from barflow.plans import datasets_sql, training_sql
@@ -19,10 +21,10 @@ LOSS_WEIGHTS = [0.7, 0.21, 0.09]
 
 
 def tensors(folder, side):
-    """One side's windows as the pooled models see them, and their labels."""
+    """One side's exported windows, which are what the pooled models see, and their labels."""
     rows = duck(folder, f"select * from ({datasets_sql.TRAINING_TENSORS}) where side = '{side}'").combine_chunks()
     windows = rows["features"].chunk(0).flatten().flatten().to_numpy().reshape(len(rows), 30, -1)
-    return windows.clip(-pooled.FEATURE_LIMIT, pooled.FEATURE_LIMIT), np.array(rows["targets"].to_pylist())
+    return windows, np.array(rows["targets"].to_pylist())
 
 
 def bands(windows):
@@ -99,6 +101,7 @@ def test_epochs_follow_the_stop_rule_and_the_best_one_is_saved(spark, tables, tm
     metrics = workspace.metrics.read()
     assert column(metrics.where("name = 'val_loss'"), "value", "step") == list(curve.val_loss)
     assert column(metrics.where("name = 'final_val_loss' and step = 0"), "value") == [best.val_loss]
+    assert column(metrics.where("name = 'final_return_5_train_loss'"), "value") == pytest.approx([train[:, 1].mean()])
     fitted = scaling.fit_scalers(sequences.recent_split(workspace.processed.read()), ALL_FEATURES, TARGETS)
     assert_same_rows(scalers, fitted)
 
@@ -118,9 +121,9 @@ def test_the_networks_gradient_matches_finite_differences():
 
 
 def test_recurrent_networks_learn_and_their_best_weights_are_saved(spark, sample, tmp_path, monkeypatch):
-    monkeypatch.setattr(recurrent, "WEIGHTS_PER_JOB", 1000)
+    monkeypatch.setattr(recurrent, "_AVERAGED_AT_ONCE", 1000)
     workspace, networks = Workspace(spark, sample, tmp_path), [Network(8, 8, 1, 0.01), Network(16, 8, 1, 0.01)]
-    curves = pooled_training.train_recurrent(workspace, networks, recurrent.Training(max_epochs=4))
+    curves = pooled_training.train_recurrent(workspace, networks, recurrent.Training(max_epochs=4, symbols_per_task=8))
     best = {row.projection_size: row for row in curves.where("is_best").collect()}
     windows, labels = tensors(sample, "test")
     models = pooled_training.saved_family(workspace, "recurrent")[0].collect()
@@ -135,11 +138,27 @@ def test_recurrent_networks_learn_and_their_best_weights_are_saved(spark, sample
     assert served and np.abs(served).max() < 0.5
 
 
-def test_only_the_best_networks_survive_an_epoch(spark, awkward):
-    curves = plans.recurrent_forecaster(spark, awkward).toArrow().to_pandas().set_index(list(plans.SCREENING_GRID))
-    assert list(curves.epoch.value_counts().sort_index()) == [16, 4, 1]
-    assert set(curves[curves.epoch == 2].index) == set(curves[curves.epoch == 1].val_loss.nsmallest(4).index)
-    assert np.isfinite(curves.filter(like="loss")).all(axis=None)
+def test_the_recurrent_plan_asks_for_the_whole_grid_under_the_stop_rule(spark, awkward, monkeypatch):
+    searches = []
+    monkeypatch.setattr(recurrent.Search, "run", lambda search: searches.append(search))
+    plans.recurrent_forecaster(spark, awkward)
+    (search,) = searches
+    assert len(set(search.networks)) == 54 and Network(128, 256, 4, 0.0005) in search.networks
+    assert (search.training.max_epochs, search.training.stop) == (100, StopRule(patience=10, factor=0.999))
+
+
+def test_a_search_resumes_after_any_epoch_and_only_the_stop_rule_ends_a_network(spark, awkward, tmp_path, monkeypatch):
+    networks, training = [Network(4, 4, 1, 0.01), Network(4, 4, 2, 0.1)], recurrent.Training(stop=StopRule(2, factor=0))
+    unbroken, stopped = (Workspace(spark, awkward, tmp_path / name) for name in ("unbroken", "stopped"))
+    expected = pooled_training.train_recurrent(unbroken, networks, training)
+    assert tuples(expected, "num_layers", "epoch") == [(layers, epoch) for layers in (1, 2) for epoch in (1, 2, 3)]
+
+    pooled_training.train_recurrent(stopped, networks, replace(training, max_epochs=1))
+    epochs, run_epoch = [], recurrent.Search._run_epoch
+    monkeypatch.setattr(recurrent.Search, "_run_epoch", lambda *given: epochs.append(given[1]) or run_epoch(*given))
+    assert_same_rows(pooled_training.train_recurrent(stopped, networks, training), expected)
+    assert epochs == [2, 3]
+    assert_same_rows(stopped.metrics.read(), unbroken.metrics.read())
 
 
 def test_the_price_model_beats_a_constant_on_validation_windows(spark, tables):
