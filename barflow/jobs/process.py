@@ -1,5 +1,6 @@
 """Build the processed table, and export training data from it."""
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from barflow.operators.scaling import apply_scalers, fit_scalers
 from barflow.operators.sequences import recent_split, sequence_windows
 from barflow.session import cached, materialise, run_together
 from barflow.settings import ALL_FEATURES, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS
+from barflow.sources import files
 from barflow.sources.stored_table import StoredTable
 from barflow.workspace import DAY_KEY, Workspace
 
@@ -41,14 +43,20 @@ def export_tensors(
 ) -> DataFrame:
     """Write scaled windows of all features to ``tensors/train`` and ``tensors/test``, and return them.
 
-    Their scalers go to ``tensors/scalers``.
+    Their scalers go to ``tensors/scalers``. Each export has folders of its own in these three, and
+    ``tensors/manifest.json`` names those of the last complete one for readers outside this library.
     """
+    tables = {side: workspace.table(f"tensors/{side}", DAY_KEY) for side in ("train", "test")}
+    tables["scalers"] = saved_scalers(workspace, "tensors")
     with cached(recent_split(workspace.processed.read(), train_years, test_size)) as split:
-        scalers = saved_scalers(workspace, "tensors").replace(fit_scalers(split, ALL_FEATURES, TARGETS))
+        scalers = tables["scalers"].replace(fit_scalers(split, ALL_FEATURES, TARGETS))
         scaled = apply_scalers(split, scalers, ALL_FEATURES, TARGETS).select(*DAY_KEY, "side", "features", "targets")
 
         def export(side: str) -> DataFrame:
             windows = sequence_windows(scaled.where(f"side = '{side}'"), seq_len).drop("first_date")
-            return workspace.table(f"tensors/{side}", DAY_KEY).replace(windows)
+            return tables[side].replace(windows)
 
-        return union_all(run_together(workspace.spark, partial(export, "train"), partial(export, "test")))
+        written = run_together(workspace.spark, partial(export, "train"), partial(export, "test"))
+    manifest = {name: table.folders()[0] for name, table in tables.items()}
+    files.write_text(workspace.spark, f"{workspace.root}/tensors/manifest.json", json.dumps(manifest))
+    return union_all(written)

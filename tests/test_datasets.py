@@ -1,5 +1,7 @@
 """Splits, scalers and exported windows."""
 
+import json
+
 import pytest
 
 from barflow.functions.numbers import as_doubles
@@ -72,3 +74,13 @@ def test_tensors_are_exported_by_side_with_their_scalers(spark, awkward, tmp_pat
         shapes = windows.selectExpr("side", "size(features) as days", "size(features[0]) as width").distinct()
         assert tuples(shapes, "side", "days", "width") == [(side, 5, 16)]
     assert saved_scalers(workspace, "tensors").read().first().feature_names == list(ALL_FEATURES)
+
+
+def test_the_manifest_names_only_the_latest_export(spark, awkward, tmp_path):
+    workspace = Workspace(spark, awkward, tmp_path)
+    export_tensors(workspace, seq_len=5)
+    latest = export_tensors(workspace, seq_len=3)
+    manifest = json.loads((tmp_path / "tensors" / "manifest.json").read_text())
+    for side in ("train", "test"):
+        assert_same_rows(spark.read.parquet(manifest[side]), latest.where(f"side = '{side}'"))
+    assert_same_rows(spark.read.parquet(manifest["scalers"]), saved_scalers(workspace, "tensors").read())
