@@ -41,8 +41,14 @@ STREAMS = {
 
 # An option that is left out keeps the default of the job that takes it.
 OPTIONS = {
-    "run_date": {"type": datetime.date.fromisoformat, "help": "the day of the run (default: today)"},
+    "run_date": {
+        "type": datetime.date.fromisoformat,
+        "help": "the day of the run (default: today); it ends the days to fetch or score, but only dates the "
+        "records of training and monitoring, which always use all stored bars",
+    },
+    "lookback": {"type": int, "help": "how many earlier days of news a prompt holds"},
     "alias": {"help": "the registry alias of the model to start from"},
+    "aliases": {"nargs": "+", "help": "the registry aliases of the models to test"},
     "train_years": {"type": int, "help": "how many trailing years to train on"},
     "test_size": {"type": int, "help": "rows to hold out, besides the warm-up"},
     "test_share": {"type": float, "help": "the share of rows to hold out"},
@@ -51,7 +57,7 @@ OPTIONS = {
     "max_epochs": {"type": int},
     "patience": {"type": int, "help": "epochs without a gain before training stops"},
     "batch_size": {"type": int},
-    "survivors": {"type": float, "help": "the share of networks that goes on after each epoch"},
+    "symbols_per_task": {"type": int, "help": "how many symbols one task trains a network on"},
     "projection_size": {"type": int, "nargs": "+"},
     "hidden_size": {"type": int, "nargs": "+"},
     "num_layers": {"type": int, "nargs": "+"},
@@ -78,9 +84,10 @@ def _take(settings: type, options: dict):
     return settings(**{field.name: options.pop(field.name) for field in fields(settings) if field.name in options})
 
 
-def _score_live(workspace: Workspace, run_date: datetime.date, model: str, **limits) -> DataFrame:
+def _score_live(workspace: Workspace, run_date: datetime.date, model: str, **options) -> DataFrame:
     """Ask a language model about every due day, and store the valid scores."""
-    return signals.score_news_live(workspace, run_date, pkgutil.resolve_name(model), CallLimits(**limits))
+    limits = _take(CallLimits, options)
+    return signals.score_news_live(workspace, run_date, pkgutil.resolve_name(model), limits, **options)
 
 
 def _train_recurrent(workspace: Workspace, **options) -> DataFrame:
@@ -101,7 +108,7 @@ def _stream(workspace: Workspace, name: str, **pace) -> None:
 
 
 def _compact(workspace: Workspace) -> None:
-    """Rewrite each store as one commit, and list the folders that may then be deleted."""
+    """Rewrite the updated parts of each store, and list the folders that may then be deleted."""
     for folder in maintenance.compact(workspace):
         print(folder)
 
@@ -113,14 +120,15 @@ def _report(workspace: Workspace, plan: str, run_date: datetime.date) -> DataFra
     return compute(workspace.spark, workspace.inputs.folder, **dated)
 
 
+_CALL_LIMITS = ("requests_per_second", "connections", "retry_seconds")
 _NETWORK_AXES = ("projection_size", "hidden_size", "num_layers", "lr")
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "plan-downloads": (update_data.plan_downloads, ["run_date"]),
     "update-data": (update_data.update_data, []),
-    "generate-signals": (signals.generate_signals, ["run_date"]),
+    "generate-signals": (signals.generate_signals, ["run_date", "lookback"]),
     "validate-replies": (signals.validate_replies, []),
-    "score-live": (_score_live, ["run_date", "model", "requests_per_second", "connections", "retry_seconds"]),
+    "score-live": (_score_live, ["run_date", "lookback", "model", *_CALL_LIMITS]),
     "learn-scorer": (signals.learn_news_scorer, ["cutoff"]),
     "score-learned": (signals.score_news_learned, ["run_date"]),
     "process-data": (process.process_data, []),
@@ -130,16 +138,18 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "choose-champions": (training.choose_champions, []),
     "train-production": (training.train_production, ["run_date", "alias", "train_years"]),
     "retrain": (training.retrain_challenger, ["run_date", "alias", "train_years", "test_size"]),
+    "deploy": (cycle.first_deployment, ["run_date", "retry_seconds"]),
     "cycle": (cycle.retraining_cycle, ["run_date", "retry_seconds"]),
     "publish-registry": (training.publish_registry, []),
     "forecast": (monitoring.forecast_latest, ["alias"]),
     "monitor": (monitoring.monitor_production, ["run_date", "alias"]),
+    "evaluate": (monitoring.evaluate_models, ["run_date", "aliases", "train_years", "test_size"]),
     "log-forecasts": (monitoring.log_production_forecasts, []),
     "publish-best-epochs": (monitoring.publish_best_epochs, []),
     "train-symbols": (training.train_symbol_forecasters, ["run_date", "seq_len"]),
     "train-pooled": (pooled_training.train_pooled, ["test_share", "seq_len"]),
     "train-by-epochs": (pooled_training.train_by_epochs, ["max_epochs", "weight_decay", "seq_len"]),
-    "train-recurrent": (_train_recurrent, [*_NETWORK_AXES, "max_epochs", "batch_size", "seq_len", "survivors"]),
+    "train-recurrent": (_train_recurrent, [*_NETWORK_AXES, "max_epochs", "batch_size", "seq_len", "symbols_per_task"]),
     "forecast-pooled": (pooled_training.forecast_pooled, ["family"]),
     "next-close": (_next_close, ["csv_path", "symbol", "final", "seq_len", "max_epochs", "patience"]),
     "stream": (_stream, ["name", "every", "files_per_batch", "compact_every"]),

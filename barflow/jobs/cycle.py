@@ -1,4 +1,4 @@
-"""The scheduled chain from landed downloads to a registered challenger."""
+"""Chains of jobs: from landed downloads to the first production models, and later to their challengers."""
 
 import datetime
 import logging
@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 
 from barflow.jobs.process import process_data
 from barflow.jobs.signals import generate_signals
-from barflow.jobs.training import retrain_challenger
+from barflow.jobs.training import choose_champions, retrain_challenger, train_candidates, train_production
 from barflow.jobs.update_data import update_data
-from barflow.operators.frames import summarise, union_all
+from barflow.models.run_records import DATASET_NAME
+from barflow.operators.frames import derive, summarise, union_all
+from barflow.operators.run_settings import describe_feature_set
+from barflow.settings import TARGETS
+from barflow.sources.inputs import empty_table
 from barflow.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -43,6 +47,36 @@ def retraining_cycle(workspace: Workspace, run_date: datetime.date, retry_second
     return symbols.join(compared.select("symbol", "end_date", "old_loss", "new_loss", "promoted"), "symbol", "left")
 
 
+def first_deployment(workspace: Workspace, run_date: datetime.date, retry_seconds: float = RETRY_SECONDS) -> DataFrame:
+    """Set up a new workspace: update the stores, build the features, search, and train the champions for service.
+
+    No earlier runs or versions are imported. Returns a row per instrument, with its champion and production
+    model if it had candidates. Like the cycle, a chain that was stopped is simply started again.
+    """
+    for table in (workspace.runs, workspace.registry):
+        if not table.version():
+            table.replace(empty_table(workspace.spark, table.schema))
+
+    _retried(lambda: update_data(workspace), retry_seconds)
+    processed = _retried(lambda: process_data(workspace), retry_seconds)
+    candidates = _retried(lambda: train_candidates(workspace, run_date), retry_seconds)
+    champions = _retried(lambda: choose_champions(workspace), retry_seconds)
+    served = _retried(lambda: train_production(workspace, run_date), retry_seconds)
+
+    chosen = derive(champions.join(workspace.runs.read(), ["symbol", "run_id"]), **describe_feature_set("bundle.features"))
+    models = chosen.join(served.where(f"target = '{TARGETS[0]}'"), "symbol", "left").selectExpr(
+        "symbol",
+        "version as champion_version",
+        "new_version as production_version",
+        *("extras", "with_signals", "bundle.seq_len", "fit.weight_decay", "val_loss"),
+        f"{DATASET_NAME} as dataset_name",
+        *("data_period", "windows", "baseline_mse", "train_mse"),
+    )
+    counts = _count_by_symbol([("processed_rows", processed), ("candidates", candidates)])
+    symbols = workspace.inputs.read("instruments").select("symbol").join(counts, "symbol", "left").fillna(0)
+    return symbols.join(models, "symbol", "left")
+
+
 def _retried(stage: Callable[[], DataFrame], retry_seconds: float) -> DataFrame:
     """Run a stage, and once more if it fails. A second failure ends the chain."""
     try:

@@ -1,16 +1,21 @@
 """Watch the models in service, and publish metrics for the charts."""
 
 import datetime
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
+from barflow.functions.horizons import per_horizon
 from barflow.functions.literals import literal
-from barflow.models import serving
-from barflow.operators import evaluation
-from barflow.operators.frames import derive
+from barflow.models import per_symbol, serving
+from barflow.models.run_records import as_monitor_runs, as_tests, held_out_metrics
+from barflow.operators import evaluation, registry, splits
+from barflow.operators.frames import derive, summarise, union_all
 from barflow.operators.loss_curves import best_epoch_metrics
+from barflow.operators.metric_log import final_metric_rows
 from barflow.session import cached, run_together
-from barflow.settings import TARGETS
+from barflow.settings import TARGETS, TEST_SIZE, TRAIN_YEARS
 from barflow.workspace import Workspace
 
 
@@ -23,28 +28,70 @@ def forecast_latest(workspace: Workspace, alias: str = "production") -> DataFram
 def monitor_production(workspace: Workspace, run_date: datetime.date, alias: str = "production") -> DataFrame:
     """Score every day since training with each symbol's model, and return its error and direction accuracy.
 
-    Daily values and aggregates are logged under one evaluation run per model and ``run_date``. Symbols
-    without a usable model are listed in ``monitor/unserved``.
+    Daily values and aggregates are logged under one evaluation run per model and ``run_date``. That date
+    only names the run: every stored day after training is scored. Symbols without a usable model are
+    listed in ``monitor/unserved``.
     """
     processed, unserved = workspace.processed.read(), workspace.table("monitor/unserved", ["symbol"])
     served = serving.aliased_models(workspace.registry.read(), workspace.runs.read(), alias)
     todays = literal(f"evaluation_{run_date}_")
     with (
         cached(served.select("symbol", "version", "bundle", "fault")) as models,
-        cached(serving.forecast(processed, models, carry=TARGETS).where("after_training")) as forecasts,
+        cached(serving.forecast_since_training(processed, models, carry=TARGETS)) as forecasts,
     ):
         pairs = derive(evaluation.forecast_pairs(forecasts), run_id=f"concat({todays}, symbol, '_v', version)")
         summary = evaluation.monitor_summary(pairs, ["symbol", "target", "version", "run_id"])
         metrics = evaluation.daily_metrics(pairs).unionByName(evaluation.summary_metrics(summary))
+        periods = summarise(pairs, ["symbol", "version", "run_id"], first_date="min(date)", last_date="max(date)")
         written, *_ = run_together(
             workspace.spark,
             lambda: workspace.table("monitor/summary", ["symbol", "target"]).replace(summary),
             lambda: workspace.metrics.insert_missing(metrics, among=f"startswith(run_id, {todays})"),
+            lambda: workspace.runs.upsert(as_monitor_runs(periods, run_date)),
             lambda: unserved.replace(serving.unserved_symbols(processed, models)),
         )
     return written.drop("run_id")
 
 
+def evaluate_models(
+    workspace: Workspace,
+    run_date: datetime.date,
+    aliases: Sequence[str] = ("production", "challenger"),
+    train_years: int = TRAIN_YEARS,
+    test_size: int = TEST_SIZE,
+) -> DataFrame:
+    """Test the saved models behind ``aliases`` on the latest data, without training; return their errors per target.
+
+    The windows are those that retraining would hold out. Each test is recorded as a run with its final
+    metrics, and the version is tagged with it. Aliases without a usable model are listed in ``evaluation/unserved``.
+    """
+    log, tests, unserved = workspace.registry.read(), [], []
+    with ExitStack() as held:
+        processed = held.enter_context(cached(workspace.processed.read()))
+        for alias in dict.fromkeys(map(str.lower, aliases)):
+            models = held.enter_context(cached(serving.aliased_models(log, workspace.runs.read(), alias)))
+            sources = per_symbol.retraining_sources(models)
+            rows = splits.trailing_years(per_symbol.rows_for_sources(processed, sources), train_years)
+            tested = per_symbol.evaluate(splits.split_by_period(rows, test_size), sources)
+            tests.append(derive(tested, alias=literal(alias), version="fit.source_version"))
+            unserved.append(derive(serving.unserved_symbols(processed, models), alias=literal(alias)))
+        runs, _ = run_together(
+            workspace.spark,
+            lambda: workspace.table("evaluation/tests", ["symbol", "alias"]).replace(as_tests(union_all(tests), run_date)),
+            lambda: workspace.table("evaluation/unserved", ["symbol", "alias"]).replace(union_all(unserved)),
+        )
+    run_together(
+        workspace.spark,
+        lambda: workspace.runs.insert_missing(runs),
+        lambda: workspace.metrics.insert_missing(final_metric_rows(runs, held_out_metrics("fit.incumbent"))),
+    )
+    workspace.registry.append(registry.evaluation_events(runs, log))
+    scores = {"test_loss": "loss", "mae": "mae", "direction_accuracy": "direction"}
+    per_target = per_horizon(target="'return_{k}'", **{name: f"fit.incumbent.{of}[{{i}}]" for name, of in scores.items()})
+    errors = runs.selectExpr("symbol", "alias", "version", "data_version", "fit.incumbent.windows", per_target)
+    return errors.select("symbol", "alias", "target", "version", "data_version", "windows", *scores)
+
+
 def log_production_forecasts(workspace: Workspace) -> DataFrame:
     """Log the daily metrics of the forecasts that production runs made, and return the rows added."""
     read = workspace.inputs.read

@@ -6,14 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barflow.functions.dates import period_label
 from barflow.functions.horizons import per_horizon
+from barflow.functions.literals import literal
 from barflow.models import per_symbol, serving
-from barflow.models.run_records import as_runs, held_out_metrics, own_metrics, weighted_loss
+from barflow.models.run_records import TRAINING_PERIOD, as_runs, as_tests, held_out_metrics, own_metrics, weighted_loss
 from barflow.operators import registry, splits
 from barflow.operators.evaluation import forecast_pairs
-from barflow.operators.frames import derive
-from barflow.operators.loss_curves import candidate_leaderboard
+from barflow.operators.frames import derive, first_by
 from barflow.operators.metric_log import final_metric_rows, metric_rows
 from barflow.operators.run_settings import describe_feature_set, feature_sets
 from barflow.operators.sequences import recent_split
@@ -27,14 +26,17 @@ def train_candidates(
 ) -> DataFrame:
     """Train every feature set, window length and horizon weighting for every symbol; return their losses.
 
-    Each model is saved as a run, and its metrics are logged at step 1, since a fit is a single step.
+    Each model is saved as a run, and its metrics are logged at step 1, since a fit is a single step, and
+    again as its final ones.
     """
     rows = splits.trailing_years(workspace.processed.read(), train_years)
     fits = per_symbol.fit_grid(
         rows, feature_sets(), SEARCH_GRID["seq_len"], SEARCH_GRID["weight_decay"], splits.held_out_rows(test_size)
     )
-    runs = workspace.runs.upsert(as_runs(fits, "candidate", run_date))
-    workspace.metrics.insert_missing(metric_rows(runs, own_metrics(), step="1"))
+    search = workspace.runs.version() + 1
+    runs = workspace.runs.upsert(derive(as_runs(fits, "candidate", run_date), search=literal(search)))
+    metrics = metric_rows(runs, own_metrics(), step="1").unionByName(final_metric_rows(runs, own_metrics()))
+    workspace.metrics.insert_missing(metrics)
     return derive(runs, **describe_feature_set("bundle.features")).selectExpr(
         "symbol",
         "extras",
@@ -50,13 +52,23 @@ def train_candidates(
 
 
 def choose_champions(workspace: Workspace) -> DataFrame:
-    """Register each symbol's best candidate of this workspace under the alias ``champion``; return them."""
-    metrics = derive(workspace.metrics.read(), log_seq="0L")
-    leaders = candidate_leaderboard(workspace.runs.read(), metrics).where("place = 1").drop("place", "best_step")
-    log = workspace.registry.read()
-    champions = workspace.table("champions", ["symbol"]).replace(registry.assign_versions(leaders, log))
-    workspace.registry.append(registry.registration_events(champions, "champion"))
-    return champions.drop("already_registered", "last_seq").withColumnRenamed("new_version", "version")
+    """Point the alias ``champion`` at the best candidate of each symbol's latest search, and return these.
+
+    The two-day test loss decides. Earlier searches were tested on other days, so their losses do not compare.
+    """
+    candidates = workspace.runs.read().where("search is not null").selectExpr(
+        "symbol",
+        "run_id",
+        f"{weighted_loss('fit.test.loss')} as val_loss",
+        "fit.test.loss[0] as return_2_test_loss",
+        "search",
+    )
+    merit = "struct(-search, return_2_test_loss is null, return_2_test_loss, val_loss, run_id)"
+    leaders = first_by(candidates, ["symbol"], merit).drop("search")
+    assigned = registry.assign_versions(leaders, workspace.registry.read(), "champion")
+    champions = workspace.table("champions", ["symbol"]).replace(assigned)
+    workspace.registry.append(registry.registration_events(champions))
+    return champions.selectExpr(*leaders.columns, "new_version as version")
 
 
 def train_production(
@@ -68,18 +80,18 @@ def train_production(
     """
     log = workspace.registry.read()
     runs = _retrain(workspace, log, alias, "production", run_date, train_years, splits.no_split)
-    assigned = registry.assign_versions(runs, log)
+    assigned = registry.assign_versions(runs, log, "production")
     run_together(
         workspace.spark,
         lambda: workspace.metrics.insert_missing(final_metric_rows(runs, own_metrics())),
-        lambda: workspace.registry.append(registry.registration_events(assigned, "production")),
+        lambda: workspace.registry.append(registry.registration_events(assigned)),
     )
     errors = assigned.selectExpr(
         "symbol",
         "fit.source_version",
         "new_version",
         "fit.train.windows",
-        f"{period_label('fit.start_date', 'bundle.end_date')} as data_period",
+        f"{TRAINING_PERIOD} as data_period",
         per_horizon(
             target="'return_{k}'",
             baseline_mse="fit.label_variance[{i}]",
@@ -101,7 +113,7 @@ def retrain_challenger(
     """Retrain the model behind ``alias``, and register it as ``challenger`` if it beats the old one.
 
     Both are tested on the same windows, each with its own scalers, and the two-day loss decides. The
-    old model's metrics go to an evaluation run that its version is tagged with. Returns the comparison.
+    old model's test is recorded as an evaluation run that its version is tagged with. Returns the comparison.
     """
     log, split = workspace.registry.read(), partial(splits.split_by_period, test_size=test_size)
     runs = _retrain(workspace, log, alias, "retraining", run_date, train_years, split)
@@ -109,14 +121,16 @@ def retrain_challenger(
         runs.where("fit.test is not null"),
         version="fit.source_version",
         promoted="fit.test.loss[0] < fit.incumbent.loss[0]",
-        evaluation="concat('evaluation_', run_id, '_v', fit.source_version)",
     )
-    assigned = registry.assign_versions(tested, log)
-    old_metrics = final_metric_rows(derive(tested, run_id="evaluation"), held_out_metrics("fit.incumbent"))
+    evaluations = as_tests(derive(tested, alias=literal(alias.lower())), run_date)
+    compared = tested.join(evaluations.selectExpr("symbol", "run_id as evaluation"), "symbol")
+    assigned = registry.assign_versions(compared, log, "challenger")
+    old_metrics = final_metric_rows(evaluations, held_out_metrics("fit.incumbent"))
     run_together(
         workspace.spark,
+        lambda: workspace.runs.upsert(evaluations),
         lambda: workspace.metrics.insert_missing(final_metric_rows(tested, own_metrics()).unionByName(old_metrics)),
-        lambda: workspace.registry.append(registry.challenge_events(assigned, log, "challenger")),
+        lambda: workspace.registry.append(registry.challenge_events(assigned, log)),
     )
     return assigned.selectExpr(
         "symbol",

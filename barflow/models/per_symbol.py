@@ -5,7 +5,7 @@ works on many symbols at once.
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -112,16 +112,38 @@ def refit(split: DataFrame, sources: DataFrame) -> DataFrame:
         model["fit"] |= {"source_version": settings["version"], "incumbent": windows.score_saved(bundle)}
         return pa.Table.from_pylist([model], schema)
 
+    return _with_sources(split, sources, fit)
+
+
+def evaluate(split: DataFrame, sources: DataFrame) -> DataFrame:
+    """``refit`` without the fit: just the training period and the ``incumbent``, where there are test windows."""
+    schema = arrow_schema(_FITS)
+
+    def score(history: pa.Table, source: pa.Table) -> pa.Table:
+        train_rows = history["side"].to_pylist().count("train")
+        if not train_rows:
+            return schema.empty_table()
+        (settings,) = source.drop_columns("bundle").to_pylist()
+        bundle = source["bundle"][0]
+        sides, features = _Sides(history.sort_by("date"), train_rows, bundle["seq_len"].as_py()), bundle["features"].as_py()
+        fit = sides.summary(features) | {"weight_decay": settings["weight_decay"], "source_version": settings["version"]}
+        row = {"symbol": sides.symbol, "bundle": sides.bundle(features), "fit": fit | {"incumbent": sides.score_saved(bundle)}}
+        return pa.Table.from_pylist([row], schema)
+
+    return _with_sources(split, sources, score).where("fit.incumbent is not null")
+
+
+def _with_sources(split: DataFrame, sources: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
     histories = split.select("symbol", "date", "side", *_COLUMNS).groupBy("symbol")
-    return histories.cogroup(sources.groupBy("symbol")).applyInArrow(fit, _FITS)
+    return histories.cogroup(sources.groupBy("symbol")).applyInArrow(work, _FITS)
 
 
 def _slots(names: Sequence[str]) -> np.ndarray:
     return np.array([_COLUMNS.index(name) for name in names])
 
 
-class _Windows:
-    """One symbol's scaled training and test windows, over all features at once."""
+class _Sides:
+    """One symbol's training period with its scalers, and the test windows that forecasts are scored on."""
 
     def __init__(self, rows: pa.Table, train_rows: int, seq_len: int):
         self.symbol, self.test_rows, self.seq_len = rows["symbol"][0].as_py(), rows[train_rows:], seq_len
@@ -129,38 +151,13 @@ class _Windows:
         values = matrix(rows, _COLUMNS)
         self.checksums = np.array([zlib.crc32(column.tobytes()) for column in values.T])
         self.mean, self.scale = linear.fit_scaler(values[:train_rows])
-        # Only the features that a model does not use can be NaN.
-        train, test = np.split(np.nan_to_num((values - self.mean) / self.scale), [train_rows])
-        self.moments = linear.moments(linear.band_means(train[:, _FEATURES], seq_len), train[seq_len - 1 :, _TARGETS])
-        self.label_variance = values[seq_len - 1 : train_rows, _TARGETS].var(axis=0)
-        self.test_inputs = linear.band_means(test[:, _FEATURES], seq_len)
-        self.test_labels = values[train_rows + seq_len - 1 :, _TARGETS].T
-
-    def fit(self, feature_sets: Sequence[Sequence[str]], decays: Sequence[float]) -> list[dict]:
-        """One fitted and scored model per feature set and decay."""
-        loss_weights = np.array([horizon_weights(decay) for decay in decays])
-        # With zeros for the inputs that a model does not use, all models are scored in one go.
-        padded = np.zeros((len(feature_sets), *loss_weights.shape, _INPUT_SLOTS.size))
-        baseline, models = linear.squared_errors(self.moments, padded[0, 0]), []
-        for features, own in zip(feature_sets, padded, strict=True):
-            used = _INPUT_SLOTS[:, _slots(features)].ravel()
-            weights = linear.ridge(self.moments, loss_weights, used)
-            np.add.at(own, (..., used), weights)
-            bundle, summary = self._bundle(features), self._summary(features) | {"baseline_loss": baseline}
-            for decay, band_weights in zip(decays, weights, strict=True):
-                fit = summary | {"weight_decay": decay}
-                models.append({"symbol": self.symbol, "bundle": bundle, "band_weights": list(band_weights), "fit": fit})
-        padded = np.concatenate(padded)
-        tests = self._scores(self.mean[_TARGETS, None] + self.scale[_TARGETS, None] * (padded @ self.test_inputs.T))
-        for model, loss, test in zip(models, linear.squared_errors(self.moments, padded), tests, strict=True):
-            model["fit"] |= {"train": {"windows": linear.window_count(self.moments), "loss": loss}, "test": test}
-        return models
+        self.values, self.test_labels = values, values[train_rows + seq_len - 1 :, _TARGETS].T
 
     def score_saved(self, bundle: pa.StructScalar) -> dict | None:
         """The scores of a saved model, with its own scalers, on the test windows."""
         return self._scores(apply_bundle(bundle, self.test_rows)[self.seq_len - 1 :].T[None])[0]
 
-    def _bundle(self, features: Sequence[str]) -> dict:
+    def bundle(self, features: Sequence[str]) -> dict:
         slots = _slots(features)
         return {
             "features": features,
@@ -172,9 +169,9 @@ class _Windows:
             "target_scale": self.scale[_TARGETS],
         }
 
-    def _summary(self, features: Sequence[str]) -> dict:
+    def summary(self, features: Sequence[str]) -> dict:
         fingerprint = zlib.crc32(self.checksums[_slots((*features, *TARGETS))])
-        return {"start_date": self.start_date, "label_variance": self.label_variance, "fingerprint": fingerprint}
+        return {"start_date": self.start_date, "fingerprint": fingerprint}
 
     def _scores(self, forecasts: np.ndarray) -> list[dict | None]:
         """Scores of plain test forecasts, laid out by model, target and window; None without windows."""
@@ -188,3 +185,36 @@ class _Windows:
             {"windows": windows, "loss": loss, "mae": mae, "direction": direction}
             for loss, mae, direction in zip(losses, maes, directions, strict=True)
         ]
+
+
+class _Windows(_Sides):
+    """The scaled windows of both sides, over all features at once."""
+
+    def __init__(self, rows: pa.Table, train_rows: int, seq_len: int):
+        super().__init__(rows, train_rows, seq_len)
+        # Only the features that a model does not use can be NaN.
+        train, test = np.split(np.nan_to_num((self.values - self.mean) / self.scale), [train_rows])
+        self.moments = linear.moments(linear.band_means(train[:, _FEATURES], seq_len), train[seq_len - 1 :, _TARGETS])
+        self.label_variance = self.values[seq_len - 1 : train_rows, _TARGETS].var(axis=0)
+        self.test_inputs = linear.band_means(test[:, _FEATURES], seq_len)
+
+    def fit(self, feature_sets: Sequence[Sequence[str]], decays: Sequence[float]) -> list[dict]:
+        """One fitted and scored model per feature set and decay."""
+        loss_weights = np.array([horizon_weights(decay) for decay in decays])
+        # With zeros for the inputs that a model does not use, all models are scored in one go.
+        padded = np.zeros((len(feature_sets), *loss_weights.shape, _INPUT_SLOTS.size))
+        baseline, models = linear.squared_errors(self.moments, padded[0, 0]), []
+        for features, own in zip(feature_sets, padded, strict=True):
+            used = _INPUT_SLOTS[:, _slots(features)].ravel()
+            weights = linear.ridge(self.moments, loss_weights, used)
+            np.add.at(own, (..., used), weights)
+            bundle = self.bundle(features)
+            summary = self.summary(features) | {"label_variance": self.label_variance, "baseline_loss": baseline}
+            for decay, band_weights in zip(decays, weights, strict=True):
+                fit = summary | {"weight_decay": decay}
+                models.append({"symbol": self.symbol, "bundle": bundle, "band_weights": list(band_weights), "fit": fit})
+        padded = np.concatenate(padded)
+        tests = self._scores(self.mean[_TARGETS, None] + self.scale[_TARGETS, None] * (padded @ self.test_inputs.T))
+        for model, loss, test in zip(models, linear.squared_errors(self.moments, padded), tests, strict=True):
+            model["fit"] |= {"train": {"windows": linear.window_count(self.moments), "loss": loss}, "test": test}
+        return models

@@ -1,4 +1,4 @@
-"""Fitted per-symbol models as rows of the runs and metrics tables."""
+"""Fitted and tested per-symbol models as rows of the runs and metrics tables."""
 
 import datetime
 
@@ -10,12 +10,19 @@ from barflow.functions.literals import literal
 from barflow.models.linear import MODEL_NAME
 from barflow.models.per_symbol import FIT_SUMMARY, INHERITED
 from barflow.operators.frames import derive
+from barflow.operators.splits import dataset_name
 from barflow.settings import TARGETS
 from barflow.sources.schemas import INPUT_TABLES
 
-# A run that this library trained keeps its weights per band, and a summary of the fit.
-RUNS = f"{INPUT_TABLES['model_runs']}, band_weights array<array<double>>, fit {FIT_SUMMARY}"
+# A run that this library trained keeps its weights per band, and a summary of the fit. A candidate also
+# has the number of the search that last trained it.
+RUNS = f"{INPUT_TABLES['model_runs']}, band_weights array<array<double>>, fit {FIT_SUMMARY}, search bigint"
 
+TRAINING_PERIOD = period_label("fit.start_date", "bundle.end_date")
+DATASET_NAME = dataset_name(TRAINING_PERIOD)
+
+_EVALUATION = "evaluation"
+_RUN_ID = "md5(concat_ws('|', experiment, symbol, config, fit.fingerprint))"
 _LIST_SETTINGS = {"feature_columns": "bundle.features", "target_columns": literal(TARGETS)}
 _PLAIN_SETTINGS = {
     "model": literal(MODEL_NAME),
@@ -25,7 +32,8 @@ _PLAIN_SETTINGS = {
     "weight_decay": "fit.weight_decay",
     **{name: f"inherited.{name}" for name in INHERITED},
     "scaler": "'standard_scaler'",
-    "data_period": period_label("fit.start_date", "bundle.end_date"),
+    "data_period": TRAINING_PERIOD,
+    "dataset_name": DATASET_NAME,
     "start_date": compact_day("fit.start_date"),
     "end_date": compact_day("bundle.end_date"),
     "run_name": f"concat_ws('_', experiment, lower(symbol), {literal(MODEL_NAME)}, {compact_day('bundle.end_date')})",
@@ -37,19 +45,43 @@ def as_runs(fits: DataFrame, experiment: str, run_date: datetime.date) -> DataFr
 
     A run's id is a hash of its settings and data, so that a retry gives the same runs and not new ones.
     """
-    typed = ", ".join(f"'{key}', {value}" for key, value in (_PLAIN_SETTINGS | _LIST_SETTINGS).items())
-    texts = {key: f"string({value})" for key, value in _PLAIN_SETTINGS.items()}
-    texts |= {key: f"""concat("['", array_join({names}, "', '"), "']")""" for key, names in _LIST_SETTINGS.items()}
+    described = _finished(fits, experiment, run_date, _PLAIN_SETTINGS, _LIST_SETTINGS)
+    return derive(described, run_id=_RUN_ID).drop("inherited")
+
+
+def as_tests(tested: DataFrame, run_date: datetime.date) -> DataFrame:
+    """An evaluation run for each test of a saved ``version`` under an ``alias``, whose scores are ``fit.incumbent``."""
+    settings = _evaluation("post_deployment_test", TRAINING_PERIOD) | {"alias": "alias"}
+    runs = _finished(tested.select("symbol", "alias", "version", "bundle", "fit"), _EVALUATION, run_date, settings, {})
+    return derive(runs, run_id=_RUN_ID, data_version=TRAINING_PERIOD).drop("bundle")
+
+
+def as_monitor_runs(periods: DataFrame, run_date: datetime.date) -> DataFrame:
+    """An evaluation run for each ``run_id`` that monitored a ``version`` from ``first_date`` to ``last_date``."""
+    settings = _evaluation("production_monitor", period_label("first_date", "last_date"))
+    return _finished(periods, _EVALUATION, run_date, settings, {})
+
+
+def _evaluation(kind: str, period: str) -> dict[str, str]:
+    # The registry holds one model per symbol, and names it so.
+    model = {"evaluated_model": "symbol", "evaluated_version": "version"}
+    return model | {"evaluation_type": literal(kind), "data_version": period}
+
+
+def _finished(
+    rows: DataFrame, experiment: str, run_date: datetime.date, plain: dict[str, str], lists: dict[str, str]
+) -> DataFrame:
+    typed = ", ".join(f"'{key}', {value}" for key, value in (plain | lists).items())
+    texts = {key: f"string({value})" for key, value in plain.items()}
+    texts |= {key: f"""concat("['", array_join({names}, "', '"), "']")""" for key, names in lists.items()}
     entries = ", ".join(f"named_struct('key', '{key}', 'value', {text})" for key, text in texts.items())
-    described = derive(
-        derive(fits, experiment=literal(experiment)),
+    return derive(
+        derive(rows, experiment=literal(experiment)),
         status="'FINISHED'",
         started_at=f"cast({literal(run_date)} as timestamp_ntz)",
         config=f"to_json(named_struct({typed}))",
         params=f"filter(array({entries}), entry -> entry.value is not null)",
     )
-    run_id = "md5(concat_ws('|', experiment, symbol, config, fit.fingerprint))"
-    return derive(described, run_id=run_id).drop("inherited")
 
 
 def weighted_loss(losses: str) -> str:
@@ -69,4 +101,5 @@ def held_out_metrics(scores: str) -> dict[str, str]:
 
 def own_metrics() -> dict[str, str]:
     """All metrics, by name, of a run's own model."""
-    return {"train_loss": weighted_loss("fit.train.loss"), **held_out_metrics("fit.test")}
+    per_target = {f"{target}_train_loss": f"fit.train.loss[{i}]" for i, target in enumerate(TARGETS)}
+    return {"train_loss": weighted_loss("fit.train.loss"), **per_target, **held_out_metrics("fit.test")}

@@ -109,13 +109,21 @@ def forecast(
     return histories.cogroup(models.select(*keys, "version", "bundle").groupBy(*keys)).applyInArrow(score, schema)
 
 
+def forecast_since_training(rows: DataFrame, models: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``forecast`` of the days after each symbol's one model was trained. Only the rows of their windows are scored."""
+    served = models.where("bundle is not null").select("symbol", "bundle.end_date", "bundle.seq_len")
+    since_training = f"{DAILY.position()} - {DAILY.overall('count_if(date <= end_date)')}"
+    recent = derive(rows.join(served, "symbol"), since=since_training).where("since > 1 - seq_len")
+    return forecast(recent, models, carry)
+
+
 def score_history(
     processed: DataFrame, log: DataFrame, runs: DataFrame, versions_per_task: int = VERSIONS_PER_TASK
 ) -> DataFrame:
     """Every registered version's forecasts over its symbol's whole history.
 
-    If a symbol holds a large part of the versions, they are scored in shares, each by a task with its
-    own copy of the history.
+    If a symbol has more than ``versions_per_task`` versions, they are scored in shares, each by a task
+    with its own copy of the history.
     """
     registered = log.where("action = 'register'")
     models, keys = _with_runs(model_versions(log), runs), ["symbol"]

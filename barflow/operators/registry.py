@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barflow.functions.literals import literal
+from barflow.functions.series import Series
 from barflow.operators.frames import derive, summarise
 
 VERSION_KEY = ("symbol", "version")
@@ -51,41 +52,60 @@ def alias_report(instruments: DataFrame, log: DataFrame, last_losses: DataFrame,
     )
 
 
-def assign_versions(runs: DataFrame, log: DataFrame) -> DataFrame:
+def assign_versions(runs: DataFrame, log: DataFrame, alias: str) -> DataFrame:
     """Add ``new_version``, the symbol's next version number, to at most one run per symbol.
 
     A run that is ``already_registered`` keeps its version, which makes registering safe to repeat.
-    ``last_seq`` is the number of the symbol's latest event.
+    ``aliased`` is the version that ``alias`` names now, and ``last_seq`` the number of the symbol's latest event.
     """
-    ends = summarise(log, ["symbol"], highest="max(if(action = 'register', version, null))", last_seq="max(log_seq)")
+    ends = summarise(
+        log,
+        ["symbol"],
+        highest="max(if(action = 'register', version, null))",
+        aliased=f"max_by(version, log_seq) filter (where action = 'alias' and lower(name) = {literal(alias.lower())})",
+        last_seq="max(log_seq)",
+    )
     existing = summarise(log.where("action = 'register'"), ["symbol", "run_id"], existing="max(version)")
     assigned = derive(
         runs.join(existing, ["symbol", "run_id"], "left").join(ends, "symbol", "left"),
         new_version="coalesce(existing, highest + 1, 1)",
+        new_alias=literal(alias),
         already_registered="existing is not null",
         last_seq="coalesce(last_seq, 0)",
     )
     return assigned.drop("existing", "highest")
 
 
-def registration_events(assigned: DataFrame, alias: str) -> DataFrame:
-    """The events that register the new runs of ``assign_versions`` and point ``alias`` at them."""
-    return _events(assigned, _registration("true", alias))
+def registration_events(assigned: DataFrame) -> DataFrame:
+    """The events that register the new runs of ``assign_versions``, and point the alias at all of its runs."""
+    return _events(assigned, _registration("true"))
 
 
-def challenge_events(assigned: DataFrame, log: DataFrame, alias: str) -> DataFrame:
+def challenge_events(assigned: DataFrame, log: DataFrame) -> DataFrame:
     """``registration_events`` for the ``promoted`` runs, and each old ``version`` tagged with its ``evaluation``."""
+    return _events(_with_tags(assigned, log), [_tagging(), *_registration("promoted")])
+
+
+def evaluation_events(evaluations: DataFrame, log: DataFrame) -> DataFrame:
+    """The events that tag each evaluated ``version`` with one ``run_id`` that evaluated it."""
+    versions = _with_tags(summarise(evaluations, VERSION_KEY, evaluation="max(run_id)"), log)
+    numbered = versions.join(summarise(log, ["symbol"], latest="max(log_seq)"), "symbol")
+    return _events(derive(numbered, last_seq=f"latest + {Series(('symbol',), 'version').position()} - 1"), [_tagging()])
+
+
+def _with_tags(versions: DataFrame, log: DataFrame) -> DataFrame:
     tags = log.where(f"action = 'tag' and name = '{EVALUATION_TAG}'")
-    tagged = assigned.join(summarise(tags, VERSION_KEY, tag="max_by(value, log_seq)"), list(VERSION_KEY), "left")
-    tag = _event("not tag <=> evaluation", "tag", "version", name=literal(EVALUATION_TAG), value="evaluation")
-    return _events(tagged, [tag, *_registration("promoted", alias)])
+    return versions.join(summarise(tags, VERSION_KEY, tag="max_by(value, log_seq)"), list(VERSION_KEY), "left")
+
+
+def _tagging() -> str:
+    return _event("not tag <=> evaluation", "tag", "version", name=literal(EVALUATION_TAG), value="evaluation")
 
 
-def _registration(wanted: str, alias: str) -> list[str]:
-    due = f"{wanted} and not already_registered"
+def _registration(wanted: str) -> list[str]:
     return [
-        _event(due, "register", "new_version", run_id="run_id"),
-        _event(due, "alias", "new_version", name=literal(alias)),
+        _event(f"{wanted} and not already_registered", "register", "new_version", run_id="run_id"),
+        _event(f"{wanted} and not aliased <=> new_version", "alias", "new_version", name="new_alias"),
     ]
 
 

@@ -90,4 +90,8 @@ def dataset_snapshots(bars: DataFrame, years: int = TRAIN_YEARS, test_size: int
     )
     symbols = history_extent(bars).drop("latest_date").join(sides, "symbol", "left").fillna(0)
     period = period_label("start_date", "end_date")
-    return derive(symbols, data_period=period, dataset_name=f"concat(lower(symbol), '_train_dataset_', {period})")
+    return derive(symbols, data_period=period, dataset_name=dataset_name(period))
+
+
+def dataset_name(period: str) -> str:
+    return f"concat(lower(symbol), '_train_dataset_', {period})"

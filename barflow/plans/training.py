@@ -4,16 +4,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.jobs import cycle, next_close, pooled_training, training
-from barflow.models.recurrent import Training, network_grid
+from barflow.jobs import cycle, monitoring, next_close, pooled_training, training
 from barflow.plans import SNAPSHOT_DATE
 from barflow.workspace import Workspace
 
-# A first look at recurrent networks, with small ones and few epochs. The job's own default is the full
-# search grid with up to 100 epochs.
-SCREENING_GRID = {"projection_size": (8, 16), "hidden_size": (8, 16), "num_layers": (1, 2), "lr": (0.003, 0.01)}
-SCREENING = Training(max_epochs=3, batch_size=128, survivors=0.25)
-
 
 def train_candidates(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
     """The losses of a return forecaster for every symbol and candidate setting."""
@@ -42,6 +36,16 @@ def retraining_cycle(spark: SparkSession, data_dir: str, run_date: datetime.date
     return cycle.retraining_cycle(Workspace.scratch(spark, data_dir), run_date, retry_seconds=0)
 
 
+def first_deployment(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """Each instrument's way from landed downloads and an empty registry to a champion and a production model."""
+    return cycle.first_deployment(Workspace.scratch(spark, data_dir), run_date, retry_seconds=0)
+
+
+def evaluation_runs(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """The errors of each symbol's saved production and challenger models on its latest held-out windows."""
+    return monitoring.evaluate_models(Workspace.scratch(spark, data_dir), run_date)
+
+
 def symbol_forecasters(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
     """The forecasts of one multi-horizon model per symbol, next to the actual returns."""
     return training.train_symbol_forecasters(Workspace.scratch(spark, data_dir), run_date)
@@ -65,8 +69,8 @@ def train_by_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurrent_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss curves of the recurrent networks of ``SCREENING_GRID``, each trained on all windows."""
-    return pooled_training.train_recurrent(Workspace.scratch(spark, data_dir), network_grid(SCREENING_GRID), SCREENING)
+    """The loss curves of all recurrent networks of the search grid, each trained on all windows until it stops."""
+    return pooled_training.train_recurrent(Workspace.scratch(spark, data_dir))
 
 
 def next_close_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,27 @@ def _incumbent_losses(processed: str) -> str:
 
 INCUMBENT_LOSSES = _incumbent_losses(PROCESSED)
 
+
+def _saved_model_errors(alias: str) -> str:
+    held_out = "select * exclude (version, seq_len) from split where side = 'test'"
+    forecasts = shared.with_forecasts(held_out, shared.with_usable_bundle(shared.resolved(alias)))
+    return f"""
+    with split as materialized ({shared.period_split(_rows_of_model(PROCESSED, alias))})
+    select symbol, '{alias}' as alias, target, version, data_version, windows, error / variance as test_loss, mae,
+        direction_accuracy
+    from (
+        select symbol, target, version, if(min(actual) = max(actual), 1, var_pop(actual)) as variance,
+            strftime(min(date), '%Y%m%d') || '_' || strftime(max(date), '%Y%m%d') as data_version
+        from (select *, {_PER_TARGET} from split where side = 'train') group by all
+    ) join (
+        select symbol, target, count(*) as windows, avg(pow(forecast - actual, 2)) as error,
+            avg(abs(forecast - actual)) as mae, avg(((forecast > 0) = (actual > 0))::int) as direction_accuracy
+        from (select symbol, unnest(forecasts) as forecast, {_PER_TARGET} from ({forecasts})) group by all
+    ) using (symbol, target)"""
+
+
+EVALUATION_RUNS = f"({_saved_model_errors('production')}) union all ({_saved_model_errors('challenger')})"
+
 _UPDATED_SIGNALS = """
 select * from news_signals s anti join gained g on upper(s.stock) = g.stock and s.date = g.date
 union all by name select * from gained"""

@@ -54,10 +54,12 @@ def test_challengers_are_registered_only_if_better_and_only_once(spark, tables,
     next_versions = dict(duck(tables, training_sql.NEXT_VERSIONS).to_pandas().to_numpy())
     versions = {(row.symbol, row.version): row for row in registry.model_versions(log).collect()}
     losses = dict(tuples(metrics.where("name = 'final_return_2_test_loss'"), "run_id", "value"))
+    recorded = dict(tuples(workspace.runs.read().where("experiment = 'evaluation'"), "run_id", "config"))
     for row in result.to_pylist():
         old = versions[row["symbol"], row["old_version"]]
         new = versions.get((row["symbol"], next_versions[row["symbol"]]))
         assert losses[old.last_evaluated_run] == row["old_loss"]
+        assert json.loads(recorded[old.last_evaluated_run])["data_version"].endswith(f"_{row['end_date']:%Y%m%d}")
         assert row["promoted"] == (row["new_loss"] < row["old_loss"]) == (new is not None)
         assert row["new_version"] == (new and new.version)
         assert new is None or (new.aliases == ["challenger"] and losses[new.run_id] == row["new_loss"])
@@ -101,6 +103,68 @@ def test_from_bars_alone_to_a_monitored_production_model(workspace):
     monitored = workspace.metrics.read().where(f"run_id = 'evaluation_{TODAY}_A_v2'")
     assert monitored.count() == (12 + 9) * 5 + 2 * 2
     assert max(column(monitored, "step")) == 1_781_308_800
+    assert column(workspace.runs.read().where("experiment = 'evaluation'"), "run_id") == [f"evaluation_{TODAY}_A_v2"]
+
+
+def test_the_monitor_scores_only_the_rows_of_windows_after_training(spark, sample, tmp_path):
+    workspace = Workspace(spark, sample, tmp_path)
+    processed, models = workspace.processed.read(), serving.aliased_models(workspace.registry.read(), workspace.runs.read())
+    everything = serving.forecast(processed, models)
+    assert_same_rows(serving.forecast_since_training(processed, models), everything.where("after_training"))
+
+
+def test_the_champion_comes_from_the_latest_search_and_the_alias_can_return(workspace):
+    steps = np.random.default_rng(0).normal(size=300) * np.where(np.arange(300) < 200, 0.2, 2)
+    land(workspace, daily_bars=bars("A", list(90 + steps.cumsum())))
+    history = workspace.prices.read()
+    for last_day, version in [(-120, 1), (-1, 2), (-120, 1)]:
+        workspace.prices.replace(history.where(f"date <= '{day(last_day)}'"))
+        candidates = training.train_candidates(workspace, TODAY)
+        (champion,) = training.choose_champions(workspace).collect()
+        assert champion.val_loss in column(candidates, "val_loss") and champion.version == version
+        served = registry.resolve_aliases(workspace.registry.read(), ["champion"])
+        assert tuples(served, "version", "run_id") == [(version, champion.run_id)]
+
+
+def test_evaluations_are_recorded_and_tagged_once(spark, sample, tmp_path):
+    workspace = Workspace(spark, sample, tmp_path)
+    result = monitoring.evaluate_models(workspace, TODAY).where("target = 'return_5'").collect()
+    stored = [table.read() for table in (workspace.runs, workspace.metrics, workspace.registry)]
+    runs = {row.run_id: json.loads(row.config) for row in stored[0].where("experiment = 'evaluation'").collect()}
+    losses = dict(tuples(stored[1].where("name = 'final_return_5_test_loss'"), "run_id", "value"))
+    assert sorted((*config.values(), losses[run_id]) for run_id, config in runs.items()) == sorted(
+        (row.symbol, row.version, "post_deployment_test", row.data_version, row.alias, row.test_loss) for row in result
+    )
+    tags = {(row.symbol, row.version): row.last_evaluated_run for row in registry.model_versions(stored[2]).collect()}
+    assert all(runs[tags[row.symbol, row.version]]["evaluated_version"] == row.version for row in result)
+    assert stored[2].count() == stored[2].select("symbol", "log_seq").distinct().count()
+    unserved = tuples(workspace.table("evaluation/unserved", ["symbol"]).read(), "symbol", "alias")
+    assert unserved and not set(unserved) & {(row.symbol, row.alias) for row in result}
+
+    monitoring.evaluate_models(workspace, TODAY)
+    again = [table.read() for table in (workspace.runs, workspace.metrics, workspace.registry)]
+    assert [rows.count() for rows in again] == [rows.count() for rows in stored]
+
+
+def test_a_first_deployment_starts_from_an_empty_registry_and_can_be_repeated(spark, awkward, tmp_path):
+    workspace = Workspace(spark, awkward, tmp_path)
+    result = cycle.first_deployment(workspace, TODAY, retry_seconds=0).toArrow()
+    assert_same_columns(result, duck(awkward, training_sql.CYCLE_COUNTS).select(["symbol", "processed_rows"]))
+    log, runs = workspace.registry.read(), workspace.runs.read()
+    versions = {(row.symbol, *row.aliases): row for row in registry.model_versions(log).join(runs, ["symbol", "run_id"]).collect()}
+    deployed = [row for row in result.to_pylist() if row["candidates"]]
+    assert 0 < 2 * len(deployed) == len(versions) and result["train_mse"].null_count == len(result) - len(deployed)
+    for row in deployed:
+        champion, served = versions[row["symbol"], "champion"], versions[row["symbol"], "production"]
+        assert (row["champion_version"], row["production_version"]) == (champion.version, served.version) == (1, 2)
+        assert (served.bundle.features, served.bundle.seq_len) == (champion.bundle.features, row["seq_len"])
+        name = f"{row['symbol'].lower()}_train_dataset_{champion.fit.start_date:%Y%m%d}_{champion.bundle.end_date:%Y%m%d}"
+        assert row["dataset_name"] == json.loads(champion.config)["dataset_name"] == name
+    assert workspace.metrics.read().where("step = 0 and name = 'final_return_14_train_loss'").count() == runs.count()
+
+    assert_same_rows(cycle.first_deployment(workspace, TODAY, retry_seconds=0), result)
+    assert_same_rows(workspace.registry.read(), log)
+    assert workspace.runs.read().count() == runs.count()
 
 
 @pytest.mark.parametrize("seq_len", [1, 3, 30])
