@@ -16,6 +16,7 @@ from barflow.operators.loss_curves import best_epoch_metrics
 from barflow.operators.metric_log import final_metric_rows
 from barflow.session import cached, run_together
 from barflow.settings import TARGETS, TEST_SIZE, TRAIN_YEARS
+from barflow.sources.stored_table import StoredTable
 from barflow.workspace import Workspace
 
 
@@ -77,8 +78,8 @@ def evaluate_models(
             unserved.append(derive(serving.unserved_symbols(processed, models), alias=literal(alias)))
         runs, _ = run_together(
             workspace.spark,
-            lambda: workspace.table("evaluation/tests", ["symbol", "alias"]).replace(as_tests(union_all(tests), run_date)),
-            lambda: workspace.table("evaluation/unserved", ["symbol", "alias"]).replace(union_all(unserved)),
+            lambda: _report(workspace, "tests").replace(as_tests(union_all(tests), run_date)),
+            lambda: _report(workspace, "unserved").replace(union_all(unserved)),
         )
     run_together(
         workspace.spark,
@@ -87,11 +88,16 @@ def evaluate_models(
     )
     workspace.registry.append(registry.evaluation_events(runs, log))
     scores = {"test_loss": "loss", "mae": "mae", "direction_accuracy": "direction"}
-    per_target = per_horizon(target="'return_{k}'", **{name: f"fit.incumbent.{of}[{{i}}]" for name, of in scores.items()})
+    cells = {name: f"fit.incumbent.{field}[{{i}}]" for name, field in scores.items()}
+    per_target = per_horizon(target="'return_{k}'", **cells)
     errors = runs.selectExpr("symbol", "alias", "version", "data_version", "fit.incumbent.windows", per_target)
     return errors.select("symbol", "alias", "target", "version", "data_version", "windows", *scores)
 
 
+def _report(workspace: Workspace, name: str) -> StoredTable:
+    return workspace.table(f"evaluation/{name}", ["symbol", "alias"])
+
+
 def log_production_forecasts(workspace: Workspace) -> DataFrame:
     """Log the daily metrics of the forecasts that production runs made, and return the rows added."""
     read = workspace.inputs.read

@@ -71,7 +71,10 @@ def generate_signals(workspace: Workspace, run_date: datetime.date, lookback: in
     """
     landed, spent = replies.normalise(workspace.inputs.read("scorer_replies")), spent_replies(workspace)
     answers = replies.last_attempts(replies.unspent(replies.judge_distinct(landed), spent.read()))
-    with cached(_due_days(workspace, run_date)) as due, cached(signals.answer_due_days(due, landed, answers)) as answered:
+    with (
+        cached(_due_days(workspace, run_date)) as due,
+        cached(signals.answer_due_days(due, landed, answers)) as answered,
+    ):
         gained, *_ = run_together(
             workspace.spark,
             lambda: _store_answers(workspace, answered, "reply"),
@@ -114,7 +117,8 @@ def _settle(portion: DataFrame, received: StoredTable, open_model: ModelFactory,
     while True:
         answered = received.append(replies.judge(ask(pending, open_model, limits)))
         failures = answered.where("verdict <> 'ok'")
-        failed, refused = failures.selectExpr("max(attempt)", f"max(if(status = {HTTP_RATE_LIMITED}, attempt, 0))").first()
+        limited = f"max(attempt) filter (where status = {HTTP_RATE_LIMITED})"
+        failed, refused = failures.selectExpr("max(attempt)", limited).first()
         if failed is None or refused == limits.attempts:
             return failed is None
         unsettled = pending.join(answered.select(*SIGNAL_KEY, "verdict"), list(SIGNAL_KEY), "left")

@@ -125,9 +125,11 @@ def evaluate(split: DataFrame, sources: DataFrame) -> DataFrame:
             return schema.empty_table()
         (settings,) = source.drop_columns("bundle").to_pylist()
         bundle = source["bundle"][0]
-        sides, features = _Sides(history.sort_by("date"), train_rows, bundle["seq_len"].as_py()), bundle["features"].as_py()
-        fit = sides.summary(features) | {"weight_decay": settings["weight_decay"], "source_version": settings["version"]}
-        row = {"symbol": sides.symbol, "bundle": sides.bundle(features), "fit": fit | {"incumbent": sides.score_saved(bundle)}}
+        sides = _Sides(history.sort_by("date"), train_rows, bundle["seq_len"].as_py())
+        features = bundle["features"].as_py()
+        fit = sides.summary(features) | {"incumbent": sides.score_saved(bundle)}
+        fit |= {"weight_decay": settings["weight_decay"], "source_version": settings["version"]}
+        row = {"symbol": sides.symbol, "bundle": sides.bundle(features), "fit": fit}
         return pa.Table.from_pylist([row], schema)
 
     return _with_sources(split, sources, score).where("fit.incumbent is not null")

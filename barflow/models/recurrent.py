@@ -83,7 +83,8 @@ class Search:
     def weights_at(self, epochs: dict[int, int]) -> DataFrame:
         """The whole ``weights`` of each ``network`` after the epoch given for it."""
         chunks = union_all(self._weights(epoch).read().where(f"network = {place}") for place, epoch in epochs.items())
-        return summarise(chunks, ["network"], weights="flatten(sort_array(collect_list(struct(chunk, weights))).weights)")
+        in_order = "sort_array(collect_list(struct(chunk, weights)))"
+        return summarise(chunks, ["network"], weights=f"flatten({in_order}.weights)")
 
     def _weights(self, epoch: int) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/epoch_{epoch}", ["network", "chunk"], _CHUNKS)
@@ -96,7 +97,8 @@ class Search:
 
     def _run_epoch(self, epoch: int, active: list[int], shares: int) -> None:
         def in_tasks(work: Callable, weights: DataFrame, schema: str) -> DataFrame:
-            symbols = derive(self.histories, share=f"pmod(hash(symbol), {shares})", network=f"explode({literal(active)})")
+            symbols = derive(self.histories, share=f"pmod(hash(symbol), {shares})")
+            symbols = derive(symbols, network=f"explode({literal(active)})")
             copies = derive(weights.where(one_of("network", active)), share=f"explode(sequence(0, {shares - 1}))")
             left, right = (
                 side.repartition(len(active) * shares, "network", "share").groupBy("network", "share")
@@ -125,7 +127,13 @@ def _mean_errors(sums: DataFrame, windows: str, losses: Sequence[str]) -> DataFr
 
 
 def _train(
-    epoch: int, shares: int, networks: Sequence[Network], training: Training, key: tuple, rows: pa.Table, chunks: pa.Table
+    epoch: int,
+    shares: int,
+    networks: Sequence[Network],
+    training: Training,
+    key: tuple,
+    rows: pa.Table,
+    chunks: pa.Table,
 ) -> pa.Table:
     """One network after a pass over one share's training windows, in chunks."""
     place, share = (part.as_py() for part in key)
@@ -147,7 +155,8 @@ def _test(networks: Sequence[Network], training: Training, key: tuple, rows: pa.
 
 def _average(copies: pa.Table) -> pa.Table:
     windows = copies["windows"].to_numpy()
-    errors, weights = (pc.list_flatten(copies[name]).to_numpy().reshape(len(copies), -1) for name in ("errors", "weights"))
+    errors = pc.list_flatten(copies["errors"]).to_numpy().reshape(len(copies), -1)
+    weights = pc.list_flatten(copies["weights"]).to_numpy().reshape(len(copies), -1)
     return pa.table(
         {
             "network": copies["network"][:1],

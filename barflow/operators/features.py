@@ -41,7 +41,8 @@ def attach_signals(bars: DataFrame, signals: DataFrame) -> DataFrame:
     newest signal comes last before its bars. Windows over that column need no further shuffle.
     """
     numbers = ", ".join(f"coalesce({finite(name)}, 0D) as {name}" for name in SIGNAL_FEATURES)
-    scores = signals.selectExpr("upper(stock) as stock", "date", "ingest_seq as arrival", f"struct(date, {numbers}) as score")
+    score = f"struct(date, {numbers}) as score"
+    scores = signals.selectExpr("upper(stock) as stock", "date", "ingest_seq as arrival", score)
     both = derive(bars, stock="upper(symbol)").unionByName(scores.where("date is not null"), allowMissingColumns=True)
     merged = derive(spread(both, "stock"), newest=Series(("stock",), "date, score is null, arrival").filled("score"))
     same_day = (f"if(newest.date = date, newest.{name}, null) as {name}" for name in SIGNAL_FEATURES)

@@ -156,7 +156,8 @@ def test_live_scoring_retries_only_what_failed_and_keeps_what_it_paid_for(worksp
 def test_a_rate_limit_holds_back_later_portions_and_costs_them_no_attempt(workspace, tmp_path, monkeypatch):
     land(workspace, instruments=[instrument("A", -6)])
     waits = []
-    monkeypatch.setattr(jobs, "time", SimpleNamespace(sleep=lambda wait: waits.append((wait, len(call_times(tmp_path))))))
+    clock = SimpleNamespace(sleep=lambda seconds: waits.append((seconds, len(call_times(tmp_path)))))
+    monkeypatch.setattr(jobs, "time", clock)
     limits = CallLimits(requests_per_second=1000, connections=1, retry_seconds=60, prompts_per_commit=2)
     scored = jobs.score_news_live(workspace, TODAY, scripted_model(tmp_path, {str(day(-6)): [429, 429]}), limits)
     assert column(scored, "attempt", "date") == [3, 1, 1, 1, 1, 1]
@@ -166,7 +167,8 @@ def test_a_rate_limit_holds_back_later_portions_and_costs_them_no_attempt(worksp
 def test_a_lasting_rate_limit_ends_the_live_run_and_blocks_no_landed_reply(workspace, tmp_path):
     land(workspace, instruments=[instrument("A", -2)])
     limits = CallLimits(requests_per_second=1000, connections=1, attempts=2, retry_seconds=0, prompts_per_commit=1)
-    assert jobs.score_news_live(workspace, TODAY, scripted_model(tmp_path, {str(day(-2)): [429] * 2}), limits).count() == 0
+    refusing = scripted_model(tmp_path, {str(day(-2)): [429] * 2})
+    assert jobs.score_news_live(workspace, TODAY, refusing, limits).count() == 0
     assert list(call_times(tmp_path)) == [str(day(-2))]
     assert tuples(jobs.signal_stops(workspace, "live").read(), "stopped_at", "days_left") == [(day(-2), 2)]
     land(workspace, scorer_replies=numbered([reply("A", -2), reply("A", -1)]))

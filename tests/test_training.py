@@ -108,7 +108,8 @@ def test_from_bars_alone_to_a_monitored_production_model(workspace):
 
 def test_the_monitor_scores_only_the_rows_of_windows_after_training(spark, sample, tmp_path):
     workspace = Workspace(spark, sample, tmp_path)
-    processed, models = workspace.processed.read(), serving.aliased_models(workspace.registry.read(), workspace.runs.read())
+    processed = workspace.processed.read()
+    models = serving.aliased_models(workspace.registry.read(), workspace.runs.read())
     everything = serving.forecast(processed, models)
     assert_same_rows(serving.forecast_since_training(processed, models), everything.where("after_training"))
 
@@ -151,14 +152,16 @@ def test_a_first_deployment_starts_from_an_empty_registry_and_can_be_repeated(sp
     result = cycle.first_deployment(workspace, TODAY, retry_seconds=0).toArrow()
     assert_same_columns(result, duck(awkward, training_sql.CYCLE_COUNTS).select(["symbol", "processed_rows"]))
     log, runs = workspace.registry.read(), workspace.runs.read()
-    versions = {(row.symbol, *row.aliases): row for row in registry.model_versions(log).join(runs, ["symbol", "run_id"]).collect()}
+    registered = registry.model_versions(log).join(runs, ["symbol", "run_id"])
+    versions = {(row.symbol, *row.aliases): row for row in registered.collect()}
     deployed = [row for row in result.to_pylist() if row["candidates"]]
     assert 0 < 2 * len(deployed) == len(versions) and result["train_mse"].null_count == len(result) - len(deployed)
     for row in deployed:
         champion, served = versions[row["symbol"], "champion"], versions[row["symbol"], "production"]
         assert (row["champion_version"], row["production_version"]) == (champion.version, served.version) == (1, 2)
         assert (served.bundle.features, served.bundle.seq_len) == (champion.bundle.features, row["seq_len"])
-        name = f"{row['symbol'].lower()}_train_dataset_{champion.fit.start_date:%Y%m%d}_{champion.bundle.end_date:%Y%m%d}"
+        period = f"{champion.fit.start_date:%Y%m%d}_{champion.bundle.end_date:%Y%m%d}"
+        name = f"{row['symbol'].lower()}_train_dataset_{period}"
         assert row["dataset_name"] == json.loads(champion.config)["dataset_name"] == name
     assert workspace.metrics.read().where("step = 0 and name = 'final_return_14_train_loss'").count() == runs.count()
 
