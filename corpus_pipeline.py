@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import decontamination, packing, repeats, simhash, toxicity
-from barflow.llm.corpus import read_table, share_out
+from barflow.llm.corpus import read_table, share_out, whole_text
 from barflow.llm.tokens import vocabulary_file
 from barflow.session import build_session, scratch_folder
 from barflow.sources import files
@@ -38,18 +38,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 50 bytes or more that an earlier document holds, and count ``n_chars`` again.
+    """Cut out every passage of 50 bytes or more that an earlier document holds, and lower ``n_chars`` by as much.
 
     A document that loses everything goes. Null and empty texts stay, and a null id comes last.
     """
-    kept = repeats.remove_repeats(docs)
     if "n_chars" not in docs.columns:
-        return kept
-    return kept.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+        return repeats.remove_repeats(docs)
+    kept = repeats.remove_repeats(docs.withColumn("n_chars", F.col("n_chars") - F.length(whole_text())))
+    return kept.withColumn("n_chars", F.col("n_chars") + F.length(whole_text()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no ten-word window of a benchmark item. Each row is judged alone; null text stays."""
+    """Keep the documents without any ten-word window of a benchmark item. Rows are judged alone; null text stays."""
     return decontamination.drop_contaminated(share_out(docs), read_table(spark, sf_dir, "benchmark"))
 
 
