@@ -12,6 +12,10 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark ends a batch with the row that passes this size, so a batch of ordinary texts stays under 4 MiB.
+_ARROW_BATCH_BYTES = 15 << 18
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -26,6 +30,17 @@ def share_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores(rows)) if len(rows.inputFiles()) == 1 else rows
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send rows to Python a few megabytes at a time, unless its owner has chosen a size.
+
+    The default of 64 MB is held several times over by each task, and outside the executor's heap.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_ARROW_BATCH_SETTING, None) is None:
+        conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    return rows
+
+
 def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import cores, texts, whole_text
+from barflow.llm.corpus import cores, in_small_batches, texts, whole_text
 from barflow.llm.lattice import Vocabulary, expected_counts, word_scores
 from barflow.llm.ragged import binary_column, flat_bytes, portions, ranges, small_batches
 from barflow.session import materialise
@@ -23,7 +23,7 @@ MAX_LANGUAGES = 512
 _HAS_LETTER = r"\p{L}"
 # A longer stretch without a space is scored in parts of this size, which bounds the steps of a forward pass.
 _LONGEST_WORD = 1024
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 # Bytes times languages whose forward sums are held at once.
 _CELLS_AT_ONCE = 1 << 20
 _SMOOTHING = 0.1
@@ -57,7 +57,7 @@ def train_languages(
         numbered = docs.sparkSession.createDataFrame(found.append_column("language", [np.arange(len(found))]))
         rows = rows.join(F.broadcast(numbered), "lang")
         rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), "count") < docs_per_language).select("language", "text")
-        counts = rows.mapInArrow(_count_words, "language long, word binary, count long")
+        counts = in_small_batches(rows).mapInArrow(_count_words, "language long, word binary, count long")
         counts = counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
         counts = materialise(counts.repartition(2 * cores(docs)).sortWithinPartitions("language"))
         for _ in range(iterations):
@@ -85,7 +85,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": best, "score": posterior * readable})
 
     rows = texts(docs).withColumn("readable", F.col("text").rlike(_HAS_LETTER))
-    return rows.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return in_small_batches(rows).mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
 def log_likelihoods(batch: pa.Array, models: LanguageModels) -> np.ndarray:

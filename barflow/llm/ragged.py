@@ -41,11 +41,18 @@ def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its tasks, and would keep the peaks of both allocators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``limit`` bytes of ``text``."""
     for batch in batches:
         for rows in text_portions(batch["text"], limit):
             yield batch[rows]
+    release_memory()
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from barflow.llm.anchors import anchored_runs, substrings, window_hashes
 from barflow.llm.bwt import RoundFiles, sort_suffixes
-from barflow.llm.corpus import cores, corpus_bytes, groups_for, texts
+from barflow.llm.corpus import cores, corpus_bytes, groups_for, in_small_batches, texts
 from barflow.llm.ragged import binary_column, flat_bytes, flat_values, offsets_of, portions, ranges, run_bounds
 from barflow.session import scratch_folder
 
@@ -120,7 +120,8 @@ def _judge(
     folder = scratch_folder(rows.sparkSession, "suffix-rounds") if search.external else None
 
     def blocks():
-        return rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(groups))).groupBy("block")
+        block = F.pmod(F.hash("doc_id", "text"), F.lit(groups))
+        return in_small_batches(rows).withColumn("block", block).groupBy("block")
 
     def ask_how_often(block: pa.Table) -> pa.Table:
         return _Block(block, search.length, groups).anchor_letters()

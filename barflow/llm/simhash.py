@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import component_roots
-from barflow.llm.corpus import SPACED_WORD, cores, groups_for, keyed, row_key, select_once, words
+from barflow.llm.corpus import SPACED_WORD, cores, groups_for, in_small_batches, keyed, row_key, select_once, words
 from barflow.llm.ragged import offsets_of, portions, ranges, run_bounds
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialise
@@ -41,7 +41,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             sequence(0, greatest(size(words) - {shingle_words:d}, 0)),
             i -> xxhash64(concat_ws(' ', {", ".join(f"get(words, i + {n})" for n in range(shingle_words))}))))
     """
-    rows = select_once(docs, key=row_key(), words=words(SPACED_WORD))
+    rows = select_once(in_small_batches(docs), key=row_key(), words=words(SPACED_WORD))
     return rows.select("key", F.arrow_udf(_majority_bits, "long")(F.expr(hashes)).alias("fingerprint"))
 
 

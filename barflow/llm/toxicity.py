@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import row_key, text_size, texts, without
-from barflow.llm.ragged import text_portions
+from barflow.llm.corpus import in_small_batches, row_key, text_size, texts, without
+from barflow.llm.ragged import release_memory, text_portions
 from barflow.llm.text_cnn import TextCnn, hash_words
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialise
@@ -36,8 +36,9 @@ def train_toxicity(
     drawn = drawn[: np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, "right")]
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["draw", "toxic"])))
     sample = texts(docs).select(F.xxhash64(row_key()).alias("draw"), "text").join(chosen, "draw").distinct()
-    sample = sample.toArrow().sort_by("draw")
-    return TextCnn().fit(list(_hashed(sample["text"].combine_chunks())), sample["toxic"].to_numpy(), epochs)
+    model = TextCnn().fit(*_examples(sample.toArrow()), epochs)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
@@ -48,11 +49,13 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(batch: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.score, _hashed(batch)), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for batch in batches:
+            yield pa.array(map(shared.value.score, _hashed(batch)), pa.float64())
 
-    text = F.col("text").cast("string")
-    return docs.select("doc_id", row_key().alias("key"), F.col("lang").cast("string"), score(text).alias("score"))
+    scores = score(F.col("text").cast("string")).alias("score")
+    return in_small_batches(docs).select("doc_id", row_key().alias("key"), F.col("lang").cast("string"), scores)
 
 
 def calibrate(scores: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:
@@ -94,6 +97,13 @@ def _known(labels: DataFrame) -> DataFrame:
     return labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
+def _examples(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashed texts and their labels in the order of the draw, so that the fit does not depend on partitioning."""
+    hashed = [hashes for chunk in sample["text"].chunks for hashes in _hashed(chunk)]
+    order = np.argsort(sample["draw"].to_numpy())
+    return [hashed[row] for row in order], sample["toxic"].to_numpy()[order]
+
+
 def _hashed(batch: pa.Array) -> Iterator[np.ndarray]:
     for rows in text_portions(batch, _BATCH_BYTES):
         yield from hash_words(batch[rows])
