@@ -1,7 +1,7 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
-This is the construction of Bauer, Cox and Rosone (2011), with the common prefixes of Cox et al. (2016). Round
-``n`` adds every string's suffix of ``n`` symbols. It reads the previous round's file from front to back, and
+This is the construction of Bauer, Cox and Rosone (2011), with the common prefixes of Cox et al. (2016). Pass
+``n`` adds every string's suffix of ``n`` symbols. It reads the previous pass's file from front to back, and
 writes the next. No two suffixes are ever compared.
 """
 
@@ -25,8 +25,8 @@ class SortedSuffixes(NamedTuple):
     start: np.ndarray
 
 
-class RoundFiles:
-    """Hands arrays from one round to the next through sequential files in ``folder``, or in memory without one.
+class PassFiles:
+    """Hands arrays from one pass to the next through sequential files in ``folder``, or in memory without one.
 
     The names are new for each attempt of a task, and each file is removed once the next is written.
     """
@@ -36,7 +36,8 @@ class RoundFiles:
         self._layout: list[tuple[np.dtype, int]] = []
         self._store = self._file = None
         if folder:
-            self._store, self._folder = FileSystem.from_uri(folder if urlparse(folder).scheme else os.path.abspath(folder))
+            location = folder if urlparse(folder).scheme else os.path.abspath(folder)
+            self._store, self._folder = FileSystem.from_uri(location)
             self._store.create_dir(self._folder)
 
     def __enter__(self) -> Self:
@@ -68,7 +69,7 @@ class RoundFiles:
         self._file = file
 
 
-def sort_suffixes(data: np.ndarray, offsets: np.ndarray, files: RoundFiles, shortest: int = 1) -> SortedSuffixes:
+def sort_suffixes(data: np.ndarray, offsets: np.ndarray, files: PassFiles, shortest: int = 1) -> SortedSuffixes:
     """Sort the suffixes of non-empty strings, recording the start of those with ``shortest`` bytes or more."""
     strings, longest = len(offsets) - 1, int(np.diff(offsets).max())
     symbols = data.astype(np.min_scalar_type(int(data.max()) + 1)) + 1

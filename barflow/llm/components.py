@@ -7,11 +7,12 @@ and split by adaptive execution. The links are written after every pair of steps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.corpus import splittable
 from barflow.session import materialise
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For ``links`` between nodes ``a`` and ``b``: each ``node`` that reaches a smaller one, with the smallest as ``root``."""
+    """Each ``node`` that reaches a smaller one over ``links`` (``a``, ``b``), with the smallest as its ``root``."""
     links = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links = materialise(links.distinct())
     while not _only_stars(links):
@@ -20,7 +21,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return splittable(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -38,4 +39,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has just that one link."""
     ends = links.selectExpr("posexplode(array(root, node)) as (has_root, node)")
-    return ends.groupBy("node").agg(F.expr("max(has_root) = 1 and count(*) > 1 as inner")).where("`inner`").isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    return nodes.where("has_root = 1 and links > 1").isEmpty()

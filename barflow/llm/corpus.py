@@ -95,6 +95,14 @@ def select_once(rows: DataFrame, *kept: str, **costly: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*(column.alias(name) for name, column in costly.items())))))
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key, so that adaptive execution can split a hot one.
+
+    It does so only if both sides come straight from a shuffle, and would otherwise join the aggregate in place.
+    """
+    return select_once(totals, **{name: F.col(name) for name in totals.columns})
+
+
 def fold(folds: int) -> Column:
     """A stable fold of each ``doc_id``, from 0."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -99,9 +99,5 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, broadca
 def _shingles(widths: Sequence[int]) -> Column:
     """Per width, a hash of so many ``words`` from ``position`` on, or null where fewer are left."""
     position = F.col("position")
-    return F.array(
-        *(
-            F.when(position + width <= F.size("words"), F.xxhash64(*(F.get("words", position + n) for n in range(width))))
-            for width in widths
-        )
-    )
+    hashes = {width: F.xxhash64(*(F.get("words", position + n) for n in range(width))) for width in widths}
+    return F.array(*(F.when(position + width <= F.size("words"), shingle) for width, shingle in hashes.items()))

@@ -36,7 +36,8 @@ class Grammar:
         """``RPG1``, each array's item size and count as 32-bit integers, then the arrays; all little-endian."""
         arrays = [getattr(self, field.name) for field in fields(self)]
         header = np.array([(array.itemsize, len(array)) for array in arrays], "<u4")
-        return b"".join([_MAGIC, header.tobytes(), *(array.astype(f"<u{array.itemsize}").tobytes() for array in arrays)])
+        contents = (array.astype(f"<u{array.itemsize}").tobytes() for array in arrays)
+        return b"".join([_MAGIC, header.tobytes(), *contents])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Grammar":

@@ -142,7 +142,8 @@ def _reestimate(counts: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray
             for language in np.unique(languages):
                 own = batch.filter(languages == language)
                 for some, lattice in _lattices(own["word"], pieces, models=1):
-                    expected[language] += expected_counts(list(lattice), own["count"].to_numpy()[some], models[language])
+                    occurrences = own["count"].to_numpy()[some]
+                    expected[language] += expected_counts(list(lattice), occurrences, models[language])
         language, piece = np.nonzero(expected)
         yield pa.record_batch({"piece": piece, "language": language, "count": expected[language, piece]})
 

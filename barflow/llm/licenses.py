@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barflow.llm.corpus import ALPHANUMERIC_WORD, select_once, texts, words
 from barflow.llm.license_rules import RULES, Rule
 
-_RULE = "struct<rule: int, label: string, keyword: string, pattern: string, priority: int, confidence: double, base: boolean>"
+_RULE = "rule int, label string, keyword string, pattern string, priority int, confidence double, base boolean"
 
 # The reduced text has no punctuation, so angle brackets can mark the first and last word of each match.
 _DETECTIONS = """
@@ -49,9 +49,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Null and empty texts have no words and no detections, other columns are ignored, and no rows give no rows.
     """
     table = [
-        {**rule._asdict(), "rule": place, "pattern": f"(?<= )(?:{rule.pattern})(?= )"} for place, rule in enumerate(rules)
+        {**rule._asdict(), "rule": place, "pattern": f"(?<= )(?:{rule.pattern})(?= )"}
+        for place, rule in enumerate(rules)
     ]
-    all_rules = F.from_json(F.lit(json.dumps(table)), f"array<{_RULE}>")
+    all_rules = F.from_json(F.lit(json.dumps(table)), f"array<struct<{_RULE}>>")
     keywords = F.split(F.lit(" ".join(sorted({rule.keyword for rule in rules}))), " ")
     gated = F.size("keywords") > 0
 

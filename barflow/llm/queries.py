@@ -65,7 +65,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word windows of benchmark items, and a digest of those items."""
-    found = decontamination.find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = decontamination.find_contamination(read_documents(spark, data_dir), benchmark)
     return found.select(
         "doc_id",
         "n_words",

@@ -33,7 +33,9 @@ BENCHMARK_OVERLAP = f"""
         select doc_id, size, unnest(range(len(words) - size + 1)) as start, unnest(list_transform(
             range(len(words) - size + 1), lambda i: array_to_string(words[i + 1:i + size], ' '))) as phrase
         from worded, (select distinct size from windows)),
-    hits as (select doc_id, item_id, unnest(range(start, start + size)) as word from places join windows using (size, phrase))
+    hits as (
+        select doc_id, item_id, unnest(range(start, start + size)) as word
+        from places join windows using (size, phrase))
     select doc_id, n_words, count(distinct word) as n_hit, count(distinct item_id) as n_items,
         sha256(coalesce(string_agg(distinct item_id, ',' order by item_id), '')) as items_sha256,
         count(word) > 0 as contaminated

@@ -1,6 +1,6 @@
 """Exact removal of passages that an earlier document already holds, through sorted suffixes.
 
-Column-wise construction takes a round per symbol of the longest string, so it suits many short strings and
+Column-wise construction takes a pass per symbol of the longest string, so it suits many short strings and
 not whole documents. Documents are therefore dealt into *blocks* and cut into short anchored strings, and the
 strings are dealt into *buckets* by anchor, where all copies of a window must meet. Blocks ask buckets twice:
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.llm.anchors import anchored_runs, substrings, window_hashes
-from barflow.llm.bwt import RoundFiles, sort_suffixes
+from barflow.llm.bwt import PassFiles, sort_suffixes
 from barflow.llm.corpus import cores, corpus_bytes, groups_for, in_small_batches, texts
 from barflow.llm.ragged import binary_column, flat_bytes, flat_values, offsets_of, portions, ranges, run_bounds
 from barflow.session import scratch_folder
@@ -54,7 +54,7 @@ class RepeatSearch:
     crowd: int = 4096
     # Strings of about so many bytes together are sorted as one collection.
     collection_bytes: int = 1 << 18
-    # Whether rounds hand over through files in the shared folder. Turn it off where small files are slow.
+    # Whether passes hand over through files in the shared folder. Turn it off where small files are slow.
     external: bool = True
 
 
@@ -117,7 +117,7 @@ def _judge(
     if not 0 < search.length <= _MAX_LENGTH:
         raise ValueError(f"The length of a repeat must be from 1 to {_MAX_LENGTH} bytes.")
     groups = groups_for(corpus_bytes(rows), search.block_bytes, 2 * cores(rows))
-    folder = scratch_folder(rows.sparkSession, "suffix-rounds") if search.external else None
+    folder = scratch_folder(rows.sparkSession, "suffix-passes") if search.external else None
 
     def blocks():
         block = F.pmod(F.hash("doc_id", "text"), F.lit(groups))
@@ -261,14 +261,14 @@ def _compare_strings(letters: pa.Table, search: RepeatSearch, folder: str | None
     # A string that is alone on its route has nothing to be compared with.
     order, groups = order[np.repeat(group_sizes > 1, group_sizes)], offsets_of(group_sizes[group_sizes > 1])
     parts = np.zeros(len(merged.strings), _PART)
-    with RoundFiles(folder) as files:
+    with PassFiles(folder) as files:
         for some in portions(np.diff(offsets_of(merged.sizes[order])[groups]), search.collection_bytes):
             members = order[groups[some.start] : groups[some.stop]]
             parts[members] = _repeated_parts(merged.strings.take(members), merged.owners[members], search.length, files)
     return _reply(letters, _WHICH_PART, merged.unmerge(parts), bounds)
 
 
-def _repeated_parts(strings: pa.Array, owners: np.ndarray, length: int, files: RoundFiles) -> np.ndarray:
+def _repeated_parts(strings: pa.Array, owners: np.ndarray, length: int, files: PassFiles) -> np.ndarray:
     """Neighbouring suffixes with a common prefix of ``length`` are one window; all but its first owner repeat it."""
     data, offsets = flat_bytes(strings)
     suffixes = sort_suffixes(data, offsets, files, shortest=length)

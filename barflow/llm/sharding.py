@@ -44,7 +44,8 @@ def plan_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         levels = levels.selectExpr("*", f"shiftright(cell, {bottom} - depth) as prefix")
         buckets = summarise(levels, ["depth", "prefix"], **_TOTALS)
         buckets = materialise(buckets.selectExpr("*", f"n_bytes > {max_bytes:d} and low < high as splits"))
-        halves = buckets.where("splits").selectExpr("depth + 1 as depth", "explode(array(2 * prefix, 2 * prefix + 1)) as prefix")
+        children = "explode(array(2 * prefix, 2 * prefix + 1)) as prefix"
+        halves = buckets.where("splits").selectExpr("depth + 1 as depth", children)
         whole = buckets.where("not splits")
         shards += [whole.where("depth = 0"), whole.join(halves, ["depth", "prefix"], "left_semi")]
         unsettled = buckets.where(f"splits and depth = {bottom}").selectExpr("prefix as cell")

@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import component_roots
-from barflow.llm.corpus import SPACED_WORD, cores, groups_for, in_small_batches, keyed, row_key, select_once, words
+from barflow.llm.corpus import (
+    SPACED_WORD,
+    cores,
+    groups_for,
+    in_small_batches,
+    keyed,
+    row_key,
+    select_once,
+    splittable,
+    words,
+)
 from barflow.llm.ragged import offsets_of, portions, ranges, run_bounds
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialise
@@ -55,15 +65,15 @@ def find_near_duplicates(
     null only if it has no other. Repeated rows get the same result, and other columns are ignored.
     """
     rows, firsts = _components(docs, shingle_words, max_distance)
-    return rows.join(firsts, "fingerprint").select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return rows.join(firsts, "fingerprint").selectExpr("key.doc_id", "fingerprint", "first.doc_id as component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each component of ``find_near_duplicates``: that with the smallest id."""
+    """Of each component of ``find_near_duplicates``, exactly one whole row: that with the smallest id."""
     _, firsts = _components(docs, shingle_words, max_distance)
-    kept = keyed(docs).join(firsts.select(F.col("first").alias("key")), "key", "left_semi")
+    kept = keyed(docs).join(firsts.select(F.col("first").alias("key")).distinct(), "key", "left_semi")
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
@@ -96,7 +106,7 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple
     values = materialise(rows.groupBy("fingerprint").agg(earliest.alias("key")))
     roots = component_roots(link_fingerprints(values, max_distance)).withColumnRenamed("node", "fingerprint")
     values = values.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = values.groupBy("root").agg(earliest.alias("first"))
+    firsts = splittable(values.groupBy("root").agg(earliest.alias("first")))
     return rows, values.join(firsts, "root").select("fingerprint", "first")
 
 

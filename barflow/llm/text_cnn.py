@@ -100,7 +100,8 @@ class TextCnn:
         words = places[:, None] + np.arange(max(FILTER_WIDTHS))
         inside = words < len(hashes)
         inputs = (per_filter[:, None] * self.filters).reshape(*words.shape, _CHANNELS)[inside]
-        np.subtract.at(self.embeddings, self._rows(hashes[words[inside]]), _EMBEDDING_RATE / _BATCH * inputs[:, _FIXED_CHANNELS:])
+        steps = _EMBEDDING_RATE / _BATCH * inputs[:, _FIXED_CHANNELS:]
+        np.subtract.at(self.embeddings, self._rows(hashes[words[inside]]), steps)
         return [per_filter[:, None] * windows * self._used, per_filter, error * pooled, np.array([error])]
 
     def _probability(self, pooled: np.ndarray) -> float:
@@ -121,7 +122,8 @@ class TextCnn:
             best = responses.argmax(axis=1)
             highest = responses[each, best] + self.biases
             better = highest > pooled
-            pooled[better], places[better], inputs[better] = highest[better], begin + best[better], windows[best[better]]
+            pooled[better], places[better] = highest[better], begin + best[better]
+            inputs[better] = windows[best[better]]
         return pooled, places, inputs
 
     def _evidence(self, hashes: np.ndarray, own_label: int | None) -> np.ndarray:

@@ -62,7 +62,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
 
     files = groups_for(corpus_bytes(docs), max(_FILE_BYTES, shard_bytes), cores(docs))
     by_id = F.col("doc_id").asc_nulls_last()
-    ordered = texts(docs).repartitionByRange(files, by_id).sortWithinPartitions(by_id, "text")
+    # The start of the text lets a range end among rows that share an id or have none.
+    ordered = texts(docs).repartitionByRange(files, by_id, F.left("text", F.lit(32)))
+    ordered = ordered.sortWithinPartitions(by_id, "text")
     in_small_batches(ordered).mapInArrow(encode, _SHARDS).write.options(**_PARQUET).parquet(f"{path}/shards")
     _starts(_shards(spark, path).select("shard", "n_tokens")).write.parquet(f"{path}/index")
 

@@ -27,7 +27,8 @@ def random_log_probs(models):
 def test_forward_pass_sums_every_segmentation():
     texts, log_probs = ["ababa ab aé", "", "bbbbbb  a b", "x", "abab"], random_log_probs(3)
     found = log_likelihoods(pa.array(texts), LanguageModels(VOCABULARY, list("xyz"), np.zeros(3), log_probs))
-    expected = [np.logaddexp.reduce([log_probs[cut].sum(axis=0) for cut in segmentations(text.encode())]) for text in texts]
+    paths = [[log_probs[cut].sum(axis=0) for cut in segmentations(text.encode())] for text in texts]
+    expected = [np.logaddexp.reduce(each) for each in paths]
     np.testing.assert_allclose(found, expected)
 
 
@@ -55,7 +56,8 @@ def test_odd_rows(spark):
     lessons += [(None, None, "ab"), (1, "123", "digits"), (2, "qqq", None), lessons[0]]
     models = train_languages(documents(spark, lessons, clashing=True, extra="lang"), VOCABULARY, docs_per_language=20)
     assert models.languages == ["ab", "xyz"]
-    rows = [*odd_rows(), (100, "xyzzy" * 3000), (101, "12, 34!"), (102, f"{prose(1, 50, 'xyz')} {prose(2, 9000, 'ab')}")]
+    late_majority = f"{prose(1, 50, 'xyz')} {prose(2, 9000, 'ab')}"
+    rows = [*odd_rows(), (100, "xyzzy" * 3000), (101, "12, 34!"), (102, late_majority)]
     found = identify_languages(documents(spark, rows, clashing=True), models).collect()
     readable = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert in_order((row.doc_id, row.lang_pred != "und") for row in found) == in_order(readable)

@@ -19,7 +19,8 @@ def search(spark, rows, **sizes):
 def brute_force(rows):
     weights = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
     for query in (vec_id for vec_id in weights if vec_id % 10 == 0):
-        scores = [(-sum(a * b for a, b in zip(weights[query], weights[other])), other) for other in weights if other != query]
+        others = weights.keys() - {query}
+        scores = [(-sum(a * b for a, b in zip(weights[query], weights[other])), other) for other in others]
         yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:5], 1))
 
 
@@ -48,7 +49,8 @@ def test_nothing_to_find(spark, rows):
 @pytest.mark.parametrize("density", [0.1, 1.0])
 def test_pruning_loses_no_pair_above_its_threshold(density):
     chance = np.random.default_rng(1)
-    block, postings = (chance.integers(-9, 10, shape) * (chance.random(shape) < density) for shape in [(60, 30), (30, 500)])
+    shapes = [(60, 30), (30, 500)]
+    block, postings = (chance.integers(-9, 10, shape) * (chance.random(shape) < density) for shape in shapes)
     thresholds, scores = chance.integers(-50, 900 * density, 60), block @ postings
     query, row = np.nonzero(scores > thresholds[:, None])
     np.testing.assert_array_equal(competitive(block, postings, thresholds), (query, row, scores[query, row]))

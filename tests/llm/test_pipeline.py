@@ -43,7 +43,8 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_goes_on(spark, corpu
     packed = corpus_pipeline.run(spark, corpus, str(tmp_path))
 
     expected = CLEAN | TOXIC | PLANTED
-    for (name, _), gone, changed in zip(stages, [TOXIC, [300, 301], [], [320]], [{}, {}, {311: f"{prose(311, 200)};"}, {}]):
+    effects = [(TOXIC, {}), ([300, 301], {}), ([], {311: f"{prose(311, 200)};"}), ([320], {})]
+    for (name, _), (gone, changed) in zip(stages, effects):
         expected = {doc_id: text for doc_id, text in expected.items() if doc_id not in gone} | changed
         written = spark.read.parquet(f"{tmp_path}/{name}/*").collect()
         assert in_order(written) == in_order((key, text, "en", "made up", len(text)) for key, text in expected.items())

@@ -10,7 +10,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from barflow.llm import queries
-from barflow.llm.bwt import RoundFiles, sort_suffixes
+from barflow.llm.bwt import PassFiles, sort_suffixes
 from barflow.llm.ragged import offsets_of
 from barflow.llm.repeats import RepeatSearch, find_repeats, remove_repeats
 from tests.llm.corpora import CLASHING, documents, in_order, odd_rows, plan_of, prose, table_rows
@@ -37,7 +37,7 @@ def found(docs, search):
 
 
 def build(strings, folder=None):
-    with RoundFiles(folder) as files:
+    with PassFiles(folder) as files:
         return sort_suffixes(np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings))), files)
 
 
@@ -51,7 +51,7 @@ def test_column_wise_construction_equals_sorting_the_suffixes(strings):
     assert built.lcp.tolist() == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes))]
 
 
-def test_rounds_through_files_give_the_same_and_leave_nothing(tmp_path):
+def test_passes_through_files_give_the_same_and_leave_nothing(tmp_path):
     strings = [b"banana", b"bandana", b"ana"]
     for in_files, in_memory in zip(build(strings, str(tmp_path)), build(strings)):
         np.testing.assert_array_equal(in_files, in_memory)
@@ -85,7 +85,7 @@ def test_texts_of_few_letters_that_repeat_in_many_ways(spark, length):
 
 def test_removal_keeps_valid_text_and_other_columns(spark):
     passage = prose(5, 20)
-    rows = [(1, f"é{passage}é"), (2, f"start ©{passage}è end"), (3, passage), (4, None), (5, ""), (6, "own"), (6, "own")]
+    rows = [(1, f"é{passage}é"), (2, f"start ©{passage}è end"), (3, passage), (4, None), (5, ""), *[(6, "own")] * 2]
     docs = documents(spark, rows, clashing=True)
     result = remove_repeats(docs)
     assert result.columns == docs.columns

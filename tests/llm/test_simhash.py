@@ -7,8 +7,9 @@ import xxhash
 
 from barflow.llm import queries
 from barflow.llm.components import component_roots
+from barflow.llm.corpus import splittable
 from barflow.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
-from tests.llm.corpora import documents, in_order, odd_rows, plain_words, prose, table_rows
+from tests.llm.corpora import documents, in_order, odd_rows, plain_words, plan_of, prose, table_rows
 
 ROWS = odd_rows() + [(100 + n, f"{prose(8, 900)} {prose(n, n % 4)}") for n in range(30)]
 
@@ -78,3 +79,17 @@ def test_components_of_long_paths_and_a_hub(spark):
     group = groups_of({node for link in links for node in link}, links)
     roots = component_roots(spark.createDataFrame(links, "a long, b long")).collect()
     assert in_order(roots) == in_order((node, min(nodes)) for node, nodes in group.items() if node != min(nodes))
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as root", "xxhash64(id) as node")
+    joined = rows.join(splittable(rows.groupBy("root").min("node")), "root")
+    assert len(joined.collect()) == 30_000 and "skew=true" in plan_of(joined)

@@ -34,9 +34,11 @@ def test_held_out_accuracy(spark, sample):
 
 def test_held_out_labels_and_languages_change_no_score(spark, sample, tmp_path):
     before = scores_of(spark, sample)
-    labels = [{"doc_id": key, "toxic": toxic ^ before[key].held_out} for key, toxic in table_rows(sample, "labels", "doc_id", "toxic")]
+    labels = table_rows(sample, "labels", "doc_id", "toxic")
+    labels = [{"doc_id": key, "toxic": toxic ^ before[key].held_out} for key, toxic in labels]
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
-    docs = [{"doc_id": key, "text": text, "lang": "xx"} for key, text in table_rows(sample, "documents", "doc_id", "text")]
+    docs = table_rows(sample, "documents", "doc_id", "text")
+    docs = [{"doc_id": key, "text": text, "lang": "xx"} for key, text in docs]
     pq.write_table(pa.Table.from_pylist(docs[::-1]), tmp_path / "documents.parquet")
     assert all(row.score == pytest.approx(before[key].score) for key, row in scores_of(spark, tmp_path).items())
 
@@ -45,11 +47,13 @@ def test_one_word_at_the_end_of_a_very_long_text_is_found_and_odd_rows_stay(spar
     lessons = [(1000 + n, f"{prose(n, 20)} {INSULT * (n % 4 == 0)} {prose(-n, 9)}") for n in range(200)]
     labels = [(key, int(INSULT in text)) for key, text in lessons] + [(1000, 0), (1001, None), (None, 1), (1002, 7)]
     rows = [*odd_rows(), *lessons, (500, f"{prose(77, 30_000)} {INSULT.upper()}!"), (None, INSULT), (5, INSULT)]
-    docs = documents(spark, [(*row, None if n % 2 else "en") for n, row in enumerate(rows)], clashing=True, extra="lang")
+    with_lang = [(*row, None if n % 2 else "en") for n, row in enumerate(rows)]
+    docs = documents(spark, with_lang, clashing=True, extra="lang")
     labels = spark.createDataFrame(labels, LABELS)
     kept = drop_toxic(docs, labels, train_toxicity(docs, labels, max_docs=150))
     assert kept.columns == docs.columns
-    assert in_order(row[:2] for row in kept.collect()) == in_order(row for row in rows if INSULT not in str(row).lower())
+    clean = [row for row in rows if INSULT not in str(row).lower()]
+    assert in_order(row[:2] for row in kept.collect()) == in_order(clean)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
@@ -72,7 +76,8 @@ def test_wider_filters_learn_word_order():
     chance = np.random.default_rng(0)
     labels = chance.integers(0, 2, 900)
     filler = [" ".join(chance.choice(prose(0, 20).split(), 3)) for _ in labels]
-    texts = hash_words(pa.array([f"{words} {['blue red', 'red blue'][label]} {words}" for words, label in zip(filler, labels)]))
+    phrases = ["blue red", "red blue"]
+    texts = hash_words(pa.array([f"{words} {phrases[label]} {words}" for words, label in zip(filler, labels)]))
     model = TextCnn().fit(texts[:800], labels[:800], epochs=20)
     assert np.mean([(model.score(text) > 0.5) == label for text, label in zip(texts[800:], labels[800:])]) > 0.9
 
