@@ -59,17 +59,23 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024, lane_pieces: int = 32_768
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    open_bins: int = 1024,
+    lookahead: int = 2048,
+    lane_pieces: int = 32_768,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps and hold ``capacity`` at most.
 
-    A lane's pieces arrive in the order of their documents, so the result does not depend on how the input is
-    partitioned, and a task that is run again places them the same way. Drop ``ids`` first to get only the plan.
-    No pieces give no sequences.
+    A lane's pieces arrive in loads of about ``lookahead``, each with its longest first, so that short ones
+    are left to fill gaps; each is placed for good when it arrives. That order follows from the pieces alone, so a
+    task that is run again places them the same way. Drop ``ids`` first to get only the plan. No pieces give no rows.
     """
     pieces = materialise(pieces.drop("sequence_id", "offset"))
-    lanes = groups_for(pieces.count(), lane_pieces)
-    first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(lanes)), _LANE_SHIFT)
+    count = pieces.count()
+    lanes = groups_for(count, lane_pieces)
+    load = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups_for(count, lookahead, lanes)))
+    first_id = F.shiftleft(load % lanes, _LANE_SHIFT)
     arrivals = pieces.withColumn("sequence_id", first_id).repartition(lanes, "sequence_id")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +89,7 @@ def place_pieces(
             batch = batch.drop_columns("sequence_id")
             yield batch.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
 
-    arrivals = arrivals.sortWithinPartitions("sequence_id", "doc_id", "piece", "ids_crc32", "length", "start")
+    arrivals = arrivals.sortWithinPartitions("sequence_id", load, F.desc("length"), "doc_id", "start", "ids_crc32")
     return in_small_batches(arrivals).mapInArrow(place, StructType([*pieces.schema.fields, *_PLACE]))
 
 

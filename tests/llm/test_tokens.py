@@ -59,7 +59,8 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     definition = json.loads(Path(vocabulary_file(BYTES)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     definition, text = json.dumps(definition), "One, two.\nThree"
-    assert Encoder(definition, 0).encode(pa.array([text]))[0][:-1].tolist() == Tokenizer.from_str(definition).encode(text).ids
+    ids, _ = Encoder(definition, 0).encode(pa.array([text]))
+    assert ids[:-1].tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
 @examples(deadline=None, database=None)
@@ -83,7 +84,8 @@ def test_rules_nest_until_repeats_are_small(distinct):
 
 
 def test_stored_sample_equals_the_tokenizer(spark, sample):
-    rows = [(doc_id, plain_ids(WORDS, text, 1)) for doc_id, text in sorted(table_rows(sample, "documents", "doc_id", "text"))]
+    docs = sorted(table_rows(sample, "documents", "doc_id", "text"))
+    rows = [(doc_id, plain_ids(WORDS, text, 1)) for doc_id, text in docs]
     starts = accumulate((len(ids) for _, ids in rows), initial=0)
     expected = [(doc_id, start, len(ids), checksum(ids)) for (doc_id, ids), start in zip(rows, starts)]
     assert in_order(queries.stored_tokens(spark, sample).collect()) == in_order(expected)
@@ -123,13 +125,13 @@ def test_sample_is_packed_tightly_without_gaps(spark, sample):
     expected = expected_pieces(table_rows(sample, "documents", "doc_id", "text"), 2048)
     assert in_order(row[:5] for row in placed) == in_order(expected)
     sizes = sequence_sizes(placed)
-    assert max(sizes) <= 2048 and len(sizes) <= 1.02 * sum(sizes) / 2048
+    assert max(sizes) <= 2048 and len(sizes) <= 1.005 * sum(sizes) / 2048
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_sequences_hold_every_piece_at_its_offset(spark, rows):
     pieces = cut_pieces(documents(spark, rows, clashing=True), vocabulary_file(BYTES), end_id=0, capacity=100)
-    placed = place_pieces(pieces, capacity=100, open_bins=2, lane_pieces=300)
+    placed = place_pieces(pieces, capacity=100, open_bins=2, lookahead=20, lane_pieces=300)
     places = placed.collect()
     assert in_order(row[:5] for row in places) == in_order(expected_pieces(rows, 100))
     assert max(sequence_sizes(places), default=0) <= 100
