@@ -9,8 +9,9 @@ from barflow.session import materialise
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Words of lower-cased text: runs of a-z, digits and non-ASCII characters, or runs of anything but ASCII white space.
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# Java tries the ranges of a class in order, so the commonest comes first.
+ALPHANUMERIC_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+SPACED_WORD = r"[\x21-\x{10FFFF}\x00-\x08\x0E-\x1F]+"
 
 # Spark ends a batch with the row that passes this size, so a batch of ordinary texts stays under 4 MiB.
 _ARROW_BATCH_BYTES = 15 << 18
