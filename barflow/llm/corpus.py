@@ -1,5 +1,8 @@
 """Reading a corpus, and the column formulas that several operators share."""
 
+import pickle
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,10 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHANUMERIC_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 SPACED_WORD = r"[\x21-\x{10FFFF}\x00-\x08\x0E-\x1F]+"
 
+# A step with more groups than this gives each of its tasks several, one after another.
+MAX_TASKS = 100_000
+_PARTITIONS_PER_GROUP = 3
+
 # Spark ends a batch with the row that passes this size, so a batch of ordinary texts stays under 4 MiB.
 _ARROW_BATCH_BYTES = 15 << 18
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -42,6 +49,19 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, since executors need not have this package installed."""
+    return spark.sparkContext.broadcast(_WithClass(value))
+
+
+class _WithClass:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
@@ -51,6 +71,11 @@ def groups_for(total: int, per_group: int, at_least: int = 1) -> int:
     return max(at_least, -(-total // per_group))
 
 
+def tasks_for(groups: int) -> int:
+    """Partitions for groups that are dealt out by hash: spare ones, so that few groups have to share a task."""
+    return min(_PARTITIONS_PER_GROUP * max(groups, 1), MAX_TASKS)
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import cores, in_small_batches, texts, whole_text
+from barflow.llm.corpus import cores, in_small_batches, share, texts, whole_text
 from barflow.llm.lattice import Vocabulary, expected_counts, word_scores
 from barflow.llm.ragged import binary_column, flat_bytes, portions, ranges, small_batches
 from barflow.session import materialise
@@ -73,7 +73,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     if not models.languages:
         return texts(docs).select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = share(docs.sparkSession, models)
     names = pa.array([*models.languages, UNDETERMINED])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _reestimate(counts: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray) -> np.ndarray:
     """One step of expectation maximisation: tasks give expected piece counts, and their sums the new probabilities."""
-    shared = counts.sparkSession.sparkContext.broadcast((vocabulary, log_probs.T.copy()))
+    shared = share(counts.sparkSession, (vocabulary, log_probs.T.copy()))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, models = shared.value

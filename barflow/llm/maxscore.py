@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import cores, groups_for
+from barflow.llm.corpus import cores, groups_for, tasks_for
 from barflow.session import materialise
 
 _QUERIES_AT_ONCE = 128
@@ -51,7 +51,7 @@ def top_k(
         home = F.pmod(F.hash("vec_id"), F.lit(own_count)).alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other)
         rows = rows.select("vec_id", "weights", home, copies)
-        return rows.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+        return rows.repartition(tasks_for(shards * blocks), "shard", "block").groupBy("shard", "block")
 
     pairs = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(vectors, "shard", shards, "block", blocks))
     found = pairs.applyInArrow(lambda block, shard: _search(block, shard, k), "query_id long, vec_id long, score long")

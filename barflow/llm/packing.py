@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from barflow.llm.corpus import groups_for, in_small_batches, texts
+from barflow.llm.corpus import groups_for, in_small_batches, tasks_for, texts
 from barflow.llm.ragged import binary_column, offsets_of, ranges, small_batches
 from barflow.llm.tokens import BATCH_BYTES, share_encoder
 from barflow.session import materialise
@@ -76,7 +76,7 @@ def place_pieces(
     lanes = groups_for(count, lane_pieces)
     load = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups_for(count, lookahead, lanes)))
     first_id = F.shiftleft(load % lanes, _LANE_SHIFT)
-    arrivals = pieces.withColumn("sequence_id", first_id).repartition(lanes, "sequence_id")
+    arrivals = pieces.withColumn("sequence_id", first_id).repartition(tasks_for(lanes), "sequence_id")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None

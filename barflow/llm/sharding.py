@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.llm.corpus import text_size, whole_text
+from barflow.llm.corpus import tasks_for, text_size, whole_text
 from barflow.operators.frames import summarise, union_all
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialise
@@ -78,7 +78,7 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     """Write one Parquet file per shard, sorted by id, then their ``directory``, and return the rows as read back."""
     shards = plan_shards(docs, max_bytes)
     rows = assign_shards(docs, shards)
-    ordered = rows.repartition(max(shards.count(), 1), "shard").sortWithinPartitions("shard", "doc_id")
+    ordered = rows.repartition(tasks_for(shards.count()), "shard").sortWithinPartitions("shard", "doc_id")
     ordered.write.partitionBy("shard").parquet(f"{path}/documents")
     shards.write.parquet(f"{path}/directory")
     return read_shards(docs.sparkSession, path, rows.schema)

@@ -11,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from barflow.llm.corpus import share
 from barflow.llm.ragged import binary_column, flat_bytes, offsets_of, ranges, text_portions
 
 # Ids in binary columns are little-endian unsigned 32-bit integers.
@@ -29,7 +30,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 def share_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
     """An ``Encoder`` for the executors, which need not see the file. A worker keeps its copy from task to task."""
-    return spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
+    return share(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
 
 
 class Encoder:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import in_small_batches, row_key, text_size, texts, without
+from barflow.llm.corpus import in_small_batches, row_key, share, text_size, texts, without
 from barflow.llm.ragged import release_memory, text_portions
 from barflow.llm.text_cnn import TextCnn, hash_words
 from barflow.operators.skew import broadcast_if_small
@@ -46,7 +46,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     Null text scores as empty text. Null and repeated ids pass through, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

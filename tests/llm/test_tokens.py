@@ -1,5 +1,7 @@
 import json
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -18,7 +20,7 @@ from barflow.llm import queries
 from barflow.llm.grammar import Grammar, compress
 from barflow.llm.packing import OpenBins, assemble_sequences, cut_pieces, place_pieces
 from barflow.llm.token_store import read_range, read_tokens, write_tokens
-from barflow.llm.tokens import Encoder, vocabulary_file
+from barflow.llm.tokens import Encoder, share_encoder, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, odd_rows, table_rows
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -63,6 +65,12 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     assert ids[:-1].tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
+def test_a_shared_encoder_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = share_encoder(spark, vocabulary_file(BYTES), end_id=5)
+    script = f"import pickle, sys; sys.modules['barflow'] = None; pickle.load(open({shared._path!r}, 'rb')).encode"
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True)
+
+
 @examples(deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 1, 2, 70_000]), min_size=1, max_size=60), st.integers(1, 40), st.data())
 def test_grammar_round_trip_and_random_access(ids, copies, data):
