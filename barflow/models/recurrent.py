@@ -35,6 +35,8 @@ _ERRORS = "network int, windows bigint, errors array<double>"
 _CHUNKS = f"{_ERRORS}, chunk int, weights array<float>"
 # All shares' copies of one chunk hold about this many numbers together.
 _AVERAGED_AT_ONCE = 4_000_000
+# Spare partitions, so that two long tasks seldom hash to the same one.
+_PARTITIONS_PER_TASK = 3
 
 _TRAIN, _TEST = 0, 1
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
@@ -100,8 +102,9 @@ class Search:
             symbols = derive(self.histories, share=f"pmod(hash(symbol), {shares})")
             symbols = derive(symbols, network=f"explode({literal(active)})")
             copies = derive(weights.where(one_of("network", active)), share=f"explode(sequence(0, {shares - 1}))")
+            keys = ("network", "share")
             left, right = (
-                side.repartition(len(active) * shares, "network", "share").groupBy("network", "share")
+                side.repartition(_PARTITIONS_PER_TASK * len(active) * shares, *keys).groupBy(*keys)
                 for side in (symbols, copies)
             )
             task = partial(work, self.networks, self.training)

@@ -45,7 +45,8 @@ class StoredTable:
 
     ``initial`` gives the rows that the table starts with; they are copied in by the first update.
     Without ``schema`` the table takes the columns of whatever is written to it. ``partition`` is the
-    formula of a row's part, an integer that is the same for all rows with one key.
+    formula of a row's part, an integer that is the same for all rows with one key. The column names ``commit``
+    and ``part`` are taken by the layout.
     """
 
     def __init__(
