@@ -6,6 +6,7 @@ texts with that word, and with its stem, were positive. A training text sees the
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,21 @@ def hash_words(texts: pa.Array) -> list[np.ndarray]:
     return np.split(np.stack([whole, stems], axis=1), np.searchsorted(starts, offsets[1:]))[:-1]
 
 
+class _Example(NamedTuple):
+    hashes: np.ndarray
+    label: int
+    # What this text added to the count behind each of its hashes.
+    own: np.ndarray
+
+
+def _example(hashes: np.ndarray, label: int) -> _Example:
+    """A text counts once for a word, and for a stem once per different word, since a family says more than one."""
+    stems, family = np.unique(hashes[np.unique(hashes[:, 0], return_index=True)[1], 1], return_counts=True)
+    own = np.ones(hashes.shape, np.uint8)
+    own[:, 1] = family[np.searchsorted(stems, hashes[:, 1])].clip(max=np.iinfo(own.dtype).max)
+    return _Example(hashes, label, own)
+
+
 class TextCnn:
     """Embeddings, filters of several widths, the maximum of each over the whole text, and a logistic output."""
 
@@ -60,7 +76,7 @@ class TextCnn:
         self.output = np.zeros(len(widths), np.float32)
         self.intercept = np.zeros(1, np.float32)
         self.embeddings = self._random.normal(0, 0.01, (1 << _EMBEDDING_BITS, _LEARNED_CHANNELS)).astype(np.float32)
-        # A count-min sketch of the negative and of the positive texts that hold each hash.
+        # A count-min sketch of how often negative and positive texts held each hash.
         self.counters = np.zeros((1 << _COUNTER_BITS, 2), np.uint16)
         self.share = 0.0
 
@@ -75,16 +91,18 @@ class TextCnn:
         self.share = float(labels.mean()) if len(labels) else 0.0
         if self.share in (0.0, 1.0):
             return self
-        for hashes, label in zip(texts, labels):
-            slots = np.concatenate(self._slots(hashes)).ravel()
-            self.counters[slots, label] = np.minimum(self.counters[slots, label], np.iinfo(np.uint16).max - 1) + 1
+        examples = list(map(_example, texts, labels))
+        for hashes, label, own in examples:
+            for slots in self._slots(hashes):
+                room = np.iinfo(self.counters.dtype).max - self.counters[slots, label]
+                self.counters[slots, label] += np.minimum(own, room)
         self.intercept[:] = np.log(self.share / (1 - self.share))
         weights = [self.filters, self.biases, self.output, self.intercept]
         moments = [np.zeros((2, *each.shape)) for each in weights]
         steps = max(_LEAST_STEPS, epochs * len(texts) // _BATCH)
         order = np.concatenate([self._random.permutation(len(texts)) for _ in range(steps * _BATCH // len(texts) + 1)])
         for step, batch in enumerate(order[: steps * _BATCH].reshape(steps, _BATCH), 1):
-            gradients = zip(*(self._learn_from(texts[row], labels[row]) for row in batch))
+            gradients = zip(*(self._learn_from(examples[row]) for row in batch))
             rate = _RATE * min(1.0, 2 * (1 - step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for values, (mean, square), gradient in zip(weights, moments, (sum(each) / _BATCH for each in gradients)):
                 mean += 0.1 * (gradient - mean)
@@ -92,9 +110,10 @@ class TextCnn:
                 values -= rate * mean / (np.sqrt(square) + 1e-8)
         return self
 
-    def _learn_from(self, hashes: np.ndarray, label: int) -> list[np.ndarray]:
+    def _learn_from(self, example: _Example) -> list[np.ndarray]:
         """Move the embeddings under each filter's best place, and return the gradients of the other weights."""
-        pooled, places, windows = self._pool(hashes, label)
+        hashes, label, _ = example
+        pooled, places, windows = self._pool(hashes, example)
         error = self._probability(pooled) - label
         per_filter = error * self.output * (pooled > 0)
         words = places[:, None] + np.arange(max(FILTER_WIDTHS))
@@ -107,15 +126,18 @@ class TextCnn:
     def _probability(self, pooled: np.ndarray) -> float:
         return float(0.5 + 0.5 * np.tanh(0.5 * float(pooled @ self.output + self.intercept[0])))
 
-    def _pool(self, hashes: np.ndarray, own_label: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _pool(self, hashes: np.ndarray, example: _Example | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each filter's highest response above zero, with the place and the inputs that gave it."""
         each, width = np.arange(len(self.filters)), max(FILTER_WIDTHS)
         pooled, places, inputs = np.zeros_like(self.biases), np.zeros_like(each), np.zeros_like(self.filters)
         for begin in range(0, max(len(hashes), 1), _STRETCH_WORDS):
-            stretch = hashes[begin : begin + _STRETCH_WORDS + width - 1]
+            span = slice(begin, begin + _STRETCH_WORDS + width - 1)
+            stretch, seen = hashes[span], self._counts(hashes[span])
+            if example:
+                seen[..., example.label] -= example.own[span]
             count = min(max(len(stretch), 1), _STRETCH_WORDS)
             channels = np.zeros((count + width - 1, _CHANNELS), np.float32)
-            channels[: len(stretch), :_FIXED_CHANNELS] = self._evidence(stretch, own_label)
+            channels[: len(stretch), :_FIXED_CHANNELS] = self._evidence(seen)
             channels[: len(stretch), _FIXED_CHANNELS:] = self.embeddings.take(self._rows(stretch), axis=0)
             windows = np.ndarray((count, width * _CHANNELS), np.float32, channels, strides=channels.strides).copy()
             responses = self.filters @ windows.T
@@ -126,11 +148,11 @@ class TextCnn:
             inputs[better] = windows[best[better]]
         return pooled, places, inputs
 
-    def _evidence(self, hashes: np.ndarray, own_label: int | None) -> np.ndarray:
+    def _counts(self, hashes: np.ndarray) -> np.ndarray:
+        return np.minimum(*(self.counters.take(slots, axis=0) for slots in self._slots(hashes))).astype(np.float32)
+
+    def _evidence(self, counts: np.ndarray) -> np.ndarray:
         """By how much each word's, and each stem's, share of positive texts exceeds the overall share."""
-        counts = np.minimum(*(self.counters.take(slots, axis=0) for slots in self._slots(hashes))).astype(np.float32)
-        if own_label is not None:
-            counts[..., own_label] -= 1
         share = (counts[..., 1] + _PRIOR_TEXTS * self.share) / (counts[..., 0] + counts[..., 1] + _PRIOR_TEXTS)
         return np.maximum(share - self.share, 0)
 

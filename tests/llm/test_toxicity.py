@@ -72,6 +72,14 @@ def test_each_language_gets_its_own_threshold(spark):
     assert dict(calibrate(scores, labels).collect()) == {"low": 0.12, "high": 0.56, "wide": 0.3}
 
 
+def test_unseen_words_are_judged_by_their_stem():
+    labels = np.arange(260) % 5 == 0
+    families = [" ".join(INSULT + ending for ending in prose(n, 3 * label).split()) for n, label in enumerate(labels)]
+    texts = hash_words(pa.array([f"{prose(1000 + n, 50)} {family}" for n, family in enumerate(families)]))
+    model = TextCnn().fit(texts[:200], labels[:200].astype(int), epochs=3)
+    assert [model.score(text) > 0.3 for text in texts[200:]] == labels[200:].tolist()
+
+
 def test_wider_filters_learn_word_order():
     chance = np.random.default_rng(0)
     labels = chance.integers(0, 2, 900)
