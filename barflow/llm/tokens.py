@@ -53,6 +53,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the offsets of each text's ids. Null is empty."""
         if self._tokenizer is None:
+            # A task has one core, and each further thread would keep a cache and a heap of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self.definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
