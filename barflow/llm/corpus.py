@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialise
 
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-# Words of lower-cased text: runs of a-z, digits and non-ASCII characters, or runs of anything but ASCII white space.
+_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Java tries the ranges of a class in order, so the commonest comes first.
-ALPHANUMERIC_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
-SPACED_WORD = r"[\x21-\x{10FFFF}\x00-\x08\x0E-\x1F]+"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # A step with more groups than this gives each of its tasks several, one after another.
 MAX_TASKS = 100_000
@@ -108,12 +105,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keyed(docs).join(broadcast_if_small(materialise(rejected.select("key"))), "key", "left_anti").select("row.*")
 
 
-def words(pattern: str) -> Column:
-    """The matches of ``pattern`` in the text, once A-Z, and no other letters, are lower-cased."""
+def words() -> Column:
+    """The text's runs of a-z, digits and non-ASCII characters, once A-Z, and no other letters, are lower-cased."""
     text = whole_text()
     # lower() is several times faster, but right only where there is nothing outside ASCII for it to change.
     lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text))
-    return F.regexp_extract_all(lowered.otherwise(F.translate(text, UPPER_CASE, UPPER_CASE.lower())), F.lit(pattern), 0)
+    lowered = lowered.otherwise(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def select_once(rows: DataFrame, *kept: str, **costly: Column) -> DataFrame:

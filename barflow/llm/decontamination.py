@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import ALPHANUMERIC_WORD, row_key, select_once, without, words
+from barflow.llm.corpus import row_key, select_once, without, words
 from barflow.session import materialise
 
 WINDOW_WORDS = 10
@@ -52,12 +52,12 @@ def drop_contaminated(
 
 
 def _worded(docs: DataFrame) -> DataFrame:
-    return select_once(docs, key=row_key(), words=words(ALPHANUMERIC_WORD))
+    return select_once(docs, key=row_key(), words=words())
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of an ``item_id`` and one of its windows, as words joined by spaces."""
-    items = select_once(benchmark, item_id=F.col("item_id").cast("string"), words=words(ALPHANUMERIC_WORD))
+    items = select_once(benchmark, item_id=F.col("item_id").cast("string"), words=words())
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
     items = items.where(F.size("words") > 0).withColumn("start", starts)
     window = F.array_join(F.slice("words", F.col("start"), window_words), " ")

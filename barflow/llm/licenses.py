@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import ALPHANUMERIC_WORD, select_once, texts, words
+from barflow.llm.corpus import select_once, texts, words
 from barflow.llm.license_rules import RULES, Rule
 
 _RULE = "rule int, label string, keyword string, pattern string, priority int, confidence double, base boolean"
@@ -56,7 +56,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     keywords = F.split(F.lit(" ".join(sorted({rule.keyword for rule in rules}))), " ")
     gated = F.size("keywords") > 0
 
-    rows = select_once(texts(docs), "doc_id", words=words(ALPHANUMERIC_WORD))
+    rows = select_once(texts(docs), "doc_id", words=words())
     rows = select_once(rows, "doc_id", "words", keywords=F.array_intersect("words", keywords))
     line = F.when(gated, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
     rows = select_once(rows, "doc_id", "keywords", n_words=F.size("words").cast("long"), line=line)

@@ -9,28 +9,19 @@ One index of everything would have just 2,048 lists, each growing with the corpu
 shares a cell. Equal fingerprints count once, and a crowded cell is divided again by further positions.
 """
 
+import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from barflow.llm.components import component_roots
-from barflow.llm.corpus import (
-    SPACED_WORD,
-    cores,
-    groups_for,
-    in_small_batches,
-    keyed,
-    row_key,
-    select_once,
-    splittable,
-    words,
-)
-from barflow.llm.ragged import offsets_of, portions, ranges, run_bounds
+from barflow.llm.corpus import cores, groups_for, in_small_batches, keyed, row_key, splittable, whole_text
+from barflow.llm.ragged import portions, ranges, run_bounds
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialise
 
@@ -41,18 +32,34 @@ CELL_SIZE = 1024
 _POSITIONS = range(8)
 _TASK_ENTRIES = 250_000
 _PAIRS_AT_ONCE = 1 << 20
-_HASHES_AT_ONCE = 1 << 17
+_SEED = 42
+# A long text is split into words about a megabyte at a time.
+_STRETCH = re.compile(rb".{1,1000000}\S*", re.DOTALL)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each row's ``key`` and 64-bit ``fingerprint``: the bits that are set in over half of its shingles' XXH64."""
-    hashes = f"""
-        if(size(words) = 0, array(), transform(
-            sequence(0, greatest(size(words) - {shingle_words:d}, 0)),
-            i -> xxhash64(concat_ws(' ', {", ".join(f"get(words, i + {n})" for n in range(shingle_words))}))))
-    """
-    rows = select_once(in_small_batches(docs), key=row_key(), words=words(SPACED_WORD))
-    return rows.select("key", F.arrow_udf(_majority_bits, "long")(F.expr(hashes)).alias("fingerprint"))
+    """Each row's ``key``, and its ``fingerprint`` as a signed 64-bit integer."""
+
+    @F.arrow_udf("long")
+    def simhash(batch: pa.Array) -> pa.Array:
+        return pa.array(np.fromiter((fingerprint(text, shingle_words) for text in batch.to_pylist()), "u8").view("i8"))
+
+    value = simhash(whole_text().cast("binary"))
+    return in_small_batches(docs).select(row_key().alias("key"), value.alias("fingerprint"))
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The bits set in over half of the XXH64 of a text's shingles. Case and white space count only within ASCII."""
+    votes, count, words = np.zeros(64, np.int64), 0, []
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        shingles = map(b" ".join, zip(*(words[start:] for start in range(shingle_words))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count, words = count + len(hashes), words[len(hashes) :]
+    if words and not count:
+        return xxh64_intdigest(b" ".join(words), _SEED)
+    return int.from_bytes(np.packbits(2 * votes > count), "little")
 
 
 def find_near_duplicates(
@@ -114,21 +121,6 @@ def _mask(positions: list[int] | tuple[int, ...]) -> int:
     return int.from_bytes(bytes(255 * (position in positions) for position in _POSITIONS), "little", signed=True)
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    """Count the values of each byte of a row's hashes; a product with the bits of all 256 values gives the votes."""
-    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
-    sizes = pc.list_value_length(hashes).to_numpy()
-    offsets, values = offsets_of(sizes), hashes.flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-    result = np.zeros((len(sizes), 8), np.uint8)
-    for rows in portions(sizes + 256, _HASHES_AT_ONCE):
-        origin = np.repeat(256 * np.arange(len(sizes[rows])), sizes[rows])
-        for position in _POSITIONS:
-            column = values[offsets[rows.start] : offsets[rows.stop], position]
-            votes = np.bincount(origin + column, minlength=256 * len(sizes[rows])).reshape(-1, 256) @ bits
-            result[rows, position] = np.packbits(2 * votes > sizes[rows, None])
-    return pa.array(result.view(np.int64).ravel())
-
-
 def _link_cells(entries: pa.Table, max_distance: int) -> pa.Table:
     """Index a task's cells, and link each fingerprint to just one other of those that it is connected with."""
     masks = entries["mask"].to_numpy()

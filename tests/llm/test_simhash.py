@@ -8,7 +8,7 @@ import xxhash
 from barflow.llm import queries
 from barflow.llm.components import component_roots
 from barflow.llm.corpus import splittable
-from barflow.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
+from barflow.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint, link_fingerprints
 from tests.llm.corpora import documents, in_order, odd_rows, plain_words, plan_of, prose, table_rows
 
 ROWS = odd_rows() + [(100 + n, f"{prose(8, 900)} {prose(n, n % 4)}") for n in range(30)]
@@ -42,6 +42,11 @@ def brute_force(rows):
         yield doc_id, value, min(reached, default=None)
 
 
+def test_shingles_run_across_the_stretches_of_a_very_long_text():
+    text = f"One {'x' * 1_200_000} two{' ' * 2_500_000}three four\x1cfive"
+    assert fingerprint(text.encode()) == plain_fingerprint(text)
+
+
 def test_sample_equals_brute_force(spark, sample):
     expected = brute_force(table_rows(sample, "documents", "doc_id", "text"))
     found = queries.near_duplicates(spark, sample).collect()
