@@ -92,7 +92,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A join key that is never null and that tells apart different texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest"))
+    # This is the type that it has when read back from a file, so a join need not cast it and shuffle again.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, digest: long>")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

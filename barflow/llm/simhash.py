@@ -80,8 +80,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of ``find_near_duplicates``, exactly one whole row: that with the smallest id."""
     _, firsts = _components(docs, shingle_words, max_distance)
-    kept = keyed(docs).join(firsts.select(F.col("first").alias("key")).distinct(), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    keys = firsts.select(F.col("first").alias("key")).distinct()
+    # Repeated rows are merged first, and the join then finds the rest already partitioned by key.
+    return keyed(docs).dropDuplicates(["key"]).join(keys, "key").select("row.*")
 
 
 def link_fingerprints(values: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE) -> DataFrame:
