@@ -19,7 +19,10 @@ ID_TYPE = "<u4"
 BATCH_BYTES = 4 << 20
 
 _REMEMBERED_WORDS = 1_500_000
-_CALL_BYTES = 64 << 10
+_CALL_BYTES = 16 << 10
+_WORDS_PER_TEXT = 64
+# Stands between words that are encoded in one call. No word holds it, as texts are cut at such a space.
+_SEPARATOR = "\ue000 \ue001"
 _PROBE = "It's a  test, isn't it?!\nYes.\n\n  Two   spaces;\ttab   été, 12.5% <b>x</b> \n 'll é END \n"
 
 
@@ -45,6 +48,7 @@ class Encoder:
         self.end_id = end_id
         self.remembered_words = remembered_words
         self._tokenizer = None
+        self._separator = None
         self._by_word = False
         self._words = pa.array([], pa.binary())
         self._ids = np.zeros(0, ID_TYPE)
@@ -55,14 +59,30 @@ class Encoder:
         if self._tokenizer is None:
             # A task has one core, and each further thread would keep a cache and a heap of its own.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            probe = pa.array([_PROBE])
-            self._by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
+            self._tokenizer, probe = self._load(), pa.array([_PROBE])
+            expected, _ = self._encode_whole(probe)
+            self._tokenizer.add_special_tokens([_SEPARATOR])
+            self._separator = self._tokenizer.token_to_id(_SEPARATOR)
+            self._by_word = np.array_equal(self._encode_by_word(probe)[0], expected)
+            if not self._by_word:
+                self._tokenizer = self._load()
         ids, offsets = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def _load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_whole`` for short texts, many of which share the fixed cost of one."""
+        marked = pc.binary_join_element_wise(words, b"", _SEPARATOR.encode())
+        data, offsets = flat_bytes(marked)
+        ids, _ = self._encode_whole(binary_column(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1])))
+        ends = np.flatnonzero(ids == self._separator)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, ID_TYPE)], []
         for rows in text_portions(texts, _CALL_BYTES):
@@ -95,7 +115,7 @@ class Encoder:
         entries[wanted[known]] = known
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
-        ids, offsets = self._encode_whole(words.take(new))
+        ids, offsets = self._encode_words(words.take(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
         self._ids = np.concatenate([self._ids, ids])

@@ -24,7 +24,7 @@ from barflow.llm.tokens import Encoder, share_encoder, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, odd_rows, table_rows
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aZs1.,'!Σé́😀 \n\t\r\x1c\x85   　あ", "  ", "'ll", "<|endoftext|>", " the"]
+FRAGMENTS = [*"aZs1.,'!Σé́😀 \n\t\r\x1c\x85   　あ", "  ", "'ll", "<|endoftext|>", " the", "\ue000", " \ue001"]
 
 
 @cache
