@@ -3,6 +3,9 @@
 Max pooling passes a gradient to just one place per filter, so a network that starts from nothing rarely finds
 the few words that matter in a long text. Each word therefore also has two fixed channels: how often training
 texts with that word, and with its stem, were positive. A training text sees them without its own label.
+
+One maximum cannot tell a chance hit from several, so each filter keeps its few highest responses (k-max pooling;
+Kalchbrenner et al., 2014).
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,7 @@ from barflow.llm.ragged import flat_bytes, offsets_of, ranges, scramble
 FILTER_WIDTHS = (1, 2, 3)
 
 _FILTERS_PER_WIDTH = 8
+_PEAKS = 3
 _LEARNED_CHANNELS, _FIXED_CHANNELS = 6, 2
 _CHANNELS = _LEARNED_CHANNELS + _FIXED_CHANNELS
 _EMBEDDING_BITS, _COUNTER_BITS = 17, 22
@@ -48,32 +52,35 @@ def hash_words(texts: pa.Array) -> list[np.ndarray]:
     return np.split(np.stack([whole, stems], axis=1), np.searchsorted(starts, offsets[1:]))[:-1]
 
 
-class _Example(NamedTuple):
-    hashes: np.ndarray
-    label: int
-    # What this text added to the count behind each of its hashes.
-    own: np.ndarray
+class _Peaks(NamedTuple):
+    """A row per filter with its highest responses, cut off below at zero, and the places and inputs that gave them."""
+
+    heights: np.ndarray
+    places: np.ndarray
+    inputs: np.ndarray
 
 
-def _example(hashes: np.ndarray, label: int) -> _Example:
+def _own_counts(hashes: np.ndarray) -> np.ndarray:
     """A text counts once for a word, and for a stem once per different word, since a family says more than one."""
     stems, family = np.unique(hashes[np.unique(hashes[:, 0], return_index=True)[1], 1], return_counts=True)
     own = np.ones(hashes.shape, np.uint8)
     own[:, 1] = family[np.searchsorted(stems, hashes[:, 1])].clip(max=np.iinfo(own.dtype).max)
-    return _Example(hashes, label, own)
+    return own
 
 
 class TextCnn:
-    """Embeddings, filters of several widths, the maximum of each over the whole text, and a logistic output."""
+    """Embeddings, filters of several widths, the maxima of each over the whole text, and a logistic output."""
 
     def __init__(self, seed: int = 0):
         self._random = np.random.default_rng(seed)
         widths = np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH)
         # All filters are stored at the greatest width, with the weights beyond their own held at zero.
         self._used = np.arange(max(FILTER_WIDTHS) * _CHANNELS) < widths[:, None] * _CHANNELS
+        # The shifts at which a filter's windows share a word, which must not count for two peaks.
+        self._overlaps = np.array([np.arange(1 - widths.max(), widths.max()).clip(1 - own, own - 1) for own in widths])
         self.filters = (self._random.normal(0, 0.3, self._used.shape) * self._used).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
-        self.output = np.zeros(len(widths), np.float32)
+        self.output = np.zeros((len(widths), _PEAKS), np.float32)
         self.intercept = np.zeros(1, np.float32)
         self.embeddings = self._random.normal(0, 0.01, (1 << _EMBEDDING_BITS, _LEARNED_CHANNELS)).astype(np.float32)
         # A count-min sketch of how often negative and positive texts held each hash.
@@ -84,25 +91,21 @@ class TextCnn:
         """The probability that a text is positive; just the share of positives if training saw only one kind."""
         if self.share in (0.0, 1.0):
             return self.share
-        return self._probability(self._pool(hashes)[0])
+        return self._probability(self._pool(hashes, self._evidence(self._counts(hashes))).heights)
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int) -> "TextCnn":
         """Minimise the log loss, with Adam for the filters and plain steps for the embeddings that were used."""
         self.share = float(labels.mean()) if len(labels) else 0.0
         if self.share in (0.0, 1.0):
             return self
-        examples = list(map(_example, texts, labels))
-        for hashes, label, own in examples:
-            for slots in self._slots(hashes):
-                room = np.iinfo(self.counters.dtype).max - self.counters[slots, label]
-                self.counters[slots, label] += np.minimum(own, room)
+        evidence = self._count_labels(texts, labels)
         self.intercept[:] = np.log(self.share / (1 - self.share))
         weights = [self.filters, self.biases, self.output, self.intercept]
         moments = [np.zeros((2, *each.shape)) for each in weights]
         steps = max(_LEAST_STEPS, epochs * len(texts) // _BATCH)
         order = np.concatenate([self._random.permutation(len(texts)) for _ in range(steps * _BATCH // len(texts) + 1)])
         for step, batch in enumerate(order[: steps * _BATCH].reshape(steps, _BATCH), 1):
-            gradients = zip(*(self._learn_from(examples[row]) for row in batch))
+            gradients = zip(*(self._learn_from(texts[row], evidence[row], int(labels[row])) for row in batch))
             rate = _RATE * min(1.0, 2 * (1 - step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for values, (mean, square), gradient in zip(weights, moments, (sum(each) / _BATCH for each in gradients)):
                 mean += 0.1 * (gradient - mean)
@@ -110,43 +113,64 @@ class TextCnn:
                 values -= rate * mean / (np.sqrt(square) + 1e-8)
         return self
 
-    def _learn_from(self, example: _Example) -> list[np.ndarray]:
-        """Move the embeddings under each filter's best place, and return the gradients of the other weights."""
-        hashes, label, _ = example
-        pooled, places, windows = self._pool(hashes, example)
+    def _count_labels(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
+        """Fill the counters, and return each text's fixed channels as they would be without that text."""
+        for hashes, label in zip(texts, labels):
+            own = _own_counts(hashes)
+            for slots in self._slots(hashes):
+                room = np.iinfo(self.counters.dtype).max - self.counters[slots, label]
+                self.counters[slots, label] += np.minimum(own, room)
+        evidence = []
+        for hashes, label in zip(texts, labels):
+            seen = self._counts(hashes)
+            seen[..., label] -= _own_counts(hashes)
+            evidence.append(self._evidence(seen).astype(np.float16))
+        return evidence
+
+    def _learn_from(self, hashes: np.ndarray, evidence: np.ndarray, label: int) -> list[np.ndarray]:
+        """Move the embeddings under each filter's best places, and return the gradients of the other weights."""
+        pooled, places, windows = self._pool(hashes, evidence)
         error = self._probability(pooled) - label
-        per_filter = error * self.output * (pooled > 0)
-        words = places[:, None] + np.arange(max(FILTER_WIDTHS))
+        per_peak = error * self.output * (pooled > 0)
+        words = places[..., None] + np.arange(max(FILTER_WIDTHS))
         inside = words < len(hashes)
-        inputs = (per_filter[:, None] * self.filters).reshape(*words.shape, _CHANNELS)[inside]
+        inputs = (per_peak[..., None] * self.filters[:, None]).reshape(*words.shape, _CHANNELS)[inside]
         steps = _EMBEDDING_RATE / _BATCH * inputs[:, _FIXED_CHANNELS:]
-        np.subtract.at(self.embeddings, self._rows(hashes[words[inside]]), steps)
-        return [per_filter[:, None] * windows * self._used, per_filter, error * pooled, np.array([error])]
+        rows = self._rows(hashes.take(words[inside], axis=0))
+        cells = _LEARNED_CHANNELS * rows[:, None] + np.arange(_LEARNED_CHANNELS)
+        np.subtract.at(self.embeddings.ravel(), cells.ravel(), steps.ravel())
+        per_weight = (per_peak[..., None] * windows).sum(axis=1) * self._used
+        return [per_weight, per_peak.sum(axis=1), error * pooled, np.array([error])]
 
     def _probability(self, pooled: np.ndarray) -> float:
-        return float(0.5 + 0.5 * np.tanh(0.5 * float(pooled @ self.output + self.intercept[0])))
-
-    def _pool(self, hashes: np.ndarray, example: _Example | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each filter's highest response above zero, with the place and the inputs that gave it."""
+        return float(0.5 + 0.5 * np.tanh(0.5 * float(np.vdot(pooled, self.output) + self.intercept[0])))
+
+    def _pool(self, hashes: np.ndarray, evidence: np.ndarray) -> _Peaks:
+        """The peaks of a whole text, merged from those of its stretches."""
+        peaks = self._peaks(hashes, evidence, 0)
+        for begin in range(_STRETCH_WORDS, len(hashes), _STRETCH_WORDS):
+            both = _Peaks(*map(np.hstack, zip(peaks, self._peaks(hashes, evidence, begin))))
+            best = np.arange(len(self.filters))[:, None], np.argsort(-both.heights, kind="stable")[:, :_PEAKS]
+            peaks = _Peaks(*(values[best] for values in both))
+        return peaks
+
+    def _peaks(self, hashes: np.ndarray, evidence: np.ndarray, begin: int) -> _Peaks:
+        """The peaks among the windows that start in the stretch from word ``begin``."""
         each, width = np.arange(len(self.filters)), max(FILTER_WIDTHS)
-        pooled, places, inputs = np.zeros_like(self.biases), np.zeros_like(each), np.zeros_like(self.filters)
-        for begin in range(0, max(len(hashes), 1), _STRETCH_WORDS):
-            span = slice(begin, begin + _STRETCH_WORDS + width - 1)
-            stretch, seen = hashes[span], self._counts(hashes[span])
-            if example:
-                seen[..., example.label] -= example.own[span]
-            count = min(max(len(stretch), 1), _STRETCH_WORDS)
-            channels = np.zeros((count + width - 1, _CHANNELS), np.float32)
-            channels[: len(stretch), :_FIXED_CHANNELS] = self._evidence(seen)
-            channels[: len(stretch), _FIXED_CHANNELS:] = self.embeddings.take(self._rows(stretch), axis=0)
-            windows = np.ndarray((count, width * _CHANNELS), np.float32, channels, strides=channels.strides).copy()
-            responses = self.filters @ windows.T
-            best = responses.argmax(axis=1)
-            highest = responses[each, best] + self.biases
-            better = highest > pooled
-            pooled[better], places[better] = highest[better], begin + best[better]
-            inputs[better] = windows[best[better]]
-        return pooled, places, inputs
+        span = slice(begin, begin + _STRETCH_WORDS + width - 1)
+        stretch = hashes[span]
+        count = min(max(len(stretch), 1), _STRETCH_WORDS)
+        channels = np.zeros((count + width - 1, _CHANNELS), np.float32)
+        channels[: len(stretch), :_FIXED_CHANNELS] = evidence[span]
+        channels[: len(stretch), _FIXED_CHANNELS:] = self.embeddings.take(self._rows(stretch), axis=0)
+        windows = np.ndarray((count, width * _CHANNELS), np.float32, channels, strides=channels.strides).copy()
+        responses = self.filters @ windows.T
+        heights, places = np.empty_like(self.output), np.empty(self.output.shape, np.int64)
+        for rank in range(_PEAKS):
+            places[:, rank] = best = responses.argmax(axis=1)
+            heights[:, rank] = responses[each, best]
+            responses[each[:, None], (best[:, None] + self._overlaps).clip(0, count - 1)] = -np.inf
+        return _Peaks(np.maximum(heights + self.biases[:, None], 0), begin + places, windows[places])
 
     def _counts(self, hashes: np.ndarray) -> np.ndarray:
         return np.minimum(*(self.counters.take(slots, axis=0) for slots in self._slots(hashes))).astype(np.float32)

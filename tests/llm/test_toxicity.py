@@ -80,6 +80,18 @@ def test_unseen_words_are_judged_by_their_stem():
     assert [model.score(text) > 0.3 for text in texts[200:]] == labels[200:].tolist()
 
 
+def test_several_hits_count_for_more_than_one_however_far_apart():
+    def text(seed, hits, gap=6):
+        parts = [f"{prose(10 * seed + n, gap)} {INSULT * (n < hits)}" for n in range(3)]
+        return " ".join([*parts, prose(-seed, gap)])
+
+    hits = np.resize([0, 0, 1, 3], 400)
+    lessons = hash_words(pa.array([text(seed, count) for seed, count in enumerate(hits.tolist())]))
+    model = TextCnn().fit(lessons, (hits == 3).astype(int), epochs=3)
+    unseen = hash_words(pa.array([text(900, count, gap) for gap in (6, 9000) for count in (0, 1, 3)]))
+    assert [model.score(each) >= 0.3 for each in unseen] == [False, False, True] * 2
+
+
 def test_wider_filters_learn_word_order():
     chance = np.random.default_rng(0)
     labels = chance.integers(0, 2, 900)
