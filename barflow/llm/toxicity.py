@@ -23,16 +23,22 @@ _BATCH_BYTES = 1 << 19
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max_bytes: int = 24 << 20, epochs: int = 3
+    docs: DataFrame,
+    labels: DataFrame,
+    max_docs: int = 12_000,
+    max_bytes: int = 24 << 20,
+    epochs: int = 3,
+    max_share: float = 0.01,
 ) -> TextCnn:
     """Fit on a sample of the labelled texts, chosen by hash: at most ``max_docs`` and ``max_bytes`` of text.
 
+    A text above ``max_share`` of those bytes is not drawn, or it could leave no room for the other label.
     Labels whose ``toxic`` is not 0 or 1, or whose id is null, are ignored, and an id labelled both ways is
     toxic. Repeated rows count once. Without a toxic example every text scores 0, and without a clean one 1.
     """
     sizes = texts(docs).select("doc_id", row_key().alias("key"), text_size().alias("size"))
     drawn = sizes.join(_known(labels), "doc_id").distinct().withColumn("draw", F.xxhash64("key"))
-    drawn = drawn.where(F.col("size") <= max_bytes).orderBy("draw").limit(max_docs).toArrow()
+    drawn = drawn.where(F.col("size") <= max_share * max_bytes).orderBy("draw").limit(max_docs).toArrow()
     drawn = drawn[: np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, "right")]
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["draw", "toxic"])))
     sample = texts(docs).select(F.xxhash64(row_key()).alias("draw"), "text").join(chosen, "draw").distinct()

@@ -56,6 +56,13 @@ def test_one_word_at_the_end_of_a_very_long_text_is_found_and_odd_rows_stay(spar
     assert in_order(row[:2] for row in kept.collect()) == in_order(clean)
 
 
+def test_very_long_labelled_texts_do_not_crowd_out_the_sample(spark):
+    short = [(n, f"{prose(n, 12)} {INSULT * (n % 4 == 0)}") for n in range(80)]
+    long = [(100 + n, f"{prose(n, 3500)} {INSULT}") for n in range(80)]
+    labels = spark.createDataFrame([(key, int(INSULT in text)) for key, text in short + long], LABELS)
+    assert train_toxicity(documents(spark, short + long), labels, max_bytes=20_000).share == 0.25
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs, labels = documents(spark, [(*row, "en") for row in rows], extra="lang"), spark.createDataFrame([], LABELS)
