@@ -106,13 +106,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keyed(docs).join(broadcast_if_small(materialise(rejected.select("key"))), "key", "left_anti").select("row.*")
 
 
-def words() -> Column:
-    """The text's runs of a-z, digits and non-ASCII characters, once A-Z, and no other letters, are lower-cased."""
-    text = whole_text()
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z, and no other letters, lower-cased."""
     # lower() is several times faster, but right only where there is nothing outside ASCII for it to change.
     lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text))
-    lowered = lowered.otherwise(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()))
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return lowered.otherwise(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()))
+
+
+def words() -> Column:
+    """The runs of a-z, digits and non-ASCII characters in the text's ``ascii_lower``."""
+    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
 
 
 def select_once(rows: DataFrame, *kept: str, **costly: Column) -> DataFrame:

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import (
+    common_lines,
     decontamination,
+    impact_index,
     language,
+    lexical_search,
     licenses,
     maxscore,
     packing,
@@ -14,6 +17,7 @@ from barflow.llm import (
     simhash,
     token_store,
     toxicity,
+    whitening,
 )
 from barflow.llm.corpus import fold, read_documents, read_table, text_size
 from barflow.llm.lattice import Vocabulary
@@ -117,5 +121,35 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(pieces.drop("ids"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus, and list the twenty documents with the highest BM25 score for each benchmark item."""
+    index = impact_index.build_index(read_documents(spark, data_dir), scratch_folder(spark, "index"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along each of the 32 leading components, with the share of variance that this one explains."""
+    vectors = whitening.quantise(read_table(spark, data_dir, "embeddings"), scale=64, offset=1_000_000)
+    model = whitening.fit_whitening(vectors, components=32)
+    rows = whitening.whiten(vectors, model)
+    measured = rows.select("vec_id", "whitened", whitening.scaled_deviation(model).alias("deviation"))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "index").alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its lines stand in ten documents or more, and a digest of the other lines."""
+    return common_lines.find_common_lines(read_documents(spark, data_dir), min_documents=10).select(
+        "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

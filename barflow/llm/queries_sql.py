@@ -53,3 +53,46 @@ NEAREST_VECTORS = """
     select query_id, (row_number() over (partition by query_id order by score desc, vec_id))::int as rank, vec_id, score
     from scores qualify rank <= 5
 """
+
+RANKED_DOCUMENTS = f"""
+    with occurrences as (select doc_id, unnest({_WORDS}) as term from documents),
+    lengths as (select doc_id, count(*) as n from occurrences group by doc_id),
+    corpus as (select count(*) as documents, sum(n)::bigint as terms from lengths),
+    postings as (select doc_id, term, count(*) as tf from occurrences group by doc_id, term),
+    weights as (
+        select term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::bigint as w
+        from postings, corpus group by term, documents),
+    norms as (select doc_id, 75 + 25 * n * documents // terms as m from lengths, corpus),
+    scores as (
+        select item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::bigint as score
+        from (select item_id, unnest({_WORDS}) as term from benchmark)
+        join postings using (term) join weights using (term) join norms using (doc_id)
+        group by item_id, doc_id having score > 0)
+    select item_id, (row_number() over (partition by item_id order by score desc, doc_id))::int as rank, doc_id, score
+    from scores qualify rank <= 20
+"""
+
+# The integer columns of the whitened embeddings, for vectors of one length that span 32 dimensions or more.
+EMBEDDING_DEVIATIONS = """
+    with entries as (
+        select vec_id, generate_subscripts(embedding, 1) as dimension,
+            floor(64 * unnest(embedding)::double)::bigint + 1000000 as x
+        from embeddings where len(list_filter(embedding, lambda x: x is null or not isfinite(x))) = 0),
+    totals as (select dimension, count(*) as n, sum(x) as total from entries group by dimension)
+    select vec_id, unnest(range(1, 33))::int as component, n, deviation from (
+        select vec_id, n, sum((n * x - total) * (n * x - total))::bigint as deviation
+        from entries join totals using (dimension) group by vec_id, n)
+"""
+
+DEDUPLICATED_LINES = r"""
+    with split as (select doc_id, string_split(coalesce(text, ''), chr(10)) as parts from documents),
+    lines as (
+        select *, translate(regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as bare
+        from (select doc_id, generate_subscripts(parts, 1) as position, unnest(parts) as line from split)),
+    common as (
+        select bare, true as dropped from lines where bare <> '' group by bare having count(distinct doc_id) >= 10)
+    select doc_id, count(*) as n_lines, count(dropped) as n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) order by position) filter (dropped is null), '')) as kept_sha256
+    from lines left join common using (bare) group by doc_id
+"""
