@@ -11,22 +11,26 @@ from dataclasses import fields
 from pyspark.sql import DataFrame
 
 from barflow.jobs import (
+    boosted_training,
     cycle,
+    landed_files,
     maintenance,
     monitoring,
     next_close,
     pooled_training,
     process,
+    registration,
     signals,
     training,
     update_data,
 )
+from barflow.models.boosted import BOOSTING_GRID, Boosting, boosting_grid
 from barflow.models.language_model import CallLimits
 from barflow.models.price_level import PriceTraining
 from barflow.models.recurrent import Training, network_grid
 from barflow.session import build_session
 from barflow.settings import SEARCH_GRID
-from barflow.streaming import rollups, stores
+from barflow.streaming import closed_days, rollups, stores
 from barflow.streaming.batches import Pace
 from barflow.workspace import Workspace
 
@@ -35,6 +39,7 @@ STREAMS = {
     "news": stores.stream_news,
     "signals": stores.stream_signals,
     "daily-bars": rollups.stream_daily_bars,
+    "closed-days": closed_days.stream_closed_days,
     "indicators": rollups.stream_latest_indicators,
     "predictions": rollups.stream_prediction_monitor,
 }
@@ -47,8 +52,18 @@ OPTIONS = {
         "records of training and monitoring, which always use all stored bars",
     },
     "lookback": {"type": int, "help": "how many earlier days of news a prompt holds"},
-    "alias": {"help": "the registry alias of the model to start from"},
-    "aliases": {"nargs": "+", "help": "the registry aliases of the models to test"},
+    "alias": {"help": "the registry alias of the model to start from, or to give to a new kind of model"},
+    "aliases": {"nargs": "+", "help": "the registry aliases of the models to use"},
+    "kind": {"required": True, "help": "the name under which the serving jobs know how to load the model"},
+    "kinds": {"type": pkgutil.resolve_name, "help": "module:name of a mapping like barflow.models.kinds.KINDS"},
+    "model_path": {"required": True, "help": "the saved model, where the cluster can read it"},
+    "trees": {"type": int, "nargs": "+", "help": "trees per horizon"},
+    "max_depth": {"type": int, "nargs": "+", "help": "splits from a tree's root to a leaf"},
+    "learning_rate": {"type": float, "nargs": "+", "help": "the share of the remaining error that a tree corrects"},
+    "at_once": {"type": int, "help": "how many settings are fitted side by side"},
+    "retraining_days": {"type": int, "nargs": "+", "help": "the days of each month on which models are retrained"},
+    "folder": {"required": True, "help": "a landing folder of Parquet files"},
+    "buckets": {"type": int, "help": "how many buckets of symbols to write (default: one per shuffle partition)"},
     "train_years": {"type": int, "help": "how many trailing years to train on"},
     "test_size": {"type": int, "help": "rows to hold out, besides the warm-up"},
     "test_share": {"type": float, "help": "the share of rows to hold out"},
@@ -96,6 +111,20 @@ def _train_recurrent(workspace: Workspace, **options) -> DataFrame:
     return pooled_training.train_recurrent(workspace, network_grid(SEARCH_GRID | options), settings)
 
 
+def _train_boosted(workspace: Workspace, run_date: datetime.date, **options) -> DataFrame:
+    """Train boosted trees on all symbols' windows, and register them as each symbol's challenger."""
+    boosting, *others = boosting_grid({axis: options.pop(axis) for axis in BOOSTING_GRID if axis in options})
+    if others:
+        raise ValueError("Give one value per setting, or use search-boosting to try several.")
+    return boosted_training.train_boosted(workspace, run_date, boosting, **options)
+
+
+def _search_boosting(workspace: Workspace, run_date: datetime.date, **options) -> DataFrame:
+    """Fit, test and rank boosted trees over a grid of sizes, depths and learning rates."""
+    grid = boosting_grid({axis: options.pop(axis, values) for axis, values in BOOSTING_GRID.items()})
+    return boosted_training.search_boosting(workspace, run_date, grid, **options)
+
+
 def _next_close(workspace: Workspace, **options) -> DataFrame:
     """Validate the price-level model on bars from CSV files, or fit it on all of them."""
     settings = _take(PriceTraining, options)
@@ -121,11 +150,13 @@ def _report(workspace: Workspace, plan: str, run_date: datetime.date) -> DataFra
 
 
 _CALL_LIMITS = ("requests_per_second", "connections", "retry_seconds")
+_WINDOWS = ("seq_len", "train_years", "test_size")
 _NETWORK_AXES = ("projection_size", "hidden_size", "num_layers", "lr")
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "plan-downloads": (update_data.plan_downloads, ["run_date"]),
     "update-data": (update_data.update_data, []),
+    "load-price-files": (landed_files.load_price_files, ["folder"]),
     "generate-signals": (signals.generate_signals, ["run_date", "lookback"]),
     "validate-replies": (signals.validate_replies, []),
     "score-live": (_score_live, ["run_date", "lookback", "model", *_CALL_LIMITS]),
@@ -133,16 +164,23 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "score-learned": (signals.score_news_learned, ["run_date"]),
     "process-data": (process.process_data, []),
     "process-new-bars": (process.process_new_bars, []),
-    "export-tensors": (process.export_tensors, ["seq_len", "train_years", "test_size"]),
+    "export-tensors": (process.export_tensors, _WINDOWS),
     "train-candidates": (training.train_candidates, ["run_date", "train_years", "test_size"]),
     "choose-champions": (training.choose_champions, []),
     "train-production": (training.train_production, ["run_date", "alias", "train_years"]),
     "retrain": (training.retrain_challenger, ["run_date", "alias", "train_years", "test_size"]),
     "deploy": (cycle.first_deployment, ["run_date", "retry_seconds"]),
     "cycle": (cycle.retraining_cycle, ["run_date", "retry_seconds"]),
+    "model-jobs": (cycle.concurrent_model_jobs, ["run_date", "retry_seconds"]),
+    "train-boosted": (_train_boosted, ["run_date", *BOOSTING_GRID, "alias", *_WINDOWS]),
+    "search-boosting": (_search_boosting, ["run_date", *BOOSTING_GRID, "at_once", *_WINDOWS]),
+    "register-model": (registration.register_model, ["run_date", "kind", "model_path", "alias"]),
+    "backtest": (training.backtest_retraining, ["retraining_days", "train_years"]),
     "publish-registry": (training.publish_registry, []),
     "forecast": (monitoring.forecast_latest, ["alias"]),
     "monitor": (monitoring.monitor_production, ["run_date", "alias"]),
+    "forecast-models": (monitoring.forecast_models, ["aliases", "kinds"]),
+    "monitor-models": (monitoring.monitor_models, ["run_date", "aliases", "kinds"]),
     "evaluate": (monitoring.evaluate_models, ["run_date", "aliases", "train_years", "test_size"]),
     "log-forecasts": (monitoring.log_production_forecasts, []),
     "publish-best-epochs": (monitoring.publish_best_epochs, []),
@@ -153,6 +191,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "forecast-pooled": (pooled_training.forecast_pooled, ["family"]),
     "next-close": (_next_close, ["csv_path", "symbol", "final", "seq_len", "max_epochs", "patience"]),
     "stream": (_stream, ["name", "every", "files_per_batch", "compact_every"]),
+    "lay-out": (maintenance.lay_out_by_symbol, ["buckets"]),
     "compact": (_compact, []),
     "report": (_report, ["plan", "run_date"]),
 }

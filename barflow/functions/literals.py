@@ -8,7 +8,8 @@ from collections.abc import Sequence
 def literal(value: str | bool | int | float | datetime.date | Sequence) -> str:
     """Lists and tuples become arrays, and floats become doubles rather than decimals."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would replace ${name} by a setting or variable, even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, datetime.date):
         return f"date'{value.isoformat()}'"
     if isinstance(value, float):

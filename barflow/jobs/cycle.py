@@ -4,9 +4,11 @@ import datetime
 import logging
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barflow.jobs.monitoring import monitor_production
 from barflow.jobs.process import process_data
 from barflow.jobs.signals import generate_signals
 from barflow.jobs.training import choose_champions, retrain_challenger, train_candidates, train_production
@@ -14,6 +16,7 @@ from barflow.jobs.update_data import update_data
 from barflow.models.run_records import DATASET_NAME
 from barflow.operators.frames import derive, summarise, union_all
 from barflow.operators.run_settings import describe_feature_set
+from barflow.session import in_pool, run_together
 from barflow.settings import TARGETS
 from barflow.sources.inputs import empty_table
 from barflow.workspace import Workspace
@@ -78,6 +81,36 @@ def first_deployment(workspace: Workspace, run_date: datetime.date, retry_second
     return symbols.join(models, "symbol", "left")
 
 
+def concurrent_model_jobs(
+    workspace: Workspace, run_date: datetime.date, retry_seconds: float = RETRY_SECONDS
+) -> DataFrame:
+    """Monitor, retrain and train for production at the same time; return a row per symbol with a version.
+
+    All three take their models from the registry as it stands at the start, and write to the shared tables just
+    as three applications would. One that fails is tried once more, and the others finish whatever becomes of it.
+    """
+    spark, before = workspace.spark, workspace.registry.read()
+    attempts = (
+        in_pool(spark, job.__name__, partial(_retried, partial(job, workspace, run_date, log=before), retry_seconds))
+        for job in (monitor_production, retrain_challenger, train_production)
+    )
+    monitored, compared, served = run_together(spark, *attempts)
+
+    nearest, versions = f"target = '{TARGETS[0]}'", "count(distinct version) filter (where action = 'register')"
+    outcome = summarise(before, ["symbol"], versions_before=versions).where("versions_before > 0")
+    for details in (
+        summarise(workspace.registry.read(), ["symbol"], versions_after=versions),
+        monitored.where(nearest).selectExpr("symbol", "samples as monitor_samples", "mae as monitor_mae"),
+        compared.selectExpr("symbol", "old_loss", "new_loss", "new_version as challenger_version"),
+        served.where(nearest).selectExpr("symbol", "windows as production_windows", "new_version"),
+    ):
+        outcome = outcome.join(details, "symbol", "left")
+    return outcome.selectExpr(
+        *("symbol", "versions_before", "versions_after", "monitor_samples", "monitor_mae", "old_loss", "new_loss"),
+        *("production_windows", "challenger_version", "new_version as production_version"),
+    )
+
+
 def _retried(stage: Callable[[], DataFrame], retry_seconds: float) -> DataFrame:
     """Run a stage, and once more if it fails. A second failure ends the chain."""
     try:

@@ -1,21 +1,33 @@
 """Housekeeping of a workspace."""
 
+from barflow.jobs.landed_files import feed_bars, ledger, quarantine
 from barflow.jobs.signals import live_replies, prompts_table, rejected_replies, spent_replies
 from barflow.sources import files
-from barflow.sources.stored_table import SCHEMA_SUFFIX, StoredTable
+from barflow.sources.bucketed import BucketedTable
+from barflow.sources.stored_table import SCHEMA_SUFFIX
 from barflow.workspace import Workspace
 
 
+def lay_out_by_symbol(workspace: Workspace, buckets: int | None = None) -> None:
+    """Copy the prices and the processed table into buckets by symbol, which later jobs read without a shuffle.
+
+    A copy serves until its table changes, and ``compact`` renews it.
+    """
+    for table in (workspace.prices, workspace.processed):
+        table.lay_out(buckets)
+
+
 def compact(workspace: Workspace) -> list[str]:
     """Rewrite what batch jobs have updated as one commit per table, and return all superseded folders.
 
-    Deleting these is left to the owner, who knows when the last reader has finished. Streams compact
-    their own tables.
+    Deleting these is left to the owner, who knows when the last job that was already running has
+    finished. Streams compact their own tables.
     """
     spark = workspace.spark
     scoring = (table(workspace) for table in (prompts_table, live_replies, rejected_replies, spent_replies))
-    for table in (*workspace.stores(), *scoring):
+    landed = feed_bars(workspace), ledger(workspace, "price_feed"), quarantine(workspace, "price_feed")
+    for table in (*workspace.stores(), *scoring, *landed):
         table.compact()
     sidecars = files.matching(spark, f"{workspace.root}/{{*,*/*}}{SCHEMA_SUFFIX}")
-    tables = (StoredTable(spark, path.removesuffix(SCHEMA_SUFFIX), key=()) for path in sidecars)
+    tables = (BucketedTable(spark, path.removesuffix(SCHEMA_SUFFIX), key=()) for path in sidecars)
     return [folder for table in tables for folder in table.superseded()]

@@ -1,7 +1,7 @@
 """Watch the models in service, and publish metrics for the charts."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from barflow.functions.horizons import per_horizon
 from barflow.functions.literals import literal
 from barflow.models import per_symbol, serving
+from barflow.models.kinds import KINDS, Kind, forecast_newest, forecast_since_training, served_models
 from barflow.models.run_records import as_monitor_runs, as_tests, held_out_metrics
 from barflow.operators import evaluation, registry, splits
 from barflow.operators.frames import derive, summarise, union_all
@@ -19,6 +20,8 @@ from barflow.settings import TARGETS, TEST_SIZE, TRAIN_YEARS
 from barflow.sources.stored_table import StoredTable
 from barflow.workspace import Workspace
 
+SERVED_ALIASES = ("production", "challenger")
+
 
 def forecast_latest(workspace: Workspace, alias: str = "production") -> DataFrame:
     """Forecast every instrument's next returns with the model behind ``alias``, or say why not."""
@@ -26,38 +29,91 @@ def forecast_latest(workspace: Workspace, alias: str = "production") -> DataFram
     return serving.forecast_latest(workspace.inputs.read("instruments"), workspace.processed.read(), models)
 
 
-def monitor_production(workspace: Workspace, run_date: datetime.date, alias: str = "production") -> DataFrame:
+def monitor_production(
+    workspace: Workspace, run_date: datetime.date, alias: str = "production", log: DataFrame | None = None
+) -> DataFrame:
     """Score every day since training with each symbol's model, and return its error and direction accuracy.
 
     Daily values and aggregates are logged under one evaluation run per model and ``run_date``. That date
     only names the run: every stored day after training is scored. Symbols without a usable model are
-    listed in ``monitor/unserved``.
+    listed in ``monitor/unserved``. The alias is looked up in ``log``, by default the registry as it is now.
     """
     processed, unserved = workspace.processed.read(), workspace.table("monitor/unserved", ["symbol"])
-    served = serving.aliased_models(workspace.registry.read(), workspace.runs.read(), alias)
-    todays = literal(f"evaluation_{run_date}_")
+    served = serving.aliased_models(workspace.registry.read() if log is None else log, workspace.runs.read(), alias)
     with (
         cached(served.select("symbol", "version", "bundle", "fault")) as models,
         cached(serving.forecast_since_training(processed, models, carry=TARGETS)) as forecasts,
     ):
-        pairs = derive(evaluation.forecast_pairs(forecasts), run_id=f"concat({todays}, symbol, '_v', version)")
-        summary = evaluation.monitor_summary(pairs, ["symbol", "target", "version", "run_id"])
-        metrics = evaluation.daily_metrics(pairs).unionByName(evaluation.summary_metrics(summary))
-        periods = summarise(pairs, ["symbol", "version", "run_id"], first_date="min(date)", last_date="max(date)")
-        written, *_ = run_together(
+        summary, _ = run_together(
             workspace.spark,
-            lambda: workspace.table("monitor/summary", ["symbol", "target"]).replace(summary),
-            lambda: workspace.metrics.insert_missing(metrics, among=f"startswith(run_id, {todays})"),
-            lambda: workspace.runs.upsert(as_monitor_runs(periods, run_date)),
+            lambda: _log_monitoring(workspace, run_date, forecasts, "monitor/summary"),
             lambda: unserved.replace(serving.unserved_symbols(processed, models)),
         )
-    return written.drop("run_id")
+    return summary.drop("run_id")
+
+
+def forecast_models(
+    workspace: Workspace, aliases: Sequence[str] = SERVED_ALIASES, kinds: Mapping[str, Kind] = KINDS
+) -> DataFrame:
+    """Forecast each symbol's next returns with the models behind ``aliases``, whatever their kind, or say why not."""
+    with cached(workspace.processed.read()) as processed:
+        models = served_models(workspace.registry.read(), workspace.runs.read(), aliases, kinds, processed.columns)
+        return workspace.table("served/latest", ["symbol", "alias"]).replace(forecast_newest(processed, models, kinds))
+
+
+def monitor_models(
+    workspace: Workspace,
+    run_date: datetime.date,
+    aliases: Sequence[str] = SERVED_ALIASES,
+    kinds: Mapping[str, Kind] = KINDS,
+) -> DataFrame:
+    """Score every day since training with the models behind ``aliases``, whatever their kind; return the forecasts.
+
+    Metrics are logged as by ``monitor_production``, once per version. ``served/summary`` has each version's error and
+    direction accuracy, and ``served/faults`` each symbol's aliases without a usable model.
+    """
+    faults = workspace.table("served/faults", ["symbol", "alias"])
+    with cached(workspace.processed.read()) as processed:
+        models = served_models(workspace.registry.read(), workspace.runs.read(), aliases, kinds, processed.columns)
+        forecasts = forecast_since_training(processed, models, kinds)
+        forecasts = workspace.table("served/forecasts", [*registry.VERSION_KEY, "date"]).replace(forecasts)
+        run_together(
+            workspace.spark,
+            lambda: _log_monitoring(workspace, run_date, forecasts, "served/summary"),
+            lambda: faults.replace(_unserved_aliases(processed, models, aliases)),
+        )
+    named = forecasts.join(models.select("symbol", "alias", "version", "kind"), list(registry.VERSION_KEY))
+    days = evaluation.by_target(named).where("predicted is not null")
+    return days.select("symbol", "alias", "date", "target", "version", "kind", "actual", "predicted")
+
+
+def _unserved_aliases(processed: DataFrame, models: DataFrame, aliases: Sequence[str]) -> DataFrame:
+    return union_all(
+        derive(serving.unserved_symbols(processed, models.where(f"alias = {alias}")), alias=alias)
+        for alias in {literal(alias.lower()) for alias in aliases}
+    )
+
+
+def _log_monitoring(workspace: Workspace, run_date: datetime.date, forecasts: DataFrame, report: str) -> DataFrame:
+    """Record a run with daily and overall metrics for each version's forecasts; write and return their summary."""
+    todays = literal(f"evaluation_{run_date}_")
+    pairs = derive(evaluation.forecast_pairs(forecasts), run_id=f"concat({todays}, symbol, '_v', version)")
+    summary = evaluation.monitor_summary(pairs, ["symbol", "target", "version", "run_id"])
+    metrics = evaluation.daily_metrics(pairs).unionByName(evaluation.summary_metrics(summary))
+    periods = summarise(pairs, ["symbol", "version", "run_id"], first_date="min(date)", last_date="max(date)")
+    written, *_ = run_together(
+        workspace.spark,
+        lambda: workspace.table(report, ["symbol", "target"]).replace(summary),
+        lambda: workspace.metrics.insert_missing(metrics, among=f"startswith(run_id, {todays})"),
+        lambda: workspace.runs.upsert(as_monitor_runs(periods, run_date)),
+    )
+    return written
 
 
 def evaluate_models(
     workspace: Workspace,
     run_date: datetime.date,
-    aliases: Sequence[str] = ("production", "challenger"),
+    aliases: Sequence[str] = SERVED_ALIASES,
     train_years: int = TRAIN_YEARS,
     test_size: int = TEST_SIZE,
 ) -> DataFrame:
@@ -86,7 +142,7 @@ def evaluate_models(
         lambda: workspace.runs.insert_missing(runs),
         lambda: workspace.metrics.insert_missing(final_metric_rows(runs, held_out_metrics("fit.incumbent"))),
     )
-    workspace.registry.append(registry.evaluation_events(runs, log))
+    workspace.registry.extend(lambda: registry.evaluation_events(runs, workspace.registry.read()))
     scores = {"test_loss": "loss", "mae": "mae", "direction_accuracy": "direction"}
     cells = {name: f"fit.incumbent.{field}[{{i}}]" for name, field in scores.items()}
     per_target = per_horizon(target="'return_{k}'", **cells)

@@ -5,14 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barflow.functions.series import DAILY
+from barflow.operators.evaluation import actual_returns
 from barflow.operators.features import processed_changes
-from barflow.operators.frames import union_all
+from barflow.operators.frames import derive, summarise, union_all
 from barflow.operators.scaling import apply_scalers, fit_scalers
 from barflow.operators.sequences import recent_split, sequence_windows
 from barflow.session import cached, materialise, run_together
-from barflow.settings import ALL_FEATURES, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS
+from barflow.settings import ALL_FEATURES, HORIZONS, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS
 from barflow.sources import files
-from barflow.sources.stored_table import StoredTable
+from barflow.sources.lookups import histories
+from barflow.sources.schemas import doubles
+from barflow.sources.stored_table import StoredTable, by_month
 from barflow.workspace import DAY_KEY, Workspace
 
 
@@ -33,6 +37,28 @@ def process_new_bars(workspace: Workspace) -> DataFrame:
     return changes
 
 
+def current_actuals(workspace: Workspace) -> StoredTable:
+    """The table of the returns that followed each stored bar, by month, after bringing it up to date with the prices.
+
+    If these have not changed, nothing is read. Otherwise only the changed symbols are, and only those of their days
+    are written whose returns a changed bar can reach.
+    """
+    spark, prices = workspace.spark, workspace.prices
+    table = workspace.table("actuals", DAY_KEY, f"symbol string, date date, {doubles(TARGETS)}", partition=by_month())
+    marks, version = f"{table.path}/_price_versions", prices.version()
+    done = max(map(int, files.children(spark, marks)), default=None)
+    if done == version:
+        return table
+    if not done or prices.rewritten_since(done):
+        table.replace(actual_returns(prices.read()))
+    else:
+        changes = summarise(prices.written_since(done), ["symbol"], first_change="min(date)")
+        returns = derive(actual_returns(histories(prices, changes)), reach=DAILY.later("date", max(HORIZONS)))
+        table.upsert(returns.join(changes, "symbol").where("reach is null or reach >= first_change"))
+    files.write_text(spark, f"{marks}/{version}", "")
+    return table
+
+
 def saved_scalers(workspace: Workspace, dataset: str) -> StoredTable:
     """The scalers of a dataset, in the form that ``apply_scalers`` and ``unscale_targets`` take."""
     return workspace.table(f"{dataset}/scalers", ["symbol"])

@@ -1,14 +1,16 @@
 """The life of a symbol's model: candidates, champion, production and challenger."""
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barflow.functions.horizons import per_horizon
 from barflow.functions.literals import literal
+from barflow.jobs.registration import register
 from barflow.models import per_symbol, serving
+from barflow.models.backtest import RETRAINING_DAYS, replay_retraining
 from barflow.models.run_records import TRAINING_PERIOD, as_runs, as_tests, held_out_metrics, own_metrics, weighted_loss
 from barflow.operators import registry, splits
 from barflow.operators.evaluation import forecast_pairs
@@ -65,26 +67,27 @@ def choose_champions(workspace: Workspace) -> DataFrame:
     )
     merit = "struct(-search, return_2_test_loss is null, return_2_test_loss, val_loss, run_id)"
     leaders = first_by(candidates, ["symbol"], merit).drop("search")
-    assigned = registry.assign_versions(leaders, workspace.registry.read(), "champion")
-    champions = workspace.table("champions", ["symbol"]).replace(assigned)
-    workspace.registry.append(registry.registration_events(champions))
+    champions = workspace.table("champions", ["symbol"]).replace(register(workspace, leaders, "champion"))
     return champions.selectExpr(*leaders.columns, "new_version as version")
 
 
 def train_production(
-    workspace: Workspace, run_date: datetime.date, alias: str = "champion", train_years: int = TRAIN_YEARS
+    workspace: Workspace,
+    run_date: datetime.date,
+    alias: str = "champion",
+    train_years: int = TRAIN_YEARS,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     """Retrain the model behind ``alias`` with nothing held out, and register it as ``production``.
 
-    Returns each new model's training error per target.
+    The alias is looked up in ``log``, by default the registry as it is now. Returns each new model's training
+    error per target.
     """
-    log = workspace.registry.read()
     runs = _retrain(workspace, log, alias, "production", run_date, train_years, splits.no_split)
-    assigned = registry.assign_versions(runs, log, "production")
-    run_together(
+    _, assigned = run_together(
         workspace.spark,
         lambda: workspace.metrics.insert_missing(final_metric_rows(runs, own_metrics())),
-        lambda: workspace.registry.append(registry.registration_events(assigned)),
+        lambda: register(workspace, runs, "production"),
     )
     errors = assigned.selectExpr(
         "symbol",
@@ -109,13 +112,15 @@ def retrain_challenger(
     alias: str = "production",
     train_years: int = TRAIN_YEARS,
     test_size: int = TEST_SIZE,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     """Retrain the model behind ``alias``, and register it as ``challenger`` if it beats the old one.
 
     Both are tested on the same windows, each with its own scalers, and the two-day loss decides. The
-    old model's test is recorded as an evaluation run that its version is tagged with. Returns the comparison.
+    old model's test is recorded as an evaluation run that its version is tagged with. The alias is looked
+    up in ``log``, by default the registry as it is now. Returns the comparison.
     """
-    log, split = workspace.registry.read(), partial(splits.split_by_period, test_size=test_size)
+    split = partial(splits.split_by_period, test_size=test_size)
     runs = _retrain(workspace, log, alias, "retraining", run_date, train_years, split)
     tested = derive(
         runs.where("fit.test is not null"),
@@ -124,13 +129,12 @@ def retrain_challenger(
     )
     evaluations = as_tests(derive(tested, alias=literal(alias.lower())), run_date)
     compared = tested.join(evaluations.selectExpr("symbol", "run_id as evaluation"), "symbol")
-    assigned = registry.assign_versions(compared, log, "challenger")
     old_metrics = final_metric_rows(evaluations, held_out_metrics("fit.incumbent"))
-    run_together(
+    *_, assigned = run_together(
         workspace.spark,
         lambda: workspace.runs.upsert(evaluations),
         lambda: workspace.metrics.insert_missing(final_metric_rows(tested, own_metrics()).unionByName(old_metrics)),
-        lambda: workspace.registry.append(registry.challenge_events(assigned, log)),
+        lambda: register(workspace, compared, "challenger", registry.challenge_events),
     )
     return assigned.selectExpr(
         "symbol",
@@ -159,6 +163,14 @@ def train_symbol_forecasters(workspace: Workspace, run_date: datetime.date, seq_
     return forecast_pairs(written).select(*DAY_KEY, "target", "side", "actual", "predicted")
 
 
+def backtest_retraining(
+    workspace: Workspace, retraining_days: Sequence[int] = RETRAINING_DAYS, train_years: int = TRAIN_YEARS
+) -> DataFrame:
+    """Replay a schedule of days of the month over all history; write the forecasts to ``backtest`` and return them."""
+    forecasts = replay_retraining(workspace.processed.read(), retraining_days, train_years)
+    return workspace.table("backtest", [*DAY_KEY, "target"]).replace(forecasts)
+
+
 def publish_registry(workspace: Workspace) -> DataFrame:
     """Write the registry's current ``model_versions`` and ``model_aliases``, and return the versions."""
     versions = workspace.table("model_versions", registry.VERSION_KEY).replace(
@@ -178,6 +190,7 @@ def _retrain(
     split: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Fit the model behind each symbol's ``alias`` anew on its recent complete rows, and save the runs."""
+    log = workspace.registry.read() if log is None else log
     with cached(per_symbol.retraining_sources(serving.aliased_models(log, workspace.runs.read(), alias))) as sources:
         rows = splits.trailing_years(per_symbol.rows_for_sources(workspace.processed.read(), sources), train_years)
         return workspace.runs.upsert(as_runs(per_symbol.refit(split(rows), sources), experiment, run_date))

@@ -9,6 +9,7 @@ from barflow.operators import news, prices
 from barflow.operators.fetch_plans import dated_rows, monthly_requests, resume_points, update_summary, weekly_searches
 from barflow.operators.frames import across_cores, union_all
 from barflow.session import cached, run_together
+from barflow.sources.lookups import insert_new
 from barflow.workspace import Workspace
 
 
@@ -43,7 +44,7 @@ def update_news(workspace: Workspace) -> DataFrame:
     with cached(news.search_slices(pages)) as slices, cached(news.articles_before_stop(pages, slices)) as articles:
 
         def merge(kind: str) -> DataFrame:
-            return workspace.news[kind].insert_missing(news.first_per_link(articles.where(f"kind = '{kind}'")))
+            return insert_new(workspace.news[kind], news.first_per_link(articles.where(f"kind = '{kind}'")))
 
         *added, _ = run_together(
             workspace.spark,

@@ -3,14 +3,19 @@
 Each window of a benchmark item is a set of word shingles, ordered by how rare they are in the whole corpus. A
 text that contains the window contains all of them, so the prefix that must be joined is just the rarest one.
 A joined pair must leave room for the window around the shingle, and is then verified word by word.
+
+A small benchmark is broadcast. Of a larger one just a Bloom filter is, and only the places that pass it are shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.corpus import row_key, select_once, without, words
+from barflow.operators.frames import never_broadcast
+from barflow.operators.skew import GROUP_ROWS, broadcast_if_small
 from barflow.session import materialise
 
 WINDOW_WORDS = 10
@@ -18,6 +23,8 @@ WINDOW_WORDS = 10
 BROADCAST_BYTES = 64 << 20
 
 _SHINGLE_WORDS = 3
+# The filter is a table of 64-bit blocks. At its largest, it lets under 1% of other shingles pass beside 8 million.
+_MOST_BLOCKS, _SHINGLES_PER_BLOCK, _BITS_PER_SHINGLE = 1 << 21, 4, 5
 
 
 def find_contamination(
@@ -28,8 +35,8 @@ def find_contamination(
     A window is ``window_words`` consecutive words of an item's ``text``, or all of a shorter one. ``hit_words``
     are the positions, from 0, inside any occurrence of a window, and ``item_ids`` those items' distinct ids as
     sorted strings. Null text has no words, and an item without words no window. An item without an id hits
-    but is not listed. Each document row is judged alone, whatever its id. Other columns are ignored, and an
-    empty benchmark hits nothing.
+    but is not listed. Each document row is judged alone and whole, whatever its id and length. Other columns
+    are ignored, an empty benchmark hits nothing, and no documents give no rows.
     """
     windows = _windows(benchmark, window_words)
     found = materialise(_occurrences(docs, windows, window_words, broadcast_bytes))
@@ -68,9 +75,9 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, broadca
     """Every place where a window occurs: the document's ``key``, ``start``, and the ``window`` with its ``size``."""
     sets = windows.select("window").distinct().withColumn("words", F.split("window", " "))
     sets = sets.withColumns({"size": F.size("words"), "width": F.least(F.size("words"), F.lit(_SHINGLE_WORDS))})
-    total, widths = sets.agg(F.sum(F.octet_length("window") + 16 * F.col("size")), F.collect_set("width")).first()
+    extent = sets.selectExpr("sum(octet_length(window) + 16 * size)", "count(*)", "collect_set(width)")
+    total, count, widths = extent.first()
     small = (total or 0) <= broadcast_bytes
-    side = F.broadcast if small else lambda rows: rows.hint("merge")
 
     members = sets.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("size") - F.col("width"))))
     own_width = F.element_at(_shingles(range(1, _SHINGLE_WORDS + 1)), F.col("width"))
@@ -78,24 +85,48 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, broadca
 
     places = _worded(docs).select("*", F.posexplode("words").alias("position", "word"))
     places = places.withColumn("shingle", F.explode(_shingles(sorted(widths) or [_SHINGLE_WORDS])))
-    in_corpus = places.select("shingle").join(side(members.select("shingle").distinct()), "shingle", "left_semi")
+    if small:
+        in_corpus = places.select("shingle").join(F.broadcast(members.select("shingle").distinct()), "shingle", "semi")
+    else:
+        in_corpus = _sieve(places.select("shingle"), members, 2 * count)
     frequency = in_corpus.unionByName(members.select("shingle")).groupBy("shingle").count()
     rarest = F.min(F.struct("count", "offset", "shingle")).alias("rarest")
     prefixes = members.join(frequency, "shingle").groupBy("window", "size").agg(rarest)
-    prefixes = materialise(prefixes.select("window", "size", "rarest.offset", "rarest.shingle"))
+    prefixes = materialise(prefixes.select("window", "size", "rarest.*"))
 
     # Beside a broadcast the words stay where they are. Through a shuffle, a place takes only those within reach.
     origin = F.lit(0) if small else F.greatest(F.col("position") - window_words + 1, F.lit(0))
     nearby = F.col("words") if small else F.slice("words", origin + 1, 2 * window_words - 1)
-    places = places.select(
+    places = (places if small else _sieve(places, prefixes, count)).select(
         "key", "shingle", "position", F.size("words").alias("n_words"), origin.alias("origin"), nearby.alias("nearby")
     )
-    pairs = places.join(side(prefixes), "shingle").withColumn("start", F.col("position") - F.col("offset"))
+    pairs = places.join(F.broadcast(prefixes), "shingle") if small else _join_salted(places, prefixes)
+    pairs = pairs.withColumn("start", F.col("position") - F.col("offset"))
     fits = "size <= n_words and start between 0 and n_words - size"
     contained = "array_join(slice(nearby, start - origin + 1, size), ' ') = window"
     return pairs.where(f"if({fits}, {contained}, false)").select("key", "start", "window", "size")
 
 
+def _sieve(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """The rows whose ``shingle`` is one of about ``count`` ``wanted`` ones, and a few others, without a shuffle."""
+    blocks = min(count // _SHINGLES_PER_BLOCK + 1, _MOST_BLOCKS)
+    block = F.shiftrightunsigned("shingle", 32) % blocks
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(shingle, {6 * n}) & 63))") for n in range(_BITS_PER_SHINGLE))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    table = wanted.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits"))
+    return rows.join(F.broadcast(table), (block == F.col("block")) & (mask.bitwiseAND(F.col("bits")) == mask), "semi")
+
+
+def _join_salted(places: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Join by shuffle. The places of a common shingle are dealt to as many tasks as its ``count`` calls for."""
+    prefixes = prefixes.withColumn("salts", F.ceil(F.col("count") / GROUP_ROWS))
+    common = broadcast_if_small(prefixes.where("salts > 1").select("shingle", "salts").distinct())
+    salt = F.pmod(F.xxhash64("key", "position"), F.coalesce("salts", F.lit(1)))
+    places = places.join(common, "shingle", "left").withColumn("salt", salt).drop("salts")
+    copies = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return places.join(never_broadcast(copies), ["shingle", "salt"])
+
+
 def _shingles(widths: Sequence[int]) -> Column:
     """Per width, a hash of so many ``words`` from ``position`` on, or null where fewer are left."""
     position = F.col("position")

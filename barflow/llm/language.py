@@ -6,14 +6,17 @@ probabilities are learned by expectation maximisation (Kudo, 2018) from word cou
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.corpus import cores, in_small_batches, share, texts, whole_text
-from barflow.llm.lattice import Vocabulary, expected_counts, word_scores
+from barflow.llm.lattice import Vocabulary, expected_counts, run_score, word_scores
 from barflow.llm.ragged import binary_column, flat_bytes, portions, ranges, small_batches
 from barflow.session import materialise
 
@@ -21,8 +24,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _HAS_LETTER = r"\p{L}"
-# A longer stretch without a space is scored in parts of this size, which bounds the steps of a forward pass.
-_LONGEST_WORD = 1024
+# A longer word, as in a script without spaces, is divided wherever no piece spans the cut, which changes no sum.
+# What is still longer, such as a run of one character, goes through the forward pass by itself.
+_LONG_WORD = 256
 _BATCH_BYTES = 4 << 20
 # Bytes times languages whose forward sums are held at once.
 _CELLS_AT_ONCE = 1 << 20
@@ -39,12 +43,13 @@ class LanguageModels:
 
 
 def train_languages(
-    docs: DataFrame, vocabulary: Vocabulary, docs_per_language: int = 5000, iterations: int = 3
+    docs: DataFrame, vocabulary: Vocabulary, docs_per_language: int = 5000, iterations: int = 3, max_run: int = 1024
 ) -> LanguageModels:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     A language with more than ``docs_per_language`` rows is thinned to about that many by a hash of the
-    row. Priors count all rows. Only piece counts are collected; over ``MAX_LANGUAGES`` labels are an error.
+    row, and that sample leaves out runs of over ``max_run`` bytes that cannot be divided, such as rulers. Priors
+    count all rows. Only piece counts are collected; over ``MAX_LANGUAGES`` labels are an error.
     """
     rows = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
@@ -57,7 +62,9 @@ def train_languages(
         numbered = docs.sparkSession.createDataFrame(found.append_column("language", [np.arange(len(found))]))
         rows = rows.join(F.broadcast(numbered), "lang")
         rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), "count") < docs_per_language).select("language", "text")
-        counts = in_small_batches(rows).mapInArrow(_count_words, "language long, word binary, count long")
+        count_words = partial(_count_words, share(docs.sparkSession, vocabulary))
+        counts = in_small_batches(rows).mapInArrow(count_words, "language long, word binary, count long")
+        counts = counts.where(F.octet_length("word") <= max_run)
         counts = counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
         counts = materialise(counts.repartition(2 * cores(docs)).sortWithinPartitions("language"))
         for _ in range(iterations):
@@ -69,7 +76,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """One row per input row: ``doc_id``, the likeliest ``lang_pred`` for its text alone, and its posterior ``score``.
 
     Null text and text without a letter get "und" and 0, as all texts do if no language was learned. A tie goes
-    to the first language by name. Null and repeated ids pass through, and other columns are ignored.
+    to the first language by name. A text of any length is summed whole. Null and repeated ids pass through, other
+    columns are ignored, and no rows give no rows.
     """
     if not models.languages:
         return texts(docs).select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -90,23 +98,28 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 def log_likelihoods(batch: pa.Array, models: LanguageModels) -> np.ndarray:
     """A row per text and a column per language. Each distinct word goes through the forward pass once."""
-    words, text = _split_words(batch)
+    words, text = _split_words(batch, models.vocabulary)
     scores = np.empty((len(models.languages), len(words.dictionary)))
-    for some, lattice in _lattices(words.dictionary, models.vocabulary, len(models.languages)):
-        scores[:, some] = word_scores(lattice, len(some), models.log_probs).T
+    long = pc.binary_length(words.dictionary).to_numpy() > _LONG_WORD
+    short = np.flatnonzero(~long)
+    for some, lattice in _lattices(words.dictionary.take(short), models.vocabulary, len(models.languages)):
+        scores[:, short[some]] = word_scores(lattice, len(some), models.log_probs).T
+    for word in np.flatnonzero(long):
+        data = np.frombuffer(words.dictionary[word].as_buffer(), np.uint8)
+        scores[:, word] = run_score(models.vocabulary, data, models.log_probs)
     codes = words.indices.to_numpy()
     return np.stack([np.bincount(text, each.take(codes), len(batch)) for each in scores], axis=1)
 
 
-def _split_words(batch: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _split_words(batch: pa.Array, vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, each with the space before it, and the text that each belongs to."""
     data, offsets = flat_bytes(batch)
     begins = np.append(data == ord(" "), True)
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
-    long = np.flatnonzero(np.diff(cuts) > _LONGEST_WORD)
-    further = (cuts[long + 1] - cuts[long] - 1) // _LONGEST_WORD
-    begins[np.repeat(cuts[long], further) + _LONGEST_WORD * ranges(np.ones_like(further), further)] = True
+    long = np.flatnonzero(np.diff(cuts) > _LONG_WORD)
+    inside = ranges(cuts[long], cuts[long + 1] - cuts[long])
+    begins[inside[vocabulary.seams(data[inside])] + 1] = True
     cuts = np.flatnonzero(begins)
     text = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(cuts, offsets)))
     return binary_column(data, cuts).dictionary_encode(), text
@@ -121,9 +134,9 @@ def _lattices(words: pa.Array, vocabulary: Vocabulary, models: int) -> Iterator[
         yield order[part], vocabulary.edges(data, offsets[order[part]], sizes[order[part]])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
-        words, text = _split_words(batch["text"])
+        words, text = _split_words(batch["text"], vocabulary.value)
         pairs = batch["language"].to_numpy()[text] * len(words.dictionary) + words.indices.to_numpy()
         pairs, counts = np.unique(pairs, return_counts=True)
         language, word = np.divmod(pairs, len(words.dictionary))

@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Longer pieces are left out, which keeps every ratio of probabilities within the range of doubles.
-_LONGEST_PIECE = 24
+# Up to this length, the ratio of a piece's probability to that of its single bytes stays within the range of doubles.
+_SHORT_PIECE = 24
+_WEIGHTS_AT_ONCE = 1 << 20
 _NO_PIECE = -1
 
 
@@ -28,8 +29,9 @@ class Vocabulary:
     """
 
     def __init__(self, pieces: Iterable[bytes]):
-        longer = {piece for piece in pieces if 1 < len(piece) <= _LONGEST_PIECE and b" " not in piece[1:]}
+        longer = {piece for piece in pieces if len(piece) > 1 and b" " not in piece[1:]}
         self.pieces = [*(bytes([value]) for value in range(256)), *sorted(longer)]
+        self.longest = max(map(len, self.pieces))
         prefixes = {piece[:size] for piece in self.pieces for size in range(1, len(piece) + 1)}
         # Nodes are numbered level by level, so a node's children are consecutive and a bitmap can find them.
         number = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda each: (len(each), each)))}
@@ -51,17 +53,13 @@ class Vocabulary:
         walks = []
         for position, count in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
             byte = data.take(starts[:count] + position)
-            quarter, bit = byte >> 6, np.uint64(1) << (byte & 63).astype(np.uint64)
             single = Edges(1, np.arange(count), byte.astype(np.int32))
             ending, onward = [single], [single]
             for length, word, node in walks:
                 word = word[: np.searchsorted(word, count)]
-                cell, wanted = 4 * node[: len(word)] + quarter.take(word), bit.take(word)
-                children = self._children.take(cell)
-                alive = np.flatnonzero((children & wanted) != 0)
+                alive, node = self._descend(node[: len(word)], byte.take(word))
                 if len(alive):
-                    earlier = np.bitwise_count(children.take(alive) & (wanted.take(alive) - np.uint64(1)))
-                    word, node = word.take(alive), self._first_child.take(cell.take(alive)) + earlier
+                    word = word.take(alive)
                     piece = self._piece_at.take(node)
                     whole = np.flatnonzero(piece != _NO_PIECE)
                     ending.append(Edges(length + 1, word.take(whole), piece.take(whole)))
@@ -69,6 +67,31 @@ class Vocabulary:
             walks = onward
             yield ending
 
+    def occurrences(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 1, where pieces of that length start in ``data``, and which they are."""
+        length, starts, node = 1, np.arange(len(data)), data.astype(np.int32)
+        while len(starts):
+            piece = self._piece_at.take(node)
+            yield length, starts[piece != _NO_PIECE], piece[piece != _NO_PIECE]
+            starts = starts[: np.searchsorted(starts, len(data) - length)]
+            alive, node = self._descend(node[: len(starts)], data.take(starts + length))
+            length, starts = length + 1, starts.take(alive)
+
+    def seams(self, data: np.ndarray) -> np.ndarray:
+        """Whether each byte is the last of a piece in every segmentation, so that the sum is a product there."""
+        ends = np.empty(len(data), np.int64)
+        for length, starts, _ in self.occurrences(data):
+            ends[starts] = starts + length
+        return np.maximum.accumulate(ends) == np.arange(1, len(data) + 1)
+
+    def _descend(self, node: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these nodes have a child for their byte, and those children."""
+        cell, wanted = 4 * node + (byte >> 6), np.uint64(1) << (byte & 63).astype(np.uint64)
+        children = self._children.take(cell)
+        alive = np.flatnonzero((children & wanted) != 0)
+        earlier = np.bitwise_count(children.take(alive) & (wanted.take(alive) - np.uint64(1)))
+        return alive, self._first_child.take(cell.take(alive)) + earlier
+
 
 def forward(lattice: Iterable[list[Edges]], words: int, log_probs: np.ndarray) -> list[np.ndarray]:
     """Per position from 0, the log of the summed probability of each word's bytes before it, under each model.
@@ -79,11 +102,16 @@ def forward(lattice: Iterable[list[Edges]], words: int, log_probs: np.ndarray) -
     for single, *longer in lattice:
         # The path through the single byte always exists, so the others are added relative to it.
         base = sums[-1][: len(single.word)] + log_probs.take(single.piece, axis=0)
-        total = np.ones_like(base)
+        total, far = np.ones_like(base), []
         for length, word, piece in longer:
             through = sums[-length].take(word, axis=0) + log_probs.take(piece, axis=0)
-            total[word] = total.take(word, axis=0) + np.exp(through - base.take(word, axis=0))
+            if length > _SHORT_PIECE:
+                far.append((word, through))
+            else:
+                total[word] = total.take(word, axis=0) + np.exp(through - base.take(word, axis=0))
         sums.append(base + np.log(total))
+        for word, through in far:
+            sums[-1][word] = np.logaddexp(sums[-1][word], through)
     return sums
 
 
@@ -95,6 +123,24 @@ def word_scores(lattice: Iterable[list[Edges]], words: int, log_probs: np.ndarra
     return scores
 
 
+def run_score(vocabulary: Vocabulary, data: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
+    """``word_scores`` of one word of any length. It is read in parts, and the last forward sums are carried over."""
+    reach, models = vocabulary.longest, log_probs.shape[1]
+    sums, step = np.full((reach, models), -np.inf), max(_WEIGHTS_AT_ONCE // (reach * models), reach)
+    sums[-1] = 0
+    for begin in range(0, len(data), step):
+        lead = min(begin, reach)
+        part = data[begin - lead : begin + step]
+        # Per position, the pieces that end there, longest first.
+        weights = np.full((len(part), reach, models), -np.inf)
+        for length, starts, pieces in vocabulary.occurrences(part):
+            weights[starts + length - 1, reach - length] = log_probs[pieces]
+        sums = np.vstack([sums[-reach:], np.empty((len(part) - lead, models))])
+        for position, ending in enumerate(weights[lead:]):
+            sums[position + reach] = np.logaddexp.reduce(sums[position : position + reach] + ending)
+    return sums[-1]
+
+
 def expected_counts(lattice: list[list[Edges]], counts: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
     """How often one model expects each piece in words that occur ``counts`` times.
 

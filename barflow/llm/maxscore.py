@@ -5,9 +5,12 @@ bounds together cannot beat its current k-th score are non-essential. Only the l
 a non-essential list is probed for a candidate only while that candidate can still enter the top k.
 
 Vectors are dealt into shards and queries into blocks, both of a fixed size. A task searches one shard for one
-block, and the shards' results are merged per query.
+block, and the shards' results are merged per query. The first shard goes ahead, and its k-th scores are the
+thresholds with which all others start.
 """
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,8 +23,10 @@ from barflow.session import materialise
 _QUERIES_AT_ONCE = 128
 # Postings are read in stretches that double, since thresholds rise fastest at the start.
 _FIRST_STRETCH, _LONGEST_STRETCH = 32, 1024
-_NO_SCORE = -(1 << 62)
 _NO_ROW = -1
+# Scores are merged as decimals, which hold far more than 64 bits.
+_SCORE_DIGITS = 38
+_FOUND = f"query_id long, vec_id long, score decimal({_SCORE_DIGITS}, 0)"
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -42,32 +47,42 @@ def top_k(
     """Each query's ``k`` best vectors other than that of its own id: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both sides are as ``quantise`` gives them. Ties go to the smaller id, and a shorter vector counts as padded
-    with zeros. With fewer than ``k`` candidates all are returned, and an empty side gives no rows.
+    with zeros. With fewer than ``k`` candidates all are returned, and an empty side gives no rows. A score that
+    does not fit 64 bits is ranked like any other up to 38 digits, and given as null.
     """
     blocks = groups_for(queries.count(), block_rows)
-    shards = groups_for(vectors.count(), shard_rows, groups_for(cores(vectors), blocks))
+    shards = groups_for(vectors.count(), shard_rows, groups_for(cores(vectors), blocks) + 1)
+    queries = queries.select("vec_id", "weights", F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"))
+    vectors = vectors.select("vec_id", "weights", F.pmod(F.hash("vec_id"), F.lit(shards)).alias("shard"))
+
+    def searched(barred: DataFrame, some: range) -> DataFrame:
+        def dealt(rows: DataFrame, name: str, copies: range):
+            rows = rows.withColumn(name, F.explode(F.sequence(F.lit(copies[0]), F.lit(copies[-1]))))
+            return rows.repartition(tasks_for(len(some) * blocks), "shard", "block").groupBy("shard", "block")
+
+        held = dealt(vectors.where(F.col("shard").between(some[0], some[-1])), "block", range(blocks))
+        return dealt(barred, "shard", some).cogroup(held).applyInArrow(lambda a, b: _search(a, b, k), _FOUND)
+
+    first = materialise(_best(searched(queries.withColumn("bar", F.lit(None).cast("long")), range(1)), k))
+    bars = first.where(F.col("rank") == k).selectExpr("query_id as vec_id", "score as bar")
+    others = searched(queries.join(bars, "vec_id", "left"), range(1, shards))
+    best = _best(others.unionByName(first.drop("rank")), k)
+    return best.select("query_id", "rank", "vec_id", F.col("score").try_cast("long"))
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        home = F.pmod(F.hash("vec_id"), F.lit(own_count)).alias(own)
-        copies = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other)
-        rows = rows.select("vec_id", "weights", home, copies)
-        return rows.repartition(tasks_for(shards * blocks), "shard", "block").groupBy("shard", "block")
 
-    pairs = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(vectors, "shard", shards, "block", blocks))
-    found = pairs.applyInArrow(lambda block, shard: _search(block, shard, k), "query_id long, vec_id long, score long")
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of a shard for each query, among those that reach its ``bar``."""
     shard = shard.sort_by("vec_id")
     terms = max(pc.max(pc.list_value_length(side["weights"])).as_py() or 1 for side in (block, shard))
-    queries, vectors = _matrix(block["weights"], terms), _matrix(shard["weights"], terms)
-    largest = [np.abs(side.astype(np.float64)).max(axis=0, initial=0) for side in (queries, vectors)]
-    if largest[0] @ largest[1] >= 2.0**60:
-        raise ValueError("These weights are too large for 64-bit scores.")
+    queries, vectors = _exact(_matrix(block["weights"], terms), _matrix(shard["weights"], terms))
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    scores, rows = np.full((len(block), k), _NO_SCORE), np.full((len(block), k), _NO_ROW)
+    floors = np.array([-np.inf if bar is None else int(bar) - 1 for bar in block["bar"].to_pylist()], queries.dtype)
+    scores, rows = np.repeat(floors[:, None], k, axis=1), np.full((len(block), k), _NO_ROW)
     begin = 0
     while begin < len(shard):
         end = begin + min(max(begin, _FIRST_STRETCH), _LONGEST_STRETCH)
@@ -79,36 +94,38 @@ def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
             scores[some], rows[some] = _merge(scores[some], rows[some], query[other], begin + row[other], score[other])
         begin = end
     query, place = np.nonzero(rows != _NO_ROW)
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[rows[query, place]], "score": scores[query, place]})
+    highest = 10**_SCORE_DIGITS - 1
+    found = [Decimal(max(-highest, min(int(score), highest))) for score in scores[query, place]]
+    columns = query_ids[query], ids[rows[query, place]], pa.array(found, pa.decimal128(_SCORE_DIGITS))
+    return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
 
 def competitive(queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
     """The query, row and exact score of every pair that scores above the query's threshold."""
     each = np.arange(len(queries))
-    bounds = np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)).clip(min=0)
+    bounds = (queries * np.where(queries > 0, postings.max(axis=1), postings.min(axis=1))).clip(min=0)
     by_bound = np.argsort(bounds, axis=1)
     # The most that a query's n weakest terms can add, for n from 0.
     reach = np.cumulative_sum(np.take_along_axis(bounds, by_bound, axis=1), axis=1, include_initial=True)
     unread = (reach[:, 1:] <= thresholds[:, None]).sum(axis=1)
-    essential = np.argsort(by_bound, axis=1) >= unread[:, None]
 
-    partial = _exact_product(queries * essential, postings)
+    essential = (terms[weak:] for terms, weak in zip(by_bound, unread))
+    partial = np.stack([weights[terms] @ postings.take(terms, axis=0) for weights, terms in zip(queries, essential)])
     query, row = np.nonzero(partial > (thresholds - reach[each, unread])[:, None])
     score = partial[query, row]
-    while len(query) and unread.any():
-        term = by_bound[each, unread - 1]
-        weight, unread = queries[each, term] * (unread > 0), (unread - 1).clip(min=0)
-        score += weight.take(query) * postings.take((term * postings.shape[1]).take(query) + row)
+    while len(probed := np.flatnonzero(unread.take(query))):
+        term, asking, unread = by_bound[each, unread - 1], query.take(probed), (unread - 1).clip(min=0)
+        score[probed] += queries[each, term].take(asking) * postings[term.take(asking), row.take(probed)]
         alive = np.flatnonzero(score > (thresholds - reach[each, unread]).take(query))
         query, row, score = query.take(alive), row.take(alive), score.take(alive)
     return query, row, score
 
 
-def _exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Doubles multiply much faster than integers, and exactly while no sum passes 2 ** 53."""
-    if float(np.abs(left).max()) * float(np.abs(right).max()) * len(right) < 2.0**53:
-        return (left.astype(np.float64) @ right.astype(np.float64)).astype(np.int64)
-    return left @ right
+def _exact(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As doubles, which multiply fastest, if no sum can outgrow their digits; otherwise as Python integers."""
+    largest = [np.abs(side.astype(float)).max(axis=0, initial=0) for side in (queries, vectors)]
+    kind = float if largest[0] @ largest[1] < 2.0**51 else object
+    return queries.astype(kind), vectors.astype(kind)
 
 
 def _merge(scores: np.ndarray, rows: np.ndarray, *found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

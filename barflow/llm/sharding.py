@@ -75,7 +75,10 @@ def assign_shards(docs: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard, sorted by id, then their ``directory``, and return the rows as read back."""
+    """Write one Parquet file per shard, sorted by id, then their ``directory``, and return the rows as read back.
+
+    The result's column ``shard`` takes the place of any that ``docs`` has.
+    """
     shards = plan_shards(docs, max_bytes)
     rows = assign_shards(docs, shards)
     ordered = rows.repartition(tasks_for(shards.count()), "shard").sortWithinPartitions("shard", "doc_id")

@@ -69,7 +69,8 @@ def find_near_duplicates(
 
     A text of fewer words than a shingle is one shingle. Null, empty and blank texts have fingerprint 0 and link
     like any other; a tied vote leaves a bit clear. Rows with a null id link too, and their component's id is
-    null only if it has no other. Repeated rows get the same result, and other columns are ignored.
+    null only if it has no other. Repeated rows get the same result, a text of any length is hashed whole, other
+    columns are ignored, and no rows give no rows.
     """
     rows, firsts = _components(docs, shingle_words, max_distance)
     return rows.join(firsts, "fingerprint").selectExpr("key.doc_id", "fingerprint", "first.doc_id as component_id")

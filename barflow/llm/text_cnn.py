@@ -1,14 +1,16 @@
 """A small convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
+A word's embedding is the sum of two hashed rows for the word and two for its stem. So related words learn together,
+and a word that shares one row with another by chance gets only a part of its meaning.
+
 Max pooling passes a gradient to just one place per filter, so a network that starts from nothing rarely finds
-the few words that matter in a long text. Each word therefore also has two fixed channels: how often training
-texts with that word, and with its stem, were positive. A training text sees them without its own label.
+the few words that matter in a long text. Training therefore begins with a soft maximum, which reaches every word.
 
 One maximum cannot tell a chance hit from several, so each filter keeps its few highest responses (k-max pooling;
 Kalchbrenner et al., 2014).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +23,15 @@ FILTER_WIDTHS = (1, 2, 3)
 
 _FILTERS_PER_WIDTH = 8
 _PEAKS = 3
-_LEARNED_CHANNELS, _FIXED_CHANNELS = 6, 2
-_CHANNELS = _LEARNED_CHANNELS + _FIXED_CHANNELS
-_EMBEDDING_BITS, _COUNTER_BITS = 17, 22
+_CHANNELS = 4
+_EMBEDDING_BITS = 20
 _STEM_BYTES = 6
-# A word's share of positive texts is pulled to the overall share as if by so many more texts.
-_PRIOR_TEXTS = 3
 _STRETCH_WORDS = 8192
-_BATCH, _LEAST_STEPS, _RATE, _EMBEDDING_RATE = 32, 300, 0.02, 0.05
+_BATCH, _LEAST_STEPS = 32, 300
+# Of the filters and of the embeddings. The soft maximum mostly finds the words, and the real one how to weigh them.
+_SOFT_RATES, _HARD_RATES = (0.002, 0.3), (0.02, 0.01)
+# Adagrad starts as if it had seen a gradient of this size, so a word does not leap at its first slight one.
+_GRADIENT_FLOOR = 0.1
 
 
 def hash_words(texts: pa.Array) -> list[np.ndarray]:
@@ -60,12 +63,12 @@ class _Peaks(NamedTuple):
     inputs: np.ndarray
 
 
-def _own_counts(hashes: np.ndarray) -> np.ndarray:
-    """A text counts once for a word, and for a stem once per different word, since a family says more than one."""
-    stems, family = np.unique(hashes[np.unique(hashes[:, 0], return_index=True)[1], 1], return_counts=True)
-    own = np.ones(hashes.shape, np.uint8)
-    own[:, 1] = family[np.searchsorted(stems, hashes[:, 1])].clip(max=np.iinfo(own.dtype).max)
-    return own
+class Gradients(NamedTuple):
+    """Of the log loss: for each of ``TextCnn.weights``, and for the embedding of each of some ``words``."""
+
+    weights: list[np.ndarray]
+    words: np.ndarray
+    embeddings: np.ndarray
 
 
 class TextCnn:
@@ -78,92 +81,103 @@ class TextCnn:
         self._used = np.arange(max(FILTER_WIDTHS) * _CHANNELS) < widths[:, None] * _CHANNELS
         # The shifts at which a filter's windows share a word, which must not count for two peaks.
         self._overlaps = np.array([np.arange(1 - widths.max(), widths.max()).clip(1 - own, own - 1) for own in widths])
-        self.filters = (self._random.normal(0, 0.3, self._used.shape) * self._used).astype(np.float32)
+        self.filters = (self._random.normal(0, 0.5, self._used.shape) * self._used).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
-        self.output = np.zeros((len(widths), _PEAKS), np.float32)
+        # Not zero, or no gradient would reach the embeddings.
+        self.output = np.full((len(widths), _PEAKS), 0.05, np.float32)
         self.intercept = np.zeros(1, np.float32)
-        self.embeddings = self._random.normal(0, 0.01, (1 << _EMBEDDING_BITS, _LEARNED_CHANNELS)).astype(np.float32)
-        # A count-min sketch of how often negative and positive texts held each hash.
-        self.counters = np.zeros((1 << _COUNTER_BITS, 2), np.uint16)
+        self.embeddings = np.zeros((1 << _EMBEDDING_BITS, _CHANNELS), np.float32)
         self.share = 0.0
 
+    def weights(self) -> list[np.ndarray]:
+        return [self.filters, self.biases, self.output, self.intercept]
+
     def score(self, hashes: np.ndarray) -> float:
         """The probability that a text is positive; just the share of positives if training saw only one kind."""
         if self.share in (0.0, 1.0):
             return self.share
-        return self._probability(self._pool(hashes, self._evidence(self._counts(hashes))).heights)
+        return self._probability(self._pool(hashes).heights)
+
+    def embed(self, hashes: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(_rows(hashes), axis=0).sum(axis=0)
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int) -> "TextCnn":
-        """Minimise the log loss, with Adam for the filters and plain steps for the embeddings that were used."""
+        """Minimise the log loss for ``epochs`` under the soft maximum, and then for as many under the real one."""
         self.share = float(labels.mean()) if len(labels) else 0.0
-        if self.share in (0.0, 1.0):
-            return self
-        evidence = self._count_labels(texts, labels)
-        self.intercept[:] = np.log(self.share / (1 - self.share))
-        weights = [self.filters, self.biases, self.output, self.intercept]
-        moments = [np.zeros((2, *each.shape)) for each in weights]
-        steps = max(_LEAST_STEPS, epochs * len(texts) // _BATCH)
-        order = np.concatenate([self._random.permutation(len(texts)) for _ in range(steps * _BATCH // len(texts) + 1)])
+        if self.share not in (0.0, 1.0):
+            self.intercept[:] = np.log(self.share / (1 - self.share))
+            squares = np.full(len(self.embeddings), _GRADIENT_FLOOR**2, np.float32)
+            steps = max(_LEAST_STEPS, epochs * len(texts) // _BATCH)
+            for gradients, rates in ((self.soft_gradients, _SOFT_RATES), (self.gradients, _HARD_RATES)):
+                self._descend(lambda row: gradients(texts[row], int(labels[row])), len(texts), steps, rates, squares)
+        return self
+
+    def _descend(
+        self, gradients: Callable[[int], Gradients], count: int, steps: int, rates: Sequence[float], squares: np.ndarray
+    ) -> None:
+        """Adam for the filters, and Adagrad, with its sums in ``squares``, for the embeddings that were used."""
+        moments = [np.zeros((2, *each.shape)) for each in self.weights()]
+        filter_rate, embedding_rate = rates
+        order = np.concatenate([self._random.permutation(count) for _ in range(steps * _BATCH // count + 1)])
         for step, batch in enumerate(order[: steps * _BATCH].reshape(steps, _BATCH), 1):
-            gradients = zip(*(self._learn_from(texts[row], evidence[row], int(labels[row])) for row in batch))
-            rate = _RATE * min(1.0, 2 * (1 - step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            for values, (mean, square), gradient in zip(weights, moments, (sum(each) / _BATCH for each in gradients)):
+            dense, words, embeddings = zip(*map(gradients, batch))
+            rate = filter_rate * min(1.0, 2 * (1 - step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            for values, (mean, square), each in zip(self.weights(), moments, zip(*dense)):
+                gradient = sum(each) / _BATCH
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-8)
-        return self
-
-    def _count_labels(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-        """Fill the counters, and return each text's fixed channels as they would be without that text."""
-        for hashes, label in zip(texts, labels):
-            own = _own_counts(hashes)
-            for slots in self._slots(hashes):
-                room = np.iinfo(self.counters.dtype).max - self.counters[slots, label]
-                self.counters[slots, label] += np.minimum(own, room)
-        evidence = []
-        for hashes, label in zip(texts, labels):
-            seen = self._counts(hashes)
-            seen[..., label] -= _own_counts(hashes)
-            evidence.append(self._evidence(seen).astype(np.float16))
-        return evidence
-
-    def _learn_from(self, hashes: np.ndarray, evidence: np.ndarray, label: int) -> list[np.ndarray]:
-        """Move the embeddings under each filter's best places, and return the gradients of the other weights."""
-        pooled, places, windows = self._pool(hashes, evidence)
+            used = _rows(np.concatenate(words))
+            rows, slots = np.unique(used, return_inverse=True)
+            channels = np.tile(np.concatenate(embeddings).T, len(used))
+            sums = np.stack([np.bincount(slots.ravel(), channel) for channel in channels], axis=1)
+            squares[rows] += (sums**2).sum(axis=1)
+            self.embeddings[rows] -= embedding_rate * sums / np.sqrt(squares[rows, None])
+
+    def gradients(self, hashes: np.ndarray, label: int) -> Gradients:
+        """For one text. Only the words under each filter's peaks get one."""
+        pooled, places, windows = self._pool(hashes)
         error = self._probability(pooled) - label
         per_peak = error * self.output * (pooled > 0)
         words = places[..., None] + np.arange(max(FILTER_WIDTHS))
         inside = words < len(hashes)
-        inputs = (per_peak[..., None] * self.filters[:, None]).reshape(*words.shape, _CHANNELS)[inside]
-        steps = _EMBEDDING_RATE / _BATCH * inputs[:, _FIXED_CHANNELS:]
-        rows = self._rows(hashes.take(words[inside], axis=0))
-        cells = _LEARNED_CHANNELS * rows[:, None] + np.arange(_LEARNED_CHANNELS)
-        np.subtract.at(self.embeddings.ravel(), cells.ravel(), steps.ravel())
+        per_word = (per_peak[..., None] * self.filters[:, None]).reshape(*words.shape, _CHANNELS)[inside]
         per_weight = (per_peak[..., None] * windows).sum(axis=1) * self._used
-        return [per_weight, per_peak.sum(axis=1), error * pooled, np.array([error])]
+        weights = [per_weight, per_peak.sum(axis=1), error * pooled, np.array([error])]
+        return Gradients(weights, hashes.take(words[inside], axis=0), per_word)
+
+    def soft_gradients(self, hashes: np.ndarray, label: int) -> Gradients:
+        """``gradients`` if all peaks of a filter were the log of the mean exponential of its responses."""
+        windows = self._windows(hashes, max(len(hashes), 1))
+        responses = self.filters @ windows.T
+        highest = responses.max(axis=1, keepdims=True)
+        shares = np.exp(responses - highest)
+        totals = shares.sum(axis=1, keepdims=True)
+        pooled = np.repeat(highest + np.log(totals / len(windows)), _PEAKS, axis=1)
+        error = self._probability(pooled) - label
+        shares *= error * self.output.sum(axis=1, keepdims=True) / totals
+        per_word, *later = np.split(shares.T @ self.filters, max(FILTER_WIDTHS), axis=1)
+        for shift, gradient in enumerate(later, 1):
+            per_word[shift:] += gradient[:-shift]
+        weights = [shares @ windows * self._used, np.zeros_like(self.biases), error * pooled, np.array([error])]
+        return Gradients(weights, hashes, per_word[: len(hashes)])
 
     def _probability(self, pooled: np.ndarray) -> float:
         return float(0.5 + 0.5 * np.tanh(0.5 * float(np.vdot(pooled, self.output) + self.intercept[0])))
 
-    def _pool(self, hashes: np.ndarray, evidence: np.ndarray) -> _Peaks:
+    def _pool(self, hashes: np.ndarray) -> _Peaks:
         """The peaks of a whole text, merged from those of its stretches."""
-        peaks = self._peaks(hashes, evidence, 0)
+        peaks = self._peaks(hashes, 0)
         for begin in range(_STRETCH_WORDS, len(hashes), _STRETCH_WORDS):
-            both = _Peaks(*map(np.hstack, zip(peaks, self._peaks(hashes, evidence, begin))))
+            both = _Peaks(*map(np.hstack, zip(peaks, self._peaks(hashes, begin))))
             best = np.arange(len(self.filters))[:, None], np.argsort(-both.heights, kind="stable")[:, :_PEAKS]
             peaks = _Peaks(*(values[best] for values in both))
         return peaks
 
-    def _peaks(self, hashes: np.ndarray, evidence: np.ndarray, begin: int) -> _Peaks:
+    def _peaks(self, hashes: np.ndarray, begin: int) -> _Peaks:
         """The peaks among the windows that start in the stretch from word ``begin``."""
-        each, width = np.arange(len(self.filters)), max(FILTER_WIDTHS)
-        span = slice(begin, begin + _STRETCH_WORDS + width - 1)
-        stretch = hashes[span]
-        count = min(max(len(stretch), 1), _STRETCH_WORDS)
-        channels = np.zeros((count + width - 1, _CHANNELS), np.float32)
-        channels[: len(stretch), :_FIXED_CHANNELS] = evidence[span]
-        channels[: len(stretch), _FIXED_CHANNELS:] = self.embeddings.take(self._rows(stretch), axis=0)
-        windows = np.ndarray((count, width * _CHANNELS), np.float32, channels, strides=channels.strides).copy()
+        each, count = np.arange(len(self.filters)), min(max(len(hashes) - begin, 1), _STRETCH_WORDS)
+        windows = self._windows(hashes[begin:], count)
         responses = self.filters @ windows.T
         heights, places = np.empty_like(self.output), np.empty(self.output.shape, np.int64)
         for rank in range(_PEAKS):
@@ -172,18 +186,14 @@ class TextCnn:
             responses[each[:, None], (best[:, None] + self._overlaps).clip(0, count - 1)] = -np.inf
         return _Peaks(np.maximum(heights + self.biases[:, None], 0), begin + places, windows[places])
 
-    def _counts(self, hashes: np.ndarray) -> np.ndarray:
-        return np.minimum(*(self.counters.take(slots, axis=0) for slots in self._slots(hashes))).astype(np.float32)
-
-    def _evidence(self, counts: np.ndarray) -> np.ndarray:
-        """By how much each word's, and each stem's, share of positive texts exceeds the overall share."""
-        share = (counts[..., 1] + _PRIOR_TEXTS * self.share) / (counts[..., 0] + counts[..., 1] + _PRIOR_TEXTS)
-        return np.maximum(share - self.share, 0)
+    def _windows(self, hashes: np.ndarray, count: int) -> np.ndarray:
+        """The embeddings under the widest filter at each of the first ``count`` places; zeros past the end."""
+        width = max(FILTER_WIDTHS)
+        channels = np.zeros((count + width - 1, _CHANNELS), self.embeddings.dtype)
+        channels[: len(hashes)] = self.embed(hashes[: len(channels)])
+        return np.ndarray((count, width * _CHANNELS), channels.dtype, channels, strides=channels.strides).copy()
 
-    @staticmethod
-    def _slots(hashes: np.ndarray) -> list[np.ndarray]:
-        return [(hashes.view(np.int64) >> shift) & ((1 << _COUNTER_BITS) - 1) for shift in (0, _COUNTER_BITS)]
 
-    @staticmethod
-    def _rows(hashes: np.ndarray) -> np.ndarray:
-        return (hashes[:, 0] >> np.uint64(64 - _EMBEDDING_BITS)).view(np.int64)
+def _rows(hashes: np.ndarray) -> np.ndarray:
+    """A column for each word with its four rows of the embedding table, one from each half of its two hashes."""
+    return (hashes.view(np.uint32).T >> 32 - _EMBEDDING_BITS).astype(np.int64, order="C")

@@ -50,6 +50,7 @@ class Encoder:
         self._tokenizer = None
         self._separator = None
         self._by_word = False
+        self._openers = set()
         self._words = pa.array([], pa.binary())
         self._ids = np.zeros(0, ID_TYPE)
         self._offsets = np.zeros(1, np.int64)
@@ -59,7 +60,10 @@ class Encoder:
         if self._tokenizer is None:
             # A task has one core, and each further thread would keep a cache and a heap of its own.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer, probe = self._load(), pa.array([_PROBE])
+            self._tokenizer = self._load()
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            self._openers = {token.encode()[0] for token in added}
+            probe = pa.array([_PROBE, _SEPARATOR, *(f"a{token}. b\n\n{token} c {token}\nd" for token in added)])
             expected, _ = self._encode_whole(probe)
             self._tokenizer.add_special_tokens([_SEPARATOR])
             self._separator = self._tokenizer.token_to_id(_SEPARATOR)
@@ -94,7 +98,7 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
-        cuts = _safe_cuts(data, offsets)
+        cuts = _safe_cuts(data, offsets, self._openers)
         words = binary_column(data, cuts).dictionary_encode()
         entries, codes = self._remember(words.dictionary), words.indices.to_numpy()
         starts = self._offsets[entries]
@@ -122,10 +126,17 @@ class Encoder:
         return entries
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte positions at which byte-level and word-level pre-tokenizers always start a new word."""
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray, openers: set[int]) -> np.ndarray:
+    """Byte positions at which byte-level and word-level pre-tokenizers always start a new word.
+
+    The last of a run of white space goes with the word after it. But the run stays whole at the end of a text, and
+    also before an added token, which begins with one of the ``openers``.
+    """
     # Bytes that begin a character which cannot be white space; outside ASCII, that begins with C2 or E1 to E3.
     solid = ((data > 0x20) & (data < 0x7F)) | ((data > 0xC2) & (data < 0xE1)) | (data > 0xE3)
+    solid[offsets[offsets < len(data)]] = False
+    for byte in openers:
+        solid &= data != byte
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     line_end = (data[:-1] == ord("\n")) & solid[1:]
     cut = np.zeros(len(data) + 1, bool)

@@ -50,7 +50,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """One row per input row: ``doc_id``, its ``key``, ``lang``, and a ``score`` from 0 to 1 of its text alone.
 
-    Null text scores as empty text. Null and repeated ids pass through, and other columns are ignored.
+    Null text scores as empty text, and a text of any length is read whole. Without a column ``lang`` it is null.
+    Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -61,7 +62,8 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
             yield pa.array(map(shared.value.score, _hashed(batch)), pa.float64())
 
     scores = score(F.col("text").cast("string")).alias("score")
-    return in_small_batches(docs).select("doc_id", row_key().alias("key"), F.col("lang").cast("string"), scores)
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return in_small_batches(docs).select("doc_id", row_key().alias("key"), lang.cast("string").alias("lang"), scores)
 
 
 def calibrate(scores: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Fitted and tested per-symbol models as rows of the runs and metrics tables."""
+"""Fitted and tested models as rows of the runs and metrics tables."""
 
 import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +12,15 @@ from barflow.models.linear import MODEL_NAME
 from barflow.models.per_symbol import FIT_SUMMARY, INHERITED
 from barflow.operators.frames import derive
 from barflow.operators.splits import dataset_name
-from barflow.settings import TARGETS
+from barflow.settings import TARGETS, WEIGHT_DECAY
 from barflow.sources.schemas import INPUT_TABLES
 
 # A run that this library trained keeps its weights per band, and a summary of the fit. A candidate also
-# has the number of the search that last trained it.
-RUNS = f"{INPUT_TABLES['model_runs']}, band_weights array<array<double>>, fit {FIT_SUMMARY}, search bigint"
+# has the number of the search that last trained it. A model that is not linear has a kind, and lies at its artifact.
+RUNS = (
+    f"{INPUT_TABLES['model_runs']}, band_weights array<array<double>>, fit {FIT_SUMMARY}, search bigint, "
+    "kind string, artifact string"
+)
 
 TRAINING_PERIOD = period_label("fit.start_date", "bundle.end_date")
 DATASET_NAME = dataset_name(TRAINING_PERIOD)
@@ -24,20 +28,23 @@ DATASET_NAME = dataset_name(TRAINING_PERIOD)
 _EVALUATION = "evaluation"
 _RUN_ID = "md5(concat_ws('|', experiment, symbol, config, fit.fingerprint))"
 _LIST_SETTINGS = {"feature_columns": "bundle.features", "target_columns": literal(TARGETS)}
-_PLAIN_SETTINGS = {
-    "model": literal(MODEL_NAME),
-    "input_size": "size(bundle.features)",
-    "output_size": literal(len(TARGETS)),
-    "seq_len": "bundle.seq_len",
-    "weight_decay": "fit.weight_decay",
-    **{name: f"inherited.{name}" for name in INHERITED},
-    "scaler": "'standard_scaler'",
-    "data_period": TRAINING_PERIOD,
-    "dataset_name": DATASET_NAME,
-    "start_date": compact_day("fit.start_date"),
-    "end_date": compact_day("bundle.end_date"),
-    "run_name": f"concat_ws('_', experiment, lower(symbol), {literal(MODEL_NAME)}, {compact_day('bundle.end_date')})",
-}
+
+
+def _plain_settings(model: str, own: dict[str, str]) -> dict[str, str]:
+    return {
+        "model": literal(model),
+        "input_size": "size(bundle.features)",
+        "output_size": literal(len(TARGETS)),
+        "seq_len": "bundle.seq_len",
+        "weight_decay": "fit.weight_decay",
+        **own,
+        "scaler": "'standard_scaler'",
+        "data_period": TRAINING_PERIOD,
+        "dataset_name": DATASET_NAME,
+        "start_date": compact_day("fit.start_date"),
+        "end_date": compact_day("bundle.end_date"),
+        "run_name": f"concat_ws('_', experiment, lower(symbol), {literal(model)}, {compact_day('bundle.end_date')})",
+    }
 
 
 def as_runs(fits: DataFrame, experiment: str, run_date: datetime.date) -> DataFrame:
@@ -45,8 +52,20 @@ def as_runs(fits: DataFrame, experiment: str, run_date: datetime.date) -> DataFr
 
     A run's id is a hash of its settings and data, so that a retry gives the same runs and not new ones.
     """
-    described = _finished(fits, experiment, run_date, _PLAIN_SETTINGS, _LIST_SETTINGS)
-    return derive(described, run_id=_RUN_ID).drop("inherited")
+    settings = _plain_settings(MODEL_NAME, {name: f"inherited.{name}" for name in INHERITED})
+    return derive(_finished(fits, experiment, run_date, settings, _LIST_SETTINGS), run_id=_RUN_ID).drop("inherited")
+
+
+def as_saved_runs(
+    bundles: DataFrame, experiment: str, run_date: datetime.date, kind: str, artifact: str, settings: Mapping
+) -> DataFrame:
+    """``as_runs`` for each symbol that the model at ``artifact`` serves. Its ``fit_scores`` are kept if it has them."""
+    scores = [name for name in ("baseline_loss", "train", "test") if name in bundles.columns]
+    summary = [f"{literal(WEIGHT_DECAY)} as weight_decay", "start_date", "bigint(null) as fingerprint", *scores]
+    fits = bundles.selectExpr("symbol", "bundle", f"struct({', '.join(summary)}) as fit")
+    own = {name: literal(value) for name, value in settings.items()}
+    described = _finished(fits, experiment, run_date, _plain_settings(kind, own), _LIST_SETTINGS)
+    return derive(described, run_id=_RUN_ID, kind=literal(kind), artifact=literal(artifact))
 
 
 def as_tests(tested: DataFrame, run_date: datetime.date) -> DataFrame:

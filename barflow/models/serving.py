@@ -1,4 +1,4 @@
-"""Looking up saved forecasters and applying them to the processed table."""
+"""Looking up saved linear forecasters and applying them to the processed table. ``kinds`` serves all others too."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,8 @@ from barflow.operators.skew import hot_keys
 from barflow.settings import ALL_FEATURES, FORECASTS, TARGETS
 from barflow.sources.schemas import describe_schema, doubles
 
+# The kind of a run that names none.
+LINEAR = "linear"
 # A busy symbol's versions are scored in shares of this many.
 VERSIONS_PER_TASK = 32
 
@@ -29,7 +31,7 @@ def _numbers(values: str, count: str | int, check: str = "true") -> str:
     return f"size({values}) = {count} and forall({values}, x -> {is_finite('x')} and {check})"
 
 
-_USABLE = " and ".join(
+_SCALERS_USABLE = " and ".join(
     [
         "bundle.seq_len > 0 and bundle.end_date is not null and size(bundle.features) > 0",
         _KNOWN_FEATURES,
@@ -37,22 +39,28 @@ _USABLE = " and ".join(
         _numbers("bundle.feature_scale", "size(bundle.features)", "x > 0"),
         _numbers("bundle.target_mean", len(TARGETS)),
         _numbers("bundle.target_scale", len(TARGETS), "x > 0"),
-        f"size(bundle.weights) = {len(TARGETS)}",
-        f"forall(bundle.weights, w -> {_numbers('w', 'bigint(bundle.seq_len) * size(bundle.features)')})",
     ]
 )
+_WEIGHTS_USABLE = (
+    f"size(bundle.weights) = {len(TARGETS)} and "
+    f"forall(bundle.weights, w -> {_numbers('w', 'bigint(bundle.seq_len) * size(bundle.features)')})"
+)
 
 
-def load_bundles(runs: DataFrame) -> DataFrame:
+def load_bundles(runs: DataFrame, any_kind: bool = False) -> DataFrame:
     """Make each run's ``bundle`` ready for use, or null with a ``fault`` that says why it is not.
 
-    A usable bundle has known features, finite numbers, positive scales and lists of the right lengths.
+    A usable bundle has known features, finite numbers, positive scales and lists of the right lengths. A model
+    of another kind than linear has no weights; it passes with ``any_kind``, and is ``not_linear`` without.
     """
     if "band_weights" in runs.columns:
         spread_out = row_weights("band_weights", "size(bundle.features)", "bundle.seq_len")
         weights = F.expr(f"coalesce(bundle.weights, {spread_out})")
         runs = runs.withColumn("bundle", F.col("bundle").withField("weights", weights)).drop("band_weights")
-    fault = f"case when {_USABLE} then null when not {_KNOWN_FEATURES} then 'unknown_feature' else 'unusable' end"
+    other_kind = f"kind <> '{LINEAR}'" if "kind" in runs.columns else "false"
+    fault = f"""case when {other_kind} and not {any_kind} then 'not_linear'
+        when {_SCALERS_USABLE} and ({other_kind} or {_WEIGHTS_USABLE}) then null
+        when not {_KNOWN_FEATURES} then 'unknown_feature' else 'unusable' end"""
     return derive(derive_once(runs, fault=fault), bundle="if(fault is null, bundle, null)")
 
 

@@ -49,26 +49,31 @@ def last_logged(day_rows: DataFrame, **others: str) -> DataFrame:
     return summarise(day_rows, FORECAST_KEY, **latest, **others)
 
 
-def with_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """The finite ``FORECASTS`` of ``last_logged`` beside the actual ``TARGETS``, on the days that have a bar."""
+def actual_returns(bars: DataFrame) -> DataFrame:
+    """The ``TARGETS`` that followed each bar."""
+    return labelled_closes(bars.select("symbol", "date", "close")).drop("close")
+
+
+def with_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """The finite ``FORECASTS`` of ``last_logged`` beside the ``actual_returns``, on the days that have a bar."""
     known = forecasts.selectExpr(*FORECAST_KEY, *(f"{finite(name)} as {name}" for name in FORECASTS))
-    actuals = labelled_closes(bars.select("symbol", "date", "close")).drop("close")
     return known.join(never_broadcast(actuals), ["symbol", "date"])
 
 
 def forecast_days(predictions: DataFrame, bars: DataFrame) -> DataFrame:
     """Per run, symbol and stored day, the last logged ``FORECASTS`` beside the actual ``TARGETS``."""
-    return with_actuals(last_logged(as_day_rows(predictions)), bars)
+    return with_actuals(last_logged(as_day_rows(predictions)), actual_returns(bars))
 
 
-def _by_target(days: DataFrame) -> DataFrame:
+def by_target(days: DataFrame) -> DataFrame:
+    """One row per day and ``target``, with its ``actual`` and ``predicted`` return whether they are known or not."""
     others = [name for name in days.columns if name not in (*FORECASTS, *TARGETS)]
     return days.selectExpr(*others, per_horizon(target="'return_{k}'", actual="return_{k}", predicted="predicted_{k}"))
 
 
 def forecast_pairs(days: DataFrame) -> DataFrame:
     """One row per day and ``target`` whose ``predicted`` and ``actual`` return are both known."""
-    return _by_target(days).where(_KNOWN)
+    return by_target(days).where(_KNOWN)
 
 
 def target_errors(pairs: DataFrame) -> DataFrame:
@@ -139,7 +144,7 @@ def monitor_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def monthly_summary(days: DataFrame) -> DataFrame:
     """The same measures per run, target and ``month``; a month with no monitored pair has 0 samples."""
-    pairs = derive(_by_target(days), month="trunc(date, 'month')", actual=f"if({_KNOWN}, nullif(actual, 0D), null)")
+    pairs = derive(by_target(days), month="trunc(date, 'month')", actual=f"if({_KNOWN}, nullif(actual, 0D), null)")
     return summarise(pairs, ["run_id", "target", "month"], **_ACCURACY).drop("last_date")
 
 
@@ -177,7 +182,8 @@ def promotion_decisions(predictions: DataFrame, bars: DataFrame, runs: DataFrame
         logged = predictions.where("target = 'return_2'").join(chosen, ["run_id", "symbol"], "left_semi")
         return last_logged(as_day_rows(logged)).where(is_finite("predicted_2"))
 
-    old = with_actuals(forecasts_of(serving), bars).selectExpr("symbol", "date", "predicted_2 as old", "return_2")
+    old = with_actuals(forecasts_of(serving), actual_returns(bars))
+    old = old.selectExpr("symbol", "date", "predicted_2 as old", "return_2")
     compared = summarise(
         forecasts_of(challengers).join(never_broadcast(old.dropna()), ["symbol", "date"]),
         ["run_id", "symbol"],

@@ -52,11 +52,11 @@ def intraday_macd(feed: DataFrame, block_rows: int = GROUP_ROWS) -> DataFrame:
     return lines.select(*BAR_KEY, *MACD_COLUMNS)
 
 
-def roll_up_days(bars: DataFrame) -> DataFrame:
-    """One daily bar per series and ``date``, from intraday bars without repeats."""
+def roll_up_days(bars: DataFrame, *within: str) -> DataFrame:
+    """One daily bar per series, ``date`` and further keys ``within``, from intraday bars without repeats."""
     return summarise(
         bars,
-        [*INTRADAY.keys, "date"],
+        [*within, *INTRADAY.keys, "date"],
         open="min_by(open, ts) filter (where open is not null)",
         high="max(high)",
         low="min(low)",

@@ -11,19 +11,19 @@ BAR_KEY = ("symbol", "bar_size", "ts")
 _DAILY_SIZE = "'1d'"
 
 
-def deliveries(feed: DataFrame) -> DataFrame:
-    """The usable rows of the price feed, repeats included; this works on a stream too.
+def deliveries(feed: DataFrame, *carry: str) -> DataFrame:
+    """The usable rows of the price feed with their ``carry`` columns, repeats included; this works on a stream too.
 
     A daily bar that was fetched on its own day is dropped, since that day was unfinished.
     """
     finished = feed.where(f"ts is not null and (bar_size <> {_DAILY_SIZE} or date(ts) < date(fetched_at))")
     return null_non_finite(
-        finished.selectExpr("upper(symbol) as symbol", "bar_size", "ts", *BAR_VALUES, "ingest_seq")
+        finished.selectExpr("upper(symbol) as symbol", "bar_size", "ts", *BAR_VALUES, "ingest_seq", *carry)
     )
 
 
-def intraday_deliveries(feed: DataFrame) -> DataFrame:
-    return deliveries(feed.where(f"bar_size <> {_DAILY_SIZE}"))
+def intraday_deliveries(feed: DataFrame, *carry: str) -> DataFrame:
+    return deliveries(feed.where(f"bar_size <> {_DAILY_SIZE}"), *carry)
 
 
 def daily_deliveries(feed: DataFrame) -> DataFrame:

@@ -72,3 +72,6 @@ MONTHLY_RETURNS = f"""
 select horizon, date_trunc('month', date)::date as month, count(*) as samples, avg(actual) as mean,
     stddev_pop(actual) as std, list(actual order by actual) as ordered
 from ({shared.ACTUALS}) where actual is not null group by all"""
+
+BUCKETED_PRICE_FEATURES = f"""
+select symbol, date, close, ma20, rsi14, atr, return_2, return_5, return_14 from ({PROCESS_DATA})"""

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs import monitoring
+from barflow.jobs.boosted_training import train_boosted
 from barflow.jobs.training import publish_registry
 from barflow.models import serving
 from barflow.operators import registry
@@ -62,3 +63,17 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_production(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
     """Each production model's error and direction accuracy on the days since its training."""
     return monitoring.monitor_production(Workspace.scratch(spark, data_dir), run_date)
+
+
+def monitor_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """Every day since training, forecast by the linear production models and by newly trained boosted challengers."""
+    workspace = Workspace.scratch(spark, data_dir)
+    train_boosted(workspace, run_date)
+    return monitoring.monitor_models(workspace, run_date)
+
+
+def forecast_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """Each symbol's next returns by its production model and by a newly trained boosted challenger, or why not."""
+    workspace = Workspace.scratch(spark, data_dir)
+    train_boosted(workspace, run_date)
+    return monitoring.forecast_models(workspace)

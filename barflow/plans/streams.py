@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators.signals import current_signals
 from barflow.plans.ingest import all_articles
-from barflow.streaming import rollups, stores
+from barflow.streaming import closed_days, rollups, stores
 from barflow.workspace import Workspace
 
 
@@ -37,6 +37,11 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.rolled_up_days(_after(rollups.stream_daily_bars, spark, data_dir)).read()
 
 
+def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final daily bars of all closed days, with the number of rows that came too late for each."""
+    return closed_days.closed_day_report(_after(closed_days.stream_closed_days, spark, data_dir))
+
+
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current moving average, relative strength and true range of every intraday series."""
     return rollups.current_indicators(_after(rollups.stream_latest_indicators, spark, data_dir)).read()

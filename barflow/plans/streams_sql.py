@@ -17,11 +17,33 @@ select upper(stock) as stock, date, {finite(*SIGNALS)}, origin from (
     union all by name select *, 'reply' as origin from ({VALIDATE_REPLIES}) where verdict = 'ok'
 ) qualify row_number() over (partition by upper(stock), date order by origin = 'stored', ingest_seq desc) = 1"""
 
-STREAM_DAILY_BARS = f"""
-select symbol, bar_size, ts::date as date, first(open order by ts) filter (open is not null) as open,
-    max(high) as high, min(low) as low, last(close order by ts) filter (close is not null) as close,
-    sum(volume)::bigint as volume, count(*) as bars
-from ({INTRADAY_BARS}) group by symbol, bar_size, ts::date"""
+
+def _rolled_up(bars: str) -> str:
+    return f"""
+    select symbol, bar_size, ts::date as date, first(open order by ts) filter (open is not null) as open,
+        max(high) as high, min(low) as low, last(close order by ts) filter (close is not null) as close,
+        sum(volume)::bigint as volume, count(*) as bars
+    from ({bars}) group by symbol, bar_size, ts::date"""
+
+
+STREAM_DAILY_BARS = _rolled_up(INTRADAY_BARS)
+
+_ON_TIME_BARS = """
+select * from used where on_time
+qualify row_number() over (partition by symbol, bar_size, ts order by ingest_seq) = 1"""
+
+STREAM_CLOSED_DAYS = f"""
+with used as (
+    select * replace (upper(symbol) as symbol, {finite("open", "high", "low", "close")}),
+        fetched_at < ts::date + interval 48 hour as on_time
+    from price_feed where bar_size <> '1d' and ts <= fetched_at
+)
+select * replace (coalesce(bars, 0) as bars, coalesce(late_rows, 0) as late_rows)
+from ({_rolled_up(_ON_TIME_BARS)}) full join (
+    select symbol, bar_size, ts::date as date, count(distinct ingest_seq) as late_rows
+    from used where not on_time group by all
+) using (symbol, bar_size, date)
+where date + interval 48 hour <= (select max(ts) from used where on_time)"""
 
 STREAM_LATEST_INDICATORS = f"""
 select symbol, bar_size, ts, close, ma20, rsi14, atr from ({with_indicators(INTRADAY_BARS, "symbol, bar_size", "ts")})

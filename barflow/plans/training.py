@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.jobs import cycle, monitoring, next_close, pooled_training, training
+from barflow.jobs import boosted_training, cycle, monitoring, next_close, pooled_training, training
 from barflow.plans import SNAPSHOT_DATE
 from barflow.workspace import Workspace
 
@@ -41,6 +41,26 @@ def first_deployment(spark: SparkSession, data_dir: str, run_date: datetime.date
     return cycle.first_deployment(Workspace.scratch(spark, data_dir), run_date, retry_seconds=0)
 
 
+def concurrent_model_jobs(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """Each symbol's versions after monitoring, retraining and production training have run at the same time."""
+    return cycle.concurrent_model_jobs(Workspace.scratch(spark, data_dir), run_date, retry_seconds=0)
+
+
+def train_boosted_challenger(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """The forecasts of boosted trees on whole windows, which become every symbol's challenger."""
+    return boosted_training.train_boosted(Workspace.scratch(spark, data_dir), run_date)
+
+
+def search_model_settings(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """Every size, depth and learning rate of the boosted forecaster's grid, ranked by its two-day test loss."""
+    return boosted_training.search_boosting(Workspace.scratch(spark, data_dir), run_date)
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past day's forecasts by a model retrained every third day on only what was known then."""
+    return training.backtest_retraining(Workspace.scratch(spark, data_dir))
+
+
 def evaluation_runs(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
     """The errors of each symbol's saved production and challenger models on its latest held-out windows."""
     return monitoring.evaluate_models(Workspace.scratch(spark, data_dir), run_date)

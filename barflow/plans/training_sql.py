@@ -5,6 +5,7 @@ from barflow.plans.datasets_sql import NEXT_CLOSE_WINDOWS, NEXT_CLOSES
 from barflow.plans.experiments_sql import SEARCH_GRID
 from barflow.plans.ingest_sql import INGEST_NEWS, INGEST_PRICES
 from barflow.plans.news_sql import GENERATE_SIGNALS
+from barflow.plans.serving_sql import MONITOR_PRODUCTION
 from barflow.plans.shared_sql import PROCESSED, RETURNS, each, last_two_years, with_place
 
 _KNOWN_RETURNS = each("@ is not null", RETURNS, " and ")
@@ -133,3 +134,72 @@ select symbol, count(*) as total_samples, max(date) as last_date, var_pop(label)
     select symbol, date, lead(next_close) over w as label from ({NEXT_CLOSES})
     window w as (partition by symbol order by date) qualify row_number() over w >= 30 and label is not null
 ) group by all"""
+
+BOOSTED_WINDOWS = f"""
+select symbol, date, side, coalesce(new_version, 1) as version, {_PER_TARGET}
+from (
+    select * from ({with_place(shared.RECENT_SPLIT)}) where place >= 30
+    qualify bool_or(side = 'train') over (partition by symbol)
+) left join ({NEXT_VERSIONS}) using (symbol)"""
+
+# What all settings of the boosted search have in common.
+SEARCH_BASELINE = f"""
+select count(*) filter (side = 'train') as train_windows, count(*) filter (side = 'test') as test_windows,
+    avg(0.7 * labels[1] ** 2 + 0.21 * labels[2] ** 2 + 0.09 * labels[3] ** 2) filter (side = 'train') as baseline_loss
+from (
+    select side, place, {shared.standardised(RETURNS)} as labels
+    from ({with_place(shared.RECENT_SPLIT)}) qualify count(*) over (partition by symbol) > 74
+) where place >= 30"""
+
+
+def _served_days(alias: str) -> str:
+    """Each day's ``forecasts`` under ``alias``, which are null for the ``trees``."""
+    linear = f"select * from ({shared.resolved(alias)}) anti join trees using (symbol, version)"
+    known = each("@ is not null", shared.FEATURES, " and ")
+    return f"""
+    select symbol, '{alias}' as alias, date, version, 'linear' as kind, {each("@", RETURNS)}, forecasts
+    from ({shared.with_forecasts(PROCESSED, shared.with_usable_bundle(linear))}) where date > end_date
+    union all
+    select symbol, '{alias}', date, version, 'trees', {each("@", RETURNS)}, [null, null, null]
+    from (from ({PROCESSED}) qualify count_if({known}) over (partition by symbol order by date rows 29 preceding) = 30)
+    join trees using (symbol) semi join ({shared.resolved(alias)}) using (symbol, version) where date > end_date"""
+
+
+MIXED_MODEL_DAYS = f"""
+with trees as materialized (
+    select symbol, version, max(date) as end_date from ({BOOSTED_WINDOWS}) where side = 'train' group by all
+)
+from (
+    with registry_log as materialized (
+        from main.registry_log union all by name
+        select 1::bigint << 62 as log_seq, symbol, version, unnest(['register', 'alias']) as action,
+            'challenger' as name
+        from trees
+    )
+    select symbol, alias, date, version, kind, {_PER_TARGET}, unnest(forecasts) as predicted
+    from ({_served_days("production")} union all {_served_days("challenger")})
+)"""
+
+CONCURRENT_JOB_INPUTS = f"""
+select symbol, versions_before, samples as monitor_samples, mae as monitor_mae, old_loss, windows as production_windows
+from (select symbol, count(distinct version) versions_before from registry_log where action = 'register' group by all)
+left join (from ({MONITOR_PRODUCTION}) where target = 'return_2') using (symbol)
+left join ({INCUMBENT_LOSSES}) using (symbol)
+left join (from ({PRODUCTION_BASELINES}) where target = 'return_2') using (symbol)"""
+
+BACKTEST_BASELINES = f"""
+with kept as materialized (
+    select *, row_number() over (partition by symbol order by date) as n, date - (day - 1) % 3 as trained_on
+    from (select *, lead(date, 14) over (partition by symbol order by date) as known_on from ({PROCESSED}))
+    where {shared.WHOLE_ROW}
+), training_rows as (
+    select symbol, schedule.trained_on, n, {each("@", RETURNS)}
+    from (select distinct symbol, trained_on from kept) schedule join kept using (symbol)
+    where known_on < schedule.trained_on
+    qualify date >= max(date) over (partition by symbol, schedule.trained_on) - interval 2 year
+), models as (
+    select symbol, trained_on, count(*) as train_windows, [{each("avg(@)", RETURNS)}] as baselines
+    from (from training_rows qualify n >= min(n) over (partition by symbol, trained_on) + 29) group by all
+)
+select symbol, date, trained_on, train_windows, {_PER_TARGET}, unnest(baselines) as baseline
+from kept join models using (symbol, trained_on) where n >= 30"""

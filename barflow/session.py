@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Work that runs side by side in pools shares the cores evenly; all other work goes in order, as by default.
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
@@ -74,11 +76,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side and return their results in order.
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent Spark actions side by side, at most ``at_once`` of them, and return their results in order.
 
     All of them have ended by the time that this returns or raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def in_pool(spark: SparkSession, pool: str, action: Callable[[], object]) -> Callable[[], object]:
+    """An action for ``run_together`` whose jobs go to the scheduler pool of this name."""
+
+    def pooled() -> object:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool)
+        return action()
+
+    return pooled

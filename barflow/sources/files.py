@@ -1,5 +1,7 @@
 """Small file operations on whatever file system the cluster uses."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,53 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def copy(spark: SparkSession, path: str, target: str) -> str:
+    """Stream a file to ``target``, and return that as a ``qualified`` path."""
+    file_system, location = _locate(spark, target)
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*_locate(spark, path), file_system, location, False, file_system.getConf())
+    return qualified(spark, target)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> bool:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    return file_system.rename(location, _locate(spark, target)[1])
+
+
+def claim(spark: SparkSession, path: str, owner: str) -> bool:
+    """Whether ``owner`` is the first to claim ``path``, in which case ``path/owner`` exists from then on.
+
+    Renaming a folder is atomic on HDFS and POSIX file systems, and never replaces a folder that holds something.
+    """
+    file_system, bid = _locate(spark, f"{path}-{owner}/{owner}")
+    file_system.mkdirs(bid)
+    if not rename(spark, f"{path}-{owner}", path) and not exists(spark, path):
+        raise OSError(f"Could not create {path}.")
+    return exists(spark, f"{path}/{owner}")

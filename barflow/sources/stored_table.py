@@ -1,9 +1,9 @@
 """Parquet tables that a job can update safely.
 
-Every write goes to a new sub-folder and counts only once Spark has put its ``_SUCCESS`` marker
-there. So a job that stops midway leaves the table as it was, an update costs only the rows that it
-touches, and a DataFrame read earlier stays valid. Nothing is ever deleted. A table expects one
-writing job at a time.
+Every write goes to a new sub-folder and counts only once it has claimed the table's next commit
+number, which just one writer can do. So a job that stops midway leaves the table as it was, several
+jobs can write at once, an update costs only the rows that it touches, and a DataFrame read earlier
+stays valid. Nothing is ever deleted.
 
 The commits of a partitioned table have a folder per part, such as a month. A read may name the parts
 that it needs, and compaction rewrites only those that were updated.
@@ -12,7 +12,8 @@ that it needs, and compaction rewrites only those that were updated.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ _IN_PARTS = "-parts"
 _LABEL_TYPES = ("string", "date", "int")
 
 
+class WriteConflict(Exception):
+    """Another writer has changed the table since it was read for this write."""
+
+
 def by_month(day: str = "date") -> str:
     """Parts such as 202606; rows without a day are in part 0."""
     return f"coalesce(100 * year({day}) + month({day}), 0)"
@@ -46,7 +51,7 @@ class StoredTable:
     ``initial`` gives the rows that the table starts with; they are copied in by the first update.
     Without ``schema`` the table takes the columns of whatever is written to it. ``partition`` is the
     formula of a row's part, an integer that is the same for all rows with one key. The column names ``commit``
-    and ``part`` are taken by the layout.
+    and ``part`` are taken by the layout. ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -57,6 +62,7 @@ class StoredTable:
         schema: str | None = None,
         initial: Callable[[], DataFrame] | None = None,
         partition: str | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -64,6 +70,7 @@ class StoredTable:
         self.schema = schema
         self.initial = initial
         self.partition = partition
+        self.options = dict(options or {})
 
     def exists(self) -> bool:
         """Whether the table has initial rows or has ever been written."""
@@ -99,10 +106,23 @@ class StoredTable:
         """Add rows whose keys are known to be new."""
         return self._update(rows, _APPEND)
 
+    def extend(self, additions: Callable[[], DataFrame]) -> DataFrame:
+        """Append the rows that ``additions`` works out by reading the table.
+
+        If another writer commits in between, it is asked again, so its rows always follow from all earlier ones.
+        """
+        while True:
+            version = self.version()
+            with suppress(WriteConflict):
+                return self._update(additions(), _APPEND, after=version)
+
     def insert_missing(self, rows: DataFrame, among: str = "true") -> DataFrame:
         """Add those rows whose keys are not stored yet. ``among`` may say which stored rows can have them."""
-        stored = self.read(lambda candidates: candidates.where(among))
-        return self.append(rows.alias("incoming").join(stored.alias("stored"), self._same_key(), "left_anti"))
+        return self.extend(lambda: self.absent(rows, self.read(lambda candidates: candidates.where(among))))
+
+    def absent(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Those ``rows`` whose key none of ``stored`` has."""
+        return rows.alias("incoming").join(stored.alias("stored"), self._same_key(), "left_anti")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, replacing all stored rows that have one of their keys."""
@@ -119,15 +139,23 @@ class StoredTable:
         updates = [folder for folder in newer if _APPEND in folder or _UPSERT in folder]
         return self._scan(updates).drop("commit") if updates else self.read().limit(0)
 
+    def rewritten_since(self, version: int) -> bool:
+        """Whether ``written_since`` may lack some of the changes after ``version``."""
+        return any(_number(name) > version for name in (self._latest(_FULL), self._latest(_COMPACTED)) if name)
+
     def compact(self) -> None:
-        """Rewrite what has been updated as one commit, which makes reading it cheap again."""
-        commits = self._live_commits()
-        if all(_IN_PARTS in commit for commit in commits) and not self._lacks_initial():
-            folders = Counter(map(_part, self._live_folders(commits)))
-            if updated := [part for part, count in folders.items() if count > 1]:
-                self._update(self.read(parts=updated), _COMPACTED)
-        elif len(commits) > 1:
-            self.replace(self.read())
+        """Rewrite what has been updated as one commit, which makes reading it cheap again.
+
+        It gives way to any other writer that commits in the meantime, and then changes nothing.
+        """
+        version, commits = self.version(), self._live_commits()
+        with suppress(WriteConflict):
+            if all(_IN_PARTS in commit for commit in commits) and not self._lacks_initial():
+                folders = Counter(map(_part, self._live_folders(commits)))
+                if updated := [part for part, count in folders.items() if count > 1]:
+                    self._update(self.read(parts=updated), _COMPACTED, after=version)
+            elif len(commits) > 1:
+                self._write(self.read(), _FULL, version + 1, strictly=True)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. After ``replace``, any Parquet reader can take them as they are."""
@@ -150,34 +178,53 @@ class StoredTable:
             return empty_table(self.spark, self.schema)
         raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
 
-    def _update(self, rows: DataFrame, mode: str) -> DataFrame:
-        number = self.version() + 1
+    def _update(self, rows: DataFrame, mode: str, after: int | None = None) -> DataFrame:
+        """With ``after``, the commit must directly follow that version."""
+        number, strictly = (self.version() + 1, False) if after is None else (after + 1, True)
         if not self._lacks_initial():
-            return self._write(rows, mode, number)
-        written, _ = run_together(
-            self.spark,
-            lambda: self._write(rows, mode, number),
-            lambda: self._write_files(self.initial(), _FULL, 0),
-        )
+            return self._write(rows, mode, number, strictly)
+        written, _ = run_together(self.spark, lambda: self._write(rows, mode, number, strictly), self._copy_initial)
         return written
 
-    def _write(self, rows: DataFrame, mode: str, number: int) -> DataFrame:
-        folder = self._write_files(rows, mode, number)
+    def _copy_initial(self) -> None:
+        with suppress(WriteConflict):
+            self._commit(self.initial(), _FULL, 0, strictly=True)
+
+    def _write(self, rows: DataFrame, mode: str, number: int, strictly: bool = False) -> DataFrame:
+        folder = self._commit(rows, mode, number, strictly)
         written = self.spark.read.schema(self.schema or rows.schema).parquet(folder).drop("part")
-        files.write_text(self.spark, self.path + SCHEMA_SUFFIX, json.dumps(describe_schema(written.schema)))
+        if mode == _FULL or not files.exists(self.spark, self.path + SCHEMA_SUFFIX):
+            files.write_text(self.spark, self.path + SCHEMA_SUFFIX, json.dumps(describe_schema(written.schema)))
         return written
 
-    def _write_files(self, rows: DataFrame, mode: str, number: int) -> str:
-        folder, parts = f"{self.path}/commit={number:08d}-{mode}-{uuid.uuid4().hex[:8]}", []
+    def _commit(self, rows: DataFrame, mode: str, number: int, strictly: bool) -> str:
+        """Write a commit under ``number`` or, unless ``strictly``, under the first free one after it."""
+        name = f"{mode}-{uuid.uuid4().hex[:8]}{_IN_PARTS if self.partition else ''}"
+        self._write_files(rows, self._folder(number, name))
+        while not files.claim(self.spark, self._claim(number), name):
+            if strictly:
+                raise WriteConflict(f"Commit {number} of {self.path} has gone to another writer.")
+            if not files.rename(self.spark, self._folder(number, name), self._folder(number + 1, name)):
+                raise OSError(f"Could not renumber {self._folder(number, name)}.")
+            number += 1
+        files.write_text(self.spark, f"{self._folder(number, name)}/_SUCCESS", "")
+        return self._folder(number, name)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        parts = ["part"] if self.partition else []
         if self.schema:
             rows = rows.to(StructType.fromDDL(self.schema))
         if self.partition:
-            folder, parts = folder + _IN_PARTS, ["part"]
             # Rebalancing gives a small part one file, and divides a large one among tasks.
             rows = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
         ordered = rows.sortWithinPartitions(*parts, *self.key)
-        ordered.write.options(**_parquet_options(rows)).parquet(folder, partitionBy=parts)
-        return folder
+        ordered.write.options(**_parquet_options(rows) | self.options).parquet(folder, partitionBy=parts)
+
+    def _folder(self, number: int, name: str) -> str:
+        return f"{self.path}/commit={number:08d}-{name}"
+
+    def _claim(self, number: int) -> str:
+        return f"{self.path}/_claims/{number}"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -194,7 +241,9 @@ class StoredTable:
         return [name for name in files.children(self.spark, self.path) if name.startswith("commit=")]
 
     def _finished(self, commit: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{commit}/_SUCCESS")
+        """The marker is set after the claim, so a writer that stops between the two has committed all the same."""
+        signs = f"{self.path}/{commit}/_SUCCESS", f"{self._claim(_number(commit))}/{commit.partition('-')[2]}"
+        return any(files.exists(self.spark, sign) for sign in signs)
 
     def _latest(self, mode: str = "") -> str | None:
         """The newest finished commit, of any or of the given ``mode``."""
@@ -214,11 +263,10 @@ class StoredTable:
 
     def _folders(self, commits: Sequence[str], parts: Collection[int] | None = None) -> list[str]:
         """The folders of files in these commits, oldest first: one per commit, or one per commit and part."""
-        folders, split = [commit for commit in commits if _IN_PARTS not in commit], set(commits)
-        if len(folders) < len(commits) and (parts is None or parts):
-            wanted = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
-            found = (path.split("/")[-2:] for path in files.matching(self.spark, f"{self.path}/commit=*/part={wanted}"))
-            folders += [f"{commit}/{part}" for commit, part in found if commit in split]
+        folders, split = ([commit for commit in commits if (_IN_PARTS in commit) == kind] for kind in (False, True))
+        if split and (parts is None or parts):
+            pattern = f"{self.path}/{_any_of(split)}/part={'*' if parts is None else _any_of(parts)}"
+            folders += ["/".join(path.split("/")[-2:]) for path in files.matching(self.spark, pattern)]
         return sorted(folders)
 
     def _live_folders(self, commits: Sequence[str], parts: Collection[int] | None = None) -> list[str]:
@@ -230,7 +278,11 @@ class StoredTable:
 def _parquet_options(rows: DataFrame) -> dict[str, str]:
     # Trying a dictionary on measured numbers doubles the time of a write and saves no space.
     labels = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind in _LABEL_TYPES}
-    return {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.enable.dictionary": "false", **labels}
+    return {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "parquet.enable.dictionary": "false", **labels}
+
+
+def _any_of(names: Collection) -> str:
+    return f"{{{','.join(map(str, names))}}}"
 
 
 def _number(folder: str) -> int:

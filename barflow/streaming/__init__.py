@@ -1,6 +1,7 @@
 """Jobs that follow landing files as streams.
 
-Rows may come years late and in any order, and every one must count. So there are no watermarks: state
-lives in the workspace's tables, and rows win by their sequence numbers and not by arrival. Batch
-boundaries, repeats and replays after a restart therefore change nothing.
+In ``stores`` and ``rollups``, rows may come years late and in any order, and every one counts. So these have no
+watermarks: state lives in the workspace's tables, and rows win by their sequence numbers and not by arrival.
+``closed_days`` makes the opposite trade: it sets a deadline, and its results are final. In all of them, batch
+boundaries, repeats and replays after a restart change nothing.
 """

@@ -4,18 +4,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.functions.literals import one_of
-from barflow.operators.frames import derive
-from barflow.operators.skew import BROADCAST_ROWS
 from barflow.sources.stored_table import StoredTable
 from barflow.workspace import Workspace
 
-# Up to this many symbols or runs of a batch are pushed into the files, which are sorted by them.
-_PUSHED_NAMES = 100
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,9 +32,21 @@ def follow(
     pace: Pace,
 ) -> StreamingQuery:
     """Start to ``merge`` each batch of the stream ``rows`` into ``tables``, going on where ``name`` last stopped."""
+    return follow_batches(workspace, name, rows, lambda batch, _: merge(batch), tables, pace)
+
+
+def follow_batches(
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    merge: Callable[[DataFrame, int], None],
+    tables: Sequence[StoredTable],
+    pace: Pace,
+) -> StreamingQuery:
+    """``follow`` for a ``merge`` that also takes the batch's number, which is the same if a batch is replayed."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        merge(batch)
+        merge(batch, number)
         if (number + 1) % pace.compact_every == 0:
             for table in tables:
                 table.compact()
@@ -49,35 +54,3 @@ def follow(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", f"{workspace.root}/streams/{name}").start()
-
-
-def touched(table: StoredTable, batch: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
-    """The stored rows that share ``keys`` with the batch, read from just the parts that the batch falls into."""
-    wanted = batch.selectExpr(*keys, f"{table.partition or 0} as part").distinct()
-    return _matching(table, wanted, limit)
-
-
-def histories(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """All stored rows of the batch's symbols."""
-    return _matching(table, batch.select("symbol").distinct(), BROADCAST_ROWS)
-
-
-def _matching(table: StoredTable, wanted: DataFrame, limit: int) -> DataFrame:
-    """Up to ``limit`` keys are broadcast, so that no other stored row is shuffled; more are joined."""
-    keys, parts, pushed = [name for name in wanted.columns if name != "part"], None, "true"
-    few = wanted.limit(limit + 1).toArrow()
-    if "part" in wanted.columns:
-        parts = set((few if len(few) <= limit else wanted.select("part").distinct().toArrow())["part"].to_pylist())
-    if len(few) <= limit:
-        wanted, names = F.broadcast(wanted.sparkSession.createDataFrame(few)), few[keys[0]].drop_null().unique()
-        if 0 < len(names) <= _PUSHED_NAMES:
-            pushed = one_of(keys[0], names.to_pylist())
-    return table.read(lambda rows: rows.where(pushed).join(wanted, keys, "left_semi"), parts)
-
-
-def with_stored(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
-    """The batch, marked ``fresh``, together with the rows of ``table`` that it has ``touched``."""
-    fresh = derive(batch, fresh="true")
-    if not table.exists():
-        return fresh
-    return fresh.unionByName(derive(touched(table, batch, keys).select(*batch.columns), fresh="false"))

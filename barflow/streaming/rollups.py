@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.series import INTRADAY
+from barflow.jobs.process import current_actuals
 from barflow.operators import evaluation, intraday
 from barflow.operators.frames import derive
 from barflow.operators.prices import BAR_KEY, first_deliveries, intraday_deliveries
 from barflow.session import cached, run_together
 from barflow.settings import HORIZONS
+from barflow.sources.lookups import touched, with_stored
 from barflow.sources.schemas import OHLCV
 from barflow.sources.stored_table import StoredTable, by_month
-from barflow.streaming.batches import Pace, follow, histories, with_stored
-from barflow.workspace import Workspace
+from barflow.streaming.batches import Pace, follow
+from barflow.workspace import DAY_KEY, Workspace
 
 _SERIES = "symbol string, bar_size string"
 _BARS = f"{_SERIES}, ts timestamp_ntz, {OHLCV}, ingest_seq bigint"
@@ -80,11 +82,14 @@ def monthly_accuracy(workspace: Workspace) -> DataFrame:
 
 
 def stream_prediction_monitor(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep ``monthly_accuracy`` up to date. A forecast that is logged again replaces the earlier one."""
+    """Keep ``monthly_accuracy`` up to date. A forecast that is logged again replaces the earlier one.
+
+    A batch looks up the stored returns of just its own days, however long the price histories are.
+    """
     kept = workspace.table("latest_predictions", evaluation.FORECAST_KEY, _FORECASTS, partition=by_month())
 
     def measure(latest: DataFrame) -> None:
-        days = evaluation.with_actuals(latest, histories(workspace.prices, latest))
+        days = evaluation.with_actuals(latest, touched(current_actuals(workspace), latest, DAY_KEY))
         _months(workspace).upsert(evaluation.monthly_summary(days))
 
     def merge(batch: DataFrame) -> None:
@@ -94,4 +99,5 @@ def stream_prediction_monitor(workspace: Workspace, pace: Pace = Pace()) -> Stre
 
     landed = evaluation.as_day_rows(workspace.inputs.stream("predictions", pace.files_per_batch))
     dated = derive(landed, month="trunc(date, 'month')")
-    return follow(workspace, "prediction_monitor", dated, merge, [kept, _months(workspace)], pace)
+    tables = [kept, _months(workspace), current_actuals(workspace)]
+    return follow(workspace, "prediction_monitor", dated, merge, tables, pace)

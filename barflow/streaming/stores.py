@@ -10,8 +10,9 @@ from barflow.jobs.signals import rejected_replies
 from barflow.operators import news, prices, replies
 from barflow.operators.frames import across_cores, derive, first_by, last_by
 from barflow.session import cached, run_together
+from barflow.sources.lookups import with_stored
 from barflow.sources.stored_table import StoredTable
-from barflow.streaming.batches import Pace, follow, with_stored
+from barflow.streaming.batches import Pace, follow
 from barflow.workspace import Workspace
 
 

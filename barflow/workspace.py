@@ -13,7 +13,9 @@ from barflow.operators.news import imported_articles
 from barflow.operators.signals import SIGNAL_KEY
 from barflow.session import scratch_folder
 from barflow.settings import CORE_INDICATORS, NEWS_KINDS, SIGNAL_FEATURES, TARGETS
+from barflow.sources.bucketed import BucketedTable
 from barflow.sources.inputs import Inputs, empty_table
+from barflow.sources.lookups import bloom_filter_on
 from barflow.sources.schemas import INPUT_TABLES, doubles
 from barflow.sources.stored_table import StoredTable, by_bucket, by_month
 
@@ -43,13 +45,10 @@ class Workspace:
         self.spark = spark
         self.inputs = Inputs(spark, inputs)
         self.root = str(root).rstrip("/")
-        self.prices = self.table("prices", DAY_KEY, _PRICES, self._imported_prices, by_month())
-        self.news = {
-            kind: self.table(f"{kind}_news", ("symbol", "link"), _NEWS, partial(self._imported_news, kind), _NEWS_PARTS)
-            for kind in NEWS_KINDS
-        }
+        self.prices = BucketedTable(spark, f"{self.root}/prices", DAY_KEY, _PRICES, self._imported_prices, by_month())
+        self.news = {kind: self._news_store(kind) for kind in NEWS_KINDS}
         self.signals = self.table("signals", SIGNAL_KEY, _SIGNALS, self._imported_signals, by_month())
-        self.processed = self.table("processed", DAY_KEY, _PROCESSED, self.fresh_features)
+        self.processed = BucketedTable(spark, f"{self.root}/processed", DAY_KEY, _PROCESSED, self.fresh_features)
         self.runs = self.table("runs", ("symbol", "run_id"), RUNS, self._imported_runs)
         self.registry = self.table(
             "registry", ("symbol", "log_seq"), INPUT_TABLES["registry_log"], partial(self.inputs.read, "registry_log")
@@ -89,6 +88,10 @@ class Workspace:
         """The processed table as the stored prices and signals would give it now."""
         return processed_table(self.prices.read(), self.signals.read())
 
+    def _news_store(self, kind: str) -> StoredTable:
+        path, imported = f"{self.root}/{kind}_news", partial(self._imported_news, kind)
+        return StoredTable(self.spark, path, ("symbol", "link"), _NEWS, imported, _NEWS_PARTS, bloom_filter_on("link"))
+
     def _imported_prices(self) -> DataFrame:
         return derive(null_non_finite(self.inputs.read("daily_bars")), ingest_seq="bigint(null)")
 

@@ -3,7 +3,7 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
 ``<tables>`` holds ``documents``, ``labels`` and ``benchmark``. A run that was stopped goes on after the last
-stage that it finished in ``<output>``.
+stage that it finished in ``<output>``, provided that these tables have not changed since.
 """
 
 import argparse
@@ -73,21 +73,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result under ``output``, by default a new shared folder."""
+    # A new folder holds nothing to go on from.
+    marker = f"_FROM_{_input_digest(spark, sf_dir) if output else 0}"
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = _finished(spark, f"{output}/{name}")
-        if path is None:
+        # Each attempt at a stage writes to a sub-folder of its own, so none has to clear up after another.
+        if finished := files.matching(spark, f"{output}/{name}/*/{marker}"):
+            path = finished[0].removesuffix(f"/{marker}")
+        else:
             path = f"{output}/{name}/{len(files.children(spark, f'{output}/{name}'))}"
             stage(spark, docs, sf_dir).write.parquet(path)
+            files.write_text(spark, f"{path}/{marker}", "")
         docs = spark.read.parquet(path)
     return docs
 
 
-def _finished(spark: SparkSession, folder: str) -> str | None:
-    """Each attempt at a stage writes to a sub-folder of its own, so none has to clear up after another."""
-    markers = files.matching(spark, f"{folder}/*/_SUCCESS")
-    return markers[0].removesuffix("/_SUCCESS") if markers else None
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the names, sizes and modification times of all input files."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    listing = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 if __name__ == "__main__":

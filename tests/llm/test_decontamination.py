@@ -1,6 +1,6 @@
 import pytest
 
-from barflow.llm import queries, queries_sql
+from barflow.llm import decontamination, queries, queries_sql
 from barflow.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
 from tests.compare import assert_same_rows
 from tests.llm.corpora import CLASHING, documents, in_order, odd_rows, plain_words, prose, stated
@@ -68,6 +68,19 @@ def test_empty_tables(spark, rows, items):
     assert in_order(found.collect()) == in_order(brute_force(rows, items))
 
 
+def test_common_shingles_are_salted_without_losing_a_hit(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "GROUP_ROWS", 7)
+    found = find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS), broadcast_bytes=0)
+    assert in_order(found.collect()) == in_order(brute_force(ROWS, ITEMS))
+
+
+def test_the_sieve_keeps_every_wanted_shingle_and_few_others(spark):
+    shingles = spark.range(500_000).selectExpr("id", "xxhash64(id) as shingle")
+    passed = decontamination._sieve(shingles, shingles.where("id < 20000"), 20_000)
+    wanted, others = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert wanted == 20_000 and others < 4800
+
+
 def test_only_rows_with_a_hit_are_dropped(spark):
     kept = drop_contaminated(documents(spark, ROWS, clashing=True), benchmark(spark, ITEMS))
     clean = [row for row, found in zip(ROWS, brute_force(ROWS, ITEMS)) if not found[2]]

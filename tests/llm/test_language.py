@@ -1,4 +1,6 @@
+import base64
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +9,7 @@ import pytest
 from barflow.llm import queries
 from barflow.llm.language import LanguageModels, identify_languages, log_likelihoods, train_languages
 from barflow.llm.lattice import Vocabulary, expected_counts
+from barflow.llm.tokens import vocabulary_file
 from tests.llm.corpora import documents, in_order, odd_rows, prose, table_rows
 
 VOCABULARY = Vocabulary(piece.encode() for piece in ["ab", "ba", "aba", "abab", " a", " ab", "bbbb", "é", "aé", "a b"])
@@ -32,6 +35,28 @@ def test_forward_pass_sums_every_segmentation():
     np.testing.assert_allclose(found, expected)
 
 
+def test_long_texts_without_spaces_equal_a_plain_forward_pass_over_the_whole_vocabulary():
+    path = vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    vocabulary = Vocabulary.from_ranks(path)
+    numbers = {piece: number for number, piece in enumerate(vocabulary.pieces)}
+    assert numbers.keys() == {base64.b64decode(line.split()[0]) for line in Path(path).read_text().splitlines()} - {b""}
+    log_probs = np.log(np.random.default_rng(0).dirichlet(np.ones(len(numbers)), 4).T)
+    # Under the last model, the longest pieces are likelier than their bytes by more than a double can hold.
+    log_probs[[len(piece) < 25 for piece in numbers], -1] = -900
+
+    def plain_forward(data):
+        sums = [np.zeros(4)]
+        for end in range(1, len(data) + 1):
+            ending = ((start, numbers.get(data[start:end])) for start in range(max(end - 64, 0), end))
+            sums.append(np.logaddexp.reduce([sums[start] + log_probs[n] for start, n in ending if n is not None]))
+        return sums[-1]
+
+    longest = b"".join(sorted(numbers, key=len)[-4:]).decode()
+    texts = ["これは日本語のテキストです。" * 240, "a" * 10_000 + " b", "x" + "." * 9000, longest]
+    found = log_likelihoods(pa.array(texts), LanguageModels(vocabulary, list("wxyz"), np.zeros(4), log_probs))
+    np.testing.assert_allclose(found, [plain_forward(text.encode()) for text in texts], rtol=1e-10)
+
+
 def test_expected_counts_weigh_every_segmentation():
     log_probs, expected = random_log_probs(1)[:, 0], np.zeros(len(VOCABULARY.pieces))
     for word, count in [(b" ababa", 3), (b"bab", 5)]:

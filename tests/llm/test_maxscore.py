@@ -54,3 +54,27 @@ def test_pruning_loses_no_pair_above_its_threshold(density):
     thresholds, scores = chance.integers(-50, 900 * density, 60), block @ postings
     query, row = np.nonzero(scores > thresholds[:, None])
     np.testing.assert_array_equal(competitive(block, postings, thresholds), (query, row, scores[query, row]))
+
+
+def test_huge_components_give_exact_scores_or_null_where_they_cannot_fit(spark):
+    rows = [(0, [5e6, 1.0]), (1, [1.0, 2.0]), (2, [2.0, 1.0]), (3, [5e6 + 1 / 256, 1 / 256])]
+    assert search(spark, rows) == in_order(brute_force(rows))
+    rows += [(4, [1e9, 0.0]), (5, [2e9, 0.0])]
+    assert search(spark, rows) == in_order((*row, s if s < 2**63 else None) for *row, s in brute_force(rows))
+
+
+@pytest.mark.parametrize(("density", "share"), [(1.0, 0.9), (0.1, 0.2)])
+def test_bounds_save_multiplications(density, share):
+    products = []
+
+    class Weight(int):
+        def __mul__(self, other):
+            products.append(other)
+            return int(self) * other
+
+    chance = np.random.default_rng(2)
+    shapes = [(10, 64), (64, 1000)]
+    block, postings = ((chance.normal(0, 32, shape) * (chance.random(shape) < density)).astype(int) for shape in shapes)
+    thresholds = np.sort(block @ postings)[:, -5] - 1
+    query, _, _ = competitive(np.frompyfunc(Weight, 1, 1)(block), postings.astype(object), thresholds)
+    assert len(query) >= 50 and 0 < len(products) < share * len(block) * postings.size

@@ -1,3 +1,5 @@
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -51,6 +53,32 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_goes_on(spark, corpu
     assert sorted(row.doc_id for row in packed.collect()) == sorted(expected)
 
 
+def test_a_changed_input_is_never_served_from_old_output(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    folder = shutil.copytree(corpus, tmp_path / "tables")
+    everything = pq.read_table(folder / "documents.parquet")
+    for count in (len(everything), 3):
+        pq.write_table(everything[:count], folder / "documents.parquet")
+        assert corpus_pipeline.run(spark, str(folder), str(tmp_path / "output")).count() == count
+
+
+def test_empty_tables_give_no_rows(spark, corpus, tmp_path):
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
+        pq.write_table(pq.read_table(f"{corpus}/{name}")[:0], tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+FEW_ODD_ROWS = [(1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (None, PASSAGE), (4, TOXIC[200]), (4, QUESTION)]
+
+
+@pytest.mark.parametrize(("stage", "gone"), [(0, [5]), (1, [1, 3, 4]), (2, [4]), (3, [6]), (4, [])])
+def test_which_odd_rows_each_stage_keeps(spark, corpus, stage, gone):
+    result = corpus_pipeline.STAGES[stage][1](spark, documents(spark, FEW_ODD_ROWS), corpus)
+    width = 2 if "text" in result.columns else 1
+    kept = [row[:width] for place, row in enumerate(FEW_ODD_ROWS) if place not in gone]
+    assert in_order(row[:width] for row in result.collect()) == in_order(kept)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_stages_take_odd_rows_and_further_columns(spark, corpus, name, stage, rows):

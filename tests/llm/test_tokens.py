@@ -57,6 +57,30 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain_ids(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+@pytest.mark.parametrize("blanks", ["\n\n", " \n", "\n ", "\n\n\n\n", "\xa0 "])
+def test_white_space_stays_whole_at_the_end_of_a_text_and_before_an_added_token(name, blanks):
+    texts = [f"The end.{blanks}", "Next", f"Again{blanks}", "", f"a{blanks}<|endoftext|>", f"a{blanks}<b>"]
+    ids, offsets = forgetful_encoder(name).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain_ids(name, text, 7) for text in texts]
+
+
+def test_an_added_token_that_holds_a_cut_is_kept_whole():
+    extended = Tokenizer.from_file(vocabulary_file(BYTES))
+    extended.add_tokens(["New York"])
+    ids, _ = Encoder(extended.to_str(), 0).encode(pa.array(["In New York."]))
+    assert ids[:-1].tolist() == extended.encode("In New York.").ids
+
+
+def test_tied_pieces_are_cut_and_placed_alike_under_any_order_and_partitioning(spark):
+    rows = [(n, "The end.\n\n") for n in range(40)]
+    one, other = (
+        in_order(place_pieces(cut_pieces(docs, vocabulary_file(BYTES), end_id=0), capacity=16).collect())
+        for docs in (documents(spark, rows).coalesce(1), documents(spark, rows[::-1]).repartition(7))
+    )
+    assert one == other and {length for _, _, _, length, *_ in one} == {5}
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     definition = json.loads(Path(vocabulary_file(BYTES)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

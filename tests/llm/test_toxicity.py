@@ -6,8 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barflow.llm import queries
-from barflow.llm.text_cnn import TextCnn, hash_words
+from barflow.llm import queries, text_cnn
+from barflow.llm.text_cnn import FILTER_WIDTHS, TextCnn, hash_words
 from barflow.llm.toxicity import calibrate, drop_toxic, judge_toxicity, train_toxicity
 from tests.llm.corpora import documents, in_order, odd_rows, prose, table_rows
 
@@ -85,6 +85,47 @@ def test_unseen_words_are_judged_by_their_stem():
     texts = hash_words(pa.array([f"{prose(1000 + n, 50)} {family}" for n, family in enumerate(families)]))
     model = TextCnn().fit(texts[:200], labels[:200].astype(int), epochs=3)
     assert [model.score(text) > 0.3 for text in texts[200:]] == labels[200:].tolist()
+    model.embeddings[:] = 0
+    assert len({model.score(text) for text in texts[200:]}) == 1
+
+
+def random_network():
+    model, chance = TextCnn(), np.random.default_rng(0)
+    for name in ("embeddings", "biases", "output", "intercept"):
+        setattr(model, name, chance.normal(0, 0.2, getattr(model, name).shape))
+    model.filters, model.share = model.filters.astype(float), 0.5
+    return model
+
+
+@pytest.mark.parametrize("count", [0, 1, 4, 40])
+def test_the_score_equals_plain_loops(count):
+    model, (hashes,) = random_network(), hash_words(pa.array([prose(0, count)]))
+    vectors, logit = model.embed(hashes), model.intercept[0]
+    widths = np.repeat(FILTER_WIDTHS, len(model.filters) // len(FILTER_WIDTHS))
+    for width, weights, bias, output in zip(widths, model.filters, model.biases, model.output):
+        taps = weights.reshape(max(FILTER_WIDTHS), -1)[:width]
+        responses = {at: sum(tap @ word for tap, word in zip(taps, vectors[at:])) for at in range(max(count, 1))}
+        for weight in output:
+            if responses:
+                best = max(responses, key=responses.get)
+                logit += weight * max(responses[best] + bias, 0)
+                responses = {at: response for at, response in responses.items() if abs(at - best) >= width}
+    assert model.score(hashes) == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+@pytest.mark.parametrize("pooling", [TextCnn.gradients, TextCnn.soft_gradients])
+def test_gradients_equal_finite_differences(pooling):
+    model, (hashes,) = random_network(), hash_words(pa.array([prose(0, 30)]))
+    found = pooling(model, hashes, 0)
+    table = np.zeros_like(model.embeddings)
+    np.add.at(table, text_cnn._rows(found.words), found.embeddings)
+    for values, gradient in zip([*model.weights(), model.embeddings], [*found.weights, table]):
+        step, losses = 1e-7 * np.random.default_rng(1).normal(size=values.shape) * (values != 0), []
+        for move in (step, -2 * step, step):
+            values += move
+            # For label 0, the intercept's gradient is the probability of label 1.
+            losses.append(-np.log1p(-pooling(model, hashes, 0).weights[-1][0]))
+        assert (losses[0] - losses[1]) / 2 == pytest.approx(np.vdot(gradient, step), rel=1e-4, abs=1e-14)
 
 
 def test_several_hits_count_for_more_than_one_however_far_apart():
