@@ -64,7 +64,7 @@ def stream_closed_days(workspace: Workspace, pace: Pace = Pace(), grace_days: in
                 if not rows.isEmpty():
                     insert_new(table, rows)
         # A batch works under the watermark that the batches before it have reached.
-        closed = newest and newest - datetime.timedelta(days=grace_days)
+        closed = newest and newest - datetime.timedelta(days=grace_days + 1)
         newest = max(filter(None, (newest, latest)), default=None)
         clock.replace(workspace.spark.sql("select ? batch, ? newest, ? closed_through", [number, newest, closed]))
 
