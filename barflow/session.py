@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A table has a folder per month, and so few are listed sooner directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A task holds each batch several times over, outside the heap. Spark ends one with the row that passes this size.
+    _ARROW_BATCH_BYTES: str(15 << 18),
 }
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -36,6 +40,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the batch size of ``build_session``, unless its owner has chosen one."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SESSION_DEFAULTS[_ARROW_BATCH_BYTES])
+    return spark
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that ``spark.checkpoint.dir`` names.
 
