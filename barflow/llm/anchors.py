@@ -1,4 +1,4 @@
-"""Cut texts into short overlapping strings such that equal windows always lie in strings with the same anchor.
+"""Cut texts into short overlapping runs such that equal windows always lie in runs with the same anchor.
 
 A window's anchor is the least hash among its substrings of about half its length: a minimizer (Roberts et
 al., 2004). It depends on the window's bytes alone, and neighbouring windows mostly share it.
@@ -7,13 +7,13 @@ al., 2004). It depends on the window's bytes alone, and neighbouring windows mos
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from barflow.llm.ragged import binary_column, offsets_of, ranges, run_bounds, scramble
+from barflow.llm.ragged import ranges, run_bounds, scramble
 
 # Work is done in stretches that stay in the processor's cache.
 _STRETCH = 1 << 15
+# A shorter anchor recurs more often by chance, and a longer one changes more often.
+_ANCHOR_SHARE = 0.56
 
 
 class Runs(NamedTuple):
@@ -27,7 +27,7 @@ class Runs(NamedTuple):
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     """Runs that hold every window of ``length`` bytes once, and at most ``length`` windows each."""
-    anchor_length = max(1, length // 2 - 1)
+    anchor_length = max(1, int(_ANCHOR_SHARE * length))
     reach = length - anchor_length + 1
     changes, anchors = _anchor_changes(data, anchor_length, reach)
     ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
@@ -42,26 +42,6 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     return Runs(start, size, scramble(anchors[np.searchsorted(changes, start, "right") - 1]), text[run])
 
 
-def window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the whole window at each start."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(length):
-        hashes = scramble(hashes + data[starts + step])
-    return hashes
-
-
-def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Short stretches of ``data``, which may overlap, as a binary column."""
-    width = int(sizes.max(initial=1))
-    rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)
-    inside = np.arange(width) < np.arange(width + 1)[:, None]
-    parts = [
-        rows[starts[begin : begin + _STRETCH]][inside[sizes[begin : begin + _STRETCH]]]
-        for begin in range(0, len(starts), _STRETCH)
-    ]
-    return binary_column(np.concatenate([data[:0], *parts]), offsets_of(sizes))
-
-
 def _anchor_changes(data: np.ndarray, anchor_length: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor differs from that of the window before, and those anchors."""
     length = anchor_length + reach - 1

@@ -1,21 +1,41 @@
-"""The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
+"""The Burrows-Wheeler transform and common prefixes of collections of strings, built column by column.
 
-This is the construction of Bauer, Cox and Rosone (2011), with the common prefixes of Cox et al. (2016). Pass
-``n`` adds every string's suffix of ``n`` symbols. It reads the previous pass's file from front to back, and
-writes the next. No two suffixes are ever compared.
+This is the construction of Bauer, Cox and Rosone (2011), with the common prefixes of Cox et al. (2016). Strings
+stand flush left, and each round inserts one symbol of every string, from the last column to the first. No two
+suffixes are ever compared.
+
+Many collections are built together. A pass reads the previous pass's file from front to back, takes each collection
+a few rounds further, and writes the next file. So memory holds the transform of just one at a time.
 """
 
 import os
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple, Self
 from urllib.parse import urlparse
 
 import numpy as np
 from pyarrow.fs import FileSystem
 
+from barflow.llm.ragged import offsets_of, run_bounds
+
+ROUNDS_PER_PASS = 8
+
+_Arrays = tuple[np.ndarray, ...]
+
+
+class Collection(NamedTuple):
+    """Non-empty strings, as stretches of ``data`` that may overlap."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
 
 class SortedSuffixes(NamedTuple):
-    """One entry per suffix, in order. Equal suffixes are in the order of their strings."""
+    """One entry per suffix, in order. Of equal suffixes, that of the longer string comes first, then the earlier."""
 
     # The byte before the suffix plus one, or 0 if it is a whole string.
     bwt: np.ndarray
@@ -32,8 +52,6 @@ class PassFiles:
     """
 
     def __init__(self, folder: str | None):
-        self._held: tuple[np.ndarray, ...] = ()
-        self._layout: list[tuple[np.dtype, int]] = []
         self._store = self._file = None
         if folder:
             location = folder if urlparse(folder).scheme else os.path.abspath(folder)
@@ -46,22 +64,22 @@ class PassFiles:
     def __exit__(self, *_) -> None:
         self._replace_file(None)
 
-    def write(self, *arrays: np.ndarray) -> None:
+    def hand_over(self, results: Iterable[_Arrays]) -> Iterable[_Arrays]:
+        """Write all ``results`` now, and read them back one by one when they are asked for."""
         if self._store is None:
-            self._held = arrays
-            return
-        file = f"{self._folder}/{uuid.uuid4().hex}"
+            return list(results)
+        file, layouts = f"{self._folder}/{uuid.uuid4().hex}", []
         with self._store.open_output_stream(file, compression=None) as stream:
-            for array in arrays:
-                stream.write(array.data)
-        self._layout = [(array.dtype, array.nbytes) for array in arrays]
+            for arrays in results:
+                stream.writelines(array.data for array in arrays)
+                layouts.append([(array.dtype, array.nbytes) for array in arrays])
         self._replace_file(file)
+        return self._read(file, layouts)
 
-    def read(self) -> tuple[np.ndarray, ...]:
-        if self._store is None:
-            return self._held
-        with self._store.open_input_stream(self._file, compression=None) as stream:
-            return tuple(np.frombuffer(stream.read(size), dtype) for dtype, size in self._layout)
+    def _read(self, file: str, layouts: list[list[tuple[np.dtype, int]]]) -> Iterator[_Arrays]:
+        with self._store.open_input_stream(file, compression=None) as stream:
+            for layout in layouts:
+                yield tuple(np.frombuffer(stream.read(size), dtype) for dtype, size in layout)
 
     def _replace_file(self, file: str | None) -> None:
         if self._file:
@@ -69,55 +87,92 @@ class PassFiles:
         self._file = file
 
 
-def sort_suffixes(data: np.ndarray, offsets: np.ndarray, files: PassFiles, shortest: int = 1) -> SortedSuffixes:
-    """Sort the suffixes of non-empty strings, recording the start of those with ``shortest`` bytes or more."""
-    strings, longest = len(offsets) - 1, int(np.diff(offsets).max())
-    symbols = data.astype(np.min_scalar_type(int(data.max()) + 1)) + 1
-    # Per unfinished string, in the order of ``row``: the entry and start of its latest suffix, and its own start.
-    row, cursor, head = np.arange(strings), offsets[1:], offsets[:-1]
-    files.write(symbols[cursor - 1], np.zeros(strings, np.min_scalar_type(longest + 1)), np.zeros(0, np.int32))
-    for length in range(1, longest + 1):
-        bwt, lcp, start = files.read()
-        row, above, below = _extend(bwt, lcp, row, strings)
-        order = np.argsort(symbols[cursor - 1], kind="stable")
-        row, above, below, cursor, head = row[order], above[order], below[order], cursor[order] - 1, head[order]
-        unfinished = cursor > head
-        old = np.ones(len(bwt) + len(row), bool)
-        old[row] = False
-        if length >= shortest:
-            start = _merge(start if len(start) else np.full(len(bwt), -1, np.int32), old, row, cursor)
-        bwt = _merge(bwt, old, row, symbols[cursor - 1] * unfinished)
-        lcp = _merge(lcp, old, row, above)
-        lcp[row[below > 0] + 1] = below[below > 0]
-        files.write(bwt, lcp, start)
-        row, cursor, head = row[unfinished], cursor[unfinished], head[unfinished]
-    return SortedSuffixes(*files.read())
-
-
-def _extend(bwt: np.ndarray, lcp: np.ndarray, row: np.ndarray, strings: int) -> tuple[np.ndarray, ...]:
-    """Where the suffixes at ``row`` belong once they are a symbol longer, and what they share with both neighbours.
-
-    Those neighbours extend the nearest entries with the same symbol. Each shares that symbol, and then
-    the least common prefix on the way to that entry.
+def sort_suffixes(collections: Sequence[Collection], files: PassFiles, shortest: int = 1) -> Iterator[SortedSuffixes]:
+    """Sort the suffixes of each collection, and find the start of those with ``shortest`` bytes or more."""
+    builders = list(map(_Builder, collections))
+    built = [builder.nothing() for builder in builders]
+    for columns in batched(range(max(builder.sizes[0] for builder in builders), -1, -1), ROUNDS_PER_PASS):
+        in_turn = zip(builders, built, strict=True)
+        built = files.hand_over(reduce(builder.insert, columns, arrays) for builder, arrays in in_turn)
+    for builder, (bwt, lcp) in zip(builders, built, strict=True):
+        yield SortedSuffixes(bwt, lcp, builder.locate(bwt, shortest))
+
+
+class _Builder:
+    """What stays in memory of a collection between two passes: the entry of each string's latest suffix."""
+
+    def __init__(self, strings: Collection):
+        longest_first = np.argsort(-strings.sizes, kind="stable")
+        self.data, self.starts, self.sizes = strings.data, strings.starts[longest_first], strings.sizes[longest_first]
+        # Per size, how many strings have at least that.
+        self.reaching = np.cumsum(np.bincount(self.sizes)[::-1])[::-1].tolist()
+        # These entries in ascending order, and the starts of their strings.
+        self.row = self.head = np.zeros(0, np.int64)
+
+    def nothing(self) -> _Arrays:
+        return tuple(np.zeros(0, np.min_scalar_type(int(most) + 1)) for most in (self.data.max(), self.sizes[0]))
+
+    def insert(self, built: _Arrays, column: int) -> _Arrays:
+        """Add the suffixes that start in ``column``. A string that ends there joins with its empty one."""
+        if column >= len(self.reaching):
+            return built
+        (bwt, lcp), begun, strings = built, len(self.row), self.reaching[column]
+        order = np.argsort(bwt.take(self.row), kind="stable")
+        rank, above, below = (values.take(order) for values in _extend(bwt, lcp, self.row))
+        extended = strings + rank
+        self.row = np.concatenate([np.arange(begun, strings), extended])
+        self.head = np.concatenate([self.starts[begun:strings], self.head.take(order)])
+        old = np.ones(len(bwt) + strings, bool)
+        old[self.row] = False
+        bwt, lcp = _spread(bwt, old), _spread(lcp, old)
+        if column:
+            bwt[self.row] = self.data.take(self.head + (column - 1)).astype(bwt.dtype) + 1
+        lcp.put(extended + 1, below, mode="clip")
+        lcp[extended] = above
+        return bwt, lcp
+
+    def locate(self, bwt: np.ndarray, shortest: int) -> np.ndarray:
+        """Walk each string through the finished transform, from its empty suffix to its whole."""
+        longer, start = np.empty(len(bwt), np.int64), np.full(len(bwt), -1)
+        longer[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
+        row, stops = np.arange(len(self.starts)), self.starts + self.sizes
+        for size, strings in enumerate(self.reaching[1:], 1):
+            row = longer.take(row[:strings])
+            if size >= shortest:
+                start[row] = stops[:strings] - size
+        return start
+
+
+def _extend(bwt: np.ndarray, lcp: np.ndarray, row: np.ndarray) -> _Arrays:
+    """The rank of the suffixes at ``row`` once they are a symbol longer, and what they share with both neighbours.
+
+    Those neighbours extend the nearest entries with the same symbol. Each shares that symbol, and then the least
+    common prefix on the way to that entry. Repeats give long runs of one symbol, so it is runs that are counted.
     """
-    by_symbol = np.argsort(bwt, kind="stable")
-    latest = np.zeros(len(bwt), bool)
-    latest[row] = True
-    symbol = bwt[row]
-    rank = np.empty_like(row)
-    rank[np.argsort(symbol, kind="stable")] = np.flatnonzero(latest.take(by_symbol))
-    before, after = by_symbol.take(rank - 1, mode="clip"), by_symbol.take(rank + 1, mode="clip")
-    before = np.where(bwt[before] == symbol, before, row)
-    after = np.where(bwt[after] == symbol, after, row)
-    # Going from the last entry to the first keeps reduceat from scanning the gaps between them.
-    bounds = np.stack([before, row, after], axis=1)[::-1] + 1
-    shared = np.minimum.reduceat(np.append(lcp, lcp[:1]), bounds.ravel()).reshape(-1, 3)[::-1] + 1
-    finished = len(bwt) - np.count_nonzero(bwt)
-    return strings + rank - finished, shared[:, 0] * (before < row), shared[:, 1] * (after > row)
-
-
-def _merge(values: np.ndarray, old: np.ndarray, row: np.ndarray, new: np.ndarray) -> np.ndarray:
-    merged = np.empty(len(old), values.dtype)
-    merged[old] = values
-    merged[row] = new
-    return merged
+    bounds = run_bounds(bwt)
+    symbols = bwt.take(bounds[:-1], mode="clip")
+    by_symbol = np.argsort(symbols, kind="stable")
+    turns, ranks = np.empty_like(by_symbol), offsets_of(np.diff(bounds).take(by_symbol, mode="clip"))
+    turns[by_symbol] = np.arange(len(by_symbol))
+    run = np.searchsorted(bounds, row, "right") - 1
+    turn, inside = turns.take(run), row - bounds.take(run)
+
+    def across(earlier_turn: np.ndarray) -> np.ndarray:
+        first, second = (by_symbol.take(each, mode="clip") for each in (earlier_turn, earlier_turn + 1))
+        alike = (symbols.take(first) == symbols.take(second)) & (first < second)
+        # Going from the last gap to the first keeps reduceat from scanning what lies between them.
+        gaps = bounds.take(np.stack([first[alike] + 1, second[alike]], axis=1)[::-1])
+        shared = np.zeros(len(first), lcp.dtype)
+        shared[alike] = np.minimum(np.minimum.reduceat(lcp, gaps.ravel())[::2], lcp.take(gaps[:, 1]))[::-1] + 1
+        return shared
+
+    above, below = lcp.take(row) + 1, lcp.take(row + 1, mode="clip") + 1
+    opening, closing = np.flatnonzero(inside == 0), np.flatnonzero(bounds.take(run + 1) == row + 1)
+    above[opening], below[closing] = across(turn.take(opening) - 1), across(turn.take(closing))
+    return ranks.take(turn) + inside, above, below
+
+
+def _spread(values: np.ndarray, old: np.ndarray) -> np.ndarray:
+    spread = np.zeros(len(old), values.dtype)
+    spread[old] = values
+    return spread

@@ -3,7 +3,7 @@
 import pickle
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.skew import broadcast_if_small
@@ -73,6 +73,11 @@ def tasks_for(groups: int) -> int:
     return min(_PARTITIONS_PER_GROUP * max(groups, 1), MAX_TASKS)
 
 
+def one_per_task(rows: DataFrame, group: str, groups: int) -> GroupedData:
+    """Group by a column that numbers so many ``groups`` from 0. Unlike a hash, that deals them out evenly."""
+    return rows.repartitionById(min(groups, MAX_TASKS), group).groupBy(group)
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

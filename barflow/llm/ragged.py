@@ -28,6 +28,13 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def stretches(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and stop of each maximal stretch of set bytes inside a text."""
+    cuts = np.union1d(run_bounds(mask), offsets)
+    start, stop = cuts[:-1][mask[cuts[:-1]]], cuts[1:][mask[cuts[:-1]]]
+    return np.searchsorted(offsets, start, "right") - 1, start, stop
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive items whose sizes add up to at most ``limit``; a larger item comes alone."""
     offsets, begin = offsets_of(sizes), 0
@@ -80,6 +87,12 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, data]).cast(pa.binary())
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Stretches of ``data``, which may overlap, as a binary column."""
+    parts = [data.take(ranges(starts[some], sizes[some])) for some in portions(sizes, 1 << 16)]
+    return binary_column(np.concatenate([data[:0], *parts]), offsets_of(sizes))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits. The constants are those of the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

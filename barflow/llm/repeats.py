@@ -1,47 +1,53 @@
 """Exact removal of passages that an earlier document already holds, through sorted suffixes.
 
-Column-wise construction takes a pass per symbol of the longest string, so it suits many short strings and
-not whole documents. Documents are therefore dealt into *blocks* and cut into short anchored strings, and the
-strings are dealt into *buckets* by anchor, where all copies of a window must meet. Blocks ask buckets twice:
+No task can sort the suffixes of a whole corpus, so it is divided into collections such that all copies of a window
+lie in the same one. Documents are dealt into blocks of a fixed size, and then:
 
-1. How often does each of my anchors occur? A string whose anchor occurs once cannot repeat and stays at home.
-   One whose anchor is crowded is sent as single windows under their own hashes, which spreads the crowd.
-2. Which part of each remaining string occurs in an earlier document? Equal strings are merged on both sides
-   of the shuffle. The bucket builds the transform and common prefixes of those that share an anchor.
+1. Blocks report their ``anchors``, and learn a home for each one that occurs more than once.
+2. They send the ``passages`` around those anchors to their homes. The rest of the text cannot repeat.
+3. The homes build the transform and common prefixes of their passages, and read off which windows an earlier
+   document holds.
 
-Hashes only route; every removal rests on equal bytes. Answers come in the order of the questions, so positions
-are never shuffled, and the texts only once. Blocks and buckets have a fixed size and grow in number.
+Hashes only route, and nothing is merged or compared before the construction. An anchor with very many occurrences
+has several homes, and only the windows that come first in one of these are still compared with each other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.llm.anchors import anchored_runs, substrings, window_hashes
-from barflow.llm.bwt import PassFiles, sort_suffixes
-from barflow.llm.corpus import cores, corpus_bytes, groups_for, in_small_batches, texts
-from barflow.llm.ragged import binary_column, flat_bytes, flat_values, offsets_of, portions, ranges, run_bounds
+from barflow.llm import passages
+from barflow.llm.bwt import Collection, PassFiles, SortedSuffixes, sort_suffixes
+from barflow.llm.corpus import cores, corpus_bytes, groups_for, one_per_task, texts
+from barflow.llm.letters import Post
+from barflow.llm.ragged import (
+    binary_column,
+    flat_bytes,
+    offsets_of,
+    portions,
+    ranges,
+    run_bounds,
+    stretches,
+    substrings,
+)
 from barflow.session import scratch_folder
 
-_ANCHORS = "block int, bucket int, anchors binary, counts binary"
-_STRINGS = "block int, bucket int, routes binary, owners binary, sizes binary, packed binary"
-_ANSWERS = "block int, bucket int, question int, answers binary"
+# Stretches of ``size`` bytes at some ``places``. They repeat for certain, unless they come with their ``window``.
+_FINDINGS = "places array<long>, size long, owner long, window binary"
 _FOUND = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
 
-_HOW_OFTEN, _WHICH_PART = 1, 2
-_ALONE, _SHARED, _CROWDED = 0, 1, 2
-# The repeated bytes of a string. Its windows all overlap, so they form one stretch, which is empty if stop is 0.
-_PART = np.dtype([("start", "<u2"), ("stop", "<u2")])
-_NOWHERE = np.iinfo(np.uint16).max
-_LAST = np.iinfo(np.int64).max
 _MAX_LENGTH = 1000
+_LAST = np.iinfo(np.int64).max
+# One task builds the collections of so many blocks' worth of corpus, with one file per pass for all of them.
+_BLOCKS_PER_BUILD = 4
+# A string costs the square of its length, and its overlap with the next; this is about where both balance.
+_WINDOWS_PER_STRING = 64
 
 
 @dataclass(frozen=True)
@@ -50,11 +56,13 @@ class RepeatSearch:
 
     length: int = 50
     block_bytes: int = 8 << 20
-    # Above so many occurrences an anchor is crowded.
+    # About so many occurrences of an anchor share a home at most.
     crowd: int = 4096
-    # Strings of about so many bytes together are sorted as one collection.
-    collection_bytes: int = 1 << 18
-    # Whether passes hand over through files in the shared folder. Turn it off where small files are slow.
+    # Passages of about so many bytes make one collection, whose pass then stays in the processor's cache.
+    collection_bytes: int = 1 << 17
+    # The most tasks that one task sends anchors to.
+    fan_out: int = 512
+    # Whether passes hand over through files in the shared folder, and not in memory.
     external: bool = True
 
 
@@ -63,13 +71,13 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
 
     Gives one row per input row: ``doc_id``, ``n_bytes``, the maximal ``spans`` of such bytes in the UTF-8 text,
     and the ``kept`` bytes. Matches never cross documents and are judged on the input. Repeats inside one
-    document, or between rows with one id, stay. A null id comes after all others, null text is empty, other
-    columns are ignored, and no rows give no rows.
+    document, or between rows with one id, stay. A null id comes after all others, null text is empty, a text of any
+    length is judged whole, other columns are ignored, and no rows give no rows.
     """
 
     def report(block: _Block, removed: np.ndarray) -> pa.Table:
         sizes = np.diff(block.offsets)
-        text, start, stop = _stretches(removed, block.offsets)
+        text, start, stop = stretches(removed, block.offsets)
         origin = block.offsets[text]
         spans = pa.StructArray.from_arrays([start - origin, stop - origin], ["start", "stop"])
         bounds = np.searchsorted(text, np.arange(len(sizes) + 1))
@@ -93,7 +101,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
 
     def rewrite(block: _Block, removed: np.ndarray) -> pa.Table:
-        text, start, stop = _stretches(~removed, block.offsets)
+        text, start, stop = stretches(~removed, block.offsets)
         changed = np.bincount(text, stop - start, len(block.rows)) < np.diff(block.offsets)
         left = {row: [] for row in np.flatnonzero(changed).tolist()}
         for row, begin, end in np.stack([text, start, stop], axis=1)[changed[text]].tolist():
@@ -113,195 +121,109 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 def _judge(
     rows: DataFrame, search: RepeatSearch, finish: Callable[["_Block", np.ndarray], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Run both exchanges, and give ``finish`` each block with a mask of its repeated bytes."""
+    """Give ``finish`` each block with a mask of its repeated bytes. All steps read the same shuffle of the texts."""
     if not 0 < search.length <= _MAX_LENGTH:
         raise ValueError(f"The length of a repeat must be from 1 to {_MAX_LENGTH} bytes.")
-    groups = groups_for(corpus_bytes(rows), search.block_bytes, 2 * cores(rows))
+    full_blocks = groups_for(corpus_bytes(rows), search.block_bytes)
+    count = max(full_blocks, cores(rows))
+    builds = groups_for(full_blocks, _BLOCKS_PER_BUILD, min(full_blocks, cores(rows)))
+    reports, answers = (Post(fields, count, search.fan_out) for fields in (passages.REPORT, passages.ANSWER))
     folder = scratch_folder(rows.sparkSession, "suffix-passes") if search.external else None
 
-    def blocks():
-        block = F.pmod(F.hash("doc_id", "text"), F.lit(groups))
-        return in_small_batches(rows).withColumn("block", block).groupBy("block")
+    def report(table: pa.Table) -> pa.Table:
+        block = _Block(table)
+        return reports.send(block.number, block.anchored(search.length, count).report())
 
-    def ask_how_often(block: pa.Table) -> pa.Table:
-        return _Block(block, search.length, groups).anchor_letters()
+    def answer(letters: pa.Table) -> pa.Table:
+        return answers.send(letters["stop"][0].as_py(), passages.choose_homes(reports.open(letters), search.crowd))
 
-    def ask_which_part(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Candidates(_Block(block, search.length, groups), answers).letters()
+    def send_home(table: pa.Table, letters: pa.Table) -> pa.Table:
+        block = _Block(table)
+        owners = block.rows["doc_id"].fill_null(_LAST).to_numpy()
+        return block.anchored(search.length, count).passages(answers.open(letters), owners, search.crowd)
 
-    def conclude(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(table, search.length, groups)
-        return finish(block, _Candidates(block, answers).removed(answers))
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with PassFiles(folder) as files:
+            yield from _compare(pa.Table.from_batches(batches).sort_by("home"), search, files)
 
-    anchors = blocks().applyInArrow(ask_how_often, _ANCHORS).groupBy("bucket")
-    counted = anchors.applyInArrow(lambda letters: _count_anchors(letters, search), _ANSWERS).repartition("block")
-    strings = blocks().cogroup(counted.groupBy("block")).applyInArrow(ask_which_part, _STRINGS).groupBy("bucket")
-    compared = strings.applyInArrow(lambda letters: _compare_strings(letters, search, folder), _ANSWERS)
-    return blocks().cogroup(compared.unionByName(counted).groupBy("block")).applyInArrow(conclude, schema)
+    def conclude(table: pa.Table, spans: pa.Table) -> pa.Table:
+        block = _Block(table)
+        return finish(block, block.covered(spans["start"].to_numpy(), spans["size"].to_numpy()))
+
+    blocks = one_per_task(rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(count))), "block", count)
+    homes = reports.deliver(blocks.applyInArrow(report, reports.schema)).applyInArrow(answer, answers.schema)
+    sent = blocks.cogroup(answers.deliver(homes)).applyInArrow(send_home, passages.PASSAGES)
+    sent = sent.withColumn("build", (F.col("home") % builds).cast("int"))
+    spans = _repeated_spans(one_per_task(sent, "build", builds).applyInArrow(build, _FINDINGS))
+    return blocks.cogroup(one_per_task(spans, "block", count)).applyInArrow(conclude, schema)
 
 
 class _Block:
-    """The documents of one block in a fixed order, so that every pass over it asks the same questions."""
+    """The documents of one block in a fixed order, so that a place means the same to every step."""
 
-    def __init__(self, rows: pa.Table, length: int, buckets: int):
+    def __init__(self, rows: pa.Table):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.length = length
-        self.buckets = buckets
+        self.number = rows["block"][0].as_py()
         self.data, self.offsets = flat_bytes(self.rows["text"])
-        self.runs = anchored_runs(self.data, self.offsets, length)
-
-    def anchor_letters(self) -> pa.Table:
-        anchors, counts = np.unique(self.runs.anchor, return_counts=True)
-        address, bounds = self.address(anchors)
-        anchors, counts = (binary_column(values.astype("<u4"), bounds) for values in (anchors, counts))
-        return pa.table({**address, "anchors": anchors, "counts": counts})
-
-    def address(self, hashes: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Divide sorted hashes into a letter per bucket by their upper half; the lower half travels."""
-        bucket = (((hashes >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)).astype(np.int32)
-        bounds = run_bounds(bucket)
-        sender = np.full(len(bounds) - 1, self.rows["block"][0].as_py(), np.int32)
-        return {"block": sender, "bucket": bucket[bounds[:-1]]}, bounds
-
-
-class _Merged:
-    """Equal strings merged into one, whose ``owner`` is the earliest document among them."""
-
-    def __init__(self, strings: pa.Array, owners: np.ndarray):
-        encoded = strings.dictionary_encode()
-        self.strings, self._code = encoded.dictionary, encoded.indices.to_numpy()
-        self.sizes = pc.binary_length(self.strings).to_numpy().astype(np.int64)
-        self.example = np.empty(len(self.strings), np.int64)
-        self.example[self._code] = np.arange(len(strings))
-        self.owners = np.full(len(self.strings), _LAST)
-        np.minimum.at(self.owners, self._code, owners)
-        self._later = owners > self.owners[self._code]
-
-    def unmerge(self, parts: np.ndarray) -> np.ndarray:
-        """The repeated part of each original: its merged string's, or all of it in a later document."""
-        parts = parts[self._code]
-        parts["start"][self._later] = 0
-        parts["stop"][self._later] = self.sizes[self._code[self._later]]
-        return parts
-
-
-class _Candidates:
-    """The strings of a block that may repeat, given how often their anchors occur."""
-
-    def __init__(self, block: _Block, answers: pa.Table):
-        self.block, runs = block, block.runs
-        state = _answers_to(answers, _HOW_OFTEN, "u1")[np.unique(runs.anchor, return_inverse=True)[1]]
-        shared = np.flatnonzero(state != _ALONE)
-        owners = block.rows["doc_id"].fill_null(_LAST).to_numpy()[runs.text[shared]]
-        self.starts = runs.start[shared]
-        self.whole = _Merged(substrings(block.data, self.starts, runs.size[shared]), owners)
-
-        run = shared[self.whole.example]
-        counts = np.where(state[run] == _CROWDED, self.whole.sizes - block.length + 1, 1)
-        self.source, self.shift = np.repeat(np.arange(len(run)), counts), ranges(np.zeros_like(counts), counts)
-        run = run[self.source]
-        crowded, starts, routes = state[run] == _CROWDED, runs.start[run] + self.shift, runs.anchor[run]
-        routes[crowded] = window_hashes(block.data, starts[crowded], block.length)
-        sizes = np.where(crowded, block.length, runs.size[run])
-        self.sent = _Merged(substrings(block.data, starts, sizes), self.whole.owners[self.source])
-        self.routes = routes[self.sent.example]
-        self.order = np.argsort(self.routes, kind="stable")
-
-    def letters(self) -> pa.Table:
-        routes = self.routes[self.order]
-        address, bounds = self.block.address(routes)
-        data, offsets = flat_bytes(self.sent.strings.take(self.order))
-        codec = pa.Codec("zstd")
-        packed = [codec.compress(data[begin:end], asbytes=True) for begin, end in pairwise(offsets[bounds])]
-        return pa.table(
-            {
-                **address,
-                "routes": binary_column(routes.astype("<u4"), bounds),
-                "owners": binary_column(self.sent.owners[self.order], bounds),
-                "sizes": binary_column(np.diff(offsets).astype("<u2"), bounds),
-                "packed": pa.array(packed, pa.binary()),
-            }
-        )
-
-    def removed(self, answers: pa.Table) -> np.ndarray:
-        """Which bytes of the block repeat an earlier document."""
-        parts = np.empty(len(self.order), _PART)
-        parts[self.order] = _answers_to(answers, _WHICH_PART, _PART)
-        parts = self.sent.unmerge(parts)
-        hit = np.flatnonzero(parts["stop"])
-        start, stop = self.shift[hit] + parts["start"][hit], self.shift[hit] + parts["stop"][hit]
-        parts = self.whole.unmerge(_cover(len(self.whole.strings), self.source[hit], start, stop))
-        hit = np.flatnonzero(parts["stop"])
-        # Runs hold different windows, so no two of these stretches start, or stop, at the same byte.
-        depth = np.zeros(len(self.block.data) + 1, np.int16)
-        depth[self.starts[hit] + parts["start"][hit]] += 1
-        depth[self.starts[hit] + parts["stop"][hit]] -= 1
-        return np.cumsum(depth[:-1], dtype=np.int16) > 0
-
-
-def _count_anchors(letters: pa.Table, search: RepeatSearch) -> pa.Table:
-    anchors, offsets = flat_bytes(letters["anchors"])
-    _, code = np.unique(np.frombuffer(anchors, "<u4"), return_inverse=True)
-    total = np.bincount(code, flat_values(letters["counts"], "<u4"))
-    state = np.select([total > search.crowd, total > 1], [_CROWDED, _SHARED], _ALONE).astype(np.uint8)
-    return _reply(letters, _HOW_OFTEN, state[code], offsets // 4)
-
-
-def _compare_strings(letters: pa.Table, search: RepeatSearch, folder: str | None) -> pa.Table:
-    """Sort the suffixes of a bucket's strings, some routes at a time, and answer with each string's repeated part."""
-    routes, bounds = flat_bytes(letters["routes"])
-    routes, bounds = np.frombuffer(routes, "<u4"), bounds // 4
-    offsets = offsets_of(flat_values(letters["sizes"], "<u2"))
-    codec = pa.Codec("zstd")
-    data = b"".join(map(codec.decompress, letters["packed"].to_pylist(), np.diff(offsets[bounds]).tolist()))
-    merged = _Merged(binary_column(np.frombuffer(data, np.uint8), offsets), flat_values(letters["owners"], "<i8"))
-
-    order = np.argsort(routes[merged.example])
-    group_sizes = np.diff(run_bounds(routes[merged.example[order]]))
-    # A string that is alone on its route has nothing to be compared with.
-    order, groups = order[np.repeat(group_sizes > 1, group_sizes)], offsets_of(group_sizes[group_sizes > 1])
-    parts = np.zeros(len(merged.strings), _PART)
-    with PassFiles(folder) as files:
-        for some in portions(np.diff(offsets_of(merged.sizes[order])[groups]), search.collection_bytes):
-            members = order[groups[some.start] : groups[some.stop]]
-            parts[members] = _repeated_parts(merged.strings.take(members), merged.owners[members], search.length, files)
-    return _reply(letters, _WHICH_PART, merged.unmerge(parts), bounds)
-
-
-def _repeated_parts(strings: pa.Array, owners: np.ndarray, length: int, files: PassFiles) -> np.ndarray:
-    """Neighbouring suffixes with a common prefix of ``length`` are one window; all but its first owner repeat it."""
-    data, offsets = flat_bytes(strings)
-    suffixes = sort_suffixes(data, offsets, files, shortest=length)
-    entries = np.flatnonzero(suffixes.start >= 0)
-    string = np.repeat(np.arange(len(strings)), np.diff(offsets))[suffixes.start[entries]]
-    opens = suffixes.lcp[entries] < length
-    earliest = np.minimum.reduceat(owners[string], np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    later = owners[string] > earliest
-    start = suffixes.start[entries[later]] - offsets[string[later]]
-    return _cover(len(strings), string[later], start, start + length)
 
+    def anchored(self, length: int, buckets: int) -> passages.AnchoredBlock:
+        return passages.AnchoredBlock(self.number, self.data, self.offsets, length, buckets)
 
-def _cover(count: int, string: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """For each of ``count`` strings, the part from its least ``start`` to its greatest ``stop``."""
-    parts = np.zeros(count, _PART)
-    parts["start"] = _NOWHERE
-    np.minimum.at(parts["start"], string, start.astype(np.uint16))
-    np.maximum.at(parts["stop"], string, stop.astype(np.uint16))
-    return parts
+    def covered(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each window is reported once, so no two spans start, or stop, at the same byte."""
+        depth = np.zeros(len(self.data) + 1, np.int16)
+        depth[starts] += 1
+        depth[starts + sizes] -= 1
+        return np.cumsum(depth[:-1], dtype=np.int16) > 0
 
 
-def _reply(letters: pa.Table, question: int, answers: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    address = {name: letters[name] for name in ("block", "bucket")}
-    asked = np.full(len(letters), question, np.int32)
-    return pa.table({**address, "question": asked, "answers": binary_column(answers, bounds)})
+def _compare(sent: pa.Table, search: RepeatSearch, files: PassFiles) -> Iterator[pa.RecordBatch]:
+    """The findings among passages that are sorted by home. A collection takes whole homes."""
+    homes, offsets = run_bounds(sent["home"].to_numpy()), offsets_of(pc.binary_length(sent["text"]).to_numpy())
+    shares = portions(np.diff(offsets[homes]), search.collection_bytes)
+    parts = [sent[homes[some.start] : homes[some.stop]] for some in shares]
+    collections = [_strings(*flat_bytes(part["text"]), search.length) for part in parts]
+    for part, suffixes in zip(parts, sort_suffixes(collections, files, search.length), strict=True):
+        yield from _findings(part, suffixes, search.length)
 
 
-def _answers_to(answers: pa.Table, question: int, dtype: np.dtype | str) -> np.ndarray:
-    return flat_values(answers.filter(pc.equal(answers["question"], question)).sort_by("bucket")["answers"], dtype)
+def _strings(data: np.ndarray, offsets: np.ndarray, length: int) -> Collection:
+    """Cut each passage evenly into overlapping strings that hold each of its windows once."""
+    windows = np.diff(offsets) - length + 1
+    counts = -(-windows // _WINDOWS_PER_STRING)
+    passage, turn = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+    first, following = (offsets[passage] + each * windows[passage] // counts[passage] for each in (turn, turn + 1))
+    return Collection(data, first, following - first + length - 1)
 
 
-def _stretches(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start and stop of each maximal stretch of set bytes inside a text."""
-    cuts = np.union1d(run_bounds(mask), offsets)
-    start, stop = cuts[:-1][mask[cuts[:-1]]], cuts[1:][mask[cuts[:-1]]]
-    return np.searchsorted(offsets, start, "right") - 1, start, stop
+def _findings(sent: pa.Table, suffixes: SortedSuffixes, length: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring suffixes with a common prefix of ``length`` are one window; all but its first owner repeat it."""
+    data, offsets = flat_bytes(sent["text"])
+    owners, shifts = sent["owner"].to_numpy(), sent["place"].to_numpy() - offsets[:-1]
+    entries = np.flatnonzero(suffixes.start >= 0)
+    starts, opens = suffixes.start[entries], suffixes.lcp[entries] < length
+    passage, window = np.repeat(np.arange(len(sent)), np.diff(offsets))[starts], np.cumsum(opens) - 1
+    later = owners[passage] > np.minimum.reduceat(owners[passage], np.flatnonzero(opens))[window]
+
+    def batch(passage: np.ndarray, starts: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, windows: pa.Array):
+        places = pa.ListArray.from_arrays(bounds.astype(np.int32), starts + shifts[passage])
+        owner = owners[passage[bounds[:-1]]]
+        return pa.record_batch({"places": places, "size": sizes, "owner": owner, "window": windows})
+
+    repeated = np.zeros(len(data), bool)
+    repeated[starts[later]] = True
+    holder, begin, end = stretches(repeated, offsets)
+    yield batch(holder, begin, np.arange(len(begin) + 1), end - begin + length - 1, pa.nulls(len(begin), pa.binary()))
+
+    if len(first := np.flatnonzero(sent["crowded"].to_numpy()[passage] & ~later)):
+        bounds = run_bounds(window[first])
+        sizes = np.full(len(bounds) - 1, length)
+        yield batch(passage[first], starts[first], bounds, sizes, substrings(data, starts[first[bounds[:-1]]], sizes))
+
+
+def _repeated_spans(findings: DataFrame) -> DataFrame:
+    """Settle the windows of crowded anchors, each of which has one row per home. Other rows stand alone."""
+    rivals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.col("places")[0]))
+    ranked = findings.withColumn("earliest", F.min("owner").over(rivals))
+    spans = ranked.where("window is null or owner > earliest").select(F.explode("places").alias("place"), "size")
+    return spans.selectExpr(f"int(place div {passages.BLOCK}) as block", f"place % {passages.BLOCK} as start", "size")

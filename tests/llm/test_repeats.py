@@ -4,14 +4,17 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from barflow.llm import queries
-from barflow.llm.bwt import PassFiles, sort_suffixes
-from barflow.llm.ragged import offsets_of
+from barflow.llm import queries, repeats
+from barflow.llm.bwt import Collection, PassFiles, sort_suffixes
+from barflow.llm.letters import Post
+from barflow.llm.passages import ANSWER, REPORT, AnchoredBlock, choose_homes
+from barflow.llm.ragged import flat_bytes, offsets_of
 from barflow.llm.repeats import RepeatSearch, find_repeats, remove_repeats
 from tests.llm.corpora import CLASHING, documents, in_order, odd_rows, plan_of, prose, table_rows
 
@@ -36,26 +39,77 @@ def found(docs, search):
     return in_order((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
-def build(strings, folder=None):
+def build(collections, folder=None):
+    def packed(strings):
+        sizes = np.array(list(map(len, strings)))
+        return Collection(np.frombuffer(b"".join(strings), np.uint8), offsets_of(sizes)[:-1], sizes)
+
     with PassFiles(folder) as files:
-        return sort_suffixes(np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings))), files)
+        return list(sort_suffixes(list(map(packed, collections)), files))
+
+
+STRINGS = st.lists(st.sampled_from([0, 1, 97, 255]), min_size=1, max_size=20).map(bytes)
 
 
 @examples(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 97, 255]), min_size=1, max_size=12).map(bytes), min_size=1, max_size=8))
-def test_column_wise_construction_equals_sorting_the_suffixes(strings):
-    suffixes = sorted((text[at:], row, at) for row, text in enumerate(strings) for at in range(len(text) + 1))
-    offsets, built = offsets_of(list(map(len, strings))), build(strings)
-    assert built.bwt.tolist() == [strings[row][at - 1] + 1 if at else 0 for _, row, at in suffixes]
-    assert built.start.tolist() == [offsets[row] + at if suffix else -1 for suffix, row, at in suffixes]
-    assert built.lcp.tolist() == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes))]
+@given(st.lists(st.lists(STRINGS, min_size=1, max_size=8), min_size=1, max_size=3))
+def test_column_wise_construction_equals_sorting_the_suffixes(collections):
+    for strings, built in zip(collections, build(collections), strict=True):
+        places = ((text[at:], -len(text), row, at) for row, text in enumerate(strings) for at in range(len(text) + 1))
+        suffixes, offsets = sorted(places), offsets_of(list(map(len, strings)))
+        assert built.bwt.tolist() == [strings[row][at - 1] + 1 if at else 0 for *_, row, at in suffixes]
+        assert built.start.tolist() == [offsets[row] + at if suffix else -1 for suffix, _, row, at in suffixes]
+        assert built.lcp.tolist() == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes))]
+
+
+def test_collections_share_a_few_files_that_give_the_same_and_leave_nothing(tmp_path, monkeypatch):
+    collections, written, hand_over = [[b"banana" * 5, b"bandana", b"ana"]] * 20, set(), PassFiles.hand_over
+    in_memory = build(collections)
+
+    def watched(files, results):
+        read_back = hand_over(files, results)
+        written.update(tmp_path.iterdir())
+        return read_back
+
+    monkeypatch.setattr(PassFiles, "hand_over", watched)
+    np.testing.assert_array_equal(build(collections, str(tmp_path)), in_memory)
+    assert len(written) == 4 and not list(tmp_path.iterdir())
+
+
+def test_nothing_is_removed_without_the_common_prefixes_of_the_construction(spark, sample, monkeypatch):
+    def blind(*given):
+        return (built._replace(lcp=0 * built.lcp) for built in sort_suffixes(*given))
 
+    monkeypatch.setattr(repeats, "sort_suffixes", blind)
+    assert queries.repeated_passages(spark, sample).where("n_removed > 0").count() == 0
 
-def test_passes_through_files_give_the_same_and_leave_nothing(tmp_path):
-    strings = [b"banana", b"bandana", b"ana"]
-    for in_files, in_memory in zip(build(strings, str(tmp_path)), build(strings)):
-        np.testing.assert_array_equal(in_files, in_memory)
-    assert not list(tmp_path.iterdir())
+
+def test_a_copied_passage_travels_in_a_few_pieces_and_a_crowd_gets_several_homes():
+    def sent(texts, crowd):
+        data, offsets = flat_bytes(pa.array(texts))
+        block, post = AnchoredBlock(0, data, offsets, 50, 1), Post(REPORT, 1, 2)
+        answers = choose_homes(post.open(post.send(0, block.report())), crowd)
+        post = Post(ANSWER, 1, 2)
+        return block.passages(post.open(post.send(0, answers)), np.arange(len(texts)), crowd).to_pandas()
+
+    copied = sent([prose(1, 300), prose(2, 300), prose(1, 300)], crowd=10)
+    assert set(copied.owner) == {0, 2} and copied.text.str.len().sum() < 2.3 * len(prose(1, 300))
+    periodic = sent(["ab" * 50_000], crowd=100)
+    assert periodic.crowded.all() and periodic.text.str.len().groupby(periodic.home).sum().max() < 2500
+
+
+def test_letters_reach_their_stops_though_each_task_writes_to_only_a_few(spark):
+    post = Post({"to": "<u4", "sender": "<u2"}, stops=11, fan_out=3)
+    letters = [post.send(sender, {"to": np.arange(11), "sender": np.full(11, sender)}) for sender in range(11)]
+    assert max(map(len, letters)) <= 3
+
+    def opened(own):
+        records = {name: values.astype(int) for name, values in post.open(own).items()}
+        return pa.table(records | {"at": pa.repeat(own["stop"][0], len(records["to"]))})
+
+    sent = spark.createDataFrame(pa.concat_tables(letters))
+    arrived = post.deliver(sent).applyInArrow(opened, "to long, sender long, at int")
+    assert in_order(arrived.collect()) == in_order((to, sender, to) for to in range(11) for sender in range(11))
 
 
 def test_sample_equals_brute_force_and_shuffles_the_texts_once(spark, sample):
@@ -65,10 +119,14 @@ def test_sample_equals_brute_force_and_shuffles_the_texts_once(spark, sample):
     ]
     result = queries.repeated_passages(spark, sample)
     assert in_order(result.collect()) == in_order(expected)
-    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
+
+
+IN_SMALL_PARTS = RepeatSearch(block_bytes=20_000, crowd=2, collection_bytes=2000, fan_out=3, external=False)
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(crowd=2, collection_bytes=2000, external=False)])
+@pytest.mark.parametrize("search", [RepeatSearch(), IN_SMALL_PARTS])
 def test_odd_rows_and_a_passage_in_many_documents(spark, search):
     passage = prose(9, 30)
     rows = odd_rows() + [(100 + n, f"{prose(100 + n, 5)} {passage[n % 7 :]} {prose(200 + n, 5)}") for n in range(60)]
