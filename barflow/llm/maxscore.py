@@ -50,10 +50,12 @@ def top_k(
     with zeros. With fewer than ``k`` candidates all are returned, and an empty side gives no rows. A score that
     does not fit 64 bits is ranked like any other up to 38 digits, and given as null.
     """
+    # The queries are often some of the vectors, and Spark could not tell the two sides apart.
+    queries = materialise(queries.select("vec_id", "weights"))
     blocks = groups_for(queries.count(), block_rows)
     shards = groups_for(vectors.count(), shard_rows, groups_for(cores(vectors), blocks) + 1)
-    queries = queries.select("vec_id", "weights", F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"))
-    vectors = vectors.select("vec_id", "weights", F.pmod(F.hash("vec_id"), F.lit(shards)).alias("shard"))
+    queries = queries.selectExpr("vec_id as query_id", "weights as query", f"pmod(hash(vec_id), {blocks}) as block")
+    vectors = vectors.selectExpr("vec_id", "weights", f"pmod(hash(vec_id), {shards}) as shard")
 
     def searched(barred: DataFrame, some: range) -> DataFrame:
         def dealt(rows: DataFrame, name: str, copies: range):
@@ -64,8 +66,8 @@ def top_k(
         return dealt(barred, "shard", some).cogroup(held).applyInArrow(lambda a, b: _search(a, b, k), _FOUND)
 
     first = materialise(_best(searched(queries.withColumn("bar", F.lit(None).cast("long")), range(1)), k))
-    bars = first.where(F.col("rank") == k).selectExpr("query_id as vec_id", "score as bar")
-    others = searched(queries.join(bars, "vec_id", "left"), range(1, shards))
+    bars = first.where(F.col("rank") == k).selectExpr("query_id", "score as bar")
+    others = searched(queries.join(bars, "query_id", "left"), range(1, shards))
     best = _best(others.unionByName(first.drop("rank")), k)
     return best.select("query_id", "rank", "vec_id", F.col("score").try_cast("long"))
 
@@ -78,9 +80,9 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """The ``k`` best of a shard for each query, among those that reach its ``bar``."""
     shard = shard.sort_by("vec_id")
-    terms = max(pc.max(pc.list_value_length(side["weights"])).as_py() or 1 for side in (block, shard))
-    queries, vectors = _exact(_matrix(block["weights"], terms), _matrix(shard["weights"], terms))
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+    terms = max(pc.max(pc.list_value_length(side)).as_py() or 1 for side in (block["query"], shard["weights"]))
+    queries, vectors = _exact(_matrix(block["query"], terms), _matrix(shard["weights"], terms))
+    query_ids, ids = block["query_id"].to_numpy(), shard["vec_id"].to_numpy()
     floors = np.array([-np.inf if bar is None else int(bar) - 1 for bar in block["bar"].to_pylist()], queries.dtype)
     scores, rows = np.repeat(floors[:, None], k, axis=1), np.full((len(block), k), _NO_ROW)
     begin = 0
