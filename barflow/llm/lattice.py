@@ -7,8 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Up to this length, the ratio of a piece's probability to that of its single bytes stays within the range of doubles.
-_SHORT_PIECE = 24
 _WEIGHTS_AT_ONCE = 1 << 20
 _NO_PIECE = -1
 
@@ -100,18 +98,11 @@ def forward(lattice: Iterable[list[Edges]], words: int, log_probs: np.ndarray) -
     """
     sums = [np.zeros((words, log_probs.shape[1]))]
     for single, *longer in lattice:
-        # The path through the single byte always exists, so the others are added relative to it.
-        base = sums[-1][: len(single.word)] + log_probs.take(single.piece, axis=0)
-        total, far = np.ones_like(base), []
+        total = sums[-1][: len(single.word)] + log_probs.take(single.piece, axis=0)
         for length, word, piece in longer:
             through = sums[-length].take(word, axis=0) + log_probs.take(piece, axis=0)
-            if length > _SHORT_PIECE:
-                far.append((word, through))
-            else:
-                total[word] = total.take(word, axis=0) + np.exp(through - base.take(word, axis=0))
-        sums.append(base + np.log(total))
-        for word, through in far:
-            sums[-1][word] = np.logaddexp(sums[-1][word], through)
+            total[word] = np.logaddexp(total.take(word, axis=0), through)
+        sums.append(total)
     return sums
 
 
