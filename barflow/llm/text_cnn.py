@@ -32,6 +32,8 @@ _BATCH, _LEAST_STEPS = 32, 300
 _SOFT_RATES, _HARD_RATES = (0.002, 0.3), (0.02, 0.01)
 # Adagrad starts as if it had seen a gradient of this size, so a word does not leap at its first slight one.
 _GRADIENT_FLOOR = 0.1
+# An embedding that so many texts use keeps half of what it has learned under the soft maximum.
+_TEXTS_FOR_HALF = 12
 
 
 def hash_words(texts: pa.Array) -> list[np.ndarray]:
@@ -108,10 +110,28 @@ class TextCnn:
             self.intercept[:] = np.log(self.share / (1 - self.share))
             squares = np.full(len(self.embeddings), _GRADIENT_FLOOR**2, np.float32)
             steps = max(_LEAST_STEPS, epochs * len(texts) // _BATCH)
-            for gradients, rates in ((self.soft_gradients, _SOFT_RATES), (self.gradients, _HARD_RATES)):
-                self._descend(lambda row: gradients(texts[row], int(labels[row])), len(texts), steps, rates, squares)
+            examples = list(zip(texts, labels.tolist(), strict=True))
+            self._descend(lambda row: self.soft_gradients(*examples[row]), len(texts), steps, _SOFT_RATES, squares)
+            self._discount_rare_words(texts)
+            self._start_between_classes(texts, labels)
+            self._descend(lambda row: self.gradients(*examples[row]), len(texts), steps, _HARD_RATES, squares)
         return self
 
+    def _discount_rare_words(self, texts: Sequence[np.ndarray]) -> None:
+        """A word that only a few texts have may just have learned their labels by heart."""
+        uses = np.zeros((len(self.embeddings), 1), np.float32)
+        for hashes in texts:
+            uses[_rows(hashes)] += 1
+        self.embeddings *= uses / (uses + _TEXTS_FOR_HALF)
+
+    def _start_between_classes(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
+        """Cut each filter off halfway between its usual maxima on the two classes.
+
+        Otherwise every slight response would count, and a text longer than any in training collects many by chance.
+        """
+        maxima = np.array([self._pool(hashes).heights[:, 0] for hashes in texts])
+        self.biases -= (maxima[labels == 0].mean(axis=0) + maxima[labels == 1].mean(axis=0)) / 2
+
     def _descend(
         self, gradients: Callable[[int], Gradients], count: int, steps: int, rates: Sequence[float], squares: np.ndarray
     ) -> None:
@@ -127,6 +147,8 @@ class TextCnn:
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-8)
+            # A filter can only speak for the label, so that no amount of harmless text hides a hit.
+            self.output.clip(min=0, out=self.output)
             used = _rows(np.concatenate(words))
             rows, slots = np.unique(used, return_inverse=True)
             channels = np.tile(np.concatenate(embeddings).T, len(used))
