@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.skew import broadcast_if_small
-from barflow.session import materialise
+from barflow.session import materialise, use_small_batches
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Java tries the ranges of a class in order, so the commonest comes first.
@@ -17,17 +17,18 @@ _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 MAX_TASKS = 100_000
 _PARTITIONS_PER_GROUP = 3
 
-# Spark ends a batch with the row that passes this size, so a batch of ordinary texts stays under 4 MiB.
-_ARROW_BATCH_BYTES = 15 << 18
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` for a job that has the session to itself, and may therefore ``use_small_batches``."""
+    return read_table(use_small_batches(spark), data_dir, "documents")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return share_out(read_table(spark, data_dir, "documents"))
+    return share_out(read_corpus(spark, data_dir))
 
 
 def share_out(rows: DataFrame) -> DataFrame:
@@ -35,17 +36,6 @@ def share_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores(rows)) if len(rows.inputFiles()) == 1 else rows
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the session send rows to Python a few megabytes at a time, unless its owner has chosen a size.
-
-    The default of 64 MB is held several times over by each task, and outside the executor's heap.
-    """
-    conf = rows.sparkSession.conf
-    if conf.get(_ARROW_BATCH_SETTING, None) is None:
-        conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
-    return rows
-
-
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object together with its class, since executors need not have this package installed."""
     return spark.sparkContext.broadcast(_WithClass(value))

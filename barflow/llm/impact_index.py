@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import in_small_batches, texts
+from barflow.llm.corpus import texts
 from barflow.llm.ragged import binary_column, flat_bytes, offsets_of, release_memory, run_bounds, small_batches
 
 # A row is one term's list in one segment: how many ``documents`` hold it, their ``numbers`` and their ``impacts``.
@@ -61,7 +61,7 @@ def build_index(docs: DataFrame, path: str, scoring: Bm25 = Bm25(), segment_byte
     an id or without a term, as with null or empty text, takes no part. Every other row is a document, also if it or
     its id is repeated. Other columns are ignored, and no rows give an empty index.
     """
-    rows = in_small_batches(texts(docs).where(F.col("doc_id").isNotNull()))
+    rows = texts(docs).where(F.col("doc_id").isNotNull())
     sizes = rows.mapInArrow(_count_terms, "documents long, terms long")
     documents, terms = sizes.agg(F.sum("documents"), F.sum("terms")).first()
 

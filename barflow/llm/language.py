@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import cores, in_small_batches, share, texts, whole_text
+from barflow.llm.corpus import cores, share, texts, whole_text
 from barflow.llm.lattice import Vocabulary, expected_counts, run_score, word_scores
 from barflow.llm.ragged import binary_column, flat_bytes, portions, ranges, small_batches
 from barflow.session import materialise
@@ -63,7 +63,7 @@ def train_languages(
         rows = rows.join(F.broadcast(numbered), "lang")
         rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), "count") < docs_per_language).select("language", "text")
         count_words = partial(_count_words, share(docs.sparkSession, vocabulary))
-        counts = in_small_batches(rows).mapInArrow(count_words, "language long, word binary, count long")
+        counts = rows.mapInArrow(count_words, "language long, word binary, count long")
         counts = counts.where(F.octet_length("word") <= max_run)
         counts = counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
         counts = materialise(counts.repartition(2 * cores(docs)).sortWithinPartitions("language"))
@@ -93,7 +93,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": best, "score": posterior * readable})
 
     rows = texts(docs).withColumn("readable", F.col("text").rlike(_HAS_LETTER))
-    return in_small_batches(rows).mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
 def log_likelihoods(batch: pa.Array, models: LanguageModels) -> np.ndarray:

@@ -46,7 +46,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A detection has ``start`` and ``stop`` in words from 0, its ``rule``'s place in ``rules``, and that rule's
     ``label``, ``priority`` and ``confidence``. Each row is judged alone, so null and repeated ids pass through.
-    Null and empty texts have no words and no detections, other columns are ignored, and no rows give no rows.
+    Null and empty texts have no words and no detections, and a text of any length is scanned whole. Other columns
+    are ignored, and no rows give no rows.
     """
     table = [
         {**rule._asdict(), "rule": place, "pattern": f"(?<= )(?:{rule.pattern})(?= )"}

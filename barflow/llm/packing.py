@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from barflow.llm.corpus import groups_for, in_small_batches, tasks_for, texts
+from barflow.llm.corpus import groups_for, tasks_for, texts
 from barflow.llm.ragged import binary_column, offsets_of, ranges, small_batches
 from barflow.llm.tokens import BATCH_BYTES, share_encoder
 from barflow.session import materialise
@@ -55,7 +55,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
                 }
             )
 
-    return in_small_batches(texts(docs)).mapInArrow(cut, _PIECES)
+    return texts(docs).mapInArrow(cut, _PIECES)
 
 
 def place_pieces(
@@ -90,7 +90,7 @@ def place_pieces(
             yield batch.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
 
     arrivals = arrivals.sortWithinPartitions("sequence_id", load, F.desc("length"), "doc_id", "start", "ids_crc32")
-    return in_small_batches(arrivals).mapInArrow(place, StructType([*pieces.schema.fields, *_PLACE]))
+    return arrivals.mapInArrow(place, StructType([*pieces.schema.fields, *_PLACE]))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

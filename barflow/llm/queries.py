@@ -19,7 +19,7 @@ from barflow.llm import (
     toxicity,
     whitening,
 )
-from barflow.llm.corpus import fold, read_documents, read_table, text_size
+from barflow.llm.corpus import fold, read_corpus, read_documents, read_table, text_size
 from barflow.llm.lattice import Vocabulary
 from barflow.llm.tokens import vocabulary_file
 from barflow.session import scratch_folder
@@ -41,7 +41,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it repeats 50 bytes or more of an earlier one, and a digest of what is left."""
-    return repeats.find_repeats(read_table(spark, data_dir, "documents")).select(
+    return repeats.find_repeats(read_corpus(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -92,7 +92,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus to a compressed token store, and list each document's place and checksum as read back."""
     path = scratch_folder(spark, "tokens")
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     token_store.write_tokens(docs, path, vocabulary_file("word_bpe_49k.json"), end_id=1)
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from barflow.llm.components import component_roots
-from barflow.llm.corpus import cores, groups_for, in_small_batches, keyed, row_key, splittable, whole_text
+from barflow.llm.corpus import cores, groups_for, keyed, row_key, splittable, whole_text
 from barflow.llm.ragged import portions, ranges, run_bounds
 from barflow.operators.skew import broadcast_if_small
 from barflow.session import materialise
@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         return pa.array(np.fromiter((fingerprint(text, shingle_words) for text in batch.to_pylist()), "u8").view("i8"))
 
     value = simhash(whole_text().cast("binary"))
-    return in_small_batches(docs).select(row_key().alias("key"), value.alias("fingerprint"))
+    return docs.select(row_key().alias("key"), value.alias("fingerprint"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

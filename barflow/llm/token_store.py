@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import MAX_TASKS, cores, corpus_bytes, groups_for, in_small_batches, texts
+from barflow.llm.corpus import MAX_TASKS, cores, corpus_bytes, groups_for, texts
 from barflow.llm.grammar import Grammar, compress
 from barflow.llm.ragged import binary_column, offsets_of, small_batches
 from barflow.llm.tokens import BATCH_BYTES, share_encoder
@@ -65,7 +65,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
     # The start of the text lets a range end among rows that share an id or have none.
     ordered = texts(docs).repartitionByRange(files, by_id, F.left("text", F.lit(32)))
     ordered = ordered.sortWithinPartitions(by_id, "text")
-    in_small_batches(ordered).mapInArrow(encode, _SHARDS).write.options(**_PARQUET).parquet(f"{path}/shards")
+    ordered.mapInArrow(encode, _SHARDS).write.options(**_PARQUET).parquet(f"{path}/shards")
     _starts(_shards(spark, path).select("shard", "n_tokens")).write.parquet(f"{path}/index")
 
 

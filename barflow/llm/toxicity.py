@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import in_small_batches, row_key, share, text_size, texts, without
+from barflow.llm.corpus import row_key, share, text_size, texts, without
 from barflow.llm.ragged import release_memory, text_portions
 from barflow.llm.text_cnn import TextCnn, hash_words
 from barflow.operators.skew import broadcast_if_small
@@ -63,7 +63,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     scores = score(F.col("text").cast("string")).alias("score")
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    return in_small_batches(docs).select("doc_id", row_key().alias("key"), lang.cast("string").alias("lang"), scores)
+    return docs.select("doc_id", row_key().alias("key"), lang.cast("string").alias("lang"), scores)
 
 
 def calibrate(scores: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:

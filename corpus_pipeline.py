@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import decontamination, packing, repeats, simhash, toxicity
-from barflow.llm.corpus import read_table, share_out, whole_text
+from barflow.llm.corpus import read_corpus, read_table, share_out, whole_text
 from barflow.llm.tokens import vocabulary_file
-from barflow.session import build_session, scratch_folder
+from barflow.session import build_session, scratch_folder, use_small_batches
 from barflow.sources import files
 
 
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Without a toxic label nothing goes.
     """
     labels = read_table(spark, sf_dir, "labels")
-    model = toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+    model = toxicity.train_toxicity(read_corpus(spark, sf_dir), labels)
     return toxicity.drop_toxic(share_out(docs), labels, model)
 
 
@@ -34,6 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and blank texts form one group, and a null id comes last.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(share_out(docs), shingle_words=3, max_distance=2)
 
 
@@ -42,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses everything goes. Null and empty texts stay, and a null id comes last.
     """
+    use_small_batches(spark)
     if "n_chars" not in docs.columns:
         return repeats.remove_repeats(docs)
     kept = repeats.remove_repeats(docs.withColumn("n_chars", F.col("n_chars") - F.length(whole_text())))
@@ -58,6 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null or empty text is one piece of just the end id. ``packing.assemble_sequences`` joins the pieces.
     """
+    use_small_batches(spark)
     return packing.place_pieces(packing.cut_pieces(share_out(docs), vocabulary_file("byte_bpe_50k.json"), end_id=0))
 
 
