@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A table has a folder per month, and so few are listed sooner directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A stream's state lies on the executors' disks and not in their heaps, and a batch saves only what it changes.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # A task holds each batch several times over, outside the heap. Spark ends one with the row that passes this size.
     _ARROW_BATCH_BYTES: str(15 << 18),
 }

@@ -37,6 +37,7 @@ def late_rows(workspace: Workspace) -> StoredTable:
     """The rows that entered no bar, each once.
 
     A row was ``fetched_late``, or it was on time but ``landed_late``: in a file that came after its day had closed.
+    The latter may be the copy of a row that did enter its bar, since a closed day's rows are forgotten.
     """
     schema = f"{_DAY}, ts timestamp_ntz, {OHLCV}, ingest_seq bigint, fetched_at timestamp_ntz, reason string"
     return workspace.table("closed_days/late", ["symbol", "ingest_seq"], schema, partition=by_month("fetched_at"))
@@ -86,7 +87,8 @@ def _days_as_they_close(rows: DataFrame, grace_days: int) -> DataFrame:
 
 
 def closed_day_report(workspace: Workspace) -> DataFrame:
-    """Each series' closed days with their number of ``late_rows``. A day that has only such rows has 0 bars."""
+    """Each series' closed days, and how many ``late_rows`` were fetched for each. A day with only those has 0 bars."""
     _, _, closed = _clock(workspace).read().first() or (None, None, None)
-    late = summarise(late_rows(workspace).read().where(F.col("date") <= F.lit(closed)), _DAY_KEY, late_rows="count(*)")
-    return closed_days(workspace).read().join(late, list(_DAY_KEY), "full").fillna(0, ["bars", "late_rows"])
+    late = late_rows(workspace).read().where((F.col("reason") == "fetched_late") & (F.col("date") <= F.lit(closed)))
+    counts = summarise(late, _DAY_KEY, late_rows="count(*)")
+    return closed_days(workspace).read().join(counts, list(_DAY_KEY), "full").fillna(0, ["bars", "late_rows"])

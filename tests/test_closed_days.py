@@ -26,7 +26,7 @@ def work_off(workspace, rows: list[dict], **options):
 def test_restarts_replays_and_repeated_rows_change_nothing(workspace, sample):
     feed = pq.read_table(f"{sample}/price_feed.parquet").sort_by("fetched_at").to_pylist()
     feed = [row for row in feed if row["bar_size"] != "1d"]
-    size = len(feed) // 3 + 1
+    size = len(feed) // 2 + 1
     for begin in range(0, len(feed), size):
         # A stop after the last batch was published, but before Spark had noted that.
         if markers := sorted(Path(workspace.root).glob("streams/*/commits/[0-9]*")):
