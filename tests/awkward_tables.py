@@ -153,7 +153,9 @@ def _price_feed(dice):
     for (symbol, size), closes in series.items():
         timed = [(moment(-5, 7 * i), close) for i, close in enumerate(closes)]
         for ts, close in [*timed, *dice.sample(timed, len(timed) // 8), (None, 1.0)]:
-            known = {"symbol": _any_case(dice, symbol), "bar_size": size, "ts": ts, "fetched_at": moment(-5)}
+            # Some bars are fetched before they start, some in time, and some days too late.
+            fetched_at = moment(-5 + len(rows) % 5, 1439)
+            known = {"symbol": _any_case(dice, symbol), "bar_size": size, "ts": ts, "fetched_at": fetched_at}
             rows.append(known | _bar(dice, close, 0.005))
     return rows
 

@@ -5,12 +5,13 @@ import json
 import uuid
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.models.arrays import arrow_schema
-from barflow.settings import SIGNAL_FEATURES
+from barflow.settings import ALL_FEATURES, CALENDAR, SIGNAL_FEATURES, TARGETS
 from barflow.sources.schemas import INPUT_TABLES
 from barflow.workspace import Workspace
 
@@ -63,6 +64,16 @@ def bars(symbol: str, closes: list, end: int = -1) -> list[dict]:
     return [{"symbol": symbol, "date": day(offset), **prices(close)} for offset, close in enumerate(closes, first)]
 
 
+def curved_rows(spark: SparkSession, symbols: str, days: int) -> DataFrame:
+    """Processed rows of noise, whose returns grow with the size of the day's signal, whichever its sign."""
+    chance, count = np.random.default_rng(0), len(symbols) * days
+    columns = {name: chance.uniform(-1, 1, count) for name in ALL_FEATURES}
+    columns |= {name: chance.integers(1, 13, count, np.int32) for name in ("volume", *CALENDAR)}
+    columns |= {name: np.abs(columns[f"{name}_signal"]) / 10 + chance.normal(-0.05, 0.003, count) for name in TARGETS}
+    keys = {"symbol": np.repeat(list(symbols), days), "date": list(map(day, range(-days, 0))) * len(symbols)}
+    return spark.createDataFrame(pa.table(keys | columns))
+
+
 def delivery(symbol: str, offset: int, close: float | None, size: str = "1d", minutes: int = 0) -> dict:
     times = {"ts": moment(offset, minutes), "fetched_at": moment(0, 600)}
     return {"symbol": symbol, "bar_size": size, **times, **prices(close)}

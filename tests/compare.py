@@ -37,6 +37,10 @@ def assert_same_columns(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(actual.select(expected.column_names), expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None:
     np.testing.assert_array_equal(actual.is_null(), expected.is_null(), err_msg=f"nulls of {name}")
     if pa.types.is_list(actual.type):

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from barflow.operators.frames import null_non_finite
 from barflow.plans.ingest import clean_price_feed
 from barflow.session import scratch_folder
+from barflow.sources import files
 from barflow.sources.bars_csv import CSV_DIALECT, read_bars_csv, write_bars_csv
 from barflow.sources.inputs import Inputs
 from barflow.sources.stored_table import StoredTable
@@ -100,10 +101,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
 
 
 @pytest.mark.parametrize("lost", ["full", "append"])
-def test_files_without_a_success_marker_do_not_count(table, rows, lost):
-    table.insert_missing(rows(("C", 4)))
-    # What a job leaves behind if it is killed just before this commit is complete.
-    next(Path(table.path).glob(f"*-{lost}-*/_SUCCESS")).unlink()
+@pytest.mark.parametrize("step", ["claim", "write_text"], ids=["before its claim", "before its marker"])
+def test_a_write_that_was_killed_can_be_repeated(table, rows, monkeypatch, lost, step):
+    original = getattr(files, step)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, step, lambda *given: 1 / 0 if f"{lost}-" in str(given[1:]) else original(*given))
+        table.insert_missing(rows(("C", 4)))
+    assert (("C", 4) in content(table)) == ((lost, step) != ("append", "claim"))
     table.insert_missing(rows(("C", 4)))
     assert content(table) == [("A", 1), ("A", 2), ("B", 3), ("C", 4)]
 

@@ -6,9 +6,10 @@ import pytest
 
 from barflow.jobs.signals import rejected_replies
 from barflow.plans import streams, streams_sql
+from barflow.sources.lookups import touched
 from barflow.sources.stored_table import StoredTable
 from barflow.streaming import rollups, stores
-from barflow.streaming.batches import Pace, touched
+from barflow.streaming.batches import Pace
 from barflow.workspace import Workspace
 from tests.awkward_tables import awkward_tables
 from tests.builders import bars, column, day, delivery, instrument, land, numbered, page, reply, tuples

@@ -44,7 +44,7 @@ def test_an_update_that_was_stopped_is_finished_by_the_next(spark, awkward, tmp_
     unbroken, stopped = (Workspace(spark, awkward, tmp_path / name) for name in ("unbroken", "stopped"))
     update_data(unbroken)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(stopped.news["industry"], "insert_missing", lambda rows: 1 / 0)
+        patch.setattr(stopped.news["industry"], "extend", lambda additions: 1 / 0)
         update_data(stopped)
 
     assert set(column(update_data(stopped).where("rows_added > 0"), "store")) == {"industry"}
