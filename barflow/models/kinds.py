@@ -1,7 +1,8 @@
 """Serving registered models of any kind.
 
 A run names its ``kind``, and has the symbol's scalers, features and last training day in its ``bundle``. A linear
-model is whole with that. Any other lies in files, at the run's ``artifact``, and usually serves many symbols.
+model is whole with that. Any other lies in files, at the run's ``artifact``, which many symbols share: a Spark ML
+pipeline, one file for a ``python_predictor``, or a folder with a ``file_per_symbol``.
 
 To plug in a further kind, add it to ``KINDS`` when calling a job::
 
@@ -23,6 +24,7 @@ from barflow.functions.literals import literal, one_of
 from barflow.functions.numbers import finite
 from barflow.functions.series import DAILY
 from barflow.models import boosted, serving
+from barflow.models.arrays import arrow_schema
 from barflow.models.windows import plain_forecasts, served_windows
 from barflow.operators.frames import derive, never_broadcast, summarise, union_all
 from barflow.operators.registry import VERSION_KEY, resolve_aliases
@@ -69,10 +71,7 @@ def python_predictor(load: Callable[[bytes], Predictor], broadcast_bytes: int =
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             predictor = load(fetch())
             for inputs in batches:
-                outputs = np.asarray(predictor(inputs.flatten().to_numpy().reshape(len(inputs), -1)), float)
-                if outputs.shape != (len(inputs), len(TARGETS)):
-                    raise ValueError(f"{artifact} gave forecasts of shape {outputs.shape} for {len(inputs)} windows.")
-                yield pa.FixedSizeListArray.from_arrays(outputs.ravel(), len(TARGETS)).cast(pa.list_(pa.float64()))
+                yield _outputs(predictor, inputs)
 
         # Otherwise a later filter on the forecasts would run the model a second time.
         return lambda windows: windows.withColumn("outputs", predict.asNondeterministic()("inputs"))
@@ -80,6 +79,46 @@ def python_predictor(load: Callable[[bytes], Predictor], broadcast_bytes: int =
     return loader
 
 
+def file_per_symbol(load: Callable[[bytes], Predictor]) -> Loader:
+    """The loader of a folder of ``symbol_files``, each a model of its own, from whose bytes ``load`` makes a predictor.
+
+    Nothing is broadcast and nothing passes the driver: a file is sent to the one task that has its symbol's windows.
+    """
+
+    def loader(spark: SparkSession, artifact: str) -> Scorer:
+        def score(windows: DataFrame) -> DataFrame:
+            schema = f"{windows.drop('inputs').schema.toDDL()}, outputs array<double>"
+            nothing = arrow_schema(schema).empty_table()
+
+            def predict(own: pa.Table, file: pa.Table) -> pa.Table:
+                if not len(own):
+                    return nothing
+                if len(file) != 1:
+                    raise ValueError(f"{artifact} must hold one file for {own['symbol'][0]}, and not {len(file)}.")
+                outputs = _outputs(load(file["content"][0].as_py()), own["inputs"].combine_chunks())
+                return own.drop_columns("inputs").append_column("outputs", outputs)
+
+            saved = symbol_files(spark, artifact).groupBy("symbol")
+            return windows.groupBy("symbol").cogroup(saved).applyInArrow(predict, schema)
+
+        return score
+
+    return loader
+
+
+def symbol_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``content`` of each file in ``folder``, and the ``symbol`` that it is named after, as in ``AAPL.US.onnx``."""
+    symbol = F.upper(F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1))
+    return spark.read.load(folder, "binaryFile").select(symbol.alias("symbol"), "content")
+
+
+def _outputs(predictor: Predictor, inputs: pa.Array) -> pa.Array:
+    outputs = np.asarray(predictor(inputs.flatten().to_numpy().reshape(len(inputs), -1)), float)
+    if outputs.shape != (len(inputs), len(TARGETS)):
+        raise ValueError(f"A model gave forecasts of shape {outputs.shape} for {len(inputs)} windows.")
+    return pa.FixedSizeListArray.from_arrays(outputs.ravel(), len(TARGETS)).cast(pa.list_(pa.float64()))
+
+
 def _distribute(spark: SparkSession, path: str, broadcast_bytes: int) -> Callable[[], bytes]:
     """A function that gives the file's bytes inside a task."""
     if files.size(spark, path) <= broadcast_bytes:
