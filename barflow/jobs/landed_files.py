@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from barflow.jobs.merges import merge_news, merge_prices, merge_replies
 from barflow.operators import prices
-from barflow.operators.frames import derive, first_by
-from barflow.session import cached, materialise
+from barflow.operators.frames import derive, first_by, union_all
+from barflow.session import cached, materialise, run_together
 from barflow.sources.landing import LISTING, LOADED, VERDICT, Landing
 from barflow.sources.lookups import with_stored
 from barflow.sources.schemas import INPUT_TABLES, OHLCV
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 
 FILES_PER_STEP = 5000
 
+_MERGES = {"price_feed": merge_prices, "news_pages": merge_news, "scorer_replies": merge_replies}
+
 
 def ledger(workspace: Workspace, feed: str) -> StoredTable:
     """Every file of a feed that has been looked at, with the latest verdict on it."""
@@ -54,7 +58,8 @@ def load_files(
     pending = materialise(landing.listing().join(loaded, ["file", "size", "modified"], "left_anti"))
     for step in batched(pending.select("file", "size").toLocalIterator(), files_per_step):
         checked = landing.check(dict(step))
-        merge(checked.rows)
+        if not checked.rows.isEmpty():
+            merge(checked.rows)
         verdicts = materialise(pending.join(checked.verdicts, "file").exceptAll(seen.read()))
         faulty = derive(verdicts.where(f"status <> '{LOADED}'").select("file", "status", "reason"), resolved="false")
         repaired = set_aside.read().where("not resolved").join(verdicts.where(f"status = '{LOADED}'"), "file", "semi")
@@ -80,6 +85,30 @@ def load_price_files(workspace: Workspace, folder: str, files_per_step: int = FI
     return load_files(workspace, "price_feed", landing, merge, files_per_step)
 
 
+def update_from_files(workspace: Workspace, files_per_step: int = FILES_PER_STEP) -> DataFrame:
+    """Merge the sound Parquet files among the inputs into the prices, news and signals; return the files still waiting.
+
+    Each landed table has a ledger and a quarantine under ``landed_<table>``. The bars of a repaired file fill the gap
+    that it left, so in the end the stores are what they would have been without any damage.
+    """
+
+    def load(table: str) -> DataFrame:
+        feed, folder = f"landed_{table}", f"{workspace.inputs.folder}/{table}.parquet"
+        if workspace.inputs.has(table):
+            landing = Landing(workspace.spark, folder, INPUT_TABLES[table])
+            load_files(workspace, feed, landing, partial(_MERGES[table], workspace), files_per_step)
+        waiting = quarantine(workspace, feed).read().where("not resolved")
+        return waiting.selectExpr(f"'{table}' as feed", "file", "status", "reason")
+
+    return union_all(run_together(workspace.spark, *(partial(load, table) for table in _MERGES)))
+
+
+def tables(workspace: Workspace) -> list[StoredTable]:
+    """All that these jobs keep besides the stores."""
+    feeds = ("price_feed", *(f"landed_{table}" for table in _MERGES))
+    return [feed_bars(workspace), *(table(workspace, feed) for feed in feeds for table in (ledger, quarantine))]
+
+
 def _upsert_any(table: StoredTable, rows: DataFrame) -> None:
     with cached(rows):
         if rows.count():

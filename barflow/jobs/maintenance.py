@@ -1,6 +1,6 @@
 """Housekeeping of a workspace."""
 
-from barflow.jobs.landed_files import feed_bars, ledger, quarantine
+from barflow.jobs import landed_files
 from barflow.jobs.signals import live_replies, prompts_table, rejected_replies, spent_replies
 from barflow.sources import files
 from barflow.sources.bucketed import BucketedTable
@@ -25,8 +25,7 @@ def compact(workspace: Workspace) -> list[str]:
     """
     spark = workspace.spark
     scoring = (table(workspace) for table in (prompts_table, live_replies, rejected_replies, spent_replies))
-    landed = feed_bars(workspace), ledger(workspace, "price_feed"), quarantine(workspace, "price_feed")
-    for table in (*workspace.stores(), *scoring, *landed):
+    for table in (*workspace.stores(), *scoring, *landed_files.tables(workspace)):
         table.compact()
     sidecars = files.matching(spark, f"{workspace.root}/{{*,*/*}}{SCHEMA_SUFFIX}")
     tables = (BucketedTable(spark, path.removesuffix(SCHEMA_SUFFIX), key=()) for path in sidecars)

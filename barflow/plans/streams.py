@@ -1,10 +1,13 @@
-"""What the streaming jobs leave behind once they have worked off all that has landed."""
+"""What the streaming jobs and the file loader leave behind once they have worked off all that has landed."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barflow.jobs import landed_files
+from barflow.operators.fetch_plans import dated_rows
+from barflow.operators.frames import summarise
 from barflow.operators.signals import current_signals
 from barflow.plans.ingest import all_articles
 from barflow.streaming import closed_days, rollups, stores
@@ -32,6 +35,14 @@ def stream_signal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_signals(_after(stores.stream_signals, spark, data_dir).signals.read())
 
 
+def update_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's number of rows and newest day per store, after every landed file has been checked and merged."""
+    workspace = Workspace.scratch(spark, data_dir)
+    landed_files.update_from_files(workspace)
+    stored = dated_rows(workspace.prices.read(), workspace.articles(), current_signals(workspace.signals.read()))
+    return summarise(stored, ["symbol", "store"], stored_rows="count(*)", latest_date="max(date)")
+
+
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars rolled up from the intraday ones."""
     return rollups.rolled_up_days(_after(rollups.stream_daily_bars, spark, data_dir)).read()

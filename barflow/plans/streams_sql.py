@@ -17,6 +17,13 @@ select upper(stock) as stock, date, {finite(*SIGNALS)}, origin from (
     union all by name select *, 'reply' as origin from ({VALIDATE_REPLIES}) where verdict = 'ok'
 ) qualify row_number() over (partition by upper(stock), date order by origin = 'stored', ingest_seq desc) = 1"""
 
+UPDATE_FROM_FILES = f"""
+select symbol, store, count(*) as stored_rows, max(date) as latest_date from (
+    select symbol, 'prices' as store, date from ({STREAM_PRICE_UPSERT})
+    union all select symbol, kind, date from ({STREAM_NEWS_UPSERT}) where kind in ('company', 'industry')
+    union all select stock, 'signals', date from ({STREAM_SIGNAL_UPSERT})
+) group by all"""
+
 
 def _rolled_up(bars: str) -> str:
     return f"""

@@ -1,65 +1,29 @@
 """Keep the price, news and signal stores current from streams."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barflow.jobs.merges import merge_news, merge_prices, merge_replies
 from barflow.jobs.signals import rejected_replies
-from barflow.operators import news, prices, replies
-from barflow.operators.frames import across_cores, derive, first_by, last_by
-from barflow.session import cached, run_together
-from barflow.sources.lookups import with_stored
-from barflow.sources.stored_table import StoredTable
 from barflow.streaming.batches import Pace, follow
 from barflow.workspace import Workspace
 
 
 def stream_prices(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Merge daily bars as they land, also into old gaps. Imported bars win, then the first delivery."""
-    read = workspace.inputs.read
-
-    def merge(batch: DataFrame) -> None:
-        with cached(prices.wanted_bars(batch, read("instruments"), read("dividend_feed"))) as bars:
-            _upsert_winners(workspace.prices, bars, first_by, "struct(ingest_seq is not null, ingest_seq, fresh)")
-
-    landed = prices.daily_deliveries(workspace.inputs.stream("price_feed", pace.files_per_batch))
-    return follow(workspace, "prices", landed, merge, [workspace.prices], pace)
+    landed = workspace.inputs.stream("price_feed", pace.files_per_batch).where("bar_size = '1d'")
+    return follow(workspace, "prices", landed, partial(merge_prices, workspace), [workspace.prices], pace)
 
 
 def stream_news(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Merge articles as they land, skipping broken pages. Imported articles win, then the first delivery."""
-
-    def merge_kind(articles: DataFrame, kind: str) -> None:
-        first = news.first_per_link(articles.where(f"kind = '{kind}'"))
-        _upsert_winners(workspace.news[kind], first, first_by, "struct(landed, ingest_seq, fresh)")
-
-    def merge(batch: DataFrame) -> None:
-        with cached(news.page_articles(news.search_pages(across_cores(batch)))) as articles:
-            run_together(workspace.spark, *(partial(merge_kind, articles, kind) for kind in workspace.news))
-
     landed = workspace.inputs.stream("news_pages", pace.files_per_batch)
-    return follow(workspace, "news", landed, merge, list(workspace.news.values()), pace)
+    return follow(workspace, "news", landed, partial(merge_news, workspace), list(workspace.news.values()), pace)
 
 
 def stream_signals(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Judge scorer replies as they land. The newest valid one wins its day; invalid ones are set aside."""
-    newest = "struct(origin = 'reply', ingest_seq, not fresh)"
-
-    def merge(batch: DataFrame) -> None:
-        with cached(replies.judge(across_cores(batch))) as judged:
-            accepted = derive(replies.accepted(judged), origin="'reply'")
-            run_together(
-                workspace.spark,
-                lambda: _upsert_winners(workspace.signals, accepted, last_by, newest),
-                lambda: rejected_replies(workspace).upsert(replies.rejected(judged).distinct()),
-            )
-
-    landed = replies.normalise(workspace.inputs.stream("scorer_replies", pace.files_per_batch))
-    return follow(workspace, "signals", landed, merge, [workspace.signals, rejected_replies(workspace)], pace)
-
-
-def _upsert_winners(table: StoredTable, rows: DataFrame, pick: Callable[..., DataFrame], order: str) -> None:
-    """Write those ``rows`` that ``pick`` prefers to the stored row of their key."""
-    table.upsert(pick(with_stored(rows, table, table.key), table.key, order).where("fresh"))
+    landed = workspace.inputs.stream("scorer_replies", pace.files_per_batch)
+    tables = [workspace.signals, rejected_replies(workspace)]
+    return follow(workspace, "signals", landed, partial(merge_replies, workspace), tables, pace)
