@@ -93,6 +93,13 @@ def evaluation_events(evaluations: DataFrame, log: DataFrame) -> DataFrame:
     return _events(derive(numbered, last_seq=f"latest + {Series(('symbol',), 'version').position()} - 1"), [_tagging()])
 
 
+def promotion_events(winners: DataFrame, log: DataFrame) -> DataFrame:
+    """The events that point ``production`` at each ``new_version``, if it still means the ``old_version``."""
+    current = resolve_aliases(log, ["production"]).selectExpr("symbol", "version as old_version")
+    due = winners.join(current, current.columns).join(summarise(log, ["symbol"], last_seq="max(log_seq)"), "symbol")
+    return _events(due, [_event("true", "alias", "new_version", name="'production'")])
+
+
 def _with_tags(versions: DataFrame, log: DataFrame) -> DataFrame:
     tags = log.where(f"action = 'tag' and name = '{EVALUATION_TAG}'")
     return versions.join(summarise(tags, VERSION_KEY, tag="max_by(value, log_seq)"), list(VERSION_KEY), "left")

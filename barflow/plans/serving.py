@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs import monitoring
 from barflow.jobs.boosted_training import train_boosted
+from barflow.jobs.promotion import promote_challengers
 from barflow.jobs.training import publish_registry
 from barflow.models import serving
 from barflow.operators import registry
@@ -77,3 +78,10 @@ def forecast_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime
     workspace = Workspace.scratch(spark, data_dir)
     train_boosted(workspace, run_date)
     return monitoring.forecast_models(workspace)
+
+
+def promote_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """Each production model against a newly trained boosted challenger, which takes its place if it forecast better."""
+    workspace = Workspace.scratch(spark, data_dir)
+    train_boosted(workspace, run_date)
+    return promote_challengers(workspace)

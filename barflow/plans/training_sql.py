@@ -180,6 +180,13 @@ from (
     from ({_served_days("production")} union all {_served_days("challenger")})
 )"""
 
+PROMOTION_CONTESTS = f"""
+with known as materialized (from ({MIXED_MODEL_DAYS}) where target = 'return_2' and actual is not null)
+select symbol, old.version as old_version, new.version as new_version, new.kind as new_kind, count(*) as days,
+    avg((old.predicted - old.actual) ** 2) as old_mse
+from (from known where alias = 'production') as old join (from known where alias = 'challenger') as new
+using (symbol, date) where old.version <> new.version group by all"""
+
 CONCURRENT_JOB_INPUTS = f"""
 select symbol, versions_before, samples as monitor_samples, mae as monitor_mae, old_loss, windows as production_windows
 from (select symbol, count(distinct version) versions_before from registry_log where action = 'register' group by all)
