@@ -19,12 +19,13 @@ from barflow.jobs import (
     next_close,
     pooled_training,
     process,
+    promotion,
     registration,
     signals,
     training,
     update_data,
 )
-from barflow.models.boosted import BOOSTING_GRID, Boosting, boosting_grid
+from barflow.models.boosted import BOOSTING_GRID, boosting_grid
 from barflow.models.language_model import CallLimits
 from barflow.models.price_level import PriceTraining
 from barflow.models.recurrent import Training, network_grid
@@ -57,10 +58,12 @@ OPTIONS = {
     "kind": {"required": True, "help": "the name under which the serving jobs know how to load the model"},
     "kinds": {"type": pkgutil.resolve_name, "help": "module:name of a mapping like barflow.models.kinds.KINDS"},
     "model_path": {"required": True, "help": "the saved model, where the cluster can read it"},
+    "per_symbol": {"action": "store_true", "help": "the model path is a folder with a file named after each symbol"},
     "trees": {"type": int, "nargs": "+", "help": "trees per horizon"},
     "max_depth": {"type": int, "nargs": "+", "help": "splits from a tree's root to a leaf"},
     "learning_rate": {"type": float, "nargs": "+", "help": "the share of the remaining error that a tree corrects"},
     "at_once": {"type": int, "help": "how many settings are fitted side by side"},
+    "min_days": {"type": int, "help": "on how many days a challenger must have been compared"},
     "retraining_days": {"type": int, "nargs": "+", "help": "the days of each month on which models are retrained"},
     "folder": {"required": True, "help": "a landing folder of Parquet files"},
     "buckets": {"type": int, "help": "how many buckets of symbols to write (default: one per shuffle partition)"},
@@ -156,6 +159,7 @@ _NETWORK_AXES = ("projection_size", "hidden_size", "num_layers", "lr")
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "plan-downloads": (update_data.plan_downloads, ["run_date"]),
     "update-data": (update_data.update_data, []),
+    "update-from-files": (landed_files.update_from_files, []),
     "load-price-files": (landed_files.load_price_files, ["folder"]),
     "generate-signals": (signals.generate_signals, ["run_date", "lookback"]),
     "validate-replies": (signals.validate_replies, []),
@@ -173,8 +177,9 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "cycle": (cycle.retraining_cycle, ["run_date", "retry_seconds"]),
     "model-jobs": (cycle.concurrent_model_jobs, ["run_date", "retry_seconds"]),
     "train-boosted": (_train_boosted, ["run_date", *BOOSTING_GRID, "alias", *_WINDOWS]),
-    "search-boosting": (_search_boosting, ["run_date", *BOOSTING_GRID, "at_once", *_WINDOWS]),
-    "register-model": (registration.register_model, ["run_date", "kind", "model_path", "alias"]),
+    "search-boosting": (_search_boosting, ["run_date", *BOOSTING_GRID, "at_once", "alias", *_WINDOWS]),
+    "register-model": (registration.register_model, ["run_date", "kind", "model_path", "alias", "per_symbol"]),
+    "promote": (promotion.promote_challengers, ["min_days", "kinds"]),
     "backtest": (training.backtest_retraining, ["retraining_days", "train_years"]),
     "publish-registry": (training.publish_registry, []),
     "forecast": (monitoring.forecast_latest, ["alias"]),
