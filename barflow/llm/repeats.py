@@ -45,7 +45,7 @@ _FOUND = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>
 _MAX_LENGTH = 1000
 _LAST = np.iinfo(np.int64).max
 # One task builds the collections of so many blocks' worth of corpus, with one file per pass for all of them.
-_BLOCKS_PER_BUILD = 4
+_BLOCKS_PER_BUILD = 2
 # A string costs the square of its length, and its overlap with the next; this is about where both balance.
 _WINDOWS_PER_STRING = 64
 
