@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from barflow.llm.corpus import groups_for, tasks_for, texts
+from barflow.llm.corpus import MAX_TASKS, groups_for, texts
 from barflow.llm.ragged import binary_column, offsets_of, ranges, small_batches
 from barflow.llm.tokens import BATCH_BYTES, share_encoder
 from barflow.session import materialise
@@ -64,19 +64,21 @@ def place_pieces(
     open_bins: int = 1024,
     lookahead: int = 2048,
     lane_pieces: int = 32_768,
+    lane_tokens: int = 1 << 24,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps and hold ``capacity`` at most.
 
-    A lane's pieces arrive in loads of about ``lookahead``, each with its longest first, so that short ones
-    are left to fill gaps; each is placed for good when it arrives. That order follows from the pieces alone, so a
-    task that is run again places them the same way. Drop ``ids`` first to get only the plan. No pieces give no rows.
+    A lane has a task to itself, and about ``lane_pieces`` and ``lane_tokens`` at most. Its pieces arrive in loads of
+    about ``lookahead``, each with its longest first, so that short ones are left to fill gaps; each is placed for good
+    when it arrives. That order follows from the pieces alone, so ties and a task that is run again come out the same
+    way. Drop ``ids`` first to get only the plan. No pieces give no rows.
     """
     pieces = materialise(pieces.drop("sequence_id", "offset"))
-    count = pieces.count()
-    lanes = groups_for(count, lane_pieces)
+    count, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
+    lanes = max(groups_for(count, lane_pieces), groups_for(tokens or 0, lane_tokens))
     load = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups_for(count, lookahead, lanes)))
-    first_id = F.shiftleft(load % lanes, _LANE_SHIFT)
-    arrivals = pieces.withColumn("sequence_id", first_id).repartition(tasks_for(lanes), "sequence_id")
+    arrivals = pieces.withColumn("sequence_id", F.shiftleft(load % lanes, _LANE_SHIFT))
+    arrivals = arrivals.repartitionById(min(lanes, MAX_TASKS), (load % lanes).cast("int"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
