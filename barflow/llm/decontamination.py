@@ -2,7 +2,8 @@
 
 Each window of a benchmark item is a set of word shingles, ordered by how rare they are in the whole corpus. A
 text that contains the window contains all of them, so the prefix that must be joined is just the rarest one.
-A joined pair must leave room for the window around the shingle, and is then verified word by word.
+A joined pair must leave room for the window around the shingle, and is then verified word by word. A window
+with a shingle that no text holds cannot occur, so most of a benchmark never reaches the join.
 
 A small benchmark is broadcast. Of a larger one just a Bloom filter is, and only the places that pass it are shuffled.
 """
@@ -10,19 +11,21 @@ A small benchmark is broadcast. Of a larger one just a Bloom filter is, and only
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import row_key, select_once, without, words
+from barflow.llm.corpus import row_key, select_once, splittable, without, words
 from barflow.operators.frames import never_broadcast
 from barflow.operators.skew import GROUP_ROWS, broadcast_if_small
 from barflow.session import materialise
 
 WINDOW_WORDS = 10
-# A benchmark whose windows take more than this is joined by shuffle and not broadcast.
+# Shingles or windows that take more than this are joined by shuffle and not broadcast.
 BROADCAST_BYTES = 64 << 20
 
 _SHINGLE_WORDS = 3
+# What a broadcast table needs for a shingle, and for a window besides its text.
+_SHINGLE_BYTES, _WINDOW_BYTES = 64, 128
 # The filter is a table of 64-bit blocks. At its largest, it lets under 1% of other shingles pass beside 8 million.
 _MOST_BLOCKS, _SHINGLES_PER_BLOCK, _BITS_PER_SHINGLE = 1 << 21, 4, 5
 
@@ -38,13 +41,13 @@ def find_contamination(
     but is not listed. Each document row is judged alone and whole, whatever its id and length. Other columns
     are ignored, an empty benchmark hits nothing, and no documents give no rows.
     """
-    windows = _windows(benchmark, window_words)
-    found = materialise(_occurrences(docs, windows, window_words, broadcast_bytes))
+    windows = _possible_windows(docs, benchmark, window_words, broadcast_bytes)
+    scanned = materialise(_occurrences(docs, windows, window_words, broadcast_bytes))
+    sizes, found = scanned.where("window is null").select("key", "n_words"), scanned.where("window is not null")
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))
     hits = found.groupBy("key").agg(F.sort_array(F.array_distinct(covered)).alias("hit_words"))
-    items = found.select("key", "window").distinct().join(windows, "window")
+    items = found.select("key", "window").distinct().join(windows.select("window", "item_id"), "window")
     items = items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    sizes = _worded(docs).select("key", F.size("words").cast("long").alias("n_words"))
     return sizes.join(hits.join(items, "key"), "key", "left").select(
         "key.doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
     )
@@ -54,77 +57,109 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no hit."""
-    found = _occurrences(docs, _windows(benchmark, window_words), window_words, broadcast_bytes)
+    windows = _possible_windows(docs, benchmark, window_words, broadcast_bytes)
+    found = _occurrences(docs, windows, window_words, broadcast_bytes).where("window is not null")
     return without(docs, found.select("key").distinct())
 
 
-def _worded(docs: DataFrame) -> DataFrame:
-    return select_once(docs, key=row_key(), words=words())
+def _places(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``shingle`` of each width at each ``position`` of the texts. Every row also has a place -1, without one."""
+    places = select_once(docs, key=row_key(), words=words())
+    places = places.withColumn("position", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
+    shingles = F.when(F.col("position") >= 0, _shingles(sorted(widths) or [_SHINGLE_WORDS]))
+    places = places.withColumn("shingle", F.explode_outer(shingles))
+    return places.where("shingle is not null or position < 0")
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct pairs of an ``item_id`` and one of its windows, as words joined by spaces."""
-    items = select_once(benchmark, item_id=F.col("item_id").cast("string"), words=words())
-    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
-    items = items.where(F.size("words") > 0).withColumn("start", starts)
-    window = F.array_join(F.slice("words", F.col("start"), window_words), " ")
-    return materialise(items.select("item_id", window.alias("window")).distinct())
+def _possible_windows(docs: DataFrame, benchmark: DataFrame, window_words: int, broadcast_bytes: int) -> DataFrame:
+    """Each distinct ``item_id`` and ``window`` whose shingles are all in the corpus, with the rarest of them.
 
+    That ``shingle`` is ``width`` words at an ``offset`` in the window's ``size``, and the corpus holds it ``count``
+    times. Overlapping windows share their shingles' rows, and get their words only once they have proved possible.
+    """
+    items = select_once(benchmark, item_id=F.col("item_id").cast("string"), words=words()).where(F.size("words") > 0)
+    size = F.least(F.size("words"), F.lit(window_words))
+    shape = {"item": F.monotonically_increasing_id(), "size": size, "width": F.least(size, F.lit(_SHINGLE_WORDS))}
+    items = materialise(items.withColumns(shape))
+    count, widths = items.selectExpr("coalesce(sum(size(words)), 0)", "collect_set(width)").first()
 
-def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, broadcast_bytes: int) -> DataFrame:
-    """Every place where a window occurs: the document's ``key``, ``start``, and the ``window`` with its ``size``."""
-    sets = windows.select("window").distinct().withColumn("words", F.split("window", " "))
-    sets = sets.withColumns({"size": F.size("words"), "width": F.least(F.size("words"), F.lit(_SHINGLE_WORDS))})
-    extent = sets.selectExpr("sum(octet_length(window) + 16 * size)", "count(*)", "collect_set(width)")
-    total, count, widths = extent.first()
-    small = (total or 0) <= broadcast_bytes
-
-    members = sets.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("size") - F.col("width"))))
+    members = items.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
     own_width = F.element_at(_shingles(range(1, _SHINGLE_WORDS + 1)), F.col("width"))
-    members = members.select("window", "size", F.col("position").alias("offset"), own_width.alias("shingle"))
-
-    places = _worded(docs).select("*", F.posexplode("words").alias("position", "word"))
-    places = places.withColumn("shingle", F.explode(_shingles(sorted(widths) or [_SHINGLE_WORDS])))
-    if small:
-        in_corpus = places.select("shingle").join(F.broadcast(members.select("shingle").distinct()), "shingle", "semi")
+    members = members.select("item", "position", own_width.alias("shingle"))
+    in_corpus = _places(docs, widths).select("shingle").dropna()
+    if count * _SHINGLE_BYTES <= broadcast_bytes:
+        in_corpus = in_corpus.join(F.broadcast(members.select("shingle").distinct()), "shingle", "semi")
     else:
-        in_corpus = _sieve(places.select("shingle"), members, 2 * count)
-    frequency = in_corpus.unionByName(members.select("shingle")).groupBy("shingle").count()
-    rarest = F.min(F.struct("count", "offset", "shingle")).alias("rarest")
-    prefixes = members.join(frequency, "shingle").groupBy("window", "size").agg(rarest)
-    prefixes = materialise(prefixes.select("window", "size", "rarest.*"))
+        in_corpus = _sieve(in_corpus, members, count)
+
+    ahead = Window.partitionBy("item").orderBy("position").rangeBetween(0, max(window_words - _SHINGLE_WORDS, 0))
+    starts = members.join(splittable(in_corpus.groupBy("shingle").count()), "shingle").select(
+        "item",
+        "position",
+        F.count("*").over(ahead).alias("present"),
+        F.min(F.struct("count", "position", "shingle")).over(ahead).alias("rarest"),
+    )
+    windows = starts.join(items, "item").where("present = size - width + 1").selectExpr(
+        "item_id",
+        "array_join(slice(words, position + 1, size), ' ') as window",
+        "size",
+        "width",
+        "rarest.shingle",
+        "rarest.position - position as offset",
+        "rarest.count",
+    )
+    return materialise(windows.distinct())
+
+
+def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, broadcast_bytes: int) -> DataFrame:
+    """Every place where a window occurs: the document's ``key`` and ``n_words``, ``start``, ``window`` and ``size``.
+
+    Each document row also gives one row without a window, so that its length needs no pass of its own.
+    """
+    prefixes = windows.drop("item_id").distinct()
+    total = f"coalesce(sum(octet_length(window) + {_WINDOW_BYTES}), 0)"
+    needed, count, widths = prefixes.selectExpr(total, "count(*)", "collect_set(width)").first()
+    small = needed <= broadcast_bytes
 
     # Beside a broadcast the words stay where they are. Through a shuffle, a place takes only those within reach.
     origin = F.lit(0) if small else F.greatest(F.col("position") - window_words + 1, F.lit(0))
-    nearby = F.col("words") if small else F.slice("words", origin + 1, 2 * window_words - 1)
-    places = (places if small else _sieve(places, prefixes, count)).select(
-        "key", "shingle", "position", F.size("words").alias("n_words"), origin.alias("origin"), nearby.alias("nearby")
+    in_reach = F.when(F.col("position") >= 0, F.slice("words", origin + 1, 2 * window_words - 1))
+    places = _places(docs, widths)
+    places = (places if small else _sieve(places, windows, count)).select(
+        "key",
+        "shingle",
+        "position",
+        F.size("words").cast("long").alias("n_words"),
+        origin.alias("origin"),
+        (F.col("words") if small else in_reach).alias("nearby"),
     )
-    pairs = places.join(F.broadcast(prefixes), "shingle") if small else _join_salted(places, prefixes)
+    pairs = places.join(F.broadcast(prefixes), "shingle", "left") if small else _join_salted(places, prefixes)
     pairs = pairs.withColumn("start", F.col("position") - F.col("offset"))
     fits = "size <= n_words and start between 0 and n_words - size"
     contained = "array_join(slice(nearby, start - origin + 1, size), ' ') = window"
-    return pairs.where(f"if({fits}, {contained}, false)").select("key", "start", "window", "size")
+    return pairs.where(f"if({fits}, {contained}, position < 0)").select("key", "n_words", "start", "window", "size")
 
 
 def _sieve(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
-    """The rows whose ``shingle`` is one of about ``count`` ``wanted`` ones, and a few others, without a shuffle."""
+    """The rows whose ``shingle`` is null or among ``count`` ``wanted`` ones, and a few others, without a shuffle."""
     blocks = min(count // _SHINGLES_PER_BLOCK + 1, _MOST_BLOCKS)
     block = F.shiftrightunsigned("shingle", 32) % blocks
     bits = (F.expr(f"shiftleft(1L, int(shiftright(shingle, {6 * n}) & 63))") for n in range(_BITS_PER_SHINGLE))
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     table = wanted.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits"))
-    return rows.join(F.broadcast(table), (block == F.col("block")) & (mask.bitwiseAND(F.col("bits")) == mask), "semi")
+    passes = F.col("shingle").isNull() | (mask.bitwiseAND(F.col("bits")) == mask)
+    return rows.join(F.broadcast(table), block == F.col("block"), "left").where(passes).select(*rows.columns)
 
 
 def _join_salted(places: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Join by shuffle. The places of a common shingle are dealt to as many tasks as its ``count`` calls for."""
+    """Left-join by shuffle. The places of a common shingle are dealt to as many tasks as its ``count`` calls for."""
     prefixes = prefixes.withColumn("salts", F.ceil(F.col("count") / GROUP_ROWS))
     common = broadcast_if_small(prefixes.where("salts > 1").select("shingle", "salts").distinct())
-    salt = F.pmod(F.xxhash64("key", "position"), F.coalesce("salts", F.lit(1)))
+    anywhere = F.xxhash64("key", "position")
+    salt = F.when(F.col("shingle").isNull(), anywhere).otherwise(F.pmod(anywhere, F.coalesce("salts", F.lit(1))))
     places = places.join(common, "shingle", "left").withColumn("salt", salt).drop("salts")
     copies = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return places.join(never_broadcast(copies), ["shingle", "salt"])
+    return places.join(never_broadcast(copies), ["shingle", "salt"], "left")
 
 
 def _shingles(widths: Sequence[int]) -> Column:

@@ -30,12 +30,12 @@ ROWS = [
 ]
 
 
-def brute_force(rows, items):
+def brute_force(rows, items, window_words=10):
     windows = {}
     for item_id, text in items:
         words = plain_words(text)
-        for start in range(max(len(words) - 9, bool(words))):
-            windows.setdefault(tuple(words[start : start + 10]), set()).add(item_id)
+        for start in range(max(len(words) - window_words + 1, bool(words))):
+            windows.setdefault(tuple(words[start : start + window_words]), set()).add(item_id)
     for doc_id, text in rows:
         words, hit, named = plain_words(text), set(), set()
         for size in set(map(len, windows)):
@@ -68,6 +68,17 @@ def test_empty_tables(spark, rows, items):
     assert in_order(found.collect()) == in_order(brute_force(rows, items))
 
 
+def test_windows_shorter_than_a_shingle_equal_brute_force(spark):
+    found = find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS), window_words=2)
+    assert in_order(found.collect()) == in_order(brute_force(ROWS, ITEMS, 2))
+
+
+def test_only_windows_with_all_shingles_in_the_corpus_are_joined_and_by_their_rarest(spark):
+    docs = documents(spark, [(1, "a b c d"), (2, "a b c"), (3, "d e f")])
+    windows = decontamination._possible_windows(docs, benchmark(spark, [(1, "a b c d e f")]), 4, BROADCAST_BYTES)
+    assert [tuple(row) for row in windows.select("window", "offset", "count").collect()] == [("a b c d", 1, 1)]
+
+
 def test_common_shingles_are_salted_without_losing_a_hit(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "GROUP_ROWS", 7)
     found = find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS), broadcast_bytes=0)
