@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from barflow.functions.horizons import per_horizon
 from barflow.functions.literals import literal
+from barflow.jobs.boosted_training import retrain_trees
 from barflow.jobs.registration import register
 from barflow.models import per_symbol, serving
 from barflow.models.backtest import RETRAINING_DAYS, replay_retraining
 from barflow.models.run_records import TRAINING_PERIOD, as_runs, as_tests, held_out_metrics, own_metrics, weighted_loss
 from barflow.operators import registry, splits
 from barflow.operators.evaluation import forecast_pairs
-from barflow.operators.frames import derive, first_by
+from barflow.operators.frames import derive, first_by, union_all
 from barflow.operators.metric_log import final_metric_rows, metric_rows
 from barflow.operators.run_settings import describe_feature_set, feature_sets
 from barflow.operators.sequences import recent_split
@@ -189,8 +190,9 @@ def _retrain(
     train_years: int,
     split: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Fit the model behind each symbol's ``alias`` anew on its recent complete rows, and save the runs."""
+    """Fit the linear or boosted model behind each symbol's ``alias`` anew on recent complete rows; save the runs."""
     log = workspace.registry.read() if log is None else log
     with cached(per_symbol.retraining_sources(serving.aliased_models(log, workspace.runs.read(), alias))) as sources:
         rows = splits.trailing_years(per_symbol.rows_for_sources(workspace.processed.read(), sources), train_years)
-        return workspace.runs.upsert(as_runs(per_symbol.refit(split(rows), sources), experiment, run_date))
+        linear = workspace.runs.upsert(as_runs(per_symbol.refit(split(rows), sources), experiment, run_date))
+    return union_all([linear, *retrain_trees(workspace, log, alias, experiment, run_date, train_years, split)])

@@ -27,6 +27,7 @@ DATASET_NAME = dataset_name(TRAINING_PERIOD)
 
 _EVALUATION = "evaluation"
 _RUN_ID = "md5(concat_ws('|', experiment, symbol, config, fit.fingerprint))"
+_OPTIONAL_SCORES = ("source_version", "label_variance", "baseline_loss", "train", "test", "incumbent")
 _LIST_SETTINGS = {"feature_columns": "bundle.features", "target_columns": literal(TARGETS)}
 
 
@@ -60,7 +61,7 @@ def as_saved_runs(
     bundles: DataFrame, experiment: str, run_date: datetime.date, kind: str, artifact: str, settings: Mapping
 ) -> DataFrame:
     """``as_runs`` for each symbol that the model at ``artifact`` serves. Its ``fit_scores`` are kept if it has them."""
-    scores = [name for name in ("baseline_loss", "train", "test") if name in bundles.columns]
+    scores = [name for name in _OPTIONAL_SCORES if name in bundles.columns]
     summary = [f"{literal(WEIGHT_DECAY)} as weight_decay", "start_date", "bigint(null) as fingerprint", *scores]
     fits = bundles.selectExpr("symbol", "bundle", f"struct({', '.join(summary)}) as fit")
     own = {name: literal(value) for name, value in settings.items()}

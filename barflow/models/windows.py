@@ -29,9 +29,10 @@ _MOST_WINDOWS_PER_TASK = 65_536
 class TrainingSet:
     """The cached ``windows`` of both sides, and the ``bundles`` of all symbols with training rows.
 
-    ``fingerprint`` is the same whenever the rows are.
+    ``fingerprint`` is the same whenever the ``rows`` that they were cut from are.
     """
 
+    rows: DataFrame
     windows: DataFrame
     bundles: DataFrame
     seq_len: int
@@ -85,13 +86,17 @@ def training_set(split: DataFrame, seq_len: int) -> Iterator[TrainingSet]:
     train, test, digest = extents.selectExpr("sum(train)", "sum(test)", "bit_xor(digest)").fillna(0).first()
     bundles = materialise(as_bundles(fit_scalers(split, ALL_FEATURES, TARGETS).join(extents, "symbol"), seq_len))
 
-    rows = split.repartition(_tasks(split, train), "symbol")
+    with cached(labelled_windows(split.repartition(_tasks(split, train), "symbol"), bundles, seq_len)) as held:
+        yield TrainingSet(split, held, bundles, seq_len, train, test, digest)
+
+
+def labelled_windows(rows: DataFrame, bundles: DataFrame, seq_len: int) -> DataFrame:
+    """The ``scaled_windows`` within each ``side``, with ``labels`` in the units of the symbol's one bundle."""
     labels = (f"({target} - target_mean[{i}]) / target_scale[{i}]" for i, target in enumerate(TARGETS))
     windows = scaled_windows(rows, bundles.select("symbol", "bundle"), seq_len, ["symbol", "side"]).selectExpr(
         "symbol", "date", "side", *TARGETS, "inputs", f"{as_doubles(labels)} as labels", "target_mean", "target_scale"
     )
-    with cached(windows.where(f"forall(labels, x -> {is_finite('x')})")) as held:
-        yield TrainingSet(held, bundles, seq_len, train, test, digest)
+    return windows.where(f"forall(labels, x -> {is_finite('x')})")
 
 
 def _tasks(rows: DataFrame, windows: int) -> int:
@@ -112,7 +117,7 @@ def plain_forecasts(scored: DataFrame) -> DataFrame:
 
 
 def fit_scores(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the ``baseline_loss`` and the ``train`` and ``test`` scores that a run keeps of ``plain_forecasts``."""
+    """Per key, the labels' spread and the ``train`` and ``test`` scores that a run keeps of ``plain_forecasts``."""
 
     def means(side: str, formula: str) -> str:
         cells = (formula.format(i=i, actual=TARGETS[i], predicted=FORECASTS[i]) for i in range(len(TARGETS)))
@@ -122,6 +127,7 @@ def fit_scores(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarise(
         forecasts,
         keys,
+        label_variance=as_doubles(f"var_pop({target}) filter (where side = 'train')" for target in TARGETS),
         baseline_loss=means("train", "pow(labels[{i}], 2)"),
         train=f"struct(count_if(side = 'train') as windows, {means('train', loss)} as loss)",
         test=f"""if(count_if(side = 'test') = 0, null, struct(

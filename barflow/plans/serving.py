@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.jobs import monitoring
 from barflow.jobs.boosted_training import train_boosted
 from barflow.jobs.promotion import promote_challengers
-from barflow.jobs.training import publish_registry
+from barflow.jobs.training import publish_registry, retrain_challenger, train_production
 from barflow.models import serving
 from barflow.operators import registry
 from barflow.operators.features import processed_table
@@ -85,3 +85,21 @@ def promote_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.
     workspace = Workspace.scratch(spark, data_dir)
     train_boosted(workspace, run_date)
     return promote_challengers(workspace)
+
+
+def retrain_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """The scheduled retraining once trees that learned from one year have been promoted wherever they did better.
+
+    Each production model, linear or boosted, is compared with its own settings fitted on the last two years.
+    """
+    workspace = Workspace.scratch(spark, data_dir)
+    train_boosted(workspace, run_date, train_years=1)
+    promote_challengers(workspace)
+    return retrain_challenger(workspace, run_date)
+
+
+def train_boosted_production(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """The training errors of boosted champions that are fitted again with nothing held out, and put into production."""
+    workspace = Workspace.scratch(spark, data_dir)
+    train_boosted(workspace, run_date, alias="champion")
+    return train_production(workspace, run_date)
