@@ -66,6 +66,7 @@ OPTIONS = {
     "min_days": {"type": int, "help": "on how many days a challenger must have been compared"},
     "retraining_days": {"type": int, "nargs": "+", "help": "the days of each month on which models are retrained"},
     "folder": {"required": True, "help": "a landing folder of Parquet files"},
+    "by_file": {"action": "store_true", "help": "update as update-from-files does, so that no damaged file stops it"},
     "buckets": {"type": int, "help": "how many buckets of symbols to write (default: one per shuffle partition)"},
     "train_years": {"type": int, "help": "how many trailing years to train on"},
     "test_size": {"type": int, "help": "rows to hold out, besides the warm-up"},
@@ -174,7 +175,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "train-production": (training.train_production, ["run_date", "alias", "train_years"]),
     "retrain": (training.retrain_challenger, ["run_date", "alias", "train_years", "test_size"]),
     "deploy": (cycle.first_deployment, ["run_date", "retry_seconds"]),
-    "cycle": (cycle.retraining_cycle, ["run_date", "retry_seconds"]),
+    "cycle": (cycle.retraining_cycle, ["run_date", "retry_seconds", "by_file"]),
     "model-jobs": (cycle.concurrent_model_jobs, ["run_date", "retry_seconds"]),
     "train-boosted": (_train_boosted, ["run_date", *BOOSTING_GRID, "alias", *_WINDOWS]),
     "search-boosting": (_search_boosting, ["run_date", *BOOSTING_GRID, "at_once", "alias", *_WINDOWS]),

@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barflow.jobs.landed_files import update_from_files
 from barflow.jobs.monitoring import monitor_production
 from barflow.jobs.process import process_data
-from barflow.jobs.signals import generate_signals
+from barflow.jobs.signals import generate_signals, request_signals
 from barflow.jobs.training import choose_champions, retrain_challenger, train_candidates, train_production
 from barflow.jobs.update_data import update_data
 from barflow.models.run_records import DATASET_NAME
@@ -26,11 +27,14 @@ log = logging.getLogger(__name__)
 RETRY_SECONDS = 300.0
 
 
-def retraining_cycle(workspace: Workspace, run_date: datetime.date, retry_seconds: float = RETRY_SECONDS) -> DataFrame:
+def retraining_cycle(
+    workspace: Workspace, run_date: datetime.date, retry_seconds: float = RETRY_SECONDS, by_file: bool = False
+) -> DataFrame:
     """Update the stores, score the news, build the features and retrain; return a row per instrument.
 
     Stages hand over through the workspace's tables. Each is safe to repeat, so a chain that was
-    stopped is simply started again.
+    stopped is simply started again. An unreadable landed file is an error, unless the stores are updated ``by_file``,
+    as in ``update_from_files``. The counts then include rows that replaced stored ones.
     """
     stores = [
         ("bars_added", workspace.prices),
@@ -39,8 +43,9 @@ def retraining_cycle(workspace: Workspace, run_date: datetime.date, retry_second
     ]
     versions = [store.version() for _, store in stores]
 
-    _retried(lambda: update_data(workspace), retry_seconds)
-    _retried(lambda: generate_signals(workspace, run_date), retry_seconds)
+    update, score = (update_from_files, request_signals) if by_file else (update_data, generate_signals)
+    _retried(lambda: update(workspace), retry_seconds)
+    _retried(lambda: score(workspace, run_date), retry_seconds)
     processed = _retried(lambda: process_data(workspace), retry_seconds)
     compared = _retried(lambda: retrain_challenger(workspace, run_date), retry_seconds)
 

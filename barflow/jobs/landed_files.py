@@ -7,7 +7,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from barflow.jobs.merges import merge_news, merge_prices, merge_replies
+from barflow.jobs.merges import merge_dividends, merge_news, merge_prices, merge_replies, merged_dividends
 from barflow.operators import prices
 from barflow.operators.frames import derive, first_by, union_all
 from barflow.session import cached, materialise, run_together
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 FILES_PER_STEP = 5000
 
-_MERGES = {"price_feed": merge_prices, "news_pages": merge_news, "scorer_replies": merge_replies}
+_LANDED_TABLES = ("dividend_feed", "price_feed", "news_pages", "scorer_replies")
 
 
 def ledger(workspace: Workspace, feed: str) -> StoredTable:
@@ -89,24 +89,32 @@ def update_from_files(workspace: Workspace, files_per_step: int = FILES_PER_STEP
     """Merge the sound Parquet files among the inputs into the prices, news and signals; return the files still waiting.
 
     Each landed table has a ledger and a quarantine under ``landed_<table>``. The bars of a repaired file fill the gap
-    that it left, so in the end the stores are what they would have been without any damage.
+    that it left, and its dividends reach the bars that were stored without them, so in the end the stores are what
+    they would have been without any damage.
     """
 
-    def load(table: str) -> DataFrame:
+    def load(table: str, merge: Callable[[Workspace, DataFrame], None]) -> DataFrame:
         feed, folder = f"landed_{table}", f"{workspace.inputs.folder}/{table}.parquet"
         if workspace.inputs.has(table):
             landing = Landing(workspace.spark, folder, INPUT_TABLES[table])
-            load_files(workspace, feed, landing, partial(_MERGES[table], workspace), files_per_step)
+            load_files(workspace, feed, landing, partial(merge, workspace), files_per_step)
         waiting = quarantine(workspace, feed).read().where("not resolved")
         return waiting.selectExpr(f"'{table}' as feed", "file", "status", "reason")
 
-    return union_all(run_together(workspace.spark, *(partial(load, table) for table in _MERGES)))
+    def load_bars() -> DataFrame:
+        waiting = load("dividend_feed", merge_dividends)
+        with_dividends = partial(merge_prices, dividend_feed=merged_dividends(workspace).read())
+        return waiting.unionByName(load("price_feed", with_dividends))
+
+    others = partial(load, "news_pages", merge_news), partial(load, "scorer_replies", merge_replies)
+    return union_all(run_together(workspace.spark, load_bars, *others))
 
 
 def tables(workspace: Workspace) -> list[StoredTable]:
     """All that these jobs keep besides the stores."""
-    feeds = ("price_feed", *(f"landed_{table}" for table in _MERGES))
-    return [feed_bars(workspace), *(table(workspace, feed) for feed in feeds for table in (ledger, quarantine))]
+    feeds = ("price_feed", *(f"landed_{table}" for table in _LANDED_TABLES))
+    records = (table(workspace, feed) for feed in feeds for table in (ledger, quarantine))
+    return [feed_bars(workspace), merged_dividends(workspace), *records]
 
 
 def _upsert_any(table: StoredTable, rows: DataFrame) -> None:

@@ -9,15 +9,36 @@ from barflow.jobs.signals import rejected_replies
 from barflow.operators import news, prices, replies
 from barflow.operators.frames import across_cores, derive, first_by, last_by
 from barflow.session import cached, run_together
-from barflow.sources.lookups import with_stored
+from barflow.sources.lookups import touched, with_stored
+from barflow.sources.schemas import INPUT_TABLES
 from barflow.sources.stored_table import StoredTable
-from barflow.workspace import Workspace
+from barflow.workspace import DAY_KEY, Workspace
 
 
-def merge_prices(workspace: Workspace, feed: DataFrame) -> None:
-    """Daily bars, also into old gaps. Imported bars win, then the first delivery."""
+def merged_dividends(workspace: Workspace) -> StoredTable:
+    """Every row that ``merge_dividends`` has been given, once."""
+    return workspace.table("dividend_feed", ("symbol", "ingest_seq"), INPUT_TABLES["dividend_feed"])
+
+
+def merge_dividends(workspace: Workspace, feed: DataFrame) -> None:
+    """Dividend downloads. The first delivery wins, also on a landed bar that was stored before it could be read."""
+    store = merged_dividends(workspace)
+    store.insert_missing(feed.select(store.read().columns).distinct())
+    landed = touched(workspace.prices, prices.dividends_by_day(feed), DAY_KEY).where("ingest_seq is not null")
+    both = landed.withColumnRenamed("dividends", "stored").join(prices.dividends_by_day(store.read()), list(DAY_KEY))
+    with cached(both.where("not stored <=> dividends").drop("stored")) as restated:
+        if restated.count():
+            workspace.prices.upsert(restated)
+
+
+def merge_prices(workspace: Workspace, feed: DataFrame, dividend_feed: DataFrame | None = None) -> None:
+    """Daily bars, also into old gaps. Imported bars win, then the first delivery.
+
+    Their dividends come from ``dividend_feed``, by default the input table of that name.
+    """
     read = workspace.inputs.read
-    with cached(prices.wanted_bars(prices.daily_deliveries(feed), read("instruments"), read("dividend_feed"))) as bars:
+    dividend_feed = read("dividend_feed") if dividend_feed is None else dividend_feed
+    with cached(prices.wanted_bars(prices.daily_deliveries(feed), read("instruments"), dividend_feed)) as bars:
         _upsert_winners(workspace.prices, bars, first_by, "struct(ingest_seq is not null, ingest_seq, fresh)")
 
 

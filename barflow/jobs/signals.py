@@ -63,6 +63,11 @@ def validate_replies(workspace: Workspace) -> DataFrame:
     return verdicts.select("ingest_seq", *SIGNAL_KEY, "verdict", *SIGNAL_FEATURES)
 
 
+def request_signals(workspace: Workspace, run_date: datetime.date, lookback: int = NEWS_LOOKBACK_DAYS) -> DataFrame:
+    """Write the prompt of every due day, and return these. No reply is read."""
+    return _write_prompts(workspace, _due_days(workspace, run_date), lookback)
+
+
 def generate_signals(workspace: Workspace, run_date: datetime.date, lookback: int = NEWS_LOOKBACK_DAYS) -> DataFrame:
     """Write the prompt of every due day, store the signals that landed replies give, and return these.
 
@@ -97,7 +102,7 @@ def score_news_live(
     refused by a rate limit, nothing more is sent in this run. All replies are kept in ``live_replies`` with
     their verdicts, so that a later run never pays for one again.
     """
-    prompts = _write_prompts(workspace, _due_days(workspace, run_date), lookback)
+    prompts = request_signals(workspace, run_date, lookback)
     received = live_replies(workspace)
 
     def valid_replies() -> DataFrame:

@@ -7,13 +7,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from barflow.jobs.cycle import retraining_cycle
 from barflow.jobs.landed_files import feed_bars, ledger, load_price_files, quarantine, update_from_files
+from barflow.jobs.signals import prompts_table
 from barflow.plans import streams, streams_sql
 from barflow.sources.landing import WHOLE_FILE_BYTES, Landing
 from barflow.sources.schemas import INPUT_TABLES
 from barflow.sources.stored_table import StoredTable
 from tests.awkward_tables import awkward_tables
-from tests.builders import column, delivery, land, numbered, table, tuples
+from tests.builders import TODAY, column, day, delivery, land, moment, numbered, table, tuples
 from tests.compare import assert_same_rows, duck
 
 
@@ -100,6 +102,29 @@ def test_once_its_files_are_repaired_a_workspace_is_as_if_none_had_been_damaged(
         assert_same_rows(getattr(streams, name)(spark, awkward), duck(awkward, getattr(streams_sql, name.upper())))
 
 
+def test_the_cycle_goes_on_past_damaged_dividends_which_reach_their_bars_once_repaired(workspace):
+    def paid(offset: int, amount: float) -> dict:
+        return {"symbol": "A", "ex_time": moment(offset), "exchange_tz": "UTC", "dividends": amount}
+
+    land(
+        workspace,
+        instruments=[{"symbol": "A", "start_date": day(-3)}],
+        price_feed=numbered([delivery("A", offset, 5.0) for offset in (-3, -2, -1)]),
+        dividend_feed=numbered([paid(-3, 0.9)], start=10),
+    )
+    earlier = encoded(table("dividend_feed", numbered([paid(-3, 0.1), paid(-2, 0.2)])))
+    damaged = Path(workspace.inputs.folder, "dividend_feed.parquet", "damaged")
+    damaged.write_bytes(earlier[:-9])
+    assert tuples(retraining_cycle(workspace, TODAY, 0, by_file=True), "bars_added", "processed_rows") == [(3, 3)]
+    assert column(workspace.prices.read(), "dividends", "date") == [0.9, None, None]
+    assert by_name(quarantine(workspace, "landed_dividend_feed").read(), "status") == {"damaged": ("unreadable",)}
+    assert prompts_table(workspace).read().count() == 3
+
+    damaged.write_bytes(earlier)
+    assert update_from_files(workspace).count() == 0
+    assert column(workspace.prices.read(), "dividends", "date") == [0.1, 0.2, None]
+
+
 def test_a_run_that_stops_before_the_ledger_doubles_nothing(workspace, folder, monkeypatch):
     (folder / "only").write_bytes(encoded(feed("A")))
     upsert = StoredTable.upsert
