@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
@@ -25,12 +25,12 @@ from barflow.jobs import (
     training,
     update_data,
 )
-from barflow.models.boosted import BOOSTING_GRID, boosting_grid
+from barflow.models.boosted import BOOSTING_GRID, Boosting, boosting_grid
 from barflow.models.language_model import CallLimits
 from barflow.models.price_level import PriceTraining
 from barflow.models.recurrent import Training, network_grid
 from barflow.session import build_session
-from barflow.settings import SEARCH_GRID
+from barflow.settings import MAX_EPOCHS, RELATIVE_STOP, SEARCH_GRID
 from barflow.streaming import closed_days, rollups, stores
 from barflow.streaming.batches import Pace
 from barflow.workspace import Workspace
@@ -74,7 +74,7 @@ OPTIONS = {
     "seq_len": {"type": int, "help": "rows per window"},
     "weight_decay": {"type": float, "help": "the share of the loss weight that the nearest horizon takes"},
     "max_epochs": {"type": int},
-    "patience": {"type": int, "help": "epochs without a gain before training stops"},
+    "patience": {"type": int, "help": "epochs or trees without a gain before training stops"},
     "batch_size": {"type": int},
     "symbols_per_task": {"type": int, "help": "how many symbols one task trains a network on"},
     "projection_size": {"type": int, "nargs": "+"},
@@ -115,14 +115,28 @@ def _train_recurrent(workspace: Workspace, **options) -> DataFrame:
     return pooled_training.train_recurrent(workspace, network_grid(SEARCH_GRID | options), settings)
 
 
-def _train_boosted(workspace: Workspace, run_date: datetime.date, **options) -> DataFrame:
-    """Train boosted trees on all symbols' windows, and register them as each symbol's challenger."""
+def _take_boosting(options: dict) -> Boosting:
     boosting, *others = boosting_grid({axis: options.pop(axis) for axis in BOOSTING_GRID if axis in options})
     if others:
         raise ValueError("Give one value per setting, or use search-boosting to try several.")
+    return boosting
+
+
+def _train_boosted(workspace: Workspace, run_date: datetime.date, **options) -> DataFrame:
+    """Train boosted trees on all symbols' windows, and register them as each symbol's challenger."""
+    boosting = _take_boosting(options)
     return boosted_training.train_boosted(workspace, run_date, boosting, **options)
 
 
+def _boost_until_stop(
+    workspace: Workspace, run_date: datetime.date, patience: int = RELATIVE_STOP.patience, **options
+) -> DataFrame:
+    """Add boosted trees until the held-out loss stops gaining, and register the best number of them."""
+    options.setdefault("trees", [MAX_EPOCHS])
+    boosting, rule = _take_boosting(options), replace(RELATIVE_STOP, patience=patience)
+    return boosted_training.boost_until_stop(workspace, run_date, boosting, rule, **options)
+
+
 def _search_boosting(workspace: Workspace, run_date: datetime.date, **options) -> DataFrame:
     """Fit, test and rank boosted trees over a grid of sizes, depths and learning rates."""
     grid = boosting_grid({axis: options.pop(axis, values) for axis, values in BOOSTING_GRID.items()})
@@ -178,8 +192,9 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "cycle": (cycle.retraining_cycle, ["run_date", "retry_seconds", "by_file"]),
     "model-jobs": (cycle.concurrent_model_jobs, ["run_date", "retry_seconds"]),
     "train-boosted": (_train_boosted, ["run_date", *BOOSTING_GRID, "alias", *_WINDOWS]),
+    "boost-until-stop": (_boost_until_stop, ["run_date", *BOOSTING_GRID, "patience", "alias", *_WINDOWS]),
     "search-boosting": (_search_boosting, ["run_date", *BOOSTING_GRID, "at_once", "alias", *_WINDOWS]),
-    "register-model": (registration.register_model, ["run_date", "kind", "model_path", "alias", "per_symbol"]),
+    "register-model": (registration.register_model, ["run_date", "kind", "model_path", "alias", "per_symbol", "kinds"]),
     "promote": (promotion.promote_challengers, ["min_days", "kinds"]),
     "backtest": (training.backtest_retraining, ["retraining_days", "train_years"]),
     "publish-registry": (training.publish_registry, []),
@@ -187,7 +202,8 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "monitor": (monitoring.monitor_production, ["run_date", "alias"]),
     "forecast-models": (monitoring.forecast_models, ["aliases", "kinds"]),
     "monitor-models": (monitoring.monitor_models, ["run_date", "aliases", "kinds"]),
-    "evaluate": (monitoring.evaluate_models, ["run_date", "aliases", "train_years", "test_size"]),
+    "evaluate": (monitoring.evaluate_models, ["run_date", "aliases", "train_years", "test_size", "kinds"]),
+    "measure-reliance": (monitoring.measure_reliance, ["aliases", "train_years", "test_size", "kinds"]),
     "log-forecasts": (monitoring.log_production_forecasts, []),
     "publish-best-epochs": (monitoring.publish_best_epochs, []),
     "train-symbols": (training.train_symbol_forecasters, ["run_date", "seq_len"]),

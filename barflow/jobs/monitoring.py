@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barflow.functions.horizons import per_horizon
 from barflow.functions.literals import literal
-from barflow.models import per_symbol, serving
+from barflow.models import held_out, per_symbol, serving
 from barflow.models.kinds import KINDS, Kind, forecast_newest, forecast_since_training, served_models
 from barflow.models.run_records import as_monitor_runs, as_tests, held_out_metrics
 from barflow.operators import evaluation, registry, splits
@@ -116,11 +116,13 @@ def evaluate_models(
     aliases: Sequence[str] = SERVED_ALIASES,
     train_years: int = TRAIN_YEARS,
     test_size: int = TEST_SIZE,
+    kinds: Mapping[str, Kind] = KINDS,
 ) -> DataFrame:
     """Test the saved models behind ``aliases`` on the latest data, without training; return their errors per target.
 
-    The windows are those that retraining would hold out. Each test is recorded as a run with its final
-    metrics, and the version is tagged with it. Aliases without a usable model are listed in ``evaluation/unserved``.
+    Models of all ``kinds`` are tested, on the windows that retraining would hold out. Each test is recorded as a run
+    with its final metrics, and the version is tagged with it. Aliases without a usable model are listed in
+    ``evaluation/unserved``.
     """
     log, tests, unserved = workspace.registry.read(), [], []
     with ExitStack() as held:
@@ -128,8 +130,12 @@ def evaluate_models(
         for alias in dict.fromkeys(map(str.lower, aliases)):
             models = held.enter_context(cached(serving.aliased_models(log, workspace.runs.read(), alias)))
             sources = per_symbol.retraining_sources(models)
-            rows = splits.trailing_years(per_symbol.rows_for_sources(processed, sources), train_years)
-            tested = per_symbol.evaluate(splits.split_by_period(rows, test_size), sources)
+            tested = per_symbol.evaluate(_latest_split(processed, sources, train_years, test_size), sources)
+            if not models.where("fault = 'not_linear'").isEmpty():
+                models = served_models(log, workspace.runs.read(), [alias], kinds, processed.columns)
+                others = models.where(f"kind <> {literal(serving.LINEAR)}")
+                split = held.enter_context(cached(_latest_split(processed, others, train_years, test_size)))
+                tested = tested.unionByName(held_out.evaluate(split, others, kinds), allowMissingColumns=True)
             tests.append(derive(tested, alias=literal(alias), version="fit.source_version"))
             unserved.append(derive(serving.unserved_symbols(processed, models), alias=literal(alias)))
         runs, _ = run_together(
@@ -150,6 +156,37 @@ def evaluate_models(
     return errors.select("symbol", "alias", "target", "version", "data_version", "windows", *scores)
 
 
+def measure_reliance(
+    workspace: Workspace,
+    aliases: Sequence[str] = SERVED_ALIASES,
+    train_years: int = TRAIN_YEARS,
+    test_size: int = TEST_SIZE,
+    kinds: Mapping[str, Kind] = KINDS,
+) -> DataFrame:
+    """Show how far the models behind ``aliases`` rely on each feature, by their test loss when it is hidden from them.
+
+    That tells, say, whether the news signals are worth their cost. The windows are those of ``evaluate_models``, and
+    the result is kept in ``evaluation/reliance``.
+    """
+    with cached(workspace.processed.read()) as processed:
+        served = served_models(workspace.registry.read(), workspace.runs.read(), aliases, kinds, processed.columns)
+
+        def reliance(alias: str) -> DataFrame:
+            models = served.where(f"alias = {alias}")
+            split = _latest_split(processed, models, train_years, test_size)
+            losses = held_out.feature_reliance(split, models, kinds)
+            return losses.selectExpr("symbol", f"{alias} as alias", "* except (symbol)")
+
+        reports = map(reliance, {literal(alias.lower()) for alias in aliases})
+        return _report(workspace, "reliance").replace(union_all(reports))
+
+
+def _latest_split(processed: DataFrame, models: DataFrame, train_years: int, test_size: int) -> DataFrame:
+    """The recent rows that hold all features of their symbol's model, each with its ``side``."""
+    rows = splits.trailing_years(per_symbol.rows_for_sources(processed, models), train_years)
+    return splits.split_by_period(rows, test_size)
+
+
 def _report(workspace: Workspace, name: str) -> StoredTable:
     return workspace.table(f"evaluation/{name}", ["symbol", "alias"])
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -42,7 +43,6 @@ def boosting_grid(axes: Mapping[str, Sequence] = BOOSTING_GRID) -> list[Boosting
 
 def fit_trees(windows: DataFrame, boosting: Boosting) -> PipelineModel:
     """Fit all horizons side by side on every training window of a ``TrainingSet``."""
-    train = windows.where("side = 'train'").select(array_to_vector("inputs").alias("features"), "labels")
 
     def fit(horizon: int) -> GBTRegressionModel:
         regressor = GBTRegressor(
@@ -54,11 +54,25 @@ def fit_trees(windows: DataFrame, boosting: Boosting) -> PipelineModel:
             minInstancesPerNode=boosting.min_leaf_windows,
             seed=0,
         )
-        return regressor.fit(train.withColumn("label", F.col("labels")[horizon]))
+        return regressor.fit(_examples(windows, "train", horizon))
 
     return PipelineModel(run_together(windows.sparkSession, *(partial(fit, index) for index in range(len(FORECASTS)))))
 
 
+def losses_by_tree(pipeline: PipelineModel, windows: DataFrame, side: str) -> np.ndarray:
+    """The mean squared error on a ``side``'s windows after each tree, with a column per horizon, in one pass each."""
+    curves = (
+        partial(ensemble.evaluateEachIteration, _examples(windows, side, horizon), "squared")
+        for horizon, ensemble in enumerate(pipeline.stages)
+    )
+    return np.column_stack([list(curve) for curve in run_together(windows.sparkSession, *curves)])
+
+
+def _examples(windows: DataFrame, side: str, horizon: int) -> DataFrame:
+    own = windows.where(F.col("side") == side)
+    return own.select(array_to_vector("inputs").alias("features"), F.col("labels")[horizon].alias("label"))
+
+
 def first_trees(spark: SparkSession, pipeline: PipelineModel, trees: int) -> PipelineModel:
     """The model that ``fit_trees`` gives for fewer ``trees``, since boosting never goes back to an earlier one."""
     gateway = spark.sparkContext._gateway

@@ -2,7 +2,8 @@
 
 A run names its ``kind``, and has the symbol's scalers, features and last training day in its ``bundle``. A linear
 model is whole with that. Any other lies in files, at the run's ``artifact``, which many symbols share: a Spark ML
-pipeline, one file for a ``python_predictor``, or a folder with a ``file_per_symbol``.
+pipeline, one file for a ``python_predictor``, or a folder with a ``file_per_symbol``. ONNX networks are known in both
+of these forms.
 
 To plug in a further kind, add it to ``KINDS`` when calling a job::
 
@@ -25,6 +26,7 @@ from barflow.functions.numbers import finite
 from barflow.functions.series import DAILY
 from barflow.models import boosted, serving
 from barflow.models.arrays import arrow_schema
+from barflow.models.onnx_networks import open_network
 from barflow.models.windows import plain_forecasts, served_windows
 from barflow.operators.frames import derive, never_broadcast, summarise, union_all
 from barflow.operators.registry import VERSION_KEY, resolve_aliases
@@ -154,6 +156,8 @@ KINDS: dict[str, Kind] = {
     serving.LINEAR: _linear,
     boosted.KIND: saved_in_files(spark_pipeline),
     "spark_pipeline": saved_in_files(spark_pipeline),
+    "onnx": saved_in_files(python_predictor(open_network)),
+    "onnx_per_symbol": saved_in_files(file_per_symbol(open_network)),
 }
 
 
@@ -180,6 +184,11 @@ def served_models(
     )
 
 
+def forecast_all(processed: DataFrame, models: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
+    """The ``FORECAST_DAYS`` of every complete window, by all sound ``served_models``."""
+    return _forecast(processed, models, kinds, "true")
+
+
 def forecast_since_training(processed: DataFrame, models: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
     """The ``FORECAST_DAYS`` after the last training day of all sound ``served_models``."""
     trained_rows = DAILY.overall("count_if(date <= end_date)")
@@ -202,9 +211,10 @@ def forecast_newest(processed: DataFrame, models: DataFrame, kinds: Mapping[str,
 def _forecast(processed: DataFrame, models: DataFrame, kinds: Mapping[str, Kind], needed: str) -> DataFrame:
     """Give each kind just the rows that are ``needed``. A version with several aliases is scored once."""
     sound, scored = models.where("fault is null").drop("alias").dropDuplicates(list(VERSION_KEY)), []
-    for name, kind in kinds.items():
+    for (name,) in sound.select("kind").distinct().collect():
         own = sound.where(F.col("kind") == name)
         reach = summarise(own, ["symbol"], end_date="min(bundle.end_date)", seq_len="max(bundle.seq_len)")
         rows = derive(processed.join(reach, "symbol"), needed=needed).where("needed").select(*processed.columns)
-        scored.append(kind(rows, own).select(*_DAY_COLUMNS))
-    return derive(union_all(scored), **{name: finite(name) for name in FORECASTS})
+        scored.append(kinds[name](rows, own).select(*_DAY_COLUMNS))
+    days = union_all(scored or [empty_table(processed.sparkSession, FORECAST_DAYS)])
+    return derive(days, **{name: finite(name) for name in FORECASTS})

@@ -80,6 +80,18 @@ def forecast_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime
     return monitoring.forecast_models(workspace)
 
 
+def evaluate_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """The recorded tests of the linear production models and of reloaded boosted challengers, on the latest windows."""
+    workspace = Workspace.scratch(spark, data_dir)
+    train_boosted(workspace, run_date)
+    return monitoring.evaluate_models(workspace, run_date)
+
+
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each production model's test loss per target, with and without each of its features."""
+    return monitoring.measure_reliance(Workspace.scratch(spark, data_dir), ["production"])
+
+
 def promote_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
     """Each production model against a newly trained boosted challenger, which takes its place if it forecast better."""
     workspace = Workspace.scratch(spark, data_dir)

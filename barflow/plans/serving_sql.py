@@ -66,6 +66,33 @@ from (
     from ({shared.scaled_by_model(PROCESSED, _PRODUCTION)}) where date > end_date
 ) where value is not null group by all"""
 
+_HELD_OUT = "select * exclude (version, seq_len) from split where side = 'test'"
+_ACTUALS = f"unnest({list(shared.RETURNS)}) as target, unnest([{shared.each('@', shared.RETURNS)}]) as actual"
+
+# To hide a feature from a linear model is to set its weights to zero.
+FEATURE_RELIANCE = f"""
+with split as materialized ({shared.period_split(shared.rows_of_model(PROCESSED, "production"))}),
+blinded as (
+    select * exclude (trial) replace (trial as version, list_transform(weights,
+        lambda own: list_transform(own, lambda w, i: if((i - 1) % len(features) + 1 = trial, 0, w))) as weights)
+    from (select *, unnest(range(len(features) + 1)) as trial from ({_PRODUCTION}))
+), losses as materialized (
+    select symbol, trial, target, windows, error / variance as loss from (
+        select symbol, version as trial, target, count(*) as windows, avg(pow(forecast - actual, 2)) as error
+        from (
+            select symbol, version, unnest(forecasts) as forecast, {_ACTUALS}
+            from ({with_forecasts(_HELD_OUT, "from blinded")})
+        ) group by all
+    ) join (
+        select symbol, target, if(min(actual) = max(actual), 1, var_pop(actual)) as variance
+        from (select symbol, {_ACTUALS} from split where side = 'train') group by all
+    ) using (symbol, target)
+)
+select symbol, 'production' as alias, version, 'linear' as kind, blind.trial::int as position,
+    features[blind.trial] as feature, blind.windows, target, whole.loss as test_loss, blind.loss as blind_loss
+from losses blind join losses whole using (symbol, target) join ({_PRODUCTION}) using (symbol)
+where blind.trial > 0 and whole.trial = 0"""
+
 MONITOR_PRODUCTION = f"""
 select symbol, target, version, count(*) as samples, max(date) as last_date, avg(abs(predicted - actual)) as mae,
     avg((predicted * actual > 0)::int) as direction_accuracy

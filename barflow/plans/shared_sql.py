@@ -200,6 +200,14 @@ def scaled_by_model(rows: str, models: str) -> str:
     from ({models}) join ({rows}) using (symbol)"""
 
 
+def rows_of_model(rows: str, alias: str) -> str:
+    """The last two years of those rows that have all returns, and all features of the model behind ``alias``."""
+    return last_two_years(f"""
+    select symbol, date, version, seq_len, {each("@", (*FEATURES, *RETURNS))}
+    from ({scaled_by_model(rows, with_usable_bundle(resolved(alias)))})
+    where list_count(scaled) = len(features) and {each("@ is not null", RETURNS, " and ")}""")
+
+
 def with_forecasts(rows: str, models: str) -> str:
     """The rows that end a complete window, with the list of each model's three ``forecasts``."""
     forecast = "target_mean[@] + target_scale[@] * list_dot_product(weights[@], [coalesce(x, 0) for x in inputs])"

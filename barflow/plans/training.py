@@ -51,6 +51,11 @@ def train_boosted_challenger(spark: SparkSession, data_dir: str, run_date: datet
     return boosted_training.train_boosted(Workspace.scratch(spark, data_dir), run_date)
 
 
+def boost_until_stop(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """The boosted forecaster's losses tree by tree until early stopping ends it; the best step becomes challenger."""
+    return boosted_training.boost_until_stop(Workspace.scratch(spark, data_dir), run_date)
+
+
 def search_model_settings(spark: SparkSession, data_dir: str, run_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
     """Every size, depth and learning rate of the boosted forecaster's grid, ranked by its two-day test loss."""
     return boosted_training.search_boosting(Workspace.scratch(spark, data_dir), run_date)

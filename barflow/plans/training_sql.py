@@ -35,14 +35,6 @@ select symbol, extras, with_signals, seq_len, d as weight_decay, train_windows,
     d * return_2 + d * (1 - d) * return_5 + (1 - d) * (1 - d) * return_14 as baseline_loss
 from (select *, unnest([0.7e0, 0.8e0, 0.9e0]) as d from sides)"""
 
-
-def _rows_of_model(processed: str, alias: str) -> str:
-    rows = shared.scaled_by_model(processed, shared.with_usable_bundle(shared.resolved(alias)))
-    return last_two_years(f"""
-    select symbol, date, version, seq_len, {each("@", (*shared.FEATURES, *RETURNS))}
-    from ({rows}) where list_count(scaled) = len(features) and {_KNOWN_RETURNS}""")
-
-
 NEXT_VERSIONS = """
 select symbol, max(version) + 1 as new_version from registry_log where action = 'register' group by all"""
 
@@ -53,7 +45,7 @@ select symbol, target, version as source_version, new_version,
 from (
     select *, {_PER_TARGET} from (
         select *, row_number() over (partition by symbol order by date) as n
-        from ({_rows_of_model(PROCESSED, "champion")}))
+        from ({shared.rows_of_model(PROCESSED, "champion")}))
 ) join ({NEXT_VERSIONS}) using (symbol)
 group by all having windows > 0"""
 
@@ -62,7 +54,7 @@ def _incumbent_losses(processed: str) -> str:
     held_out = "select * exclude (version, seq_len) from split where side = 'test'"
     forecasts = shared.with_forecasts(held_out, shared.with_usable_bundle(shared.resolved("production")))
     return f"""
-    with split as materialized ({shared.period_split(_rows_of_model(processed, "production"))})
+    with split as materialized ({shared.period_split(shared.rows_of_model(processed, "production"))})
     select symbol, old_version, end_date, train_windows, test_windows, error / variance as old_loss from (
         select symbol, version as old_version, max(date) as end_date, count(*) - max(seq_len) + 1 as train_windows,
             if(min(return_2) = max(return_2), 1, var_pop(return_2)) as variance
@@ -80,7 +72,7 @@ def _saved_model_errors(alias: str) -> str:
     held_out = "select * exclude (version, seq_len) from split where side = 'test'"
     forecasts = shared.with_forecasts(held_out, shared.with_usable_bundle(shared.resolved(alias)))
     return f"""
-    with split as materialized ({shared.period_split(_rows_of_model(PROCESSED, alias))})
+    with split as materialized ({shared.period_split(shared.rows_of_model(PROCESSED, alias))})
     select symbol, '{alias}' as alias, target, version, data_version, windows, error / variance as test_loss, mae,
         direction_accuracy
     from (
@@ -180,6 +172,17 @@ from (
     from ({_served_days("production")} union all {_served_days("challenger")})
 )"""
 
+# The losses of the trees depend on their fit, and are null here.
+MIXED_MODEL_TESTS = f"""
+with trees as materialized (
+    select symbol, 'challenger' as alias, target, version, data_version, count(*) as windows
+    from ({BOOSTED_WINDOWS}) join (
+        select symbol, strftime(min(date), '%Y%m%d') || '_' || strftime(max(date), '%Y%m%d') as data_version
+        from ({shared.RECENT_SPLIT}) where side = 'train' group by all
+    ) using (symbol) where side = 'test' group by all
+)
+from ({EVALUATION_RUNS}) anti join trees using (symbol, alias) union all by name from trees"""
+
 PROMOTION_CONTESTS = f"""
 with known as materialized (from ({MIXED_MODEL_DAYS}) where target = 'return_2' and actual is not null)
 select symbol, old.version as old_version, new.version as new_version, new.kind as new_kind, count(*) as days,

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from barflow.functions.horizons import per_horizon
 from barflow.jobs import monitoring, training
 from barflow.jobs.boosted_training import search_boosting, train_boosted
 from barflow.jobs.promotion import promote_challengers
@@ -112,6 +113,33 @@ def test_both_kinds_are_monitored_and_the_reloaded_trees_forecast_as_at_training
     assert workspace.metrics.read().where("startswith(run_id, 'evaluation_')").count() == logged.count()
 
 
+def test_both_kinds_are_evaluated_once_and_the_trees_score_as_at_training(spark, trained, sample, tmp_path):
+    workspace = Workspace(spark, sample, shutil.copytree(trained[0].root, tmp_path / "copy"))
+    tests, stated = monitoring.evaluate_models(workspace, TODAY), duck(sample, training_sql.MIXED_MODEL_TESTS)
+    assert_same_columns(tests.toArrow(), stated.drop_columns(["test_loss", "mae", "direction_accuracy"]))
+    scores = {"test_loss": "loss", "mae": "mae", "direction_accuracy": "direction"}
+    cells = per_horizon(target="'return_{k}'", **{name: f"fit.test.{field}[{{i}}]" for name, field in scores.items()})
+    at_training = workspace.runs.read().where("kind = 'trees'").selectExpr("symbol", "'challenger' as alias", cells)
+    assert_same_columns(tests.join(at_training, ["symbol", "alias"], "semi").toArrow(), at_training.toArrow())
+    assert_same_rows(tests.join(at_training, ["symbol", "alias"], "anti"), stated.drop_null())
+
+    tagged = registry.model_versions(workspace.registry.read()).join(tests, ["symbol", "version"], "semi")
+    recorded = workspace.runs.read().where("contains(config, 'post_deployment_test')")
+    assert set(column(tagged, "last_evaluated_run")) <= set(column(recorded, "run_id"))
+    tables = workspace.runs, workspace.metrics, workspace.registry
+    before = [table.read().count() for table in tables]
+    monitoring.evaluate_models(workspace, TODAY)
+    assert [table.read().count() for table in tables] == before
+
+
+def test_trees_rely_on_just_the_signal_that_moves_each_return(curved):
+    train_boosted(curved, TODAY, SMALL, seq_len=2)
+    rows = monitoring.measure_reliance(curved).toArrow().to_pandas()
+    assert len(rows) == 3 * len(ALL_FEATURES) * len(TARGETS) and set(rows.alias + rows.kind) == {"challengertrees"}
+    planted, rise = rows.feature == rows.target + "_signal", rows.blind_loss - rows.test_loss
+    assert rise[planted].min() > 1 and rise[~planted].abs().max() < 0.01
+
+
 def test_challengers_that_forecast_better_go_into_production_once(spark, trained, sample, tmp_path):
     workspace = Workspace(spark, sample, shutil.copytree(trained[0].root, tmp_path / "copy"))
     contests = promote_challengers(workspace).toArrow()
