@@ -11,7 +11,7 @@ from barflow.workspace import Workspace
 def lay_out_by_symbol(workspace: Workspace, buckets: int | None = None) -> None:
     """Copy the prices and the processed table into buckets by symbol, which later jobs read without a shuffle.
 
-    A copy serves until its table changes, and ``compact`` renews it.
+    The update and process jobs add their changes to a copy as layers, and ``compact`` merges these.
     """
     for table in (workspace.prices, workspace.processed):
         table.lay_out(buckets)

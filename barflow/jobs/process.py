@@ -22,7 +22,10 @@ from barflow.workspace import DAY_KEY, Workspace
 
 def process_data(workspace: Workspace) -> DataFrame:
     """Replace the processed table with the features of all stored bars, and return it."""
-    return workspace.processed.replace(workspace.fresh_features())
+    workspace.prices.catch_up()
+    written = workspace.processed.replace(workspace.fresh_features())
+    workspace.processed.catch_up()
+    return written
 
 
 def process_new_bars(workspace: Workspace) -> DataFrame:
@@ -30,10 +33,12 @@ def process_new_bars(workspace: Workspace) -> DataFrame:
 
     Signals that arrived for older days are not picked up; ``process_data`` does that.
     """
+    workspace.prices.catch_up()
     changes = materialise(
         processed_changes(workspace.prices.read(), workspace.signals.read(), workspace.processed.read())
     )
     workspace.processed.upsert(changes)
+    workspace.processed.catch_up()
     return changes
 
 

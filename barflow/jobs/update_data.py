@@ -30,7 +30,9 @@ def update_prices(workspace: Workspace) -> DataFrame:
     """Append the landed daily bars that follow each instrument's history, and return them."""
     read = workspace.inputs.read
     added = prices.new_bars(workspace.prices.read(), read("price_feed"), read("instruments"), read("dividend_feed"))
-    return workspace.prices.append(added)
+    written = workspace.prices.append(added)
+    workspace.prices.catch_up()
+    return written
 
 
 def update_news(workspace: Workspace) -> DataFrame:

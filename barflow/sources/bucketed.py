@@ -3,28 +3,43 @@
 Commits are cut by month, which suits updates, but every job that works on whole histories must then shuffle them.
 A copy in Spark's buckets pays for that shuffle once. Windows, groups and joins by symbol need no other, and a read
 of a few symbols opens just their buckets.
+
+A copy follows its table by layers. Each holds just the rows written since the one before, in the same buckets, so a
+daily update costs a day's rows. Spark reads all files of a bucket in one task, whichever layer they lie in.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from barflow.functions.literals import literal
-from barflow.operators.frames import shuffle_partitions
+from barflow.operators.frames import derive, shuffle_partitions
 from barflow.sources import files
-from barflow.sources.stored_table import StoredTable
+from barflow.sources.stored_table import UPSERT, StoredTable, any_of
 
 _COPY = re.compile(r"version-(\d+)-buckets-(\d+)-")
+_MARKER = "_LAYERS_BELOW"
+# What a layer holds: the whole table, only new keys, or also rows that replace earlier ones.
+_WHOLE, _ADDITIONS, _CHANGES = "whole", "additions", "changes"
+
+
+class _Copy(NamedTuple):
+    """The table as of a ``version``, in the folders of its ``layers``, oldest first."""
+
+    version: int
+    buckets: int
+    layers: list[str]
 
 
 class BucketedTable(StoredTable):
     """A stored table with a schema that can be laid out in buckets of the first column of its key.
 
-    Reads take the bucketed copy for as long as the table has not changed since, and the commits otherwise. The
-    copy's folder name says all that Spark must know, so any session can use it without a metastore.
+    Reads take the bucketed copy if it is up to date, and the commits otherwise. The copy's folder name and its marker
+    say all that Spark must know, so any session can use it without a metastore.
     """
 
     def lay_out(self, buckets: int | None = None) -> None:
@@ -34,50 +49,79 @@ class BucketedTable(StoredTable):
         """
         if not self.version():
             self.replace(self.read())
-        version, rows = self.version(), super().read()
-        buckets = buckets or shuffle_partitions(rows)
-        label = f"version-{version:08d}-buckets-{buckets}-"
-        if label not in (self._newest_copy() or ""):
-            folder = f"{self._copies()}/{self._next_copy():08d}-{label}{uuid.uuid4().hex[:8]}"
-            # Partitions and buckets go by the same hash, so each task writes one file.
-            writer = rows.repartition(buckets, self.key[0]).write.bucketBy(buckets, self.key[0]).sortBy(*self.key)
-            with self._catalog_entry() as name:
-                writer.saveAsTable(name, "parquet", path=folder)
-            files.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        version = None
+        # Rows of a later commit would come again with the next layer.
+        while version != self.version():
+            version, rows = self.version(), super().read()
+        buckets, copy = buckets or shuffle_partitions(rows), self._newest_copy()
+        if not copy or (copy.version, copy.buckets, len(copy.layers)) != (version, buckets, 1):
+            self._write_layer(rows, version, buckets, _WHOLE, below=[])
+
+    def catch_up(self) -> None:
+        """Bring the bucketed copy up to date, if there is one: by a layer, or anew if the table has been rewritten."""
+        copy = self._newest_copy()
+        if not copy or (version := self.version()) == copy.version:
+            return
+        updates = self._updates(copy.version, version)
+        if self.rewritten_since(copy.version):
+            self.lay_out(copy.buckets)
+        else:
+            content = _CHANGES if any(UPSERT in folder for folder in updates) else _ADDITIONS
+            self._write_layer(self._scan(updates), version, copy.buckets, content, below=copy.layers)
 
     def read(
         self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, parts: Collection[int] | None = None
     ) -> DataFrame:
         copy = self._newest_copy() if parts is None else None
-        if copy is None or int(_COPY.search(copy)[1]) != self.version():
+        if copy is None or copy.version != self.version():
             return super().read(narrow, parts)
+        location = literal(f"{self._copies()}/{any_of(copy.layers)}")
         with self._catalog_entry() as name:
             self.spark.sql(f"""
-                create table {name} ({self.schema}) using parquet location {literal(f"{self._copies()}/{copy}")}
-                clustered by ({self.key[0]}) sorted by ({", ".join(self.key)}) into {_COPY.search(copy)[2]} buckets""")
-            return narrow(self.spark.table(name))
+                create table {name} ({self.schema}, commit string) using parquet location {location}
+                clustered by ({self.key[0]}) sorted by ({", ".join(self.key)}) into {copy.buckets} buckets""")
+            rows = narrow(self.spark.table(name))
+        if any(_CHANGES in layer for layer in copy.layers):
+            # A key lies in one bucket, so this needs no shuffle. The rows of the first layer name no commit.
+            newest = f"max(if(contains(commit, '{UPSERT}'), commit, '')) over (partition by {', '.join(self.key)})"
+            rows = derive(rows, is_current=f"coalesce(commit, '') >= {newest}").where("is_current").drop("is_current")
+        return rows.drop("commit")
 
     def compact(self) -> None:
-        """Also bring the bucketed copy up to date, if the table has one."""
+        """Also write the bucketed copy anew as a single layer, if the table has one."""
         super().compact()
         if copy := self._newest_copy():
-            self.lay_out(int(_COPY.search(copy)[2]))
+            self.lay_out(copy.buckets)
 
     def superseded(self) -> list[str]:
-        newest = self._newest_copy() or ""
-        older = (name for name in files.children(self.spark, self._copies()) if name < newest)
+        live = copy.layers if (copy := self._newest_copy()) else [""]
+        older = (name for name in files.children(self.spark, self._copies()) if name < live[-1] and name not in live)
         return [*super().superseded(), *(f"{self._copies()}/{name}" for name in older)]
 
+    def _write_layer(self, rows: DataFrame, version: int, buckets: int, content: str, below: Sequence[str]) -> None:
+        """A layer counts once it has its marker, which is renamed into place and lists the layers ``below`` it."""
+        label = f"version-{version:08d}-buckets-{buckets}-{content}"
+        folder = f"{self._copies()}/{self._next_layer():08d}-{label}-{uuid.uuid4().hex[:8]}"
+        # Partitions and buckets go by the same hash, so each task writes one file.
+        writer = rows.repartition(buckets, self.key[0]).write.bucketBy(buckets, self.key[0]).sortBy(*self.key)
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", path=folder)
+        files.write_text(self.spark, f"{folder}/_pending", "\n".join(below))
+        if not files.rename(self.spark, f"{folder}/_pending", f"{folder}/{_MARKER}"):
+            raise OSError(f"Could not finish {folder}.")
+
     def _copies(self) -> str:
         # The catalog would look for a relative path in its warehouse.
         return files.qualified(self.spark, f"{self.path}/_bucketed")
 
-    def _next_copy(self) -> int:
+    def _next_layer(self) -> int:
         return max((int(name.partition("-")[0]) for name in files.children(self.spark, self._copies())), default=0) + 1
 
-    def _newest_copy(self) -> str | None:
-        markers = files.matching(self.spark, f"{self._copies()}/*/_SUCCESS")
-        return markers[-1].split("/")[-2] if markers else None
+    def _newest_copy(self) -> _Copy | None:
+        if not (markers := files.matching(self.spark, f"{self._copies()}/*/{_MARKER}")):
+            return None
+        below, name = files.read_bytes(self.spark, markers[-1]).decode().split(), markers[-1].split("/")[-2]
+        return _Copy(*map(int, _COPY.search(name).groups()), [*below, name])
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:

@@ -10,6 +10,7 @@ that it needs, and compaction rewrites only those that were updated.
 """
 
 import json
+import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -27,7 +28,7 @@ from barflow.sources.schemas import describe_schema
 SCHEMA_SUFFIX = ".schema.json"
 
 # A full commit replaces the table, and a compacted one just the parts that it holds.
-_FULL, _COMPACTED, _APPEND, _UPSERT = "full", "compacted", "append", "upsert"
+FULL, COMPACTED, APPEND, UPSERT = "full", "compacted", "append", "upsert"
 _IN_PARTS = "-parts"
 _LABEL_TYPES = ("string", "date", "int")
 
@@ -89,9 +90,9 @@ class StoredTable:
             return narrow(self._unwritten())
         folders = self._live_folders(commits, parts)
         rows = self._scan(folders)
-        if self.initial and _FULL not in commits[0]:
+        if self.initial and FULL not in commits[0]:
             rows = rows.unionByName(self.initial().withColumn("commit", F.lit("")))
-        rows, upserts = narrow(rows), [folder for folder in folders if _UPSERT in folder]
+        rows, upserts = narrow(rows), [folder for folder in folders if UPSERT in folder]
         if upserts and (len(commits) > 1 or self.initial):
             newest = narrow(self._scan(upserts)).groupBy(*self.key).agg(F.max("commit").alias("commit"))
             outdated = self._same_key("stored.commit < incoming.commit")
@@ -100,11 +101,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, this returns the rows as written."""
-        return self._write(rows, _FULL, self.version() + 1)
+        return self._write(rows, FULL, self.version() + 1)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new."""
-        return self._update(rows, _APPEND)
+        return self._update(rows, APPEND)
 
     def extend(self, additions: Callable[[], DataFrame]) -> DataFrame:
         """Append the rows that ``additions`` works out by reading the table.
@@ -114,7 +115,7 @@ class StoredTable:
         while True:
             version = self.version()
             with suppress(WriteConflict):
-                return self._update(additions(), _APPEND, after=version)
+                return self._update(additions(), APPEND, after=version)
 
     def insert_missing(self, rows: DataFrame, among: str = "true") -> DataFrame:
         """Add those rows whose keys are not stored yet. ``among`` may say which stored rows can have them."""
@@ -126,7 +127,7 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, replacing all stored rows that have one of their keys."""
-        return self._update(rows, _UPSERT)
+        return self._update(rows, UPSERT)
 
     def version(self) -> int:
         """A number that grows with every write, for ``written_since``."""
@@ -135,13 +136,12 @@ class StoredTable:
 
     def written_since(self, version: int) -> DataFrame:
         """The rows appended or upserted after ``version``, as far as no rewrite has absorbed them."""
-        newer = (folder for folder in self._live_folders(self._live_commits()) if _number(folder) > version)
-        updates = [folder for folder in newer if _APPEND in folder or _UPSERT in folder]
+        updates = self._updates(version)
         return self._scan(updates).drop("commit") if updates else self.read().limit(0)
 
     def rewritten_since(self, version: int) -> bool:
         """Whether ``written_since`` may lack some of the changes after ``version``."""
-        return any(_number(name) > version for name in (self._latest(_FULL), self._latest(_COMPACTED)) if name)
+        return any(_number(name) > version for name in (self._latest(FULL), self._latest(COMPACTED)) if name)
 
     def compact(self) -> None:
         """Rewrite what has been updated as one commit, which makes reading it cheap again.
@@ -153,9 +153,9 @@ class StoredTable:
             if all(_IN_PARTS in commit for commit in commits) and not self._lacks_initial():
                 folders = Counter(map(_part, self._live_folders(commits)))
                 if updated := [part for part, count in folders.items() if count > 1]:
-                    self._update(self.read(parts=updated), _COMPACTED, after=version)
+                    self._update(self.read(parts=updated), COMPACTED, after=version)
             elif len(commits) > 1:
-                self._write(self.read(), _FULL, version + 1, strictly=True)
+                self._write(self.read(), FULL, version + 1, strictly=True)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. After ``replace``, any Parquet reader can take them as they are."""
@@ -163,11 +163,16 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that a later rewrite has made useless to new readers."""
-        commits, full = self._live_commits(), self._latest(_FULL) or ""
+        commits, full = self._live_commits(), self._latest(FULL) or ""
         replaced = set(self._folders(commits)) - set(self._live_folders(commits))
         older = [commit for commit in self._all_commits() if commit < full]
         return [f"{self.path}/{folder}" for folder in (*older, *sorted(replaced))]
 
+    def _updates(self, after: int, through: float = math.inf) -> list[str]:
+        """The live folders of the appends and upserts between two versions."""
+        newer = (folder for folder in self._live_folders(self._live_commits()) if after < _number(folder) <= through)
+        return [folder for folder in newer if APPEND in folder or UPSERT in folder]
+
     def _same_key(self, *conditions: str) -> Column:
         return F.expr(" and ".join([*(f"stored.{name} <=> incoming.{name}" for name in self.key), *conditions]))
 
@@ -188,12 +193,12 @@ class StoredTable:
 
     def _copy_initial(self) -> None:
         with suppress(WriteConflict):
-            self._commit(self.initial(), _FULL, 0, strictly=True)
+            self._commit(self.initial(), FULL, 0, strictly=True)
 
     def _write(self, rows: DataFrame, mode: str, number: int, strictly: bool = False) -> DataFrame:
         folder = self._commit(rows, mode, number, strictly)
         written = self.spark.read.schema(self.schema or rows.schema).parquet(folder).drop("part")
-        if mode == _FULL or not files.exists(self.spark, self.path + SCHEMA_SUFFIX):
+        if mode == FULL or not files.exists(self.spark, self.path + SCHEMA_SUFFIX):
             files.write_text(self.spark, self.path + SCHEMA_SUFFIX, json.dumps(describe_schema(written.schema)))
         return written
 
@@ -250,14 +255,14 @@ class StoredTable:
         return next((name for name in reversed(self._all_commits()) if mode in name and self._finished(name)), None)
 
     def _lacks_initial(self) -> bool:
-        return self.initial is not None and self._latest(_FULL) is None
+        return self.initial is not None and self._latest(FULL) is None
 
     def _live_commits(self) -> list[str]:
         """The finished commits from the last full one onward, oldest first."""
         live = []
         for commit in filter(self._finished, reversed(self._all_commits())):
             live.insert(0, commit)
-            if _FULL in commit:
+            if FULL in commit:
                 break
         return live
 
@@ -265,13 +270,13 @@ class StoredTable:
         """The folders of files in these commits, oldest first: one per commit, or one per commit and part."""
         folders, split = ([commit for commit in commits if (_IN_PARTS in commit) == kind] for kind in (False, True))
         if split and (parts is None or parts):
-            pattern = f"{self.path}/{_any_of(split)}/part={'*' if parts is None else _any_of(parts)}"
+            pattern = f"{self.path}/{any_of(split)}/part={'*' if parts is None else any_of(parts)}"
             folders += ["/".join(path.split("/")[-2:]) for path in files.matching(self.spark, pattern)]
         return sorted(folders)
 
     def _live_folders(self, commits: Sequence[str], parts: Collection[int] | None = None) -> list[str]:
         folders = self._folders(commits, parts)
-        compacted = {_part(folder): folder for folder in folders if _COMPACTED in folder}
+        compacted = {_part(folder): folder for folder in folders if COMPACTED in folder}
         return [folder for folder in folders if folder >= compacted.get(_part(folder), "")]
 
 
@@ -281,7 +286,8 @@ def _parquet_options(rows: DataFrame) -> dict[str, str]:
     return {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "parquet.enable.dictionary": "false", **labels}
 
 
-def _any_of(names: Collection) -> str:
+def any_of(names: Collection) -> str:
+    """The glob pattern that matches just these names."""
     return f"{{{','.join(map(str, names))}}}"
 
 

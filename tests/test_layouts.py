@@ -1,19 +1,23 @@
 """Buckets by symbol and Bloom filters on links: what they save, and that they change no result."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from barflow.jobs import maintenance
-from barflow.jobs.process import current_actuals
-from barflow.jobs.update_data import update_news
+from barflow.jobs.process import current_actuals, process_data, process_new_bars
+from barflow.jobs.update_data import update_news, update_prices
 from barflow.operators import features
 from barflow.operators.evaluation import actual_returns
 from barflow.operators.frames import derive
 from barflow.operators.sequences import recent_split
+from barflow.sources import files
 from barflow.sources.stored_table import StoredTable
 from barflow.streaming import rollups, stores
 from barflow.workspace import Workspace
-from tests.builders import bars, column, day, frame, land, numbered, page
+from tests.builders import bars, column, day, delivery, frame, instrument, land, numbered, page
 from tests.compare import assert_same_rows, plan_of
 
 SYMBOLS = [f"S{number}" for number in range(100)]
@@ -49,6 +53,71 @@ def test_a_stale_copy_is_never_read_and_compaction_renews_it(spark, laid_out):
     assert sum("_bucketed" in folder for folder in superseded) == 1
 
 
+def layer_rows(table: StoredTable) -> list[int]:
+    layers = sorted(Path(table.path, "_bucketed").iterdir())
+    return [sum(pq.read_metadata(file).num_rows for file in layer.glob("*.parquet")) for layer in layers]
+
+
+def assert_served_from_buckets(table: StoredTable) -> None:
+    assert "Exchange" not in plan_of(derive(table.read(), before="lag(close) over (partition by symbol order by date)"))
+    assert_same_rows(table.read(), StoredTable.read(table))
+
+
+def landed(spark, rows: list[dict]) -> DataFrame:
+    return derive(frame(spark, "daily_bars", rows), ingest_seq="1L")
+
+
+def test_the_daily_jobs_keep_the_layout_by_writing_only_what_they_change(laid_out):
+    land(laid_out, instruments=[instrument("S3"), instrument("NEW")])
+    land(laid_out, price_feed=numbered([delivery("NEW", -3, 4.0), delivery("NEW", -2, 5.0)]))
+    update_prices(laid_out)
+    process_new_bars(laid_out)
+    for table in (laid_out.prices, laid_out.processed):
+        assert layer_rows(table) == [12 * 45, 2]
+        assert_served_from_buckets(table)
+    one = features.price_features(laid_out.prices.read().where("symbol = 'NEW'"))
+    assert "SelectedBucketsCount: 1 out of 4" in plan_of(one) and one.count() == 2
+    process_data(laid_out)
+    assert_served_from_buckets(laid_out.processed)
+
+
+def test_layers_replace_rows_as_the_commits_do_and_compaction_merges_them(spark, laid_out):
+    prices = laid_out.prices
+    prices.upsert(landed(spark, bars("S1", [1.0, 2.0])))
+    prices.append(landed(spark, bars("NEW", [3.0, 4.0])))
+    prices.upsert(landed(spark, bars("S1", [8.0])))
+    prices.catch_up()
+    for change in (bars("NEW", [9.0]), []):
+        prices.upsert(landed(spark, change))
+        prices.catch_up()
+    assert layer_rows(prices) == [12 * 45, 5, 1, 0] and not any("_bucketed" in name for name in prices.superseded())
+    assert column(prices.read().where("ingest_seq = 1"), "close", "symbol", "date") == [3.0, 9.0, 1.0, 8.0]
+    assert_served_from_buckets(prices)
+    prices.compact()
+    assert layer_rows(prices)[-1] == 12 * 45 + 2 and sum("_bucketed" in name for name in prices.superseded()) == 4
+    assert_served_from_buckets(prices)
+
+
+def test_neither_a_stopped_layer_nor_a_commit_during_one_doubles_rows(spark, laid_out, monkeypatch):
+    prices, updates = laid_out.prices, laid_out.prices._updates
+    prices.append(landed(spark, bars("NEW", [3.0])))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "rename", lambda *_: False)
+        prices.catch_up()
+    assert prices.read().count() == 12 * 45 + 1
+
+    def overtaken(*versions):
+        prices.append(landed(spark, bars("OTHER", [4.0])))
+        return updates(*versions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(prices, "_updates", overtaken)
+        prices.catch_up()
+    prices.catch_up()
+    assert prices.read().count() == 12 * 45 + 2
+    assert_served_from_buckets(prices)
+
+
 @pytest.fixture
 def rows_read(monkeypatch, settings):
     """A function that runs a job, and counts the rows that its reads of stored tables take out of files."""
