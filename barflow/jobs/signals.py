@@ -17,7 +17,7 @@ from barflow.operators.signals import SIGNAL_KEY
 from barflow.session import cached, materialise, run_together
 from barflow.settings import HORIZONS, HTTP_RATE_LIMITED, NEWS_LOOKBACK_DAYS, SIGNAL_FEATURES
 from barflow.sources.schemas import INPUT_TABLES, doubles
-from barflow.sources.stored_table import StoredTable, by_month
+from barflow.sources.stored_table import StoredTable
 from barflow.workspace import Workspace
 
 REPLY_KEY = (*SIGNAL_KEY, "ingest_seq")
@@ -37,7 +37,8 @@ def live_replies(workspace: Workspace) -> StoredTable:
 
 def rejected_replies(workspace: Workspace) -> StoredTable:
     """The replies that gave no signal, each with its ``verdict`` and text."""
-    return workspace.table("rejected_replies", REPLY_KEY, _JUDGED_REPLIES, partition=by_month())
+    # Parts go by arrival, since the few rejects of one backfill would otherwise make a tiny file for every month.
+    return workspace.table("rejected_replies", REPLY_KEY, _JUDGED_REPLIES, partition="ingest_seq div 10000000")
 
 
 def signal_stops(workspace: Workspace, origin: str = "reply") -> StoredTable:
