@@ -42,6 +42,27 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
     return rewritten.select("row.*")
 
 
+def list_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = 1) -> DataFrame:
+    """Each ``line`` that ``find_common_lines`` drops, as it is compared, with its ``documents`` and ``occurrences``.
+
+    This shows what a threshold would remove. Repeated rows count once in both numbers, and no rows give no rows.
+    Lines are counted as hashes, and the text of a common one is then cut from the first document that holds it.
+    """
+    places = _line_places(texts(docs), min_length).distinct()
+    held = places.groupBy("hash", "key").agg(F.count("*").alias("occurrences"), F.min("position").alias("position"))
+    totals = held.groupBy("hash").agg(
+        F.count("*").alias("documents"),
+        F.sum("occurrences").alias("occurrences"),
+        F.min(F.struct("key", "position")).alias("first"),
+    )
+    common = totals.where(F.col("documents") >= min_documents).select("first.*", "documents", "occurrences")
+    wanted = common.groupBy("key").agg(F.collect_list(F.struct("position", "documents", "occurrences")).alias("wanted"))
+    sources = keyed(texts(docs)).join(never_broadcast(splittable(wanted)), "key")
+    lines = select_once(sources, "wanted", lines=_lines(F.col("row.text"))).select("lines", F.inline("wanted"))
+    line = ascii_lower(F.btrim(F.get("lines", "position"), F.lit(_BLANKS)))
+    return lines.select(line.alias("line"), "documents", "occurrences").distinct()
+
+
 def _judge(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     places = materialise(_line_places(docs, min_length))
     lost = places.join(never_broadcast(_common(places, min_documents)), ["hash", "slice"], "left_semi")

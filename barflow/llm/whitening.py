@@ -5,8 +5,9 @@ polynomial, each modulo a few primes, and then the eigenvectors of each root. Th
 isolates the roots; what it holds depends on the number of dimensions and not on the number of rows.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from barflow.llm import spectrum
 from barflow.llm.corpus import share
 from barflow.models.arrays import sum_over_tasks
+from barflow.sources import files
 
 COMPONENTS = 32
 
@@ -39,16 +41,17 @@ class Whitening:
         return [total // self.count for total in self.sums], [total % self.count for total in self.sums]
 
 
-def quantise(embeddings: DataFrame, scale: int = 64, offset: int = 0) -> DataFrame:
+def quantise(embeddings: DataFrame, scale: int = 64, offset: int = 0, width: int | None = None) -> DataFrame:
     """``vec_id`` and an integer ``vector``, ``floor(scale * x) + offset``, from a column ``embedding``.
 
     Rows with a null vector, or with a null or non-finite entry, are left out. Shorter vectors are padded with zeros
-    to the longest, and entries are held within 2 ** 61 of the offset. Null ids and repeated rows stay, and other
-    columns are ignored.
+    to ``width``, by default that of the longest, and entries are held within 2 ** 61 of the offset. Null ids and
+    repeated rows stay, and other columns are ignored.
     """
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>"))
     rows = rows.where("forall(embedding, x -> x is not null and abs(x) < double('inf'))")
-    width = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
+    if width is None:
+        width = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
     entry = f"greatest(least(floor({scale:d} * x), {_LARGEST_ENTRY}), -{_LARGEST_ENTRY}) + {offset:d}"
     padded = f"concat(embedding, array_repeat(0D, {width} - size(embedding)))"
     return rows.select("vec_id", F.expr(f"transform({padded}, x -> {entry})").alias("vector"))
@@ -84,8 +87,25 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
     )
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model to a new JSON file without losing a digit, so that later vectors get the very same axes."""
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} exists already.")
+    files.write_text(spark, path, json.dumps(asdict(model), default=lambda numbers: numbers.tolist()))
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """A saved model. Its vectors need the scale and offset of its fit, and the width of its ``sums``."""
+    saved = json.loads(files.read_bytes(spark, path))
+    axes = np.reshape(saved["axes"], (len(saved["variances"]), len(saved["sums"])))
+    return Whitening(saved["count"], saved["sums"], np.array(saved["variances"]), np.array(saved["explained"]), axes)
+
+
 def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
-    """Add ``whitened``: each centred ``vector`` along the model's axes, in units of their standard deviations."""
+    """Add ``whitened``: each centred ``vector`` along the model's axes, in units of their standard deviations.
+
+    The vectors need not be those of the fit, but another width than theirs is an error.
+    """
     if not len(model.axes):
         return vectors.withColumn("whitened", F.array().cast("array<double>"))
     whole, remainders = map(np.array, model.mean())
@@ -94,6 +114,8 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def project(batch: pa.Array) -> pa.Array:
+        if (batch.value_lengths().to_numpy() != len(whole)).any():
+            raise ValueError(f"The model takes vectors of {len(whole)} entries.")
         values = (_matrix(batch) - whole - fractions) @ projection.value
         return pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.llm import common_lines, queries, queries_sql
-from barflow.llm.common_lines import drop_common_lines, find_common_lines
+from barflow.llm.common_lines import drop_common_lines, find_common_lines, list_common_lines
 from tests.compare import assert_same_rows
 from tests.llm.corpora import CLASHING, documents, in_order, odd_rows, plan_of, stated
 
@@ -68,3 +68,18 @@ def test_a_line_of_every_document_is_spread_over_the_slices(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert find_common_lines(documents(spark, [])).count() == drop_common_lines(documents(spark, [])).count() == 0
+
+
+def test_the_listed_lines_are_those_that_go_with_their_counts(spark):
+    rows = [(1, "Menu\nown\n menu\r\nÉ"), (2, "x\nMENU\né\n"), (None, "É\nmenu"), (3, None), (3, "own too")]
+    docs = documents(spark, [*rows, rows[2]], clashing=True).repartition(3)
+    common = [("menu", 3, 4), ("É", 2, 2)]
+    assert in_order(list_common_lines(docs, 2).collect()) == in_order(common)
+    assert in_order(list_common_lines(docs, 2, min_length=0).collect()) == in_order([*common, ("", 2, 2)])
+    assert list_common_lines(documents(spark, [])).count() == 0
+
+
+def test_the_listed_occurrences_add_up_to_the_dropped_lines(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    dropped = sum(stated(sample, queries_sql.DEDUPLICATED_LINES)["n_dropped"].to_pylist())
+    assert list_common_lines(docs).agg(F.sum("occurrences")).first()[0] == dropped

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from barflow.llm import queries, queries_sql, spectrum, whitening
 from tests.compare import assert_same_columns
@@ -123,3 +124,27 @@ def test_odd_rows(spark):
 def test_vectors_without_variance_have_no_components(spark, tmp_path, vectors):
     embeddings(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_a_saved_model_whitens_later_vectors_as_it_did_its_own(spark, tmp_path):
+    vectors, path = [[1.0], *np.random.default_rng(0).normal(size=(30, 4)).tolist()], str(tmp_path / "model.json")
+    model, rows = fitted(spark, vectors)
+    whitening.save_whitening(spark, model, path)
+    loaded = whitening.load_whitening(spark, path)
+    np.testing.assert_equal(vars(loaded), vars(model))
+
+    def later(vector):
+        return whitening.whiten(whitening.quantise(embeddings(spark, [vector]), width=len(loaded.sums)), loaded).first()
+
+    assert later([1.0]).whitened == pytest.approx(rows.where("vec_id = 0").first().whitened, abs=1e-12)
+    with pytest.raises(PySparkException, match="vectors of 4 entries"):
+        later([1.0] * 5)
+    with pytest.raises(FileExistsError):
+        whitening.save_whitening(spark, model, path)
+
+
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]] * 3], ids=["no rows", "equal rows"])
+def test_a_model_without_components_is_saved_too(spark, tmp_path, vectors):
+    model, _ = fitted(spark, vectors)
+    whitening.save_whitening(spark, model, str(tmp_path / "model.json"))
+    np.testing.assert_equal(vars(whitening.load_whitening(spark, str(tmp_path / "model.json"))), vars(model))
