@@ -86,6 +86,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         finally:
             conf.set(_MERGE_CACHED_PARTITIONS, before)
     try:
+        # Adaptive execution plans by a cache's row count, which lags behind while another action is filling it.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
