@@ -71,7 +71,7 @@ def first_deployment(workspace: Workspace, run_date: datetime.date, retry_second
     champions = _retried(lambda: choose_champions(workspace), retry_seconds)
     served = _retried(lambda: train_production(workspace, run_date), retry_seconds)
 
-    chosen = champions.join(workspace.runs.read(), ["symbol", "run_id"])
+    chosen = champions.join(workspace.registered_runs(), ["symbol", "run_id"])
     chosen = derive(chosen, **describe_feature_set("bundle.features"))
     models = chosen.join(served.where(f"target = '{TARGETS[0]}'"), "symbol", "left").selectExpr(
         "symbol",

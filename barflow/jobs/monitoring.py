@@ -25,7 +25,7 @@ SERVED_ALIASES = ("production", "challenger")
 
 def forecast_latest(workspace: Workspace, alias: str = "production") -> DataFrame:
     """Forecast every instrument's next returns with the model behind ``alias``, or say why not."""
-    models = serving.aliased_models(workspace.registry.read(), workspace.runs.read(), alias)
+    models = serving.aliased_models(workspace.registry.read(), workspace.registered_runs(), alias)
     return serving.forecast_latest(workspace.inputs.read("instruments"), workspace.processed.read(), models)
 
 
@@ -39,7 +39,8 @@ def monitor_production(
     listed in ``monitor/unserved``. The alias is looked up in ``log``, by default the registry as it is now.
     """
     processed, unserved = workspace.processed.read(), workspace.table("monitor/unserved", ["symbol"])
-    served = serving.aliased_models(workspace.registry.read() if log is None else log, workspace.runs.read(), alias)
+    log = workspace.registry.read() if log is None else log
+    served = serving.aliased_models(log, workspace.registered_runs(log), alias)
     with (
         cached(served.select("symbol", "version", "bundle", "fault")) as models,
         cached(serving.forecast_since_training(processed, models, carry=TARGETS)) as forecasts,
@@ -57,7 +58,8 @@ def forecast_models(
 ) -> DataFrame:
     """Forecast each symbol's next returns with the models behind ``aliases``, whatever their kind, or say why not."""
     with cached(workspace.processed.read()) as processed:
-        models = served_models(workspace.registry.read(), workspace.runs.read(), aliases, kinds, processed.columns)
+        log = workspace.registry.read()
+        models = served_models(log, workspace.registered_runs(log), aliases, kinds, processed.columns)
         return workspace.table("served/latest", ["symbol", "alias"]).replace(forecast_newest(processed, models, kinds))
 
 
@@ -74,7 +76,8 @@ def monitor_models(
     """
     faults = workspace.table("served/faults", ["symbol", "alias"])
     with cached(workspace.processed.read()) as processed:
-        models = served_models(workspace.registry.read(), workspace.runs.read(), aliases, kinds, processed.columns)
+        log = workspace.registry.read()
+        models = served_models(log, workspace.registered_runs(log), aliases, kinds, processed.columns)
         forecasts = forecast_since_training(processed, models, kinds)
         forecasts = workspace.table("served/forecasts", [*registry.VERSION_KEY, "date"]).replace(forecasts)
         run_together(
@@ -128,11 +131,11 @@ def evaluate_models(
     with ExitStack() as held:
         processed = held.enter_context(cached(workspace.processed.read()))
         for alias in dict.fromkeys(map(str.lower, aliases)):
-            models = held.enter_context(cached(serving.aliased_models(log, workspace.runs.read(), alias)))
+            models = held.enter_context(cached(serving.aliased_models(log, workspace.registered_runs(log), alias)))
             sources = per_symbol.retraining_sources(models)
             tested = per_symbol.evaluate(_latest_split(processed, sources, train_years, test_size), sources)
             if not models.where("fault = 'not_linear'").isEmpty():
-                models = served_models(log, workspace.runs.read(), [alias], kinds, processed.columns)
+                models = served_models(log, workspace.registered_runs(log), [alias], kinds, processed.columns)
                 others = models.where(f"kind <> {literal(serving.LINEAR)}")
                 split = held.enter_context(cached(_latest_split(processed, others, train_years, test_size)))
                 tested = tested.unionByName(held_out.evaluate(split, others, kinds), allowMissingColumns=True)
@@ -169,7 +172,8 @@ def measure_reliance(
     the result is kept in ``evaluation/reliance``.
     """
     with cached(workspace.processed.read()) as processed:
-        served = served_models(workspace.registry.read(), workspace.runs.read(), aliases, kinds, processed.columns)
+        log = workspace.registry.read()
+        served = served_models(log, workspace.registered_runs(log), aliases, kinds, processed.columns)
 
         def reliance(alias: str) -> DataFrame:
             models = served.where(f"alias = {alias}")

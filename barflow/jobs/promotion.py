@@ -26,7 +26,7 @@ def promote_challengers(
     such a day. Where another job has moved ``production`` in the meantime, that choice stands.
     """
     with cached(workspace.processed.read()) as processed:
-        log, runs = workspace.registry.read(), workspace.runs.read()
+        log, runs = workspace.registry.read(), workspace.registered_runs()
         models = served_models(log, runs, list(_SIDES.values()), kinds, processed.columns)
         contests = _contests(models)
         forecasts = forecast_since_training(processed, models.join(contests, "symbol", "left_semi"), kinds)

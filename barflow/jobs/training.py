@@ -15,8 +15,8 @@ from barflow.models.backtest import RETRAINING_DAYS, replay_retraining
 from barflow.models.run_records import TRAINING_PERIOD, as_runs, as_tests, held_out_metrics, own_metrics, weighted_loss
 from barflow.operators import registry, splits
 from barflow.operators.evaluation import forecast_pairs
-from barflow.operators.frames import derive, first_by, union_all
-from barflow.operators.metric_log import final_metric_rows, metric_rows
+from barflow.operators.frames import derive, few_per_task, first_by, union_all
+from barflow.operators.metric_log import also_as_final, final_metric_rows, metric_rows
 from barflow.operators.run_settings import describe_feature_set, feature_sets
 from barflow.operators.sequences import recent_split
 from barflow.session import cached, run_together
@@ -38,8 +38,8 @@ def train_candidates(
     )
     search = workspace.runs.version() + 1
     runs = workspace.runs.upsert(derive(as_runs(fits, "candidate", run_date), search=literal(search)))
-    metrics = metric_rows(runs, own_metrics(), step="1").unionByName(final_metric_rows(runs, own_metrics()))
-    workspace.metrics.insert_missing(metrics)
+    # Candidates are most of the table, so a lookup would save nothing.
+    workspace.metrics.insert_missing(also_as_final(metric_rows(runs, own_metrics(), step="1")), among="true")
     return derive(runs, **describe_feature_set("bundle.features")).selectExpr(
         "symbol",
         "extras",
@@ -192,7 +192,8 @@ def _retrain(
 ) -> DataFrame:
     """Fit the linear or boosted model behind each symbol's ``alias`` anew on recent complete rows; save the runs."""
     log = workspace.registry.read() if log is None else log
-    with cached(per_symbol.retraining_sources(serving.aliased_models(log, workspace.runs.read(), alias))) as sources:
+    models = serving.aliased_models(log, workspace.registered_runs(log), alias)
+    with cached(per_symbol.retraining_sources(models)) as sources:
         rows = splits.trailing_years(per_symbol.rows_for_sources(workspace.processed.read(), sources), train_years)
         linear = workspace.runs.upsert(as_runs(per_symbol.refit(split(rows), sources), experiment, run_date))
     return union_all([linear, *retrain_trees(workspace, log, alias, experiment, run_date, train_years, split)])

@@ -41,6 +41,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Compute ``rows``, and add up a metric over the shuffles of their plan."""
+
+    def total(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return total(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None:
     np.testing.assert_array_equal(actual.is_null(), expected.is_null(), err_msg=f"nulls of {name}")
     if pa.types.is_list(actual.type):
