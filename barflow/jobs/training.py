@@ -23,6 +23,9 @@ from barflow.session import cached, run_together
 from barflow.settings import ALL_FEATURES, SEARCH_GRID, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS, WEIGHT_DECAY
 from barflow.workspace import DAY_KEY, Workspace
 
+# A symbol's candidates take over half a megabyte, and a task sorts all of its own before it writes them.
+SEARCHED_SYMBOLS_PER_TASK = 128
+
 
 def train_candidates(
     workspace: Workspace, run_date: datetime.date, train_years: int = TRAIN_YEARS, test_size: int = TEST_SIZE
@@ -32,7 +35,8 @@ def train_candidates(
     Each model is saved as a run, and its metrics are logged at step 1, since a fit is a single step, and
     again as its final ones.
     """
-    rows = splits.trailing_years(workspace.processed.read(), train_years)
+    processed = few_per_task(workspace.processed.read(), "symbol", SEARCHED_SYMBOLS_PER_TASK)
+    rows = splits.trailing_years(processed, train_years)
     fits = per_symbol.fit_grid(
         rows, feature_sets(), SEARCH_GRID["seq_len"], SEARCH_GRID["weight_decay"], splits.held_out_rows(test_size)
     )
