@@ -5,7 +5,9 @@ from collections.abc import Callable
 from functools import partial
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.jobs.merges import merge_dividends, merge_news, merge_prices, merge_replies, merged_dividends
 from barflow.operators import prices
@@ -78,8 +80,11 @@ def load_price_files(workspace: Workspace, folder: str, files_per_step: int = FI
     store = feed_bars(workspace)
 
     def merge(rows: DataFrame) -> None:
-        both = with_stored(prices.deliveries(rows, "file"), store, store.key)
-        _upsert_any(store, first_by(both, store.key, "struct(ingest_seq, fresh, file)").where("fresh"))
+        # A file's URI is longer than a bar, so the bars are sorted and shuffled with its number instead.
+        numbers = _file_numbers(rows)
+        both = with_stored(prices.deliveries(rows.join(numbers, "file"), "number"), store, store.key, ["ingest_seq"])
+        winners = first_by(both, store.key, "struct(ingest_seq, fresh, number)").where("fresh")
+        _upsert_any(store, winners.join(numbers, "number"))
 
     landing = Landing(workspace.spark, folder, INPUT_TABLES["price_feed"])
     return load_files(workspace, "price_feed", landing, merge, files_per_step)
@@ -117,6 +122,13 @@ def tables(workspace: Workspace) -> list[StoredTable]:
     return [feed_bars(workspace), merged_dividends(workspace), *records]
 
 
+def _file_numbers(rows: DataFrame) -> DataFrame:
+    """The few files of one step, numbered in the order of their names."""
+    names = rows.select("file").distinct().toArrow().sort_by("file")
+    numbered = names.append_column("number", pa.array(range(len(names)), pa.int32()))
+    return F.broadcast(rows.sparkSession.createDataFrame(numbered))
+
+
 def _upsert_any(table: StoredTable, rows: DataFrame) -> None:
     with cached(rows):
         if rows.count():

@@ -49,12 +49,18 @@ def histories(table: StoredTable, batch: DataFrame) -> DataFrame:
     return _matching(table, batch.select("symbol").distinct(), BROADCAST_ROWS)
 
 
-def with_stored(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
-    """The batch, marked ``fresh``, together with the rows of ``table`` that it has ``touched``."""
+def with_stored(
+    batch: DataFrame, table: StoredTable, keys: Sequence[str], compared: Sequence[str] | None = None
+) -> DataFrame:
+    """The batch, marked ``fresh``, together with the rows of ``table`` that it has ``touched``.
+
+    If only some columns are ``compared``, the stored rows have just these and their keys, and are null otherwise.
+    """
     fresh = derive(batch, fresh="true")
     if not table.exists():
         return fresh
-    return fresh.unionByName(derive(touched(table, batch, keys).select(*batch.columns), fresh="false"))
+    stored = touched(table, batch, keys).select(*(batch.columns if compared is None else (*keys, *compared)))
+    return fresh.unionByName(derive(stored, fresh="false"), allowMissingColumns=True)
 
 
 def insert_new(table: StoredTable, rows: DataFrame) -> DataFrame:

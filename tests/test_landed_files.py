@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from barflow.jobs import landed_files
 from barflow.jobs.cycle import retraining_cycle
 from barflow.jobs.landed_files import feed_bars, ledger, load_price_files, quarantine, update_from_files
 from barflow.jobs.signals import prompts_table
@@ -16,7 +17,7 @@ from barflow.sources.schemas import INPUT_TABLES
 from barflow.sources.stored_table import StoredTable
 from tests.awkward_tables import awkward_tables
 from tests.builders import TODAY, column, day, delivery, land, moment, numbered, table, tuples
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, duck, shuffled
 
 
 def encoded(rows: pa.Table) -> bytes:
@@ -139,3 +140,18 @@ def test_an_empty_folder_loads_nothing_and_a_missing_one_is_an_error(workspace,
     assert load_price_files(workspace, str(folder)).count() == 0
     with pytest.raises(FileNotFoundError, match="mistyped"):
         load_price_files(workspace, str(folder / "mistyped"))
+
+
+def test_choosing_the_first_deliveries_shuffles_no_file_names(workspace, folder, monkeypatch):
+    (folder / ("long" * 50)).write_bytes(encoded(feed("A", count=1000)))
+    upsert_any, sizes = landed_files._upsert_any, {}
+
+    def measured(store, rows):
+        sizes[store.path] = shuffled(rows, "dataSize")
+        upsert_any(store, rows)
+
+    monkeypatch.setattr(landed_files, "_upsert_any", measured)
+    load_price_files(workspace, str(folder))
+    store = feed_bars(workspace)
+    assert by_name(store.read().groupBy("file").count(), "count") == {"long" * 50: (1000,)}
+    assert 0 < sizes[store.path] < 1000 * 250
