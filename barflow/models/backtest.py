@@ -16,7 +16,16 @@ from barflow.functions.series import DAILY
 from barflow.models import linear
 from barflow.models.arrays import arrow_schema, matrix
 from barflow.operators.frames import complete, derive, spread
-from barflow.settings import ALL_FEATURES, FORECASTS, HORIZONS, SEQ_LEN, TARGETS, TRAIN_YEARS, WEIGHT_DECAY
+from barflow.settings import (
+    ALL_FEATURES,
+    CONSTANT_SPREAD,
+    FORECASTS,
+    HORIZONS,
+    SEQ_LEN,
+    TARGETS,
+    TRAIN_YEARS,
+    WEIGHT_DECAY,
+)
 from barflow.sources.schemas import doubles
 
 # The days of each month on which models are retrained.
@@ -29,6 +38,10 @@ _REPLAYED = (
 )
 # Even a schedule of just the 31st has a day within so many before any date.
 _LONGEST_WAIT = 62
+# The models that serve so many consecutive rows learn from nearly the same windows, and are fitted together.
+_ROWS_PER_GROUP = 64
+# Values that lie further apart, in units of a model's scale, would cost shared sums their precision.
+_WIDEST_RANGE = 1e4
 
 
 def replay_retraining(
@@ -68,17 +81,25 @@ def replay_retraining(
 
 
 def _walk_forward(history: pa.Table, retraining_days: Sequence[int], seq_len: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per model: the rows that it serves, and for each its day, its number of windows, its baselines and forecasts."""
+    """Per group of models: the rows that they serve, and for each its model's day, windows, baselines and forecasts."""
     dates, known_on, period_starts = (history[name].to_numpy() for name in ("date", "known_on", "period_start"))
-    values = matrix(history, (*ALL_FEATURES, *TARGETS))
-    days, firsts, counts = np.unique(_last_scheduled(dates, retraining_days), return_index=True, return_counts=True)
-    for day, first, count, stop in zip(days, firsts, counts, np.searchsorted(known_on, days), strict=True):
-        start = np.searchsorted(dates, period_starts[stop - 1]) if stop else 0
-        if (windows := stop - start - seq_len + 1) > 0:
-            baseline = np.tile(values[stop - windows : stop, _WIDTH:].mean(axis=0), (count, 1))
-            forecasts = _fit_and_forecast(values[start : first + count], stop - start, seq_len, count)
-            numbers = np.hstack([baseline, np.where(np.isfinite(forecasts), forecasts, baseline)])
-            yield np.arange(first, first + count), np.full(count, day), np.full(count, windows), numbers
+    values, trained_on = matrix(history, (*ALL_FEATURES, *TARGETS)), _last_scheduled(dates, retraining_days)
+    stops = np.searchsorted(known_on, trained_on)
+    starts = np.searchsorted(dates, period_starts[np.maximum(stops - 1, 0)])
+    windows = stops - starts - seq_len + 1
+    waiting = np.flatnonzero(windows > 0)
+    while len(waiting):
+        # The models of a group have at least one training window in common.
+        rows = waiting[:_ROWS_PER_GROUP]
+        rows = rows[starts[rows] <= stops[rows[0]] - seq_len]
+        waiting, first = waiting[len(rows) :], starts[rows[0]]
+        _, leading, models = np.unique(stops[rows], return_index=True, return_inverse=True)
+        periods = np.column_stack([starts[rows], stops[rows]])[leading] - first
+        shared = values[first : rows[-1] + 1]
+        baseline = np.array([shared[start + seq_len - 1 : stop, _WIDTH:].mean(axis=0) for start, stop in periods])
+        forecasts = _fit_and_forecast_together(shared, periods, seq_len, rows - first, models)
+        numbers = np.hstack([baseline[models], np.where(np.isfinite(forecasts), forecasts, baseline[models])])
+        yield rows, trained_on[rows], windows[rows], numbers
 
 
 def _last_scheduled(dates: np.ndarray, retraining_days: Sequence[int]) -> np.ndarray:
@@ -87,10 +108,57 @@ def _last_scheduled(dates: np.ndarray, retraining_days: Sequence[int]) -> np.nda
     return scheduled[np.searchsorted(scheduled, dates, "right") - 1]
 
 
-def _fit_and_forecast(values: np.ndarray, train_rows: int, seq_len: int, count: int) -> np.ndarray:
-    """Plain forecasts for the last ``count`` rows, by a model of the first ``train_rows``."""
+def _fit_and_forecast_together(
+    values: np.ndarray, periods: np.ndarray, seq_len: int, rows: np.ndarray, models: np.ndarray
+) -> np.ndarray:
+    """``_fit_and_forecast`` for overlapping training ``periods``, of which ``models`` names one for each of ``rows``.
+
+    The products of the common windows are summed once, unscaled. Each model adds its other windows and then scales the
+    sums. Nothing is ever subtracted, so a row leaves no trace in a model that does not learn from it.
+    """
+    starts, stops = periods.T[..., None]
+    # Measured from a row that all models learn from, a constant column is exactly 0.
+    origin, places = values[stops.min() - 1], np.arange(len(values))
+    with np.errstate(all="ignore"):
+        shifted, shares = values - origin, ((starts <= places) & (places < stops)) / (stops - starts)
+        mean = shares @ shifted
+        deviation = np.sqrt(shares @ shifted**2 - mean**2)
+        scale = np.where(deviation > np.abs(origin + mean) * CONSTANT_SPREAD, deviation, 1.0)
+        precise = np.isfinite(deviation).all() and (np.abs(shifted).max(axis=0) < _WIDEST_RANGE * scale).all()
+    if not precise:
+        return np.vstack(
+            [
+                _fit_and_forecast(values[start:], stop - start, seq_len, rows[models == model] - start)
+                for model, (start, stop) in enumerate(periods)
+            ]
+        )
+
+    inputs, labels = linear.band_means(shifted[:, :_WIDTH], seq_len), shifted[seq_len - 1 :, _WIDTH:]
+    learns = (starts <= places[: len(inputs)]) & (places[: len(inputs)] <= stops - seq_len)
+    common = learns.all(axis=0)
+    others = learns.any(axis=0) & ~common
+    columns = np.column_stack([inputs[others], labels[others], np.ones(others.sum())])
+    sums = np.array([own.T @ own for own in map(columns.__getitem__, learns[:, others])])
+    sums += linear.moments(inputs[common], labels[common])
+
+    # A short window has empty bands, which stay 0.
+    filled = linear.band_means(np.ones((seq_len, _WIDTH)), seq_len)[0]
+    slots = np.r_[np.tile(np.arange(_WIDTH), linear.BANDS), _WIDTH : values.shape[1]]
+    centre, unit, width = mean[:, slots] * np.r_[filled, np.ones(len(TARGETS))], scale[:, slots], len(filled)
+    scaling = np.zeros_like(sums)
+    scaling[:, range(len(slots)), range(len(slots))] = 1 / unit
+    scaling[:, -1, :-1], scaling[:, -1, -1] = -centre / unit, 1
+    loss_weights = horizon_weights(WEIGHT_DECAY)
+    weights = np.array([linear.ridge(own, loss_weights) for own in scaling.mT @ sums @ scaling])
+    served = (inputs[rows - seq_len + 1] - centre[models, :width]) / unit[models, :width]
+    return (origin + mean)[models, _WIDTH:] + scale[models, _WIDTH:] * np.einsum("rti,ri->rt", weights[models], served)
+
+
+def _fit_and_forecast(values: np.ndarray, train_rows: int, seq_len: int, rows: np.ndarray) -> np.ndarray:
+    """Plain forecasts for some ``rows``, by a model of the first ``train_rows``."""
     mean, scale = linear.fit_scaler(values[:train_rows])
     scaled = np.nan_to_num((values - mean) / scale)
     inputs = linear.band_means(scaled[:, :_WIDTH], seq_len)
     sums = linear.moments(inputs[: train_rows - seq_len + 1], scaled[seq_len - 1 : train_rows, _WIDTH:])
-    return mean[_WIDTH:] + scale[_WIDTH:] * (inputs[-count:] @ linear.ridge(sums, horizon_weights(WEIGHT_DECAY)).T)
+    weights = linear.ridge(sums, horizon_weights(WEIGHT_DECAY))
+    return mean[_WIDTH:] + scale[_WIDTH:] * (inputs[rows - seq_len + 1] @ weights.T)

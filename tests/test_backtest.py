@@ -1,12 +1,14 @@
 """Replaying the retraining schedule."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from barflow.models import backtest, linear
 from barflow.models.backtest import replay_retraining
 from barflow.operators.frames import derive
 from barflow.plans import training, training_sql
-from barflow.settings import TARGETS
+from barflow.settings import ALL_FEATURES, TARGETS
 from tests.builders import curved_rows, day, tuples
 from tests.compare import assert_same_columns, assert_same_rows, duck, plan_of
 
@@ -35,3 +37,22 @@ def test_a_schedule_may_skip_short_months_and_must_name_days(spark):
     assert (f"{served[day(-17)]:%m-%d}", f"{served[day(-16)]:%m-%d}") == ("03-31", "05-31")
     with pytest.raises(ValueError, match="days of the month"):
         replay_retraining(rows, retraining_days=[])
+
+
+@pytest.mark.parametrize(("seq_len", "spike"), [(30, 1), (3, 1), (30, 1e15)])
+def test_models_that_share_their_sums_forecast_as_if_fitted_one_by_one(seq_len, spike, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(900, len(ALL_FEATURES) + len(TARGETS)))
+    values[:, 0], values[:400, 1], values[100, 2] = values[:, 0] + 1e4, 0.1, spike
+    dates = np.datetime64(day(-900)) + np.arange(900)
+    days = {"date": dates, "known_on": dates + 14, "period_start": dates - 200}
+    history = pa.table(days | dict(zip((*ALL_FEATURES, *TARGETS), values.T, strict=True)))
+    moments, summed = linear.moments, []
+    with monkeypatch.context() as patch:
+        patch.setattr(linear, "moments", lambda inputs, labels: summed.append(len(inputs)) or moments(inputs, labels))
+        served = list(backtest._walk_forward(history, backtest.RETRAINING_DAYS, seq_len))
+    rows, trained_on, windows, numbers = map(np.concatenate, zip(*served, strict=True))
+    assert len(summed) < len(set(trained_on)) / 2 and list(rows) == list(range(rows[0], 900))
+    for row, stop, count, own in zip(rows, np.searchsorted(dates + 14, trained_on), windows, numbers, strict=True):
+        start = max(stop - 201, 0)
+        (alone,) = backtest._fit_and_forecast(values[start:], stop - start, seq_len, np.array([row - start]))
+        assert count == stop - start - seq_len + 1 and own[len(TARGETS) :] == pytest.approx(alone, rel=1e-9, abs=1e-9)
