@@ -19,7 +19,7 @@ from barflow.operators.frames import derive, few_per_task, first_by, union_all
 from barflow.operators.metric_log import also_as_final, final_metric_rows, metric_rows
 from barflow.operators.run_settings import describe_feature_set, feature_sets
 from barflow.operators.sequences import recent_split
-from barflow.session import cached, run_together
+from barflow.session import cached, materialise, run_together
 from barflow.settings import ALL_FEATURES, SEARCH_GRID, SEQ_LEN, TARGETS, TEST_SIZE, TRAIN_YEARS, WEIGHT_DECAY
 from barflow.workspace import DAY_KEY, Workspace
 
@@ -71,7 +71,8 @@ def choose_champions(workspace: Workspace) -> DataFrame:
         "search",
     )
     merit = "struct(-search, return_2_test_loss is null, return_2_test_loss, val_loss, run_id)"
-    leaders = first_by(candidates, ["symbol"], merit).drop("search")
+    # Registering reads them more than once.
+    leaders = materialise(first_by(candidates, ["symbol"], merit).drop("search"))
     champions = workspace.table("champions", ["symbol"]).replace(register(workspace, leaders, "champion"))
     return champions.selectExpr(*leaders.columns, "new_version as version")
 

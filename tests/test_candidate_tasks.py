@@ -11,3 +11,12 @@ def test_a_task_sorts_the_candidates_of_few_symbols_however_small_their_rows_are
     assert training.train_candidates(workspace, TODAY).count() == 24 * 90
     runs = derive(spark.read.parquet(workspace.runs.folders()[-1]), file="_metadata.file_path")
     assert max(column(summarise(runs, ["file"], symbols="count(distinct symbol)"), "symbols")) <= 6
+
+
+def test_champions_are_registered_without_ranking_all_candidates_again(spark, workspace, monkeypatch):
+    workspace.processed.replace(curved_rows(spark, "AB", 110))
+    training.train_candidates(workspace, TODAY)
+    register, sources = training.register, []
+    monkeypatch.setattr(training, "register", lambda *given: sources.extend(given[1].inputFiles()) or register(*given))
+    assert column(training.choose_champions(workspace), "version") == [1, 1]
+    assert sources and not any(workspace.runs.path in file for file in sources)
