@@ -8,6 +8,7 @@ from barflow.models import boosted
 from barflow.models.boosted import Boosting
 from barflow.models.windows import training_set
 from barflow.operators.sequences import recent_split
+from barflow.settings import StopRule
 from tests.builders import TODAY, column, curved_rows
 from tests.compare import assert_same_rows
 
@@ -55,3 +56,13 @@ def test_the_sizes_of_a_setting_are_tested_in_one_pass(spark, workspace, calls):
     passes, grid = calls(boosted_training, "fit_scores"), [Boosting(trees, 1) for trees in (2, 3, 1)]
     ranking = boosted_training.search_boosting(workspace, TODAY, grid, seq_len=2)
     assert len(passes) == 1 and column(ranking, "trees", "train_loss") == [3, 2, 1]
+
+
+def test_boosting_until_the_stop_grows_each_tree_once_and_as_a_single_fit_does(spark, workspace, calls):
+    workspace.processed.replace(curved_rows(spark, "AB", 300))
+    grown, boosting = calls(boosted, "_next_trees"), Boosting(12, 1, min_leaf_windows=10)
+    curve = boosted_training.boost_until_stop(workspace, TODAY, boosting, StopRule(patience=2, factor=1.0), seq_len=2)
+    assert len(grown) == curve.count() == 12
+    with training_set(recent_split(workspace.processed.read()), 2) as data:
+        losses = boosted.losses_by_tree(boosted.fit_trees(data.stretches, boosting), data.stretches, "test")
+    assert column(curve, "return_2_test_loss", "step") == pytest.approx(losses[:, 0], rel=1e-10)
