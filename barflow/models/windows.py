@@ -112,18 +112,26 @@ def labelled_stretches(rows: DataFrame, bundles: DataFrame, seq_len: int) -> Dat
     ``returns`` and ``labels`` have those of one window after another. The calendar bounds their length.
     """
 
-    def scaled(values: str, role: str, width: int) -> str:
-        return f"transform({values}, (x, i) -> (x - {role}_mean[i % {width}]) / {role}_scale[i % {width}])"
-
-    day = f"struct(date, {as_doubles(ALL_FEATURES)} as features, {as_doubles(TARGETS)} as returns)"
-    packed = summarise(rows, ["symbol", "side"], days=f"sort_array(collect_list({day}))")
+    def scaled(names: Sequence[str], role: str) -> str:
+        return as_doubles(f"({name} - {role}_mean[{i}]) / {role}_scale[{i}]" for i, name in enumerate(names))
+
+    # Spark compiles the scaling of a row, whereas it would interpret that of a list value by value.
+    lists = f"{scaled(ALL_FEATURES, 'feature')} as inputs, {scaled(TARGETS, 'target')} as labels"
+    rows = rows.join(bundles.select("symbol", "bundle.*"), "symbol")
+    packed = summarise(
+        derive_once(rows, scaled=f"struct(date, {lists}, {as_doubles(TARGETS)} as returns)"),
+        ["symbol", "side"],
+        target_mean="first(target_mean)",
+        target_scale="first(target_scale)",
+        days="sort_array(collect_list(scaled))",
+    )
     ends = f"slice(days, {seq_len:d}, size(days))"
-    return packed.where(f"size(days) >= {seq_len:d}").join(bundles.select("symbol", "bundle.*"), "symbol").selectExpr(
+    return packed.where(f"size(days) >= {seq_len:d}").selectExpr(
         *("symbol", "side", "target_mean", "target_scale"),
         f"{ends}.date as dates",
         f"flatten({ends}.returns) as returns",
-        f"{scaled('flatten(days.features)', 'feature', len(ALL_FEATURES))} as inputs",
-        f"{scaled(f'flatten({ends}.returns)', 'target', len(TARGETS))} as labels",
+        "flatten(days.inputs) as inputs",
+        f"flatten({ends}.labels) as labels",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs import monitoring
 from barflow.jobs.boosted_training import train_boosted
+from barflow.jobs.process import process_data
 from barflow.jobs.promotion import promote_challengers
 from barflow.jobs.training import publish_registry, retrain_challenger, train_production
 from barflow.models import serving
@@ -22,6 +23,13 @@ def _processed(inputs: Inputs) -> DataFrame:
     return processed_table(inputs.read("daily_bars"), inputs.read("news_signals"))
 
 
+def _processed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """A workspace for a chain of jobs, each of which would otherwise work out the features of all bars again."""
+    workspace = Workspace.scratch(spark, data_dir)
+    process_data(workspace)
+    return workspace
+
+
 def _production_models(inputs: Inputs) -> DataFrame:
     return serving.aliased_models(inputs.read("registry_log"), inputs.read("model_runs"))
 
@@ -104,7 +112,7 @@ def retrain_mixed_models(spark: SparkSession, data_dir: str, run_date: datetime.
 
     Each production model, linear or boosted, is compared with its own settings fitted on the last two years.
     """
-    workspace = Workspace.scratch(spark, data_dir)
+    workspace = _processed_workspace(spark, data_dir)
     train_boosted(workspace, run_date, train_years=1)
     promote_challengers(workspace)
     return retrain_challenger(workspace, run_date)
