@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.functions.horizons import horizon_weights
 from barflow.models import linear
@@ -19,6 +20,7 @@ from barflow.operators.frames import spread
 from barflow.operators.run_settings import recover_settings
 from barflow.settings import ALL_FEATURES, TARGETS, WEIGHT_DECAY
 from barflow.sources.schemas import BUNDLE
+from barflow.sources.stored_table import by_bucket
 
 # Settings that a retrained run takes over from its source without using them.
 INHERITED = {"projection_size": "int", "hidden_size": "int", "num_layers": "int", "num_epochs": "int", "lr": "double"}
@@ -90,7 +92,11 @@ def rows_for_sources(processed: DataFrame, sources: DataFrame) -> DataFrame:
     used = sources.selectExpr("symbol", "bundle.features as used")
     known = [f"{name} is not null" for name in ("used", *TARGETS)]
     known += [f"({name} is not null or not array_contains(used, '{name}'))" for name in ALL_FEATURES]
-    return processed.join(used, "symbol").where(" and ".join(known)).drop("used")
+    # Symbols without a usable model are dropped ahead of the shuffle. Their buckets bound what is broadcast.
+    bucket = by_bucket("symbol", 1 << 23)
+    wanted = used.where("used is not null").selectExpr(f"{bucket} as wanted").distinct()
+    rows = processed.join(F.broadcast(wanted), F.expr(f"{bucket} = wanted"), "left_semi")
+    return rows.join(used, "symbol").where(" and ".join(known)).drop("used")
 
 
 def refit(split: DataFrame, sources: DataFrame) -> DataFrame:

@@ -33,3 +33,7 @@ def run_once(spark, tmp_path, monkeypatch):
 def test_retraining_works_out_the_features_once(run_once, monkeypatch):
     monkeypatch.setattr(serving, "train_boosted", partial(serving.train_boosted, alias="production"))
     assert column(run_once(serving.retrain_mixed_models), "test_windows") == [45] * 2
+
+
+def test_training_for_production_works_out_the_features_once(run_once):
+    assert column(run_once(serving.train_boosted_production), "windows") == [DAYS - 19 - 14 - 29] * 6
