@@ -129,7 +129,7 @@ def evaluate_models(
     """
     log, tests, unserved = workspace.registry.read(), [], []
     with ExitStack() as held:
-        processed = held.enter_context(cached(workspace.processed.read()))
+        processed = held.enter_context(workspace.processed.hold())
         for alias in dict.fromkeys(map(str.lower, aliases)):
             models = held.enter_context(cached(serving.aliased_models(log, workspace.registered_runs(log), alias)))
             sources = per_symbol.retraining_sources(models)
@@ -171,7 +171,7 @@ def measure_reliance(
     That tells, say, whether the news signals are worth their cost. The windows are those of ``evaluate_models``, and
     the result is kept in ``evaluation/reliance``.
     """
-    with cached(workspace.processed.read()) as processed:
+    with workspace.processed.hold() as processed:
         log = workspace.registry.read()
         served = served_models(log, workspace.registered_runs(log), aliases, kinds, processed.columns)
 

@@ -14,13 +14,13 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import suppress
+from contextlib import AbstractContextManager, nullcontext, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.session import run_together
+from barflow.session import cached, run_together
 from barflow.sources import files
 from barflow.sources.inputs import empty_table
 from barflow.sources.schemas import describe_schema
@@ -107,6 +107,11 @@ class StoredTable:
             rows = earlier.unionByName(rows.where(is_late))
         return rows.drop("commit")
 
+    def hold(self) -> AbstractContextManager[DataFrame]:
+        """The rows for the actions inside a block. They are cached, unless they lie in files just as they are."""
+        commits = self._live_commits()
+        return nullcontext(self.read()) if len(commits) == 1 and FULL in commits[0] else cached(self.read())
+
     def read_like(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their ``sieve`` with one of ``rows``. No other is shuffled."""
         if not self.sieve:

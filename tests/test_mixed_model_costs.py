@@ -37,3 +37,15 @@ def test_retraining_works_out_the_features_once(run_once, monkeypatch):
 
 def test_training_for_production_works_out_the_features_once(run_once):
     assert column(run_once(serving.train_boosted_production), "windows") == [DAYS - 19 - 14 - 29] * 6
+
+
+def test_evaluation_works_out_the_features_once(run_once):
+    assert column(run_once(serving.evaluate_mixed_models), "windows") == [45] * 6
+
+
+def test_a_table_is_cached_only_if_reading_it_is_more_than_a_scan(spark, workspace):
+    table = workspace.table("numbers", ["id"], "id bigint")
+    for write, is_cached in ((table.replace, False), (table.upsert, True)):
+        write(spark.range(3))
+        with table.hold() as rows:
+            assert (rows.is_cached, column(rows, "id")) == (is_cached, [0, 1, 2])
