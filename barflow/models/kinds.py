@@ -214,7 +214,15 @@ def _forecast(processed: DataFrame, models: DataFrame, kinds: Mapping[str, Kind]
     for (name,) in sound.select("kind").distinct().collect():
         own = sound.where(F.col("kind") == name)
         reach = summarise(own, ["symbol"], end_date="min(bundle.end_date)", seq_len="max(bundle.seq_len)")
-        rows = derive(processed.join(reach, "symbol"), needed=needed).where("needed").select(*processed.columns)
-        scored.append(kinds[name](rows, own).select(*_DAY_COLUMNS))
+        scored.append(kinds[name](_needed_rows(processed, reach, needed), own).select(*_DAY_COLUMNS))
     days = union_all(scored or [empty_table(processed.sparkSession, FORECAST_DAYS)])
     return derive(days, **{name: finite(name) for name in FORECASTS})
+
+
+def _needed_rows(processed: DataFrame, reach: DataFrame, needed: str) -> DataFrame:
+    """The ``needed`` end of each history. Its start is found from the dates alone, so older values are not shuffled."""
+    dates = derive(processed.select("symbol", "date").join(reach, "symbol"), needed=needed).where("needed")
+    # Once they are written, Spark knows their size before it plans the join.
+    starts = materialise(summarise(dates, reach.columns, first_needed="min(date)"))
+    recent = processed.join(starts, "symbol").where("date is null or date >= first_needed")
+    return derive(recent, needed=needed).where("needed").select(*processed.columns)

@@ -49,3 +49,7 @@ def test_a_table_is_cached_only_if_reading_it_is_more_than_a_scan(spark, workspa
         write(spark.range(3))
         with table.hold() as rows:
             assert (rows.is_cached, column(rows, "id")) == (is_cached, [0, 1, 2])
+
+
+def test_forecasting_works_out_the_features_once(run_once):
+    assert column(run_once(serving.forecast_mixed_models), "status") == ["ok"] * 2
