@@ -24,7 +24,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.models.arrays import arrow_schema, sum_over_tasks
@@ -96,7 +96,8 @@ class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def trees(self) -> list[list[Tree]]:
         return json.loads(self.getOrDefault(self.ensembles))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def outputs(self, inputs: Column) -> Column:
+        """The scaled forecasts, as a list, from the list of a window's values."""
         ensembles = self.trees()
 
         @F.arrow_udf("array<double>")
@@ -105,7 +106,10 @@ class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             return _lists(_outputs(ensembles, lambda place, threshold: values[:, place] <= threshold, len(values)))
 
         # Otherwise a later filter on the forecasts would run the model a second time.
-        scored = dataset.withColumn("_outputs", predict.asNondeterministic()(vector_to_array(F.col("features"))))
+        return predict.asNondeterministic()(inputs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = dataset.withColumn("_outputs", self.outputs(vector_to_array(F.col("features"))))
         return scored.withColumns({name: F.col("_outputs")[i] for i, name in enumerate(FORECASTS)}).drop("_outputs")
 
 

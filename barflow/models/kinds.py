@@ -53,6 +53,9 @@ _DAY_COLUMNS = (*VERSION_KEY, "date", *TARGETS, *FORECASTS)
 
 def apply_pipeline(pipeline: PipelineModel, windows: DataFrame) -> DataFrame:
     """A pipeline takes the vector ``features``, and gives its scaled forecasts under the names of the ``FORECASTS``."""
+    if [type(stage) for stage in pipeline.stages] == [boosted.BoostedTrees]:
+        # These would only turn each vector back into a list.
+        return windows.withColumn("outputs", pipeline.stages[0].outputs(F.col("inputs")))
     scored = pipeline.transform(windows.withColumn("features", array_to_vector("inputs")))
     return scored.select(*windows.columns, F.array(*FORECASTS).alias("outputs"))
 

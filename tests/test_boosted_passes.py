@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
+from barflow.functions.numbers import as_doubles
 from barflow.jobs import boosted_training
-from barflow.models import boosted
+from barflow.models import boosted, kinds
 from barflow.models.boosted import Boosting
 from barflow.models.windows import training_set
 from barflow.operators.sequences import recent_split
-from barflow.settings import StopRule
+from barflow.settings import FORECASTS, StopRule
 from tests.builders import TODAY, column, curved_rows
 from tests.compare import assert_same_rows
 
@@ -66,3 +67,12 @@ def test_boosting_until_the_stop_grows_each_tree_once_and_as_a_single_fit_does(s
     with training_set(recent_split(workspace.processed.read()), 2) as data:
         losses = boosted.losses_by_tree(boosted.fit_trees(data.stretches, boosting), data.stretches, "test")
     assert column(curve, "return_2_test_loss", "step") == pytest.approx(losses[:, 0], rel=1e-10)
+
+
+def test_trees_are_served_without_vectors_and_forecast_as_their_pipeline_does(spark, monkeypatch):
+    with training_set(recent_split(curved_rows(spark, "AB", 200)), 2) as data:
+        pipeline = boosted.fit_trees(data.stretches, Boosting(2, 2))
+        expected = pipeline.transform(data.windows.withColumn("features", kinds.array_to_vector("inputs")))
+        monkeypatch.delattr(kinds, "array_to_vector")
+        served = kinds.apply_pipeline(pipeline, data.windows)
+        assert_same_rows(served, expected.selectExpr(*data.windows.columns, f"{as_doubles(FORECASTS)} as outputs"))

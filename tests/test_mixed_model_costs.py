@@ -53,3 +53,7 @@ def test_a_table_is_cached_only_if_reading_it_is_more_than_a_scan(spark, workspa
 
 def test_forecasting_works_out_the_features_once(run_once):
     assert column(run_once(serving.forecast_mixed_models), "status") == ["ok"] * 2
+
+
+def test_monitoring_works_out_the_features_once(run_once):
+    assert run_once(serving.monitor_mixed_models).count() == 2 * (74 + 14) * 3
