@@ -57,3 +57,12 @@ def test_forecasting_works_out_the_features_once(run_once):
 
 def test_monitoring_works_out_the_features_once(run_once):
     assert run_once(serving.monitor_mixed_models).count() == 2 * (74 + 14) * 3
+
+
+def test_promotion_works_out_the_features_once(run_once, monkeypatch):
+    def train_both(workspace, run_date):
+        for trees, alias in enumerate(("production", "challenger"), 1):
+            train_boosted(workspace, run_date, Boosting(trees, 1), alias)
+
+    monkeypatch.setattr(serving, "train_boosted", train_both)
+    assert column(run_once(serving.promote_mixed_models), "days") == [74 + 14 - 2] * 2
